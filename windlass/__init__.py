@@ -1 +1,27 @@
 """Resumable, validated, time-windowed table backfills on Apache Spark."""
+
+from windlass.jobs.backfill import Backfill
+from windlass.jobs.bulk import BulkLoad
+from windlass.jobs.errors import BackfillError
+from windlass.operators.normalize import TradeColumns
+from windlass.sinks.catalog import CatalogTable
+from windlass.sinks.ledger import Ledger
+from windlass.sinks.tables import ParquetTable
+from windlass.sources.files import FileSource, FrameSource, TableSource
+from windlass.sources.jdbc import JdbcSource
+from windlass.timerange import TimeRange
+
+__all__ = [
+    "Backfill",
+    "BackfillError",
+    "BulkLoad",
+    "CatalogTable",
+    "FileSource",
+    "FrameSource",
+    "JdbcSource",
+    "Ledger",
+    "ParquetTable",
+    "TableSource",
+    "TimeRange",
+    "TradeColumns",
+]

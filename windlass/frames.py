@@ -12,9 +12,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name has dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
@@ -24,8 +29,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    """No rows, in a form that lets Spark drop the joins and aggregations that it takes part in."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +21,10 @@ from windlass.functions.window_text import (
 from windlass.operators import specs as job_specs
 from windlass.operators.intervals import (
     DATASET,
-    count_in_windows,
+    WindowCounter,
     day_pieces,
-    disjoint_windows,
+    disjoint_pieces,
     join_pieces,
-    overall_span,
-    rows_in_windows,
 )
 from windlass.operators.normalize import (
     STANDARD_COLUMNS,
@@ -36,15 +34,13 @@ from windlass.operators.normalize import (
     unfit_flags,
 )
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
-from windlass.operators.transitions import is_waiting
-from windlass.schemas import BOUNDS, WINDOW_KEY
+from windlass.operators.transitions import KEY, is_done, is_waiting
+from windlass.schemas import BOUNDS
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.files import scan_ranges
 from windlass.storage import materialize
-from windlass.timerange import TimeRange, any_of
-
-KEY = list(WINDOW_KEY)
+from windlass.timerange import any_of
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -55,6 +51,7 @@ class BulkLoad:
     Unlike in a :class:`~windlass.jobs.backfill.Backfill`, a window that fails stops no other.
 
     Attributes:
+        source: Read more than once, so it should be files or a table, not a live database.
         share: The columns that tell one window's destination rows from another's. A column that
             only the windows have, such as ``spec_id``, is added to the rows, and gives each of its
             values a copy of its own.
@@ -89,24 +86,32 @@ class BulkLoad:
         claimed window, with ``src_rows``, ``stray_rows``, ``dst_rows`` (what the destination holds
         in it now), ``error_text``, and the status and counts that the ledger has for it.
         """
-        require_write_mode(write_mode)
-        own_mode = F.col("write_mode") if "write_mode" in windows.columns else F.lit(None)
-        windows = windows.withColumn("write_mode", F.coalesce(own_mode, F.lit(write_mode)))
-        calls = {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
-        claim = self.ledger.claim(windows.withColumns(calls), reclaim_running=self.reclaim_running)
-        extras = [name for name in (*self.share, "write_mode") if name not in KEY]
+        own_settings = [name for name in (*self.share, "write_mode") if name in windows.columns]
+        own_settings = [name for name in own_settings if name not in KEY]
+        mode, modes = F.lit(write_mode), {write_mode}
+        if own_settings:
+            windows = windows.select(*KEY, "fingerprint", *own_settings).dropDuplicates(KEY)
+            windows = materialize(windows, "windows")
+        if "write_mode" in own_settings:
+            mode = F.coalesce("write_mode", mode)
+            modes = {name for (name,) in windows.select(mode).distinct().collect()}
+        for name in modes:
+            require_write_mode(name)
+        self._prepare_target(windows)
+
+        call = {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
+        claim = self.ledger.claim(windows.withColumns(call), reclaim_running=self.reclaim_running)
+        claimed = claim.entries.select(*KEY)
         try:
-            claimed = windows.select(*KEY, *extras).dropDuplicates(KEY)
-            claimed = materialize(claimed.join(claim.entries, KEY, "left_semi"), "claimed")
-            outcomes = self._load(claimed)
+            settings = windows.join(claimed, KEY, "left_semi") if own_settings else claimed
+            outcomes = self._load(settings.withColumn("write_mode", mode), modes)
         except Exception as error:
             nothing, text = F.lit(None).cast("long"), F.lit(str(error) or type(error).__name__)
             failed = {"src_rows": nothing, "dst_rows": nothing, "error_text": text}
-            self.ledger.settle(claim, claim.entries.select(*KEY).withColumns(failed))
+            self.ledger.settle(claim, claimed.withColumns(failed))
             raise
-        settled = self.ledger.settle(claim, outcomes)
-        recorded = settled.entries.select(*KEY, "status", "src_row_count", "dst_row_count")
-        return outcomes.join(recorded, KEY)
+        settled = self.ledger.settle(claim, outcomes).entries
+        return outcomes.join(settled.select(*KEY, "status", "src_row_count", "dst_row_count"), KEY)
 
     def retry_waiting(self) -> DataFrame:
         """Load every PENDING and FAILED window of the ledger again, keeping its fingerprint."""
@@ -116,98 +121,94 @@ class BulkLoad:
     def _extraction_time(self) -> str:
         return self.extract_by or self.columns.time
 
-    def _load(self, claimed: DataFrame) -> DataFrame:
-        added = [claimed.schema[name] for name in self.share if name not in self.source.columns]
-        schema = normalize_schema(self.source, self.columns, lenient=True).schema
-        self.target.prepare(T.StructType([*schema, *added]))
-        modes = {mode for (mode,) in claimed.select("write_mode").distinct().collect()}
-        for mode in modes:
-            require_write_mode(mode)
+    def _prepare_target(self, windows: DataFrame) -> None:
+        added = [windows.schema[name] for name in self.share if name not in self.source.columns]
+        normalized = normalize_schema(self.source, self.columns, lenient=True)
+        self.target.prepare(T.StructType([*normalized.schema, *added]))
 
-        span = overall_span(claimed)
-        ranges = [span] if span else []
+    def _load(self, claimed: DataFrame, modes: set[str]) -> DataFrame:
+        by_dataset = WindowCounter(claimed)
+        by_share = by_dataset if self.share == DATASET else WindowCounter(claimed, self.share)
+        ranges = [by_dataset.span] if by_dataset.span else []
         extracted = scan_ranges(self.source, self._extraction_time, *ranges)
         unfit = any_of(() if self.lenient else unfit_flags(extracted, self.columns).values())
         rows = normalize_schema(extracted.withColumn("_unfit", unfit), self.columns, lenient=True)
 
-        checked = materialize(self._check(claimed, rows, ranges, APPEND in modes), "checked")
-        self._write(rows.drop("_unfit"), checked.where(F.col("error_text").isNull()), modes)
-
-        counted = self._count_target(checked, "dst_rows", ranges)
-        mismatch = F.when(
-            F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows")),
-            window_error(COUNT_MISMATCH, "src_rows", "dst_rows"),
-        )
-        outcomes = counted.withColumn("error_text", F.coalesce("error_text", mismatch))
-        return materialize(outcomes, "outcomes")
+        def with_stored_rows(windows: DataFrame, name: str) -> DataFrame:
+            stored = self._with_instants(self.target.scan(*ranges))
+            return by_share.with_counts(windows, stored, name, self.columns.time)
 
-    def _check(
-        self, claimed: DataFrame, rows: DataFrame, ranges: list[TimeRange], appending: bool
-    ) -> DataFrame:
-        """Count what each window extracts, and give those that must not be written their error."""
-        counted = self._count_source(claimed, rows)
-        refusal = F.when(F.col("_unfit_rows") > 0, window_error(UNFIT_VALUES, "_unfit_rows")).when(
-            F.col("stray_rows") > 0, window_error(STRAY_ROWS, "stray_rows")
-        )
-        if appending and self.validate_counts:
-            counted = self._count_target(materialize(counted, "counted"), "_old_rows", ranges)
+        was_empty = self.target.read().isEmpty()
+        counted = self._with_source_rows(claimed, rows, by_dataset)
+        refusal = F.when(F.col("_unfit_rows") > 0, window_error(UNFIT_VALUES, "_unfit_rows"))
+        refusal = refusal.when(F.col("stray_rows") > 0, window_error(STRAY_ROWS, "stray_rows"))
+        if APPEND in modes and self.validate_counts and not was_empty:
+            counted = with_stored_rows(counted, "_old_rows")
             filled = (F.col("write_mode") == APPEND) & (F.col("_old_rows") > 0)
             refusal = refusal.when(filled, window_error(ALREADY_FILLED, "_old_rows"))
-        return counted.withColumn("error_text", refusal).drop("_unfit_rows", "_old_rows")
+        judged = counted.withColumn("error_text", refusal).drop("_unfit_rows", "_old_rows")
+        judged = materialize(judged, "judged")
+
+        accepted = judged.where(F.col("error_text").isNull())
+        pieces = materialize(disjoint_pieces(accepted, self.share), "accepted")
+        new = join_pieces(rows.drop("_unfit"), pieces, time=self._extraction_time)
+        if was_empty or OVERWRITE_PARTITIONS not in modes:
+            self.target.append(new)
+        else:
+            self._overwrite(new, accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS))
+
+        differs = F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows"))
+        mismatch = F.when(differs, window_error(COUNT_MISMATCH, "src_rows", "dst_rows"))
+        outcomes = with_stored_rows(judged, "dst_rows")
+        error = F.coalesce("error_text", mismatch)
+        return materialize(outcomes.withColumn("error_text", error), "outcomes")
 
-    def _count_source(self, claimed: DataFrame, rows: DataFrame) -> DataFrame:
+    def _with_source_rows(
+        self, claimed: DataFrame, rows: DataFrame, counter: WindowCounter
+    ) -> DataFrame:
+        """Count the rows that each window extracts, and the unfit and stray ones among them."""
         counts = {"src_rows": F.lit(True), "_unfit_rows": F.col("_unfit")}
         if self._extraction_time == self.columns.time:
-            counted = count_in_windows(claimed, rows, counts, time=self.columns.time)
+            counted = counter.with_counts(claimed, rows, counts, self.columns.time)
             return counted.withColumn("stray_rows", F.lit(0).cast("long"))
 
-        time = named(self.columns.time)
-        inside = (time >= as_instant("range_start")) & (time < as_instant("range_end"))
-        counts["stray_rows"] = ~inside.eqNullSafe(True)
-        place = ["dataset", *BOUNDS]
+        place, time = ["dataset", *BOUNDS], named(self.columns.time)
+        counts["stray_rows"] = ~((time >= F.col("_opens")) & (time < F.col("_closes"))).eqNullSafe(True)
+        instants = {"_opens": as_instant("range_start"), "_closes": as_instant("range_end")}
+        pieces = day_pieces(claimed.select(*place).distinct().withColumns(instants))
         found = (
-            rows_in_windows(rows, claimed.select(*place).distinct(), time=self._extraction_time)
+            join_pieces(rows, pieces, time=self._extraction_time)
             .groupBy(*place)
             .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
         )
         return zero_if_null(claimed.join(found, place, "left"), *counts)
 
-    def _count_target(self, windows: DataFrame, name: str, ranges: list[TimeRange]) -> DataFrame:
-        stored = self.target.scan(*ranges)
-        stored = stored.withColumn(self.columns.time, self.target.instant(stored))
-        return count_in_windows(windows, stored, name, keys=self.share, time=self.columns.time)
-
-    def _write(self, rows: DataFrame, accepted: DataFrame, modes: set[str]) -> None:
-        """Write the accepted windows' rows.
+    def _overwrite(self, new: DataFrame, windows: DataFrame) -> None:
+        """Write ``new`` rows in place of the old rows of some windows.
 
-        An old row gives way only if it lies in a window that overwrites, and its share of its
-        partition receives a new row. The other rows of a rewritten partition are carried over.
+        An old row gives way only if its share of its partition receives a new row. All other rows
+        of a rewritten partition are carried over.
         """
-        cover = materialize(disjoint_windows(accepted, self.share), "cover")
-        new = join_pieces(rows, day_pieces(cover), time=self._extraction_time).drop(*BOUNDS)
-        if OVERWRITE_PARTITIONS not in modes:
-            self.target.append(new)
-            return
-
         partition = self.target.partition(new).alias("_partition")
         receiving = materialize(new.select(*self.share, partition).distinct(), "receiving")
-        names = receiving.select(F.col("_partition").cast("string")).distinct().collect()
-        old = self.target.read_partitions([name for (name,) in names])
-        overwriting = accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS)
+        day = F.date_from_unix_date(F.col("_day").cast("int"))
         replaced = (
-            day_pieces(overwriting.select(*self.share, *BOUNDS))
-            .withColumn("_partition", self._partition_of_piece())
+            disjoint_pieces(windows, self.share)
+            .withColumn("_partition", self.target.partition_of_day(day))
             .join(receiving, [*self.share, "_partition"], "left_semi")
-            .select(*self.share, "_day", "_from", "_until")
-            .distinct()
         )
-        timed = old.withColumn(self.columns.time, self.target.instant(old))
-        kept = join_pieces(timed, replaced, keys=self.share, time=self.columns.time, how="left_anti")
+        touched = self.target.partitions_named(receiving, F.col("_partition"))
+        kept = join_pieces(
+            self._with_instants(self.target.read_partitions(touched)),
+            materialize(replaced, "replaced"),
+            keys=self.share,
+            time=self.columns.time,
+            how="left_anti",
+        )
         self.target.overwrite_partitions(union_all([new, kept]))
 
-    def _partition_of_piece(self) -> Column:
-        day = F.date_from_unix_date(F.col("_day").cast("int"))
-        return day if self.target.grain == "day" else F.trunc(day, "month")
+    def _with_instants(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn(self.columns.time, self.target.instant(stored))
 
 
 def run_job_specs(
@@ -224,15 +225,15 @@ def run_job_specs(
     windows = job_specs.planned_windows(screened.where("runnable")).withColumn(
         "fingerprint", window_fingerprint(job_specs.spec_settings())
     )
-    load = BulkLoad(source=source, target=target, ledger=ledger, share=("spec_id", "dataset"), **options)
-    load.run(windows)
+    share = ("spec_id", "dataset")
+    BulkLoad(source=source, target=target, ledger=ledger, share=share, **options).run(windows)
 
     totals = (
         windows.select("spec_id", *KEY)
         .join(ledger.read(), KEY)
         .groupBy("spec_id")
         .agg(
-            F.bool_and(F.col("status") == "DONE").alias("_done"),
+            F.bool_and(is_done()).alias("_done"),
             F.count("*").alias("window_count"),
             F.count_if(F.col("src_row_count") == 0).alias("empty_windows"),
             F.sum("src_row_count").alias("src_row_count"),
@@ -241,6 +242,8 @@ def run_job_specs(
         )
     )
     outcome = F.when(F.col("_done"), "DONE").when(F.col("runnable"), "FAILED").otherwise("REJECTED")
-    return screened.select("spec_id", "runnable").join(totals, "spec_id", "left").select(
-        "spec_id", outcome.alias("outcome"), *totals.drop("spec_id", "_done").columns
+    return (
+        screened.select("spec_id", "runnable")
+        .join(totals, "spec_id", "left")
+        .select("spec_id", outcome.alias("outcome"), *totals.drop("spec_id", "_done").columns)
     )

@@ -58,7 +58,7 @@ def repair_destination(source: DataFrame, target: PartitionedTable, span: TimeRa
         dated = rows.withColumn("trade_date", utc_day(TIME))
         return lookup_join(dated, slices, place, how).drop("trade_date")
 
-    partitions = target.partitions_of(slices.withColumnRenamed("trade_date", target.time_col))
+    partitions = target.partitions_named(slices, F.col("trade_date"))
     kept = by_slices(target.read_partitions(partitions), "left_anti")
     target.replace_partitions(partitions, union_all([kept, by_slices(source, "left_semi")]))
 
@@ -132,8 +132,9 @@ def upsert_latest_versions(source: DataFrame, target: PartitionedTable) -> DataF
     """
     key = list(TRADE_KEY)
     changes = materialize(_changed_trades(source, target), "changes")
-    vacated = changes.select(F.inline("_stored_in")).toDF(target.time_col)
-    partitions = target.partitions_of(changes) | target.partitions_of(vacated)
+    entered = F.struct(target.partition(changes).alias("day"))
+    touched = changes.select(F.inline(F.array_append("_stored_in", entered)))
+    partitions = target.partitions_named(touched, F.col("day"))
     stored = target.read_partitions(partitions)
     unchanged = lookup_join(stored, changes.select(*key), key, "left_anti")
     winners = changes.drop("outcome", "_stored_in")
@@ -151,11 +152,12 @@ def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
     rows = both_sides(source, target.read(), source.columns)
     version = F.struct(*[named(name) for name in source.columns if name not in TRADE_KEY])
     rank = F.struct(*map(named, order))
+    stored_in = F.struct(target.partition(rows).alias("day"))
     merged = rows.groupBy(*TRADE_KEY).agg(
         F.max_by(version, F.when(from_source, rank)).alias("_src"),
         F.max_by(version, F.when(~from_source, rank)).alias("_dst"),
         F.count_if(~from_source).alias("_dst_rows"),
-        F.collect_set(F.when(~from_source, F.struct(target.partition(rows)))).alias("_stored_in"),
+        F.collect_set(F.when(~from_source, stored_in)).alias("_stored_in"),
     )
 
     def fields(side: str, names: Sequence[str]) -> Column:

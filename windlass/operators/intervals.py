@@ -1,8 +1,8 @@
 """Relating rows to a table of arbitrary, possibly overlapping windows.
 
 A join on ``range_start <= time < range_end`` compares every row of a dataset with every one of its
-windows. These operators never do that. Totals come from running sums over rows that were first
-condensed to about one per dataset and day, and row-level matches come from an equi-join on the day.
+windows. These operators never do that. Windows are cut into one piece per UTC day, so that they
+meet rows in an equi-join, and rows that are only counted are first condensed to about one per day.
 
 A window holds the rows that equal it in ``keys`` and whose instant ``time`` lies in its bounds.
 Empty and inverted windows hold nothing, and neither null times nor null keys lie in any window.
@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windlass.frames import named, union_all
+from windlass.frames import named, union_all, zero_if_null
 from windlass.functions.times import (
     DAY,
     MINUTE,
@@ -26,36 +26,71 @@ from windlass.functions.times import (
     floor_div,
     floor_to,
 )
-from windlass.operators.skew import lookup_join, with_preceding
+from windlass.operators.skew import lookup_join, row_bytes, with_preceding
 from windlass.schemas import BOUNDS, TIME
 from windlass.timerange import TimeRange
 
 DATASET = ("dataset",)
 
+# Beyond these, day pieces would be too many or too crowded, and running totals take over.
+MOST_DAYS_PER_WINDOW = 400
+MOST_CUTS_PER_DAY = 16
+
 
 def is_forward() -> Column:
     """Whether the row's window has any length."""
     return F.col("range_start") < F.col("range_end")
 
 
-def overall_span(windows: DataFrame) -> TimeRange | None:
-    """The range from the earliest start to the latest end, to push into a scan; None if empty."""
-    start, end = windows.where(is_forward()).agg(F.min("range_start"), F.max("range_end")).first()
-    return TimeRange(start, end) if start else None
-
-
 def day_pieces(windows: DataFrame) -> DataFrame:
     """Repeat each window per UTC ``_day`` that it touches, with its part ``[_from, _until)``."""
-    start, end, day = F.col("_start"), F.col("_end"), F.col("_day")
+    start, end, midnight = F.col("_start"), F.col("_end"), F.col("_day") * DAY
+    part = {"_from": F.greatest(start, midnight), "_until": F.least(end, midnight + DAY)}
     return (
         windows.where(is_forward())
         .withColumns({"_start": clock_micros("range_start"), "_end": clock_micros("range_end")})
         .withColumn("_day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
-        .withColumns({"_from": F.greatest(start, day * DAY), "_until": F.least(end, day * DAY + DAY)})
+        .withColumns(part)
         .drop("_start", "_end")
     )
 
 
+def disjoint_pieces(windows: DataFrame, keys: Sequence[str] = DATASET) -> DataFrame:
+    """Day pieces that cover the same time as the windows of their key, but never overlap."""
+    place = [*keys, "_day"]
+    earlier = Window.partitionBy(*place).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        day_pieces(windows)
+        .groupBy(*place, "_from")
+        .agg(F.max("_until").alias("_until"))
+        .withColumn("_from", F.greatest("_from", F.max("_until").over(earlier)))
+        .where(F.col("_from") < F.col("_until"))
+    )
+
+
+def overlay_pieces(windows: DataFrame, latest: str, keys: Sequence[str] = DATASET) -> DataFrame:
+    """Day pieces that never overlap, each with the ``window_count`` and ``latest`` value over it.
+
+    A row matches at most one of them, so the windows that hold it need no aggregation per row.
+    """
+    place, low, high = [*keys, "_day"], F.col("_low"), F.col("_high")
+    pieces = (
+        day_pieces(windows)
+        .groupBy(*place, F.col("_from").alias("_low"), F.col("_until").alias("_high"))
+        .agg(F.count("*").alias("window_count"), F.max(latest).alias(latest))
+    )
+    next_cut = F.lead("_from").over(Window.partitionBy(*place).orderBy("_from"))
+    return (
+        pieces.select(*place, F.explode(F.array(low, high)).alias("_from"))
+        .distinct()
+        .withColumn("_until", next_cut)
+        .join(pieces, place)
+        .where((low <= F.col("_from")) & (F.col("_until") <= high))
+        .groupBy(*place, "_from", "_until")
+        .agg(F.sum("window_count").alias("window_count"), F.max(latest).alias(latest))
+    )
+
+
 def join_pieces(
     rows: DataFrame,
     pieces: DataFrame,
@@ -82,47 +117,121 @@ def rows_in_windows(
     rows: DataFrame, windows: DataFrame, *, keys: Sequence[str] = DATASET, time: str = TIME
 ) -> DataFrame:
     """Each row once for every window that holds it, together with that window's columns."""
-    span = overall_span(windows)
-    candidates = rows.where(span.holds(named(time)) if span else F.lit(False))
+    start, end = windows.where(is_forward()).agg(F.min("range_start"), F.max("range_end")).first()
+    candidates = rows.where(TimeRange(start, end).holds(named(time)) if start else F.lit(False))
     return join_pieces(candidates, day_pieces(windows), keys=keys, time=time)
 
 
-def _bounds(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    both = F.array(clock_micros("range_start"), clock_micros("range_end"))
-    return windows.select(*keys, F.explode(both).alias("_at"))
+class WindowCounter:
+    """Counts rows in a table of windows, which it measures once to choose how.
 
+    Attributes:
+        span: From the earliest start to the latest end; None if no window has any length.
+    """
 
-def _condense(
-    rows: DataFrame,
-    windows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    """Aggregate rows under stand-in times ``_at`` that lie in the same windows as the rows do.
+    def __init__(self, windows: DataFrame, keys: Sequence[str] = DATASET) -> None:
+        self._keys = list(keys)
+        self._windows = windows.where(is_forward()).select(*keys, *BOUNDS)
+        at, first, last = F.col("_at"), F.col("_first_cut"), F.col("_last_cut")
+        length = F.datediff(*[F.col(bound).cast("date") for bound in reversed(BOUNDS)])
+        days = (
+            self._bounds(length.alias("_days"))
+            .groupBy(*keys, F.when(at % DAY != 0, floor_to(at, DAY)).alias("_midnight"))
+            .agg(
+                F.min(at).alias("_first_cut"),
+                F.max(at).alias("_last_cut"),
+                F.count("*").alias("_cuts"),
+                F.max("_days").alias("_days"),
+            )
+        )
+        is_cut = F.col("_midnight").isNotNull()
+        self._cuts = days.where(is_cut).drop("_cuts", "_days")
+        start, end, self._cut_bytes, most_cuts, most_days = days.agg(
+            clock_from_micros(F.min(first)),
+            clock_from_micros(F.max(last)),
+            F.sum(F.when(is_cut, row_bytes(self._cuts))),
+            F.max(F.when(is_cut & (first < last), F.col("_cuts")).otherwise(0)),
+            F.max("_days"),
+        ).first()
+        self.span = TimeRange(start, end) if start else None
+        self._by_pieces = not start or (
+            most_cuts <= MOST_CUTS_PER_DAY and most_days <= MOST_DAYS_PER_WINDOW
+        )
 
-    The stand-in is midnight, unless a window begins or ends within that day of the key. Only the
-    rows between two such cuts of one day keep their own time.
-    """
-    at = F.col("_at")
-    cuts = (
-        _bounds(windows, keys)
-        .where(at % DAY != 0)
-        .groupBy(*keys, floor_to(at, DAY).alias("_midnight"))
-        .agg(F.min(at).alias("_first_cut"), F.max(at).alias("_last_cut"))
-    )
-    micros = F.unix_micros(named(time))
-    stand_in = (
-        F.when(micros >= F.col("_last_cut"), F.col("_last_cut"))
-        .when(micros >= F.col("_first_cut"), micros)
-        .otherwise(F.col("_midnight"))
-    )
-    dated = rows.withColumn("_midnight", floor_to(micros, DAY))
-    return (
-        lookup_join(dated, cuts, [*keys, "_midnight"], "left")
-        .groupBy(*keys, stand_in.alias("_at"))
-        .agg(*aggregates)
-    )
+    def with_counts(
+        self,
+        windows: DataFrame,
+        rows: DataFrame,
+        counts: str | Mapping[str, Column],
+        time: str = TIME,
+    ) -> DataFrame:
+        """Add to any of the measured ``windows`` the number of rows that each holds.
+
+        ``counts`` names the new column, or maps several names to conditions on the rows.
+        """
+        conditions = {counts: F.lit(True)} if isinstance(counts, str) else counts
+        tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        inside = self.span.holds(named(time)) if self.span else F.lit(False)
+        points = self.condense(rows.where(inside), tallies, time)
+        total = self._total_by_pieces if self._by_pieces else self._total_by_running_sums
+        counted = windows.join(total(points, list(conditions)), [*self._keys, *BOUNDS], "left")
+        return zero_if_null(counted, *conditions).select(*windows.columns, *conditions)
+
+    def condense(
+        self, rows: DataFrame, aggregates: Sequence[Column], time: str = TIME
+    ) -> DataFrame:
+        """Aggregate rows under stand-in times ``_at`` that lie in the same windows as the rows do.
+
+        The stand-in is midnight, unless a window begins or ends within that day of the key. Only
+        the rows between two such cuts of one day keep their own time.
+        """
+        micros = F.unix_micros(named(time))
+        rows, stand_in = rows.withColumn("_midnight", floor_to(micros, DAY)), F.col("_midnight")
+        if self._cut_bytes:
+            place = [*self._keys, "_midnight"]
+            rows = lookup_join(rows, self._cuts, place, "left", lookup_bytes=self._cut_bytes)
+            stand_in = (
+                F.when(micros >= F.col("_last_cut"), F.col("_last_cut"))
+                .when(micros >= F.col("_first_cut"), micros)
+                .otherwise(stand_in)
+            )
+        return rows.groupBy(*self._keys, stand_in.alias("_at")).agg(*aggregates)
+
+    def _bounds(self, *others: Column) -> DataFrame:
+        both = F.array(*map(clock_micros, BOUNDS))
+        return self._windows.select(*self._keys, F.explode(both).alias("_at"), *others)
+
+    def _total_by_pieces(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
+        at = F.col("_at")
+        return (
+            points.withColumn("_day", floor_div(at, DAY))
+            .join(day_pieces(self._windows.distinct()), [*self._keys, "_day"])
+            .where((at >= F.col("_from")) & (at < F.col("_until")))
+            .groupBy(*self._keys, *BOUNDS)
+            .agg(*[F.sum(name).alias(name) for name in names])
+        )
+
+    def _total_by_running_sums(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A count as the difference of two running totals, whatever the windows' shape."""
+        timeline = (
+            union_all([points, self._bounds()])
+            .groupBy(*self._keys, "_at")
+            .agg(*[F.sum(name).alias(name) for name in names])
+        )
+        folds = {f"_before_{name}": ("sum", F.col(name)) for name in names}
+        minute = floor_div(F.col("_at"), MINUTE)
+        totals = with_preceding(timeline, self._keys, ["_at"], minute, folds)
+        counted = self._windows.distinct()
+        for bound in BOUNDS:
+            at_bound = totals.select(
+                *self._keys,
+                clock_from_micros(F.col("_at")).alias(bound),
+                *[F.col(f"_before_{name}").alias(f"_{bound}_{name}") for name in names],
+            )
+            counted = counted.join(at_bound, [*self._keys, bound])
+        return counted.withColumns(
+            {name: F.col(f"_range_end_{name}") - F.col(f"_range_start_{name}") for name in names}
+        )
 
 
 def count_in_windows(
@@ -133,41 +242,8 @@ def count_in_windows(
     keys: Sequence[str] = DATASET,
     time: str = TIME,
 ) -> DataFrame:
-    """Add to every window the number of rows that it holds.
-
-    ``counts`` names the new column, or maps several names to the conditions that their rows meet.
-    A count is the difference between two running totals, so neither the length of the windows nor
-    their overlap adds any work.
-    """
-    conditions = {counts: F.lit(True)} if isinstance(counts, str) else counts
-    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    points = _condense(rows.where(named(time).isNotNull()), windows, keys, time, tallies)
-    timeline = (
-        union_all([points, _bounds(windows, keys)])
-        .groupBy(*keys, "_at")
-        .agg(*[F.sum(name).alias(name) for name in conditions])
-    )
-    totals = with_preceding(
-        timeline,
-        keys,
-        ["_at"],
-        floor_div(F.col("_at"), MINUTE),
-        {f"_before_{name}": ("sum", F.col(name)) for name in conditions},
-    )
-
-    counted = windows
-    for bound in BOUNDS:
-        at_bound = totals.select(
-            *keys,
-            clock_from_micros(F.col("_at")).alias(bound),
-            *[F.col(f"_before_{name}").alias(f"_{bound}_{name}") for name in conditions],
-        )
-        counted = counted.join(at_bound, [*keys, bound], "left")
-    differences = [
-        F.greatest(F.col(f"_range_end_{name}") - F.col(f"_range_start_{name}"), F.lit(0)).alias(name)
-        for name in conditions
-    ]
-    return counted.select(*windows.columns, *differences)
+    """Add to every window the number of rows that it holds; see :class:`WindowCounter`."""
+    return WindowCounter(windows, keys).with_counts(windows, rows, counts, time)
 
 
 def condense_by_coverage(
@@ -184,17 +260,17 @@ def condense_by_coverage(
     ``kinds`` maps names to conditions on a window. The result has ``keys``, the ``aggregates`` and
     one boolean per kind. Rows without a time form a group that no window covers.
     """
-    windows = windows.where(is_forward())
     edges = F.array(
         F.struct(clock_micros("range_start").alias("_at"), F.lit(1).alias("_step")),
         F.struct(clock_micros("range_end").alias("_at"), F.lit(-1).alias("_step")),
     )
     steps = (
-        windows.select("*", F.inline(edges))
+        windows.where(is_forward())
+        .select("*", F.inline(edges))
         .groupBy(*keys, "_at")
         .agg(*[F.sum(F.when(kind, F.col("_step"))).alias(name) for name, kind in kinds.items()])
     )
-    groups = _condense(rows, windows, keys, time, aggregates)
+    groups = WindowCounter(windows, keys).condense(rows, aggregates, time)
     timeline = union_all(
         [steps.withColumn("_is_group", F.lit(False)), groups.withColumn("_is_group", F.lit(True))]
     )
@@ -212,65 +288,26 @@ def condense_by_coverage(
     )
 
 
-def _with_reach(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One window per key and start, with ``_reach``: the latest end of those that start earlier."""
-    longest = windows.groupBy(*keys, "range_start").agg(F.max("range_end").alias("range_end"))
-    return with_preceding(
-        longest,
-        keys,
-        ["range_start"],
-        floor_div(clock_micros("range_start"), MINUTE),
-        {"_reach": ("max", F.col("range_end"))},
-    )
-
-
-def disjoint_windows(windows: DataFrame, keys: Sequence[str] = DATASET) -> DataFrame:
-    """Windows that cover the same time as the given ones of their key, but never overlap."""
-    return (
-        _with_reach(windows.where(is_forward()), keys)
-        .select(*keys, F.greatest("range_start", "_reach").alias("range_start"), "range_end")
-        .where(is_forward())
-    )
-
-
 def uncovered_ranges(
     windows: DataFrame, owners: DataFrame, span: TimeRange, keys: Sequence[str] = DATASET
 ) -> DataFrame:
-    """For every key in ``owners``, the longest stretches of ``span`` outside all its windows."""
+    """For every key in ``owners``, the longest stretches of ``span`` outside all its windows.
+
+    A gap ends where a window starts beyond the reach of all earlier ones. An empty window at the
+    span's end closes each key's last gap.
+    """
     start, end = clock_literal(span.start), clock_literal(span.end)
     inside = windows.where(is_forward() & (F.col("range_start") < end)).select(*keys, *BOUNDS)
     closing = owners.select(*keys, end.alias("range_start"), end.alias("range_end"))
-    return (
-        _with_reach(union_all([inside, closing]), keys)
-        .select(
-            *keys,
-            F.greatest("_reach", start).alias("range_start"),
-            F.col("range_start").alias("range_end"),
-        )
-        .where(is_forward())
-    )
-
-
-def overlay_pieces(
-    windows: DataFrame, latest: str, keys: Sequence[str] = DATASET
-) -> DataFrame:
-    """Day pieces that never overlap, each with the ``window_count`` and ``latest`` value over it.
-
-    A row matches at most one of them, so the windows that hold it need no aggregation per row.
-    """
-    place = [*keys, "_day"]
-    pieces = (
-        day_pieces(windows)
-        .groupBy(*place, F.col("_from").alias("_piece_from"), F.col("_until").alias("_piece_until"))
-        .agg(F.count("*").alias("window_count"), F.max(latest).alias(latest))
-    )
-    cuts = pieces.select(*place, F.explode(F.array("_piece_from", "_piece_until")).alias("_from"))
-    next_cut = F.lead("_from").over(Window.partitionBy(*place).orderBy("_from"))
-    return (
-        cuts.distinct()
-        .withColumn("_until", next_cut)
-        .join(pieces, place)
-        .where((F.col("_piece_from") <= F.col("_from")) & (F.col("_until") <= F.col("_piece_until")))
-        .groupBy(*place, "_from", "_until")
-        .agg(F.sum("window_count").alias("window_count"), F.max(latest).alias(latest))
+    reaches = with_preceding(
+        inside.union(closing).groupBy(*keys, "range_start").agg(F.max("range_end").alias("_end")),
+        keys,
+        ["range_start"],
+        floor_div(clock_micros("range_start"), MINUTE),
+        {"_reach": ("max", F.col("_end"))},
     )
+    return reaches.select(
+        *keys,
+        F.greatest("_reach", start).alias("range_start"),
+        F.col("range_start").alias("range_end"),
+    ).where(is_forward())

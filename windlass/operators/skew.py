@@ -17,26 +17,31 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A join key is hot when it holds more than one part in this many of the rows. Fewer keys than
 # this can be hot, whatever the size of the data.
 _HOT_KEY_PARTS = 1000
+
 _FIELD_BYTES = 16
+_FIXED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 Fold = Literal["sum", "min", "max"]
 
 
 def _width(field: T.StructField) -> Column:
     value = named(field.name)
-    if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    text = value if isinstance(field.dataType, (T.StringType, T.BinaryType)) else value.cast("string")
+    return F.coalesce(F.octet_length(text), F.lit(0))
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much memory each row of a frame takes."""
+    widths = [_width(field) for field in frame.schema if not isinstance(field.dataType, _FIXED)]
+    return sum(widths, F.lit(_FIELD_BYTES * len(frame.schema)).cast("long"))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame and say whether it is small enough to send to every executor."""
+def _fits_broadcast(frame: DataFrame, known_bytes: int | None) -> bool:
     if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = sum((_width(field) for field in frame.schema), F.lit(0).cast("long"))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    if known_bytes is None:
+        known_bytes = frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
+    return known_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def lookup_join(
@@ -45,13 +50,16 @@ def lookup_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     where: Column | None = None,
+    *,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` on equal ``keys`` and, optionally, a further condition.
 
     A lookup that measures small is broadcast, so the rows are not shuffled. Otherwise the rows of
     each hot key are spread over several tasks, and only that key's lookup rows are repeated.
+    A caller that has already summed the lookup's :func:`row_bytes` passes ``lookup_bytes``.
     """
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     rows, lookup = _salt_hot_keys(rows, lookup, keys)
     return _join(rows, lookup, [*keys, "_salt"], how, where).drop("_salt")

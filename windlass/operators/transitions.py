@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from windlass.frames import union_all
 from windlass.functions.times import floor_div, instant_literal
 from windlass.operators.skew import with_preceding
-from windlass.schemas import LEDGER, WINDOW_KEY
+from windlass.schemas import LEDGER_CHANGES, WINDOW_KEY
 
 PENDING, RUNNING, DONE, FAILED = "PENDING", "RUNNING", "DONE", "FAILED"
 WAITING = (PENDING, FAILED)
@@ -61,11 +61,8 @@ def _claimable(reclaim_running: bool) -> Column:
     return F.col("status").isNull() | F.col("status").isin(*statuses)
 
 
-def _changed(entries: DataFrame, call_id: Column, worker: Column, **changes: Column) -> DataFrame:
-    columns = [changes.get(name, F.col(name)).alias(name) for name in LEDGER.names]
-    return entries.select(
-        *columns, call_id.cast("long").alias("call_id"), worker.cast("string").alias("worker")
-    )
+def _changed(entries: DataFrame, **changes: Column) -> DataFrame:
+    return entries.withColumns(changes).to(LEDGER_CHANGES)
 
 
 def _call(*fields: str) -> Column:
@@ -73,7 +70,7 @@ def _call(*fields: str) -> Column:
 
 
 def _of_call(entries: DataFrame, **changes: Column) -> DataFrame:
-    return _changed(entries, F.col("_call.call_id"), F.col("_call.worker"), **changes)
+    return _changed(entries, call_id=F.col("_call.call_id"), worker=F.col("_call.worker"), **changes)
 
 
 def pending_windows(
@@ -132,8 +129,6 @@ def settle(claimed: DataFrame, outcomes: DataFrame) -> DataFrame:
     succeeded = F.col("error_text").isNull()
     return _changed(
         claimed.join(outcomes.select(*KEY, "src_rows", "dst_rows", "error_text"), KEY),
-        F.col("call_id"),
-        F.col("worker"),
         status=F.when(succeeded, DONE).otherwise(FAILED),
         src_row_count=F.when(succeeded, F.col("src_rows")).otherwise(F.col("src_row_count")),
         dst_row_count=F.when(succeeded, F.col("dst_rows")).otherwise(F.col("dst_row_count")),
@@ -147,8 +142,6 @@ def release_stuck(entries: DataFrame, as_of: datetime, max_age: timedelta) -> Da
     fresh = F.col("started_at") >= instant_literal(as_of - max_age)
     return _changed(
         entries.where((F.col("status") == RUNNING) & ~fresh.eqNullSafe(True)),
-        F.lit(None),
-        F.lit(None),
         status=F.lit(FAILED),
         last_error=F.lit(CLAIM_EXPIRED),
         finished_at=instant_literal(as_of),
@@ -158,7 +151,7 @@ def release_stuck(entries: DataFrame, as_of: datetime, max_age: timedelta) -> Da
 def reopen(entries: DataFrame, windows: DataFrame) -> DataFrame:
     """Set those of the given windows that are DONE back to PENDING."""
     chosen = entries.where(is_done()).join(windows.select(*KEY), KEY, "left_semi")
-    return _changed(chosen, F.lit(None), F.lit(None), status=F.lit(PENDING))
+    return _changed(chosen, status=F.lit(PENDING))
 
 
 def judge_calls(entries: DataFrame, calls: DataFrame) -> DataFrame:

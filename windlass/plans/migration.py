@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from windlass import schemas
 from windlass.jobs.backfill import Backfill
 from windlass.operators.normalize import normalize_schema
+from windlass.sinks.catalog import CatalogTable
 from windlass.sinks.ledger import Ledger
-from windlass.sinks.tables import CatalogTable, ParquetTable
+from windlass.sinks.tables import ParquetTable
 from windlass.sources.files import FileSource
 from windlass.storage import scratch_path
 from windlass.streaming.delivery import read_arrivals

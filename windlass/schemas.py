@@ -83,6 +83,9 @@ LEDGER = schema_of(
     last_error=TEXT,
 )
 
+# A ledger entry together with the call that last changed it.
+LEDGER_CHANGES = T.StructType([*LEDGER, *schema_of(call_id=LONG, worker=TEXT)])
+
 LEDGER_CALLS = schema_of(
     call_id=LONG,
     job_id=TEXT,

@@ -38,6 +38,7 @@ class ChangeLog:
         self.spark = spark
         self.schema = schema.toNullable()
         self.keys = tuple(keys)
+        self._versioned = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
         self._newest_by = (*newest_by, VERSION)
         self._folder = Folder(spark, path)
 
@@ -50,17 +51,16 @@ class ChangeLog:
     def history(self, commits: Collection[str] | None = None) -> DataFrame:
         """Every committed row with its ``version``. Later commits do not change the result."""
         commits = self.commits() if commits is None else commits
-        versioned = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
-        return read_folders(self.spark, versioned, [self._folder.child(name) for name in commits])
+        return read_folders(self.spark, self._versioned, list(map(self._folder.child, commits)))
 
     def read(self, where: Column | None = None, commits: Collection[str] | None = None) -> DataFrame:
         """The current row of every key. ``where`` selects keys, and reaches the scan."""
         return self._newest(where, self.commits() if commits is None else commits).drop(VERSION)
 
     def commit(self, rows: DataFrame) -> str:
-        """Store changed rows and return the commit's name."""
+        """Store changed rows and return the commit's name. Columns that they lack are null."""
         version = self._next_version()
-        return self._publish(rows.withColumn(VERSION, F.lit(version).cast("long")), version)
+        return self._publish(rows.withColumn(VERSION, F.lit(version)), version)
 
     def withdraw(self, commit: str) -> None:
         """Take a commit out of force. Its files stay, for readers that are still using them."""
@@ -84,7 +84,6 @@ class ChangeLog:
 
     def _publish(self, rows: DataFrame, version: int) -> str:
         name = f"{version:012d}-{uuid.uuid4().hex}"
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        store(rows.select(*columns, VERSION), self._folder.child(name))
+        store(rows.to(self._versioned), self._folder.child(name))
         self._folder.write_text(f"{_MARKERS}/{name}")
         return name

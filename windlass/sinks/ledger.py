@@ -9,18 +9,14 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from windlass.frames import snapshot
 from windlass.operators import transitions
-from windlass.schemas import LEDGER, WINDOW_KEY
+from windlass.operators.normalize import require_columns
+from windlass.schemas import LEDGER_CHANGES, WINDOW_KEY
 from windlass.sinks.changelog import VERSION, ChangeLog
 
 _PROVENANCE = ("call_id", "worker")
-_STORED = T.StructType(
-    [*LEDGER, T.StructField("call_id", T.LongType()), T.StructField("worker", T.StringType())]
-)
 
 _MAX_TRIES = 12
 _FIRST_PAUSE_SECONDS = 0.25
@@ -50,7 +46,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._log = ChangeLog(spark, path, _STORED, WINDOW_KEY)
+        self._log = ChangeLog(spark, path, LEDGER_CHANGES, WINDOW_KEY)
 
     def read(self, where: Column | None = None, *, provenance: bool = False) -> DataFrame:
         """The current entries; with ``provenance`` also the call and worker that last changed each."""
@@ -66,8 +62,11 @@ class Ledger:
         self._log.compact()
 
     def seed(self, entries: DataFrame) -> Ledger:
-        """Take over entries kept elsewhere, such as a database's control table."""
-        self._log.commit(entries.withColumns({name: F.lit(None) for name in _PROVENANCE}))
+        """Start from entries kept elsewhere, such as a database's control table."""
+        if self._log.commits():
+            raise ValueError(f"The ledger at {self.path} is not empty")
+        require_columns(entries.columns, [*WINDOW_KEY, "status"])
+        self._log.commit(entries)
         return self
 
     def claim(
@@ -109,8 +108,10 @@ class Ledger:
     def replay(self, calls: DataFrame) -> Change:
         return self._update(lambda entries: transitions.replay(entries, calls))
 
-    def release_stuck(self, as_of: datetime, max_age: timedelta = timedelta(hours=6)) -> Change:
-        return self._update(lambda entries: transitions.release_stuck(entries, as_of, max_age))
+    def release_stuck(
+        self, as_of: datetime, max_age: timedelta = timedelta(hours=6), where: Column | None = None
+    ) -> Change:
+        return self._update(lambda found: transitions.release_stuck(found, as_of, max_age), where)
 
     def reopen(self, windows: DataFrame, where: Column | None = None) -> Change:
         return self._update(lambda entries: transitions.reopen(entries, windows), where)

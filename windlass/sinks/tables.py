@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import json
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +17,10 @@ from windlass.functions.conversion import to_instant
 from windlass.functions.times import as_clock, utc_day
 from windlass.operators.normalize import require_columns
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
+from windlass.schemas import TIME
 from windlass.session import parquet_settings, session_settings
 from windlass.storage import Folder, read_folders
-from windlass.timerange import TimeRange, any_of, in_ranges, merge_ranges, midnight
+from windlass.timerange import TimeRange, in_ranges, merge_ranges, midnight
 
 GRAINS = ("day", "month")
 
@@ -59,15 +58,19 @@ class PartitionedTable(ABC):
 
     @abstractmethod
     def prepare(self, schema: T.StructType) -> None:
-        """Make sure that the table can take rows of this schema."""
+        """Create the table for rows of this schema, if it is missing and can be created."""
 
     @abstractmethod
     def add_column(self, name: str, kind: T.DataType) -> None:
         """Add a column that is null in all existing rows."""
 
     @abstractmethod
-    def _stored(self, partitions: Collection[Partition] | None) -> DataFrame:
-        """The stored rows of some partitions, or of all, as Spark reads them."""
+    def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
+        """The rows of some partitions, or with None of all."""
+
+    @abstractmethod
+    def _read_between(self, bounds: Sequence[tuple[str, str]]) -> DataFrame:
+        """At least the rows of the partitions named from a first to a last bound, inclusive."""
 
     @abstractmethod
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
@@ -81,43 +84,46 @@ class PartitionedTable(ABC):
         """The time column of ``rows`` as an instant."""
         return to_instant(named(self.time_col), rows.schema[self.time_col].dataType)
 
+    def partition_of_day(self, day: Column) -> Column:
+        """The first day of the partition that holds a UTC date."""
+        return day if self.grain == "day" else F.trunc(day, "month")
+
     def partition(self, rows: DataFrame) -> Column:
         """The first day of the partition in which each of ``rows`` belongs."""
-        day = utc_day(self.instant(rows))
-        return day if self.grain == "day" else F.trunc(day, "month")
+        return self.partition_of_day(utc_day(self.instant(rows)))
+
+    def partitions_named(self, frame: DataFrame, day: Column) -> set[Partition]:
+        """The partitions of a column of dates. The calendar, not the data, bounds their number."""
+        first_days = frame.select(self.partition_of_day(day).alias("first_day")).distinct()
+        return {name for (name,) in first_days.select(F.col("first_day").cast("string")).collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions in which ``rows`` lie. The calendar, not the data, bounds their number."""
-        days = rows.select(self.partition(rows).alias("day")).distinct()
-        return {name for (name,) in days.select(F.col("day").cast("string")).collect()}
+        """The partitions in which ``rows`` lie."""
+        return self.partitions_named(rows, utc_day(self.instant(rows)))
 
     def partition_ranges(self, span: TimeRange) -> dict[str, TimeRange]:
         """The partitions that a range touches, each with all the time that it covers."""
-        first_days = {day if self.grain == "day" else day.replace(day=1) for day in span.days()}
-        return {day.isoformat(): self._range_from(day) for day in sorted(first_days)}
+        first_days = sorted({self._first_day(day) for day in span.days()})
+        return {day.isoformat(): self._range_from(day) for day in first_days}
 
     def read(self) -> DataFrame:
         return self.read_partitions(None)
 
-    def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
-        return self._stored(partitions).select(*map(named, self.schema.names))
-
     def read_addressed(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Rows with ``_file`` and ``_row``, which tell even exact copies apart. Parquet only."""
-        stored = self._stored(partitions)
-        address = {"_file": "_metadata.file_path", "_row": "_metadata.row_index"}
-        if not stored.inputFiles():
-            return empty_frame(self.spark, self.schema).withColumns(
-                {"_file": F.lit(""), "_row": F.lit(0).cast("long")}
-            )
-        return stored.select(
-            *map(named, self.schema.names), *[F.col(c).alias(name) for name, c in address.items()]
-        )
+        rows = self.read_partitions(partitions)
+        address = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        if rows.isEmpty():
+            address = {"_file": F.lit(""), "_row": F.lit(0).cast("long")}
+        return rows.withColumns(address)
 
     def scan(self, *ranges: TimeRange) -> DataFrame:
         """The rows whose time lies in one of the ranges."""
-        touched = {name for span in ranges for name in self.partition_ranges(span)}
-        return self.read_partitions(touched).where(self._in_ranges(ranges))
+        bounds = [
+            (self._first_day(span.first_day).isoformat(), span.last_day.isoformat())
+            for span in merge_ranges(ranges)
+        ]
+        return self._read_between(bounds).where(self._in_ranges(ranges))
 
     def write(
         self,
@@ -154,11 +160,10 @@ class PartitionedTable(ABC):
         known, to save a pass.
         """
         rows = self._conform(rows)
-        ranges = merge_ranges(ranges)
         partitions = self.partitions_of(rows) if partitions is None else partitions
         whole = {
             name
-            for span in ranges
+            for span in merge_ranges(ranges)
             for name, covered in self.partition_ranges(span).items()
             if span.contains(covered)
         }
@@ -171,19 +176,19 @@ class PartitionedTable(ABC):
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get none."""
-        if not partitions:
-            return
         filled = self.partitions_of(rows)
-        if not filled <= set(partitions):
-            raise ValueError(f"Rows lie outside the partitions to replace: {filled - set(partitions)}")
+        if outside := filled - set(partitions):
+            raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
         if filled:
             self.overwrite_partitions(rows)
         for partition in set(partitions) - filled:
             self._clear(partition)
 
+    def _first_day(self, day: date) -> date:
+        return day if self.grain == "day" else day.replace(day=1)
+
     def _range_from(self, first_day: date) -> TimeRange:
-        following = first_day + timedelta(days=1 if self.grain == "day" else 31)
-        end_day = following if self.grain == "day" else following.replace(day=1)
+        end_day = self._first_day(first_day + timedelta(days=1 if self.grain == "day" else 31))
         return TimeRange(midnight(first_day), midnight(end_day))
 
     def _in_ranges(self, ranges: Iterable[TimeRange]) -> Column:
@@ -193,19 +198,14 @@ class PartitionedTable(ABC):
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types; no column is dropped or made up."""
         self.prepare(rows.schema)
-        if DELIVERY in self.schema.names and DELIVERY not in rows.columns:
-            rows = rows.withColumn(DELIVERY, F.lit(None).cast("string"))
-        require_columns(rows.columns, self.schema.names)
-        unknown = [name for name in rows.columns if name not in self.schema.names]
-        if unknown:
+        require_columns(rows.columns, [name for name in self.schema.names if name != DELIVERY])
+        if unknown := [name for name in rows.columns if name not in self.schema.names]:
             raise ValueError(f"The destination has no columns {unknown}")
-        clocks = {
-            field.name: as_clock(named(field.name))
-            for field in self.schema
-            if isinstance(field.dataType, T.TimestampNTZType)
-            and isinstance(rows.schema[field.name].dataType, T.TimestampType)
-        }
-        return (rows.withColumns(clocks) if clocks else rows).to(self.schema.toNullable())
+        for field in rows.schema:
+            stored = self.schema[field.name].dataType
+            if (field.dataType, stored) == (T.TimestampType(), T.TimestampNTZType()):
+                rows = rows.withColumn(field.name, as_clock(named(field.name)))
+        return rows.to(self.schema.toNullable())
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits those too large for one task."""
@@ -214,8 +214,8 @@ class PartitionedTable(ABC):
 
     @staticmethod
     @contextmanager
-    def _writing(rows: DataFrame) -> Iterator[None]:
-        with parquet_settings(rows.sparkSession), session_settings(rows.sparkSession, _WRITE_SETTINGS):
+    def _writing(spark: SparkSession) -> Iterator[None]:
+        with parquet_settings(spark), session_settings(spark, _WRITE_SETTINGS):
             yield
 
 
@@ -223,10 +223,11 @@ class ParquetTable(PartitionedTable):
     """A folder of Parquet files. The first write creates it and fixes its columns."""
 
     def __init__(
-        self, spark: SparkSession, path: str, time_col: str = "trade_timestamp", grain: str = "day"
+        self, spark: SparkSession, path: str, time_col: str = TIME, grain: str = "day"
     ) -> None:
         super().__init__(spark, time_col, grain)
         self._folder = Folder(spark, path)
+        self._prefix = f"{self.partition_col}="
         self._schema: T.StructType | None = None
         self.path = self._folder.path
 
@@ -241,12 +242,16 @@ class ParquetTable(PartitionedTable):
         self._schema = self._schema or self._stored_schema()
         if self._schema is None:
             require_columns(schema.names, [self.time_col])
-            self._folder.publish_text(_LAYOUT_FILE, self._layout(schema))
             self._schema = schema.toNullable()
+            self._folder.publish_text(_LAYOUT_FILE, self._layout())
 
     def add_column(self, name: str, kind: T.DataType) -> None:
         self._schema = T.StructType([*self.schema, T.StructField(name, kind)])
-        self._folder.write_text(_LAYOUT_FILE, self._layout(self._schema))
+        self._folder.write_text(_LAYOUT_FILE, self._layout())
+
+    def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
+        stored = self._stored_partitions()
+        return self._read(stored if partitions is None else stored & set(partitions))
 
     def append_files(
         self, rows: DataFrame, file_no: Column, order: Sequence[str], rows_per_file: int
@@ -255,18 +260,18 @@ class ParquetTable(PartitionedTable):
 
         All but the last file of a partition must hold exactly ``rows_per_file`` rows.
         """
-        keyed = rows.withColumns({self.partition_col: self.partition(rows), "_file_no": file_no})
         arranged = (
-            keyed.repartition(self.partition_col, "_file_no")
+            rows.withColumns({self.partition_col: self.partition(rows), "_file_no": file_no})
+            .repartition(self.partition_col, "_file_no")
             .sortWithinPartitions(self.partition_col, "_file_no", *order)
             .select(*map(named, self.schema.names), self.partition_col)
         )
-        with self._writing(arranged):
-            writer = arranged.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+        writer = arranged.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+        with self._writing(rows.sparkSession):
             writer.partitionBy(self.partition_col).parquet(self.path)
 
-    def _layout(self, schema: T.StructType) -> str:
-        columns = schema.toNullable().jsonValue()
+    def _layout(self) -> str:
+        columns = self.schema.jsonValue()
         return json.dumps({"time_col": self.time_col, "grain": self.grain, "schema": columns})
 
     def _stored_schema(self) -> T.StructType | None:
@@ -280,143 +285,34 @@ class ParquetTable(PartitionedTable):
         entries = [name for name in self._folder.names() if not name.startswith(("_", "."))]
         if not entries:
             return None
-        if not all(name.startswith(f"{self.partition_col}=") for name in entries):
-            raise ValueError(f"{self.path} holds files that are not partitioned by {self.partition_col}")
+        if not all(name.startswith(self._prefix) for name in entries):
+            raise ValueError(f"{self.path} holds data not partitioned by {self.partition_col}")
         return self.spark.read.parquet(self.path).drop(self.partition_col).schema
 
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_col}={partition or _NULL_FOLDER}"
+    def _stored_partitions(self) -> set[Partition]:
+        folders = [name for name in self._folder.names() if name.startswith(self._prefix)]
+        names = [folder.removeprefix(self._prefix) for folder in folders]
+        return {None if name == _NULL_FOLDER else name for name in names}
 
-    def _stored(self, partitions: Collection[Partition] | None) -> DataFrame:
-        names = {name for name in self._folder.names() if name.startswith(f"{self.partition_col}=")}
-        if partitions is not None:
-            names &= set(map(self._folder_name, partitions))
-        return read_folders(self.spark, self.schema, [self._folder.child(n) for n in sorted(names)])
+    def _partition_path(self, partition: Partition) -> str:
+        return self._folder.child(self._prefix + (partition or _NULL_FOLDER))
 
-    def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        writer = self._by_partition(rows).write.mode("overwrite" if overwrite else "append")
-        with self._writing(rows):
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy(
-                self.partition_col
-            ).parquet(self.path)
+    def _read(self, partitions: Iterable[Partition]) -> DataFrame:
+        return read_folders(self.spark, self.schema, sorted(map(self._partition_path, partitions)))
 
-    def _clear(self, partition: Partition) -> None:
-        if self._folder.exists(self._folder_name(partition)):
-            nothing = empty_frame(self.spark, self.schema)
-            nothing.write.mode("overwrite").parquet(self._folder.child(self._folder_name(partition)))
-
-
-class CatalogTable(PartitionedTable):
-    """An existing table addressed as ``catalog.database.table``.
-
-    It is partitioned either by a date column ``utc_day`` or ``utc_month``, which writes fill in, or
-    by the table format's own ``days(time)`` or ``months(time)``. A table laid out in any other way
-    can be read and appended to, but not overwritten: that could erase rows outside the load.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, time_col: str = "trade_timestamp") -> None:
-        parts = name.split(".")
-        if len(parts) != 3 or not all(parts):
-            raise ValueError(f"A table is addressed as catalog.database.table, not {name!r}")
-        self.name = name
-        self._quoted = ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-        description = spark.sql(f"DESCRIBE TABLE {self._quoted}").collect()
-        grain = partition_grain([(row[0], row[1]) for row in description], time_col)
-        super().__init__(spark, time_col, grain or "day")
-        self._overwritable = grain is not None
-        self._columns = spark.table(self._quoted).schema
-        require_columns(self._columns.names, [time_col])
-
-    @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        name: str,
-        schema: T.StructType,
-        time_col: str = "trade_timestamp",
-        grain: str = "day",
-    ) -> CatalogTable:
-        """Create an empty Parquet table with a partition column, and open it."""
-        column = f"utc_{grain}"
-        columns = T.StructType([*schema.toNullable(), T.StructField(column, T.DateType())])
-        empty_frame(spark, columns).write.format("parquet").partitionBy(column).saveAsTable(name)
-        return cls(spark, name, time_col)
-
-    @property
-    def schema(self) -> T.StructType:
-        return T.StructType([field for field in self._columns if field.name != self.partition_col])
-
-    def prepare(self, schema: T.StructType) -> None:
-        require_columns(schema.names, [self.time_col])
-
-    def add_column(self, name: str, kind: T.DataType) -> None:
-        self.spark.sql(f"ALTER TABLE {self._quoted} ADD COLUMNS (`{name}` {kind.simpleString()})")
-        self._columns = self.spark.table(self._quoted).schema
-
-    @property
-    def _has_partition_col(self) -> bool:
-        return self.partition_col in self._columns.names
-
-    @cached_property
-    def _is_file_table(self) -> bool:
-        """Whether this is one of Spark's own file tables, which ``writeTo`` cannot write to."""
-        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self._quoted}").collect())
-        in_session_catalog = self.name.split(".")[0].lower() == "spark_catalog"
-        return in_session_catalog and details.get("Provider", "").lower() in ("parquet", "orc", "hive")
-
-    def _in_partitions(self, partitions: Collection[Partition]) -> Column:
-        days = [date.fromisoformat(name) for name in partitions if name is not None]
-        if self._has_partition_col:
-            column = F.col(self.partition_col)
-            conditions = [column.isin(days)] if days else []
-        else:
-            column = named(self.time_col)
-            conditions = [self._in_ranges(map(self._range_from, days))]
-        return any_of([*conditions, column.isNull()] if None in partitions else conditions)
-
-    def _stored(self, partitions: Collection[Partition] | None) -> DataFrame:
-        self.spark.catalog.refreshTable(self._quoted)
-        table = self.spark.table(self._quoted)
-        return table if partitions is None else table.where(self._in_partitions(partitions))
+    def _read_between(self, bounds: Sequence[tuple[str, str]]) -> DataFrame:
+        return self._read(
+            name
+            for name in self._stored_partitions() - {None}
+            if any(first <= name <= last for first, last in bounds)
+        )
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        if overwrite and not self._overwritable:
-            raise ValueError(f"{self.name} is not partitioned by day or month of {self.time_col}")
-        arranged = self._by_partition(rows) if self._has_partition_col else rows
-        arranged = arranged.select(*map(named, self._columns.names))
-        with self._writing(rows):
-            if self._is_file_table:
-                arranged.write.insertInto(self._quoted, overwrite=overwrite)
-            elif overwrite:
-                arranged.writeTo(self._quoted).overwritePartitions()
-            else:
-                arranged.writeTo(self._quoted).append()
+        writer = self._by_partition(rows).write.mode("overwrite" if overwrite else "append")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col)
+        with self._writing(rows.sparkSession):
+            writer.parquet(self.path)
 
     def _clear(self, partition: Partition) -> None:
-        if not self._is_file_table:
-            nothing = empty_frame(self.spark, self._columns)
-            nothing.writeTo(self._quoted).overwrite(self._in_partitions([partition]))
-            return
-        value = "NULL" if partition is None else f"DATE'{date.fromisoformat(partition)}'"
-        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self._quoted} PARTITION ({self.partition_col} = {value}) "
-                "SELECT * FROM {nothing}",
-                nothing=empty_frame(self.spark, self.schema),
-            )
-
-
-def partition_grain(description: Sequence[tuple[str, str]], time_col: str) -> str | None:
-    """The grain that ``DESCRIBE TABLE`` shows as a table's only partitioning, if it is one of ours."""
-    fields, inside = [], False
-    for name, kind in description:
-        if name in ("# Partition Information", "# Partitioning"):
-            inside = True
-        elif not name:
-            inside = False
-        elif inside and name != "# col_name":
-            fields.append(kind if re.fullmatch(r"Part \d+", name) else name)
-    for grain in GRAINS:
-        if fields in ([f"utc_{grain}"], [f"{grain}s({time_col})"]):
-            return grain
-    return None
+        nothing = empty_frame(self.spark, self.schema)
+        nothing.write.mode("overwrite").parquet(self._partition_path(partition))

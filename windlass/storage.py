@@ -86,14 +86,12 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def read_folders(
-    spark: SparkSession, schema: T.StructType, paths: Sequence[str], **options: str
-) -> DataFrame:
+def read_folders(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
     """Read some Parquet folders without listing their siblings; no rows if there are none."""
     if not paths:
         return empty_frame(spark, schema)
     with session_settings(spark, _LISTING):
-        return spark.read.schema(schema).options(**options).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
