@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,21 +17,38 @@ MODULES = "audits backfills bulk_loads estimates ledger planning repairs streams
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def _stated_plans() -> list:
-    found = []
+def _stated_plans() -> dict[str, tuple[Callable, str]]:
+    found = {}
     for module in MODULES:
         plans = import_module(f"windlass.plans.{module}")
         for constant, sql in vars(import_module(f"windlass.plans.{module}_sql")).items():
             if constant.endswith("_SQL"):
                 name = constant.removesuffix("_SQL").lower()
-                found.append(pytest.param(getattr(plans, name), sql, id=name))
+                found[name] = (getattr(plans, name), sql)
     return found
 
 
-@pytest.mark.parametrize(("plan", "sql"), _stated_plans())
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_plan_matches_its_statement(spark, request, tables, plan, sql):
-    folder = request.getfixturevalue(tables)
-    result = plan(spark, folder)
-    assert not [name for name in FORBIDDEN_OPERATORS if name in plan_of(result)]
-    assert_matches_sql(result, sql, folder)
+STATED_PLANS = _stated_plans()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run side by side: on small tables each keeps only one core busy."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+
+    def compare(name: str, tables: str) -> None:
+        plan, sql = STATED_PLANS[name]
+        result = plan(spark.newSession(), folders[tables])
+        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan_of(result)]
+        assert_matches_sql(result, sql, folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_PLANS)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_plan_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.errors import RowsLost
@@ -24,16 +26,25 @@ from windlass.sources.csv_export import parse_csv_lines, rejected_files
 from windlass.sources.files import FrameSource
 from windlass.sources.line_protocol import parse_points
 from windlass.sources.text_files import read_lines
-from windlass.storage import materialize, staged
+from windlass.storage import Folder, materialize, staged
 
 JobFor = Callable[[Source], Backfill]
 
+_QUARANTINE_LAYOUT = "_layout.json"
 
-def set_aside(rows: DataFrame, path: str, keys: Sequence[str]) -> ChangeLog:
-    """Add rows to a quarantine. Setting the same ones aside again does not double them."""
-    quarantine = ChangeLog(rows.sparkSession, path, rows.schema, keys)
-    quarantine.commit(rows)
-    return quarantine
+
+def set_aside(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Add rows to a quarantine and return them as stored. Doing it again does not double them."""
+    spark, layout = rows.sparkSession, {"keys": list(keys), "schema": rows.schema.jsonValue()}
+    Folder(spark, path).write_text(_QUARANTINE_LAYOUT, json.dumps(layout))
+    quarantine = ChangeLog(spark, path, rows.schema, keys)
+    return quarantine.read(commits=[quarantine.commit(rows)])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Everything that any run has set aside at ``path``."""
+    layout = json.loads(Folder(spark, path).read_text(_QUARANTINE_LAYOUT))
+    return ChangeLog(spark, path, T.StructType.fromJson(layout["schema"]), layout["keys"]).read()
 
 
 def backfill_csv_lines(lines: DataFrame, job_for: JobFor, quarantine: str) -> DataFrame:
@@ -86,18 +97,18 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Append the rows that convert cleanly, and set the others aside unchanged.
 
-    No bad value becomes null and none stops the load. Returns the quarantine, in which each row
+    No bad value becomes null and none stops the load. Returns the quarantined rows, each of which
     names its ``bad_columns``. ``row_key`` must be unique.
     """
     judged = with_bad_columns(rows, columns)
     bad = F.size("bad_columns") > 0
     accepted = normalize_schema(judged.where(~bad).drop("bad_columns"), columns)
     appended = _append_counted(target, accepted)
-    log = set_aside(judged.where(bad), quarantine, [row_key])
-    quarantined, total = log.history(log.commits()[-1:]).count(), rows.count()
-    if appended + quarantined != total:
-        raise RowsLost(f"Read {total} rows, but loaded {appended} and set aside {quarantined}")
-    return log.read()
+    quarantined = set_aside(judged.where(bad), quarantine, [row_key])
+    aside, total = quarantined.count(), rows.count()
+    if appended + aside != total:
+        raise RowsLost(f"Read {total} rows, but loaded {appended} and set aside {aside}")
+    return quarantined
 
 
 def fill_from_staging(staging: DataFrame, source: DataFrame, target: PartitionedTable) -> DataFrame:
@@ -106,14 +117,10 @@ def fill_from_staging(staging: DataFrame, source: DataFrame, target: Partitioned
     Columns that the staging table lacks are null. Returns the appended rows with their ``row_id``.
     """
     key = list(TRADE_KEY)
-    candidates = normalize_schema(staging, lenient=True).dropna(subset=["trade_id", target.time_col])
+    candidates = normalize_schema(staging, lenient=True).dropna(subset=[*key, target.time_col])
     known = source.select(*key).union(target.read().select(*key)).distinct()
     new = materialize(latest_rows(candidates, key, ["row_id"]).join(known, key, "left_anti"), "new")
-    columns = [
-        F.col(field.name) if field.name in new.columns else F.lit(None).cast(field.dataType)
-        for field in target.schema
-    ]
-    appended, expected = _append_counted(target, new.select(columns).toDF(*target.schema.names)), new.count()
+    appended, expected = _append_counted(target, new.to(target.schema)), new.count()
     if appended != expected:
         raise RowsLost(f"Appended {expected} rows, but the table grew by {appended}")
     return new
