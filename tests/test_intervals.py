@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bag_of, frame, plan_of, rows_of, span
-from windlass.operators import intervals, skew
+from windlass.operators import intervals, pieces, skew
 from windlass.operators.halving import split_to_budget
 from windlass.operators.sizing import pack_windows
 
@@ -62,7 +62,7 @@ def test_counts_agree_with_brute_force(spark, request, monkeypatch, sample, most
 
 def test_rows_meet_every_window_that_holds_them(spark, sample):
     windows, rows = as_frames(spark, sample)
-    assert rows_of(intervals.rows_in_windows(rows, windows), "job_id", "id") == matches(sample)
+    assert rows_of(pieces.rows_in_windows(rows, windows), "job_id", "id") == matches(sample)
 
 
 def test_disjoint_and_overlaid_pieces_hold_each_row_once(spark, sample):
@@ -70,8 +70,8 @@ def test_disjoint_and_overlaid_pieces_hold_each_row_once(spark, sample):
     holders: dict[int, list[str]] = {}
     for job, number in matches(sample):
         holders.setdefault(number, []).append(job)
-    covered = intervals.join_pieces(rows, intervals.disjoint_pieces(windows))
-    overlaid = intervals.join_pieces(rows, intervals.overlay_pieces(windows, "job_id"))
+    covered = pieces.join_pieces(rows, pieces.disjoint_pieces(windows))
+    overlaid = pieces.join_pieces(rows, pieces.overlay_pieces(windows, "job_id"))
     assert rows_of(covered, "id") == sorted((number,) for number in holders)
     assert rows_of(overlaid, "id", "window_count", "job_id") == sorted(
         (number, len(jobs), max(jobs)) for number, jobs in holders.items()
@@ -81,7 +81,7 @@ def test_disjoint_and_overlaid_pieces_hold_each_row_once(spark, sample):
 def test_no_windows_count_nothing(spark, sample):
     windows, rows = as_frames(spark, sample)
     assert intervals.count_in_windows(windows.limit(0), rows, "n").isEmpty()
-    assert intervals.rows_in_windows(rows, windows.limit(0)).isEmpty()
+    assert pieces.rows_in_windows(rows, windows.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, column_of, frame, rows_of, span
 from windlass.functions.times import as_clock, as_instant, window_first_day
-from windlass.functions.window_text import fill_template, window_key
+from windlass.functions.window_text import fill_template, template_format, window_key
 from windlass.operators import specs
 from windlass.operators.windows import grid, month_windows, monthly_chunk_windows, split_windows
 from windlass.schemas import BOUNDS, JOB_SPECS
@@ -150,6 +150,7 @@ def test_templates_are_read_like_format_strings(spark):
     valid = ["", "{start}{end}", "{{end}}", "{{{start}}}", "$1 \\ %s\n{end}", "x" * 200_000 + "{{"]
     invalid = ["{", "}", "{}", "{START}", "{start!r}", "{{start}", "{end}}"]
     templates = frame(spark, "template string", [(text,) for text in valid + invalid])
-    filled = templates.withColumn("text", fill_template(F.col("template"), F.lit("A"), F.lit("B")))
+    pattern = template_format(F.col("template"))
+    filled = templates.withColumn("text", fill_template(pattern, F.lit("A"), F.lit("B")))
     expected = {text: text.format(start="A", end="B") for text in valid} | dict.fromkeys(invalid)
     assert dict(rows_of(filled)) == expected

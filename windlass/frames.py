@@ -38,6 +38,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Share out an input of few files among all cores, ahead of much work on each of its rows."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+
+
 def zero_if_null(frame: DataFrame, *names: str) -> DataFrame:
     """Turn the counts that an outer join left null into 0."""
     return frame.withColumns({name: F.coalesce(name, F.lit(0)) for name in names})

@@ -20,7 +20,7 @@ DAY = 24 * HOUR
 LONGEST_MONTH_DAYS = 31
 
 
-def floor_to(value: Column, unit: int) -> Column:
+def floor_to(value: Column, unit: Column | int) -> Column:
     """The greatest multiple of ``unit`` that does not exceed the integer ``value``."""
     return value - F.pmod(value, F.lit(unit))
 

@@ -27,7 +27,7 @@ _WIDTH_WITH_MICROS = len("2000-01-01T00:00:00.000000")
 def bound_text(clock: Column | str, zone: str = "+00:00") -> Column:
     """A bound in ISO 8601, with six fraction digits only if they are not all zero."""
     clock = F.col(clock) if isinstance(clock, str) else clock
-    text = F.translate(clock.cast("string"), " ", "T")
+    text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
     padded = F.when(text.contains("."), F.rpad(text, _WIDTH_WITH_MICROS, "0")).otherwise(text)
     return F.concat(padded, F.lit(zone))
 
@@ -73,17 +73,22 @@ def is_valid_template(template: Column) -> Column:
     return matches(template, TEMPLATE_PATTERN)
 
 
-def fill_template(template: Column, start: Column, end: Column) -> Column:
-    """The template read left to right with its placeholders filled; null if it is invalid."""
+def template_format(template: Column) -> Column:
+    """A template, read left to right, as a format for :func:`fill_template`; null if invalid."""
 
-    def fill(token: Column) -> Column:
+    def translate(token: Column) -> Column:
         return (
-            F.when(token == "{start}", start)
-            .when(token == "{end}", end)
+            F.when(token == "{start}", "%1$s")
+            .when(token == "{end}", "%2$s")
             .when(token == "{{", "{")
             .when(token == "}}", "}")
-            .otherwise(token)
+            .otherwise(F.replace(token, F.lit("%"), F.lit("%%")))
         )
 
     tokens = F.regexp_extract_all(template, F.lit(_TEMPLATE_TOKEN), 0)
-    return F.when(is_valid_template(template), F.array_join(F.transform(tokens, fill), ""))
+    return F.when(is_valid_template(template), F.array_join(F.transform(tokens, translate), ""))
+
+
+def fill_template(pattern: Column, start: Column, end: Column) -> Column:
+    """A :func:`template_format` with its placeholders filled."""
+    return F.printf(pattern, start, end)

@@ -31,6 +31,7 @@ from windlass.operators.normalize import (
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, require_chunk_days
 from windlass.schemas import BOUNDS, CLOCK, LONG, TEXT, schema_of
+from windlass.session import session_settings
 from windlass.sinks.ledger import Change, Ledger
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import WINDOW, Batch, Source
@@ -39,6 +40,9 @@ from windlass.timerange import TimeRange, any_of, in_ranges
 
 logger = logging.getLogger(__name__)
 
+# Spark would otherwise put equally numbered partitions of all windows into the same task.
+_WINDOWS_SIDE_BY_SIDE = {"spark.sql.unionOutputPartitioning": "false"}
+
 _OUTCOMES = schema_of(
     job_id=TEXT,
     dataset=TEXT,
@@ -156,12 +160,12 @@ class Backfill:
         return self.ledger.read(self.own_entries())
 
     def count_source(self, windows: Sequence[TimeRange]) -> dict[TimeRange, int]:
-        """How many rows a load of some of the job's windows would count now. Nothing is written."""
+        """How many rows a load of some of the job's windows would count now, without loading."""
         counts = {}
         for first in range(0, len(windows), self.windows_per_batch):
             batch = Batch(tuple(windows[first : first + self.windows_per_batch]), self.chunk_days)
-            extracted = self.source.extract(batch)
-            found = dict(self._prepare(extracted, batch).groupBy(WINDOW).count().collect())
+            with self._extracted(batch) as (_, rows):
+                found = dict(rows.groupBy(WINDOW).count().collect())
             counts |= {window: found.get(window.first_day, 0) for window in batch.windows}
         return counts
 
@@ -206,37 +210,43 @@ class Backfill:
         """The batch as extracted and as it is to be written, both safe to read more than once."""
         with ExitStack() as copies:
             extracted = self.source.extract(batch)
-            if not self.source.repeatable:
-                extracted = copies.enter_context(staged(extracted, "extracted"))
-            rows = self._prepare(extracted, batch)
-            if self.transform is not None:
-                rows = copies.enter_context(staged(rows, "transformed"))
+            require_columns(extracted.drop(WINDOW).columns, [self.columns.time])
+            if self._needs_copy(batch):
+                extracted = copies.enter_context(staged(extracted, "extracted", [WINDOW]))
+            if self.transform is None:
+                rows = self._normalized(extracted)
+            else:
+                with session_settings(extracted.sparkSession, _WINDOWS_SIDE_BY_SIDE):
+                    transformed = self._transformed(extracted, batch)
+                    rows = copies.enter_context(staged(transformed, "transformed"))
             yield extracted, rows
 
-    def _prepare(self, extracted: DataFrame, batch: Batch) -> DataFrame:
-        """Normalize and transform. Unfit values become null here; strictness is judged apart."""
-        require_columns(extracted.drop(WINDOW).columns, [self.columns.time])
+    def _needs_copy(self, batch: Batch) -> bool:
+        """Whether the source may change, or would be scanned once for each window."""
+        by_window = self.transform is not None and not self.transform_whole_batch
+        rescanned = by_window and len(batch.windows) > 1 and not self.source.partitioned
+        return rescanned or not self.source.repeatable
 
-        def transformed(rows: DataFrame) -> DataFrame:
-            return self.transform(normalize_schema(rows.drop(WINDOW), self.columns, lenient=True))
+    def _normalized(self, rows: DataFrame) -> DataFrame:
+        """Unfit values become null here; strictness is judged apart."""
+        return normalize_schema(rows, self.columns, lenient=True)
 
-        if self.transform is None:
-            return normalize_schema(extracted, self.columns, lenient=True)
+    def _transformed(self, extracted: DataFrame, batch: Batch) -> DataFrame:
         if self.transform_whole_batch:
-            rows = transformed(extracted)
+            rows = self.transform(self._normalized(extracted.drop(WINDOW)))
             instant = self.target.instant(rows)
             own = F.when(in_ranges(instant, batch.windows), batch.window_of(instant))
             return rows.withColumn(WINDOW, F.coalesce(own, F.lit(batch.windows[0].first_day)))
 
         def alone(window: TimeRange) -> DataFrame:
-            if self.source.repeatable:
-                return self.source.extract(batch.only(window))
-            return extracted.where(F.col(WINDOW) == F.lit(window.first_day))
+            day = F.lit(window.first_day)
+            if self._needs_copy(batch):
+                rows = extracted.where(F.col(WINDOW) == day)
+            else:
+                rows = self.source.extract(batch.only(window))
+            return self.transform(self._normalized(rows.drop(WINDOW))).withColumn(WINDOW, day)
 
-        return union_all(
-            transformed(alone(window)).withColumn(WINDOW, F.lit(window.first_day))
-            for window in batch.windows
-        )
+        return union_all(map(alone, batch.windows))
 
     def _inspect(
         self, extracted: DataFrame, rows: DataFrame, batch: Batch, loads: list[_WindowLoad]

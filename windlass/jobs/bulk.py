@@ -16,16 +16,9 @@ from windlass.functions.window_text import (
     STRAY_ROWS,
     UNFIT_VALUES,
     window_error,
-    window_fingerprint,
 )
 from windlass.operators import specs as job_specs
-from windlass.operators.intervals import (
-    DATASET,
-    WindowCounter,
-    day_pieces,
-    disjoint_pieces,
-    join_pieces,
-)
+from windlass.operators.intervals import WindowCounter
 from windlass.operators.normalize import (
     STANDARD_COLUMNS,
     TradeColumns,
@@ -33,6 +26,7 @@ from windlass.operators.normalize import (
     require_columns,
     unfit_flags,
 )
+from windlass.operators.pieces import DATASET, day_pieces, disjoint_pieces, join_pieces
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
@@ -222,9 +216,7 @@ def run_job_specs(
     """
     own_job = F.concat_ws("#", "job_id", "spec_id")
     screened = job_specs.with_runnable(specs).withColumn("job_id", own_job)
-    windows = job_specs.planned_windows(screened.where("runnable")).withColumn(
-        "fingerprint", window_fingerprint(job_specs.spec_settings())
-    )
+    windows = job_specs.window_manifest(screened.where("runnable"))
     share = ("spec_id", "dataset")
     BulkLoad(source=source, target=target, ledger=ledger, share=share, **options).run(windows)
 

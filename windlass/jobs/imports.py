@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from windlass.frames import spread
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.errors import RowsLost
 from windlass.operators.normalize import (
@@ -53,13 +54,14 @@ def backfill_csv_lines(lines: DataFrame, job_for: JobFor, quarantine: str) -> Da
     Unusable files are listed in ``quarantine/files``, unusable lines in ``quarantine/lines``.
     """
     set_aside(rejected_files(lines), f"{quarantine}/files", ["file_name"])
-    return _backfill_parsed(parse_csv_lines(lines), ["file_name", "line_no"], job_for, quarantine)
+    parsed = parse_csv_lines(spread(lines))
+    return _backfill_parsed(parsed, ["file_name", "line_no"], job_for, quarantine)
 
 
 def backfill_point_lines(lines: DataFrame, job_for: JobFor, quarantine: str) -> DataFrame:
     """Backfill from line protocol; the columns besides ``line_text`` must identify a line."""
     position = [name for name in lines.columns if name != "line_text"]
-    return _backfill_parsed(parse_points(lines), position, job_for, quarantine)
+    return _backfill_parsed(parse_points(spread(lines)), position, job_for, quarantine)
 
 
 def backfill_csv_folder(

@@ -1,15 +1,14 @@
 """Halving windows again and again, without a Spark job for each step.
 
 Where a window is halved depends only on its bounds. So rows are counted once per smallest unit of
-time, each unit works out the whole chain of halves in which it lies, and one aggregation yields the
-counts of all depths together.
+time, and the counts of all depths follow from those.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import union_all, zero_if_null
@@ -38,22 +37,26 @@ def _middle(low: Column, high: Column) -> Column:
     return low + F.shiftright(high - low, 1)
 
 
-def _enclosing_ranges(units: DataFrame, span: TimeRange, chunk_days: int, unit: int) -> DataFrame:
-    """Repeat each ``_unit`` for every range ``[_low, _high)`` around it, by ``depth``."""
+def _unit_window(span: TimeRange, chunk_days: int, unit: int) -> tuple[Column, Column]:
+    """The bounds of the window in which the row's ``_unit`` lies, counted in units."""
     end, remainder = divmod(span.end - datetime(1970, 1, 1), timedelta(microseconds=unit))
     if remainder:
         raise ValueError(f"To be halved, a range must end on a multiple of {unit} microseconds")
-    position = F.col("_unit")
-    day = F.date_from_unix_date(floor_div(position, DAY // unit).cast("int"))
+    day = F.date_from_unix_date(floor_div(F.col("_unit"), DAY // unit).cast("int"))
     first_day = window_first_day(day, chunk_days)
     end_day = window_end_day(first_day, chunk_days)
-    chain = units.withColumns(
-        {
-            "_low0": floor_div(day_micros(first_day), unit),
-            "_high0": F.least(floor_div(day_micros(end_day), unit), F.lit(end)),
-        }
-    )
-    deepest = (min(chunk_days, LONGEST_MONTH_DAYS) * DAY // unit - 1).bit_length()
+    low, high = (floor_div(day_micros(bound), unit) for bound in (first_day, end_day))
+    return low, F.least(high, F.lit(end))
+
+
+def _most_halvings(chunk_days: int, unit: int) -> int:
+    return (min(chunk_days, LONGEST_MONTH_DAYS) * DAY // unit - 1).bit_length()
+
+
+def _enclosing_ranges(units: DataFrame, span: TimeRange, chunk_days: int, unit: int) -> DataFrame:
+    """Repeat each ``_unit`` for every range ``[_low, _high)`` around it, by ``depth``."""
+    position, deepest = F.col("_unit"), _most_halvings(chunk_days, unit)
+    chain = units.withColumns(dict(zip(("_low0", "_high0"), _unit_window(span, chunk_days, unit))))
     for depth in range(1, deepest + 1):
         low, high = F.col(f"_low{depth - 1}"), F.col(f"_high{depth - 1}")
         middle = _middle(low, high)
@@ -129,25 +132,45 @@ def bisect_mismatches(
 ) -> DataFrame:
     """Narrow each window's count mismatch down to ranges of one hour, or empty on one side.
 
-    A range whose counts agree is dropped, even if differences inside it cancel.
+    A range whose counts agree is dropped, even if differences inside it cancel. A window's hourly
+    counts, at most a month's, travel with it in an array, so halving needs no further shuffle.
     """
-    hours = (
+    low, high, src, dst = map(F.col, ("_low", "_high", "src_rows", "dst_rows"))
+    window_low, window_high = _unit_window(span, chunk_days, HOUR)
+    ranges = (
         both_sides(source, destination, ["dataset", TIME])
         .where(grid_span(span).holds(TIME))
         .groupBy("dataset", floor_div(F.unix_micros(TIME), HOUR).alias("_unit"))
         .agg(*side_counts())
-    )
-    same_range = Window.partitionBy("dataset", "depth", "_low")
-    src, dst = F.col("src_rows"), F.col("dst_rows")
-    ends_search = (src == dst) | (src == 0) | (dst == 0) | (F.col("_high") - F.col("_low") == 1)
-    return (
-        _enclosing_ranges(hours, span, chunk_days, HOUR)
-        .withColumns({name: F.sum(name).over(same_range) for name in ("src_rows", "dst_rows")})
-        .where(ends_search)
-        .groupBy("dataset", "_unit")
-        .agg(F.min(F.struct("depth", "_low", "_high", src, dst)).alias("widest"))
-        .select("dataset", "widest.*")
+        .groupBy("dataset", window_low.alias("_low"), window_high.alias("_high"))
+        .agg(
+            F.sum(src).alias("src_rows"),
+            F.sum(dst).alias("dst_rows"),
+            F.collect_list(F.struct("_unit", src, dst)).alias("_hours"),
+        )
         .where(src != dst)
-        .distinct()
-        .select("dataset", *_bounds(HOUR), "depth", src, dst)
+        .withColumn("depth", F.lit(0))
+    )
+
+    def part(*values: Column) -> Column:
+        names = ("depth", "_low", "_high", "src_rows", "dst_rows")
+        return F.struct(*[value.alias(name) for name, value in zip(names, values)])
+
+    def first_half(name: str) -> Column:
+        def add(total: Column, hour: Column) -> Column:
+            inside = (hour["_unit"] >= low) & (hour["_unit"] < middle)
+            return total + F.when(inside, hour[name]).otherwise(0)
+
+        return F.aggregate("_hours", F.lit(0).cast("long"), add)
+
+    depth, middle, first_src, first_dst = F.col("depth"), _middle(low, high), F.col("_s"), F.col("_d")
+    splits = (src > 0) & (dst > 0) & (high - low > 1)
+    firsts = {"_s": F.when(splits, first_half("src_rows")), "_d": F.when(splits, first_half("dst_rows"))}
+    halves = F.array(
+        part(depth + 1, low, middle, first_src, first_dst),
+        part(depth + 1, middle, high, src - first_src, dst - first_dst),
     )
+    parts = F.when(splits, halves).otherwise(F.array(part(depth, low, high, src, dst)))
+    for _ in range(_most_halvings(chunk_days, HOUR)):
+        ranges = ranges.withColumns(firsts).select("dataset", "_hours", F.inline(parts)).where(src != dst)
+    return ranges.select("dataset", *_bounds(HOUR), "depth", src, dst)

@@ -1,19 +1,14 @@
-"""Relating rows to a table of arbitrary, possibly overlapping windows.
+"""Counting rows in a table of arbitrary, possibly overlapping windows, and finding its gaps.
 
-A join on ``range_start <= time < range_end`` compares every row of a dataset with every one of its
-windows. These operators never do that. Windows are cut into one piece per UTC day, so that they
-meet rows in an equi-join, and rows that are only counted are first condensed to about one per day.
-
-A window holds the rows that equal it in ``keys`` and whose instant ``time`` lies in its bounds.
-Empty and inverted windows hold nothing, and neither null times nor null keys lie in any window.
+No row is joined to its windows here: rows are first condensed to about one per key and day. Which
+rows a window holds is said in :mod:`windlass.operators.pieces`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import named, union_all, zero_if_null
@@ -26,102 +21,16 @@ from windlass.functions.times import (
     floor_div,
     floor_to,
 )
+from windlass.operators.pieces import DATASET, day_pieces, is_forward
 from windlass.operators.skew import lookup_join, row_bytes, with_preceding
 from windlass.schemas import BOUNDS, TIME
 from windlass.timerange import TimeRange
 
-DATASET = ("dataset",)
-
 # Beyond these, day pieces would be too many or too crowded, and running totals take over.
 MOST_DAYS_PER_WINDOW = 400
 MOST_CUTS_PER_DAY = 16
 
 
-def is_forward() -> Column:
-    """Whether the row's window has any length."""
-    return F.col("range_start") < F.col("range_end")
-
-
-def day_pieces(windows: DataFrame) -> DataFrame:
-    """Repeat each window per UTC ``_day`` that it touches, with its part ``[_from, _until)``."""
-    start, end, midnight = F.col("_start"), F.col("_end"), F.col("_day") * DAY
-    part = {"_from": F.greatest(start, midnight), "_until": F.least(end, midnight + DAY)}
-    return (
-        windows.where(is_forward())
-        .withColumns({"_start": clock_micros("range_start"), "_end": clock_micros("range_end")})
-        .withColumn("_day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
-        .withColumns(part)
-        .drop("_start", "_end")
-    )
-
-
-def disjoint_pieces(windows: DataFrame, keys: Sequence[str] = DATASET) -> DataFrame:
-    """Day pieces that cover the same time as the windows of their key, but never overlap."""
-    place = [*keys, "_day"]
-    earlier = Window.partitionBy(*place).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        day_pieces(windows)
-        .groupBy(*place, "_from")
-        .agg(F.max("_until").alias("_until"))
-        .withColumn("_from", F.greatest("_from", F.max("_until").over(earlier)))
-        .where(F.col("_from") < F.col("_until"))
-    )
-
-
-def overlay_pieces(windows: DataFrame, latest: str, keys: Sequence[str] = DATASET) -> DataFrame:
-    """Day pieces that never overlap, each with the ``window_count`` and ``latest`` value over it.
-
-    A row matches at most one of them, so the windows that hold it need no aggregation per row.
-    """
-    place, low, high = [*keys, "_day"], F.col("_low"), F.col("_high")
-    pieces = (
-        day_pieces(windows)
-        .groupBy(*place, F.col("_from").alias("_low"), F.col("_until").alias("_high"))
-        .agg(F.count("*").alias("window_count"), F.max(latest).alias(latest))
-    )
-    next_cut = F.lead("_from").over(Window.partitionBy(*place).orderBy("_from"))
-    return (
-        pieces.select(*place, F.explode(F.array(low, high)).alias("_from"))
-        .distinct()
-        .withColumn("_until", next_cut)
-        .join(pieces, place)
-        .where((low <= F.col("_from")) & (F.col("_until") <= high))
-        .groupBy(*place, "_from", "_until")
-        .agg(F.sum("window_count").alias("window_count"), F.max(latest).alias(latest))
-    )
-
-
-def join_pieces(
-    rows: DataFrame,
-    pieces: DataFrame,
-    *,
-    keys: Sequence[str] = DATASET,
-    time: str = TIME,
-    how: Literal["inner", "left_semi", "left_anti"] = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """Join rows to the day pieces that hold them and that satisfy ``where``."""
-    micros = F.unix_micros(named(time))
-    inside = (micros >= F.col("_from")) & (micros < F.col("_until"))
-    joined = lookup_join(
-        rows.withColumn("_day", floor_div(micros, DAY)),
-        pieces,
-        [*keys, "_day"],
-        how,
-        inside if where is None else inside & where,
-    )
-    return joined.drop("_day", "_from", "_until")
-
-
-def rows_in_windows(
-    rows: DataFrame, windows: DataFrame, *, keys: Sequence[str] = DATASET, time: str = TIME
-) -> DataFrame:
-    """Each row once for every window that holds it, together with that window's columns."""
-    start, end = windows.where(is_forward()).agg(F.min("range_start"), F.max("range_end")).first()
-    candidates = rows.where(TimeRange(start, end).holds(named(time)) if start else F.lit(False))
-    return join_pieces(candidates, day_pieces(windows), keys=keys, time=time)
-
-
 class WindowCounter:
     """Counts rows in a table of windows, which it measures once to choose how.
 
@@ -189,7 +98,7 @@ class WindowCounter:
         rows, stand_in = rows.withColumn("_midnight", floor_to(micros, DAY)), F.col("_midnight")
         if self._cut_bytes:
             place = [*self._keys, "_midnight"]
-            rows = lookup_join(rows, self._cuts, place, "left", lookup_bytes=self._cut_bytes)
+            rows = lookup_join(rows, self._cuts, place, "left", size=self._cut_bytes)
             stand_in = (
                 F.when(micros >= F.col("_last_cut"), F.col("_last_cut"))
                 .when(micros >= F.col("_first_cut"), micros)

@@ -6,13 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import zero_if_null
-from windlass.operators.intervals import (
-    condense_by_coverage,
-    count_in_windows,
-    day_pieces,
-    join_pieces,
-    overlay_pieces,
-)
+from windlass.operators.intervals import condense_by_coverage, count_in_windows
+from windlass.operators.pieces import PieceIndex, day_pieces, join_pieces, overlay_pieces
 from windlass.operators.reconcile import both_sides, trade_presence
 from windlass.operators.transitions import KEY, is_done
 from windlass.schemas import ARRIVAL, TIME
@@ -54,7 +49,7 @@ def late_rows_after_done(entries: DataFrame, source: DataFrame) -> DataFrame:
     """The finished windows whose source received rows after they were read.
 
     Nearly all rows arrive before any window of their day is read. They are dropped by a lookup
-    with one row per dataset and day, so that only the rest meet the individual windows.
+    with one row per dataset and day, so that only the rest, counted by copy, meet the windows.
     """
     pieces, arrival = day_pieces(_read_windows(entries)), F.col(ARRIVAL)
     first_reads = pieces.groupBy("dataset", "_day").agg(
@@ -64,11 +59,12 @@ def late_rows_after_done(entries: DataFrame, source: DataFrame) -> DataFrame:
     )
     rows = source.select("dataset", "trade_id", TIME, ARRIVAL)
     suspects = join_pieces(rows, first_reads, how="left_semi", where=arrival > F.col("_first_read"))
+    copies = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     late = (
-        join_pieces(suspects, pieces, where=arrival > F.col("started_at"))
+        join_pieces(copies, pieces, where=arrival > F.col("started_at"))
         .groupBy(*KEY)
         .agg(
-            F.count("*").alias("late_rows"),
+            F.sum("_copies").alias("late_rows"),
             F.count_distinct("trade_id").alias("late_trades"),
             F.min(arrival).alias("first_arrival"),
             F.max(arrival).alias("last_arrival"),
@@ -78,18 +74,19 @@ def late_rows_after_done(entries: DataFrame, source: DataFrame) -> DataFrame:
     return counted.select(*KEY, "window_rows", *late.drop(*KEY).columns)
 
 
-def finished_pieces(entries: DataFrame) -> DataFrame:
+def finished_pieces(entries: DataFrame) -> PieceIndex:
     """Disjoint stretches of time, each with its ``done_windows`` and their ``last_read_at``."""
     names = {"window_count": "done_windows", "started_at": "last_read_at"}
-    return overlay_pieces(_read_windows(entries), "started_at").withColumnsRenamed(names)
+    pieces = overlay_pieces(_read_windows(entries), "started_at").withColumnsRenamed(names)
+    return PieceIndex(materialize(pieces, "finished"))
 
 
-def missed_rows(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+def missed_rows(rows: DataFrame, finished: PieceIndex) -> DataFrame:
     """The rows that arrived after every finished window holding them was read.
 
-    ``pieces`` come from :func:`finished_pieces`, and serve for as long as the ledger is the same.
+    ``finished`` comes from :func:`finished_pieces` and serves as long as the ledger is the same.
     """
-    return join_pieces(rows, pieces, where=F.col(ARRIVAL) > F.col("last_read_at"))
+    return finished.join(rows, where=F.col(ARRIVAL) > F.col("last_read_at"))
 
 
 def _rows_where(condition: Column) -> Column:

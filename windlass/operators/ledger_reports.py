@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.functions.error_text import error_signature
-from windlass.functions.times import DAY, SECOND, clock_micros, floor_div
+from windlass.functions.times import SECOND, as_instant, clock_micros, floor_div
 from windlass.functions.window_text import window_fingerprint
-from windlass.operators.intervals import count_in_windows, day_pieces, is_forward, uncovered_ranges
+from windlass.operators.intervals import count_in_windows, uncovered_ranges
+from windlass.operators.pieces import day_pieces, is_forward, join_pieces
 from windlass.operators.skew import lookup_join, with_preceding
 from windlass.operators.specs import spec_settings
 from windlass.operators.transitions import (
@@ -162,7 +163,7 @@ def overlapping_windows(entries: DataFrame) -> DataFrame:
     """The pairs of finished windows of one dataset that share an instant.
 
     Of two such windows, the later begins inside the earlier. So each distinct pair of bounds is
-    looked up only under the day on which it begins, and jobs are attached to the matches alone.
+    looked up only under the instant at which it begins, and jobs are attached to the matches alone.
     """
     finished = entries.where(is_done() & is_forward()).select(*KEY)
     spans = finished.select("dataset", *BOUNDS).distinct()
@@ -171,14 +172,13 @@ def overlapping_windows(entries: DataFrame) -> DataFrame:
         names = {"job_id": "job", "range_start": "start", "range_end": "end"}
         return frame.withColumnsRenamed({old: f"{new}_{letter}" for old, new in names.items()})
 
-    earlier = side(day_pieces(spans), "a").drop("_from", "_until")
-    later = side(spans.withColumn("_day", floor_div(clock_micros("range_start"), DAY)), "b")
+    earlier = side(day_pieces(spans), "a")
+    later = side(spans.withColumn("_begins", as_instant("range_start")), "b")
     span_a = F.struct(F.col("start_a").alias("start"), F.col("end_a").alias("end"))
     span_b = F.struct(F.col("start_b").alias("start"), F.col("end_b").alias("end"))
     shared = clock_micros(F.least("end_a", "end_b")) - clock_micros("start_b")
     return (
-        earlier.join(later, ["dataset", "_day"])
-        .where((span_a <= span_b) & (F.col("start_b") < F.col("end_a")))
+        join_pieces(later, earlier, time="_begins", where=span_a <= span_b)
         .join(side(finished, "a"), ["dataset", "start_a", "end_a"])
         .join(side(finished, "b"), ["dataset", "start_b", "end_b"])
         .where((span_a < span_b) | (F.col("job_a") < F.col("job_b")))

@@ -46,12 +46,16 @@ def source_profile(source: DataFrame, span: TimeRange) -> DataFrame:
 def precision_loss(source: DataFrame, columns: TradeColumns = STANDARD_COLUMNS) -> DataFrame:
     """Per dataset and number column, what conversion would keep, round or refuse."""
 
+    def rounding_error(name: str) -> Column:
+        """Null if the value is null or too large."""
+        value = named(name)
+        # At 38 digits Spark would drop a fraction digit of the difference; what fits has fewer.
+        error = value.try_cast(columns.number_types[name]) - value.try_cast("decimal(37,18)")
+        return error.cast("decimal(18,18)")
+
     def audit(name: str) -> Column:
-        original, target = named(name), columns.number_types[name]
-        oversized = original.isNotNull() & original.try_cast(target).isNull()
-        # Subtracting two 38-digit decimals would drop a fraction digit; their fractions are safe.
-        fraction = (original % 1).cast("decimal(19,18)")
-        error = F.when(~oversized, F.round(fraction, target.scale) - fraction)
+        original, error = named(name), named(f"_error_{name}")
+        oversized = original.isNotNull() & error.isNull()
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(original.isNull()).alias("null_values"),
@@ -62,8 +66,10 @@ def precision_loss(source: DataFrame, columns: TradeColumns = STANDARD_COLUMNS)
             F.min(F.when(oversized, named(columns.time))).alias("first_oversized_at"),
         )
 
+    errors = {f"_error_{name}": rounding_error(name) for name in columns.number_types}
     audits = F.array(*map(audit, columns.number_types)).alias("audits")
-    return source.groupBy("dataset").agg(audits).select("dataset", F.inline("audits"))
+    datasets = source.withColumns(errors).groupBy("dataset").agg(audits)
+    return datasets.select("dataset", F.inline("audits"))
 
 
 def destination_gaps(destination: DataFrame, source: DataFrame) -> DataFrame:

@@ -51,15 +51,15 @@ def lookup_join(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     where: Column | None = None,
     *,
-    lookup_bytes: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` on equal ``keys`` and, optionally, a further condition.
 
     A lookup that measures small is broadcast, so the rows are not shuffled. Otherwise the rows of
     each hot key are spread over several tasks, and only that key's lookup rows are repeated.
-    A caller that has already summed the lookup's :func:`row_bytes` passes ``lookup_bytes``.
+    A caller that has already summed the lookup's :func:`row_bytes` passes that ``size``.
     """
-    if _fits_broadcast(lookup, lookup_bytes):
+    if _fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     rows, lookup = _salt_hot_keys(rows, lookup, keys)
     return _join(rows, lookup, [*keys, "_salt"], how, where).drop("_salt")

@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windlass.frames import spread
 from windlass.functions.conversion import matches, parse_bound
 from windlass.functions.window_text import (
     bound_text,
     extraction_settings,
     fill_template,
     is_valid_template,
+    template_format,
     window_fingerprint,
     window_key,
 )
@@ -113,13 +115,14 @@ def planned_windows(specs: DataFrame) -> DataFrame:
 
 def window_manifest(specs: DataFrame) -> DataFrame:
     """The planned windows with ``window_key`` and the ``fingerprint`` of their extraction."""
-    return planned_windows(specs).withColumns(
-        {"window_key": window_key(), "fingerprint": window_fingerprint(spec_settings())}
-    )
+    windows = planned_windows(spread(specs).withColumn("_settings", spec_settings()))
+    described = {"window_key": window_key(), "fingerprint": window_fingerprint(F.col("_settings"))}
+    return windows.withColumns(described).drop("_settings")
 
 
 def window_query_texts(specs: DataFrame) -> DataFrame:
     """The planned windows with ``query_text``, the SQL that each would send. Nothing is run."""
+    formats = spread(specs).withColumn("_format", template_format(F.col("query_template")))
     start, end = bound_text("range_start", "Z"), bound_text("range_end", "Z")
-    text = fill_template(F.col("query_template"), start, end)
-    return planned_windows(specs).withColumn("query_text", text)
+    text = fill_template(F.col("_format"), start, end)
+    return planned_windows(formats).withColumn("query_text", text).drop("_format")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlass.jobs import imports
 from windlass.operators import normalize
-from windlass.operators.intervals import rows_in_windows
+from windlass.operators.pieces import rows_in_windows
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS
 from windlass.operators.transitions import is_waiting
 from windlass.plans.migration import Migration

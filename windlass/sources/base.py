@@ -35,6 +35,9 @@ class Source(ABC):
     #: Whether reading twice is cheap and gives the same rows. Other sources are copied once.
     repeatable: bool = True
 
+    #: Whether one window can be read without passing over the rows of the others.
+    partitioned: bool = False
+
     @abstractmethod
     def extract(self, batch: Batch) -> DataFrame:
         """The rows of the batch's windows, not yet normalized, each with its ``WINDOW``."""

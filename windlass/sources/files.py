@@ -72,6 +72,8 @@ class FileSource(FrameSource):
 class TableSource(FrameSource):
     """A partitioned table, of which a batch reads only the partitions that it touches."""
 
+    partitioned = True
+
     def __init__(self, table: PartitionedTable, origin: str = "") -> None:
         super().__init__(table.read(), table.time_col, origin)
         self.table = table

@@ -78,12 +78,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new, unpartitioned Parquet table and return it as read back."""
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as read back."""
     spark = frame.sparkSession
     with parquet_settings(spark):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    return read_folders(spark, frame.schema, [path])
 
 
 def read_folders(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
@@ -103,10 +103,10 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for bulky rows: the copy is removed when the block ends."""
     own = Folder(frame.sparkSession, scratch_path(frame.sparkSession, label))
     try:
-        yield store(frame, own.path)
+        yield store(frame, own.path, partition_by)
     finally:
         own._files.delete(own._hadoop_path(own.path), True)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from windlass.operators.ledger_audits import finished_pieces, missed_rows
 from windlass.operators.normalize import normalize_schema
 from windlass.operators.versions import latest_trades, trade_order
-from windlass.schemas import LAKE_TRADES, TRADE_KEY
+from windlass.schemas import INSTANT, LAKE_TRADES, LONG, TRADE_KEY, schema_of
 from windlass.sinks.changelog import ChangeLog
 from windlass.sinks.tables import PartitionedTable
-from windlass.storage import materialize
 from windlass.streaming.delivery import AppendOnce, keep_current, start
 
 
@@ -66,11 +65,11 @@ def capture_late_rows(
 
     The ledger ``entries`` are taken as they are when the stream starts.
     """
-    pieces = materialize(finished_pieces(entries), "finished")
-    added = [pieces.schema[name] for name in ("done_windows", "last_read_at")]
+    finished = finished_pieces(entries)
+    added = schema_of(done_windows=LONG, last_read_at=INSTANT)
     append = AppendOnce(catch_up, T.StructType([*trades.schema, *added]))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        append(missed_rows(batch, pieces), batch_id)
+        append(missed_rows(batch, finished), batch_id)
 
     return start(trades, checkpoint, deliver, every)
