@@ -83,7 +83,10 @@ CSV_HEADERS = [
     "",
     None,
 ]
-CSV_TEXTS = ["spot", " x ", "", '""', '"a,b"', '"say ""hi"""', "back\\", 'a"b', '"a"b', '"', "x" * 9000]
+ROUTES = [None, {"gateway": None, "hops": None}, {"gateway": "g", "hops": 1}]
+BROKEN_QUOTING = ['a"b', '"a"b', '"']
+CSV_TEXTS = ["spot", " x ", "", '""', '"a,b"', '"say ""hi"""', "back\\"]
+CSV_TEXTS += [*BROKEN_QUOTING, "x" * 9000]
 
 POINT_HEADS = [
     "trades",
@@ -143,7 +146,7 @@ def _trades(rng: random.Random) -> list[dict]:
             "price": _number(rng, time),
             "volume": _number(rng, time),
             "flags": rng.choice([None, [], [None], ["a", "b"]]),
-            "route": rng.choice([None, {"gateway": None, "hops": None}, {"gateway": "g", "hops": 1}]),
+            "route": rng.choice(ROUTES),
             "note": rng.choice([None, "", "two\nlines"]),
         }
         rows += [row] * rng.choice([1, 1, 1, 1, 2, 3])
@@ -162,7 +165,8 @@ def _lake(rng: random.Random, trades: list[dict]) -> list[dict]:
 
     rows = []
     for trade in trades:
-        row = trade | {"price": stored(trade["price"], 1e10), "volume": stored(trade["volume"], 1e18)}
+        price, volume = stored(trade["price"], 1e10), stored(trade["volume"], 1e18)
+        row = trade | {"price": price, "volume": volume}
         change = rng.random()
         if change < 0.05:
             row["price"], row["volume"] = None, row["price"]
@@ -265,7 +269,8 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     for number, header in enumerate(CSV_HEADERS):
         texts = [header, "", CSV_HEADERS[0]]
         for _ in range(80):
-            time, price, volume = [rng.choice(kind) or "" for kind in (TIME_TEXTS[:9], NUMBER_TEXTS, NUMBERS)]
+            kinds = (TIME_TEXTS[:9], NUMBER_TEXTS, NUMBERS)
+            time, price, volume = [rng.choice(kind) or "" for kind in kinds]
             fields = [rng.choice(CSV_TEXTS), rng.choice(CSV_TEXTS), time, price, f'"{volume}"', "x"]
             texts.append(",".join(fields[: rng.choice([4, 5, 5, 5, 5, 6])]))
         lines += [

@@ -96,8 +96,8 @@ def test_spark_jobs_grow_with_batches_and_not_with_windows(spark, job, tmp_path)
     def spark_jobs(chunk_days: int) -> int:
         group = f"{tmp_path}/{chunk_days}"
         spark.sparkContext.setJobGroup(group, "")
-        stores = {"target": ParquetTable(spark, f"{group}/t"), "ledger": Ledger(spark, f"{group}/l")}
-        replace(job, chunk_days=chunk_days, **stores).run()
+        target, ledger = ParquetTable(spark, f"{group}/table"), Ledger(spark, f"{group}/ledger")
+        replace(job, chunk_days=chunk_days, target=target, ledger=ledger).run()
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < spark_jobs(1) == spark_jobs(16)
@@ -188,6 +188,45 @@ def test_a_failed_write_is_recorded_and_redone(job, monkeypatch):
     assert loaded(job) == [1, 2, 3, 3, 4]
 
 
+def test_a_large_batch_is_recorded_step_by_step(job, monkeypatch):
+    job = replace(job, rows_per_write=2)
+    fail_second_write(monkeypatch, job, OSError("disk full"))
+    with pytest.raises(OSError, match="disk full"):
+        job.run()
+    assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None), ("FAILED", None, None)]
+    job.run()
+    assert outcomes(job) == ALL_DONE
+    assert loaded(job) == [1, 2, 3, 3, 4]
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_steps_do_not_change_the_result(spark, job, grain):
+    job = replace(job, target=ParquetTable(spark, job.target.path, grain=grain), rows_per_write=1)
+    job.run()
+    assert outcomes(job) == ALL_DONE
+    assert loaded(job) == [1, 2, 3, 3, 4]
+
+
+def test_a_window_that_cannot_be_read_fails_alone(spark, job):
+    job.ledger.seed(entries(spark, window("01-31", "02-01", status="PENDING")))
+
+    def choking(rows):
+        return rows.where(F.assert_true(F.col("trade_id") != 3, "cannot digest").isNull())
+
+    with pytest.raises(Exception, match="cannot digest"):
+        replace(job, transform=choking).run()
+    assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None), ("PENDING", None, None)]
+    assert "cannot digest" in column_of(job.entries(), "last_error")[-1]
+    assert loaded(job) == [1, 2]
+
+
+def test_an_unfit_value_counts_even_if_the_transform_drops_its_row(spark, job):
+    source = FrameSource(trades(spark, *ROWS, trade(5, "01-12", price="1e10")))
+    with pytest.raises(BackfillError, match="Unfit values"):
+        replace(job, source=source, transform=lambda rows: rows.dropna(subset="price")).run()
+    assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None)]
+
+
 def test_a_killed_run_is_finished_only_by_reclaiming(job, monkeypatch):
     fail_second_write(monkeypatch, job, Killed())
     with pytest.raises(Killed):
@@ -247,6 +286,7 @@ def test_a_source_that_changes_is_read_once_and_its_copy_removed(spark, job, mon
         {"chunk_days": 0},
         {"write_mode": "merge"},
         {"windows_per_batch": 0},
+        {"rows_per_write": 0},
         {"columns": TradeColumns(time="dispatcher_time")},
         {"columns": TradeColumns(time="absent"), "transform": lambda rows: rows},
     ],

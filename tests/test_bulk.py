@@ -32,7 +32,8 @@ def fill(load: BulkLoad, *rows: dict) -> None:
 def test_a_retry_replaces_only_what_it_reloads(spark, request, load, large):
     if large:
         request.getfixturevalue("no_broadcasts")
-    stale, outside, unreplaced = trade(70, "01-05 01:00"), trade(71, "01-05 13:00"), trade(72, "01-03")
+    stale, outside = trade(70, "01-05 01:00"), trade(71, "01-05 13:00")
+    unreplaced = trade(72, "01-03")
     fill(load, stale, outside, unreplaced, trade(73, "01-02", "perp"), trade(74, None))
     finished = window("01-15", "01-22", status="DONE", src_row_count=9)
     load.ledger.seed(

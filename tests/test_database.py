@@ -63,7 +63,9 @@ def url(spark) -> str:
     rows = [(n, time, at("03-09"), 1.5) for n, time in enumerate([*TIMES, at("03-15"), None])]
     tables = {
         "ticks": frame(
-            spark, "id int, trade_timestamp timestamp_ntz, arrived timestamp_ntz, price double", rows
+            spark,
+            "id int, trade_timestamp timestamp_ntz, arrived timestamp_ntz, price double",
+            rows,
         ),
         "control": frame(
             spark,
@@ -84,7 +86,12 @@ def job(spark, url, table, ledger) -> Backfill:
     )
     half_of_march = span("03-01", "03-15")
     return Backfill(
-        job_id="job", dataset="ticks", span=half_of_march, source=source, target=table, ledger=ledger
+        job_id="job",
+        dataset="ticks",
+        span=half_of_march,
+        source=source,
+        target=table,
+        ledger=ledger,
     )
 
 
@@ -151,7 +158,8 @@ def test_fingerprints_match_the_manifest_and_ignore_the_password(spark, job):
         "query_template": BY_TIME,
     }
     planned = column_of(window_manifest(frame(spark, JOB_SPECS, [spec])), "fingerprint")
-    assert fingerprints() == fingerprints(password="secret") == planned != fingerprints(fetch_size=5)
+    assert fingerprints() == fingerprints(password="secret") == planned
+    assert fingerprints(fetch_size=5) != planned
     assert "secret" not in repr(replace(job.source, password="secret"))
 
 

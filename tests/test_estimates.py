@@ -48,7 +48,8 @@ def is_quantile(value, ordered: list, share: float, slack: float) -> bool:
 
 def area_under_curve(scored: list[tuple[float, bool]]) -> float:
     negatives = sorted(score for score, label in scored if not label)
-    beaten = [bisect_left(negatives, s) + bisect_right(negatives, s) for s, label in scored if label]
+    positives = [score for score, label in scored if label]
+    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives]
     return statistics.fmean(beaten) / 2 / len(negatives)
 
 
@@ -145,7 +146,9 @@ def test_failure_risk_ranks_held_out_windows(spark, length_matters):
         odds = 0.01 * (size + 1) ** 0.4 * (days / 7 if length_matters else 1)
         end = at("01-01") + timedelta(days=days)
         rows.append((at("01-01"), end, size, rng.random() < odds / (1 + odds)))
-    schema = "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
+    schema = (
+        "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
+    )
     model = models.FailureModel.fit(frame(spark, schema, rows[:4000]))
     held_out = frame(spark, schema, rows[4000:]).withColumn("risk", model.risk())
     scored = rows_of(held_out, "risk", "ever_failed")
@@ -159,7 +162,9 @@ def test_failure_risk_ranks_held_out_windows(spark, length_matters):
 
 @pytest.mark.parametrize("labels", [[], [False] * 3, [True]])
 def test_failure_risk_is_a_probability_even_with_one_kind_of_example(spark, labels):
-    schema = "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
+    schema = (
+        "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
+    )
     examples = frame(spark, schema, [(at("01-08"), at("01-01"), 0, label) for label in labels])
     risk = spark.range(1).select(models.FailureModel.fit(examples).risk()).first()[0]
     assert 0 < risk < 1 and (risk > 0.5) == any(labels)
@@ -169,7 +174,8 @@ def test_failure_model_scores_the_held_out_jobs(spark, folder):
     held_out = exact(
         folder,
         """SELECT job_id, dataset, range_start, range_end FROM load_ledger
-           WHERE status IN ('DONE', 'FAILED') AND left(sha256(job_id), 1) IN ('0', '1', '2', '3')""",
+           WHERE status IN ('DONE', 'FAILED')
+             AND left(sha256(job_id), 1) IN ('0', '1', '2', '3')""",
     )
     found = rows_of(estimates.window_failure_model(spark, folder))
     assert [row[:4] for row in found] == sorted(held_out)
@@ -210,7 +216,11 @@ def test_errors_group_by_cause_across_wording_and_language(spark):
             "read TIMEOUT",
         ],
         ["Connection to db-1.example.org:5432 was reset\n\tat a.b(line 1)", " broken pipe "],
-        ["Executor 4 lost: out of memory at 3 GiB", "Nicht genügend Arbeitsspeicher"],
+        [
+            "Executor 4 lost: out of memory at 3 GiB",
+            "Nicht genügend Arbeitsspeicher",
+            "Job aborted\n\tat a.timeout(line 1)\nCaused by: out of memory\n\t... 3 more",
+        ],
         ["Unknown column fee in table ticks", "unknown column fee in table quotes"],
         [""],
     ]
@@ -223,7 +233,7 @@ def test_errors_group_by_cause_across_wording_and_language(spark):
         (1, 0),
         (2, 0),
         (2, 0),
-        (2, 0),
+        (3, 0),
         (4, 1),
     ]
 
@@ -234,5 +244,5 @@ def test_every_recorded_error_lands_in_one_cause(spark, folder):
         """SELECT (SELECT count(last_error) FROM load_ledger)
                 + (SELECT count(error_text) FROM ledger_calls WHERE call_type = 'failed')""",
     )
-    found = rows_of(estimates.error_cause_clusters(spark, folder), "signature", "messages")
+    found = rows_of(estimates.error_cause_clusters(spark, folder), "pattern", "messages")
     assert sum(dict(found).values()) == errors

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.builders import at, column_of, frame, rows_of, span, trade, trades
-from windlass import Backfill
+from windlass import Backfill, CsvExport, PointExport, Quarantine
+from windlass.config import Config, build_backfill
 from windlass.jobs import imports
 from windlass.jobs.errors import RowsLost
 from windlass.schemas import CSV_LINES, LAKE_TRADES, STAGED_TRADES
@@ -76,21 +78,20 @@ def test_csv_folder_is_loaded_by_header_and_the_rest_set_aside(
             "c.csv": ["ts,price", "2025-01-02,1"],
         }
     )
-    quarantine = str(tmp_path / "quarantine")
-    for _ in range(2):
-        entries = imports.backfill_csv_folder(spark, folder, job_for, quarantine)
+    export = CsvExport(spark, folder, str(tmp_path / "quarantine"))
+    for job_id in ("job", "again"):
+        entries = replace(job_for(export), job_id=job_id).run()
     assert column_of(entries, "dst_row_count") == [0, 0, 0, 1, 1]
     assert rows_of(table.read(), "trade_timestamp", "symbol", "price") == [
         (at("01-02"), 'A,"B"', Decimal("1.5")),
         (at("01-20"), " B", None),
     ]
-    lines = imports.read_quarantine(spark, f"{quarantine}/lines")
-    assert rows_of(lines, "line_no", "line_text", "reason") == [
+    assert rows_of(export.bad_lines.read(), "line_no", "line_text", "reason") == [
         (3, 'A"B,2025-01-02,1', "broken quoting"),
         (4, "A,2025-01-02", "field count differs from the header"),
         (5, "A,soon,1", "no valid trade_timestamp"),
     ]
-    assert by_base_name(rows_of(imports.read_quarantine(spark, f"{quarantine}/files"))) == [
+    assert by_base_name(rows_of(export.bad_files.read())) == [
         ("c.csv", ["price", "ts"], "no column trade_timestamp")
     ]
 
@@ -113,26 +114,49 @@ def test_point_folder_is_loaded_and_malformed_lines_set_aside(
         f"trades,symbol price=1 {JANUARY_15}",
         "trades price=1 yesterday",
     ]
-    quarantine = str(tmp_path / "quarantine")
-    imports.backfill_point_folder(spark, exports({"points.lp": points}), job_for, quarantine)
+    export = PointExport(spark, exports({"points.lp": points}), str(tmp_path / "quarantine"))
+    job_for(export).run()
     loaded = rows_of(table.read(), "trade_id", "symbol", "trade_timestamp", "price")
     assert loaded == [(7, "A B,C", at("01-15 00:00:00.000001"), Decimal("2.5"))]
-    assert rows_of(imports.read_quarantine(spark, f"{quarantine}/lines"), "line_no", "reason") == [
+    assert rows_of(export.bad_lines.read(), "line_no", "reason") == [
         (5, "not a point"),
         (6, "time is not a 64-bit integer"),
     ]
 
 
+def test_an_export_is_parsed_once_per_run_and_not_at_all_when_done(spark, exports, tmp_path):
+    month = {"start": "2025-01-01T00:00:00Z", "end": "2025-02-01T00:00:00Z"}
+    folder = exports({"points.lp": [f"trades price=1 {JANUARY_15}", "trades"]})
+    settings = {
+        "job": {"id": "job", "windows_per_batch": 3},
+        "dataset": {"name": "spot"},
+        "windowing": {"mode": "monthly_chunks", **month},
+        "source": {"type": "line_protocol", "path": folder, "quarantine": f"{tmp_path}/aside"},
+        "target": {"type": "parquet", "path": f"{tmp_path}/table"},
+        "state_store": {"path": f"{tmp_path}/ledger"},
+    }
+    for _ in range(2):
+        entries = build_backfill(spark, Config(settings)).run()
+    assert column_of(entries, "dst_row_count") == [0, 0, 0, 0, 1]
+    assert len(list(Path(tmp_path, "aside", "lines").glob("0*"))) == 1
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("parsed-*"))
+
+
+@pytest.fixture
+def quarantine(spark, tmp_path) -> Quarantine:
+    return Quarantine(spark, str(tmp_path / "quarantine"))
+
+
 @pytest.fixture
 def staging(spark):
     texts = [(1, "2025-01-02", "1"), (2, "2025-01-03", "2"), (2, "2025-01-04", "x"), (3, "", "3")]
     names = ("trade_id", "trade_timestamp", "price")
-    rows = [{"row_id": n, "dataset": "spot", **dict(zip(names, row))} for n, row in enumerate(texts)]
+    rows = [dict(zip(names, row), row_id=n, dataset="spot") for n, row in enumerate(texts)]
     return frame(spark, STAGED_TRADES, rows)
 
 
-def test_accepted_and_quarantined_rows_are_the_input(staging, table, tmp_path):
-    quarantined = imports.load_with_quarantine(staging, table, str(tmp_path / "quarantine"))
+def test_accepted_and_quarantined_rows_are_the_input(staging, table, quarantine):
+    quarantined = imports.load_with_quarantine(staging, table, quarantine)
     assert rows_of(table.read(), "row_id", "price") == [(0, 1), (1, 2)]
     assert rows_of(quarantined, "row_id", "price", "bad_columns") == [
         (2, "x", ["price"]),
@@ -140,11 +164,11 @@ def test_accepted_and_quarantined_rows_are_the_input(staging, table, tmp_path):
     ]
 
 
-def test_a_write_that_loses_rows_is_noticed(staging, table, tmp_path, monkeypatch):
+def test_a_write_that_loses_rows_is_noticed(staging, table, quarantine, monkeypatch):
     append = table.append
     monkeypatch.setattr(table, "append", lambda rows: append(rows.limit(1)))
     with pytest.raises(RowsLost, match="Read 4 rows, but loaded 1 and set aside 2"):
-        imports.load_with_quarantine(staging, table, str(tmp_path / "quarantine"))
+        imports.load_with_quarantine(staging, table, quarantine)
 
 
 def test_filling_from_staging_adds_each_trade_once(spark, staging, table):

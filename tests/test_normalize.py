@@ -23,7 +23,9 @@ from windlass.schemas import LAKE_TRADES
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
-number_texts = st.from_regex(r" ?[+-]?([0-9]{1,12}\.?[0-9]{0,45}|\.[0-9]{1,12})([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+number_texts = st.from_regex(
+    r" ?[+-]?([0-9]{1,12}\.?[0-9]{0,45}|\.[0-9]{1,12})([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 offsets = st.integers(-18 * 60, 18 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
 
 
@@ -45,7 +47,7 @@ def test_numbers_round_like_exact_arithmetic(spark, texts):
 
 
 def test_extreme_exponents_neither_hang_nor_raise(spark):
-    texts = ["1e-999999999", "1e-99999999999", "0e999999999", "1e2147483647", "0." + "0" * 50 + "7e51"]
+    texts = ["1e-999999999", "1e-99999999999", "0e999999999", "1e2147483647", f"0.{7:051}e51"]
     found = converted(spark, cast_decimals, "price", "string", texts, lenient=True)
     assert found == [0, 0, 0, None, 7]
 
@@ -66,7 +68,9 @@ def test_binary_floats_convert_by_their_shortest_form(spark):
 
 
 @few_examples
-@given(st.lists(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=offsets), min_size=40))
+@given(
+    st.lists(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=offsets), min_size=40)
+)
 def test_every_spelling_of_an_instant_gives_that_instant(spark, moments):
     texts = [f" {moment.isoformat('T '[moment.day % 2])} " for moment in moments]
     expected = [moment.astimezone(timezone.utc).replace(tzinfo=None) for moment in moments]
@@ -83,7 +87,8 @@ def test_every_spelling_of_an_instant_gives_that_instant(spark, moments):
     ],
 )
 def test_times_without_a_zone_are_utc(spark, kind, value):
-    assert converted(spark, cast_timestamps, "trade_timestamp", kind, [value]) == [at("03-09 02:30")]
+    found = converted(spark, cast_timestamps, "trade_timestamp", kind, [value])
+    assert found == [at("03-09 02:30")]
 
 
 def test_dates_are_midnight_utc(spark):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
+    at,
     bag_of,
     column_of,
     data_files,
@@ -16,9 +17,11 @@ from tests.builders import (
     trades,
     window,
 )
-from windlass import ParquetTable
-from windlass.jobs import repair
-from windlass.operators.reconcile import reconcile_values
+from windlass import BulkLoad, ParquetTable
+from windlass.jobs import layout, repair
+from windlass.jobs.errors import RowsLost
+from windlass.jobs.ledger_upkeep import adopt_loaded_windows, reopen_changed_windows
+from windlass.operators.reconcile import altered_columns, reconcile_values
 from windlass.schemas import LAKE_TRADES
 
 
@@ -32,7 +35,8 @@ def days_of(files) -> set[str]:
 
 def test_checksums_see_swapped_and_moved_values(spark):
     def day(number: int, *versions: tuple) -> list[dict]:
-        return [trade(n, f"01-0{number}", price=price, volume=volume) for n, price, volume in versions]
+        time = f"01-0{number}"
+        return [trade(n, time, price=price, volume=volume) for n, price, volume in versions]
 
     source = day(1, (1, "1", None)) + day(2, (1, "1", "1"), (2, "2", "2"))
     source += day(3, (1, "1", "1"), (1, "1", "1")) + day(4, (1, "1", "2"), (2, None, None))
@@ -51,7 +55,8 @@ def test_repair_replaces_differing_slices_and_empties_stale_days(spark, table):
     before = data_files(table.path)
 
     report = repair.repair_destination(source, table, span("01-01", "01-05"))
-    assert [row[1:5] for row in rows_of(report)] == [(0, 0, 0, 1), (1, 1, 1, 2), (1, 1, 0, 0), (1, 0, 1, 1)]
+    counts = [row[1:5] for row in rows_of(report)]
+    assert counts == [(0, 0, 0, 1), (1, 1, 1, 2), (1, 1, 0, 0), (1, 0, 1, 1)]
     assert bag_of(table.read()) == bag_of(lake(spark, same, other_dataset, *fixed, *outside))
     assert days_of(before - data_files(table.path)) == {"01-02", "01-03"}
 
@@ -93,7 +98,7 @@ def test_a_large_day_becomes_the_fewest_sorted_files(spark, table, tmp_path):
     old.append(lake(spark, *busy[:12], trade(50, None)))
     old.append(lake(spark, *busy[12:], *[trade(60, "01-06")] * 5))
 
-    report = repair.repartition_table(old, table, rows_per_file=5)
+    report = layout.repartition_table(old, table, rows_per_file=5)
     assert [row[:3] for row in rows_of(report)] == [
         ("2025-01-05", 23, 5),
         ("2025-01-06", 5, 1),
@@ -105,7 +110,7 @@ def test_a_large_day_becomes_the_fewest_sorted_files(spark, table, tmp_path):
         assert 0 < rows.num_rows <= 5
         assert rows == rows.sort_by([("dataset", "ascending"), ("trade_timestamp", "ascending")])
     with pytest.raises(ValueError, match="already holds rows"):
-        repair.repartition_table(old, table)
+        layout.repartition_table(old, table)
 
 
 def test_changed_windows_are_reopened_once_and_nothing_else_changes(spark, ledger):
@@ -114,5 +119,86 @@ def test_changed_windows_are_reopened_once_and_nothing_else_changes(spark, ledge
     ledger.seed(entries(spark, sound, changed))
     rows = lake(spark, trade(1, "01-02"))
     for reasons in (["source_changed"], []):
-        assert column_of(repair.reopen_changed_windows(ledger, rows, rows), "reason") == reasons
+        assert column_of(reopen_changed_windows(ledger, rows, rows), "reason") == reasons
     assert bag_of(ledger.read()) == bag_of(entries(spark, sound, changed | {"status": "PENDING"}))
+
+
+def test_changes_to_passed_through_columns_are_found(spark):
+    sent = [
+        trade(1, "01-01", flags=["a", None], note=""),
+        trade(2, "01-02", route={"gateway": None, "hops": None}),
+        trade(3, "01-03", symbol="A"),
+        trade(3, "01-03", symbol="B"),
+    ]
+    arrived = [trade(1, "01-01", flags=[None, "a"]), trade(2, "01-02"), trade(3, "01-03")]
+    found = altered_columns(lake(spark, *sent), lake(spark, *arrived, *arrived))
+    assert rows_of(found, "column_name", "compared", "altered", "first_altered_at") == [
+        ("flags", 3, 1, at("01-01")),
+        ("note", 3, 1, at("01-01")),
+        ("price", 3, 0, None),
+        ("route", 3, 1, at("01-02")),
+        ("side", 3, 0, None),
+        ("symbol", 2, 0, None),
+        ("volume", 3, 0, None),
+    ]
+
+
+def test_a_rollback_spares_rows_that_other_windows_hold_and_frees_an_append(spark, table, ledger):
+    rows = [trade(1, "01-01"), trade(2, "01-02"), trade(3, "01-03 05:00"), trade(4, "01-03 06:00")]
+    table.append(lake(spark, *rows, trade(5, "01-02", "other"), trade(6, "01-09"), trade(7, None)))
+    windows = entries(
+        spark,
+        window("01-01", "01-03", status="FAILED"),
+        window("01-03", "01-04", status="FAILED"),
+        window("01-01", "01-10", job_id="planned", status="PENDING"),
+        window("01-03 06:00", "01-04", job_id="finished", status="DONE"),
+    )
+    before = data_files(table.path)
+    report = repair.roll_back_failed_windows(windows, table)
+    assert rows_of(report, "rows_removed", "rows_after") == [(1, 0), (1, 0), (1, 1)]
+    assert column_of(table.read(), "trade_id") == [4, 5, 6, 7]
+    assert days_of(before - data_files(table.path)) == {"01-01", "01-02", "01-03"}
+    assert repair.roll_back_failed_windows(windows, table).isEmpty()
+
+    load = BulkLoad(source=trades(spark, *rows), target=table, ledger=ledger)
+    again = load.run(entries(spark, window("01-01", "01-03")), "append")
+    assert rows_of(again, "status", "dst_row_count") == [("DONE", 2)]
+
+
+def test_an_adopted_ledger_leaves_only_the_wrong_windows_to_load(spark, table, ledger):
+    source = lake(spark, trade(1, "01-01"), trade(2, "01-08"), trade(3, "01-15"), trade(4, None))
+    table.append(lake(spark, trade(1, "01-01"), trade(2, "01-08", price="2")))
+    adopted = adopt_loaded_windows(
+        ledger, source, table.read(), span("01-01", "01-29"), job_id="job", as_of=at("02-01")
+    )
+    states = [row[1:] for row in rows_of(adopted, "range_start", "status", "dst_row_count")]
+    assert states == [("DONE", 1), ("PENDING", None), ("PENDING", None), ("DONE", 0)]
+    before = data_files(table.path)
+    BulkLoad(source=source, target=table, ledger=ledger).retry_waiting()
+    assert column_of(ledger.read(), "status") == ["DONE"] * 4
+    assert days_of(data_files(table.path) - before) == {"01-08", "01-15"}
+
+
+@pytest.fixture
+def scattered(spark, table) -> ParquetTable:
+    table.append(lake(spark, trade(1, "01-01"), trade(2, "01-02"), trade(3, None)))
+    for _ in range(2):
+        table.append(lake(spark, trade(2, "01-02"), trade(4, None, flags=[None])))
+    return table
+
+
+def test_compaction_keeps_every_row_and_rewrites_only_scattered_partitions(scattered):
+    rows, before = bag_of(scattered.read()), data_files(scattered.path)
+    assert layout.compact_small_files(scattered, small_bytes=1).isEmpty()
+    report = layout.compact_small_files(scattered)
+    assert rows_of(report) == [("2025-01-02", 3, 3, 1), ("unknown", 3, 3, 1)]
+    assert bag_of(scattered.read()) == rows
+    assert days_of(before & data_files(scattered.path)) == {"01-01"}
+    assert layout.compact_small_files(scattered).isEmpty()
+
+
+def test_a_compaction_that_loses_rows_is_noticed(scattered, monkeypatch):
+    overwrite = scattered.overwrite_partitions
+    monkeypatch.setattr(scattered, "overwrite_partitions", lambda rows: overwrite(rows.distinct()))
+    with pytest.raises(RowsLost, match="no longer has its 3 rows"):
+        layout.compact_small_files(scattered)

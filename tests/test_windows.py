@@ -83,7 +83,14 @@ def test_chunk_length_must_be_a_positive_whole_number(spark, chunk_days):
 
 @pytest.mark.parametrize(
     "start",
-    [123, None, "2024-01-01T00:00:00+00:00", "2024-01-01T00:00:00", "2024-13-01T00:00:00Z", "2026Z"],
+    [
+        123,
+        None,
+        "2024-01-01T00:00:00+00:00",
+        "2024-01-01T00:00:00",
+        "2024-13-01T00:00:00Z",
+        "2026Z",
+    ],
 )
 def test_bounds_must_be_utc_text(start):
     with pytest.raises(ValueError):

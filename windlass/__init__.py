@@ -6,7 +6,9 @@ from windlass.jobs.errors import BackfillError
 from windlass.operators.normalize import TradeColumns
 from windlass.sinks.catalog import CatalogTable
 from windlass.sinks.ledger import Ledger
+from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import ParquetTable
+from windlass.sources.exports import CsvExport, PointExport
 from windlass.sources.files import FileSource, FrameSource, TableSource
 from windlass.sources.jdbc import JdbcSource
 from windlass.timerange import TimeRange
@@ -16,11 +18,14 @@ __all__ = [
     "BackfillError",
     "BulkLoad",
     "CatalogTable",
+    "CsvExport",
     "FileSource",
     "FrameSource",
     "JdbcSource",
     "Ledger",
     "ParquetTable",
+    "PointExport",
+    "Quarantine",
     "TableSource",
     "TimeRange",
     "TradeColumns",

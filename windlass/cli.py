@@ -1,13 +1,15 @@
-"""The command line: ``python -m windlass COMMAND -c job.yaml``."""
+"""The command line: ``python -m windlass COMMAND``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,16 @@ from windlass.config import Config, build_backfill, control_table
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.catch_up import catch_up
 from windlass.jobs.errors import BackfillError
+from windlass.jobs.layout import compact_small_files
 from windlass.jobs.workers import run_worker
 from windlass.operators.ledger_reports import job_progress
 from windlass.operators.transitions import pending_windows
+from windlass.plans.index import all_plans
 from windlass.schemas import BOUNDS
-from windlass.timerange import utc_moment
+from windlass.storage import store
+from windlass.timerange import TimeRange, utc_moment
+
+JobCommand = Callable[[Backfill, argparse.Namespace], DataFrame]
 
 _SHOWN_ROWS = 1000
 
@@ -54,31 +61,74 @@ def _release(job: Backfill, options: argparse.Namespace) -> DataFrame:
     return released.entries.select(*BOUNDS, "started_at").orderBy(*BOUNDS)
 
 
+def _compact(job: Backfill, _options: argparse.Namespace) -> DataFrame:
+    job.ledger.compact()
+    return compact_small_files(job.target).orderBy("partition_day")
+
+
 def _import_ledger(job: Backfill, options: argparse.Namespace) -> DataFrame:
     job.ledger.seed(control_table(job.ledger.spark, options.config))
     return job_progress(job.entries())
 
 
+def _on_job(command: JobCommand, options: argparse.Namespace) -> None:
+    options.config = Config.from_file(options.config)
+    spark = SparkSession.builder.appName(options.config.job_id).getOrCreate()
+    command(build_backfill(spark, options.config), options).show(_SHOWN_ROWS, truncate=False)
+
+
+def _list_reports(_options: argparse.Namespace) -> None:
+    for name, plan in all_plans().items():
+        print(f"{name:<30}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _report(options: argparse.Namespace) -> None:
+    plan = all_plans().get(options.name)
+    if plan is None:
+        raise ValueError(f"There is no report {options.name!r}; the command 'reports' lists them")
+    if options.range:
+        if "span" not in inspect.signature(plan).parameters:
+            raise ValueError(f"{options.name} takes no range")
+        plan = partial(plan, span=TimeRange(*options.range))
+    result = plan(SparkSession.builder.appName(options.name).getOrCreate(), options.data)
+    if options.output:
+        store(result, options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("windlass", description="Resumable, validated backfills.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: object, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("-c", "--config", required=True, help="the job's YAML or JSON file")
         sub.set_defaults(action=action)
         return sub
 
-    run = command("run", _run, "load every window that is not done")
+    def job_command(name: str, action: JobCommand, summary: str) -> argparse.ArgumentParser:
+        sub = command(name, partial(_on_job, action), summary)
+        sub.add_argument("-c", "--config", required=True, help="the job's YAML or JSON file")
+        return sub
+
+    run = job_command("run", _run, "load every window that is not done")
     run.add_argument("--reclaim-running", action="store_true", help="redo a killed run's windows")
-    run.add_argument("--worker", nargs=2, type=int, metavar=("INDEX", "COUNT"), help="share the job")
-    scheduled = command("catch-up", _catch_up, "load closed windows and reload changed ones")
-    scheduled.add_argument("--as-of", type=utc_moment, help="like 2025-04-01T00:00:00Z; default now")
-    command("plan", _plan, "list the windows that a run would load")
-    command("status", _status, "list the job's ledger entries")
-    release = command("release", _release, "fail the job's stale claims, so that they are retried")
+    run.add_argument("--worker", nargs=2, type=int, metavar=("INDEX", "COUNT"), help="share a job")
+    scheduled = job_command("catch-up", _catch_up, "load closed windows and reload changed ones")
+    scheduled.add_argument("--as-of", type=utc_moment, help="like 2025-04-01T00:00:00Z, or now")
+    job_command("plan", _plan, "list the windows that a run would load")
+    job_command("status", _status, "list the job's ledger entries")
+    release = job_command("release", _release, "fail stale claims, so that they are retried")
     release.add_argument("--hours", type=float, default=6, help="how old a claim must be")
-    command("import-ledger", _import_ledger, "fill an empty ledger from a database's control table")
+    job_command("compact", _compact, "merge small files of table and ledger while no job runs")
+    job_command("import-ledger", _import_ledger, "fill an empty ledger from a control table")
+
+    command("reports", _list_reports, "list the ready-made reports and rehearsals")
+    report = command("report", _report, "run one of them on a migration's tables")
+    report.add_argument("name")
+    report.add_argument("--data", required=True, help="the folder that holds the tables")
+    report.add_argument("--range", nargs=2, type=utc_moment, metavar=("START", "END"))
+    report.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -88,11 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windlass").setLevel(logging.INFO)
     try:
-        options.config = Config.from_file(options.config)
-        spark = SparkSession.builder.appName(options.config.job_id).getOrCreate()
-        result = options.action(build_backfill(spark, options.config), options)
+        options.action(options)
     except (BackfillError, ValueError) as error:
         print(f"windlass: {error}", file=sys.stderr)
         return 1 if isinstance(error, BackfillError) else 2
-    result.show(_SHOWN_ROWS, truncate=False)
     return 0

@@ -23,6 +23,9 @@ _FILLER = (
     "a after an and at beim by de der des die du el en for from in is la le no of on the to von was"
 )
 
+# An indented line of a Java or Python stack trace, which says where and not why.
+_STACK_FRAME = r'(?m)^[ \t]++(?:at |file "|\.\.\. [0-9]).*+'
+
 
 def error_signature(error: Column) -> Column:
     """The first line, trimmed, with A to Z in lower case and each number replaced by ``#``."""
@@ -31,15 +34,23 @@ def error_signature(error: Column) -> Column:
     return F.regexp_replace(lowered, "[0-9]+", "#")
 
 
-def cause_terms(signature: Column) -> Column:
-    """The known causes that a signature names in whichever language, each as ``<cause>``."""
-    text = F.lower(signature)
-    found = [F.when(text.rlike(phrases), f"<{cause}>") for cause, phrases in CAUSE_PHRASES.items()]
+def error_pattern(error: Column) -> Column:
+    """The whole message on one line in lower case, without stack frames and with ``#`` for numbers.
+
+    Unlike a signature it keeps the later lines, where a wrapped exception names its real cause.
+    """
+    lines = F.regexp_replace(F.lower(error), _STACK_FRAME, "")
+    return F.trim(F.regexp_replace(F.regexp_replace(lines, "[0-9]+", "#"), r"\s+", " "))
+
+
+def cause_terms(pattern: Column) -> Column:
+    """The known causes that a pattern names in whichever language, each as ``<cause>``."""
+    found = [F.when(pattern.rlike(names), f"<{cause}>") for cause, names in CAUSE_PHRASES.items()]
     return F.array_compact(F.array(*found))
 
 
-def plain_terms(signature: Column) -> Column:
-    """A signature's distinct words, without filler and without hosts, ids and other values."""
-    without_values = F.regexp_replace(F.lower(signature), r"(?<!\S)(?=\S*(?:#|\w\.\w))\S++", " ")
+def plain_terms(pattern: Column) -> Column:
+    """A pattern's distinct words, without filler and without hosts, ids and other values."""
+    without_values = F.regexp_replace(pattern, r"(?<!\S)(?=\S*(?:#|\w\.\w))\S++", " ")
     words = F.regexp_extract_all(without_values, F.lit(r"\p{L}++"), 0)
     return F.array_except(words, F.lit(_FILLER.split()))

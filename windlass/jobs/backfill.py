@@ -2,79 +2,39 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import local_frame, union_all
 from windlass.functions.times import clock_literal
-from windlass.functions.window_text import (
-    ALREADY_FILLED,
-    COUNT_MISMATCH,
-    STRAY_ROWS,
-    UNFIT_VALUES,
-    window_fingerprint,
-)
-from windlass.jobs.errors import BackfillError
-from windlass.operators.normalize import (
-    STANDARD_COLUMNS,
-    TradeColumns,
-    normalize_schema,
-    require_columns,
-    unfit_flags,
-)
-from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
+from windlass.functions.window_text import window_fingerprint
+from windlass.jobs.batch import BatchLoad
+from windlass.jobs.extraction import Extraction, Transform
+from windlass.operators.normalize import STANDARD_COLUMNS, TradeColumns, require_columns
+from windlass.operators.specs import OVERWRITE_PARTITIONS, require_write_mode
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, require_chunk_days
-from windlass.schemas import BOUNDS, CLOCK, LONG, TEXT, schema_of
-from windlass.session import session_settings
-from windlass.sinks.ledger import Change, Ledger
+from windlass.schemas import BOUNDS
+from windlass.sinks.ledger import Ledger
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import WINDOW, Batch, Source
-from windlass.storage import staged
-from windlass.timerange import TimeRange, any_of, in_ranges
+from windlass.timerange import TimeRange
 
-logger = logging.getLogger(__name__)
-
-# Spark would otherwise put equally numbered partitions of all windows into the same task.
-_WINDOWS_SIDE_BY_SIDE = {"spark.sql.unionOutputPartitioning": "false"}
-
-_OUTCOMES = schema_of(
-    job_id=TEXT,
-    dataset=TEXT,
-    range_start=CLOCK,
-    range_end=CLOCK,
-    src_rows=LONG,
-    dst_rows=LONG,
-    error_text=TEXT,
-)
-
-
-@dataclass
-class _WindowLoad:
-    """What has been found out about one window of a batch."""
-
-    window: TimeRange
-    src_rows: int = 0
-    stray_rows: int = 0
-    unfit_rows: int = 0
-    partitions: set[str] = field(default_factory=set)
-    dst_rows: int | None = None
-    error: str | None = None
+# Added to a window's number, this puts it after every window that has not been postponed.
+_POSTPONED = 2**32
 
 
 @dataclass(frozen=True, kw_only=True)
 class Backfill:
     """Copies ``span`` from ``source`` to ``target`` and records every window in ``ledger``.
 
-    Windows are loaded ``windows_per_batch`` at a time, so the number of Spark actions grows with
-    the batches. The outcome is still that of going window by window: a batch is inspected before
-    it is written, and is cut short at the first window that is bound to fail. Only an error in
-    the middle of a batch, such as a full disk, fails all of that batch's windows.
+    Windows are claimed and read in batches, so the number of Spark actions grows with the batches
+    and not with the windows. The outcome is still that of going window by window: the run ends at
+    the first window that fails, the earlier ones are done and the later ones untouched. Only an
+    error in the middle of a write, such as a full disk, fails all the windows of that write.
 
     Attributes:
         write_mode: ``overwrite_partitions`` makes retries harmless; ``append`` only adds rows.
@@ -86,6 +46,9 @@ class Backfill:
         validate_counts: Fail a window whose destination count differs from its source count, and
             refuse to append to a window that already holds rows.
         reclaim_running: Also take over RUNNING windows, after the run that held them was killed.
+        windows_per_batch: How many windows are claimed and read together.
+        rows_per_write: A batch with more rows is written and recorded in several steps, which
+            bounds both the shuffle and the work that a failure wastes. No window is divided.
         worker: A name for this run, kept with the entries that it changes.
     """
 
@@ -99,18 +62,19 @@ class Backfill:
     write_mode: str = OVERWRITE_PARTITIONS
     columns: TradeColumns = STANDARD_COLUMNS
     lenient: bool = False
-    transform: Callable[[DataFrame], DataFrame] | None = None
+    transform: Transform | None = None
     transform_whole_batch: bool = False
     validate_counts: bool = True
     reclaim_running: bool = False
     windows_per_batch: int = 32
+    rows_per_write: int = 5_000_000_000
     worker: str | None = None
 
     def __post_init__(self) -> None:
         if not self.job_id or not self.dataset:
             raise ValueError("A backfill needs a job_id and a dataset")
-        if self.windows_per_batch < 1:
-            raise ValueError("windows_per_batch must be positive")
+        if self.windows_per_batch < 1 or self.rows_per_write < 1:
+            raise ValueError("windows_per_batch and rows_per_write must be positive")
         require_chunk_days(self.chunk_days)
         require_write_mode(self.write_mode)
         if self.transform is None and self.columns.time != self.target.time_col:
@@ -121,25 +85,19 @@ class Backfill:
         if known is not None:
             require_columns(known, [self.columns.time])
 
-    def run(self, *, closed_by: datetime | None = None, begin_at: datetime | None = None) -> DataFrame:
+    def run(
+        self, *, closed_by: datetime | None = None, begin_at: datetime | None = None
+    ) -> DataFrame:
         """Load every window that can be claimed, and return the job's ledger entries.
 
         ``closed_by`` leaves out windows that end later. ``begin_at`` puts the earlier windows last,
         which lets several workers start in different places. The first failure is raised.
         """
         claims = self._claims(closed_by, begin_at)
-        while True:
-            claim = self.ledger.claim(
-                claims,
-                reclaim_running=self.reclaim_running,
-                limit=self.windows_per_batch,
-                where=self.own_entries(),
-            )
-            windows = sorted(TimeRange(*row) for row in claim.entries.select(*BOUNDS).collect())
-            if windows:
-                self._load(claim, Batch(tuple(windows), self.chunk_days))
-            if len(windows) < self.windows_per_batch:
-                return self.entries()
+        with closing(self.source):
+            while self._load_next_batch(claims) == self.windows_per_batch:
+                pass
+        return self.entries()
 
     def windows(self) -> DataFrame:
         """The job's planned windows, each with its ledger key and fingerprint."""
@@ -164,165 +122,50 @@ class Backfill:
         counts = {}
         for first in range(0, len(windows), self.windows_per_batch):
             batch = Batch(tuple(windows[first : first + self.windows_per_batch]), self.chunk_days)
-            with self._extracted(batch) as (_, rows):
-                found = dict(rows.groupBy(WINDOW).count().collect())
+            with self._extraction().read(batch) as extracted:
+                found = dict(extracted.rows.groupBy(WINDOW).count().collect())
             counts |= {window: found.get(window.first_day, 0) for window in batch.windows}
         return counts
 
     def _claims(self, closed_by: datetime | None, begin_at: datetime | None) -> DataFrame:
+        """A claim for every window, numbered in the order in which they are to be loaded."""
         windows = self.windows()
         if closed_by is not None:
             windows = windows.where(F.col("range_end") <= clock_literal(closed_by))
         turn = F.col("window_no").cast("long")
         if begin_at is not None:
-            postponed = F.col("range_start") < clock_literal(begin_at)
-            turn += F.when(postponed, 2**32).otherwise(0)
+            turn += F.when(F.col("range_start") < clock_literal(begin_at), _POSTPONED).otherwise(0)
         return windows.withColumns(
             {"call_id": turn, "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
         )
 
-    def _load(self, claim: Change, batch: Batch) -> None:
-        loads = [_WindowLoad(window) for window in batch.windows]
-        try:
-            with self._extracted(batch) as (extracted, rows):
-                self.target.prepare(rows.drop(WINDOW).schema)
-                self._inspect(extracted, rows, batch, loads)
-                last = self._first_doomed(loads, batch)
-                if last is not None and last is not loads[-1]:
-                    keep = F.col("range_start") <= clock_literal(last.window.start)
-                    claim = self.ledger.narrow(claim, keep)
-                    loads = loads[: loads.index(last) + 1]
-                accepted = [load for load in loads if load.error is None]
-                self._write(rows, accepted, whole_batch=len(accepted) == len(batch.windows))
-            self._validate(accepted, batch)
-        except Exception as error:
-            for load in loads:
-                load.error = load.error or str(error) or type(error).__name__
-            self._settle(claim, loads)
-            raise
-        self._settle(claim, loads)
-        for load in loads:
-            if load.error is not None:
-                raise BackfillError(load.error)
-
-    @contextmanager
-    def _extracted(self, batch: Batch) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The batch as extracted and as it is to be written, both safe to read more than once."""
-        with ExitStack() as copies:
-            extracted = self.source.extract(batch)
-            require_columns(extracted.drop(WINDOW).columns, [self.columns.time])
-            if self._needs_copy(batch):
-                extracted = copies.enter_context(staged(extracted, "extracted", [WINDOW]))
-            if self.transform is None:
-                rows = self._normalized(extracted)
-            else:
-                with session_settings(extracted.sparkSession, _WINDOWS_SIDE_BY_SIDE):
-                    transformed = self._transformed(extracted, batch)
-                    rows = copies.enter_context(staged(transformed, "transformed"))
-            yield extracted, rows
-
-    def _needs_copy(self, batch: Batch) -> bool:
-        """Whether the source may change, or would be scanned once for each window."""
-        by_window = self.transform is not None and not self.transform_whole_batch
-        rescanned = by_window and len(batch.windows) > 1 and not self.source.partitioned
-        return rescanned or not self.source.repeatable
-
-    def _normalized(self, rows: DataFrame) -> DataFrame:
-        """Unfit values become null here; strictness is judged apart."""
-        return normalize_schema(rows, self.columns, lenient=True)
-
-    def _transformed(self, extracted: DataFrame, batch: Batch) -> DataFrame:
-        if self.transform_whole_batch:
-            rows = self.transform(self._normalized(extracted.drop(WINDOW)))
-            instant = self.target.instant(rows)
-            own = F.when(in_ranges(instant, batch.windows), batch.window_of(instant))
-            return rows.withColumn(WINDOW, F.coalesce(own, F.lit(batch.windows[0].first_day)))
-
-        def alone(window: TimeRange) -> DataFrame:
-            day = F.lit(window.first_day)
-            if self._needs_copy(batch):
-                rows = extracted.where(F.col(WINDOW) == day)
-            else:
-                rows = self.source.extract(batch.only(window))
-            return self.transform(self._normalized(rows.drop(WINDOW))).withColumn(WINDOW, day)
-
-        return union_all(map(alone, batch.windows))
-
-    def _inspect(
-        self, extracted: DataFrame, rows: DataFrame, batch: Batch, loads: list[_WindowLoad]
-    ) -> None:
-        """Count each window's rows by partition, and refuse windows with stray or unfit rows."""
-        by_day = {load.window.first_day: load for load in loads}
-        instant = self.target.instant(rows)
-        inside = in_ranges(instant, batch.windows) & (batch.window_of(instant) == F.col(WINDOW))
-        partition = F.when(inside, self.target.partition(rows))
-        for day, partition_day, count in rows.groupBy(WINDOW, partition).count().collect():
-            by_day[day].src_rows += count
-            if partition_day is None:
-                by_day[day].stray_rows = count
-            else:
-                by_day[day].partitions.add(partition_day.isoformat())
-        if not self.lenient:
-            unfit = extracted.where(any_of(unfit_flags(extracted, self.columns).values()))
-            for day, count in unfit.groupBy(WINDOW).count().collect():
-                by_day[day].unfit_rows = count
-        for load in loads:
-            if load.unfit_rows:
-                load.error = UNFIT_VALUES % (load.window.key, load.unfit_rows)
-            elif load.stray_rows:
-                load.error = STRAY_ROWS % (load.window.key, load.stray_rows)
-
-    def _first_doomed(self, loads: list[_WindowLoad], batch: Batch) -> _WindowLoad | None:
-        """The first window that is refused, or whose count cannot match once it is written."""
-        surviving: dict[date, int] = {}
-        if self.validate_counts and self.write_mode == APPEND:
-            surviving = self._count_target(batch.windows, batch)
-        elif self.validate_counts and len(loads) > 1:
-            unwritten = [
-                load.window.overlap(covered)
-                for load in loads
-                for name, covered in self.target.partition_ranges(load.window).items()
-                if name not in load.partitions
-            ]
-            surviving = self._count_target(unwritten, batch)
-        for load in loads:
-            old_rows = surviving.get(load.window.first_day)
-            if old_rows and self.write_mode == APPEND:
-                load.error = load.error or ALREADY_FILLED % (load.window.key, old_rows)
-            if old_rows or load.error:
-                return load
-        return None
-
-    def _write(self, rows: DataFrame, loads: list[_WindowLoad], whole_batch: bool) -> None:
-        if not loads:
-            return
-        if not whole_batch:
-            rows = rows.where(F.col(WINDOW) <= F.lit(loads[-1].window.first_day))
-        partitions = set().union(*[load.partitions for load in loads])
-        # A window without rows replaces nothing, even in a month that its neighbours rewrite.
-        ranges = [load.window for load in loads if load.src_rows or not partitions]
-        self.target.write(rows.drop(WINDOW), ranges, self.write_mode, partitions)
-
-    def _validate(self, loads: list[_WindowLoad], batch: Batch) -> None:
-        counts = self._count_target([load.window for load in loads], batch)
-        for load in loads:
-            load.dst_rows = counts.get(load.window.first_day, 0)
-            if self.validate_counts and load.dst_rows != load.src_rows:
-                load.error = COUNT_MISMATCH % (load.window.key, load.src_rows, load.dst_rows)
-
-    def _count_target(self, ranges: Sequence[TimeRange], batch: Batch) -> dict[date, int]:
-        """The destination's rows in some ranges, by the first day of their window."""
-        if not ranges:
-            return {}
-        rows = self.target.scan(*ranges)
-        return dict(rows.groupBy(batch.window_of(self.target.instant(rows))).count().collect())
-
-    def _settle(self, claim: Change, loads: list[_WindowLoad]) -> None:
-        key = (self.job_id, self.dataset)
-        outcomes = [
-            (*key, load.window.start, load.window.end, load.src_rows, load.dst_rows, load.error)
-            for load in loads
-        ]
-        self.ledger.settle(claim, local_frame(self.ledger.spark, outcomes, _OUTCOMES))
-        for load in loads:
-            logger.info("%s %s: %s", self.job_id, load.window.key, load.error or "done")
+    def _load_next_batch(self, claims: DataFrame) -> int:
+        """Claim and load the next windows, and return how many there were."""
+        claim = self.ledger.claim(
+            claims,
+            reclaim_running=self.reclaim_running,
+            limit=self.windows_per_batch,
+            where=self.own_entries(),
+        )
+        windows = sorted(TimeRange(*row) for row in claim.entries.select(*BOUNDS).collect())
+        if windows:
+            BatchLoad(
+                extraction=self._extraction(),
+                target=self.target,
+                ledger=self.ledger,
+                claim=claim,
+                write_mode=self.write_mode,
+                validate_counts=self.validate_counts,
+                rows_per_write=self.rows_per_write,
+            ).run(Batch(tuple(windows), self.chunk_days))
+        return len(windows)
+
+    def _extraction(self) -> Extraction:
+        return Extraction(
+            source=self.source,
+            target=self.target,
+            columns=self.columns,
+            lenient=self.lenient,
+            transform=self.transform,
+            transform_whole_batch=self.transform_whole_batch,
+        )

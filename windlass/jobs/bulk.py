@@ -17,6 +17,7 @@ from windlass.functions.window_text import (
     UNFIT_VALUES,
     window_error,
 )
+from windlass.jobs.errors import error_text
 from windlass.operators import specs as job_specs
 from windlass.operators.intervals import WindowCounter
 from windlass.operators.normalize import (
@@ -26,7 +27,7 @@ from windlass.operators.normalize import (
     require_columns,
     unfit_flags,
 )
-from windlass.operators.pieces import DATASET, day_pieces, disjoint_pieces, join_pieces
+from windlass.operators.pieces import DATASET, day_pieces, disjoint_pieces, join_pieces, piece_date
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
@@ -93,14 +94,16 @@ class BulkLoad:
             require_write_mode(name)
         self._prepare_target(windows)
 
-        call = {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
-        claim = self.ledger.claim(windows.withColumns(call), reclaim_running=self.reclaim_running)
+        claims = windows.withColumns(
+            {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
+        )
+        claim = self.ledger.claim(claims, reclaim_running=self.reclaim_running)
         claimed = claim.entries.select(*KEY)
         try:
             settings = windows.join(claimed, KEY, "left_semi") if own_settings else claimed
             outcomes = self._load(settings.withColumn("write_mode", mode), modes)
         except Exception as error:
-            nothing, text = F.lit(None).cast("long"), F.lit(str(error) or type(error).__name__)
+            nothing, text = F.lit(None).cast("long"), F.lit(error_text(error))
             failed = {"src_rows": nothing, "dst_rows": nothing, "error_text": text}
             self.ledger.settle(claim, claimed.withColumns(failed))
             raise
@@ -132,7 +135,7 @@ class BulkLoad:
             stored = self._with_instants(self.target.scan(*ranges))
             return by_share.with_counts(windows, stored, name, self.columns.time)
 
-        was_empty = self.target.read().isEmpty()
+        was_empty = self.target.is_empty()
         counted = self._with_source_rows(claimed, rows, by_dataset)
         refusal = F.when(F.col("_unfit_rows") > 0, window_error(UNFIT_VALUES, "_unfit_rows"))
         refusal = refusal.when(F.col("stray_rows") > 0, window_error(STRAY_ROWS, "stray_rows"))
@@ -167,7 +170,8 @@ class BulkLoad:
             return counted.withColumn("stray_rows", F.lit(0).cast("long"))
 
         place, time = ["dataset", *BOUNDS], named(self.columns.time)
-        counts["stray_rows"] = ~((time >= F.col("_opens")) & (time < F.col("_closes"))).eqNullSafe(True)
+        inside = (time >= F.col("_opens")) & (time < F.col("_closes"))
+        counts["stray_rows"] = ~inside.eqNullSafe(True)
         instants = {"_opens": as_instant("range_start"), "_closes": as_instant("range_end")}
         pieces = day_pieces(claimed.select(*place).distinct().withColumns(instants))
         found = (
@@ -185,10 +189,9 @@ class BulkLoad:
         """
         partition = self.target.partition(new).alias("_partition")
         receiving = materialize(new.select(*self.share, partition).distinct(), "receiving")
-        day = F.date_from_unix_date(F.col("_day").cast("int"))
         replaced = (
             disjoint_pieces(windows, self.share)
-            .withColumn("_partition", self.target.partition_of_day(day))
+            .withColumn("_partition", self.target.partition_of_day(piece_date()))
             .join(receiving, [*self.share, "_partition"], "left_semi")
         )
         touched = self.target.partitions_named(receiving, F.col("_partition"))

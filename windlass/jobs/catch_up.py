@@ -12,13 +12,13 @@ from windlass.functions.times import clock_literal, instant_literal
 from windlass.jobs.backfill import Backfill
 from windlass.operators.specs import OVERWRITE_PARTITIONS
 from windlass.operators.transitions import is_done
-from windlass.schemas import BOUNDS, CLOCK, TEXT, WINDOW_KEY, schema_of
+from windlass.schemas import ARRIVAL, BOUNDS, CLOCK, TEXT, WINDOW_KEY, schema_of
 from windlass.timerange import TimeRange
 
 _KEYS = schema_of(job_id=TEXT, dataset=TEXT, range_start=CLOCK, range_end=CLOCK)
 
 
-def arrived_before(rows: DataFrame, as_of: datetime, arrival_col: str = "dispatcher_time") -> DataFrame:
+def arrived_before(rows: DataFrame, as_of: datetime, arrival_col: str = ARRIVAL) -> DataFrame:
     """The source as it was at ``as_of``. A row of unknown arrival is taken to have been there."""
     arrival = named(arrival_col)
     return rows.where(arrival.isNull() | (arrival < instant_literal(as_of)))

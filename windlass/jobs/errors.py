@@ -7,3 +7,8 @@ class BackfillError(RuntimeError):
 
 class RowsLost(RuntimeError):
     """The rows that were written do not add up to the rows that were read."""
+
+
+def error_text(error: BaseException) -> str:
+    """What the ledger records for an error: its whole message, or failing that its type."""
+    return str(error) or type(error).__name__

@@ -1,16 +1,10 @@
-"""Loading text exports and text-typed tables, setting aside what cannot be loaded."""
+"""Loading text-typed tables, so that no bad value stops a load or slips through as null."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from windlass.frames import spread
-from windlass.jobs.backfill import Backfill
 from windlass.jobs.errors import RowsLost
 from windlass.operators.normalize import (
     STANDARD_COLUMNS,
@@ -20,80 +14,15 @@ from windlass.operators.normalize import (
 )
 from windlass.operators.versions import latest_rows
 from windlass.schemas import TRADE_KEY
-from windlass.sinks.changelog import ChangeLog
+from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import PartitionedTable
-from windlass.sources.base import Source
-from windlass.sources.csv_export import parse_csv_lines, rejected_files
-from windlass.sources.files import FrameSource
-from windlass.sources.line_protocol import parse_points
-from windlass.sources.text_files import read_lines
-from windlass.storage import Folder, materialize, staged
-
-JobFor = Callable[[Source], Backfill]
-
-_QUARANTINE_LAYOUT = "_layout.json"
-
-
-def set_aside(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Add rows to a quarantine and return them as stored. Doing it again does not double them."""
-    spark, layout = rows.sparkSession, {"keys": list(keys), "schema": rows.schema.jsonValue()}
-    Folder(spark, path).write_text(_QUARANTINE_LAYOUT, json.dumps(layout))
-    quarantine = ChangeLog(spark, path, rows.schema, keys)
-    return quarantine.read(commits=[quarantine.commit(rows)])
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Everything that any run has set aside at ``path``."""
-    layout = json.loads(Folder(spark, path).read_text(_QUARANTINE_LAYOUT))
-    return ChangeLog(spark, path, T.StructType.fromJson(layout["schema"]), layout["keys"]).read()
-
-
-def backfill_csv_lines(lines: DataFrame, job_for: JobFor, quarantine: str) -> DataFrame:
-    """Backfill from CSV lines with the job that ``job_for`` builds around their source.
-
-    Unusable files are listed in ``quarantine/files``, unusable lines in ``quarantine/lines``.
-    """
-    set_aside(rejected_files(lines), f"{quarantine}/files", ["file_name"])
-    parsed = parse_csv_lines(spread(lines))
-    return _backfill_parsed(parsed, ["file_name", "line_no"], job_for, quarantine)
-
-
-def backfill_point_lines(lines: DataFrame, job_for: JobFor, quarantine: str) -> DataFrame:
-    """Backfill from line protocol; the columns besides ``line_text`` must identify a line."""
-    position = [name for name in lines.columns if name != "line_text"]
-    return _backfill_parsed(parse_points(spread(lines)), position, job_for, quarantine)
-
-
-def backfill_csv_folder(
-    spark: SparkSession, folder: str, job_for: JobFor, quarantine: str
-) -> DataFrame:
-    """:func:`backfill_csv_lines` for all files under a folder."""
-    return backfill_csv_lines(read_lines(spark, folder), job_for, quarantine)
-
-
-def backfill_point_folder(
-    spark: SparkSession, folder: str, job_for: JobFor, quarantine: str
-) -> DataFrame:
-    """:func:`backfill_point_lines` for all files under a folder."""
-    return backfill_point_lines(read_lines(spark, folder), job_for, quarantine)
-
-
-def _backfill_parsed(
-    parsed: DataFrame, position: Sequence[str], job_for: JobFor, quarantine: str
-) -> DataFrame:
-    """Parse once into a columnar copy, which the quarantine and every batch then read."""
-    bad = F.col("reason").isNotNull()
-    with staged(parsed.withColumn("line_text", F.when(bad, F.col("line_text"))), "parsed") as rows:
-        unusable = rows.where(bad).select(*position, "line_text", "reason")
-        set_aside(unusable, f"{quarantine}/lines", position)
-        usable = rows.where(~bad).drop("line_text", "reason")
-        return job_for(FrameSource(usable, origin="export")).run()
+from windlass.storage import materialize
 
 
 def load_with_quarantine(
     rows: DataFrame,
     target: PartitionedTable,
-    quarantine: str,
+    quarantine: Quarantine,
     row_key: str = "row_id",
     columns: TradeColumns = STANDARD_COLUMNS,
 ) -> DataFrame:
@@ -106,7 +35,7 @@ def load_with_quarantine(
     bad = F.size("bad_columns") > 0
     accepted = normalize_schema(judged.where(~bad).drop("bad_columns"), columns)
     appended = _append_counted(target, accepted)
-    quarantined = set_aside(judged.where(bad), quarantine, [row_key])
+    quarantined = quarantine.add(judged.where(bad), [row_key])
     aside, total = quarantined.count(), rows.count()
     if appended + aside != total:
         raise RowsLost(f"Read {total} rows, but loaded {appended} and set aside {aside}")

@@ -7,39 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import named, snapshot, union_all, zero_if_null
-from windlass.functions.times import floor_div, utc_day
+from windlass.frames import snapshot, union_all, zero_if_null
+from windlass.functions.times import utc_day
 from windlass.jobs.errors import RowsLost
-from windlass.operators.ledger_audits import changed_windows
+from windlass.operators.ledger_audits import failed_pieces
+from windlass.operators.pieces import PieceIndex, piece_date
 from windlass.operators.reconcile import both_sides, reconcile_values, side_counts
-from windlass.operators.skew import lookup_join, with_preceding
+from windlass.operators.skew import lookup_join, number_stored_rows
 from windlass.operators.totals import exact_sum
-from windlass.operators.transitions import KEY
-from windlass.operators.versions import TRADE_RECENCY, trade_order
-from windlass.schemas import ARRIVAL, TIME, TRADE_KEY
-from windlass.sinks.ledger import Ledger
-from windlass.sinks.tables import ParquetTable, PartitionedTable
+from windlass.operators.versions import TRADE_RECENCY, greatest_row, trade_order
+from windlass.schemas import ARRIVAL, DELIVERY_KEY, TIME, TRADE_KEY
+from windlass.sinks.tables import PartitionedTable
 from windlass.storage import materialize
 from windlass.timerange import TimeRange, midnight
 
-# Rows that agree in these columns are one delivery of a trade, however often it was appended.
-DELIVERY_KEY = (*TRADE_KEY, TIME, ARRIVAL)
-
-# Rows are numbered in runs of this many from one file, which bounds each task's share of a group.
-_ROWS_PER_RUN = 2**16
-
-
-def _with_position(addressed: DataFrame, key: str) -> DataFrame:
-    """Number the rows of each ``key`` from 0 in ``_position``, in the order they are stored."""
-    run = F.struct("_file", floor_div(F.col("_row"), _ROWS_PER_RUN).alias("run"))
-    return with_preceding(addressed, [key], ["_row"], run, {"_position": ("sum", F.lit(1))})
-
-
-def reopen_changed_windows(ledger: Ledger, source: DataFrame, destination: DataFrame) -> DataFrame:
-    """Set finished windows whose counts no longer hold back to PENDING, and say why."""
-    changed = materialize(changed_windows(ledger.read(), source, destination), "changed")
-    return ledger.reopen(changed).entries.select(*KEY, "status").join(changed, KEY)
-
 
 def repair_destination(source: DataFrame, target: PartitionedTable, span: TimeRange) -> DataFrame:
     """Replace every dataset's day within ``span`` that differs from the normalized ``source``.
@@ -108,10 +89,10 @@ def remove_append_duplicates(source: DataFrame, target: PartitionedTable) -> Dat
         # As a struct, the key compares nulls as equal.
         key = F.struct(*DELIVERY_KEY).alias("_key")
         copies = lookup_join(stored.select(key, *address), surplus.select(key, "_keep"), ["_key"])
-        doomed = _with_position(copies, "_key").where(F.col("_position") >= F.col("_keep"))
+        doomed = number_stored_rows(copies, "_key").where(F.col("_position") >= F.col("_keep"))
         doomed = materialize(doomed.select(*address), "doomed")
         cleaned = lookup_join(stored, doomed, address, "left_anti")
-        target.overwrite_partitions(cleaned.drop(*address))
+        target.overwrite_partitions(cleaned.drop(*address, "_file_bytes"))
 
     trimmed = surplus.groupBy("dataset").agg(
         F.sum(F.col("dst_rows") - F.col("_keep")).alias("rows_removed"),
@@ -150,12 +131,10 @@ def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
     """The winning row of each trade that a merge must touch, and the partitions it is now in."""
     from_source, order = F.col("in_source"), trade_order(source.schema)
     rows = both_sides(source, target.read(), source.columns)
-    version = F.struct(*[named(name) for name in source.columns if name not in TRADE_KEY])
-    rank = F.struct(*map(named, order))
     stored_in = F.struct(target.partition(rows).alias("day"))
     merged = rows.groupBy(*TRADE_KEY).agg(
-        F.max_by(version, F.when(from_source, rank)).alias("_src"),
-        F.max_by(version, F.when(~from_source, rank)).alias("_dst"),
+        greatest_row(source.schema, TRADE_KEY, order, from_source).alias("_src"),
+        greatest_row(source.schema, TRADE_KEY, order, ~from_source).alias("_dst"),
         F.count_if(~from_source).alias("_dst_rows"),
         F.collect_set(F.when(~from_source, stored_in)).alias("_stored_in"),
     )
@@ -176,43 +155,29 @@ def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
     )
 
 
-def repartition_table(
-    old: PartitionedTable,
-    new: ParquetTable,
-    order: Sequence[str] = ("dataset", TIME),
-    rows_per_file: int = 1_000_000,
-) -> DataFrame:
-    """Copy a table into an empty one of another grain, in the fewest sorted files of bounded size.
+def roll_back_failed_windows(entries: DataFrame, target: PartitionedTable) -> DataFrame:
+    """Remove what failed loads left in the table, so that their windows can be loaded afresh.
 
-    A partition too large for one file has its rows numbered, so that many tasks each write a full
-    file. Returns the new partitions as stored, after checking their counts against the old table.
+    A failed write is never undone by itself, and an append refuses a window that holds rows. Rows
+    that a finished or running window also holds stay. Returns each dataset's days that lost rows,
+    with ``rows_removed`` and the ``rows_after`` that the day still has.
     """
-    new.prepare(old.schema)
-    if not new.read().isEmpty():
-        raise ValueError(f"{new.path} already holds rows")
-    rows = old.read_addressed()
-    label = F.coalesce(new.partition(rows).cast("string"), F.lit("unknown"))
-    rows = rows.withColumn("partition_day", label)
-    expected = dict(rows.groupBy("partition_day").count().collect())
-    large = [name for name, count in expected.items() if count > rows_per_file]
-    is_large = F.col("partition_day").isin(large)
-    parts = [rows.where(~is_large).withColumn("_position", F.lit(0).cast("long"))]
-    if large:
-        parts.append(_with_position(rows.where(is_large), "partition_day"))
-    file_no = floor_div(F.col("_position"), rows_per_file)
-    new.append_files(union_all(parts), file_no, order, rows_per_file)
-
-    report = snapshot(
-        new.read_addressed()
-        .groupBy(label.alias("partition_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("_file").alias("file_count"),
-            exact_sum("volume").alias("volume_sum"),
-        )
-    )
-    written = dict(report.select("partition_day", "row_count").collect())
-    differing = sorted({name for name, _ in expected.items() ^ written.items()})
-    if differing:
-        raise RowsLost(f"The counts of {differing} differ between the old and the new table")
-    return report
+    pieces = materialize(failed_pieces(entries), "failed")
+    failed, place = PieceIndex(pieces), ["dataset", "trade_date"]
+
+    def per_day(rows: DataFrame, name: str) -> DataFrame:
+        days = rows.groupBy("dataset", utc_day(TIME).alias("trade_date"))
+        return days.agg(F.count("*").alias(name))
+
+    suspects = target.read_partitions(target.partitions_named(pieces, piece_date()))
+    leftovers = failed.join(suspects, how="left_semi")
+    removed = materialize(per_day(leftovers, "rows_removed"), "removed")
+    partitions = target.partitions_named(removed, F.col("trade_date"))
+    stored = target.read_partitions(partitions)
+    expected = stored.count() - (removed.agg(F.sum("rows_removed")).first()[0] or 0)
+    target.replace_partitions(partitions, failed.join(stored, how="left_anti"))
+
+    kept = target.read_partitions(partitions)
+    if (found := kept.count()) != expected:
+        raise RowsLost(f"The rewritten partitions have {found} rows, not {expected}")
+    return zero_if_null(removed.join(per_day(kept, "rows_after"), place, "left"), "rows_after")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import union_all
-from windlass.functions.error_text import cause_terms, error_signature, plain_terms
+from windlass.functions.error_text import cause_terms, error_pattern, plain_terms
 from windlass.operators.transitions import DONE_CALL, FAILED_CALL, KEY, is_done
 from windlass.storage import materialize
 
@@ -30,40 +30,40 @@ def failure_messages(entries: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def cluster_errors(messages: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """One row per error signature, with the ``cause`` to which it belongs and how retries fare.
+    """One row per error pattern, with the ``cause`` to which it belongs and how retries fare.
 
-    Signatures are TF-IDF vectors of their words and of the known causes they name. Each term has a
-    leader, the most frequent signature that uses it. A signature is compared with the leaders of
+    Patterns are TF-IDF vectors of their words and of the known causes they name. Each term has a
+    leader, the most frequent pattern that uses it. A pattern is compared with the leaders of
     its own terms, never with all others, and follows the most frequent one that is similar enough.
-    A cause is named after the signature at which following ends.
+    A cause is named after the pattern at which following ends.
     """
-    signatures = materialize(
-        messages.groupBy(error_signature(F.col("error")).alias("signature")).agg(
+    patterns = materialize(
+        messages.groupBy(error_pattern(F.col("error")).alias("pattern")).agg(
             F.count("*").alias("messages"), F.count_if("cured").alias("cured")
         ),
-        "signatures",
+        "patterns",
     )
-    causes = _follow(_leaders(signatures, min_similarity))
-    members = signatures.join(causes, "signature", "left").withColumn(
-        "cause", F.coalesce("leader", "signature")
+    causes = _follow(_leaders(patterns, min_similarity))
+    members = patterns.join(causes, "pattern", "left").withColumn(
+        "cause", F.coalesce("leader", "pattern")
     )
     totals = members.groupBy("cause").agg(
         F.sum("messages").alias("cause_messages"),
         (F.sum("cured") / F.sum("messages")).alias("cured_share"),
     )
     return members.join(totals, "cause").select(
-        "cause", "signature", "messages", "cause_messages", "cured_share"
+        "cause", "pattern", "messages", "cause_messages", "cured_share"
     )
 
 
-def _leaders(signatures: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``leader`` of every signature that has a more frequent, similar one."""
-    signature = F.col("signature")
-    terms = signatures.select(
-        F.struct("messages", "signature").alias("own"),
-        F.explode(F.concat(cause_terms(signature), plain_terms(signature))).alias("term"),
+def _leaders(patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``leader`` of every pattern that has a more frequent, similar one."""
+    pattern = F.col("pattern")
+    terms = patterns.select(
+        F.struct("messages", "pattern").alias("own"),
+        F.explode(F.concat(cause_terms(pattern), plain_terms(pattern))).alias("term"),
     )
-    rarity = F.log1p(F.lit(signatures.count()) / F.count("*"))
+    rarity = F.log1p(F.lit(patterns.count()) / F.count("*"))
     emphasis = F.when(F.col("term").startswith("<"), _CAUSE_WEIGHT).otherwise(1.0)
     vocabulary = terms.groupBy("term").agg(
         (rarity * emphasis).alias("weight"), F.max("own").alias("leader")
@@ -85,8 +85,8 @@ def _leaders(signatures: DataFrame, min_similarity: float) -> DataFrame:
         .where(F.col("leader") > F.col("own"))
         .join(leading, "leader")
         .where(cosine >= min_similarity)
-        .groupBy(F.col("own.signature").alias("signature"))
-        .agg(F.max("leader")["signature"].alias("leader"))
+        .groupBy(F.col("own.pattern").alias("pattern"))
+        .agg(F.max("leader")["pattern"].alias("leader"))
     )
 
 
@@ -102,9 +102,9 @@ def _follow(leaders: DataFrame) -> DataFrame:
     """Replace leaders by their own leaders until none has one; chains halve with each pass."""
     while True:
         leaders = materialize(leaders, "leaders")
-        onward = leaders.select(F.col("signature").alias("leader"), F.col("leader").alias("next"))
+        onward = leaders.select(F.col("pattern").alias("leader"), F.col("leader").alias("next"))
         if leaders.join(onward, "leader", "left_semi").isEmpty():
             return leaders
         leaders = leaders.join(onward, "leader", "left").select(
-            "signature", F.coalesce("next", "leader").alias("leader")
+            "pattern", F.coalesce("next", "leader").alias("leader")
         )

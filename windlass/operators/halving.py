@@ -135,7 +135,7 @@ def bisect_mismatches(
     A range whose counts agree is dropped, even if differences inside it cancel. A window's hourly
     counts, at most a month's, travel with it in an array, so halving needs no further shuffle.
     """
-    low, high, src, dst = map(F.col, ("_low", "_high", "src_rows", "dst_rows"))
+    src, dst = F.col("src_rows"), F.col("dst_rows")
     window_low, window_high = _unit_window(span, chunk_days, HOUR)
     ranges = (
         both_sides(source, destination, ["dataset", TIME])
@@ -151,26 +151,32 @@ def bisect_mismatches(
         .where(src != dst)
         .withColumn("depth", F.lit(0))
     )
+    for _ in range(_most_halvings(chunk_days, HOUR)):
+        ranges = _halve_mismatches(ranges)
+    return ranges.select("dataset", *_bounds(HOUR), "depth", src, dst)
+
+
+def _halve_mismatches(ranges: DataFrame) -> DataFrame:
+    """Replace each range that is not yet final by those of its halves whose counts still differ."""
+    names = ("depth", "_low", "_high", "src_rows", "dst_rows")
+    depth, low, high, src, dst = map(F.col, names)
+    middle, splits = _middle(low, high), (src > 0) & (dst > 0) & (high - low > 1)
 
     def part(*values: Column) -> Column:
-        names = ("depth", "_low", "_high", "src_rows", "dst_rows")
-        return F.struct(*[value.alias(name) for name, value in zip(names, values)])
+        return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
 
     def first_half(name: str) -> Column:
         def add(total: Column, hour: Column) -> Column:
             inside = (hour["_unit"] >= low) & (hour["_unit"] < middle)
             return total + F.when(inside, hour[name]).otherwise(0)
 
-        return F.aggregate("_hours", F.lit(0).cast("long"), add)
+        return F.when(splits, F.aggregate("_hours", F.lit(0).cast("long"), add))
 
-    depth, middle, first_src, first_dst = F.col("depth"), _middle(low, high), F.col("_s"), F.col("_d")
-    splits = (src > 0) & (dst > 0) & (high - low > 1)
-    firsts = {"_s": F.when(splits, first_half("src_rows")), "_d": F.when(splits, first_half("dst_rows"))}
+    first_src, first_dst = F.col("_first_src"), F.col("_first_dst")
     halves = F.array(
         part(depth + 1, low, middle, first_src, first_dst),
         part(depth + 1, middle, high, src - first_src, dst - first_dst),
     )
     parts = F.when(splits, halves).otherwise(F.array(part(depth, low, high, src, dst)))
-    for _ in range(_most_halvings(chunk_days, HOUR)):
-        ranges = ranges.withColumns(firsts).select("dataset", "_hours", F.inline(parts)).where(src != dst)
-    return ranges.select("dataset", *_bounds(HOUR), "depth", src, dst)
+    firsts = {"_first_src": first_half("src_rows"), "_first_dst": first_half("dst_rows")}
+    return ranges.withColumns(firsts).select("dataset", "_hours", F.inline(parts)).where(src != dst)

@@ -9,8 +9,8 @@ from windlass.frames import zero_if_null
 from windlass.operators.intervals import condense_by_coverage, count_in_windows
 from windlass.operators.pieces import PieceIndex, day_pieces, join_pieces, overlay_pieces
 from windlass.operators.reconcile import both_sides, trade_presence
-from windlass.operators.transitions import KEY, is_done
-from windlass.schemas import ARRIVAL, TIME
+from windlass.operators.transitions import FAILED, KEY, PENDING, is_done
+from windlass.schemas import ARRIVAL, BOUNDS, TIME
 from windlass.storage import materialize
 
 
@@ -89,6 +89,16 @@ def missed_rows(rows: DataFrame, finished: PieceIndex) -> DataFrame:
     return finished.join(rows, where=F.col(ARRIVAL) > F.col("last_read_at"))
 
 
+def failed_pieces(entries: DataFrame) -> DataFrame:
+    """Disjoint day pieces of the time that FAILED windows hold, and no others but PENDING ones."""
+    status = F.col("status")
+    windows = entries.where(status != PENDING).select(
+        "dataset", *BOUNDS, (status != FAILED).alias("_keeps_rows")
+    )
+    pieces = overlay_pieces(windows, "_keeps_rows")
+    return pieces.where(~F.col("_keeps_rows")).drop("_keeps_rows", "window_count")
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 

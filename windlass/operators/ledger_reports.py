@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.functions.error_text import error_signature
-from windlass.functions.times import SECOND, as_instant, clock_micros, floor_div
+from windlass.functions.times import MINUTE, SECOND, as_instant, clock_micros, floor_div
 from windlass.functions.window_text import window_fingerprint
 from windlass.operators.intervals import count_in_windows, uncovered_ranges
 from windlass.operators.pieces import day_pieces, is_forward, join_pieces
@@ -133,6 +133,37 @@ def load_throughput(entries: DataFrame) -> DataFrame:
     )
 
 
+def peak_source_load(entries: DataFrame, specs: DataFrame) -> DataFrame:
+    """For each source database, the most windows that were ever being read from it at once.
+
+    Held against the database's session limit, this says how many workers it can bear. A job reads
+    from the database of its newest specification. A load that ends as another starts is not
+    counted with it.
+    """
+    databases = latest_rows(specs.select(*JOB_KEY, "spec_id", "jdbc_url"), JOB_KEY, ["spec_id"])
+    ended = F.col("status").isin(DONE, FAILED) & (F.col("finished_at") > F.col("started_at"))
+    loads = entries.where(ended).select(*JOB_KEY, "started_at", "finished_at")
+    at, step = F.col("_at"), F.col("_step")
+    edges = F.array(
+        F.struct(F.unix_micros("started_at").alias("_at"), F.lit(1).alias("_step")),
+        F.struct(F.unix_micros("finished_at").alias("_at"), F.lit(-1).alias("_step")),
+    )
+    steps = (
+        lookup_join(loads, databases.dropna(subset="jdbc_url"), JOB_KEY)
+        .select("jdbc_url", F.inline(edges))
+        .groupBy("jdbc_url", at)
+        .agg(F.sum(step).alias("_step"), F.count_if(step > 0).alias("_starts"))
+    )
+    running = {"_before": ("sum", step)}
+    timeline = with_preceding(steps, ["jdbc_url"], [at], floor_div(at, MINUTE), running)
+    peak = F.max(F.struct((F.col("_before") + step).alias("loads"), (-at).alias("earliness")))
+    return timeline.groupBy("jdbc_url").agg(
+        F.sum("_starts").alias("load_count"),
+        peak["loads"].alias("peak_loads"),
+        F.timestamp_micros(-peak["earliness"]).alias("first_peak_at"),
+    )
+
+
 def fingerprint_drift(entries: DataFrame, specs: DataFrame) -> DataFrame:
     """Whether each finished window was extracted with the settings that its job has now."""
     settings = specs.select(*JOB_KEY, "spec_id", spec_settings().alias("_settings"))

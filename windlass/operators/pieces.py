@@ -51,6 +51,11 @@ def day_pieces(windows: DataFrame) -> DataFrame:
     )
 
 
+def piece_date() -> Column:
+    """The row's ``_day`` as a date."""
+    return F.date_from_unix_date(F.col("_day").cast("int"))
+
+
 def disjoint_pieces(windows: DataFrame, keys: Sequence[str] = DATASET) -> DataFrame:
     """Day pieces that cover the same time as the windows of their key, but never overlap."""
     place = [*keys, "_day"]
@@ -102,7 +107,8 @@ class PieceIndex:
     def __init__(self, pieces: DataFrame, keys: Sequence[str] = DATASET) -> None:
         self._place = [*keys, "_slot"]
         self._divisions: list[DataFrame] = []
-        filed = pieces.withColumns({"_slot": F.col("_day") * DAY, "_width": F.lit(DAY)}).drop("_day")
+        whole_days = {"_slot": F.col("_day") * DAY, "_width": F.lit(DAY)}
+        filed = pieces.withColumns(whole_days).drop("_day")
         is_partial = F.col("_until") - F.col("_from") < F.col("_width")
         is_crowded = F.col("_partial") > MOST_PARTIAL_PIECES
         widths = iter(_FINER_WIDTHS)
@@ -121,7 +127,11 @@ class PieceIndex:
         self._bytes = size or 0
 
     def join(
-        self, rows: DataFrame, time: str = TIME, how: JoinType = "inner", where: Column | None = None
+        self,
+        rows: DataFrame,
+        time: str = TIME,
+        how: JoinType = "inner",
+        where: Column | None = None,
     ) -> DataFrame:
         """Join rows to the pieces that hold them and that satisfy ``where``."""
         micros = F.unix_micros(named(time))

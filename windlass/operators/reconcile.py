@@ -10,14 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from windlass.frames import zero_if_null
-from windlass.functions.times import MINUTE, utc_day
+from windlass.frames import named, zero_if_null
+from windlass.functions.times import MINUTE, utc_day, window_first_day
 from windlass.functions.window_text import COUNT_MISMATCH, window_error
 from windlass.operators.skew import lookup_join
 from windlass.operators.totals import window_start
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid_span, with_grid
-from windlass.schemas import BOUNDS, SUM_TYPE, TIME, TRADE_KEY
+from windlass.schemas import BOUNDS, DELIVERY_KEY, SUM_TYPE, TIME, TRADE_KEY
 from windlass.storage import materialize
 from windlass.timerange import TimeRange
 
@@ -106,6 +107,74 @@ def reconcile_values(source: DataFrame, destination: DataFrame) -> DataFrame:
     return days.withColumn("verdict", verdict).drop("_differs")
 
 
+def reconcile_windows(
+    source: DataFrame, destination: DataFrame, span: TimeRange, chunk_days: int = DEFAULT_CHUNK_DAYS
+) -> DataFrame:
+    """Both counts, and whether the content is ``equal``, for all windows of each dataset."""
+    inside, place = grid_span(span).holds(TIME), ["dataset", "range_start"]
+    start = window_first_day("trade_date", chunk_days).cast("timestamp_ntz")
+    compared = materialize(
+        reconcile_values(source.where(inside), destination.where(inside))
+        .groupBy("dataset", start.alias("range_start"))
+        .agg(
+            F.sum("src_rows").alias("src_rows"),
+            F.sum("dst_rows").alias("dst_rows"),
+            F.bool_and(F.col("verdict") == "equal").alias("equal"),
+        ),
+        "compared",
+    )
+    windows = with_grid(compared.select("dataset").distinct(), span, chunk_days).drop("window_no")
+    filled = windows.join(compared, place, "left").fillna({"equal": True})
+    return zero_if_null(filled, "src_rows", "dst_rows")
+
+
+def _only_value(value: Column, side: Column) -> Column:
+    """An aggregate: the value that all rows of one side agree on, or null."""
+    own = F.when(side, value)
+    return F.when(F.min(own) == F.max(own), F.min(own))
+
+
+def altered_columns(source: DataFrame, destination: DataFrame) -> DataFrame:
+    """Per dataset and column, how often a delivery arrived with another value than it was sent.
+
+    This covers the columns that loads only pass through, which no count or sum would notice. A
+    delivery is compared where each side has a single value. Only 64-bit digests are shuffled.
+    """
+    shared = [field for field in source.schema if field.name in destination.columns]
+    fields = [field for field in shared if field.name not in DELIVERY_KEY]
+    from_source = F.col("in_source")
+
+    def digest(field: T.StructField) -> Column:
+        value = named(field.name)
+        # A hash skips nulls, so nested values go in as text, in which their nulls have a place.
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        return F.xxhash64(F.to_json(value) if nested else value, value.isNull()).alias(field.name)
+
+    def differs(name: str) -> Column:
+        sent, arrived = (_only_value(named(name), side) for side in (from_source, ~from_source))
+        return (sent != arrived).alias(name)
+
+    def summary(name: str) -> Column:
+        altered_at = F.when(named(name), F.col(TIME))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(named(name)).alias("compared"),
+            F.count_if(named(name)).alias("altered"),
+            F.min(altered_at).alias("first_altered_at"),
+            F.max(altered_at).alias("last_altered_at"),
+        )
+
+    return (
+        both_sides(source, destination, [field.name for field in shared])
+        .select(*DELIVERY_KEY, from_source, *map(digest, fields))
+        .groupBy(*DELIVERY_KEY)
+        .agg(*[differs(field.name) for field in fields])
+        .groupBy("dataset")
+        .agg(F.array(*[summary(field.name) for field in fields]).alias("columns"))
+        .select("dataset", F.inline("columns"))
+    )
+
+
 def _compare_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     src, dst = F.col("src_rows"), F.col("dst_rows")
     return (
@@ -175,17 +244,13 @@ def time_zone_shifts(source: DataFrame, destination: DataFrame) -> DataFrame:
 
     Only trades with a single time on each side are compared.
     """
-
-    def only_time(side: Column) -> Column:
-        micros = F.when(side, F.unix_micros(TIME))
-        return F.when(F.min(micros) == F.max(micros), F.min(micros))
-
     from_source, shift, trades = F.col("in_source"), F.col("shift"), F.col("count")
+    sent, stored = (_only_value(F.unix_micros(TIME), side) for side in (from_source, ~from_source))
     common = F.min(F.struct((-trades).alias("trades"), shift))
     return (
         both_sides(source, destination, [*TRADE_KEY, TIME])
         .groupBy(*TRADE_KEY)
-        .agg((only_time(~from_source) - only_time(from_source)).alias("shift"))
+        .agg((stored - sent).alias("shift"))
         .where(shift.isNotNull())
         .groupBy("dataset", shift)
         .count()

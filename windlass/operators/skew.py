@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windlass.frames import named
+from windlass.functions.times import floor_div
 from windlass.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -18,6 +19,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # this can be hot, whatever the size of the data.
 _HOT_KEY_PARTS = 1000
 
+# Rows are numbered in runs of this many from one file, which bounds each task's share of a group.
+_ROWS_PER_RUN = 2**16
+
 _FIELD_BYTES = 16
 _FIXED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -26,8 +30,9 @@ Fold = Literal["sum", "min", "max"]
 
 def _width(field: T.StructField) -> Column:
     value = named(field.name)
-    text = value if isinstance(field.dataType, (T.StringType, T.BinaryType)) else value.cast("string")
-    return F.coalesce(F.octet_length(text), F.lit(0))
+    if not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        value = value.cast("string")
+    return F.coalesce(F.octet_length(value), F.lit(0))
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -91,7 +96,7 @@ def _salt_hot_keys(
     def with_slices(frame: DataFrame) -> DataFrame:
         return frame.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
-    # The salt is fixed per input partition, so a task that is run again sends its rows the same way.
+    # The salt is fixed per input partition, so a retried task sends its rows the same way.
     slices = F.coalesce("_slices", F.lit(1))
     salted = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices)
     repeated = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -140,3 +145,9 @@ def with_preceding(
         .withColumns({name: combined(name, *fold) for name, fold in folds.items()})
         .drop("_block", *[f"_carried_{name}" for name in folds])
     )
+
+
+def number_stored_rows(addressed: DataFrame, key: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 in ``_position``, by their ``_file`` and ``_row``."""
+    run = F.struct("_file", floor_div(F.col("_row"), _ROWS_PER_RUN).alias("run"))
+    return with_preceding(addressed, [key], ["_row"], run, {"_position": ("sum", F.lit(1))})

@@ -126,3 +126,32 @@ def window_query_texts(specs: DataFrame) -> DataFrame:
     start, end = bound_text("range_start", "Z"), bound_text("range_end", "Z")
     text = fill_template(F.col("_format"), start, end)
     return planned_windows(formats).withColumn("query_text", text).drop("_format")
+
+
+def shared_target_days(specs: DataFrame) -> DataFrame:
+    """The current, runnable specifications that load days of a table that another job loads too.
+
+    On ``shared_days`` an append doubles rows. ``erasure_days`` are those among them on which jobs
+    load different datasets and one overwrites, so that the last to run wipes out the others. Jobs
+    are counted per table and day, and never paired with each other.
+    """
+    current = with_runnable(validate_job_specs(specs)).where(
+        F.col("runnable") & ~F.col("superseded") & F.col("target_table").isNotNull()
+    )
+    overwrites = ~F.col("write_mode").eqNullSafe(APPEND)
+    day, place = F.col("range_start").cast("date"), ["target_table", "day"]
+    days = monthly_chunk_windows(current, 1).select(
+        "spec_id", "dataset", "target_table", day.alias("day"), overwrites.alias("overwrites")
+    )
+    erases = F.bool_or("overwrites") & (F.min("dataset") != F.max("dataset"))
+    shared = days.groupBy(*place).agg(F.count("*").alias("jobs"), erases.alias("erases"))
+    return (
+        days.join(shared.where(F.col("jobs") > 1), place)
+        .groupBy("spec_id", "target_table")
+        .agg(
+            F.count("*").alias("shared_days"),
+            F.count_if("erases").alias("erasure_days"),
+            F.min("day").alias("first_shared_day"),
+            F.max("jobs").alias("most_jobs"),
+        )
+    )

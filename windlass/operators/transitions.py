@@ -70,7 +70,8 @@ def _call(*fields: str) -> Column:
 
 
 def _of_call(entries: DataFrame, **changes: Column) -> DataFrame:
-    return _changed(entries, call_id=F.col("_call.call_id"), worker=F.col("_call.worker"), **changes)
+    call = F.col("_call")
+    return _changed(entries, call_id=call["call_id"], worker=call["worker"], **changes)
 
 
 def pending_windows(
@@ -124,11 +125,13 @@ def mark_failed(entries: DataFrame, calls: DataFrame) -> DataFrame:
 def settle(claimed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Finish claimed entries now: FAILED where an outcome has ``error_text``, else DONE.
 
-    ``outcomes`` has one row per window, with ``src_rows`` and ``dst_rows``.
+    ``outcomes`` has one row per window, with ``src_rows`` and ``dst_rows``. If all entries belong
+    to one job, the bounds are enough to name a window.
     """
     succeeded = F.col("error_text").isNull()
+    key = [name for name in KEY if name in outcomes.columns]
     return _changed(
-        claimed.join(outcomes.select(*KEY, "src_rows", "dst_rows", "error_text"), KEY),
+        claimed.join(outcomes.select(*key, "src_rows", "dst_rows", "error_text"), key),
         status=F.when(succeeded, DONE).otherwise(FAILED),
         src_row_count=F.when(succeeded, F.col("src_rows")).otherwise(F.col("src_row_count")),
         dst_row_count=F.when(succeeded, F.col("dst_rows")).otherwise(F.col("dst_row_count")),
@@ -138,7 +141,7 @@ def settle(claimed: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def release_stuck(entries: DataFrame, as_of: datetime, max_age: timedelta) -> DataFrame:
-    """Fail the claims that are older than ``max_age``, or of unknown age, so they can be retried."""
+    """Fail the claims older than ``max_age``, or of unknown age, so that they are retried."""
     fresh = F.col("started_at") >= instant_literal(as_of - max_age)
     return _changed(
         entries.where((F.col("status") == RUNNING) & ~fresh.eqNullSafe(True)),
@@ -250,7 +253,8 @@ def attempt_history(entries: DataFrame, calls: DataFrame) -> DataFrame:
         )
     )
     block = floor_div(F.col("call_id"), _CALLS_PER_BLOCK)
-    return with_preceding(attempts, KEY, ["call_id"], block, {"_earlier": ("sum", F.lit(1))}).select(
+    numbered = with_preceding(attempts, KEY, ["call_id"], block, {"_earlier": ("sum", F.lit(1))})
+    return numbered.select(
         "call_id",
         *KEY,
         "worker",

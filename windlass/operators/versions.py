@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,25 +15,40 @@ from windlass.schemas import TRADE_KEY
 TRADE_RECENCY = ("dispatcher_time", "trade_timestamp", "price", "volume")
 
 
+def _is_sortable(field: T.StructField) -> bool:
+    kind = field.dataType.simpleString()
+    return "map<" not in kind and "variant" not in kind
+
+
+def greatest_row(
+    schema: T.StructType, keys: Sequence[str], order: Sequence[str], where: Column | None = None
+) -> Column:
+    """An aggregate: a struct of all but the ``keys`` of the greatest row by ``order``.
+
+    Nulls are lowest. Only rows that satisfy ``where`` take part, and without any it is null.
+    """
+    rest = [field for field in schema if field.name not in (*keys, *order)]
+    row = F.struct(*map(named, order), *[named(field.name) for field in rest])
+    where = F.lit(True) if where is None else where
+    if all(map(_is_sortable, rest)):
+        # The row is its own rank, so it crosses the shuffle once and ties always end the same way.
+        return F.max(F.when(where, row))
+    return F.max_by(row, F.when(where, F.struct(*map(named, order))))
+
+
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, its greatest row by ``order``, nulls lowest.
 
     This is an aggregation, not a ranking, so a much repeated key shrinks before the shuffle.
     """
-    others = F.struct(*[named(name) for name in frame.columns if name not in keys])
-    rank = F.struct(*map(named, order))
-    latest = frame.groupBy(*keys).agg(F.max_by(others, rank).alias("_latest"))
+    latest = frame.groupBy(*keys).agg(greatest_row(frame.schema, keys, order).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*map(named, frame.columns))
 
 
 def trade_order(schema: T.StructType) -> list[str]:
-    """The recency columns, then the other sortable ones, so that ties always end the same way."""
-    rest = [
-        field.name
-        for field in schema
-        if field.name not in (*TRADE_KEY, *TRADE_RECENCY) and "map<" not in field.simpleString()
-    ]
-    return [*TRADE_RECENCY, *rest]
+    """The recency columns, then the other sortable ones."""
+    sortable = [field.name for field in schema if _is_sortable(field)]
+    return [*TRADE_RECENCY, *[name for name in sortable if name not in TRADE_KEY + TRADE_RECENCY]]
 
 
 def latest_trades(trades: DataFrame) -> DataFrame:

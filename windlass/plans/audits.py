@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlass.operators import halving, ledger_audits, profiles, reconcile
 from windlass.plans.migration import MIGRATION_RANGE, Migration
+from windlass.timerange import TimeRange
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -14,9 +15,11 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return migration.normalized_trades(), migration.read("lake_trades")
 
 
-def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_profile(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Each source dataset's size, span and repeats, and the rows that no window would pick up."""
-    return profiles.source_profile(Migration(spark, data_dir).read("trades"), MIGRATION_RANGE)
+    return profiles.source_profile(Migration(spark, data_dir).read("trades"), span)
 
 
 def precision_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +27,11 @@ def precision_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.precision_loss(Migration(spark, data_dir).read("trades"))
 
 
-def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_counts(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Source and destination counts for every dataset and window."""
-    return reconcile.reconcile_counts(*_sides(spark, data_dir), MIGRATION_RANGE)
+    return reconcile.reconcile_counts(*_sides(spark, data_dir), span)
 
 
 def reconcile_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +44,23 @@ def row_level_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.row_level_diff(*_sides(spark, data_dir))
 
 
-def sampled_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def altered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns reached the destination with other values, text and nested ones included."""
+    return reconcile.altered_columns(*_sides(spark, data_dir))
+
+
+def sampled_spot_check(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """The values of a repeatable sample of five trades from every dataset and window."""
-    return reconcile.spot_check(*_sides(spark, data_dir), MIGRATION_RANGE)
+    return reconcile.spot_check(*_sides(spark, data_dir), span)
 
 
-def mismatch_bisection(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_bisection(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """The short ranges to which each count mismatch narrows down."""
-    return halving.bisect_mismatches(*_sides(spark, data_dir), MIGRATION_RANGE)
+    return halving.bisect_mismatches(*_sides(spark, data_dir), span)
 
 
 def time_zone_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +74,12 @@ def destination_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.destination_gaps(migration.read("lake_trades"), migration.read("trades"))
 
 
-def daily_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_count_anomalies(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Destination days with far more or fewer rows than usual, found without the source."""
     destination = Migration(spark, data_dir).read("lake_trades")
-    return profiles.daily_count_anomalies(destination, MIGRATION_RANGE)
+    return profiles.daily_count_anomalies(destination, span)
 
 
 def target_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,25 @@ FROM (SELECT *, {_only_in("trades", "lake_trades")} AS missing_trades,
       FROM (SELECT dataset, count(*) AS source_rows, count(*) FILTER (NOT done) AS uncovered_rows
             FROM (SELECT dataset, {_IN_DONE} AS done FROM trades t) GROUP BY dataset) d)
 """
+
+ALTERED_COLUMNS_SQL = f"""
+WITH cells AS (
+    SELECT dataset, trade_id, trade_timestamp, dispatcher_time, in_source,
+           unnest(['symbol', 'side', 'price', 'volume', 'flags', 'route', 'note']) AS column_name,
+           unnest([to_json([symbol]), to_json([side]), to_json([price::VARCHAR]),
+                   to_json([volume::VARCHAR]), to_json([flags]), to_json([route]),
+                   to_json([note])])::VARCHAR AS value
+    FROM (SELECT *, true AS in_source FROM {NORMALIZED}
+          UNION ALL SELECT *, false FROM lake_trades)),
+deliveries AS (
+    SELECT dataset, column_name, trade_timestamp,
+           count(DISTINCT value) FILTER (in_source) = 1
+               AND count(DISTINCT value) FILTER (NOT in_source) = 1 AS is_compared,
+           is_compared AND count(DISTINCT value) = 2 AS is_altered
+    FROM cells GROUP BY dataset, trade_id, trade_timestamp, dispatcher_time, column_name)
+SELECT dataset, column_name, count(*) FILTER (is_compared) AS compared,
+       count(*) FILTER (is_altered) AS altered,
+       min(trade_timestamp) FILTER (is_altered) AS first_altered_at,
+       max(trade_timestamp) FILTER (is_altered) AS last_altered_at
+FROM deliveries GROUP BY ALL
+"""

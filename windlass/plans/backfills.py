@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlass.functions.times import instant_literal
-from windlass.jobs import imports
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.catch_up import arrived_before, catch_up
 from windlass.jobs.errors import BackfillError
@@ -22,11 +21,11 @@ from windlass.operators.normalize import TradeColumns
 from windlass.operators.totals import window_start, with_window_totals
 from windlass.operators.transitions import RUNNING, is_done
 from windlass.operators.versions import latest_trades
-from windlass.plans.migration import Migration
+from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, BOUNDS, TIME, TRADE_KEY, WINDOW_KEY
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.tables import ParquetTable
-from windlass.sources.base import Source
+from windlass.sources.exports import CsvExport, PointExport, TextExport
 from windlass.sources.files import FileSource, FrameSource
 from windlass.timerange import TimeRange
 
@@ -72,29 +71,35 @@ def _run_until_failure(job: Backfill) -> DataFrame:
     return job.entries()
 
 
-def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE) -> DataFrame:
     """Copy all trades into a day-partitioned table, and show that every window arrived whole."""
-    job = Migration(spark, data_dir).trades_backfill()
+    job = Migration(spark, data_dir, span).trades_backfill()
     return _run_and_sum(job, ("price_sum", "price"), ("volume_sum", "volume"))
 
 
-def backfill_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_stop_on_error(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """A strict backfill: the first window with a number that does not fit ends it, unwritten."""
-    job = Migration(spark, data_dir).trades_backfill(lenient=False)
+    job = Migration(spark, data_dir, span).trades_backfill(lenient=False)
     windows = job.windows().join(_run_until_failure(job), list(WINDOW_KEY), "left")
     return with_table_totals(job, windows.select(*OUTCOME, "last_error"), "rows_in_table")
 
 
-def backfill_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_count_mismatch(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Reload over the existing destination, stopping at the first window whose counts differ."""
-    migration = Migration(spark, data_dir)
+    migration = Migration(spark, data_dir, span)
     job = migration.trades_backfill(target=migration.lake_copy())
     return _run_until_failure(job).select(*OUTCOME, "last_error")
 
 
-def backfill_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_unvalidated(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Reload over the existing destination without validation; both counts are still recorded."""
-    migration = Migration(spark, data_dir)
+    migration = Migration(spark, data_dir, span)
     job = migration.trades_backfill(target=migration.lake_copy(), validate_counts=False)
     totals = with_table_totals(job, job.run(), "rows_in_table", [("volume_sum", "volume")])
     return totals.select(*OUTCOME, "volume_sum")
@@ -130,18 +135,22 @@ def backfill_long_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_and_sum(job, ("price_sum", columns.price), ("volume_sum", columns.volume))
 
 
-def window_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_transform(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Backfill with a function applied to each window alone: keep each trade's latest version."""
-    job = Migration(spark, data_dir).trades_backfill(transform=latest_trades)
+    job = Migration(spark, data_dir, span).trades_backfill(transform=latest_trades)
     job.run()
     return job.target.read().select(
         window_start().alias("range_start"), *TRADE_KEY, TIME, ARRIVAL, "price", "volume"
     )
 
 
-def backfill_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_hourly_bars(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Backfill hourly price bars per symbol instead of the trades themselves."""
-    migration = Migration(spark, data_dir)
+    migration = Migration(spark, data_dir, span)
     job = migration.trades_backfill(
         target=migration.new_table("bar_start"), transform=price_bars, transform_whole_batch=True
     )
@@ -149,31 +158,27 @@ def backfill_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.target.read()
 
 
-def _imported(
-    migration: Migration,
-    name: str,
-    load: Callable[[DataFrame, imports.JobFor, str], DataFrame],
-    origin: str,
-) -> DataFrame:
-    table = migration.new_table()
-
-    def job_for(source: Source) -> Backfill:
-        return migration.trades_backfill(source=source, target=table)
-
-    load(migration.read(name), job_for, migration.scratch("quarantine"))
-    return table.read().select(origin, "dataset", "symbol", TIME, "price", "volume")
+def _imported(migration: Migration, export: type[TextExport], lines: str) -> DataFrame:
+    source = export(migration.spark, migration.read(lines), migration.scratch("quarantine"))
+    job = migration.trades_backfill(source=source)
+    job.run()
+    return job.target.read()
 
 
-def backfill_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_csv_files(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Backfill from CSV exports with differing headers, setting unusable files and lines aside."""
-    migration = Migration(spark, data_dir)
-    return _imported(migration, "csv_lines", imports.backfill_csv_lines, "file_name")
+    rows = _imported(Migration(spark, data_dir, span), CsvExport, "csv_lines")
+    return rows.select("file_name", "dataset", "symbol", TIME, "price", "volume")
 
 
-def backfill_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_point_export(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Backfill from a line-protocol export, setting malformed lines aside."""
-    migration = Migration(spark, data_dir)
-    return _imported(migration, "point_lines", imports.backfill_point_lines, "trade_id")
+    rows = _imported(Migration(spark, data_dir, span), PointExport, "point_lines")
+    return rows.select("trade_id", "dataset", "symbol", TIME, "price", "volume")
 
 
 def backfill_concurrent_workers(spark: SparkSession, data_dir: str, workers: int = 3) -> DataFrame:

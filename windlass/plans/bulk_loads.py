@@ -11,12 +11,13 @@ from windlass.operators.specs import APPEND
 from windlass.operators.windows import with_grid
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, BOUNDS, WINDOW_KEY
+from windlass.timerange import TimeRange
 
 
 def _windows_per_dataset(migration: Migration) -> DataFrame:
     """One job for each dataset of the source, over the migration's range."""
     datasets = migration.read("trades").select("dataset").distinct()
-    return with_grid(datasets, MIGRATION_RANGE).withColumns(
+    return with_grid(datasets, migration.span).withColumns(
         {
             "job_id": F.concat(F.lit("migrate-"), "dataset"),
             "fingerprint": window_fingerprint(F.lit(f"origin={migration.path('trades')}")),
@@ -24,9 +25,11 @@ def _windows_per_dataset(migration: Migration) -> DataFrame:
     )
 
 
-def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_append(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Append every dataset to the partly filled destination, refusing windows that hold rows."""
-    migration = Migration(spark, data_dir)
+    migration = Migration(spark, data_dir, span)
     load = BulkLoad(
         source=migration.read("trades"),
         target=migration.lake_copy(),
@@ -43,9 +46,11 @@ def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_out_of_window_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_out_of_window_guard(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Extract by arrival time, as a mistaken query would: windows with strays fail unwritten."""
-    migration = Migration(spark, data_dir)
+    migration = Migration(spark, data_dir, span)
     load = BulkLoad(
         source=migration.read("trades"),
         target=migration.new_table(),

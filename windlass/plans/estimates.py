@@ -19,10 +19,12 @@ FORECAST_FROM = datetime(2025, 3, 18)
 FORECAST_DAYS = 14
 
 
-def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_trades(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Distinct trades and symbols per day, window and month, from stored daily sketches."""
     migration = Migration(spark, data_dir)
-    rows = migration.read("lake_trades").where(MIGRATION_RANGE.holds(TIME))
+    rows = migration.read("lake_trades").where(span.holds(TIME))
     daily = store(sketches.daily_sketches(rows), migration.scratch("daily-sketches"))
     return sketches.distinct_by_period(daily)
 
@@ -32,9 +34,11 @@ def approx_dispatch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.dispatch_lag(Migration(spark, data_dir).read("trades"))
 
 
-def approx_read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_read_boundaries(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """The times that cut each window into 16 even slices for parallel reads."""
-    return sketches.read_boundaries(Migration(spark, data_dir).read("trades"), MIGRATION_RANGE)
+    return sketches.read_boundaries(Migration(spark, data_dir).read("trades"), span)
 
 
 def approx_missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlass.jobs import repair
+from windlass.jobs import ledger_upkeep
 from windlass.operators import ledger_reports, transitions
 from windlass.operators.intervals import count_in_windows
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import LEDGER
+from windlass.timerange import TimeRange
 
 LEDGER_AS_OF = datetime(2025, 4, 10)
 
@@ -77,20 +78,35 @@ def release_stuck_windows(
 def reopen_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set finished windows back to pending where a recorded count no longer holds."""
     migration = Migration(spark, data_dir)
-    return repair.reopen_changed_windows(
+    return ledger_upkeep.reopen_changed_windows(
         migration.ledger_copy(), migration.read("trades"), migration.read("lake_trades")
     )
 
 
+def adopt_loaded_windows(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
+    """A new ledger for the destination as it stands: DONE where it equals the source."""
+    migration = Migration(spark, data_dir)
+    source, destination = migration.normalized_trades(), migration.read("lake_trades")
+    ledger = migration.new_ledger()
+    entries = ledger_upkeep.adopt_loaded_windows(
+        ledger, source, destination, span, job_id="adopted", as_of=LEDGER_AS_OF
+    )
+    return entries.drop("fingerprint", "last_error")
+
+
 def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each job has come, and where a restart would begin."""
     return ledger_reports.job_progress(_entries(spark, data_dir))
 
 
-def ledger_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_coverage_gaps(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """The stretches of the migration that no finished window covers, and the rows waiting there."""
     trades = Migration(spark, data_dir).read("trades")
-    return ledger_reports.coverage_gaps(_entries(spark, data_dir), trades, MIGRATION_RANGE)
+    return ledger_reports.coverage_gaps(_entries(spark, data_dir), trades, span)
 
 
 def ledger_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +124,12 @@ def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.load_throughput(_entries(spark, data_dir))
 
 
+def peak_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most windows that were read from each source database at once, and when."""
+    specs = Migration(spark, data_dir).read("job_specs")
+    return ledger_reports.peak_source_load(_entries(spark, data_dir), specs)
+
+
 def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each finished window was extracted with the settings that its job has now."""
     specs = Migration(spark, data_dir).read("job_specs")

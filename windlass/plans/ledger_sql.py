@@ -2,12 +2,16 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from windlass.plans.audits_sql import VERSION_COUNTS
 from windlass.plans.common_sql import (
     FINGERPRINT,
+    GRID,
+    IN_RANGE,
     KEY,
     RANGE_END,
     RANGE_START,
     STEPPED_CALLS,
+    WINDOW_START,
     rows_held,
 )
 
@@ -159,3 +163,35 @@ LEFT JOIN (FROM job_specs QUALIFY spec_id = max(spec_id) OVER (PARTITION BY job_
     USING (job_id, dataset)
 WHERE status = 'DONE'
 """
+
+ADOPT_LOADED_WINDOWS_SQL = f"""
+WITH compared AS (
+    SELECT dataset, {WINDOW_START} AS range_start, sum(src) AS n, bool_and(src = dst) AS equal
+    FROM {VERSION_COUNTS} WHERE {IN_RANGE} GROUP BY 1, 2)
+SELECT 'adopted' AS job_id, dataset, range_start, range_end,
+       if(equal IS NOT false, 'DONE', 'PENDING') AS status,
+       if(status = 'DONE', TIMESTAMPTZ '2025-04-10 00:00:00Z', NULL) AS started_at,
+       started_at AS finished_at,
+       if(status = 'DONE', coalesce(n, 0), NULL)::BIGINT AS src_row_count,
+       src_row_count AS dst_row_count
+FROM (FROM (SELECT DISTINCT dataset FROM compared), {GRID})
+LEFT JOIN compared USING (dataset, range_start)
+"""
+
+PEAK_SOURCE_LOAD_SQL = """
+WITH loads AS (
+    SELECT jdbc_url, started_at, finished_at
+    FROM load_ledger JOIN (
+        FROM job_specs
+        QUALIFY spec_id = max(spec_id) OVER (PARTITION BY job_id, dataset)) USING (job_id, dataset)
+    WHERE status IN ('DONE', 'FAILED') AND finished_at > started_at AND jdbc_url IS NOT NULL),
+starts AS (
+    SELECT jdbc_url, started_at,
+           (SELECT count(*) FROM loads other
+            WHERE other.jdbc_url = loads.jdbc_url AND other.started_at <= loads.started_at
+              AND other.finished_at > loads.started_at) AS running
+    FROM loads)
+SELECT jdbc_url, count(*) AS load_count, max(running) AS peak_loads,
+       first(started_at ORDER BY running DESC, started_at) AS first_peak_at
+FROM starts GROUP BY jdbc_url
+"""

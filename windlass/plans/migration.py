@@ -36,10 +36,11 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Migration:
-    """A folder that holds each table as ``NAME.parquet``, be that one file or many."""
+    """A folder that holds each table as ``NAME.parquet``, and the ``span`` that is migrated."""
 
     spark: SparkSession
     data_dir: str
+    span: TimeRange = MIGRATION_RANGE
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -86,7 +87,7 @@ class Migration:
         settings = {
             "job_id": "migrate",
             "dataset": "trades",
-            "span": MIGRATION_RANGE,
+            "span": self.span,
             "source": FileSource(self.spark, self.path("trades"), schemas.SOURCE_TRADES),
             "target": self.new_table(),
             "ledger": self.new_ledger(),

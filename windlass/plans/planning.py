@@ -9,16 +9,13 @@ from windlass.operators.intervals import count_in_windows
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import BOUNDS, JOB_KEY, WINDOW_KEY
 from windlass.storage import store
+from windlass.timerange import TimeRange
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Migration(spark, data_dir).read("job_specs")
 
 
-def _budget(trades: DataFrame) -> int:
-    return sizing.row_budget(trades, MIGRATION_RANGE)
-
-
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specification's parsed range, and why it is refused if it is."""
     checked = specs.validate_ranges(_specs(spark, data_dir))
@@ -31,6 +28,11 @@ def validate_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("spec_id", "faults", "superseded")
 
 
+def shared_target_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that would load the same days of one table, and so double or erase rows."""
+    return specs.shared_target_days(_specs(spark, data_dir))
+
+
 def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specification's range as calendar months."""
     ranges = specs.parse_ranges(_specs(spark, data_dir))
@@ -79,21 +81,28 @@ def pending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.select("spec_id", *WINDOW_KEY, "prior_status")
 
 
-def chunk_days_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_days_advice(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Each dataset's longest chunk length that keeps its windows within the row budget."""
     trades = Migration(spark, data_dir).read("trades")
-    return sizing.chunk_days_advice(trades, MIGRATION_RANGE, _budget(trades))
+    return sizing.chunk_days_advice(trades, span, sizing.row_budget(trades, span))
 
 
-def adaptive_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaptive_window_split(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Each dataset's windows, with the heavy ones halved until they fit the row budget."""
     trades = Migration(spark, data_dir).read("trades")
-    return halving.split_to_budget(trades, MIGRATION_RANGE, _budget(trades))
+    return halving.split_to_budget(trades, span, sizing.row_budget(trades, span))
 
 
-def pack_windows_into_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_windows_into_batches(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Each job's waiting windows, grouped into batches that respect the row budget."""
     migration = Migration(spark, data_dir)
     trades = migration.read("trades")
     waiting = migration.read("load_ledger").where(transitions.is_waiting()).select(*WINDOW_KEY)
-    return sizing.pack_windows(count_in_windows(waiting, trades, "source_rows"), _budget(trades))
+    counted = count_in_windows(waiting, trades, "source_rows")
+    return sizing.pack_windows(counted, sizing.row_budget(trades, span))

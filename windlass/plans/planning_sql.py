@@ -139,3 +139,21 @@ SELECT {KEY}, source_rows, batch_no,
        max(filled) OVER (PARTITION BY job_id, dataset, batch_no) AS batch_rows
 FROM packed
 """
+
+SHARED_TARGET_DAYS_SQL = f"""
+WITH loaded AS (
+    SELECT spec_id, dataset, target_table, write_mode IS DISTINCT FROM 'append' AS overwrites,
+           unnest(range(date_trunc('month', spec_start)::TIMESTAMP, spec_end, INTERVAL 1 DAY)) AS d
+    FROM (FROM {PARSED_SPECS} QUALIFY spec_id = max(spec_id) OVER (PARTITION BY job_id, dataset))
+    WHERE job_id <> '' AND dataset <> '' AND window_mode = 'monthly_chunks' AND days > 0
+      AND coalesce(write_mode, 'append') IN ('append', 'overwrite_partitions')
+      AND spec_start < spec_end),
+met AS (
+    SELECT own.spec_id, target_table, d, count(*) AS jobs,
+           bool_or(other.overwrites) AND count(DISTINCT other.dataset) > 1 AS erases
+    FROM loaded own JOIN loaded other USING (target_table, d)
+    GROUP BY 1, 2, 3 HAVING jobs > 1)
+SELECT spec_id, target_table, count(*) AS shared_days, count(*) FILTER (erases) AS erasure_days,
+       min(d)::DATE AS first_shared_day, max(jobs) AS most_jobs
+FROM met GROUP BY ALL
+"""

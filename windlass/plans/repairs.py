@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windlass.jobs import imports, repair
+from windlass.jobs import imports, layout, repair
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, TIME, TRADE_KEY
+from windlass.timerange import TimeRange
 
 
-def repair_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_destination(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
     """Replace the dataset days that differ from the source, and report on each day."""
     migration = Migration(spark, data_dir)
     source, table = migration.normalized_trades(), migration.lake_copy()
-    return repair.repair_destination(source, table, MIGRATION_RANGE)
+    return repair.repair_destination(source, table, span)
 
 
 def remove_append_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,12 @@ def remove_append_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.remove_append_duplicates(migration.read("trades"), migration.lake_copy())
 
 
+def roll_back_failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the rows that failed loads left behind, and report on each day that had some."""
+    migration = Migration(spark, data_dir)
+    return repair.roll_back_failed_windows(migration.read("load_ledger"), migration.lake_copy())
+
+
 def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected trades into the destination, leaving one row per trade."""
     migration = Migration(spark, data_dir)
@@ -41,4 +50,4 @@ def fill_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def repartition_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the destination from month to day partitions, in few sorted files."""
     migration = Migration(spark, data_dir)
-    return repair.repartition_table(migration.lake_copy("month"), migration.new_table())
+    return layout.repartition_table(migration.lake_copy("month"), migration.new_table())

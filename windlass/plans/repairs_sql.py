@@ -8,6 +8,7 @@ from windlass.plans.common_sql import (
     RANGE_END,
     RANGE_START,
     exact_sum,
+    in_window,
     parsed_time,
     trimmed_number,
 )
@@ -73,3 +74,12 @@ SELECT coalesce({DAY}::VARCHAR, 'unknown') AS partition_day, count(*) AS row_cou
        (count(*) + 999999) // 1000000 AS file_count, {exact_sum("volume")} AS volume_sum
 FROM lake_trades GROUP BY 1
 """
+
+ROLL_BACK_FAILED_WINDOWS_SQL = f"""
+SELECT dataset, {DAY} AS trade_date, count(*) FILTER (goes) AS rows_removed,
+       count(*) FILTER (NOT goes) AS rows_after
+FROM (SELECT *, coalesce((SELECT bool_and(status = 'FAILED') FROM load_ledger w
+                          WHERE status <> 'PENDING' AND {in_window("stored", "w")}), false) AS goes
+      FROM lake_trades stored)
+GROUP BY 1, 2 HAVING rows_removed > 0
+"""

@@ -13,6 +13,7 @@ from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS
 from windlass.operators.transitions import is_waiting
 from windlass.plans.migration import Migration
 from windlass.schemas import ARRIVAL, LAKE_TRADES, TIME, WINDOW_KEY
+from windlass.sinks.quarantine import Quarantine
 from windlass.sources.csv_export import check_headers
 from windlass.timerange import TimeRange
 
@@ -67,10 +68,10 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged rows that convert cleanly, and return the others from the quarantine."""
     migration = Migration(spark, data_dir)
-    quarantine = imports.load_with_quarantine(
-        migration.read("staged_trades"), migration.new_table(), migration.scratch("quarantine")
-    )
-    return quarantine.select("row_id", "dataset", "bad_columns", TIME, ARRIVAL, "price", "volume")
+    staging, table = migration.read("staged_trades"), migration.new_table()
+    quarantine = Quarantine(spark, migration.scratch("quarantine"))
+    bad_rows = imports.load_with_quarantine(staging, table, quarantine)
+    return bad_rows.select("row_id", "dataset", "bad_columns", TIME, ARRIVAL, "price", "volume")
 
 
 def _after_writing(

@@ -53,7 +53,9 @@ class ChangeLog:
         commits = self.commits() if commits is None else commits
         return read_folders(self.spark, self._versioned, list(map(self._folder.child, commits)))
 
-    def read(self, where: Column | None = None, commits: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, commits: Collection[str] | None = None
+    ) -> DataFrame:
         """The current row of every key. ``where`` selects keys, and reaches the scan."""
         return self._newest(where, self.commits() if commits is None else commits).drop(VERSION)
 
@@ -62,14 +64,39 @@ class ChangeLog:
         version = self._next_version()
         return self._publish(rows.withColumn(VERSION, F.lit(version)), version)
 
+    def amend(self, commit: str, rows: DataFrame) -> str:
+        """Put other rows in a commit's place. Commits that were made after it stay newer."""
+        version = _version_of(commit)
+        amended = self._publish(rows.withColumn(VERSION, F.lit(version)), version)
+        self.withdraw(commit)
+        return amended
+
     def withdraw(self, commit: str) -> None:
         """Take a commit out of force. Its files stay, for readers that are still using them."""
         self._folder.write_text(f"{_MARKERS}/{commit}{_RETIRED}")
 
-    def compact(self, at_least: int = 2) -> None:
-        """Fold the commits into one, if there are ``at_least`` that many, to keep reads fast."""
+    def compact(self) -> None:
+        """Fold all commits into one."""
+        self._fold(self.commits())
+
+    def compact_small(self, at_least: int) -> None:
+        """Once there are ``at_least`` that many commits, fold the small ones to keep reads fast.
+
+        A commit that outweighs all smaller ones together is left alone. So the bulk of a table is
+        not rewritten for a trickle of changes, but only when those have grown as large.
+        """
         commits = self.commits()
-        if len(commits) >= at_least:
+        if len(commits) < at_least:
+            return
+        sizes = {commit: self._folder.size(commit) for commit in commits}
+        small = sorted(commits, key=sizes.get)
+        while small and sizes[small[-1]] > sum(sizes[commit] for commit in small[:-1]):
+            small.pop()
+        self._fold(small)
+
+    def _fold(self, commits: Collection[str]) -> None:
+        """Rows keep their versions, so any choice of commits can be folded."""
+        if len(commits) > 1:
             self._publish(self._newest(None, commits), self._next_version())
             for commit in commits:
                 self.withdraw(commit)
@@ -80,10 +107,14 @@ class ChangeLog:
         return rows if len(commits) < 2 else latest_rows(rows, self.keys, self._newest_by)
 
     def _next_version(self) -> int:
-        return 1 + max((int(name.split("-")[0]) for name in self._folder.names(_MARKERS)), default=0)
+        return 1 + max(map(_version_of, self._folder.names(_MARKERS)), default=0)
 
     def _publish(self, rows: DataFrame, version: int) -> str:
         name = f"{version:012d}-{uuid.uuid4().hex}"
         store(rows.to(self._versioned), self._folder.child(name))
         self._folder.write_text(f"{_MARKERS}/{name}")
         return name
+
+
+def _version_of(commit: str) -> int:
+    return int(commit.partition("-")[0])

@@ -49,7 +49,7 @@ class Ledger:
         self._log = ChangeLog(spark, path, LEDGER_CHANGES, WINDOW_KEY)
 
     def read(self, where: Column | None = None, *, provenance: bool = False) -> DataFrame:
-        """The current entries; with ``provenance`` also the call and worker that last changed each."""
+        """The current entries; with ``provenance`` also the last call and worker of each."""
         entries = self._log.read(where)
         return entries if provenance else entries.drop(*_PROVENANCE)
 
@@ -91,9 +91,7 @@ class Ledger:
     def narrow(self, claim: Change, keep: Column) -> Change:
         """Give back the windows of a claim outside ``keep``, as if they had never been claimed."""
         kept = claim.entries.where(keep)
-        commit = self._log.commit(kept.coalesce(1))
-        self._log.withdraw(claim.commit)
-        return Change(commit, kept)
+        return Change(self._log.amend(claim.commit, kept.coalesce(1)), kept)
 
     def settle(self, claim: Change, outcomes: DataFrame) -> Change:
         """Record how the windows of one's own claim ended; see :func:`transitions.settle`."""

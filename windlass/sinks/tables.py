@@ -109,13 +109,19 @@ class PartitionedTable(ABC):
     def read(self) -> DataFrame:
         return self.read_partitions(None)
 
+    def is_empty(self) -> bool:
+        return self.read().isEmpty()
+
     def read_addressed(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Rows with ``_file`` and ``_row``, which tell even exact copies apart. Parquet only."""
-        rows = self.read_partitions(partitions)
-        address = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        """Rows with ``_file`` and ``_row``, which tell exact copies apart, and ``_file_bytes``.
+
+        Only Parquet files can say where a row lies.
+        """
+        rows, zero = self.read_partitions(partitions), F.lit(0).cast("long")
         if rows.isEmpty():
-            address = {"_file": F.lit(""), "_row": F.lit(0).cast("long")}
-        return rows.withColumns(address)
+            return rows.withColumns({"_file": F.lit(""), "_row": zero, "_file_bytes": zero})
+        fields = {"_file": "file_path", "_row": "row_index", "_file_bytes": "file_size"}
+        return rows.withColumns({name: F.col("_metadata")[part] for name, part in fields.items()})
 
     def scan(self, *ranges: TimeRange) -> DataFrame:
         """The rows whose time lies in one of the ranges."""

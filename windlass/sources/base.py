@@ -28,6 +28,10 @@ class Batch:
     def only(self, *windows: TimeRange) -> Batch:
         return Batch(windows, self.chunk_days)
 
+    def halves(self) -> tuple[Batch, Batch]:
+        middle = len(self.windows) // 2
+        return self.only(*self.windows[:middle]), self.only(*self.windows[middle:])
+
 
 class Source(ABC):
     """Rows that can be extracted window by window."""
@@ -49,3 +53,6 @@ class Source(ABC):
     def known_columns(self) -> list[str] | None:
         """The columns that rows will have, if that is known without contacting the source."""
         return None
+
+    def close(self) -> None:
+        """Let go of whatever was kept between the batches of a run. The source stays usable."""

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from windlass.frames import named
 from windlass.functions.conversion import to_instant
 from windlass.operators.normalize import require_columns
+from windlass.schemas import TIME
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import WINDOW, Batch, Source
 from windlass.timerange import TimeRange, in_ranges
@@ -29,7 +30,7 @@ def scan_ranges(frame: DataFrame, time_col: str, *ranges: TimeRange) -> DataFram
 class FrameSource(Source):
     """Any DataFrame. ``origin`` says where it comes from, for the fingerprint."""
 
-    def __init__(self, frame: DataFrame, time_col: str = "trade_timestamp", origin: str = "") -> None:
+    def __init__(self, frame: DataFrame, time_col: str = TIME, origin: str = "") -> None:
         require_columns(frame.columns, [time_col])
         self.frame = frame
         self.time_col = time_col
@@ -58,7 +59,7 @@ class FileSource(FrameSource):
         spark: SparkSession,
         path: str,
         schema: T.StructType | str | None = None,
-        time_col: str = "trade_timestamp",
+        time_col: str = TIME,
         file_format: str = "parquet",
         **options: str,
     ) -> None:

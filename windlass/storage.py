@@ -23,7 +23,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
@@ -38,7 +38,14 @@ class Folder:
         if not self.exists(name):
             return []
         entries = self._files.listStatus(self._hadoop_path(self.child(name)))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One text crosses from the JVM in a single call; a list would take several for each entry.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under ``name``."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.child(name)))
@@ -58,7 +65,8 @@ class Folder:
         """Create a file so that a concurrent reader finds either all of it or nothing."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        self._files.rename(self._hadoop_path(self.child(draft)), self._hadoop_path(self.child(name)))
+        source, destination = (self._hadoop_path(self.child(each)) for each in (draft, name))
+        self._files.rename(source, destination)
 
 
 def shared_folder(spark: SparkSession) -> str:

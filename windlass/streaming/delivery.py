@@ -44,7 +44,7 @@ def start(
 def keep_current(log: ChangeLog, rows: DataFrame) -> None:
     """Store the present values of some keys. They are not increments, so a replay is harmless."""
     log.commit(rows)
-    log.compact(COMPACT_AT)
+    log.compact_small(COMPACT_AT)
 
 
 class AppendOnce:
@@ -59,7 +59,7 @@ class AppendOnce:
         if DELIVERY not in table.schema.names:
             table.add_column(DELIVERY, T.StringType())
         self._table = table
-        self._may_be_replay = True
+        self._may_be_replay = not table.is_empty()
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
