@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.session.timeZone": "America/New_York",
         },
+        task_attempts=2,
     )
     session.sparkContext.setLogLevel("OFF")
     session.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby"))

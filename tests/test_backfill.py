@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -14,6 +15,7 @@ from tests.builders import (
     column_of,
     data_files,
     entries,
+    instant,
     plan_of,
     rows_of,
     span,
@@ -264,6 +266,23 @@ def test_a_transform_may_not_move_rows_out_of_their_batch(job):
     assert not data_files(job.target.path)
 
 
+@pytest.mark.parametrize("write_mode", ["overwrite_partitions", "append"])
+def test_tasks_that_die_midway_lose_and_double_nothing(spark, job, write_mode):
+    @F.udf("long")
+    def fragile(number):
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return number
+
+    time = F.timestamp_seconds(F.lit(instant("01-01").timestamp()) + F.col("id") * 600)
+    rows = spark.range(2000, numPartitions=4).select(
+        fragile("id").alias("trade_id"), time.alias("trade_timestamp")
+    )
+    replace(job, source=FrameSource(rows), write_mode=write_mode).run()
+    assert outcomes(job) == [("DONE", 1440, 1440), ("DONE", 560, 560), *[("DONE", 0, 0)] * 2]
+    assert loaded(job) == list(range(2000))
+
+
 def test_a_source_that_changes_is_read_once_and_its_copy_removed(spark, job, monkeypatch):
     @F.udf("boolean")
     def coin() -> bool:

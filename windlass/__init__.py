@@ -8,6 +8,7 @@ from windlass.sinks.catalog import CatalogTable
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import ParquetTable
+from windlass.sources.base import Source
 from windlass.sources.exports import CsvExport, PointExport
 from windlass.sources.files import FileSource, FrameSource, TableSource
 from windlass.sources.jdbc import JdbcSource
@@ -26,6 +27,7 @@ __all__ = [
     "ParquetTable",
     "PointExport",
     "Quarantine",
+    "Source",
     "TableSource",
     "TimeRange",
     "TradeColumns",

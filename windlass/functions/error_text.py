@@ -26,6 +26,9 @@ _FILLER = (
 # An indented line of a Java or Python stack trace, which says where and not why.
 _STACK_FRAME = r'(?m)^[ \t]++(?:at |file "|\.\.\. [0-9]).*+'
 
+# A word with a digit in it: a count, an id, a time or a numbered host.
+_VALUE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+
 
 def error_signature(error: Column) -> Column:
     """The first line, trimmed, with A to Z in lower case and each number replaced by ``#``."""
@@ -35,12 +38,12 @@ def error_signature(error: Column) -> Column:
 
 
 def error_pattern(error: Column) -> Column:
-    """The whole message on one line in lower case, without stack frames and with ``#`` for numbers.
+    """The whole message on one line in lower case, without stack frames and with ``#`` for values.
 
     Unlike a signature it keeps the later lines, where a wrapped exception names its real cause.
     """
     lines = F.regexp_replace(F.lower(error), _STACK_FRAME, "")
-    return F.trim(F.regexp_replace(F.regexp_replace(lines, "[0-9]+", "#"), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(lines, _VALUE, "#"), r"\s+", " "))
 
 
 def cause_terms(pattern: Column) -> Column:
@@ -50,7 +53,7 @@ def cause_terms(pattern: Column) -> Column:
 
 
 def plain_terms(pattern: Column) -> Column:
-    """A pattern's distinct words, without filler and without hosts, ids and other values."""
-    without_values = F.regexp_replace(pattern, r"(?<!\S)(?=\S*(?:#|\w\.\w))\S++", " ")
-    words = F.regexp_extract_all(without_values, F.lit(r"\p{L}++"), 0)
+    """A pattern's distinct words, without filler and without the qualifiers of dotted names."""
+    unqualified = F.regexp_replace(pattern, r"(?<![\w-])[\w-]++\.(?=\w)", "")
+    words = F.regexp_extract_all(unqualified, F.lit(r"\p{L}++"), 0)
     return F.array_except(words, F.lit(_FILLER.split()))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from windlass.jobs.backfill import Backfill
@@ -31,9 +32,11 @@ def run_worker(job: Backfill, index: int, count: int) -> DataFrame:
 def run_workers(spark: SparkSession, build: Callable[[SparkSession], Backfill], count: int) -> None:
     """Run ``count`` workers as threads of this application, and raise the first one's failure.
 
-    ``build`` makes the job for a given session. Each worker gets its own copy of ``spark``.
+    ``build`` makes the job for a given session. Each worker gets its own copy of ``spark``, and
+    stays in the caller's job group and scheduler pool.
     """
 
+    @inheritable_thread_target(spark)
     def work(index: int) -> None:
         session = spark.newSession()
         for name, value in spark.conf.getAll.items():

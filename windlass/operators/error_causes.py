@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windlass.frames import union_all
 from windlass.functions.error_text import cause_terms, error_pattern, plain_terms
+from windlass.operators.skew import lookup_join
 from windlass.operators.transitions import DONE_CALL, FAILED_CALL, KEY, is_done
 from windlass.storage import materialize
 
@@ -21,12 +22,9 @@ def failure_messages(entries: DataFrame, calls: DataFrame) -> DataFrame:
     stored = entries.select(*KEY, F.col("last_error").alias("error"), is_done().alias("was_done"))
     reported = calls.where(kind == FAILED_CALL).withColumnRenamed("error_text", "error")
     done_later = done_by.isNotNull() & (call_id.isNull() | (call_id < done_by))
-    return (
-        union_all([stored, reported.select(*KEY, "error", call_id)])
-        .where(F.col("error").isNotNull())
-        .join(successes, KEY, "left")
-        .select("error", (F.col("was_done").eqNullSafe(True) | done_later).alias("cured"))
-    )
+    errors = union_all([stored, reported.select(*KEY, "error", call_id)]).dropna(subset="error")
+    cured = F.col("was_done").eqNullSafe(True) | done_later
+    return lookup_join(errors, successes, KEY, "left").select("error", cured.alias("cured"))
 
 
 def cluster_errors(messages: DataFrame, min_similarity: float = 0.5) -> DataFrame:
@@ -51,7 +49,7 @@ def cluster_errors(messages: DataFrame, min_similarity: float = 0.5) -> DataFram
         F.sum("messages").alias("cause_messages"),
         (F.sum("cured") / F.sum("messages")).alias("cured_share"),
     )
-    return members.join(totals, "cause").select(
+    return lookup_join(members, totals, ["cause"]).select(
         "cause", "pattern", "messages", "cause_messages", "cured_share"
     )
 
@@ -69,7 +67,7 @@ def _leaders(patterns: DataFrame, min_similarity: float) -> DataFrame:
         (rarity * emphasis).alias("weight"), F.max("own").alias("leader")
     )
     vectors = materialize(
-        terms.join(vocabulary, "term")
+        lookup_join(terms, vocabulary, ["term"])
         .groupBy("own")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vector"),

@@ -55,10 +55,12 @@ class WindowCounter:
         )
         is_cut = F.col("_midnight").isNotNull()
         self._cuts = days.where(is_cut).drop("_cuts", "_days")
-        start, end, self._cut_bytes, most_cuts, most_days = days.agg(
+        width = row_bytes(self._cuts)
+        start, end, self._cut_bytes, self._bound_bytes, most_cuts, most_days = days.agg(
             clock_from_micros(F.min(first)),
             clock_from_micros(F.max(last)),
-            F.sum(F.when(is_cut, row_bytes(self._cuts))),
+            F.sum(F.when(is_cut, width)),
+            F.sum(width * F.col("_cuts")),
             F.max(F.when(is_cut & (first < last), F.col("_cuts")).otherwise(0)),
             F.max("_days"),
         ).first()
@@ -83,7 +85,9 @@ class WindowCounter:
         inside = self.span.holds(named(time)) if self.span else F.lit(False)
         points = self.condense(rows.where(inside), tallies, time)
         total = self._total_by_pieces if self._by_pieces else self._total_by_running_sums
-        counted = windows.join(total(points, list(conditions)), [*self._keys, *BOUNDS], "left")
+        totals, place = total(points, list(conditions)), [*self._keys, *BOUNDS]
+        # There is at most one total per window, and it is smaller than the window's two bounds.
+        counted = lookup_join(windows, totals, place, "left", size=self._bound_bytes or 0)
         return zero_if_null(counted, *conditions).select(*windows.columns, *conditions)
 
     def condense(

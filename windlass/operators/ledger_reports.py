@@ -123,7 +123,7 @@ def load_throughput(entries: DataFrame) -> DataFrame:
         return F.max(F.when(reached, duration)) / SECOND
 
     return (
-        ranked.join(totals, "dataset")
+        lookup_join(ranked, totals, ["dataset"])
         .groupBy(*totals.columns)
         .agg(
             (F.col("rows_loaded") / F.col("busy_seconds")).alias("rows_per_second"),

@@ -13,7 +13,7 @@ from windlass.functions.times import (
     floor_div,
     window_first_day,
 )
-from windlass.operators.skew import with_preceding
+from windlass.operators.skew import lookup_join, with_preceding
 from windlass.operators.totals import daily_counts
 from windlass.operators.windows import grid_span, with_grid
 from windlass.schemas import BOUNDS, JOB_KEY, TIME, WINDOW_KEY
@@ -72,8 +72,8 @@ def pack_windows(windows: DataFrame, budget: int, fold_up_to: int = 1000) -> Dat
         return _pack_by_folding(windows, budget)
     return union_all(
         [
-            _pack_by_folding(windows.join(long_jobs, JOB, "left_anti"), budget),
-            _pack_by_doubling(windows.join(long_jobs, JOB, "left_semi"), budget),
+            _pack_by_folding(lookup_join(windows, long_jobs, JOB, "left_anti"), budget),
+            _pack_by_doubling(lookup_join(windows, long_jobs, JOB, "left_semi"), budget),
         ]
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -9,15 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.frames import named
+from windlass.frames import local_frame, named
 from windlass.functions.times import floor_div
-from windlass.storage import materialize
+from windlass.schemas import INT, LONG, schema_of
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 # A join key is hot when it holds more than one part in this many of the rows. Fewer keys than
 # this can be hot, whatever the size of the data.
 _HOT_KEY_PARTS = 1000
+_SMALLEST_SLICE = 1000
+_HOT_KEYS = schema_of(_key_hash=LONG, _slices=INT)
 
 # Rows are numbered in runs of this many from one file, which bounds each task's share of a group.
 _ROWS_PER_RUN = 2**16
@@ -66,7 +69,7 @@ def lookup_join(
     """
     if _fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    rows, lookup = _salt_hot_keys(rows, lookup, keys)
+    rows, lookup = _salted(rows, lookup, keys, _hot_keys(rows, keys))
     return _join(rows, lookup, [*keys, "_salt"], how, where).drop("_salt")
 
 
@@ -80,21 +83,29 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*map(named, keys))
-    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
-    slice_rows = max(rows.count() // _HOT_KEY_PARTS + 1, _HOT_KEY_PARTS)
-    hot = materialize(
-        sizes.where(F.col("count") > slice_rows).select(
-            "_key_hash", F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices")
-        ),
-        "hot-keys",
-    )
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(named, keys))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each hot key, with the number of slices that its rows need.
 
+    One pass finds both the total, which is the rollup's row without a key, and the largest keys.
+    """
+    sizes = rows.select(_key_hash(keys).alias("key")).rollup("key").count()
+    large = sizes.where(F.col("count") > _SMALLEST_SLICE)
+    counts = dict(large.orderBy(F.desc("count")).take(_HOT_KEY_PARTS))
+    slice_rows = max(counts.pop(None, 0) // _HOT_KEY_PARTS + 1, _SMALLEST_SLICE)
+    slices = {key: math.ceil(count / slice_rows) for key, count in counts.items()}
+    hot = [(key, number) for key, number in slices.items() if number > 1]
+    return local_frame(rows.sparkSession, hot, _HOT_KEYS)
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     def with_slices(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
+        return frame.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
 
     # The salt is fixed per input partition, so a retried task sends its rows the same way.
     slices = F.coalesce("_slices", F.lit(1))

@@ -18,8 +18,10 @@ from windlass.functions.window_text import (
     window_fingerprint,
     window_key,
 )
+from windlass.operators.skew import lookup_join
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, MONTHLY_CHUNKS, monthly_chunk_windows
 from windlass.schemas import JOB_KEY
+from windlass.storage import materialize
 
 APPEND = "append"
 OVERWRITE_PARTITIONS = "overwrite_partitions"
@@ -94,9 +96,8 @@ def validate_job_specs(specs: DataFrame) -> DataFrame:
     newest = specs.groupBy(*JOB_KEY).agg(F.max("spec_id").alias("_newest"))
     superseded = F.coalesce(F.col("spec_id") < F.col("_newest"), F.lit(False))
     return (
-        specs.withColumn("faults", setting_faults())
-        .join(newest, list(JOB_KEY), "left")
-        .withColumn("superseded", superseded)
+        lookup_join(specs, newest, JOB_KEY, "left")
+        .withColumns({"faults": setting_faults(), "superseded": superseded})
         .drop("_newest")
     )
 
@@ -144,9 +145,9 @@ def shared_target_days(specs: DataFrame) -> DataFrame:
         "spec_id", "dataset", "target_table", day.alias("day"), overwrites.alias("overwrites")
     )
     erases = F.bool_or("overwrites") & (F.min("dataset") != F.max("dataset"))
-    shared = days.groupBy(*place).agg(F.count("*").alias("jobs"), erases.alias("erases"))
+    loads = days.groupBy(*place).agg(F.count("*").alias("jobs"), erases.alias("erases"))
     return (
-        days.join(shared.where(F.col("jobs") > 1), place)
+        lookup_join(days, materialize(loads.where(F.col("jobs") > 1), "shared-days"), place)
         .groupBy("spec_id", "target_table")
         .agg(
             F.count("*").alias("shared_days"),

@@ -182,7 +182,7 @@ def backfill_point_export(
 
 
 def backfill_concurrent_workers(spark: SparkSession, data_dir: str, workers: int = 3) -> DataFrame:
-    """Let several workers share one backfill, and show who loaded each window, and how often."""
+    """Let several workers share one backfill, and show that each window was claimed just once."""
     job = Migration(spark, data_dir).trades_backfill(windows_per_batch=5)
 
     def build(session: SparkSession) -> Backfill:
@@ -193,8 +193,8 @@ def backfill_concurrent_workers(spark: SparkSession, data_dir: str, workers: int
         )
 
     run_workers(spark, build, workers)
-    entries = job.ledger.read(provenance=True).select(*OUTCOME, "worker")
-    return with_table_totals(job, entries.join(granted_claims(job), list(BOUNDS)), "rows_in_table")
+    entries = job.entries().select(*OUTCOME).join(granted_claims(job), list(BOUNDS))
+    return with_table_totals(job, entries, "rows_in_table")
 
 
 def incremental_catch_up(

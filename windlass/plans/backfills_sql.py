@@ -170,3 +170,9 @@ SELECT range_start, range_end, count(DISTINCT visible)::INT AS loads,
        max(total) - max(visible) AS unseen_rows
 FROM runs GROUP BY ALL
 """
+
+BACKFILL_CONCURRENT_WORKERS_SQL = f"""
+SELECT range_start, range_end, 'DONE' AS status, n AS src_row_count, n AS dst_row_count,
+       1::BIGINT AS claims, n AS rows_in_table
+FROM {WINDOW_TOTALS}
+"""

@@ -7,21 +7,29 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-Duser.timezone=UTC -XX:+UseParallelGC",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "8",
+    # On small tables, planning and compiling take longer than the work itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def local_session(
-    app_name: str, cores: int | str = "*", settings: Mapping[str, str] | None = None
+    app_name: str,
+    cores: int | str = "*",
+    settings: Mapping[str, str] | None = None,
+    task_attempts: int = 1,
 ) -> SparkSession:
     """A single-machine session for trials and tests. On a cluster, bring your own."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores},{task_attempts}]").appName(app_name)
+    return builder.config(map={**_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
