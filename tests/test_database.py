@@ -128,12 +128,11 @@ def test_a_template_on_the_wrong_column_fails_before_writing(job):
     assert job.target.read().isEmpty()
 
 
-def test_an_error_of_the_database_is_recorded(job):
+def test_an_error_of_the_database_is_recorded_for_the_first_window_alone(job):
     with pytest.raises(Exception, match="ABSENT"):
         replace(job, source=replace(job.source, query_template="SELECT * FROM absent")).run()
-    assert rows_of(job.entries().select("status", F.col("last_error").contains("ABSENT"))) == [
-        ("FAILED", True)
-    ] * 2
+    recorded = job.entries().select("range_start", "status", F.col("last_error").contains("ABSENT"))
+    assert rows_of(recorded) == [(at("03-01"), "FAILED", True)]
 
 
 def test_bounds_are_written_in_iso_form_by_default(spark):
@@ -205,6 +204,9 @@ def test_missing_and_unknown_settings_are_named(spark, tmp_path):
         build_backfill(spark, config)
     with pytest.raises(ConfigError, match="job_id is missing"):
         config.job_id
+    in_database = {"windowing": {"mode": "monthly_chunks"}, "state_store": {"type": "postgres"}}
+    with pytest.raises(ConfigError, match="import-ledger"):
+        build_backfill(spark, Config(in_database))
     with pytest.raises(ConfigError, match="Cannot read"):
         Config.from_file(str(tmp_path / "absent.yaml"))
 

@@ -20,7 +20,7 @@ from tests.builders import (
     trades,
 )
 from windlass.schemas import LAKE_TRADES
-from windlass.sinks.catalog import CatalogTable, partition_grain
+from windlass.sinks.catalog import CatalogTable, enclosing_grain, partition_grain
 from windlass.sinks.tables import ParquetTable
 
 
@@ -143,6 +143,19 @@ def test_a_catalog_table_with_another_layout_is_never_overwritten(spark):
     assert ids(table) == [1, 2]
 
 
+def test_a_day_that_is_divided_further_is_overwritten_part_by_part(spark):
+    name = f"spark_catalog.default.t{uuid.uuid4().hex}"
+    layout = lake(spark).withColumn("utc_day", F.lit(None).cast("date"))
+    layout.write.partitionBy("utc_day", "dataset").saveAsTable(name)
+    table = CatalogTable(spark, name)
+    first_day = [trade(1, "01-01"), trade(2, "01-01", "other")]
+    table.append(lake(spark, *first_day, trade(3, "01-02"), trade(4, "01-02 18:00")))
+    table.write(lake(spark, trade(5, "01-01"), trade(6, "01-02")), [span("01-01", "01-02 12:00")])
+    assert ids(table) == [2, 4, 5, 6]
+    with pytest.raises(ValueError, match="by day alone"):
+        table.replace_partitions(["2025-01-01"], lake(spark))
+
+
 @pytest.mark.parametrize("name", ["trades", "default.trades", "a..c", "a.b.c.d"])
 def test_a_catalog_table_needs_three_names(spark, name):
     with pytest.raises(ValueError, match="catalog.database.table"):
@@ -164,3 +177,17 @@ def test_grain_is_read_from_a_table_formats_own_partitioning(parts, grain):
     described = [(f"Part {number}", part) for number, part in enumerate(parts)]
     description = [("ts", "timestamp"), ("", ""), ("# Partitioning", ""), *described, ("", "")]
     assert partition_grain([*description, ("Provider", "some-format")], "ts") == grain
+
+
+@pytest.mark.parametrize(
+    ("parts", "grain"),
+    [
+        (["hours(ts)"], "day"),
+        (["symbol", "days(ts)"], "day"),
+        (["months(ts)", "bucket(8, id)"], "month"),
+        (["years(ts)", "symbol"], None),
+    ],
+)
+def test_further_fields_and_hours_stay_within_a_grain(parts, grain):
+    described = [(f"Part {number}", part) for number, part in enumerate(parts)]
+    assert enclosing_grain([("# Partitioning", ""), *described], "ts") == grain

@@ -150,6 +150,7 @@ class Backfill:
         windows = sorted(TimeRange(*row) for row in claim.entries.select(*BOUNDS).collect())
         if windows:
             BatchLoad(
+                job_id=self.job_id,
                 extraction=self._extraction(),
                 target=self.target,
                 ledger=self.ledger,

@@ -36,6 +36,7 @@ class BatchLoad:
     The windows that were not reached by then are given back, as if they had never been claimed.
     """
 
+    job_id: str
     extraction: Extraction
     target: PartitionedTable
     ledger: Ledger
@@ -64,7 +65,7 @@ class BatchLoad:
                 if len(batch.windows) == 1:
                     self._record([WindowLoad(batch.windows[0], error=error_text(error))])
                     raise
-                logger.warning("Reading %d windows failed; halving them", len(batch.windows))
+                logger.warning("%s: a batch cannot be read, and is halved", self.job_id)
             else:
                 for step in _steps(loads, self.rows_per_write):
                     self._deliver(extracted, step)
@@ -148,7 +149,8 @@ class BatchLoad:
         self.ledger.settle(self.claim, local_frame(self.ledger.spark, outcomes, _OUTCOMES))
         self._last_recorded = loads[-1].window
         for load in loads:
-            logger.info("%s: %s", load.window.key, load.error or f"done, {load.dst_rows} rows")
+            outcome = load.error or f"done, {load.dst_rows} rows"
+            logger.info("%s %s: %s", self.job_id, load.window.key, outcome)
 
 
 def _steps(loads: list[WindowLoad], budget: int) -> Iterator[list[WindowLoad]]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,14 +29,14 @@ from windlass.operators.normalize import (
     unfit_flags,
 )
 from windlass.operators.pieces import DATASET, day_pieces, disjoint_pieces, join_pieces, piece_date
-from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
+from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, WRITE_MODES, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
-from windlass.sinks.ledger import Ledger
+from windlass.sinks.ledger import Change, Ledger
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.files import scan_ranges
 from windlass.storage import materialize
-from windlass.timerange import any_of
+from windlass.timerange import TimeRange, any_of
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,23 +82,18 @@ class BulkLoad:
         claimed window, with ``src_rows``, ``stray_rows``, ``dst_rows`` (what the destination holds
         in it now), ``error_text``, and the status and counts that the ledger has for it.
         """
-        own_settings = [name for name in (*self.share, "write_mode") if name in windows.columns]
-        own_settings = [name for name in own_settings if name not in KEY]
-        mode, modes = F.lit(write_mode), {write_mode}
+        own_settings = [
+            name
+            for name in (*self.share, "write_mode")
+            if name in windows.columns and name not in KEY
+        ]
         if own_settings:
             windows = windows.select(*KEY, "fingerprint", *own_settings).dropDuplicates(KEY)
             windows = materialize(windows, "windows")
-        if "write_mode" in own_settings:
-            mode = F.coalesce("write_mode", mode)
-            modes = {name for (name,) in windows.select(mode).distinct().collect()}
-        for name in modes:
-            require_write_mode(name)
+        mode, modes = _write_modes(windows, write_mode)
         self._prepare_target(windows)
 
-        claims = windows.withColumns(
-            {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
-        )
-        claim = self.ledger.claim(claims, reclaim_running=self.reclaim_running)
+        claim = self._claim(windows)
         claimed = claim.entries.select(*KEY)
         try:
             settings = windows.join(claimed, KEY, "left_semi") if own_settings else claimed
@@ -123,28 +119,22 @@ class BulkLoad:
         normalized = normalize_schema(self.source, self.columns, lenient=True)
         self.target.prepare(T.StructType([*normalized.schema, *added]))
 
+    def _claim(self, windows: DataFrame) -> Change:
+        claims = windows.withColumns(
+            {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
+        )
+        return self.ledger.claim(claims, reclaim_running=self.reclaim_running)
+
     def _load(self, claimed: DataFrame, modes: set[str]) -> DataFrame:
+        """Judge, write and validate the claimed windows, and return how each of them ended."""
         by_dataset = WindowCounter(claimed)
         by_share = by_dataset if self.share == DATASET else WindowCounter(claimed, self.share)
-        ranges = [by_dataset.span] if by_dataset.span else []
-        extracted = scan_ranges(self.source, self._extraction_time, *ranges)
-        unfit = any_of(() if self.lenient else unfit_flags(extracted, self.columns).values())
-        rows = normalize_schema(extracted.withColumn("_unfit", unfit), self.columns, lenient=True)
+        rows, was_empty = self._extract(by_dataset.ranges), self.target.is_empty()
 
-        def with_stored_rows(windows: DataFrame, name: str) -> DataFrame:
-            stored = self._with_instants(self.target.scan(*ranges))
-            return by_share.with_counts(windows, stored, name, self.columns.time)
-
-        was_empty = self.target.is_empty()
         counted = self._with_source_rows(claimed, rows, by_dataset)
-        refusal = F.when(F.col("_unfit_rows") > 0, window_error(UNFIT_VALUES, "_unfit_rows"))
-        refusal = refusal.when(F.col("stray_rows") > 0, window_error(STRAY_ROWS, "stray_rows"))
         if APPEND in modes and self.validate_counts and not was_empty:
-            counted = with_stored_rows(counted, "_old_rows")
-            filled = (F.col("write_mode") == APPEND) & (F.col("_old_rows") > 0)
-            refusal = refusal.when(filled, window_error(ALREADY_FILLED, "_old_rows"))
-        judged = counted.withColumn("error_text", refusal).drop("_unfit_rows", "_old_rows")
-        judged = materialize(judged, "judged")
+            counted = self._with_stored_rows(counted, "_old_rows", by_share)
+        judged = materialize(_with_refusals(counted), "judged")
 
         accepted = judged.where(F.col("error_text").isNull())
         pieces = materialize(disjoint_pieces(accepted, self.share), "accepted")
@@ -156,10 +146,21 @@ class BulkLoad:
 
         differs = F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows"))
         mismatch = F.when(differs, window_error(COUNT_MISMATCH, "src_rows", "dst_rows"))
-        outcomes = with_stored_rows(judged, "dst_rows")
+        outcomes = self._with_stored_rows(judged, "dst_rows", by_share)
         error = F.coalesce("error_text", mismatch)
         return materialize(outcomes.withColumn("error_text", error), "outcomes")
 
+    def _extract(self, ranges: Sequence[TimeRange]) -> DataFrame:
+        """The normalized source rows in some ranges, ``_unfit`` where a value would be lost."""
+        raw = scan_ranges(self.source, self._extraction_time, *ranges)
+        unfit = any_of(() if self.lenient else unfit_flags(raw, self.columns).values())
+        return normalize_schema(raw.withColumn("_unfit", unfit), self.columns, lenient=True)
+
+    def _with_stored_rows(self, windows: DataFrame, name: str, counter: WindowCounter) -> DataFrame:
+        """Count the rows that the destination holds in each window now."""
+        stored = self._with_instants(self.target.scan(*counter.ranges))
+        return counter.with_counts(windows, stored, name, self.columns.time)
+
     def _with_source_rows(
         self, claimed: DataFrame, rows: DataFrame, counter: WindowCounter
     ) -> DataFrame:
@@ -208,6 +209,28 @@ class BulkLoad:
         return stored.withColumn(self.columns.time, self.target.instant(stored))
 
 
+def _write_modes(windows: DataFrame, default: str) -> tuple[Column, set[str]]:
+    """Each window's write mode, and the modes that occur. An unknown one raises."""
+    mode, modes = F.lit(default), {default}
+    if "write_mode" in windows.columns:
+        mode = F.coalesce("write_mode", mode)
+        # Among any three different modes one is unknown, so no more need to be seen.
+        modes = {name for (name,) in windows.select(mode).distinct().take(len(WRITE_MODES) + 1)}
+    for name in modes:
+        require_write_mode(name)
+    return mode, modes
+
+
+def _with_refusals(counted: DataFrame) -> DataFrame:
+    """Add ``error_text``: why a window must not be written, if there is a reason."""
+    refusal = F.when(F.col("_unfit_rows") > 0, window_error(UNFIT_VALUES, "_unfit_rows"))
+    refusal = refusal.when(F.col("stray_rows") > 0, window_error(STRAY_ROWS, "stray_rows"))
+    if "_old_rows" in counted.columns:
+        filled = (F.col("write_mode") == APPEND) & (F.col("_old_rows") > 0)
+        refusal = refusal.when(filled, window_error(ALREADY_FILLED, "_old_rows"))
+    return counted.withColumn("error_text", refusal).drop("_unfit_rows", "_old_rows")
+
+
 def run_job_specs(
     specs: DataFrame, source: DataFrame, target: PartitionedTable, ledger: Ledger, **options: object
 ) -> DataFrame:

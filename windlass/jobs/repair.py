@@ -70,6 +70,7 @@ def remove_append_duplicates(source: DataFrame, target: PartitionedTable) -> Dat
 
     Returns each dataset's rows before and after.
     """
+    target.require_undivided()
 
     def dataset_rows(name: str) -> DataFrame:
         return target.read().groupBy("dataset").agg(F.count("*").alias(name))
@@ -113,13 +114,11 @@ def upsert_latest_versions(source: DataFrame, target: PartitionedTable) -> DataF
     """
     key = list(TRADE_KEY)
     changes = materialize(_changed_trades(source, target), "changes")
-    entered = F.struct(target.partition(changes).alias("day"))
-    touched = changes.select(F.inline(F.array_append("_stored_in", entered)))
-    partitions = target.partitions_named(touched, F.col("day"))
-    stored = target.read_partitions(partitions)
-    unchanged = lookup_join(stored, changes.select(*key), key, "left_anti")
-    winners = changes.drop("outcome", "_stored_in")
-    target.replace_partitions(partitions, union_all([unchanged, winners]))
+    outdated = changes.where(F.col("outcome") != "inserted").select(*key)
+    old_rows = lookup_join(target.read(), outdated, key, "left_semi")
+    partitions = target.partitions_of(union_all([old_rows.select(TIME), changes.select(TIME)]))
+    unchanged = lookup_join(target.read_partitions(partitions), outdated, key, "left_anti")
+    target.replace_partitions(partitions, union_all([unchanged, changes.drop("outcome")]))
     return (
         target.read()
         .join(changes.select(*key, "outcome"), key, "left")
@@ -128,16 +127,12 @@ def upsert_latest_versions(source: DataFrame, target: PartitionedTable) -> DataF
 
 
 def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
-    """The winning row of each trade that a merge must touch, and the partitions it is now in."""
-    from_source, order = F.col("in_source"), trade_order(source.schema)
-    rows = both_sides(source, target.read(), source.columns)
-    stored_in = F.struct(target.partition(rows).alias("day"))
-    merged = rows.groupBy(*TRADE_KEY).agg(
-        greatest_row(source.schema, TRADE_KEY, order, from_source).alias("_src"),
-        greatest_row(source.schema, TRADE_KEY, order, ~from_source).alias("_dst"),
-        F.count_if(~from_source).alias("_dst_rows"),
-        F.collect_set(F.when(~from_source, stored_in)).alias("_stored_in"),
-    )
+    """The winning row and the ``outcome`` of each trade that a merge must touch."""
+    key, order = list(TRADE_KEY), trade_order(source.schema)
+    latest, copies = greatest_row(source.schema, key, order), F.count("*").alias("_dst_rows")
+    offered = source.groupBy(*key).agg(latest.alias("_src"))
+    stored = target.read().groupBy(*key).agg(latest.alias("_dst"), copies)
+    merged = zero_if_null(offered.join(stored, key, "full"), "_dst_rows")
 
     def fields(side: str, names: Sequence[str]) -> Column:
         return F.struct(*[F.col(side)[name].alias(name) for name in names])
@@ -151,7 +146,7 @@ def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
     return (
         merged.withColumn("_winner", F.when(table_wins, F.col("_dst")).otherwise(F.col("_src")))
         .where((F.col("_dst_rows") != 1) | (fields("_winner", order) != fields("_dst", order)))
-        .select(*TRADE_KEY, "_winner.*", outcome.alias("outcome"), "_stored_in")
+        .select(*key, "_winner.*", outcome.alias("outcome"))
     )
 
 

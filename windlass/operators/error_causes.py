@@ -31,9 +31,9 @@ def cluster_errors(messages: DataFrame, min_similarity: float = 0.5) -> DataFram
     """One row per error pattern, with the ``cause`` to which it belongs and how retries fare.
 
     Patterns are TF-IDF vectors of their words and of the known causes they name. Each term has a
-    leader, the most frequent pattern that uses it. A pattern is compared with the leaders of
-    its own terms, never with all others, and follows the most frequent one that is similar enough.
-    A cause is named after the pattern at which following ends.
+    leader, the most frequent pattern that uses it. A pattern is compared with the leaders of its
+    own terms, never with all others, and follows the most frequent one that is similar enough. A
+    cause is named after the pattern at which following ends.
     """
     patterns = materialize(
         messages.groupBy(error_pattern(F.col("error")).alias("pattern")).agg(

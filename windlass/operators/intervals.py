@@ -24,7 +24,7 @@ from windlass.functions.times import (
 from windlass.operators.pieces import DATASET, day_pieces, is_forward
 from windlass.operators.skew import lookup_join, row_bytes, with_preceding
 from windlass.schemas import BOUNDS, TIME
-from windlass.timerange import TimeRange
+from windlass.timerange import TimeRange, in_ranges
 
 # Beyond these, day pieces would be too many or too crowded, and running totals take over.
 MOST_DAYS_PER_WINDOW = 400
@@ -34,40 +34,33 @@ MOST_CUTS_PER_DAY = 16
 class WindowCounter:
     """Counts rows in a table of windows, which it measures once to choose how.
 
+    A *cut* is a window's bound that does not fall on midnight. Rows are condensed to one per key
+    and day, or to a few on days with cuts, and only those meet the windows.
+
     Attributes:
-        span: From the earliest start to the latest end; None if no window has any length.
+        ranges: The range from the earliest start to the latest end, if any window has a length.
     """
 
     def __init__(self, windows: DataFrame, keys: Sequence[str] = DATASET) -> None:
         self._keys = list(keys)
         self._windows = windows.where(is_forward()).select(*keys, *BOUNDS)
-        at, first, last = F.col("_at"), F.col("_first_cut"), F.col("_last_cut")
-        length = F.datediff(*[F.col(bound).cast("date") for bound in reversed(BOUNDS)])
-        days = (
-            self._bounds(length.alias("_days"))
-            .groupBy(*keys, F.when(at % DAY != 0, floor_to(at, DAY)).alias("_midnight"))
-            .agg(
-                F.min(at).alias("_first_cut"),
-                F.max(at).alias("_last_cut"),
-                F.count("*").alias("_cuts"),
-                F.max("_days").alias("_days"),
-            )
-        )
+        days = self._bounds_by_day()
+        first, last, bounds = F.col("_first_cut"), F.col("_last_cut"), F.col("_bounds")
         is_cut = F.col("_midnight").isNotNull()
-        self._cuts = days.where(is_cut).drop("_cuts", "_days")
+        self._cuts = days.where(is_cut).drop("_bounds", "_days")
         width = row_bytes(self._cuts)
-        start, end, self._cut_bytes, self._bound_bytes, most_cuts, most_days = days.agg(
-            clock_from_micros(F.min(first)),
-            clock_from_micros(F.max(last)),
-            F.sum(F.when(is_cut, width)),
-            F.sum(width * F.col("_cuts")),
-            F.max(F.when(is_cut & (first < last), F.col("_cuts")).otherwise(0)),
-            F.max("_days"),
+        measured = days.agg(
+            clock_from_micros(F.min(first)).alias("start"),
+            clock_from_micros(F.max(last)).alias("end"),
+            F.sum(F.when(is_cut, width)).alias("cut_bytes"),
+            F.sum(width * bounds).alias("bound_bytes"),
+            F.max(F.when(is_cut & (first < last), bounds)).alias("most_cuts"),
+            F.max("_days").alias("most_days"),
         ).first()
-        self.span = TimeRange(start, end) if start else None
-        self._by_pieces = not start or (
-            most_cuts <= MOST_CUTS_PER_DAY and most_days <= MOST_DAYS_PER_WINDOW
-        )
+        self.ranges = [TimeRange(measured.start, measured.end)] if measured.start else []
+        self._cut_bytes, self._bound_bytes = measured.cut_bytes or 0, measured.bound_bytes or 0
+        crowded = (measured.most_cuts or 0) > MOST_CUTS_PER_DAY
+        self._by_pieces = not crowded and (measured.most_days or 0) <= MOST_DAYS_PER_WINDOW
 
     def with_counts(
         self,
@@ -82,12 +75,11 @@ class WindowCounter:
         """
         conditions = {counts: F.lit(True)} if isinstance(counts, str) else counts
         tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        inside = self.span.holds(named(time)) if self.span else F.lit(False)
-        points = self.condense(rows.where(inside), tallies, time)
+        points = self.condense(rows.where(in_ranges(named(time), self.ranges)), tallies, time)
         total = self._total_by_pieces if self._by_pieces else self._total_by_running_sums
         totals, place = total(points, list(conditions)), [*self._keys, *BOUNDS]
         # There is at most one total per window, and it is smaller than the window's two bounds.
-        counted = lookup_join(windows, totals, place, "left", size=self._bound_bytes or 0)
+        counted = lookup_join(windows, totals, place, "left", size=self._bound_bytes)
         return zero_if_null(counted, *conditions).select(*windows.columns, *conditions)
 
     def condense(
@@ -114,6 +106,21 @@ class WindowCounter:
         both = F.array(*map(clock_micros, BOUNDS))
         return self._windows.select(*self._keys, F.explode(both).alias("_at"), *others)
 
+    def _bounds_by_day(self) -> DataFrame:
+        """Each key's cuts by their day's ``_midnight``, and its other bounds under a null one."""
+        at = F.col("_at")
+        length = F.datediff(F.col("range_end").cast("date"), F.col("range_start").cast("date"))
+        return (
+            self._bounds(length.alias("_days"))
+            .groupBy(*self._keys, F.when(at % DAY != 0, floor_to(at, DAY)).alias("_midnight"))
+            .agg(
+                F.min(at).alias("_first_cut"),
+                F.max(at).alias("_last_cut"),
+                F.count("*").alias("_bounds"),
+                F.max("_days").alias("_days"),
+            )
+        )
+
     def _total_by_pieces(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         at = F.col("_at")
         return (

@@ -20,20 +20,14 @@ def _is_sortable(field: T.StructField) -> bool:
     return "map<" not in kind and "variant" not in kind
 
 
-def greatest_row(
-    schema: T.StructType, keys: Sequence[str], order: Sequence[str], where: Column | None = None
-) -> Column:
-    """An aggregate: a struct of all but the ``keys`` of the greatest row by ``order``.
-
-    Nulls are lowest. Only rows that satisfy ``where`` take part, and without any it is null.
-    """
+def greatest_row(schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """An aggregate: the greatest row by ``order``, nulls lowest, as a struct without ``keys``."""
     rest = [field for field in schema if field.name not in (*keys, *order)]
     row = F.struct(*map(named, order), *[named(field.name) for field in rest])
-    where = F.lit(True) if where is None else where
     if all(map(_is_sortable, rest)):
         # The row is its own rank, so it crosses the shuffle once and ties always end the same way.
-        return F.max(F.when(where, row))
-    return F.max_by(row, F.when(where, F.struct(*map(named, order))))
+        return F.max(row)
+    return F.max_by(row, F.struct(*map(named, order)))
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

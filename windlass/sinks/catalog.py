@@ -25,7 +25,8 @@ class CatalogTable(PartitionedTable):
     """An existing table addressed as ``catalog.database.table``.
 
     It is partitioned either by a date column ``utc_day`` or ``utc_month``, which writes fill in, or
-    by the table format's own ``days(time)`` or ``months(time)``. A table laid out in any other way
+    by the table format's own ``hours(time)``, ``days(time)`` or ``months(time)``. Further fields,
+    such as a symbol or a bucket, may divide those partitions. A table laid out in any other way
     can be read and appended to, but not overwritten: that could erase rows outside the load.
     """
 
@@ -36,8 +37,9 @@ class CatalogTable(PartitionedTable):
         self.name = name
         self._sql_name = ".".join(map(quoted, parts))
         description = [row[:2] for row in spark.sql(f"DESC EXTENDED {self._sql_name}").collect()]
-        grain = partition_grain(description, time_col)
+        grain = enclosing_grain(description, time_col)
         super().__init__(spark, time_col, grain or "day")
+        self.divided = partition_grain(description, time_col) is None
         self._overwritable = grain is not None
         self._is_file_table = parts[0].lower() == "spark_catalog" and (
             dict(description).get("Provider", "").lower() in _FILE_PROVIDERS
@@ -125,8 +127,8 @@ class CatalogTable(PartitionedTable):
             self.spark.sql(f"INSERT OVERWRITE {into} SELECT * FROM {{nothing}}", nothing=nothing)
 
 
-def partition_grain(description: Sequence[tuple[str, str]], time_col: str) -> str | None:
-    """The grain, if ``DESCRIBE TABLE`` shows days or months of the time as all the partitioning."""
+def _partition_fields(description: Sequence[tuple[str, str]]) -> list[str]:
+    """The partition columns, or a table format's transforms, that ``DESCRIBE TABLE`` shows."""
     fields, inside = [], False
     for name, kind in description:
         if name in ("# Partition Information", "# Partitioning"):
@@ -135,7 +137,21 @@ def partition_grain(description: Sequence[tuple[str, str]], time_col: str) -> st
             inside = False
         elif inside and name != "# col_name":
             fields.append(kind if re.fullmatch(r"Part \d+", name) else name)
+    return fields
+
+
+def partition_grain(description: Sequence[tuple[str, str]], time_col: str) -> str | None:
+    """The grain, if days or months of the time are all the partitioning that a table has."""
+    fields = _partition_fields(description)
     for grain in GRAINS:
         if fields in ([f"utc_{grain}"], [f"{grain}s({time_col})"]):
             return grain
     return None
+
+
+def enclosing_grain(description: Sequence[tuple[str, str]], time_col: str) -> str | None:
+    """The finest grain such that none of a table's partitions reaches across two of its periods."""
+    fields = set(_partition_fields(description))
+    if fields & {"utc_day", f"hours({time_col})", f"days({time_col})"}:
+        return "day"
+    return "month" if fields & {"utc_month", f"months({time_col})"} else None

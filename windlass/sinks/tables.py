@@ -41,7 +41,14 @@ _WRITE_SETTINGS = {
 
 
 class PartitionedTable(ABC):
-    """Reads that touch only the partitions they need, and writes that lose no rows."""
+    """Reads that touch only the partitions they need, and writes that lose no rows.
+
+    Attributes:
+        divided: Whether a day or month is stored in several parts, such as one per symbol. An
+            overwrite then replaces only the parts for which it has rows.
+    """
+
+    divided = False
 
     def __init__(self, spark: SparkSession, time_col: str, grain: str) -> None:
         if grain not in GRAINS:
@@ -182,6 +189,7 @@ class PartitionedTable(ABC):
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get none."""
+        self.require_undivided()
         filled = self.partitions_of(rows)
         if outside := filled - set(partitions):
             raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
@@ -190,6 +198,11 @@ class PartitionedTable(ABC):
         for partition in set(partitions) - filled:
             self._clear(partition)
 
+    def require_undivided(self) -> None:
+        """Raise unless rows can be removed by overwriting their partition without them."""
+        if self.divided:
+            raise ValueError(f"Removing rows needs a table partitioned by {self.grain} alone")
+
     def _first_day(self, day: date) -> date:
         return day if self.grain == "day" else day.replace(day=1)
 
