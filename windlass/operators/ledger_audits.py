@@ -61,7 +61,7 @@ def late_rows_after_done(entries: DataFrame, source: DataFrame) -> DataFrame:
     suspects = join_pieces(rows, first_reads, how="left_semi", where=arrival > F.col("_first_read"))
     copies = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     late = (
-        join_pieces(copies, pieces, where=arrival > F.col("started_at"))
+        join_pieces(materialize(copies, "suspects"), pieces, where=arrival > F.col("started_at"))
         .groupBy(*KEY)
         .agg(
             F.sum("_copies").alias("late_rows"),
