@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,13 +54,23 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str = "") -> None:
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._hadoop_path(self.child(name)), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str = "") -> None:
+        self.write_bytes(name, text.encode())
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file so that a concurrent reader finds either all of it or nothing."""
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -111,10 +121,24 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for bulky rows: the copy is removed when the block ends."""
-    own = Folder(frame.sparkSession, scratch_path(frame.sparkSession, label))
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new path in the shared folder. Whatever is written there is removed when the block ends."""
+    own = Folder(spark, scratch_path(spark, label))
     try:
-        yield store(frame, own.path, partition_by)
+        yield own
     finally:
         own._files.delete(own._hadoop_path(own.path), True)
+
+
+@contextmanager
+def staged(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for bulky rows: the copy is removed when the block ends."""
+    with scratch_folder(frame.sparkSession, label) as own:
+        yield store(frame, own.path, partition_by)
+
+
+class Scratch(ExitStack):
+    """The intermediate tables of a ``with`` block, all removed when it ends."""
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        return self.enter_context(staged(frame, label))
