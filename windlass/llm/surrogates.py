@@ -205,7 +205,8 @@ def _proposal(attempt: int) -> Column:
     def between(head: Column, tail: Column) -> Column:
         """The value respelled between a kept head and tail, longer if its format is crowded."""
         body = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
-        padding = F.left(F.repeat(F.left(body, F.lit(2)), extra), F.lit(extra))
+        unit = F.left(body, F.when(kind == "name", 2).otherwise(1))
+        padding = F.left(F.repeat(unit, extra), F.lit(extra))
         return F.concat(head, _respelled(F.concat(padding, body)), tail)
 
     nothing, first = F.lit(""), F.left(value, F.lit(1))
