@@ -1,35 +1,51 @@
 """Toxicity from character n-grams, scaled by their naive Bayes log-count ratios.
 
-This is the classifier of Wang and Manning, "Baselines and Bigrams" (2012): whether an n-gram occurs
-in a text, times the log ratio of its frequencies in toxic and clean texts, feeds a regularized
-logistic regression. The scaling lets a rare but one-sided n-gram gain weight from few examples, and
-parts of words carry over to inflections and misspellings that training never saw.
+This is the classifier of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's presence in a
+text, times the log ratio of its frequencies in toxic and clean texts, feeds a regularized logistic
+regression. The scaling lets a rare but one-sided n-gram gain weight from few examples, and parts of
+words carry over to inflections and misspellings that training never saw.
+
+Presence is graded from 0 to 1 by how often the n-gram occurs for the length of the text. A long text
+holds nearly every n-gram once, and would otherwise be judged by its length.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.llm.arrays import SPACE, Characters, character_table, characters, distinct
+from windlass.llm.arrays import SPACE, Characters, character_table, characters
 from windlass.llm.frames import Batches, map_batches, map_texts, whole_text
 from windlass.llm.labels import agreed_labels
 from windlass.storage import Scratch
 
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# An n-gram must occur once more for every this many characters to be as present.
+_DILUTION_CHARACTERS = 500
 _EXAMPLES = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("x", VectorUDT())])
 
 
+class _Occurrences(NamedTuple):
+    """Pairs of a text of ``part`` and a value that occurs in it, in order, with its presence."""
+
+    part: Characters
+    owners: np.ndarray
+    values: np.ndarray
+    presence: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ``weights`` of the hashed n-grams in ``buckets``, for n-grams of the given ``orders``."""
@@ -45,18 +61,17 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         margins = np.full(len(texts), self.intercept)
-        for part, owners, features in self.occurrences(texts):
-            margins[part.rows] += np.bincount(owners, self.weights[features], len(part))
+        for part, owners, features, presence in self.occurrences(texts):
+            margins[part.rows] += np.bincount(owners, self.weights[features] * presence, len(part))
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
-    def occurrences(self, texts: pa.Array) -> Iterator[tuple[Characters, np.ndarray, np.ndarray]]:
-        """Slice by slice, each pair of a text and a feature that occurs in it, in order."""
+    def occurrences(self, texts: pa.Array) -> Iterator[_Occurrences]:
+        """Slice by slice, the numbers of the features that occur in each text."""
         numbers = np.zeros(2**_BUCKET_BITS, np.uint16)
         numbers[self.buckets] = np.arange(1, len(self.buckets) + 1)
         for part in characters(texts):
-            found = [numbers.take(buckets) for buckets in _ngram_buckets(part, self.orders)]
-            owners, features = _occurring(part, found)
-            yield part, owners, features - 1
+            found = _occurring(part, map(numbers.take, _ngram_buckets(part, self.orders)))
+            yield found._replace(values=found.values - 1)
 
 
 def train_toxicity_model(
@@ -64,10 +79,11 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = 40_000,
-    orders: tuple[int, ...] = (3, 4, 5),
-    max_features: int = 4096,
-    min_evidence: float = 10.83,
-    penalty: float = 1.0,
+    orders: tuple[int, ...] = (4, 5, 6, 7, 8),
+    max_features: int = 1024,
+    min_evidence: float = 3.84,
+    penalty: float = 3.0,
+    toxic_weight: float = 3.0,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
 
@@ -79,13 +95,15 @@ def train_toxicity_model(
         max_examples: The most labelled ids to learn from, chosen by a hash of the id.
         orders: The lengths of the n-grams, in lower-cased characters.
         max_features: How many of the most telling n-grams the model keeps, below 65,536.
-        min_evidence: The least G statistic of a kept n-gram; 10.83 is a p-value of 0.001.
-        penalty: The strength of the L2 penalty, relative to the loss of one example.
+        min_evidence: The least G statistic of a kept n-gram; 3.84 is a p-value of 0.05.
+        penalty: The strength of the L2 penalty, relative to the loss of one clean example.
+        toxic_weight: How many clean examples a toxic one counts for, since those are rare.
     """
     if not 0 < max_features < 2**16 or min(orders) < 1:
         raise ValueError("max_features must lie between 1 and 65,535, and orders be positive")
     with Scratch() as scratch:
         examples = scratch.store(_sample(documents, labels, max_examples), "toxicity-examples")
+        examples = examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
         sizes = dict(examples.groupBy("label").count().collect())
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
         prior = ToxicityModel(
@@ -94,7 +112,7 @@ def train_toxicity_model(
         if not toxic or not clean:
             return prior
         telling = (
-            _ngram_counts(examples, orders)
+            _ngram_counts(examples, orders, scratch)
             .withColumn("evidence", _g_statistic(toxic, clean))
             .where(F.col("evidence") >= min_evidence)
             .orderBy(F.desc("evidence"), "bucket")
@@ -103,12 +121,17 @@ def train_toxicity_model(
         )
         if not telling:
             return prior
-        buckets, in_toxic, in_clean = np.array(telling).T
+        buckets, in_toxic, in_clean = map(np.array, zip(*telling))
         ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
         scaled = replace(prior, buckets=buckets, weights=ratios)
+        weight = F.when(F.col("label") == 1, toxic_weight).otherwise(1.0)
         regression = LogisticRegression(
-            featuresCol="x", regParam=penalty / (toxic + clean), standardization=False, maxIter=40
-        ).fit(_feature_vectors(examples, scaled))
+            featuresCol="x",
+            weightCol="weight",
+            regParam=penalty / (toxic_weight * toxic + clean),
+            standardization=False,
+            maxIter=50,
+        ).fit(_feature_vectors(examples, scaled).withColumn("weight", weight))
         weights = ratios * regression.coefficients.toArray()
         return replace(scaled, weights=weights, intercept=regression.intercept)
 
@@ -122,8 +145,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
     present = agreed_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = rows.select("label", whole_text().alias("text")).distinct()
-    return examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    return rows.select("label", whole_text().alias("text")).distinct()
 
 
 def _lower_case(character: str) -> int:
@@ -144,32 +166,44 @@ def _ngram_buckets(part: Characters, orders: tuple[int, ...]) -> Iterator[np.nda
             yield buckets
 
 
-def _occurring(part: Characters, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a non-zero value at one of its positions."""
+def _occurring(part: Characters, found: Iterable[np.ndarray]) -> _Occurrences:
+    """Count, text by text, the non-zero values that are ``found`` at its positions."""
     pairs = []
     for values in found:
         positions = np.flatnonzero(values)
         counts = np.diff(np.searchsorted(positions, part.bounds))
         pairs.append(np.repeat(np.arange(len(part)) << _BUCKET_BITS, counts) | values[positions])
-    return np.divmod(distinct(np.concatenate(pairs)), 2**_BUCKET_BITS)
-
-
-def _ngram_counts(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
-    """In how many toxic and clean examples each bucket occurs. Every task sums its own first."""
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
-        for batch in batches:
-            labels = batch["label"].to_numpy().astype(np.int64)
-            for part in characters(batch["text"]):
-                owners, buckets = _occurring(part, list(_ngram_buckets(part, orders)))
-                cells = labels[part.rows][owners] << _BUCKET_BITS | buckets
-                np.add.at(counts.ravel(), cells, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    partial = map_batches(examples, count, "bucket long, clean int, toxic int")
-    return partial.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    owners, dilution = pairs >> _BUCKET_BITS, 1 + np.diff(part.bounds) / _DILUTION_CHARACTERS
+    presence = np.tanh(counts / dilution[owners])
+    return _Occurrences(part, owners, pairs & 2**_BUCKET_BITS - 1, presence)
+
+
+def _ngram_counts(examples: DataFrame, orders: tuple[int, ...], scratch: Scratch) -> DataFrame:
+    """The summed presence in either class of the buckets that several toxic examples have."""
+
+    def summed(label: int, wanted: Broadcast | None) -> DataFrame:
+        def count(batches: Batches) -> Batches:
+            sums = np.zeros(2**_BUCKET_BITS)
+            for part in (part for batch in batches for part in characters(batch["text"])):
+                buckets = _ngram_buckets(part, orders)
+                if wanted is not None:
+                    buckets = (each * wanted.value.take(each) for each in buckets)
+                found = _occurring(part, buckets)
+                np.add.at(sums, found.values, found.presence)
+            seen = np.flatnonzero(sums).astype(np.int32)
+            yield pa.record_batch({"bucket": seen, "presence": sums[seen].astype(np.float32)})
+
+        rows = examples.where(F.col("label") == label)
+        partial = map_batches(rows, count, "bucket int, presence float")
+        return partial.groupBy("bucket").agg(F.sum("presence").alias(("clean", "toxic")[label]))
+
+    in_toxic = scratch.store(summed(1, None).where("toxic > 1"), "toxic-ngrams")
+    # The number of buckets is fixed, and bounds what is collected and broadcast here.
+    wanted = np.zeros(2**_BUCKET_BITS, bool)
+    wanted[in_toxic.select("bucket").toArrow()["bucket"].to_numpy()] = True
+    in_clean = summed(0, examples.sparkSession.sparkContext.broadcast(wanted))
+    return in_toxic.join(in_clean, "bucket", "left").fillna(0.0)
 
 
 def _g_statistic(toxic: int, clean: int) -> Column:
@@ -183,17 +217,18 @@ def _g_statistic(toxic: int, clean: int) -> Column:
 
 
 def _feature_vectors(examples: DataFrame, scaled: ToxicityModel) -> DataFrame:
-    """The examples as sparse vectors that hold the ratio of each n-gram that occurs."""
+    """The examples as sparse vectors that hold each n-gram's presence times its ratio."""
 
     def vectorize(batches: Batches) -> Batches:
         for batch in batches:
-            for part, owners, features in scaled.occurrences(batch["text"]):
+            for part, owners, features, presence in scaled.occurrences(batch["text"]):
                 offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
+                values = scaled.weights[features] * presence
                 sparse = {
                     "type": np.zeros(len(part), np.int8),
                     "size": np.full(len(part), len(scaled.buckets), np.int32),
                     "indices": pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
-                    "values": pa.ListArray.from_arrays(offsets, scaled.weights[features]),
+                    "values": pa.ListArray.from_arrays(offsets, values),
                 }
                 vectors = pa.StructArray.from_arrays(sparse.values(), list(sparse))
                 yield pa.record_batch({"label": batch["label"][part.rows], "x": vectors})
