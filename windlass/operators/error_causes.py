@@ -78,10 +78,9 @@ def _leaders(patterns: DataFrame, min_similarity: float) -> DataFrame:
     leading = vectors.select(F.col("own").alias("leader"), F.col("vector").alias("leader_vector"))
     own, other = F.col("vector"), F.col("leader_vector")
     cosine = _dot(own, other) / F.sqrt(_dot(own, own) * _dot(other, other))
+    following = vectors.withColumn("leader", F.explode("leaders")).where("leader > own")
     return (
-        vectors.withColumn("leader", F.explode("leaders"))
-        .where(F.col("leader") > F.col("own"))
-        .join(leading, "leader")
+        lookup_join(following, leading, ["leader"])
         .where(cosine >= min_similarity)
         .groupBy(F.col("own.pattern").alias("pattern"))
         .agg(F.max("leader")["pattern"].alias("leader"))
@@ -101,8 +100,8 @@ def _follow(leaders: DataFrame) -> DataFrame:
     while True:
         leaders = materialize(leaders, "leaders")
         onward = leaders.select(F.col("pattern").alias("leader"), F.col("leader").alias("next"))
-        if leaders.join(onward, "leader", "left_semi").isEmpty():
+        if lookup_join(leaders, onward, ["leader"], "left_semi").isEmpty():
             return leaders
-        leaders = leaders.join(onward, "leader", "left").select(
+        leaders = lookup_join(leaders, onward, ["leader"], "left").select(
             "pattern", F.coalesce("next", "leader").alias("leader")
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from windlass.operators.transitions import (
     KEY,
     PENDING,
     RUNNING,
+    attempt_history,
     is_done,
     is_waiting,
     judge_calls,
@@ -29,6 +32,9 @@ from windlass.schemas import BOUNDS, JOB_KEY, TIME
 from windlass.storage import materialize
 from windlass.timerange import TimeRange
 
+# One task pairs a job with at most about this many others that have the same bounds.
+_JOBS_PER_BLOCK = 64
+
 # Durations are ranked in blocks of this many microseconds, which bounds each task's share.
 _DURATION_BLOCK = 2**16
 
@@ -133,20 +139,31 @@ def load_throughput(entries: DataFrame) -> DataFrame:
     )
 
 
-def peak_source_load(entries: DataFrame, specs: DataFrame) -> DataFrame:
+def peak_source_load(
+    entries: DataFrame, calls: DataFrame, specs: DataFrame, open_for: timedelta = timedelta(hours=6)
+) -> DataFrame:
     """For each source database, the most windows that were ever being read from it at once.
 
     Held against the database's session limit, this says how many workers it can bear. A job reads
     from the database of its newest specification. A load that ends as another starts is not
-    counted with it.
+    counted with it. Loads are each entry's last attempt and the attempts of the later ``calls``;
+    a claim without an outcome is taken to have read for as long as ``open_for``.
     """
     databases = latest_rows(specs.select(*JOB_KEY, "spec_id", "jdbc_url"), JOB_KEY, ["spec_id"])
-    ended = F.col("status").isin(DONE, FAILED) & (F.col("finished_at") > F.col("started_at"))
-    loads = entries.where(ended).select(*JOB_KEY, "started_at", "finished_at")
+    start, assumed = F.unix_micros("started_at"), open_for // timedelta(microseconds=1)
+    length = F.when(F.col("status").isin(DONE, FAILED), F.unix_micros("finished_at") - start)
+    length = length.when(F.col("status") == RUNNING, assumed)
+    claimed_at = calls.select("call_id", F.col("called_at").alias("started_at"))
+    attempts = attempt_history(entries, calls).join(claimed_at, "call_id")
+    loads = (
+        entries.select(*JOB_KEY, start.alias("_start"), length.alias("_length"))
+        .union(attempts.select(*JOB_KEY, start, F.coalesce("duration_us", F.lit(assumed))))
+        .where(F.col("_start").isNotNull() & (F.col("_length") > 0))
+    )
     at, step = F.col("_at"), F.col("_step")
     edges = F.array(
-        F.struct(F.unix_micros("started_at").alias("_at"), F.lit(1).alias("_step")),
-        F.struct(F.unix_micros("finished_at").alias("_at"), F.lit(-1).alias("_step")),
+        F.struct(F.col("_start").alias("_at"), F.lit(1).alias("_step")),
+        F.struct((F.col("_start") + F.col("_length")).alias("_at"), F.lit(-1).alias("_step")),
     )
     steps = (
         lookup_join(loads, databases.dropna(subset="jdbc_url"), JOB_KEY)
@@ -195,23 +212,30 @@ def overlapping_windows(entries: DataFrame) -> DataFrame:
 
     Of two such windows, the later begins inside the earlier. So each distinct pair of bounds is
     looked up only under the instant at which it begins, and jobs are attached to the matches alone.
+    Many jobs with the same bounds are cut into blocks, so that their pairs are made by many tasks.
     """
     finished = entries.where(is_done() & is_forward()).select(*KEY)
-    spans = finished.select("dataset", *BOUNDS).distinct()
+    blocks = F.ceil(F.count("*") / _JOBS_PER_BLOCK).alias("_blocks")
+    sized = materialize(finished.groupBy("dataset", *BOUNDS).agg(blocks), "spans")
+    spans = sized.drop("_blocks")
+    blocked = lookup_join(finished, sized, ["dataset", *BOUNDS]).select(
+        *KEY, F.pmod(F.xxhash64("job_id"), "_blocks").alias("_block")
+    )
 
     def side(frame: DataFrame, letter: str) -> DataFrame:
         names = {"job_id": "job", "range_start": "start", "range_end": "end"}
         return frame.withColumnsRenamed({old: f"{new}_{letter}" for old, new in names.items()})
 
     earlier = side(day_pieces(spans), "a")
-    later = side(spans.withColumn("_begins", as_instant("range_start")), "b")
+    later = side(sized.withColumn("_begins", as_instant("range_start")), "b")
     span_a = F.struct(F.col("start_a").alias("start"), F.col("end_a").alias("end"))
     span_b = F.struct(F.col("start_b").alias("start"), F.col("end_b").alias("end"))
     shared = clock_micros(F.least("end_a", "end_b")) - clock_micros("start_b")
     return (
         join_pieces(later, earlier, time="_begins", where=span_a <= span_b)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .join(side(finished, "a"), ["dataset", "start_a", "end_a"])
-        .join(side(finished, "b"), ["dataset", "start_b", "end_b"])
+        .join(side(blocked, "b"), ["dataset", "start_b", "end_b", "_block"])
         .where((span_a < span_b) | (F.col("job_a") < F.col("job_b")))
         .select(
             "dataset",

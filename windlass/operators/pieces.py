@@ -73,27 +73,47 @@ def overlay_pieces(windows: DataFrame, latest: str, keys: Sequence[str] = DATASE
     """Day pieces that never overlap, each with the ``window_count`` and ``latest`` value over it.
 
     A row matches at most one of them, so the windows that hold it need no aggregation per row.
+
+    A day's stretches are numbered, and each window is filed under the aligned runs of 1, 2, 4, ...
+    stretches that make it up. A stretch then asks only the runs that hold it, one of each length, so
+    even thousands of nested windows are never paired with the stretches under them.
     """
     place = [*keys, "_day"]
     pieces = materialize(
-        day_pieces(windows)
+        day_pieces(windows.dropna(subset=list(keys)))
         .groupBy(*place, "_from", "_until")
         .agg(F.count("*").alias("window_count"), F.max(latest).alias(latest)),
         "pieces",
     )
-    next_cut = F.lead("_cut").over(Window.partitionBy(*place).orderBy("_cut"))
-    stretches = (
-        pieces.select(*place, F.explode(F.array("_from", "_until")).alias("_cut"))
-        .distinct()
-        .select(*keys, F.timestamp_micros("_cut").alias("_begins"), next_cut.alias("_ends"))
-        .dropna(subset="_ends")
+    in_order = Window.partitionBy(*place).orderBy("_cut")
+    cuts = pieces.select(*place, F.explode(F.array("_from", "_until")).alias("_cut")).distinct()
+    numbers = {"_number": F.row_number().over(in_order), "_next": F.lead("_cut").over(in_order)}
+    cuts = materialize(cuts.withColumns(numbers), "cuts")
+    for bound in ("_from", "_until"):
+        numbered = cuts.select(*place, F.col("_cut").alias(bound), F.col("_number").alias(f"_n{bound}"))
+        pieces = pieces.join(numbered, [*place, bound])
+
+    def with_run_widths(rows: DataFrame, widest: Column) -> DataFrame:
+        levels = F.sequence(F.lit(0), F.ceil(F.log2(widest)).cast("int"))
+        widths = F.transform(levels, lambda level: F.pow(F.lit(2), level).cast("long"))
+        return rows.withColumn("_width", F.explode(widths))
+
+    low, high = F.expr("(_n_from + _width - 1) DIV _width"), F.expr("_n_until DIV _width")
+    ends = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    totals = [F.sum("window_count").alias("window_count"), F.max(latest).alias(latest)]
+    runs = (
+        with_run_widths(pieces, F.col("_n_until") - F.col("_n_from"))
+        .where(low < high)
+        .withColumn("_run", F.explode(F.array_compact(ends)))
+        .groupBy(*place, "_width", "_run")
+        .agg(*totals)
     )
-    begins = F.unix_micros("_begins")
     return (
-        join_pieces(stretches, pieces, keys=keys, time="_begins")
-        .groupBy(*keys, begins.alias("_from"), F.col("_ends").alias("_until"))
-        .agg(F.sum("window_count").alias("window_count"), F.max(latest).alias(latest))
-        .withColumn("_day", floor_div(F.col("_from"), DAY))
+        with_run_widths(cuts.dropna(subset="_next"), F.col("_number"))
+        .withColumn("_run", F.expr("_number DIV _width"))
+        .join(runs, [*place, "_width", "_run"])
+        .groupBy(*place, F.col("_cut").alias("_from"), F.col("_next").alias("_until"))
+        .agg(*totals)
     )
 
 

@@ -60,15 +60,19 @@ def lookup_join(
     where: Column | None = None,
     *,
     size: int | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` on equal ``keys`` and, optionally, a further condition.
 
     A lookup that measures small is broadcast, so the rows are not shuffled. Otherwise the rows of
     each hot key are spread over several tasks, and only that key's lookup rows are repeated.
-    A caller that has already summed the lookup's :func:`row_bytes` passes that ``size``.
+    A caller that has already summed the lookup's :func:`row_bytes` passes that ``size``, and
+    one whose rows have ``unique_keys``, which cannot be hot, says so.
     """
     if _fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, where)
+    if unique_keys:
+        return _join(rows, lookup, keys, how, where)
     rows, lookup = _salted(rows, lookup, keys, _hot_keys(rows, keys))
     return _join(rows, lookup, [*keys, "_salt"], how, where).drop("_salt")
 
@@ -107,9 +111,12 @@ def _salted(
     def with_slices(frame: DataFrame) -> DataFrame:
         return frame.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
 
-    # The salt is fixed per input partition, so a retried task sends its rows the same way.
+    # The salt follows from the row, so a retried task sends it the same way. Only exact copies that
+    # lie in the same input partition stay together.
     slices = F.coalesce("_slices", F.lit(1))
-    salted = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices)
+    content = [named(field.name) for field in rows.schema if isinstance(field.dataType, _FIXED)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices).cast("int")
+    salted = with_slices(rows).withColumn("_salt", salt)
     repeated = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_key_hash", "_slices"), repeated.drop("_key_hash", "_slices")
 

@@ -126,8 +126,8 @@ def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most windows that were read from each source database at once, and when."""
-    specs = Migration(spark, data_dir).read("job_specs")
-    return ledger_reports.peak_source_load(_entries(spark, data_dir), specs)
+    calls, specs = map(Migration(spark, data_dir).read, ("ledger_calls", "job_specs"))
+    return ledger_reports.peak_source_load(_entries(spark, data_dir), calls, specs)
 
 
 def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:

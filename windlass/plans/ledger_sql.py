@@ -178,13 +178,22 @@ FROM (FROM (SELECT DISTINCT dataset FROM compared), {GRID})
 LEFT JOIN compared USING (dataset, range_start)
 """
 
-PEAK_SOURCE_LOAD_SQL = """
-WITH loads AS (
+PEAK_SOURCE_LOAD_SQL = f"""
+WITH attempts AS (
+    SELECT job_id, dataset, started_at,
+           CASE WHEN status IN ('DONE', 'FAILED') THEN finished_at
+                WHEN status = 'RUNNING' THEN started_at + INTERVAL 6 HOUR END AS finished_at
+    FROM load_ledger
+    UNION ALL
+    SELECT claims.job_id, claims.dataset, called_at,
+           called_at + coalesce(to_microseconds(duration_us), INTERVAL 6 HOUR)
+    FROM ({ATTEMPT_HISTORY_SQL}) claims JOIN ledger_calls USING (call_id)),
+loads AS (
     SELECT jdbc_url, started_at, finished_at
-    FROM load_ledger JOIN (
+    FROM attempts JOIN (
         FROM job_specs
         QUALIFY spec_id = max(spec_id) OVER (PARTITION BY job_id, dataset)) USING (job_id, dataset)
-    WHERE status IN ('DONE', 'FAILED') AND finished_at > started_at AND jdbc_url IS NOT NULL),
+    WHERE finished_at > started_at AND jdbc_url IS NOT NULL),
 starts AS (
     SELECT jdbc_url, started_at,
            (SELECT count(*) FROM loads other
