@@ -15,6 +15,7 @@ from tests.builders import (
     column_of,
     data_files,
     entries,
+    frame,
     instant,
     plan_of,
     rows_of,
@@ -23,11 +24,23 @@ from tests.builders import (
     trades,
     window,
 )
-from windlass import Backfill, BackfillError, FileSource, FrameSource, Ledger, ParquetTable
+from windlass import (
+    Backfill,
+    BackfillError,
+    BulkLoad,
+    FileSource,
+    FrameSource,
+    Ledger,
+    ParquetTable,
+    WindowsStillRunning,
+)
 from windlass.jobs.catch_up import arrived_before, catch_up
 from windlass.jobs.workers import run_worker, run_workers
+from windlass.operators import ledger_audits
 from windlass.operators.normalize import TradeColumns, normalize_schema
+from windlass.operators.scope import DatasetIsLabel
 from windlass.schemas import LAKE_TRADES, SOURCE_TRADES
+from windlass.sinks.journal import Journal
 from windlass.sources.base import WINDOW, Batch
 from windlass.sources.files import TableSource
 
@@ -74,15 +87,34 @@ def fill(job: Backfill, *rows: dict) -> None:
 
 
 def fail_second_write(monkeypatch, job: Backfill, error: BaseException) -> None:
-    write, writes = job.target.write, []
+    """Let the table store its second window, by either route, and then raise."""
+    writes = []
+
+    def breaking(store):
+        def broken(*arguments):
+            result = store(*arguments)
+            writes.append(arguments)
+            if len(writes) == 2:
+                raise error
+            return result
+
+        return broken
+
+    for route in ("write", "publish"):
+        monkeypatch.setattr(job.target, route, breaking(getattr(job.target, route)))
+
+
+class Shelf:
+    """A destination that is not a table. It counts one too many in windows from ``spoiled_from``."""
+
+    def __init__(self, spoiled_from: str) -> None:
+        self.windows, self.spoiled_from = {}, at(spoiled_from)
 
-    def breaking(*arguments):
-        write(*arguments)
-        writes.append(arguments)
-        if len(writes) == 2:
-            raise error
+    def write_window(self, rows, window) -> None:
+        self.windows[window] = column_of(rows, "trade_id")
 
-    monkeypatch.setattr(job.target, "write", breaking)
+    def count_window(self, window) -> int:
+        return len(self.windows[window]) + (window.start >= self.spoiled_from)
 
 
 @pytest.mark.parametrize("windows_per_batch", [1, 3, 32])
@@ -122,7 +154,8 @@ def test_done_and_running_windows_are_skipped_but_other_jobs_do_not_count(spark,
             window("01-11", "01-21", job_id="another", status="DONE"),
         )
     )
-    job.run()
+    with pytest.raises(WindowsStillRunning, match="2025-01-31"):
+        job.run()
     assert [row[0] for row in outcomes(job)] == ["DONE", "DONE", "DONE", "RUNNING"]
     assert loaded(job) == [3, 3]
 
@@ -145,12 +178,52 @@ def test_without_validation_both_counts_are_recorded(job):
     assert outcomes(job) == [("DONE", 2, 2), ("DONE", 2, 3), ("DONE", 0, 0), ("DONE", 1, 1)]
 
 
-def test_counts_come_from_the_written_table(job, monkeypatch):
-    write = job.target.write
-    monkeypatch.setattr(job.target, "write", lambda rows, *rest: write(rows.distinct(), *rest))
+@pytest.mark.parametrize("windows_per_batch", [1, 32])
+def test_a_surprise_mismatch_stops_the_run_at_its_window(job, monkeypatch, windows_per_batch):
+    staging = job.target.staging
+    monkeypatch.setattr(job.target, "staging", lambda rows, *rest: staging(rows.distinct(), *rest))
     with pytest.raises(BackfillError, match="src 2 dst 1"):
+        replace(job, windows_per_batch=windows_per_batch).run()
+    assert [row[0] for row in outcomes(job)] == ["DONE", "FAILED"]
+    assert loaded(job) == [1, 2, 3] and job.ledger.history().count() == 4
+
+
+def test_a_destination_of_ones_own_is_written_and_asked_window_by_window(job):
+    shelf = Shelf(spoiled_from="01-01")
+    with pytest.raises(BackfillError, match="src 2 dst 3"):
+        replace(job, target=shelf).run()
+    assert outcomes(job) == [("FAILED", None, None)] and list(shelf.windows.values()) == [[1, 2]]
+    shelf.spoiled_from = at("02-01")
+    replace(job, target=shelf).run()
+    assert outcomes(job) == ALL_DONE and list(shelf.windows.values()) == [[1, 2], [3, 3], [], [4]]
+
+
+def test_a_backfills_windows_are_never_taken_for_an_empty_dataset(spark, job, monkeypatch):
+    job, source = replace(job, dataset="everything"), trades(spark, *ROWS)
+    fail_second_write(monkeypatch, job, OSError("disk full"))
+    with pytest.raises(OSError):
         job.run()
-    assert [row[0] for row in outcomes(job)] == ["DONE", "FAILED", "DONE", "DONE"]
+    with pytest.raises(DatasetIsLabel, match="Run that backfill again"):
+        BulkLoad(source=source, target=job.target, ledger=job.ledger).retry_waiting()
+    for audit in (ledger_audits.late_rows_after_done, ledger_audits.recount_windows):
+        with pytest.raises(DatasetIsLabel):
+            audit(job.entries(), source)
+    with pytest.raises(DatasetIsLabel):
+        ledger_audits.unledgered_rows(source, job.ledger.read())
+    assert job.ledger.read_by_dataset().isEmpty()
+    job.run()
+    assert outcomes(job) == ALL_DONE
+
+
+def test_a_source_may_spell_times_its_own_way_and_none_is_dropped_in_silence(spark, job):
+    spellings = ["2025-01-05 10:00:00+00", "05/01/2025 10:00", "1736071200000", "2025-01-05T10:00"]
+    rows = frame(spark, "trade_id long, trade_timestamp string", enumerate([*spellings, None]))
+    with pytest.raises(BackfillError, match="Unreadable times in trade_timestamp: 4 rows"):
+        replace(job, source=FrameSource(rows)).run()
+    assert outcomes(job) == []
+    formats = ("iso8601", "dd/MM/yyyy HH:mm", "epoch_millis")
+    replace(job, source=FrameSource(rows, time_formats=formats)).run()
+    assert rows_of(job.target.read()) == [(n, at("01-05 10:00")) for n in range(4)]
 
 
 def test_an_unfit_value_stops_the_job_before_its_window_is_written(spark, job):
@@ -178,13 +251,15 @@ def test_rows_outside_their_window_fail_it_unwritten(spark, job):
     assert loaded(job) == [1, 2]
 
 
-def test_a_failed_write_is_recorded_and_redone(job, monkeypatch):
-    job = replace(job, windows_per_batch=1)
+@pytest.mark.parametrize("windows_per_batch", [1, 32])
+def test_a_failed_write_is_recorded_and_redone(job, monkeypatch, windows_per_batch):
+    job = replace(job, windows_per_batch=windows_per_batch)
     fail_second_write(monkeypatch, job, OSError("disk full"))
     with pytest.raises(OSError, match="disk full"):
         job.run()
     assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None)]
-    replace(job, windows_per_batch=32).run()
+    assert loaded(job) == [1, 2, 3, 3]
+    job.run()
     assert outcomes(job) == ALL_DONE
     assert column_of(job.entries(), "last_error") == [None, None, None, "disk full"]
     assert loaded(job) == [1, 2, 3, 3, 4]
@@ -195,7 +270,7 @@ def test_a_large_batch_is_recorded_step_by_step(job, monkeypatch):
     fail_second_write(monkeypatch, job, OSError("disk full"))
     with pytest.raises(OSError, match="disk full"):
         job.run()
-    assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None), ("FAILED", None, None)]
+    assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None)]
     job.run()
     assert outcomes(job) == ALL_DONE
     assert loaded(job) == [1, 2, 3, 3, 4]
@@ -229,11 +304,18 @@ def test_an_unfit_value_counts_even_if_the_transform_drops_its_row(spark, job):
     assert outcomes(job) == [("DONE", 2, 2), ("FAILED", None, None)]
 
 
-def test_a_killed_run_is_finished_only_by_reclaiming(job, monkeypatch):
+@pytest.mark.parametrize("windows_per_batch", [1, 32])
+def test_a_killed_run_is_finished_only_by_reclaiming(job, monkeypatch, windows_per_batch):
+    job = replace(job, windows_per_batch=windows_per_batch)
     fail_second_write(monkeypatch, job, Killed())
-    with pytest.raises(Killed):
-        replace(job, windows_per_batch=1).run()
-    job.run()
+    with monkeypatch.context() as dying, pytest.raises(Killed):
+        dying.setattr(Journal, "fold", lambda journal: None)
+        job.run()
+    job = replace(job, ledger=Ledger(job.ledger.spark, job.ledger.path))
+    assert outcomes(job) == [("DONE", 2, 2), ("RUNNING", None, None)]
+    assert loaded(job) == [1, 2, 3, 3]
+    with pytest.raises(WindowsStillRunning):
+        job.run()
     assert [row[0] for row in outcomes(job)] == ["DONE", "RUNNING", "DONE", "DONE"]
     replace(job, reclaim_running=True).run()
     assert outcomes(job) == ALL_DONE
@@ -334,7 +416,9 @@ def test_csv_files_and_tables_are_sources_too(spark, job, tmp_path):
     Path(tmp_path, "in.csv").write_text("id,trade_timestamp\n1,2025-01-11\n2,2025-02-01\n3,junk\n")
     schema = "trade_id long, trade_timestamp string"
     csv = FileSource(spark, str(tmp_path / "in.csv"), schema, file_format="csv", header="true")
-    replace(job, source=csv).run()
+    with pytest.raises(BackfillError, match="Unreadable times"):
+        replace(job, source=csv).run()
+    replace(job, source=csv, lenient=True).run()
     copy = ParquetTable(spark, str(tmp_path / "copy"), grain="month")
     replace(job, job_id="copy", source=TableSource(job.target), target=copy).run()
     assert rows_of(copy.read()) == [(1, at("01-11"))]

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bag_of, column_of, entries, frame, rows_of, trade, trades, window
-from windlass import BulkLoad, ParquetTable
+from windlass import BackfillError, BulkLoad, ParquetTable
 from windlass.jobs.bulk import run_job_specs
 from windlass.schemas import JOB_SPECS, LAKE_TRADES, WINDOW_KEY
+from windlass.sources.files import scan_ranges
 
 SOURCE = [trade(1, "01-02"), trade(2, "01-05 08:00"), trade(3, "01-02", "perp"), trade(4, "01-20")]
 
@@ -28,6 +29,35 @@ def fill(load: BulkLoad, *rows: dict) -> None:
     load.target.append(trades(load.target.spark, *rows, schema=LAKE_TRADES))
 
 
+def test_an_error_in_a_later_step_keeps_the_earlier_ones(spark, load, monkeypatch):
+    load = replace(load, rows_per_step=1)
+    windows = planned(spark, window("01-01", "01-08"), window("01-20", "01-22"))
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(load.target, "rewrite", None)
+        load.run(windows)
+    assert [row[1] for row in rows_of(load.ledger.read(), "range_start", "status")] == ["DONE", "FAILED"]
+    assert rows_of(load.retry_waiting(), "status", "dst_row_count") == [("DONE", 1)]
+    assert column_of(load.target.read(), "trade_id") == [1, 2, 4]
+
+
+def test_far_apart_windows_read_only_their_own_days(spark, load, monkeypatch):
+    scanned = []
+
+    def scan(source, time, *ranges):
+        scanned.extend((each.start.day, each.end.day) for each in ranges)
+        return scan_ranges(source, time, *ranges)
+
+    monkeypatch.setattr("windlass.jobs.bulk.scan_ranges", scan)
+    load.run(planned(spark, window("01-02 06:00", "01-03"), window("01-20", "01-21 01:00")))
+    assert scanned == [(2, 3), (20, 22)] and column_of(load.target.read(), "trade_id") == [4]
+
+
+def test_a_strict_load_refuses_times_that_no_window_could_hold(spark, load):
+    source = frame(spark, "dataset string, trade_timestamp string", [("spot", "yesterday")])
+    with pytest.raises(BackfillError, match="Unreadable times"):
+        replace(load, source=source).run(planned(spark, window("01-01", "01-08")))
+
+
 @pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
 def test_a_retry_replaces_only_what_it_reloads(spark, request, load, large):
     if large:

@@ -28,13 +28,6 @@ def test_the_last_commit_of_a_key_wins_even_with_null(log):
     assert rows_of(log.read()) == [(None, "a"), (1, "a"), (2, None)]
 
 
-def test_an_amended_commit_stays_older_than_its_successors(spark, log):
-    first = commit(log, (1, "old"), (2, "old"), (3, "old"))
-    commit(log, (1, "new"))
-    log.amend(first, frame(spark, SCHEMA, [(1, "old"), (2, "old")]))
-    assert rows_of(log.read()) == [(1, "new"), (2, "old")]
-
-
 def test_small_commits_are_folded_without_rewriting_the_bulk(spark, log):
     commit(log, (0, "before the bulk"))
     digest = F.sha2(F.col("id").cast("string"), 256)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, column_of, frame, rows_of, span, trade, trades
-from windlass import Backfill, CsvExport, PointExport, Quarantine
+from windlass import Backfill, BackfillError, CsvExport, FrameSource, PointExport, Quarantine
 from windlass.config import Config, build_backfill
 from windlass.jobs import imports
 from windlass.jobs.errors import RowsLost
@@ -177,3 +177,35 @@ def test_filling_from_staging_adds_each_trade_once(spark, staging, table):
     assert column_of(imports.fill_from_staging(staging, source, table), "row_id") == [2]
     assert imports.fill_from_staging(staging, source, table).isEmpty()
     assert rows_of(table.read(), "trade_id", "price", "note") == [(2, None, None), (9, 1, None)]
+
+
+def test_an_empty_file_is_listed_as_rejected(spark, job_for, tmp_path):
+    folder = tmp_path / "my exports"
+    folder.mkdir()
+    Path(folder, "empty.csv").touch()
+    Path(folder, "full.csv").write_text("trade_id,trade_timestamp\n1,2025-01-02\n")
+    export = CsvExport(spark, str(folder), str(tmp_path / "aside"))
+    assert column_of(job_for(export).run(), "dst_row_count") == [0, 0, 0, 0, 1]
+    [(name, reason)] = rows_of(export.bad_files.read(), "file_name", "reason")
+    assert name.endswith("/empty.csv") and reason == "missing header"
+
+
+def test_every_row_is_loaded_outside_or_quarantined(spark, job_for, quarantine):
+    times = [("05/01/2025 10:00", None), ("05/02/2025 10:00", None), ("30/02/2025 10:00", None)]
+    times += [(None, None), ("05/01/2025 10:00", "soon")]
+    schema = "row_id long, trade_timestamp string, dispatcher_time string"
+    rows = frame(spark, schema, [(n, *pair) for n, pair in enumerate(times)])
+    job = job_for(FrameSource(rows, time_formats=["dd/MM/yyyy HH:mm"]))
+    with pytest.raises(BackfillError, match="2 rows"):
+        imports.backfill_with_quarantine(job, quarantine, strict=True)
+    outcomes = imports.backfill_with_quarantine(job, quarantine)
+    assert rows_of(outcomes, "row_id", "outcome", "trade_timestamp") == [
+        (0, "loaded", at("01-05 10:00")),
+        (1, "outside", None),
+        *[(n, "quarantined", None) for n in (2, 3, 4)],
+    ]
+    assert rows_of(quarantine.read(), "trade_timestamp", "reason") == [
+        (None, "missing trade_timestamp"),
+        ("05/01/2025 10:00", "unreadable dispatcher_time"),
+        ("30/02/2025 10:00", "unreadable trade_timestamp"),
+    ]

@@ -10,8 +10,10 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bag_of, calls, column_of, entries, instant, rows_of, window
+from tests.builders import at, bag_of, calls, column_of, entries, instant, rows_of, span, window
 from windlass.operators import transitions
+from windlass.schemas import WINDOW_KEY
+from windlass.sinks.journal import Journal
 from windlass.sinks.ledger import Ledger
 
 STATUSES = ["PENDING", "FAILED", "RUNNING", "DONE", "done", "FAILED "]
@@ -88,12 +90,6 @@ def test_stale_claims_are_released_once(spark, ledger):
         assert column_of(released.entries, "job_id") == expected
 
 
-def test_a_narrowed_claim_leaves_no_trace_of_the_rest(spark, ledger):
-    claim = ledger.claim(calls(spark, week("kept"), week("given back")))
-    ledger.narrow(claim, F.col("job_id") == "kept")
-    assert column_of(ledger.history(), "job_id") == ["kept"]
-
-
 def test_compaction_keeps_the_entries_and_later_changes_win(spark, ledger, every_status):
     ledger.seed(every_status).claim(calls(spark, week("FAILED")))
     before = bag_of(ledger.read())
@@ -135,3 +131,28 @@ def test_rivals_that_saw_the_same_ledger_never_both_win(spark, ledger, monkeypat
         winners = sorted(sum(pool.map(claim_as, rivals), []))
     assert len(winners) == 2
     assert column_of(ledger.history(), "worker") == winners
+
+
+def test_of_two_journals_only_the_first_keeps_a_window(spark, ledger):
+    claims, job = entries(spark, week()).select(*WINDOW_KEY), F.col("job_id") == "job"
+    first_week = span("01-01", "01-08")
+    with ledger.journal(claims, job) as one, Ledger(spark, ledger.path).journal(claims, job) as other:
+        assert one.claim(first_week)
+        one.mark_done(first_week, 3, 3)
+        one.fold()
+        assert not other.claim(first_week) and other.contested
+    assert rows_of(ledger.history(), "version", "status") == [(1, "RUNNING"), (2, "DONE")]
+    assert not list(Path(ledger.path).rglob("*.note"))
+
+
+def test_many_batches_leave_few_commits_and_their_whole_history(ledger):
+    log, first_week = ledger._log, span("01-01", "01-08")
+    for number in range(200):
+        journal = Journal(log, log.commits(), F.lit(True), [week(f"job{number}")])
+        assert journal.claim(first_week)
+        journal.mark_done(first_week, number, number)
+        journal.fold()
+        log.merge_journals()
+        assert len(log.commits()) <= 16
+    assert ledger.history().count() == 400
+    assert column_of(ledger.read(), "dst_row_count") == list(range(200))

@@ -17,7 +17,7 @@ from tests.builders import (
     trades,
     window,
 )
-from windlass import BulkLoad, ParquetTable
+from windlass import BulkLoad, ColumnFill, ParquetTable, Quarantine
 from windlass.jobs import layout, repair
 from windlass.jobs.errors import RowsLost
 from windlass.jobs.ledger_upkeep import adopt_loaded_windows, reopen_changed_windows
@@ -143,7 +143,90 @@ def test_changes_to_passed_through_columns_are_found(spark):
     ]
 
 
-def test_a_rollback_spares_rows_that_other_windows_hold_and_frees_an_append(spark, table, ledger):
+@pytest.fixture
+def removed(spark, tmp_path) -> Quarantine:
+    return Quarantine(spark, str(tmp_path / "removed"))
+
+
+def test_a_rollback_spares_refused_windows_and_rows_that_the_source_lacks(spark, table, ledger, removed):
+    rows = [trade(1, "01-01"), trade(2, "01-05")]
+    table.append(lake(spark, *rows, trade(3, "01-05")))
+    load = BulkLoad(source=trades(spark, *rows), target=table, ledger=ledger)
+    load.run(entries(spark, window("01-01", "01-03"), window("01-03", "01-08")), "append")
+    assert column_of(ledger.read(), "status") == ["FAILED"] * 2
+    assert repair.roll_back_failed_windows(ledger.read(), load.source, table, removed).isEmpty()
+    wrote = entries(spark, window("01-03", "01-08", status="FAILED", last_error="disk full"))
+    repair.roll_back_failed_windows(wrote, load.source, table, removed)
+    assert column_of(table.read(), "trade_id") == [1, 3]
+    assert column_of(removed.read(), "trade_id") == [2]
+
+
+def break_overwrites(monkeypatch, table: ParquetTable) -> None:
+    """Let an overwrite die when the old files have gone and the new ones are not yet there."""
+
+    def dying(rows, overwrite):
+        for partition in table.partitions_of(rows):
+            table._clear(partition)
+        raise OSError("power cut")
+
+    monkeypatch.setattr(table, "_save", dying)
+
+
+def test_an_interrupted_rewrite_is_finished_with_every_carried_row(spark, table, monkeypatch):
+    table.append(lake(spark, trade(1, "01-01"), trade(1, "01-01"), trade(2, "01-01", "other")))
+    break_overwrites(monkeypatch, table)
+    with pytest.raises(OSError, match="power cut"):
+        repair.remove_append_duplicates(trades(spark, trade(1, "01-01")), table)
+    restarted = ParquetTable(spark, table.path)
+    assert restarted.is_empty()
+    restarted.recover()
+    assert column_of(restarted.read(), "trade_id") == [1, 2]
+    restarted.append(lake(spark, trade(3, "01-01")))
+    restarted.recover()
+    assert column_of(restarted.read(), "trade_id") == [1, 2, 3]
+
+
+def test_a_rewrite_with_the_wrong_count_touches_nothing(spark, table):
+    table.append(lake(spark, trade(1, "01-01"), trade(2, "01-01")))
+    before = data_files(table.path)
+    with pytest.raises(RowsLost):
+        table.rewrite(table.read().limit(1), expected=2)
+    assert data_files(table.path) == before
+
+
+def test_added_columns_are_filled_where_the_source_agrees(spark, table, ledger, monkeypatch):
+    stored = [*[trade(n, "01-02", price="5") for n in (1, 1, 2, 3)], trade(4, "01-09"), trade(5, None)]
+    table.append(lake(spark, *stored).drop("side", "note"))
+    source = trades(
+        spark,
+        *[trade(1, "01-02", side="buy")] * 2,
+        *[trade(2, "01-02", side="buy", note=note) for note in ("late", None)],
+        trade(3, "01-03", side="buy"),
+        trade(4, "01-09", side="sell", note="kept"),
+        trade(5, None, side="buy"),
+    )
+
+    def fill(target: ParquetTable, *columns: str) -> ColumnFill:
+        names = {"job_id": "widen", "dataset": "all", "span": span("01-01", "01-15")}
+        return ColumnFill(**names, source=source, target=target, ledger=ledger, columns=columns)
+
+    with pytest.raises(ValueError, match="venue"):
+        fill(table, "side", "venue")
+    break_overwrites(monkeypatch, table)
+    with pytest.raises(OSError, match="power cut"):
+        fill(table, "side", "note").run()
+    job = fill(ParquetTable(spark, table.path), "side", "note")
+    assert [row[2:] for row in rows_of(job.run())] == [(4, 1, 1), (1, 0, 0)]
+    assert rows_of(job.target.read(), "trade_id", "side", "note", "price") == [
+        *[(1, "buy", None, 5)] * 2,
+        *[(2, None, None, 5), (3, None, None, 5), (4, "sell", "kept", 1), (5, None, None, 1)],
+    ]
+    assert job.run().isEmpty()
+
+
+def test_a_rollback_spares_rows_that_other_windows_hold_and_frees_an_append(
+    spark, table, ledger, removed
+):
     rows = [trade(1, "01-01"), trade(2, "01-02"), trade(3, "01-03 05:00"), trade(4, "01-03 06:00")]
     table.append(lake(spark, *rows, trade(5, "01-02", "other"), trade(6, "01-09"), trade(7, None)))
     windows = entries(
@@ -154,11 +237,11 @@ def test_a_rollback_spares_rows_that_other_windows_hold_and_frees_an_append(spar
         window("01-03 06:00", "01-04", job_id="finished", status="DONE"),
     )
     before = data_files(table.path)
-    report = repair.roll_back_failed_windows(windows, table)
+    report = repair.roll_back_failed_windows(windows, trades(spark, *rows), table, removed)
     assert rows_of(report, "rows_removed", "rows_after") == [(1, 0), (1, 0), (1, 1)]
     assert column_of(table.read(), "trade_id") == [4, 5, 6, 7]
     assert days_of(before - data_files(table.path)) == {"01-01", "01-02", "01-03"}
-    assert repair.roll_back_failed_windows(windows, table).isEmpty()
+    assert repair.roll_back_failed_windows(windows, trades(spark, *rows), table, removed).isEmpty()
 
     load = BulkLoad(source=trades(spark, *rows), target=table, ledger=ledger)
     again = load.run(entries(spark, window("01-01", "01-03")), "append")

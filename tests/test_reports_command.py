@@ -33,3 +33,9 @@ def test_a_report_is_written_for_the_range_given(spark, awkward_dir, tmp_path):
 def test_a_wrong_request_is_refused(awkward_dir, capsys, arguments, message):
     assert main(["report", *arguments, "--data", awkward_dir]) == 2
     assert message in capsys.readouterr().err
+
+
+def test_a_printed_report_has_all_its_rows(spark, data_dir, capsys):
+    assert main(["report", "cast_decimals", "--data", data_dir]) == 0
+    rows = all_plans()["cast_decimals"](spark, data_dir).count()
+    assert len(capsys.readouterr().out.splitlines()) == 1 + rows > 1001

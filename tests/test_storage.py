@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from windlass.storage import materialize, shared_folder, staged
+from windlass.storage import materialize, scratch_scope, shared_folder, staged
 
 
 def session_without_folder(master: str) -> Mock:
@@ -44,3 +44,10 @@ def test_a_staged_copy_is_removed_even_after_an_error(spark):
         assert rows.count() == 3 and copies()
         raise ZeroDivisionError
     assert not copies()
+
+
+def test_a_scope_removes_what_was_stored_in_it_and_nothing_else(spark):
+    before = materialize(spark.range(2), "scoped")
+    with scratch_scope():
+        assert materialize(spark.range(3), "scoped").count() == 3
+    assert len(list(Path(shared_folder(spark)).glob("scoped-*"))) == 1 and before.count() == 2

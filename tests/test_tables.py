@@ -102,7 +102,7 @@ def test_bad_writes_are_refused_before_anything_changes(spark, create):
         table.write(rows, window, "merge")
     with pytest.raises(ValueError, match="no columns"):
         table.write(rows.withColumn("fee", F.lit(1)), window)
-    with pytest.raises(ValueError, match="Missing required"):
+    with pytest.raises(ValueError, match="lacks"):
         table.write(rows.drop("note"), window)
     assert ids(table) == [1]
 

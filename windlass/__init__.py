@@ -2,9 +2,11 @@
 
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.bulk import BulkLoad
-from windlass.jobs.errors import BackfillError
+from windlass.jobs.errors import BackfillError, WindowsStillRunning
+from windlass.jobs.widening import ColumnFill
 from windlass.operators.normalize import TradeColumns
 from windlass.sinks.catalog import CatalogTable
+from windlass.sinks.destination import Destination
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import ParquetTable
@@ -19,7 +21,9 @@ __all__ = [
     "BackfillError",
     "BulkLoad",
     "CatalogTable",
+    "ColumnFill",
     "CsvExport",
+    "Destination",
     "FileSource",
     "FrameSource",
     "JdbcSource",
@@ -31,4 +35,5 @@ __all__ = [
     "TableSource",
     "TimeRange",
     "TradeColumns",
+    "WindowsStillRunning",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
@@ -12,7 +13,6 @@ from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windlass.config import Config, build_backfill, control_table
 from windlass.jobs.backfill import Backfill
@@ -24,13 +24,11 @@ from windlass.operators.ledger_reports import job_progress
 from windlass.operators.transitions import pending_windows
 from windlass.plans.index import all_plans
 from windlass.schemas import BOUNDS
-from windlass.storage import store
+from windlass.storage import scratch_scope, store
 from windlass.timerange import TimeRange, utc_moment
 
 JobCommand = Callable[[Backfill, argparse.Namespace], DataFrame]
 
-_SHOWN_ROWS = 1000
-
 
 def _now() -> datetime:
     return utc_moment(datetime.now(timezone.utc))
@@ -51,8 +49,7 @@ def _plan(job: Backfill, _options: argparse.Namespace) -> DataFrame:
 
 
 def _status(job: Backfill, _options: argparse.Namespace) -> DataFrame:
-    error = F.substring_index("last_error", "\n", 1).alias("last_error")
-    shown = job.entries().select(*BOUNDS, "status", "src_row_count", "dst_row_count", error)
+    shown = job.entries().select(*BOUNDS, "status", "src_row_count", "dst_row_count", "last_error")
     return shown.orderBy(*BOUNDS)
 
 
@@ -71,10 +68,20 @@ def _import_ledger(job: Backfill, options: argparse.Namespace) -> DataFrame:
     return job_progress(job.entries())
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    """Write a result as Parquet, or print all its rows as tab-separated text, a part at a time."""
+    if options.output:
+        store(result, options.output)
+        return
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(result.columns)
+    lines.writerows(result.toLocalIterator())
+
+
 def _on_job(command: JobCommand, options: argparse.Namespace) -> None:
     options.config = Config.from_file(options.config)
     spark = SparkSession.builder.appName(options.config.job_id).getOrCreate()
-    command(build_backfill(spark, options.config), options).show(_SHOWN_ROWS, truncate=False)
+    _deliver(command(build_backfill(spark, options.config), options), options)
 
 
 def _list_reports(_options: argparse.Namespace) -> None:
@@ -90,11 +97,8 @@ def _report(options: argparse.Namespace) -> None:
         if "span" not in inspect.signature(plan).parameters:
             raise ValueError(f"{options.name} takes no range")
         plan = partial(plan, span=TimeRange(*options.range))
-    result = plan(SparkSession.builder.appName(options.name).getOrCreate(), options.data)
-    if options.output:
-        store(result, options.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    spark = SparkSession.builder.appName(options.name).getOrCreate()
+    _deliver(plan(spark, options.data), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     def job_command(name: str, action: JobCommand, summary: str) -> argparse.ArgumentParser:
         sub = command(name, partial(_on_job, action), summary)
         sub.add_argument("-c", "--config", required=True, help="the job's YAML or JSON file")
+        sub.add_argument("--output", help="a new folder for the result, as Parquet")
         return sub
 
     run = job_command("run", _run, "load every window that is not done")
@@ -133,12 +138,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a window failed and 2 if a setting is wrong."""
+    """Run one command. The exit status is 1 for a failed or skipped window, 2 for a wrong setting."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windlass").setLevel(logging.INFO)
     try:
-        options.action(options)
+        with scratch_scope():
+            options.action(options)
     except (BackfillError, ValueError) as error:
         print(f"windlass: {error}", file=sys.stderr)
         return 1 if isinstance(error, BackfillError) else 2

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,13 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 BOUND_PATTERN = f"{_DATE}{_CLOCK}Z"
 
+# Time formats with a name. ISO 8601 allows more than the default: no seconds, and short offsets.
+ISO_8601, EPOCH_MILLIS = "iso8601", "epoch_millis"
+_MINUTE = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_SHORT_ZONE = r"[+-][0-9]{2}(?:[0-9]{2})?"
+# The fields of any other format, in the order of the default spelling.
+_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
 # Magnitudes beyond which no decimal type can tell a number from zero, or hold it at all.
 _NEGLIGIBLE = 1e-39
 _ENORMOUS = 1e39
@@ -30,12 +40,16 @@ def parse_bound(text: Column) -> Column:
     return F.when(matches(text, BOUND_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """``YYYY-MM-DD[(T| )HH:MM:SS[.fraction][zone]]`` as an instant; without a zone it is UTC.
 
-    Surrounding spaces are ignored and fractions are cut to microseconds.
+    Surrounding spaces are ignored and fractions are cut to microseconds. ``formats`` replace that
+    spelling, and the first that fits counts: ``iso8601``, ``epoch_millis`` (13 digits), or a layout
+    of ``yyyy``, ``MM``, ``dd`` and optionally ``HH``, ``mm``, ``ss``, such as ``dd/MM/yyyy HH:mm``.
     """
     text = F.trim(text)
+    if formats:
+        return F.coalesce(*[_parse_format(text, each) for each in formats])
     zoned = (
         F.when(matches(text, _DATE + _CLOCK), F.concat(text, F.lit("Z")))
         .when(matches(text, _DATE + _CLOCK + _ZONE), text)
@@ -44,6 +58,26 @@ def parse_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def _parse_format(text: Column, time_format: str) -> Column:
+    if time_format == EPOCH_MILLIS:
+        return F.when(matches(text, "[0-9]{13}"), F.timestamp_millis(text.try_cast("long")))
+    if time_format == ISO_8601:
+        short_zone = F.when(matches(text, _DATE + _CLOCK + _SHORT_ZONE), text.try_cast("timestamp"))
+        completed = F.when(matches(text, _DATE + _MINUTE), F.concat(text, F.lit(":00")))
+        return F.coalesce(parse_time(F.coalesce(completed, text)), short_zone)
+    parts = re.split(f"({'|'.join(_FIELDS)})", time_format)
+    fields = parts[1::2]
+    if len(set(fields)) < len(fields) or not set(fields) >= set(_FIELDS[:3]):
+        raise ValueError(f"The time format {time_format!r} needs yyyy, MM and dd, each once")
+    pattern = "".join(
+        f"(?<{part}>[0-9]{{{len(part)}}})" if at % 2 else re.escape(part)
+        for at, part in enumerate(parts)
+    )
+    filled = [f"${{{name}}}" if name in fields else "00" for name in _FIELDS]
+    default = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*filled))
+    return F.when(matches(text, pattern), parse_time(default))
+
+
 def parse_decimal(text: Column, target: T.DecimalType) -> Column:
     """Digits with optional sign, point and exponent, rounded with halves away from zero.
 
@@ -64,7 +98,7 @@ def parse_integer(text: Column) -> Column:
     return F.when(matches(text, "[+-]?[0-9]++"), text.try_cast("long"))
 
 
-def to_instant(value: Column, source: T.DataType) -> Column:
+def to_instant(value: Column, source: T.DataType, time_formats: Sequence[str] = ()) -> Column:
     """A value of any type as an instant. Zone-less values are UTC and numbers are seconds."""
     if isinstance(source, T.TimestampType):
         return value
@@ -73,7 +107,7 @@ def to_instant(value: Column, source: T.DataType) -> Column:
     if isinstance(source, T.DateType):
         return F.timestamp_micros(day_micros(value))
     if isinstance(source, T.StringType):
-        return parse_time(value)
+        return parse_time(value, time_formats)
     return value.try_cast("timestamp")
 
 
@@ -81,9 +115,18 @@ def to_decimal(value: Column, source: T.DataType, target: T.DecimalType) -> Colu
     """A value of any type as ``target``. Binary floats are taken at their shortest decimal form."""
     if isinstance(source, (T.StringType, T.FloatType)):
         return parse_decimal(F.trim(value.cast("string")), target)
+    if isinstance(source, T.DoubleType):
+        huge = (F.abs(value) > 2.0**53) & (F.abs(value) < _ENORMOUS)
+        return F.when(huge, _fewest_digits(value).try_cast(target)).otherwise(value.try_cast(target))
     return value.try_cast(target)
 
 
+def _fewest_digits(huge: Column) -> Column:
+    """The shortest text that gives a double back. Java 17 prints more digits for some above 2^53."""
+    texts = [F.format_string(f"%.{digits - 1}e", huge) for digits in (15, 16, 17)]
+    return F.coalesce(*[F.when(text.try_cast("double") == huge, text) for text in texts])
+
+
 def holds_value(value: Column, source: T.DataType) -> Column:
     """Whether there is something to convert. Floating-point NaN and infinity count as missing."""
     if isinstance(source, (T.FloatType, T.DoubleType)):

@@ -20,6 +20,7 @@ COUNT_MISMATCH = "Rowcount mismatch window=%s src %s dst %s"
 STRAY_ROWS = "Rows outside window=%s: %s extracted rows have no time or one outside it"
 UNFIT_VALUES = "Unfit values in window=%s: %s rows do not convert to the destination's types"
 ALREADY_FILLED = "Append refused for window=%s: the destination already holds %s rows in it"
+UNREADABLE_TIMES = "Unreadable times in %s: %s rows cannot be placed in any window"
 
 _WIDTH_WITH_MICROS = len("2000-01-01T00:00:00.000000")
 
@@ -42,6 +43,12 @@ def window_error(message: str, *counts: Column | str) -> Column:
     return F.format_string(message, window_key(), *counts)
 
 
+def was_refused(error: Column) -> Column:
+    """Whether an error says that its window was failed before anything was written."""
+    openings = [text.partition("%")[0] for text in (STRAY_ROWS, UNFIT_VALUES, ALREADY_FILLED)]
+    return F.coalesce(error.rlike(f"^(?:{'|'.join(openings)})"), F.lit(False))
+
+
 def extraction_settings(
     url: Column, user: Column, driver: Column, fetch_size: Column, template: Column
 ) -> Column:

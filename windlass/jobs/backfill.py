@@ -2,53 +2,64 @@
 
 from __future__ import annotations
 
+import logging
+import random
+import time
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.functions.times import clock_literal
-from windlass.functions.window_text import window_fingerprint
+from windlass.functions.window_text import UNREADABLE_TIMES, window_fingerprint
 from windlass.jobs.batch import BatchLoad
+from windlass.jobs.errors import BackfillError, WindowsStillRunning
 from windlass.jobs.extraction import Extraction, Transform
 from windlass.operators.normalize import STANDARD_COLUMNS, TradeColumns, require_columns
 from windlass.operators.specs import OVERWRITE_PARTITIONS, require_write_mode
+from windlass.operators.transitions import RUNNING, WAITING
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, require_chunk_days
-from windlass.schemas import BOUNDS
+from windlass.schemas import WINDOW_KEY
+from windlass.sinks.destination import Destination
+from windlass.sinks.journal import Journal
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.tables import PartitionedTable
-from windlass.sources.base import WINDOW, Batch, Source
+from windlass.sources.base import Batch, Source
+from windlass.storage import scratch_scope
 from windlass.timerange import TimeRange
 
-# Added to a window's number, this puts it after every window that has not been postponed.
-_POSTPONED = 2**32
+logger = logging.getLogger(__name__)
+
+# Two workers that both gave way on a window wait up to this long before they look again.
+_PAUSE_SECONDS = 0.5
 
 
 @dataclass(frozen=True, kw_only=True)
 class Backfill:
     """Copies ``span`` from ``source`` to ``target`` and records every window in ``ledger``.
 
-    Windows are claimed and read in batches, so the number of Spark actions grows with the batches
-    and not with the windows. The outcome is still that of going window by window: the run ends at
-    the first window that fails, the earlier ones are done and the later ones untouched. Only an
-    error in the middle of a write, such as a full disk, fails all the windows of that write.
+    Windows are read and checked in batches, but claimed, written and recorded one after another.
+    The run ends at the first window that fails or is killed: the earlier ones are done and the
+    later ones untouched, whatever the size of the batches.
 
     Attributes:
+        dataset: Part of the job's name. It selects no rows, and the ledger remembers that.
+        target: A partitioned table, or any :class:`~windlass.sinks.destination.Destination`.
         write_mode: ``overwrite_partitions`` makes retries harmless; ``append`` only adds rows.
         columns: What the source calls its time, dispatch time, price and volume.
-        lenient: Load values that do not convert as null, instead of failing their window.
+        lenient: Load values that do not convert as null, instead of failing their window, and pass
+            over rows whose event time cannot be read, instead of refusing to start.
         transform: Applied to each window's normalized rows on their own, before they are counted.
         transform_whole_batch: Apply it once per batch instead. That is faster, and right if the
             function never combines rows of different windows.
         validate_counts: Fail a window whose destination count differs from its source count, and
             refuse to append to a window that already holds rows.
         reclaim_running: Also take over RUNNING windows, after the run that held them was killed.
-        windows_per_batch: How many windows are claimed and read together.
-        rows_per_write: A batch with more rows is written and recorded in several steps, which
-            bounds both the shuffle and the work that a failure wastes. No window is divided.
+        windows_per_batch: How many windows are read together. It affects only the speed.
+        rows_per_write: A batch with more rows is staged in several steps, which bounds the shuffle.
         worker: A name for this run, kept with the entries that it changes.
     """
 
@@ -56,7 +67,7 @@ class Backfill:
     dataset: str
     span: TimeRange
     source: Source
-    target: PartitionedTable
+    target: PartitionedTable | Destination
     ledger: Ledger
     chunk_days: int = DEFAULT_CHUNK_DAYS
     write_mode: str = OVERWRITE_PARTITIONS
@@ -77,10 +88,12 @@ class Backfill:
             raise ValueError("windows_per_batch and rows_per_write must be positive")
         require_chunk_days(self.chunk_days)
         require_write_mode(self.write_mode)
-        if self.transform is None and self.columns.time != self.target.time_col:
+        if self.transform is None and self.columns.time != self._written_time:
             raise ValueError(
-                f"The source's time is {self.columns.time}, the target's {self.target.time_col}"
+                f"The source's time is {self.columns.time}, the target's {self._written_time}"
             )
+        if not isinstance(self.target, PartitionedTable) and self.write_mode != OVERWRITE_PARTITIONS:
+            raise ValueError("A destination of one's own replaces windows; it cannot append")
         known = self.source.known_columns()
         if known is not None:
             require_columns(known, [self.columns.time])
@@ -90,13 +103,27 @@ class Backfill:
     ) -> DataFrame:
         """Load every window that can be claimed, and return the job's ledger entries.
 
-        ``closed_by`` leaves out windows that end later. ``begin_at`` puts the earlier windows last,
-        which lets several workers start in different places. The first failure is raised.
+        The first failure is raised. If RUNNING windows had to be skipped, ``WindowsStillRunning``
+        is raised once all others are loaded.
+
+        Args:
+            closed_by: Leave out the windows that end later.
+            begin_at: Run as one of several workers: put the earlier windows last, and expect some
+                to be running elsewhere.
         """
-        claims = self._claims(closed_by, begin_at)
-        with closing(self.source):
-            while self._load_next_batch(claims) == self.windows_per_batch:
-                pass
+        claims = self.windows().select(*WINDOW_KEY, "fingerprint", F.lit(self.worker).alias("worker"))
+        if closed_by is not None:
+            claims = claims.where(F.col("range_end") <= clock_literal(closed_by))
+        with closing(self.source), scratch_scope():
+            running = self._load_all(claims, begin_at)
+        if running:
+            message = (
+                f"{len(running)} windows are still RUNNING, the first {min(running).key}. Unless "
+                "another run is at work on them, release them or run again reclaiming them."
+            )
+            if begin_at is None:
+                raise WindowsStillRunning(message)
+            logger.warning("%s: %s", self.job_id, message)
         return self.entries()
 
     def windows(self) -> DataFrame:
@@ -122,50 +149,57 @@ class Backfill:
         counts = {}
         for first in range(0, len(windows), self.windows_per_batch):
             batch = Batch(tuple(windows[first : first + self.windows_per_batch]), self.chunk_days)
-            with self._extraction().read(batch) as extracted:
-                found = dict(extracted.rows.groupBy(WINDOW).count().collect())
+            found = self._extraction().count(batch)
             counts |= {window: found.get(window.first_day, 0) for window in batch.windows}
         return counts
 
-    def _claims(self, closed_by: datetime | None, begin_at: datetime | None) -> DataFrame:
-        """A claim for every window, numbered in the order in which they are to be loaded."""
-        windows = self.windows()
-        if closed_by is not None:
-            windows = windows.where(F.col("range_end") <= clock_literal(closed_by))
-        turn = F.col("window_no").cast("long")
-        if begin_at is not None:
-            turn += F.when(F.col("range_start") < clock_literal(begin_at), _POSTPONED).otherwise(0)
-        return windows.withColumns(
-            {"call_id": turn, "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
-        )
-
-    def _load_next_batch(self, claims: DataFrame) -> int:
-        """Claim and load the next windows, and return how many there were."""
-        claim = self.ledger.claim(
-            claims,
-            reclaim_running=self.reclaim_running,
-            limit=self.windows_per_batch,
-            where=self.own_entries(),
-        )
-        windows = sorted(TimeRange(*row) for row in claim.entries.select(*BOUNDS).collect())
-        if windows:
-            BatchLoad(
-                job_id=self.job_id,
-                extraction=self._extraction(),
-                target=self.target,
-                ledger=self.ledger,
-                claim=claim,
-                write_mode=self.write_mode,
-                validate_counts=self.validate_counts,
-                rows_per_write=self.rows_per_write,
-            ).run(Batch(tuple(windows), self.chunk_days))
-        return len(windows)
+    @property
+    def _written_time(self) -> str:
+        is_table = isinstance(self.target, PartitionedTable)
+        return self.target.time_col if is_table else self.columns.time
+
+    def _load_all(self, claims: DataFrame, begin_at: datetime | None) -> list[TimeRange]:
+        """Load batch after batch, and return the windows that were left to other runs."""
+        claimable = {None, *WAITING, *([RUNNING] if self.reclaim_running else [])}
+        begun = False
+        while True:
+            with self.ledger.journal(claims, self.own_entries()) as journal:
+                statuses = {window: entry["status"] for window, entry in journal.entries.items()}
+                waiting = [window for window, status in statuses.items() if status in claimable]
+                waiting.sort(key=lambda window: (window.start < (begin_at or datetime.min), window))
+                if waiting and not begun:
+                    self._begin(alone=begin_at is None)
+                    begun = True
+                if waiting:
+                    self._load(sorted(waiting[: self.windows_per_batch]), journal)
+            if journal.contested:
+                time.sleep(random.uniform(0, _PAUSE_SECONDS))
+            elif len(waiting) <= self.windows_per_batch:
+                return [key for key, entry in journal.entries.items() if entry["status"] == RUNNING]
+
+    def _begin(self, alone: bool) -> None:
+        if not self.lenient and (unreadable := self.source.unreadable_times()):
+            raise BackfillError(UNREADABLE_TIMES % (self.columns.time, unreadable))
+        self.ledger.declare_label(self.job_id, self.dataset)
+        if alone and isinstance(self.target, PartitionedTable):
+            self.target.recover()
+
+    def _load(self, windows: Sequence[TimeRange], journal: Journal) -> None:
+        BatchLoad(
+            job_id=self.job_id,
+            extraction=self._extraction(),
+            target=self.target,
+            journal=journal,
+            write_mode=self.write_mode,
+            validate_counts=self.validate_counts,
+            rows_per_write=self.rows_per_write,
+        ).run(Batch(tuple(windows), self.chunk_days))
 
     def _extraction(self) -> Extraction:
         return Extraction(
             source=self.source,
-            target=self.target,
-            columns=self.columns,
+            written_time=self._written_time,
+            columns=replace(self.columns, time_formats=tuple(self.source.time_formats)),
             lenient=self.lenient,
             transform=self.transform,
             transform_whole_batch=self.transform_whole_batch,

@@ -1,156 +1,160 @@
-"""Writing, validating and recording the windows of one claim."""
+"""Loading a batch of windows: read together, then claimed, written and recorded one by one."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import local_frame
-from windlass.functions.times import clock_literal
 from windlass.functions.window_text import ALREADY_FILLED, COUNT_MISMATCH
 from windlass.jobs.errors import BackfillError, error_text
 from windlass.jobs.extraction import Extracted, Extraction, WindowLoad
 from windlass.operators.specs import APPEND
-from windlass.schemas import CLOCK, LONG, TEXT, schema_of
-from windlass.sinks.ledger import Change, Ledger
-from windlass.sinks.tables import PartitionedTable
+from windlass.sinks.destination import Destination
+from windlass.sinks.journal import Journal
+from windlass.sinks.tables import ParquetTable, PartitionedTable
 from windlass.sources.base import WINDOW, Batch
 from windlass.timerange import TimeRange
 
 logger = logging.getLogger(__name__)
 
-_OUTCOMES = schema_of(
-    range_start=CLOCK, range_end=CLOCK, src_rows=LONG, dst_rows=LONG, error_text=TEXT
-)
+# Writes a window, and returns how many rows the destination then holds in it.
+Write = Callable[[WindowLoad], int]
 
 
-@dataclass(kw_only=True)
+@dataclass(frozen=True, kw_only=True)
 class BatchLoad:
-    """Loads the windows of a ``claim`` in order, and ends at the first that fails.
+    """Loads windows in order, and ends at the first that fails.
 
-    The windows that were not reached by then are given back, as if they had never been claimed.
+    What is done for several windows at once (reading, checking, staging) changes neither ledger nor
+    destination. Each window is then claimed, made visible, validated and recorded before the next
+    is touched, so a mismatch, an error or a kill leaves the same state at any batch size.
     """
 
     job_id: str
     extraction: Extraction
-    target: PartitionedTable
-    ledger: Ledger
-    claim: Change
+    target: PartitionedTable | Destination
+    journal: Journal
     write_mode: str
     validate_counts: bool
     rows_per_write: int
-    _last_recorded: TimeRange | None = field(default=None, init=False)
 
     def run(self, batch: Batch) -> None:
+        """Trouble with work for several windows is narrowed down by halving, to fail just one."""
+        waiting = list(batch.windows)
         try:
-            self._load(batch)
-        except Exception:
-            if self._last_recorded not in (None, batch.windows[-1]):
-                reached = F.col("range_start") <= clock_literal(self._last_recorded.start)
-                self.ledger.narrow(self.claim, reached)
-            raise
-
-    def _load(self, batch: Batch) -> None:
-        with ExitStack() as copies:
-            try:
-                extracted = copies.enter_context(self.extraction.read(batch))
-                self.target.prepare(extracted.rows.drop(WINDOW).schema)
-                loads = self._until_first_doomed(self.extraction.inspect(extracted), batch)
-            except Exception as error:
-                if len(batch.windows) == 1:
-                    self._record([WindowLoad(batch.windows[0], error=error_text(error))])
-                    raise
-                logger.warning("%s: a batch cannot be read, and is halved", self.job_id)
-            else:
+            with self.extraction.read(batch) as extracted:
+                loads = self._until_first_refused(extracted)
                 for step in _steps(loads, self.rows_per_write):
-                    self._deliver(extracted, step)
-                return
-        # Nothing was written. Halving finds the window at fault and still loads those before it.
-        for half in batch.halves():
-            self._load(half)
-
-    def _until_first_doomed(self, loads: list[WindowLoad], batch: Batch) -> list[WindowLoad]:
-        """The windows up to the first that is refused, or whose count cannot match once written."""
-        surviving = self._count_target(self._ranges_that_keep_old_rows(loads), batch)
-        for count, load in enumerate(loads, 1):
-            old_rows = surviving.get(load.window.first_day)
-            if old_rows and self.write_mode == APPEND:
-                load.error = load.error or ALREADY_FILLED % (load.window.key, old_rows)
-            if old_rows or load.error:
-                return loads[:count]
-        return loads
-
-    def _ranges_that_keep_old_rows(self, loads: list[WindowLoad]) -> list[TimeRange]:
-        """Where old rows would outlive the write, and so spoil a count that is validated."""
-        if not self.validate_counts:
-            return []
-        if self.write_mode == APPEND:
-            return [load.window for load in loads]
-        # An overwrite goes ahead even then, so the last window has nobody after it to hold back.
-        return [
-            load.window.overlap(covered)
-            for load in loads[:-1]
-            for name, covered in self.target.partition_ranges(load.window).items()
-            if name not in load.partitions
-        ]
-
-    def _deliver(self, extracted: Extracted, loads: list[WindowLoad]) -> None:
-        """Write, validate and record some neighbouring windows, and raise their first failure."""
-        accepted = [load for load in loads if load.error is None]
+                    with self._writer(extracted, step) as write:
+                        for load in step:
+                            waiting.remove(load.window)
+                            self._load(load, write)
+        except _Stopped as stop:
+            raise stop.error from stop.error.__cause__
+        except Exception as error:
+            if not waiting:
+                raise
+            if len(batch.windows) > 1:
+                logger.warning("%s: a batch cannot be prepared, and is halved", self.job_id)
+                for half in batch.only(*waiting).halves():
+                    if half.windows:
+                        self.run(half)
+            elif self.journal.claim(waiting[0]):
+                self.journal.mark_failed(waiting[0], error_text(error))
+                raise
+
+    def _load(self, load: WindowLoad, write: Write) -> None:
         try:
-            if accepted:
-                self._write(extracted, accepted)
-                self._validate(accepted, extracted.batch)
+            if self.journal.claim(load.window):
+                self._write_and_record(load, write)
         except Exception as error:
-            for load in accepted:
-                load.error = error_text(error)
-            self._record(loads)
-            raise
-        self._record(loads)
-        for load in loads:
+            raise _Stopped(error) from None
+
+    def _write_and_record(self, load: WindowLoad, write: Write) -> None:
+        window = load.window
+        try:
             if load.error is not None:
                 raise BackfillError(load.error)
+            found = write(load)
+            if self.validate_counts and found != load.src_rows:
+                raise BackfillError(COUNT_MISMATCH % (window.key, load.src_rows, found))
+        except Exception as error:
+            self.journal.mark_failed(window, error_text(error))
+            raise
+        self.journal.mark_done(window, load.src_rows, found)
+        logger.info("%s %s: done, %s rows", self.job_id, window.key, found)
+
+    def _until_first_refused(self, extracted: Extracted) -> list[WindowLoad]:
+        loads, old_rows = self.extraction.inspect(extracted), {}
+        if isinstance(self.target, PartitionedTable):
+            self.target.prepare(extracted.rows.drop(WINDOW).schema)
+            old_rows = self._count_stored(extracted.batch)
+        for count, load in enumerate(loads, 1):
+            load.old_rows = old_rows.get(load.window.first_day, 0)
+            if load.old_rows and self.validate_counts and self.write_mode == APPEND:
+                load.error = load.error or ALREADY_FILLED % (load.window.key, load.old_rows)
+            if load.error:
+                return loads[:count]
+        return loads
 
-    def _write(self, extracted: Extracted, loads: list[WindowLoad]) -> None:
-        rows, first, last = extracted.rows, loads[0].window, loads[-1].window
-        if len(loads) < len(extracted.batch.windows):
-            # The range says nothing new about these rows, but lets the scan skip other files.
-            in_range = TimeRange(first.start, last.end).holds(self.target.instant(rows))
-            rows = rows.where(F.col(WINDOW).between(first.first_day, last.first_day) & in_range)
-        partitions = set().union(*[load.partitions for load in loads])
-        # A window without rows replaces nothing, even in a month that its neighbours rewrite.
-        ranges = [load.window for load in loads if load.src_rows or not partitions]
-        self.target.write(rows.drop(WINDOW), ranges, self.write_mode, partitions)
-
-    def _validate(self, loads: list[WindowLoad], batch: Batch) -> None:
-        counts = self._count_target([load.window for load in loads], batch)
-        for load in loads:
-            load.dst_rows = counts.get(load.window.first_day, 0)
-            if self.validate_counts and load.dst_rows != load.src_rows:
-                load.error = COUNT_MISMATCH % (load.window.key, load.src_rows, load.dst_rows)
-
-    def _count_target(self, ranges: Sequence[TimeRange], batch: Batch) -> dict[date, int]:
-        """The destination's rows in some ranges, by the first day of their window."""
-        if not ranges:
-            return {}
-        rows = self.target.scan(*ranges)
+    def _count_stored(self, batch: Batch) -> dict[date, int]:
+        rows = self.target.scan(*batch.windows)
         return dict(rows.groupBy(batch.window_of(self.target.instant(rows))).count().collect())
 
-    def _record(self, loads: list[WindowLoad]) -> None:
-        outcomes = [
-            (load.window.start, load.window.end, load.src_rows, load.dst_rows, load.error)
-            for load in loads
-        ]
-        self.ledger.settle(self.claim, local_frame(self.ledger.spark, outcomes, _OUTCOMES))
-        self._last_recorded = loads[-1].window
-        for load in loads:
-            outcome = load.error or f"done, {load.dst_rows} rows"
-            logger.info("%s %s: %s", self.job_id, load.window.key, outcome)
+    @contextmanager
+    def _writer(self, extracted: Extracted, step: Sequence[WindowLoad]) -> Iterator[Write]:
+        """Windows that only add files to a Parquet table are staged by one Spark job for all.
+
+        Their count is that of the staged files, as read back. Any other window is written and
+        counted by jobs of its own.
+        """
+        accepted = [load for load in step if load.error is None]
+        additions = {load.window for load in accepted if self._only_adds_files(load)}
+        with ExitStack() as copies:
+            if additions:
+                rows = self._rows_of(extracted, sorted(additions))
+                files = copies.enter_context(self.target.staging(rows, WINDOW))
+            if len(accepted) - len(additions) > 1:
+                extracted = copies.enter_context(extracted.by_window())
+
+            def write(load: WindowLoad) -> int:
+                if load.window in additions:
+                    return load.old_rows + self.target.publish(files, load.window)
+                rows = self._rows_of(extracted, [load.window]).drop(WINDOW)
+                if isinstance(self.target, PartitionedTable):
+                    partitions = set(map(self.target.partition_name, load.days))
+                    self.target.write(rows, [load.window], self.write_mode, partitions)
+                else:
+                    self.target.write_window(rows, load.window)
+                return self.target.count_window(load.window)
+
+            yield write
+
+    def _only_adds_files(self, load: WindowLoad) -> bool:
+        replaces = self.write_mode != APPEND and load.old_rows and load.src_rows
+        return isinstance(self.target, ParquetTable) and not replaces
+
+    def _rows_of(self, extracted: Extracted, windows: Sequence[TimeRange]) -> DataFrame:
+        rows = extracted.rows
+        if len(windows) == len(extracted.batch.windows):
+            return rows
+        # The range says nothing new about these rows, but lets the scan skip other files.
+        in_range = TimeRange(windows[0].start, windows[-1].end).holds(self.extraction.instant(rows))
+        return rows.where(F.col(WINDOW).isin([window.first_day for window in windows]) & in_range)
+
+
+class _Stopped(Exception):
+    """Carries the ``error`` of a claimed window past the halving, which must not retry it."""
+
+    def __init__(self, error: Exception) -> None:
+        super().__init__(error)
+        self.error = error
 
 
 def _steps(loads: list[WindowLoad], budget: int) -> Iterator[list[WindowLoad]]:

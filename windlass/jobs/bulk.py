@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windlass.frames import named, union_all, zero_if_null
-from windlass.functions.times import as_instant
+from windlass.functions.conversion import to_instant
+from windlass.functions.times import as_instant, clock_literal, utc_day
 from windlass.functions.window_text import (
     ALREADY_FILLED,
     COUNT_MISMATCH,
     STRAY_ROWS,
     UNFIT_VALUES,
+    UNREADABLE_TIMES,
     window_error,
 )
-from windlass.jobs.errors import error_text
+from windlass.jobs.errors import BackfillError, error_text
 from windlass.operators import specs as job_specs
-from windlass.operators.intervals import WindowCounter
+from windlass.operators.intervals import WindowCounter, covered_days
 from windlass.operators.normalize import (
     STANDARD_COLUMNS,
     TradeColumns,
@@ -34,17 +37,18 @@ from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
 from windlass.sinks.ledger import Change, Ledger
 from windlass.sinks.tables import PartitionedTable
-from windlass.sources.files import scan_ranges
+from windlass.sources.files import count_unreadable_times, scan_ranges
 from windlass.storage import materialize
-from windlass.timerange import TimeRange, any_of
+from windlass.timerange import TimeRange, any_of, midnight
 
 
 @dataclass(frozen=True, kw_only=True)
 class BulkLoad:
-    """Loads any number of windows, of any jobs and datasets, in a fixed number of Spark actions.
+    """Loads any number of windows, of any jobs and datasets, in a few Spark actions per step.
 
     A window takes the source rows of its ``dataset``. Windows may overlap: a row is written once.
     Unlike in a :class:`~windlass.jobs.backfill.Backfill`, a window that fails stops no other.
+    An error fails the windows of its step and ends the run; earlier steps stay DONE.
 
     Attributes:
         source: Read more than once, so it should be files or a table, not a live database.
@@ -53,6 +57,8 @@ class BulkLoad:
             values a copy of its own.
         extract_by: The source column that decides a row's window, if not its event time. Rows whose
             event time then lies outside the window are strays, and fail it before it is written.
+        rows_per_step: A larger load is claimed, written and recorded in several steps, oldest days
+            first. Steps meet only at midnights that no window spans, so they change no result.
     """
 
     source: DataFrame
@@ -64,6 +70,7 @@ class BulkLoad:
     lenient: bool = False
     validate_counts: bool = True
     reclaim_running: bool = False
+    rows_per_step: int = 5_000_000_000
     worker: str | None = None
 
     def __post_init__(self) -> None:
@@ -91,20 +98,33 @@ class BulkLoad:
             windows = windows.select(*KEY, "fingerprint", *own_settings).dropDuplicates(KEY)
             windows = materialize(windows, "windows")
         mode, modes = _write_modes(windows, write_mode)
+        self.ledger.require_row_filters(windows)
+        if not self.lenient and (count := count_unreadable_times(self.source, self._extraction_time)):
+            raise BackfillError(UNREADABLE_TIMES % (self._extraction_time, count))
         self._prepare_target(windows)
-
-        claim = self._claim(windows)
-        claimed = claim.entries.select(*KEY)
-        try:
-            settings = windows.join(claimed, KEY, "left_semi") if own_settings else claimed
-            outcomes = self._load(settings.withColumn("write_mode", mode), modes)
-        except Exception as error:
-            nothing, text = F.lit(None).cast("long"), F.lit(error_text(error))
-            failed = {"src_rows": nothing, "dst_rows": nothing, "error_text": text}
-            self.ledger.settle(claim, claimed.withColumns(failed))
-            raise
-        settled = self.ledger.settle(claim, outcomes).entries
-        return outcomes.join(settled.select(*KEY, "status", "src_row_count", "dst_row_count"), KEY)
+        self.target.recover()
+
+        def step(own: DataFrame) -> DataFrame:
+            claim = self._claim(own)
+            claimed = claim.entries.select(*KEY)
+            try:
+                settings = own.join(claimed, KEY, "left_semi") if own_settings else claimed
+                outcomes = self._load(settings.withColumn("write_mode", mode), modes)
+            except Exception as error:
+                nothing, text = F.lit(None).cast("long"), F.lit(error_text(error))
+                failed = {"src_rows": nothing, "dst_rows": nothing, "error_text": text}
+                self.ledger.settle(claim, claimed.withColumns(failed))
+                raise
+            settled = self.ledger.settle(claim, outcomes).entries
+            recorded = settled.select(*KEY, "status", "src_row_count", "dst_row_count")
+            return outcomes.join(recorded, KEY)
+
+        results = []
+        for cut in self._cuts(windows):
+            earlier = F.col("range_start") < clock_literal(cut)
+            results.append(step(windows.where(earlier)))
+            windows = windows.where(~earlier)
+        return union_all([*results, step(windows)])
 
     def retry_waiting(self) -> DataFrame:
         """Load every PENDING and FAILED window of the ledger again, keeping its fingerprint."""
@@ -114,6 +134,23 @@ class BulkLoad:
     def _extraction_time(self) -> str:
         return self.extract_by or self.columns.time
 
+    def _cuts(self, windows: DataFrame) -> list[datetime]:
+        """The midnights at which one step ends and the next begins."""
+        if self.source.count() <= self.rows_per_step:
+            return []
+        time = self._extraction_time
+        rows = scan_ranges(self.source, time, *covered_days(windows))
+        day = utc_day(to_instant(named(time), rows.schema[time].dataType))
+        inner = day_pieces(windows.select(*BOUNDS)).where(piece_date() > F.col("range_start").cast("date"))
+        spanned = {each for (each,) in inner.select(piece_date()).distinct().collect()}
+        cuts, filled = [], 0
+        for each, count in sorted(rows.groupBy(day).count().collect()):
+            if filled and filled + count > self.rows_per_step and each not in spanned:
+                cuts.append(midnight(each))
+                filled = 0
+            filled += count
+        return cuts
+
     def _prepare_target(self, windows: DataFrame) -> None:
         added = [windows.schema[name] for name in self.share if name not in self.source.columns]
         normalized = normalize_schema(self.source, self.columns, lenient=True)
@@ -129,11 +166,12 @@ class BulkLoad:
         """Judge, write and validate the claimed windows, and return how each of them ended."""
         by_dataset = WindowCounter(claimed)
         by_share = by_dataset if self.share == DATASET else WindowCounter(claimed, self.share)
-        rows, was_empty = self._extract(by_dataset.ranges), self.target.is_empty()
+        days = covered_days(claimed)
+        rows, was_empty = self._extract(days), self.target.is_empty()
 
         counted = self._with_source_rows(claimed, rows, by_dataset)
         if APPEND in modes and self.validate_counts and not was_empty:
-            counted = self._with_stored_rows(counted, "_old_rows", by_share)
+            counted = self._with_stored_rows(counted, "_old_rows", by_share, days)
         judged = materialize(_with_refusals(counted), "judged")
 
         accepted = judged.where(F.col("error_text").isNull())
@@ -146,7 +184,7 @@ class BulkLoad:
 
         differs = F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows"))
         mismatch = F.when(differs, window_error(COUNT_MISMATCH, "src_rows", "dst_rows"))
-        outcomes = self._with_stored_rows(judged, "dst_rows", by_share)
+        outcomes = self._with_stored_rows(judged, "dst_rows", by_share, days)
         error = F.coalesce("error_text", mismatch)
         return materialize(outcomes.withColumn("error_text", error), "outcomes")
 
@@ -156,9 +194,11 @@ class BulkLoad:
         unfit = any_of(() if self.lenient else unfit_flags(raw, self.columns).values())
         return normalize_schema(raw.withColumn("_unfit", unfit), self.columns, lenient=True)
 
-    def _with_stored_rows(self, windows: DataFrame, name: str, counter: WindowCounter) -> DataFrame:
+    def _with_stored_rows(
+        self, windows: DataFrame, name: str, counter: WindowCounter, days: Sequence[TimeRange]
+    ) -> DataFrame:
         """Count the rows that the destination holds in each window now."""
-        stored = self._with_instants(self.target.scan(*counter.ranges))
+        stored = self._with_instants(self.target.scan(*days))
         return counter.with_counts(windows, stored, name, self.columns.time)
 
     def _with_source_rows(
@@ -203,7 +243,7 @@ class BulkLoad:
             time=self.columns.time,
             how="left_anti",
         )
-        self.target.overwrite_partitions(union_all([new, kept]))
+        self.target.rewrite(union_all([new, kept]))
 
     def _with_instants(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn(self.columns.time, self.target.instant(stored))

@@ -5,6 +5,10 @@ class BackfillError(RuntimeError):
     """A window was refused or did not validate. The ledger holds the same message."""
 
 
+class WindowsStillRunning(BackfillError):
+    """All else is loaded, but some windows are held by another run, or by one that was killed."""
+
+
 class RowsLost(RuntimeError):
     """The rows that were written do not add up to the rows that were read."""
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import union_all
+from windlass.frames import named, union_all
+from windlass.functions.conversion import to_instant
+from windlass.functions.times import utc_day
 from windlass.functions.window_text import STRAY_ROWS, UNFIT_VALUES
 from windlass.operators.normalize import (
     TradeColumns,
@@ -18,7 +21,6 @@ from windlass.operators.normalize import (
     unfit_flags,
 )
 from windlass.session import session_settings
-from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import WINDOW, Batch, Source
 from windlass.storage import staged
 from windlass.timerange import TimeRange, any_of, in_ranges
@@ -36,6 +38,16 @@ class Extracted:
     batch: Batch
     raw: DataFrame
     rows: DataFrame
+    partitioned: bool
+
+    @contextmanager
+    def by_window(self) -> Iterator[Extracted]:
+        """The same, copied first if reading a window would otherwise pass over all the others."""
+        if self.partitioned:
+            yield self
+        else:
+            with staged(self.rows, "windows", [WINDOW]) as rows:
+                yield replace(self, rows=rows, partitioned=True)
 
 
 @dataclass
@@ -46,8 +58,8 @@ class WindowLoad:
     src_rows: int = 0
     stray_rows: int = 0
     unfit_rows: int = 0
-    partitions: set[str] = field(default_factory=set)
-    dst_rows: int | None = None
+    days: set[date] = field(default_factory=set)
+    old_rows: int = 0
     error: str | None = None
 
 
@@ -56,7 +68,7 @@ class Extraction:
     """The reading half of a :class:`~windlass.jobs.backfill.Backfill`, with the same settings."""
 
     source: Source
-    target: PartitionedTable
+    written_time: str
     columns: TradeColumns
     lenient: bool
     transform: Transform | None
@@ -73,10 +85,22 @@ class Extraction:
             if self.transform is None:
                 rows = self._normalized(raw)
             else:
+                copy = raw if self._needs_copy(batch) else None
                 with session_settings(raw.sparkSession, _WINDOWS_SIDE_BY_SIDE):
-                    transformed = self._transformed(raw, batch)
-                    rows = copies.enter_context(staged(transformed, "transformed"))
-            yield Extracted(batch, raw, rows)
+                    transformed = self._transformed(copy, batch)
+                    rows = copies.enter_context(staged(transformed, "transformed", [WINDOW]))
+            copied = self._needs_copy(batch) or self.transform is not None
+            yield Extracted(batch, raw, rows, copied or self.source.partitioned)
+
+    def count(self, batch: Batch) -> dict[date, int]:
+        """The rows that each window would load, by its first day. Nothing is copied to count."""
+        if self.transform is None:
+            return self.source.count(batch)
+        return dict(self._transformed(None, batch).groupBy(WINDOW).count().collect())
+
+    def instant(self, rows: DataFrame) -> Column:
+        """The time by which rows that are to be written belong to a window."""
+        return to_instant(named(self.written_time), rows.schema[self.written_time].dataType)
 
     def inspect(self, extracted: Extracted) -> list[WindowLoad]:
         """Count each window's rows, and refuse windows with unfit values or stray rows.
@@ -84,14 +108,14 @@ class Extraction:
         This is one Spark action, which returns a few counts for each day of the batch.
         """
         loads = {window.first_day: WindowLoad(window) for window in extracted.batch.windows}
-        for day, partition, rows, unfit_rows in self._tallies(extracted).collect():
-            load = loads[day]
+        for window, day, rows, unfit_rows in self._tallies(extracted).collect():
+            load = loads[window]
             load.src_rows += rows
             load.unfit_rows += unfit_rows
-            if partition is None:
+            if day is None:
                 load.stray_rows += rows
             else:
-                load.partitions.add(partition.isoformat())
+                load.days.add(day)
         for load in loads.values():
             if load.unfit_rows:
                 load.error = UNFIT_VALUES % (load.window.key, load.unfit_rows)
@@ -100,12 +124,12 @@ class Extraction:
         return list(loads.values())
 
     def _tallies(self, extracted: Extracted) -> DataFrame:
-        """Rows and unfit rows by window and partition. Strays have no partition."""
+        """Rows and unfit rows by window and day. Strays have no day."""
         batch, raw, rows = extracted.batch, extracted.raw, extracted.rows
         unfit = any_of(() if self.lenient else unfit_flags(raw, self.columns).values())
-        instant = self.target.instant(rows)
+        instant = self.instant(rows)
         inside = in_ranges(instant, batch.windows) & (batch.window_of(instant) == F.col(WINDOW))
-        placed = {"_partition": F.when(inside, self.target.partition(rows)), "_counts": F.lit(True)}
+        placed = {"_day": F.when(inside, utc_day(instant)), "_counts": F.lit(True)}
         flagged = raw.withColumn("_unfit", unfit)
         if self.transform is None:
             marked = self._normalized(flagged).withColumns(placed)
@@ -113,7 +137,7 @@ class Extraction:
             # Values are judged as the source gave them, but rows as the transform left them.
             written = rows.withColumns(placed).select(WINDOW, *placed)
             marked = union_all([written, flagged.where("_unfit").select(WINDOW, "_unfit")])
-        return marked.groupBy(WINDOW, "_partition").agg(F.count("_counts"), F.count_if("_unfit"))
+        return marked.groupBy(WINDOW, "_day").agg(F.count("_counts"), F.count_if("_unfit"))
 
     def _needs_copy(self, batch: Batch) -> bool:
         """Whether the source may change, or would be scanned once for each window."""
@@ -125,19 +149,21 @@ class Extraction:
         """Unfit values become null here; :meth:`inspect` is what refuses them."""
         return normalize_schema(rows, self.columns, lenient=True)
 
-    def _transformed(self, raw: DataFrame, batch: Batch) -> DataFrame:
+    def _transformed(self, copy: DataFrame | None, batch: Batch) -> DataFrame:
+        """The transformed rows, read from a ``copy`` of the batch or else from the source."""
         if self.transform_whole_batch:
+            raw = self.source.extract(batch) if copy is None else copy
             rows = self.transform(self._normalized(raw.drop(WINDOW)))
-            instant = self.target.instant(rows)
+            instant = self.instant(rows)
             own = F.when(in_ranges(instant, batch.windows), batch.window_of(instant))
             return rows.withColumn(WINDOW, F.coalesce(own, F.lit(batch.windows[0].first_day)))
 
         def alone(window: TimeRange) -> DataFrame:
             day = F.lit(window.first_day)
-            if self._needs_copy(batch):
-                rows = raw.where(F.col(WINDOW) == day)
-            else:
+            if copy is None:
                 rows = self.source.extract(batch.only(window))
+            else:
+                rows = copy.where(F.col(WINDOW) == day)
             return self.transform(self._normalized(rows.drop(WINDOW))).withColumn(WINDOW, day)
 
         return union_all(map(alone, batch.windows))

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlass.jobs.errors import RowsLost
+from windlass.frames import named, union_all
+from windlass.functions.window_text import UNREADABLE_TIMES
+from windlass.jobs.backfill import Backfill
+from windlass.jobs.errors import BackfillError, RowsLost
 from windlass.operators.normalize import (
     STANDARD_COLUMNS,
     TradeColumns,
     normalize_schema,
+    unfit_flags,
     with_bad_columns,
 )
+from windlass.operators.skew import lookup_join
 from windlass.operators.versions import latest_rows
+from windlass.operators.windows import grid_span
 from windlass.schemas import TRADE_KEY
 from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import PartitionedTable
+from windlass.sources.files import FrameSource
 from windlass.storage import materialize
 
 
@@ -42,6 +51,44 @@ def load_with_quarantine(
     return quarantined
 
 
+def backfill_with_quarantine(
+    job: Backfill, quarantine: Quarantine, row_key: str = "row_id", *, strict: bool = False
+) -> DataFrame:
+    """Run a job over a text-typed ``FrameSource``, and account for every row that it does not load.
+
+    Rows without a readable event time, or with an unreadable dispatch time, are set aside unchanged
+    with a ``reason``. If ``strict``, an unreadable time fails the run instead, before any write.
+    Returns each ``row_key``, which must be unique, with its ``outcome``: ``loaded`` (with its times
+    as read back), ``outside`` the job's windows, or ``quarantined``.
+    """
+    source = job.source
+    columns = replace(job.columns, time_formats=source.time_formats)
+    flags = unfit_flags(source.frame, columns)
+    times = [name for name in columns.time_types if name in flags]
+    missing = F.when(named(columns.time).isNull(), f"missing {columns.time}")
+    unreadable = F.coalesce(*[F.when(flags[name], f"unreadable {name}") for name in times])
+    if strict and (count := source.frame.where(unreadable.isNotNull()).count()):
+        raise BackfillError(UNREADABLE_TIMES % (" or ".join(times), count))
+    judged = source.frame.withColumn("reason", F.coalesce(missing, unreadable))
+    aside = quarantine.add(judged.dropna(subset="reason"), [row_key])
+    readable = judged.where(F.col("reason").isNull()).drop("reason")
+    usable = FrameSource(readable, source.time_col, source.origin, source.time_formats)
+    replace(job, source=usable).run()
+
+    span = grid_span(job.span)
+    converted = normalize_schema(readable, columns, lenient=True)
+    parts = {
+        "loaded": job.target.scan(span).select(row_key, *times),
+        "outside": converted.where(~span.holds(named(columns.time))).select(row_key),
+        "quarantined": aside.select(row_key),
+    }
+    outcomes = union_all(rows.withColumn("outcome", F.lit(name)) for name, rows in parts.items())
+    outcomes = materialize(outcomes, "outcomes")
+    if (found := outcomes.count()) != (total := source.frame.count()):
+        raise RowsLost(f"Read {total} rows, but can account for {found}")
+    return outcomes
+
+
 def fill_from_staging(staging: DataFrame, source: DataFrame, target: PartitionedTable) -> DataFrame:
     """Append the trades that only ``staging`` has, each in the version that landed last.
 
@@ -49,8 +96,11 @@ def fill_from_staging(staging: DataFrame, source: DataFrame, target: Partitioned
     """
     key = list(TRADE_KEY)
     candidates = normalize_schema(staging, lenient=True).dropna(subset=[*key, target.time_col])
-    known = source.select(*key).union(target.read().select(*key)).distinct()
-    new = materialize(latest_rows(candidates, key, ["row_id"]).join(known, key, "left_anti"), "new")
+    latest = materialize(latest_rows(candidates, key, ["row_id"]), "candidates")
+    # Only the candidates' keys are looked for, so the two large tables are scanned but not shuffled.
+    everything = source.select(*key).union(target.read().select(*key))
+    known = lookup_join(everything, latest.select(*key), key, "left_semi").distinct()
+    new = materialize(latest.join(known, key, "left_anti"), "new")
     appended, expected = _append_counted(target, new.to(target.schema)), new.count()
     if appended != expected:
         raise RowsLost(f"Appended {expected} rows, but the table grew by {appended}")
@@ -60,6 +110,7 @@ def fill_from_staging(staging: DataFrame, source: DataFrame, target: Partitioned
 def _append_counted(target: PartitionedTable, rows: DataFrame) -> int:
     """Append rows and return by how much the table grew; Parquet footers answer both counts."""
     target.prepare(rows.schema)
+    target.recover()
     before = target.read().count()
     target.append(rows)
     return target.read().count() - before

@@ -1,4 +1,8 @@
-"""Jobs that put a loaded table right. Each rewrites only the partitions that need it."""
+"""Jobs that put a loaded table right.
+
+Each rewrites only the partitions that need it, from a checked copy of their new content. One that
+is interrupted loses nothing: the next job on the table finishes the rewrite before it does its own.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +21,7 @@ from windlass.operators.skew import lookup_join, number_stored_rows
 from windlass.operators.totals import exact_sum
 from windlass.operators.versions import TRADE_RECENCY, greatest_row, trade_order
 from windlass.schemas import ARRIVAL, DELIVERY_KEY, TIME, TRADE_KEY
+from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import PartitionedTable
 from windlass.storage import materialize
 from windlass.timerange import TimeRange, midnight
@@ -30,6 +35,7 @@ def repair_destination(source: DataFrame, target: PartitionedTable, span: TimeRa
     """
     if (span.start, span.end) != (midnight(span.start), midnight(span.end)):
         raise ValueError("A repair covers whole UTC days")
+    target.recover()
     source = source.where(span.holds(TIME))
     compared = materialize(reconcile_values(source, target.scan(span)), "compared")
     differs, place = F.col("verdict") != "equal", ["dataset", "trade_date"]
@@ -40,8 +46,10 @@ def repair_destination(source: DataFrame, target: PartitionedTable, span: TimeRa
         return lookup_join(dated, slices, place, how).drop("trade_date")
 
     partitions = target.partitions_named(slices, F.col("trade_date"))
-    kept = by_slices(target.read_partitions(partitions), "left_anti")
-    target.replace_partitions(partitions, union_all([kept, by_slices(source, "left_semi")]))
+    stored = target.read_partitions(partitions)
+    growth = compared.where(differs).agg(F.sum(F.col("src_rows") - F.col("dst_rows"))).first()[0]
+    repaired = union_all([by_slices(stored, "left_anti"), by_slices(source, "left_semi")])
+    target.replace_partitions(partitions, repaired, stored.count() + (growth or 0))
 
     changes = compared.groupBy("trade_date").agg(
         F.count_if(differs).alias("slices_replaced"),
@@ -71,6 +79,7 @@ def remove_append_duplicates(source: DataFrame, target: PartitionedTable) -> Dat
     Returns each dataset's rows before and after.
     """
     target.require_undivided()
+    target.recover()
 
     def dataset_rows(name: str) -> DataFrame:
         return target.read().groupBy("dataset").agg(F.count("*").alias(name))
@@ -92,8 +101,8 @@ def remove_append_duplicates(source: DataFrame, target: PartitionedTable) -> Dat
         copies = lookup_join(stored.select(key, *address), surplus.select(key, "_keep"), ["_key"])
         doomed = number_stored_rows(copies, "_key").where(F.col("_position") >= F.col("_keep"))
         doomed = materialize(doomed.select(*address), "doomed")
-        cleaned = lookup_join(stored, doomed, address, "left_anti")
-        target.overwrite_partitions(cleaned.drop(*address, "_file_bytes"))
+        cleaned = lookup_join(stored, doomed, address, "left_anti", unique_keys=True)
+        target.rewrite(cleaned.drop(*address, "_file_bytes"), stored.count() - doomed.count())
 
     trimmed = surplus.groupBy("dataset").agg(
         F.sum(F.col("dst_rows") - F.col("_keep")).alias("rows_removed"),
@@ -112,13 +121,17 @@ def upsert_latest_versions(source: DataFrame, target: PartitionedTable) -> DataF
     moves a trade to another day also removes it from the old one. Returns the table's rows, each
     with its ``outcome``: inserted, updated or kept.
     """
+    target.recover()
     key = list(TRADE_KEY)
     changes = materialize(_changed_trades(source, target), "changes")
     outdated = changes.where(F.col("outcome") != "inserted").select(*key)
-    old_rows = lookup_join(target.read(), outdated, key, "left_semi")
-    partitions = target.partitions_of(union_all([old_rows.select(TIME), changes.select(TIME)]))
-    unchanged = lookup_join(target.read_partitions(partitions), outdated, key, "left_anti")
-    target.replace_partitions(partitions, union_all([unchanged, changes.drop("outcome")]))
+    days = F.explode(F.array_append("_old_days", utc_day(TIME))).alias("day")
+    partitions = target.partitions_named(changes.select(days), F.col("day"))
+    stored = target.read_partitions(partitions)
+    unchanged = lookup_join(stored, outdated, key, "left_anti")
+    growth = changes.agg(F.sum(1 - F.col("_dst_rows"))).first()[0] or 0
+    merged = union_all([unchanged, changes.drop("outcome", "_old_days", "_dst_rows")])
+    target.replace_partitions(partitions, merged, stored.count() + growth)
     return (
         target.read()
         .join(changes.select(*key, "outcome"), key, "left")
@@ -127,11 +140,13 @@ def upsert_latest_versions(source: DataFrame, target: PartitionedTable) -> DataF
 
 
 def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
-    """The winning row and the ``outcome`` of each trade that a merge must touch."""
+    """Of each trade that a merge must touch: the winning row, its ``outcome`` and its old rows."""
     key, order = list(TRADE_KEY), trade_order(source.schema)
     latest, copies = greatest_row(source.schema, key, order), F.count("*").alias("_dst_rows")
     offered = source.groupBy(*key).agg(latest.alias("_src"))
-    stored = target.read().groupBy(*key).agg(latest.alias("_dst"), copies)
+    # A set leaves out null, but keeps a struct that holds it.
+    days = F.collect_set(F.struct(utc_day(TIME).alias("day")))["day"].alias("_old_days")
+    stored = target.read().groupBy(*key).agg(latest.alias("_dst"), copies, days)
     merged = zero_if_null(offered.join(stored, key, "full"), "_dst_rows")
 
     def fields(side: str, names: Sequence[str]) -> Column:
@@ -146,33 +161,44 @@ def _changed_trades(source: DataFrame, target: PartitionedTable) -> DataFrame:
     return (
         merged.withColumn("_winner", F.when(table_wins, F.col("_dst")).otherwise(F.col("_src")))
         .where((F.col("_dst_rows") != 1) | (fields("_winner", order) != fields("_dst", order)))
-        .select(*key, "_winner.*", outcome.alias("outcome"))
+        .withColumn("_old_days", F.coalesce("_old_days", F.array().cast("array<date>")))
+        .select(*key, "_winner.*", outcome.alias("outcome"), "_old_days", "_dst_rows")
     )
 
 
-def roll_back_failed_windows(entries: DataFrame, target: PartitionedTable) -> DataFrame:
-    """Remove what failed loads left in the table, so that their windows can be loaded afresh.
+def roll_back_failed_windows(
+    entries: DataFrame, source: DataFrame, target: PartitionedTable, quarantine: Quarantine
+) -> DataFrame:
+    """Remove what failed writes left in the table, so that their windows can be loaded afresh.
 
-    A failed write is never undone by itself, and an append refuses a window that holds rows. Rows
-    that a finished or running window also holds stay. Returns each dataset's days that lost rows,
-    with ``rows_removed`` and the ``rows_after`` that the day still has.
+    A failed write is never undone by itself, and an append refuses a window that holds rows. A row
+    goes only if the ``source`` still has its delivery, and no finished, running or refused window
+    holds it too. It is first put in ``quarantine``. Returns each dataset's days that lost rows, with
+    ``rows_removed`` and the ``rows_after`` that the day still has.
     """
+    target.require_undivided()
+    target.recover()
     pieces = materialize(failed_pieces(entries), "failed")
-    failed, place = PieceIndex(pieces), ["dataset", "trade_date"]
+    failed, address = PieceIndex(pieces), ["_file", "_row"]
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         days = rows.groupBy("dataset", utc_day(TIME).alias("trade_date"))
         return days.agg(F.count("*").alias(name))
 
-    suspects = target.read_partitions(target.partitions_named(pieces, piece_date()))
-    leftovers = failed.join(suspects, how="left_semi")
-    removed = materialize(per_day(leftovers, "rows_removed"), "removed")
-    partitions = target.partitions_named(removed, F.col("trade_date"))
-    stored = target.read_partitions(partitions)
-    expected = stored.count() - (removed.agg(F.sum("rows_removed")).first()[0] or 0)
-    target.replace_partitions(partitions, failed.join(stored, how="left_anti"))
-
-    kept = target.read_partitions(partitions)
-    if (found := kept.count()) != expected:
-        raise RowsLost(f"The rewritten partitions have {found} rows, not {expected}")
-    return zero_if_null(removed.join(per_day(kept, "rows_after"), place, "left"), "rows_after")
+    def leftovers(rows: DataFrame) -> DataFrame:
+        # As a struct, the key compares nulls as equal.
+        return failed.join(rows, how="left_semi").withColumn("_key", F.struct(*DELIVERY_KEY))
+
+    suspects = target.read_addressed(target.partitions_named(pieces, piece_date()))
+    restorable = leftovers(source.select(*DELIVERY_KEY)).select("_key").distinct()
+    doomed = leftovers(suspects).join(restorable, "_key", "left_semi").drop("_key", "_file_bytes")
+    removed = quarantine.add(doomed, address)
+    partitions = target.partitions_of(removed)
+    stored = target.read_addressed(partitions)
+    kept = lookup_join(stored, removed.select(*address), address, "left_anti", unique_keys=True)
+    expected = stored.count() - removed.count()
+    target.replace_partitions(partitions, kept.drop(*address, "_file_bytes"), expected)
+
+    after = per_day(target.read_partitions(partitions), "rows_after")
+    report = per_day(removed, "rows_removed").join(after, ["dataset", "trade_date"], "left")
+    return zero_if_null(report, "rows_after")

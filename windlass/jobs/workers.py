@@ -20,7 +20,7 @@ def run_worker(job: Backfill, index: int, count: int) -> DataFrame:
     The ledger grants every window to one worker. Each starts in its own part of the range, so that
     claims rarely collide, and then helps with whatever is left.
     """
-    if job.target.grain != "day" or job.write_mode != OVERWRITE_PARTITIONS:
+    if getattr(job.target, "grain", "day") != "day" or job.write_mode != OVERWRITE_PARTITIONS:
         raise ValueError("Concurrent workers must overwrite day partitions, which no two share")
     if job.reclaim_running:
         raise ValueError("Concurrent workers would take over each other's running windows")

@@ -7,6 +7,7 @@ rows a window holds is said in :mod:`windlass.operators.pieces`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from windlass.functions.times import (
 from windlass.operators.pieces import DATASET, day_pieces, is_forward
 from windlass.operators.skew import lookup_join, row_bytes, with_preceding
 from windlass.schemas import BOUNDS, TIME
-from windlass.timerange import TimeRange, in_ranges
+from windlass.timerange import TimeRange, in_ranges, merge_ranges, midnight
 
 # Beyond these, day pieces would be too many or too crowded, and running totals take over.
 MOST_DAYS_PER_WINDOW = 400
@@ -154,6 +155,15 @@ class WindowCounter:
         )
 
 
+def covered_days(windows: DataFrame) -> list[TimeRange]:
+    """The runs of whole days that the windows touch. The calendar bounds how many there are."""
+    last_day = clock_from_micros(clock_micros("range_end") - 1).cast("date")
+    spans = windows.where(is_forward()).groupBy(F.col("range_start").cast("date")).agg(F.max(last_day))
+    return merge_ranges(
+        TimeRange(midnight(first), midnight(last) + timedelta(days=1)) for first, last in spans.collect()
+    )
+
+
 def count_in_windows(
     windows: DataFrame,
     rows: DataFrame,

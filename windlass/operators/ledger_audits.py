@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import zero_if_null
+from windlass.functions.window_text import was_refused
 from windlass.operators.intervals import condense_by_coverage, count_in_windows
 from windlass.operators.pieces import PieceIndex, day_pieces, join_pieces, overlay_pieces
 from windlass.operators.reconcile import both_sides, trade_presence
+from windlass.operators.scope import by_dataset
 from windlass.operators.transitions import FAILED, KEY, PENDING, is_done
 from windlass.schemas import ARRIVAL, BOUNDS, TIME
 from windlass.storage import materialize
@@ -16,7 +18,7 @@ from windlass.storage import materialize
 
 def recount_windows(entries: DataFrame, destination: DataFrame) -> DataFrame:
     """Each window's destination rows now, and the change since its count was recorded."""
-    windows = entries.select(*KEY, "status", "dst_row_count")
+    windows = by_dataset(entries).select(*KEY, "status", "dst_row_count")
     change = F.col("rows_now") - F.col("dst_row_count")
     return count_in_windows(windows, destination, "rows_now").select(
         *KEY, "status", "rows_now", change.alias("row_change")
@@ -28,7 +30,7 @@ def changed_windows(entries: DataFrame, source: DataFrame, destination: DataFram
     recorded_src, recorded_dst = F.col("src_row_count"), F.col("dst_row_count")
     src, dst = F.col("src_rows"), F.col("dst_rows")
     counted = count_in_windows(
-        entries.where(is_done()).select(*KEY, recorded_src, recorded_dst),
+        by_dataset(entries).where(is_done()).select(*KEY, recorded_src, recorded_dst),
         both_sides(source, destination, ["dataset", TIME]),
         {"src_rows": F.col("in_source"), "dst_rows": ~F.col("in_source")},
     )
@@ -42,7 +44,8 @@ def changed_windows(entries: DataFrame, source: DataFrame, destination: DataFram
 
 
 def _read_windows(entries: DataFrame) -> DataFrame:
-    return entries.where(is_done() & F.col("started_at").isNotNull()).select(*KEY, "started_at")
+    read = is_done() & F.col("started_at").isNotNull()
+    return by_dataset(entries).where(read).select(*KEY, "started_at")
 
 
 def late_rows_after_done(entries: DataFrame, source: DataFrame) -> DataFrame:
@@ -90,11 +93,14 @@ def missed_rows(rows: DataFrame, finished: PieceIndex) -> DataFrame:
 
 
 def failed_pieces(entries: DataFrame) -> DataFrame:
-    """Disjoint day pieces of the time that FAILED windows hold, and no others but PENDING ones."""
+    """Disjoint day pieces of the time that only PENDING windows and failed writes hold.
+
+    A window that was refused wrote nothing, so whatever lies in it is somebody else's.
+    """
     status = F.col("status")
-    windows = entries.where(status != PENDING).select(
-        "dataset", *BOUNDS, (status != FAILED).alias("_keeps_rows")
-    )
+    keeps_rows = (status != FAILED) | was_refused(F.col("last_error"))
+    windows = by_dataset(entries).where(status != PENDING)
+    windows = windows.select("dataset", *BOUNDS, keeps_rows.alias("_keeps_rows"))
     pieces = overlay_pieces(windows, "_keeps_rows")
     return pieces.where(~F.col("_keeps_rows")).drop("_keeps_rows", "window_count")
 
@@ -107,7 +113,7 @@ def unledgered_rows(destination: DataFrame, entries: DataFrame) -> DataFrame:
     """Each dataset's destination rows, by the best kind of window that holds them, if any."""
     groups = condense_by_coverage(
         destination,
-        entries,
+        by_dataset(entries),
         {"in_done": is_done(), "in_any": F.lit(True)},
         [F.count("*").alias("rows"), F.min(TIME).alias("first"), F.max(TIME).alias("last")],
     )
@@ -124,8 +130,9 @@ def unledgered_rows(destination: DataFrame, entries: DataFrame) -> DataFrame:
 
 def cutover_readiness(source: DataFrame, destination: DataFrame, entries: DataFrame) -> DataFrame:
     """For each source dataset, what still stands in the way of retiring the source."""
+    finished = by_dataset(entries).where(is_done())
     groups = condense_by_coverage(
-        source, entries.where(is_done()), {"in_done": F.lit(True)}, [F.count("*").alias("rows")]
+        source, finished, {"in_done": F.lit(True)}, [F.count("*").alias("rows")]
     )
     still_open = entries.where(~is_done()).groupBy("dataset").count()
     datasets = (

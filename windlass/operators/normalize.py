@@ -16,12 +16,16 @@ from windlass.schemas import INSTANT, PRICE_TYPE, VOLUME_TYPE
 
 @dataclass(frozen=True)
 class TradeColumns:
-    """What a source calls the four converted columns. Only ``time`` has to exist."""
+    """What a source calls the four converted columns. Only ``time`` has to exist.
+
+    ``time_formats`` says how it spells times as text, if not in the default way.
+    """
 
     time: str = "trade_timestamp"
     dispatch: str = "dispatcher_time"
     price: str = "price"
     volume: str = "volume"
+    time_formats: tuple[str, ...] = ()
 
     @property
     def time_types(self) -> dict[str, T.DataType]:
@@ -43,14 +47,14 @@ def require_columns(available: Sequence[str], required: Iterable[str]) -> None:
     """Raise unless every required name is there. Case matters."""
     missing = [name for name in required if name not in available]
     if missing:
-        raise ValueError(f"Missing required columns: {missing}. Available={sorted(available)}")
+        raise ValueError(f"The table lacks {missing}; its columns are {sorted(available)}")
 
 
 def cast_timestamps(
     frame: DataFrame, columns: TradeColumns = STANDARD_COLUMNS, *, lenient: bool = False
 ) -> DataFrame:
     """Make event and dispatch time instants. A bad value raises, or is null if ``lenient``."""
-    return _convert(frame, columns.time_types, lenient)
+    return _convert(frame, columns.time_types, lenient, columns.time_formats)
 
 
 def cast_decimals(
@@ -65,14 +69,14 @@ def normalize_schema(
 ) -> DataFrame:
     """Require the time column and convert those of the four that are there, each in its place."""
     require_columns(frame.columns, [columns.time])
-    return _convert(frame, columns.types, lenient)
+    return _convert(frame, columns.types, lenient, columns.time_formats)
 
 
 def unfit_flags(frame: DataFrame, columns: TradeColumns = STANDARD_COLUMNS) -> dict[str, Column]:
     """For each converted column that ``frame`` has, whether conversion would lose its value."""
     return {
         field.name: holds_value(named(field.name), field.dataType) & converted.isNull()
-        for field, converted in _conversions(frame, columns.types)
+        for field, converted in _conversions(frame, columns.types, columns.time_formats)
     }
 
 
@@ -86,7 +90,7 @@ def with_bad_columns(frame: DataFrame, columns: TradeColumns = STANDARD_COLUMNS)
 
 
 def _conversions(
-    frame: DataFrame, types: dict[str, T.DataType]
+    frame: DataFrame, types: dict[str, T.DataType], time_formats: Sequence[str]
 ) -> list[tuple[T.StructField, Column]]:
     conversions = []
     for name, target in types.items():
@@ -96,13 +100,15 @@ def _conversions(
         if isinstance(target, T.DecimalType):
             conversions.append((field, to_decimal(named(name), field.dataType, target)))
         else:
-            conversions.append((field, to_instant(named(name), field.dataType)))
+            conversions.append((field, to_instant(named(name), field.dataType, time_formats)))
     return conversions
 
 
-def _convert(frame: DataFrame, types: dict[str, T.DataType], lenient: bool) -> DataFrame:
+def _convert(
+    frame: DataFrame, types: dict[str, T.DataType], lenient: bool, time_formats: Sequence[str] = ()
+) -> DataFrame:
     replacements = {}
-    for field, converted in _conversions(frame, types):
+    for field, converted in _conversions(frame, types, time_formats):
         if field.dataType == types[field.name]:
             continue
         replacements[field.name] = converted if lenient else _or_raise(converted, field)

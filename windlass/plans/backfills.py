@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windlass.functions.conversion import EPOCH_MILLIS, ISO_8601
 from windlass.functions.times import instant_literal
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.catch_up import arrived_before, catch_up
 from windlass.jobs.errors import BackfillError
+from windlass.jobs.imports import backfill_with_quarantine
 from windlass.jobs.workers import run_workers
 from windlass.operators.bars import price_bars
 from windlass.operators.intervals import count_in_windows
@@ -24,6 +26,7 @@ from windlass.operators.versions import latest_trades
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, BOUNDS, TIME, TRADE_KEY, WINDOW_KEY
 from windlass.sinks.ledger import Ledger
+from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import ParquetTable
 from windlass.sources.exports import CsvExport, PointExport, TextExport
 from windlass.sources.files import FileSource, FrameSource
@@ -39,6 +42,7 @@ CATCH_UP_TIMES = (
     datetime(2025, 4, 1),
     datetime(2025, 4, 15),
 )
+STAGING_TIME_FORMATS = (ISO_8601, "dd/MM/yyyy HH:mm", EPOCH_MILLIS)
 
 OUTCOME = (*BOUNDS, "status", "src_row_count", "dst_row_count")
 
@@ -181,6 +185,17 @@ def backfill_point_export(
     return rows.select("trade_id", "dataset", "symbol", TIME, "price", "volume")
 
 
+def backfill_source_time_formats(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
+    """Backfill a source that spells times its own way, and say what became of each of its rows."""
+    migration = Migration(spark, data_dir, span)
+    source = FrameSource(migration.read("staged_trades"), time_formats=STAGING_TIME_FORMATS)
+    quarantine = Quarantine(spark, migration.scratch("quarantine"))
+    outcomes = backfill_with_quarantine(migration.trades_backfill(source=source), quarantine)
+    return outcomes.select("row_id", "outcome", window_start().alias("range_start"), TIME, ARRIVAL)
+
+
 def backfill_concurrent_workers(spark: SparkSession, data_dir: str, workers: int = 3) -> DataFrame:
     """Let several workers share one backfill, and show that each window was claimed just once."""
     job = Migration(spark, data_dir).trades_backfill(windows_per_batch=5)

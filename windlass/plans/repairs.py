@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windlass.jobs import imports, layout, repair
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, TIME, TRADE_KEY
+from windlass.sinks.quarantine import Quarantine
 from windlass.timerange import TimeRange
 
 
@@ -26,9 +27,11 @@ def remove_append_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_back_failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the rows that failed loads left behind, and report on each day that had some."""
+    """Remove the rows of failed writes that the source can restore, and report on each day."""
     migration = Migration(spark, data_dir)
-    return repair.roll_back_failed_windows(migration.read("load_ledger"), migration.lake_copy())
+    entries, source = migration.read("load_ledger"), migration.read("trades")
+    quarantine = Quarantine(spark, migration.scratch("quarantine"))
+    return repair.roll_back_failed_windows(entries, source, migration.lake_copy(), quarantine)
 
 
 def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:

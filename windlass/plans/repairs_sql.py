@@ -78,8 +78,16 @@ FROM lake_trades GROUP BY 1
 ROLL_BACK_FAILED_WINDOWS_SQL = f"""
 SELECT dataset, {DAY} AS trade_date, count(*) FILTER (goes) AS rows_removed,
        count(*) FILTER (NOT goes) AS rows_after
-FROM (SELECT *, coalesce((SELECT bool_and(status = 'FAILED') FROM load_ledger w
-                          WHERE status <> 'PENDING' AND {in_window("stored", "w")}), false) AS goes
+FROM (SELECT *, coalesce((
+          SELECT bool_and(status = 'FAILED' AND NOT regexp_matches(
+              coalesce(last_error, ''),
+              '^(Rows outside window=|Unfit values in window=|Append refused for window=)'))
+          FROM load_ledger w WHERE status <> 'PENDING' AND {in_window("stored", "w")}), false)
+      AND EXISTS (
+          FROM trades t
+          WHERE (t.dataset, t.trade_id) = (stored.dataset, stored.trade_id)
+            AND t.trade_timestamp = stored.trade_timestamp
+            AND t.dispatcher_time IS NOT DISTINCT FROM stored.dispatcher_time) AS goes
       FROM lake_trades stored)
 GROUP BY 1, 2 HAVING rows_removed > 0
 """

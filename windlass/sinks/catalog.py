@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -15,6 +16,7 @@ from windlass.operators.normalize import require_columns
 from windlass.schemas import DATE, TIME
 from windlass.session import session_settings
 from windlass.sinks.tables import GRAINS, Partition, PartitionedTable
+from windlass.storage import Folder, shared_folder
 from windlass.timerange import any_of
 
 # Spark's own file tables, which ``writeTo`` cannot write to.
@@ -115,6 +117,10 @@ class CatalogTable(PartitionedTable):
             else:
                 arranged.writeTo(self._sql_name).append()
 
+    def _rewrites(self) -> Folder:
+        table = hashlib.sha256(self.name.lower().encode()).hexdigest()
+        return Folder(self.spark, f"{shared_folder(self.spark)}/rewrites-{table}")
+
     def _clear(self, partition: Partition) -> None:
         if not self._is_file_table:
             nothing = empty_frame(self.spark, self._columns)

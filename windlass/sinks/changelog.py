@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from windlass.operators.versions import latest_rows
 from windlass.storage import Folder, read_folders, store
@@ -16,6 +20,9 @@ VERSION = "version"
 
 _MARKERS = "_commits"
 _RETIRED = ".retired"
+# A note is a commit of one row, held by its own marker. A journal is a commit of folded notes.
+_NOTE, _JOURNAL = ".note", "-journal"
+_JOURNALS_PER_MERGE = 16
 
 
 class ChangeLog:
@@ -41,17 +48,70 @@ class ChangeLog:
         self._versioned = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
         self._newest_by = (*newest_by, VERSION)
         self._folder = Folder(spark, path)
+        self._arrow_schema = to_arrow_schema(self._versioned)
+        self._notes: dict[str, pa.Table] = {}
+        self._last_version = 0
 
     def commits(self) -> list[str]:
-        """The names of the commits in force, oldest first."""
+        """The names of the commits in force, oldest first.
+
+        Notes vanish when their writer folds them, so they are read here, and a listing only counts
+        if the next one agrees with it.
+        """
         markers = self._folder.names(_MARKERS)
-        retired = {name.removesuffix(_RETIRED) for name in markers if name.endswith(_RETIRED)}
-        return [name for name in markers if not name.endswith(_RETIRED) and name not in retired]
+        while True:
+            retired = {name.removesuffix(_RETIRED) for name in markers if name.endswith(_RETIRED)}
+            names = [name for name in markers if name.removesuffix(_RETIRED) not in retired]
+            notes = {name: self._read_note(name) for name in filter(is_note, names)}
+            earlier, markers = markers, self._folder.names(_MARKERS)
+            if set(earlier) <= set(markers) and not any(map(_is_journal, {*markers} - {*earlier})):
+                self._notes = notes
+                self._last_version = max([self._last_version, *map(_version_of, earlier)])
+                return names
 
     def history(self, commits: Collection[str] | None = None) -> DataFrame:
         """Every committed row with its ``version``. Later commits do not change the result."""
         commits = self.commits() if commits is None else commits
-        return read_folders(self.spark, self._versioned, list(map(self._folder.child, commits)))
+        folders = [self._folder.child(name) for name in commits if not is_note(name)]
+        rows = read_folders(self.spark, self._versioned, folders)
+        noted = self.noted_rows(filter(is_note, commits))
+        return rows.union(self.spark.createDataFrame(noted, self._versioned)) if noted else rows
+
+    def note(self, row: Mapping[str, object]) -> str:
+        """Commit one row without a Spark job, as newer than all that :meth:`commits` has shown."""
+        self._last_version += 1
+        name = f"{self._last_version:012d}-{uuid.uuid4().hex}{_NOTE}"
+        table = pa.Table.from_pylist([{**row, VERSION: self._last_version}], self._arrow_schema)
+        if not self._notes:
+            self._folder.create(_MARKERS)
+        self._folder.publish_bytes(f"{_MARKERS}/{name}", _parquet_bytes(table))
+        self._notes[name] = table
+        return name
+
+    def noted_rows(self, notes: Iterable[str]) -> pa.Table:
+        return pa.concat_tables([self._arrow_schema.empty_table(), *map(self._notes.get, notes)])
+
+    def discard_note(self, own_note: str) -> None:
+        self._folder.remove_own(f"{_MARKERS}/{own_note}")
+        del self._notes[own_note]
+
+    def fold_notes(self, own_notes: Sequence[str]) -> str:
+        """Replace notes that this writer made by one commit with all their rows and versions."""
+        name = f"{_version_of(own_notes[-1]):012d}-{uuid.uuid4().hex}{_JOURNAL}"
+        rows = self.noted_rows(own_notes).combine_chunks()
+        self._folder.write_bytes(f"{name}/notes.parquet", _parquet_bytes(rows))
+        self._folder.write_text(f"{_MARKERS}/{name}")
+        for note in own_notes:
+            self.discard_note(note)
+        return name
+
+    def merge_journals(self) -> None:
+        """Keep the journals few, with all their history. They are final, so others may write on."""
+        journals = list(filter(_is_journal, self.commits()))
+        if len(journals) >= _JOURNALS_PER_MERGE and len(small := self._small(journals)) > 1:
+            self._publish(self.history(small).distinct(), self._next_version(), _JOURNAL)
+            for commit in small:
+                self.withdraw(commit)
 
     def read(
         self, where: Column | None = None, commits: Collection[str] | None = None
@@ -64,13 +124,6 @@ class ChangeLog:
         version = self._next_version()
         return self._publish(rows.withColumn(VERSION, F.lit(version)), version)
 
-    def amend(self, commit: str, rows: DataFrame) -> str:
-        """Put other rows in a commit's place. Commits that were made after it stay newer."""
-        version = _version_of(commit)
-        amended = self._publish(rows.withColumn(VERSION, F.lit(version)), version)
-        self.withdraw(commit)
-        return amended
-
     def withdraw(self, commit: str) -> None:
         """Take a commit out of force. Its files stay, for readers that are still using them."""
         self._folder.write_text(f"{_MARKERS}/{commit}{_RETIRED}")
@@ -86,13 +139,27 @@ class ChangeLog:
         not rewritten for a trickle of changes, but only when those have grown as large.
         """
         commits = self.commits()
-        if len(commits) < at_least:
-            return
-        sizes = {commit: self._folder.size(commit) for commit in commits}
+        if len(commits) >= at_least:
+            self._fold(self._small(commits))
+
+    def _small(self, commits: Collection[str]) -> list[str]:
+        sizes = {commit: 0 if is_note(commit) else self._folder.size(commit) for commit in commits}
         small = sorted(commits, key=sizes.get)
         while small and sizes[small[-1]] > sum(sizes[commit] for commit in small[:-1]):
             small.pop()
-        self._fold(small)
+        return small
+
+    def _read_note(self, name: str) -> pa.Table | None:
+        """None if the note has gone since it was listed."""
+        if name in self._notes:
+            return self._notes[name]
+        try:
+            content = self._folder.read_bytes(f"{_MARKERS}/{name}")
+        except Py4JJavaError:
+            if self._folder.exists(f"{_MARKERS}/{name}"):
+                raise
+            return None
+        return pq.ParquetFile(pa.BufferReader(content)).read().cast(self._arrow_schema)
 
     def _fold(self, commits: Collection[str]) -> None:
         """Rows keep their versions, so any choice of commits can be folded."""
@@ -104,17 +171,32 @@ class ChangeLog:
     def _newest(self, where: Column | None, commits: Collection[str]) -> DataFrame:
         rows = self.history(commits)
         rows = rows if where is None else rows.where(where)
-        return rows if len(commits) < 2 else latest_rows(rows, self.keys, self._newest_by)
+        unique = len(commits) < 2 and not any(map(_is_journal, commits))
+        return rows if unique else latest_rows(rows, self.keys, self._newest_by)
 
     def _next_version(self) -> int:
         return 1 + max(map(_version_of, self._folder.names(_MARKERS)), default=0)
 
-    def _publish(self, rows: DataFrame, version: int) -> str:
-        name = f"{version:012d}-{uuid.uuid4().hex}"
+    def _publish(self, rows: DataFrame, version: int, kind: str = "") -> str:
+        name = f"{version:012d}-{uuid.uuid4().hex}{kind}"
         store(rows.to(self._versioned), self._folder.child(name))
         self._folder.write_text(f"{_MARKERS}/{name}")
         return name
 
 
+def is_note(commit: str) -> bool:
+    return commit.endswith(_NOTE)
+
+
+def _is_journal(commit: str) -> bool:
+    return commit.endswith(_JOURNAL)
+
+
+def _parquet_bytes(table: pa.Table) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    return content.getvalue().to_pybytes()
+
+
 def _version_of(commit: str) -> int:
     return int(commit.partition("-")[0])

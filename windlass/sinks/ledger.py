@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from windlass.frames import snapshot
+from windlass.frames import local_frame, snapshot
 from windlass.operators import transitions
 from windlass.operators.normalize import require_columns
-from windlass.schemas import LEDGER_CHANGES, WINDOW_KEY
+from windlass.operators.scope import LABELLED, DatasetIsLabel
+from windlass.schemas import LEDGER_CHANGES, TEXT, WINDOW_KEY, schema_of
 from windlass.sinks.changelog import VERSION, ChangeLog
+from windlass.sinks.journal import Journal
+from windlass.storage import Folder
 
 _PROVENANCE = ("call_id", "worker")
+# Holds an empty file, named by a digest, for each job whose dataset is only a label.
+_LABELS = "_labels"
 
 _MAX_TRIES = 12
 _FIRST_PAUSE_SECONDS = 0.25
@@ -47,15 +55,55 @@ class Ledger:
         self.spark = spark
         self.path = path
         self._log = ChangeLog(spark, path, LEDGER_CHANGES, WINDOW_KEY)
+        self._folder = Folder(spark, path)
 
     def read(self, where: Column | None = None, *, provenance: bool = False) -> DataFrame:
         """The current entries; with ``provenance`` also the last call and worker of each."""
         entries = self._log.read(where)
+        if self._folder.exists(_LABELS):
+            entries = entries.withMetadata("dataset", {LABELLED: True})
         return entries if provenance else entries.drop(*_PROVENANCE)
 
+    def read_by_dataset(self) -> DataFrame:
+        """The entries whose ``dataset`` selects rows, without those of jobs that copy all rows."""
+        return self._join_labelled(self._log.read().drop(*_PROVENANCE), "left_anti")
+
     def history(self) -> DataFrame:
         """Every state that each entry has had since the last compaction, ordered by ``version``."""
-        return self._log.history()
+        return self._log.history().distinct()
+
+    def declare_label(self, job_id: str, dataset: str) -> None:
+        """Remember that a job's windows hold all rows of its source, whatever their dataset."""
+        name = f"{_LABELS}/{hashlib.sha256(f'{len(job_id)}:{job_id}{dataset}'.encode()).hexdigest()}"
+        if not self._folder.exists(name):
+            self._folder.write_text(name)
+
+    def require_row_filters(self, windows: DataFrame) -> None:
+        """Raise if one of the windows belongs to a job whose ``dataset`` is only a label."""
+        if self._folder.exists(_LABELS):
+            if found := self._join_labelled(windows, "left_semi").first():
+                raise DatasetIsLabel(
+                    f"Job {found.job_id} copies all rows under the label {found.dataset}, so its "
+                    "windows cannot be loaded by dataset. Run that backfill again instead."
+                )
+
+    @contextmanager
+    def journal(self, claims: DataFrame, job: Column) -> Iterator[Journal]:
+        """The windows of one job's ``claims`` that are not DONE, to be worked through in turn.
+
+        Each has its stored entry, if any, with the claim's ``fingerprint`` and ``worker``. A job has
+        at most one window per day, so the calendar bounds what is held in memory.
+        """
+        seen = self._log.commits()
+        stored = self._log.read(job, seen).drop("fingerprint", *_PROVENANCE)
+        entries = claims.join(stored, list(WINDOW_KEY), "left")
+        unfinished = entries.where(~transitions.is_done().eqNullSafe(True))
+        journal = Journal(self._log, seen, job, unfinished.toArrow().to_pylist())
+        try:
+            yield journal
+        finally:
+            journal.fold()
+        self._log.merge_journals()
 
     def compact(self) -> None:
         """Fold the history into one commit. Run it while no job is using the ledger."""
@@ -88,11 +136,6 @@ class Ledger:
 
         return self._update(grant, where, few=limit is not None)
 
-    def narrow(self, claim: Change, keep: Column) -> Change:
-        """Give back the windows of a claim outside ``keep``, as if they had never been claimed."""
-        kept = claim.entries.where(keep)
-        return Change(self._log.amend(claim.commit, kept.coalesce(1)), kept)
-
     def settle(self, claim: Change, outcomes: DataFrame) -> Change:
         """Record how the windows of one's own claim ended; see :func:`transitions.settle`."""
         return self._commit(transitions.settle(claim.entries, outcomes))
@@ -114,6 +157,12 @@ class Ledger:
     def reopen(self, windows: DataFrame, where: Column | None = None) -> Change:
         return self._update(lambda entries: transitions.reopen(entries, windows), where)
 
+    def _join_labelled(self, windows: DataFrame, how: str) -> DataFrame:
+        digests = [(name,) for name in self._folder.names(_LABELS)]
+        labelled = local_frame(self.spark, digests, schema_of(_digest=TEXT))
+        job = F.concat(F.length("job_id").cast("string"), F.lit(":"), "job_id", "dataset")
+        return windows.join(labelled, F.sha2(job, 256) == F.col("_digest"), how)
+
     def _commit(self, changed: DataFrame) -> Change:
         commit = self._log.commit(changed.hint("rebalance"))
         return Change(commit, self._log.history([commit]).drop(VERSION))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,12 @@ from pyspark.sql import types as T
 from windlass.frames import empty_frame, named
 from windlass.functions.conversion import to_instant
 from windlass.functions.times import as_clock, utc_day
+from windlass.jobs.errors import RowsLost
 from windlass.operators.normalize import require_columns
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.schemas import TIME
 from windlass.session import parquet_settings, session_settings
-from windlass.storage import Folder, read_folders
+from windlass.storage import Folder, read_folders, store
 from windlass.timerange import TimeRange, in_ranges, merge_ranges, midnight
 
 GRAINS = ("day", "month")
@@ -32,6 +35,8 @@ Partition = str | None
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
+# A rewrite is under way from when it has the first of these files until it has the second.
+_REWRITE_BEGUN, _REWRITE_ENDED = "begun.json", "ended"
 
 _WRITE_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -40,6 +45,17 @@ _WRITE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StagedFiles:
+    """Rows in a table's own layout that are not yet part of it, by the first day of their window.
+
+    ``counts`` has the rows that were read back, for each window and partition.
+    """
+
+    folder: str
+    counts: dict[date, dict[date, int]]
+
+
 class PartitionedTable(ABC):
     """Reads that touch only the partitions they need, and writes that lose no rows.
 
@@ -87,10 +103,17 @@ class PartitionedTable(ABC):
     def _clear(self, partition: Partition) -> None:
         """Leave one partition without rows."""
 
+    @abstractmethod
+    def _rewrites(self) -> Folder:
+        """Where the new content of partitions is kept while they are overwritten."""
+
     def instant(self, rows: DataFrame) -> Column:
         """The time column of ``rows`` as an instant."""
         return to_instant(named(self.time_col), rows.schema[self.time_col].dataType)
 
+    def partition_name(self, day: date) -> str:
+        return self._first_day(day).isoformat()
+
     def partition_of_day(self, day: Column) -> Column:
         """The first day of the partition that holds a UTC date."""
         return day if self.grain == "day" else F.trunc(day, "month")
@@ -138,6 +161,9 @@ class PartitionedTable(ABC):
         ]
         return self._read_between(bounds).where(self._in_ranges(ranges))
 
+    def count_window(self, window: TimeRange) -> int:
+        return self.scan(window).count()
+
     def write(
         self,
         rows: DataFrame,
@@ -180,23 +206,68 @@ class PartitionedTable(ABC):
             for name, covered in self.partition_ranges(span).items()
             if span.contains(covered)
         }
+        outside = ~self._in_ranges(ranges).eqNullSafe(True)
         partial = set(partitions) - whole
-        if partial:
-            outside = ~self._in_ranges(ranges).eqNullSafe(True)
-            rows = rows.unionByName(self.read_partitions(partial).where(outside))
-        if partitions:
+        if partial and not (carried := self.read_partitions(partial).where(outside)).isEmpty():
+            self.rewrite(rows.unionByName(carried))
+        elif partitions:
             self._save(rows, overwrite=True)
 
-    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def rewrite_range(self, rows: DataFrame, span: TimeRange) -> None:
+        """Replace a range's rows by changed versions of them, which must lie on the same days."""
+        others = ~self._in_ranges([span]).eqNullSafe(True)
+        carried = self.read_partitions(self.partition_ranges(span).keys()).where(others)
+        self.rewrite(self._conform(rows).unionByName(carried))
+
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, expected: int | None = None
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get none."""
         self.require_undivided()
-        filled = self.partitions_of(rows)
-        if outside := filled - set(partitions):
-            raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
-        if filled:
-            self.overwrite_partitions(rows)
-        for partition in set(partitions) - filled:
+        if partitions:
+            self.rewrite(rows, expected, partitions)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        expected: int | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        """Overwrite partitions with rows that were computed from them, and so exist nowhere else.
+
+        The rows are copied and checked first: they must be as many as ``expected``, and lie in
+        ``partitions``, where those are given. The copy stays until the overwrite is complete, so
+        that :meth:`recover` can finish one that was interrupted.
+        """
+        folder, name = self._rewrites(), uuid.uuid4().hex
+        try:
+            copy = store(self._conform(rows), folder.child(f"{name}/rows"))
+            counts = dict(copy.groupBy(self.partition(copy).cast("string")).count().collect())
+            if expected is not None and sum(counts.values()) != expected:
+                raise RowsLost(f"A rewrite has {sum(counts.values())} rows, not {expected}")
+            if partitions is not None and (outside := set(counts) - set(partitions)):
+                raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
+        except Exception:
+            folder.remove_own(name)
+            raise
+        emptied = list(set(partitions or ()) - set(counts))
+        folder.publish_text(f"{name}/{_REWRITE_BEGUN}", json.dumps(emptied))
+        self._finish_rewrite(folder, name)
+        folder.remove_own(name)
+
+    def recover(self) -> None:
+        """Finish the rewrites that were interrupted. Every job that writes begins with this."""
+        folder = self._rewrites()
+        for name in folder.names():
+            files = folder.names(name)
+            if _REWRITE_BEGUN in files and _REWRITE_ENDED not in files:
+                self._finish_rewrite(folder, name)
+
+    def _finish_rewrite(self, folder: Folder, name: str) -> None:
+        self._save(read_folders(self.spark, self.schema, [folder.child(f"{name}/rows")]), True)
+        for partition in json.loads(folder.read_text(f"{name}/{_REWRITE_BEGUN}")):
             self._clear(partition)
+        folder.write_text(f"{name}/{_REWRITE_ENDED}")
 
     def require_undivided(self) -> None:
         """Raise unless rows can be removed by overwriting their partition without them."""
@@ -214,17 +285,18 @@ class PartitionedTable(ABC):
         clock = isinstance(self.schema[self.time_col].dataType, T.TimestampNTZType)
         return in_ranges(named(self.time_col), ranges, clock=clock)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The rows in the table's column order and types; no column is dropped or made up."""
-        self.prepare(rows.schema)
-        require_columns(rows.columns, [name for name in self.schema.names if name != DELIVERY])
-        if unknown := [name for name in rows.columns if name not in self.schema.names]:
+        further, own = [rows.schema[name] for name in kept], rows.drop(*kept).schema
+        self.prepare(own)
+        require_columns(own.names, [name for name in self.schema.names if name != DELIVERY])
+        if unknown := [name for name in own.names if name not in self.schema.names]:
             raise ValueError(f"The destination has no columns {unknown}")
-        for field in rows.schema:
+        for field in own:
             stored = self.schema[field.name].dataType
             if (field.dataType, stored) == (T.TimestampType(), T.TimestampNTZType()):
                 rows = rows.withColumn(field.name, as_clock(named(field.name)))
-        return rows.to(self.schema.toNullable())
+        return rows.to(T.StructType([*self.schema, *further]).toNullable())
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits those too large for one task."""
@@ -289,6 +361,42 @@ class ParquetTable(PartitionedTable):
         with self._writing(rows.sparkSession):
             writer.partitionBy(self.partition_col).parquet(self.path)
 
+    @contextmanager
+    def staging(self, rows: DataFrame, window_col: str) -> Iterator[StagedFiles]:
+        """Write the rows of many windows beside the table's own, for :meth:`publish` to move in.
+
+        ``window_col`` holds the first day of each row's window. What is left over is removed.
+        """
+        name, place = f"_staging-{uuid.uuid4().hex}", [window_col, self.partition_col]
+        keyed = self._conform(rows, window_col)
+        keyed = keyed.withColumn(self.partition_col, self.partition(keyed))
+        counts: dict[date, dict[date, int]] = {}
+        try:
+            with self._writing(rows.sparkSession):
+                files = store(keyed.hint("rebalance", *place), self._folder.child(f"{name}/rows"), place)
+            for window, partition, count in files.groupBy(*place).count().collect():
+                counts.setdefault(window, {})[partition] = count
+            yield StagedFiles(f"{name}/rows/{window_col}=", counts)
+        finally:
+            self._folder.remove_own(name)
+
+    def publish(self, staged: StagedFiles, window: TimeRange) -> int:
+        """Add one window's staged files to the table by renaming them; return their rows."""
+        counts = staged.counts.get(window.first_day, {})
+        for partition in counts:
+            own = f"{self._prefix}{partition}"
+            source = f"{staged.folder}{window.first_day}/{own}"
+            if not self._folder.exists(own):
+                self._folder.move(source, own)
+                continue
+            # One task may have written the same file name for several windows of a month.
+            for file in self._folder.names(source):
+                self._folder.move(f"{source}/{file}", f"{own}/{window.first_day}-{file}")
+        return sum(counts.values())
+
+    def _rewrites(self) -> Folder:
+        return Folder(self.spark, self._folder.child("_rewrites"))
+
     def _layout(self) -> str:
         columns = self.schema.jsonValue()
         return json.dumps({"time_col": self.time_col, "grain": self.grain, "schema": columns})

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
@@ -42,6 +44,9 @@ class Source(ABC):
     #: Whether one window can be read without passing over the rows of the others.
     partitioned: bool = False
 
+    #: How times are spelled, if they are text; see :func:`~windlass.functions.conversion.parse_time`.
+    time_formats: Sequence[str] = ()
+
     @abstractmethod
     def extract(self, batch: Batch) -> DataFrame:
         """The rows of the batch's windows, not yet normalized, each with its ``WINDOW``."""
@@ -50,6 +55,14 @@ class Source(ABC):
     def settings(self) -> Column:
         """A text that changes whenever the extraction does; fingerprints are made from it."""
 
+    def count(self, batch: Batch) -> dict[date, int]:
+        """The rows of each window that has some, by its first day."""
+        return dict(self.extract(batch).groupBy(WINDOW).count().collect())
+
+    def unreadable_times(self) -> int:
+        """How many rows no window extracts because their time, though present, cannot be read."""
+        return 0
+
     def known_columns(self) -> list[str] | None:
         """The columns that rows will have, if that is known without contacting the source."""
         return None

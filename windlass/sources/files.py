@@ -6,12 +6,14 @@ computed from its time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windlass.frames import named
-from windlass.functions.conversion import to_instant
+from windlass.functions.conversion import holds_value, to_instant
 from windlass.operators.normalize import require_columns
 from windlass.schemas import TIME
 from windlass.sinks.tables import PartitionedTable
@@ -19,36 +21,63 @@ from windlass.sources.base import WINDOW, Batch, Source
 from windlass.timerange import TimeRange, in_ranges
 
 
-def scan_ranges(frame: DataFrame, time_col: str, *ranges: TimeRange) -> DataFrame:
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
+
+
+def scan_ranges(
+    frame: DataFrame, time_col: str, *ranges: TimeRange, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The unchanged rows whose time, of whatever type, lies in one of the ranges."""
     kind = frame.schema[time_col].dataType
     if isinstance(kind, T.TimestampNTZType):
         return frame.where(in_ranges(named(time_col), ranges, clock=True))
-    return frame.where(in_ranges(to_instant(named(time_col), kind), ranges))
+    return frame.where(in_ranges(to_instant(named(time_col), kind, time_formats), ranges))
+
+
+def count_unreadable_times(frame: DataFrame, time_col: str, time_formats: Sequence[str] = ()) -> int:
+    """The rows that every range scan passes over although they have a time."""
+    time, kind = named(time_col), frame.schema[time_col].dataType
+    if isinstance(kind, _TIME_TYPES):
+        return 0
+    return frame.where(holds_value(time, kind) & to_instant(time, kind, time_formats).isNull()).count()
 
 
 class FrameSource(Source):
     """Any DataFrame. ``origin`` says where it comes from, for the fingerprint."""
 
-    def __init__(self, frame: DataFrame, time_col: str = TIME, origin: str = "") -> None:
+    def __init__(
+        self,
+        frame: DataFrame,
+        time_col: str = TIME,
+        origin: str = "",
+        time_formats: Sequence[str] = (),
+    ) -> None:
         require_columns(frame.columns, [time_col])
         self.frame = frame
         self.time_col = time_col
         self.origin = origin
+        self.time_formats = tuple(time_formats)
+        self._time_type = frame.schema[time_col].dataType
+        # A range on a time-typed column is pushed down to the files; one on parsed text is not.
+        self.partitioned = isinstance(self._time_type, _TIME_TYPES)
 
     def extract(self, batch: Batch) -> DataFrame:
-        instant = to_instant(named(self.time_col), self.frame.schema[self.time_col].dataType)
+        instant = to_instant(named(self.time_col), self._time_type, self.time_formats)
         return self._scan(*batch.windows).withColumn(WINDOW, batch.window_of(instant))
 
     def settings(self) -> Column:
         columns = self.frame.schema.simpleString()
-        return F.lit(f"origin={self.origin};time={self.time_col};columns={columns}")
+        formats = "".join(f";format={each}" for each in self.time_formats)
+        return F.lit(f"origin={self.origin};time={self.time_col};columns={columns}{formats}")
+
+    def unreadable_times(self) -> int:
+        return count_unreadable_times(self.frame, self.time_col, self.time_formats)
 
     def known_columns(self) -> list[str]:
         return self.frame.columns
 
     def _scan(self, *ranges: TimeRange) -> DataFrame:
-        return scan_ranges(self.frame, self.time_col, *ranges)
+        return scan_ranges(self.frame, self.time_col, *ranges, time_formats=self.time_formats)
 
 
 class FileSource(FrameSource):
@@ -61,23 +90,23 @@ class FileSource(FrameSource):
         schema: T.StructType | str | None = None,
         time_col: str = TIME,
         file_format: str = "parquet",
+        time_formats: Sequence[str] = (),
         **options: str,
     ) -> None:
         if schema is None and file_format in ("csv", "json"):
             raise ValueError(f"Reading {file_format} files needs a declared schema")
         reader = spark.read.format(file_format).options(**{"timeZone": "UTC", **options})
         frame = (reader if schema is None else reader.schema(schema)).load(path)
-        super().__init__(frame, time_col, f"{file_format}:{path}")
+        super().__init__(frame, time_col, f"{file_format}:{path}", time_formats)
 
 
 class TableSource(FrameSource):
     """A partitioned table, of which a batch reads only the partitions that it touches."""
 
-    partitioned = True
-
     def __init__(self, table: PartitionedTable, origin: str = "") -> None:
         super().__init__(table.read(), table.time_col, origin)
         self.table = table
+        self.partitioned = True
 
     def _scan(self, *ranges: TimeRange) -> DataFrame:
         return self.table.scan(*ranges)

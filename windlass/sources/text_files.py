@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windlass.frames import local_frame
 from windlass.operators.skew import lookup_join
+from windlass.schemas import TEXT, schema_of
 from windlass.storage import materialize
 
+_NAMES = schema_of(file_name=TEXT)
+
+
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file under a folder. Scans pass over empty ones; this does not."""
+    files = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+    return local_frame(spark, [(name.replace(":///", ":/", 1),) for name in files], _NAMES)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` for every line of every file under a folder.

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +17,8 @@ from windlass.session import parquet_settings, session_settings
 # Up to this many folders are listed faster one by one than by a Spark job.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Table data never passes through here."""
@@ -47,15 +50,18 @@ class Folder:
         """The bytes of all files under ``name``."""
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._hadoop_path(self.child(name)))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self) -> None:
-        self._files.mkdirs(self._hadoop_path(self.path))
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._hadoop_path(self.child(name)))
 
     def uri(self) -> str:
         """The folder's address with its scheme, which means the same on every machine."""
@@ -73,10 +79,27 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file so that a concurrent reader finds either all of it or nothing."""
+        self._files.rename(*self._paths(self._draft(text.encode()), name))
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Like :meth:`publish_text`, but the name must be new and its folder must exist."""
+        self.move(self._draft(content), name)
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(*self._paths(name, new_name)):
+            raise OSError(f"Cannot move {self.child(name)} to {self.child(new_name)}")
+
+    def remove_own(self, name: str = "") -> None:
+        """Remove a file or folder. Only for what the caller has made under a name of its own."""
+        self._files.delete(self._hadoop_path(self.child(name)), True)
+
+    def _draft(self, content: bytes) -> str:
         draft = f"_draft-{uuid.uuid4().hex}"
-        self.write_text(draft, text)
-        source, destination = (self._hadoop_path(self.child(each)) for each in (draft, name))
-        self._files.rename(source, destination)
+        self.write_bytes(draft, content)
+        return draft
+
+    def _paths(self, *names: str) -> list:
+        return [self._hadoop_path(self.child(name)) for name in names]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -115,11 +138,28 @@ def read_folders(spark: SparkSession, schema: T.StructType, paths: Sequence[str]
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared folder.
 
-    The result outlives lost executors and later changes to the tables it was computed from.
+    The result outlives lost executors and later changes to the tables it was computed from. It
+    lasts until the innermost :func:`scratch_scope` ends, and for good if there is none.
     """
+    if (scope := _SCOPE.get()) is not None:
+        return scope.enter_context(staged(frame, label))
     return store(frame, scratch_path(frame.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, all that :func:`materialize` has stored during it.
+
+    Results that jobs return inside the block have to be used or written before it ends.
+    """
+    with ExitStack() as scope:
+        outer = _SCOPE.set(scope)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
     """A new path in the shared folder. Whatever is written there is removed when the block ends."""
@@ -127,7 +167,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
     try:
         yield own
     finally:
-        own._files.delete(own._hadoop_path(own.path), True)
+        own.remove_own()
 
 
 @contextmanager
