@@ -105,7 +105,7 @@ def fail_second_write(monkeypatch, job: Backfill, error: BaseException) -> None:
 
 
 class Shelf:
-    """A destination that is not a table. It counts one too many in windows from ``spoiled_from``."""
+    """A destination that is no table. It counts one too many from ``spoiled_from`` on."""
 
     def __init__(self, spoiled_from: str) -> None:
         self.windows, self.spoiled_from = {}, at(spoiled_from)

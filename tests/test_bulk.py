@@ -35,7 +35,8 @@ def test_an_error_in_a_later_step_keeps_the_earlier_ones(spark, load, monkeypatc
     with monkeypatch.context() as broken, pytest.raises(TypeError):
         broken.setattr(load.target, "rewrite", None)
         load.run(windows)
-    assert [row[1] for row in rows_of(load.ledger.read(), "range_start", "status")] == ["DONE", "FAILED"]
+    states = rows_of(load.ledger.read(), "range_start", "status")
+    assert [status for _, status in states] == ["DONE", "FAILED"]
     assert rows_of(load.retry_waiting(), "status", "dst_row_count") == [("DONE", 1)]
     assert column_of(load.target.read(), "trade_id") == [1, 2, 4]
 

@@ -135,8 +135,8 @@ def test_rivals_that_saw_the_same_ledger_never_both_win(spark, ledger, monkeypat
 
 def test_of_two_journals_only_the_first_keeps_a_window(spark, ledger):
     claims, job = entries(spark, week()).select(*WINDOW_KEY), F.col("job_id") == "job"
-    first_week = span("01-01", "01-08")
-    with ledger.journal(claims, job) as one, Ledger(spark, ledger.path).journal(claims, job) as other:
+    first_week, rival = span("01-01", "01-08"), Ledger(spark, ledger.path)
+    with ledger.journal(claims, job) as one, rival.journal(claims, job) as other:
         assert one.claim(first_week)
         one.mark_done(first_week, 3, 3)
         one.fold()

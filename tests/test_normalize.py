@@ -143,7 +143,7 @@ def test_bad_columns_are_named_in_order(spark):
 
 
 def test_a_huge_double_is_taken_at_its_shortest_decimal_form(spark):
-    volumes = frame(spark, "volume double", [(2.82879384806159e17,), (-9007199254740994.0,), (1e18,)])
+    volumes = frame(spark, "volume double", [(2.82879384806159e17,), (-(2.0**53) - 2,), (1e18,)])
     converted = column_of(cast_decimals(volumes, lenient=True), "volume")
     assert converted == [None, -9007199254740994, 282879384806159000]
 
@@ -152,7 +152,8 @@ def test_declared_time_formats_replace_the_default_spelling(spark):
     ten = ["2025-01-05 10:00:00+00", " 2025-01-05T11:30:00.0000009+0130 ", "2025-01-05 10:00"]
     ten += ["2025-01-04T16:00:00-18:00", "05/01/2025 10:00", "1736071200000"]
     invalid = ["2025-01-05 10:00Z", "2025-01-05t10:00", "2025-01-05 10:00:00+18:01", "0000-01-01"]
-    invalid += ["5/1/2025 10:00", "05/01/2025 24:00", "29/02/2025 10:00", "173607120000", "2025-01-05\n"]
+    invalid += ["5/1/2025 10:00", "05/01/2025 24:00", "29/02/2025 10:00"]
+    invalid += ["173607120000", "2025-01-05\n"]
     texts = frame(spark, "trade_timestamp string", [(text,) for text in ten + invalid])
     columns = TradeColumns(time_formats=("iso8601", "dd/MM/yyyy HH:mm", "epoch_millis"))
     times = column_of(cast_timestamps(texts, columns, lenient=True), "trade_timestamp")

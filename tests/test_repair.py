@@ -148,7 +148,9 @@ def removed(spark, tmp_path) -> Quarantine:
     return Quarantine(spark, str(tmp_path / "removed"))
 
 
-def test_a_rollback_spares_refused_windows_and_rows_that_the_source_lacks(spark, table, ledger, removed):
+def test_a_rollback_spares_refused_windows_and_rows_that_the_source_lacks(
+    spark, table, ledger, removed
+):
     rows = [trade(1, "01-01"), trade(2, "01-05")]
     table.append(lake(spark, *rows, trade(3, "01-05")))
     load = BulkLoad(source=trades(spark, *rows), target=table, ledger=ledger)
@@ -195,8 +197,8 @@ def test_a_rewrite_with_the_wrong_count_touches_nothing(spark, table):
 
 
 def test_added_columns_are_filled_where_the_source_agrees(spark, table, ledger, monkeypatch):
-    stored = [*[trade(n, "01-02", price="5") for n in (1, 1, 2, 3)], trade(4, "01-09"), trade(5, None)]
-    table.append(lake(spark, *stored).drop("side", "note"))
+    stored = [trade(n, "01-02", price="5") for n in (1, 1, 2, 3)]
+    table.append(lake(spark, *stored, trade(4, "01-09"), trade(5, None)).drop("side", "note"))
     source = trades(
         spark,
         *[trade(1, "01-02", side="buy")] * 2,

@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for a failed or skipped window, 2 for a wrong setting."""
+    """Run one command. It exits with 1 for a failed or skipped window, 2 for a wrong setting."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("windlass").setLevel(logging.INFO)

@@ -117,12 +117,13 @@ def to_decimal(value: Column, source: T.DataType, target: T.DecimalType) -> Colu
         return parse_decimal(F.trim(value.cast("string")), target)
     if isinstance(source, T.DoubleType):
         huge = (F.abs(value) > 2.0**53) & (F.abs(value) < _ENORMOUS)
-        return F.when(huge, _fewest_digits(value).try_cast(target)).otherwise(value.try_cast(target))
+        shortest = _fewest_digits(value).try_cast(target)
+        return F.when(huge, shortest).otherwise(value.try_cast(target))
     return value.try_cast(target)
 
 
 def _fewest_digits(huge: Column) -> Column:
-    """The shortest text that gives a double back. Java 17 prints more digits for some above 2^53."""
+    """The shortest text that gives a double back. Above 2^53, Java 17 may print more digits."""
     texts = [F.format_string(f"%.{digits - 1}e", huge) for digits in (15, 16, 17)]
     return F.coalesce(*[F.when(text.try_cast("double") == huge, text) for text in texts])
 

@@ -19,7 +19,7 @@ from windlass.jobs.batch import BatchLoad
 from windlass.jobs.errors import BackfillError, WindowsStillRunning
 from windlass.jobs.extraction import Extraction, Transform
 from windlass.operators.normalize import STANDARD_COLUMNS, TradeColumns, require_columns
-from windlass.operators.specs import OVERWRITE_PARTITIONS, require_write_mode
+from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.operators.transitions import RUNNING, WAITING
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, require_chunk_days
 from windlass.schemas import WINDOW_KEY
@@ -92,7 +92,7 @@ class Backfill:
             raise ValueError(
                 f"The source's time is {self.columns.time}, the target's {self._written_time}"
             )
-        if not isinstance(self.target, PartitionedTable) and self.write_mode != OVERWRITE_PARTITIONS:
+        if self.write_mode == APPEND and not isinstance(self.target, PartitionedTable):
             raise ValueError("A destination of one's own replaces windows; it cannot append")
         known = self.source.known_columns()
         if known is not None:
@@ -111,7 +111,8 @@ class Backfill:
             begin_at: Run as one of several workers: put the earlier windows last, and expect some
                 to be running elsewhere.
         """
-        claims = self.windows().select(*WINDOW_KEY, "fingerprint", F.lit(self.worker).alias("worker"))
+        worker = F.lit(self.worker).cast("string").alias("worker")
+        claims = self.windows().select(*WINDOW_KEY, "fingerprint", worker)
         if closed_by is not None:
             claims = claims.where(F.col("range_end") <= clock_literal(closed_by))
         with closing(self.source), scratch_scope():

@@ -99,8 +99,9 @@ class BulkLoad:
             windows = materialize(windows, "windows")
         mode, modes = _write_modes(windows, write_mode)
         self.ledger.require_row_filters(windows)
-        if not self.lenient and (count := count_unreadable_times(self.source, self._extraction_time)):
-            raise BackfillError(UNREADABLE_TIMES % (self._extraction_time, count))
+        time = self._extraction_time
+        if not self.lenient and (count := count_unreadable_times(self.source, time)):
+            raise BackfillError(UNREADABLE_TIMES % (time, count))
         self._prepare_target(windows)
         self.target.recover()
 
@@ -141,7 +142,8 @@ class BulkLoad:
         time = self._extraction_time
         rows = scan_ranges(self.source, time, *covered_days(windows))
         day = utc_day(to_instant(named(time), rows.schema[time].dataType))
-        inner = day_pieces(windows.select(*BOUNDS)).where(piece_date() > F.col("range_start").cast("date"))
+        pieces = day_pieces(windows.select(*BOUNDS))
+        inner = pieces.where(piece_date() > F.col("range_start").cast("date"))
         spanned = {each for (each,) in inner.select(piece_date()).distinct().collect()}
         cuts, filled = [], 0
         for each, count in sorted(rows.groupBy(day).count().collect()):

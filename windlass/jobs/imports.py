@@ -97,7 +97,7 @@ def fill_from_staging(staging: DataFrame, source: DataFrame, target: Partitioned
     key = list(TRADE_KEY)
     candidates = normalize_schema(staging, lenient=True).dropna(subset=[*key, target.time_col])
     latest = materialize(latest_rows(candidates, key, ["row_id"]), "candidates")
-    # Only the candidates' keys are looked for, so the two large tables are scanned but not shuffled.
+    # Only the candidates' keys are looked for, so the large tables are scanned but not shuffled.
     everything = source.select(*key).union(target.read().select(*key))
     known = lookup_join(everything, latest.select(*key), key, "left_semi").distinct()
     new = materialize(latest.join(known, key, "left_anti"), "new")

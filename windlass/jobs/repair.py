@@ -173,8 +173,8 @@ def roll_back_failed_windows(
 
     A failed write is never undone by itself, and an append refuses a window that holds rows. A row
     goes only if the ``source`` still has its delivery, and no finished, running or refused window
-    holds it too. It is first put in ``quarantine``. Returns each dataset's days that lost rows, with
-    ``rows_removed`` and the ``rows_after`` that the day still has.
+    holds it too. It is first put in ``quarantine``. Returns each dataset's days that lost rows,
+    with ``rows_removed`` and the ``rows_after`` that the day still has.
     """
     target.require_undivided()
     target.recover()

@@ -28,7 +28,7 @@ _REPORT = schema_of(
 
 @dataclass(frozen=True, kw_only=True)
 class ColumnFill:
-    """Adds ``columns`` of ``source`` to ``target`` and fills them within ``span``, window by window.
+    """Adds ``columns`` of ``source`` to ``target``, and fills them within ``span``.
 
     A stored row takes the values of the source rows with its ``keys`` and time, if there are some
     and they all agree; otherwise the new columns stay null. No row is added or removed and no other

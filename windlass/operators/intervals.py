@@ -158,9 +158,10 @@ class WindowCounter:
 def covered_days(windows: DataFrame) -> list[TimeRange]:
     """The runs of whole days that the windows touch. The calendar bounds how many there are."""
     last_day = clock_from_micros(clock_micros("range_end") - 1).cast("date")
-    spans = windows.where(is_forward()).groupBy(F.col("range_start").cast("date")).agg(F.max(last_day))
+    by_first_day = windows.where(is_forward()).groupBy(F.col("range_start").cast("date"))
     return merge_ranges(
-        TimeRange(midnight(first), midnight(last) + timedelta(days=1)) for first, last in spans.collect()
+        TimeRange(midnight(first), midnight(last) + timedelta(days=1))
+        for first, last in by_first_day.agg(F.max(last_day)).collect()
     )
 
 

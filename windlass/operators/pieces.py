@@ -75,8 +75,8 @@ def overlay_pieces(windows: DataFrame, latest: str, keys: Sequence[str] = DATASE
     A row matches at most one of them, so the windows that hold it need no aggregation per row.
 
     A day's stretches are numbered, and each window is filed under the aligned runs of 1, 2, 4, ...
-    stretches that make it up. A stretch then asks only the runs that hold it, one of each length, so
-    even thousands of nested windows are never paired with the stretches under them.
+    stretches that make it up. A stretch then asks only the runs that hold it, one of each length,
+    so even thousands of nested windows are never paired with the stretches under them.
     """
     place = [*keys, "_day"]
     pieces = materialize(
@@ -90,7 +90,7 @@ def overlay_pieces(windows: DataFrame, latest: str, keys: Sequence[str] = DATASE
     numbers = {"_number": F.row_number().over(in_order), "_next": F.lead("_cut").over(in_order)}
     cuts = materialize(cuts.withColumns(numbers), "cuts")
     for bound in ("_from", "_until"):
-        numbered = cuts.select(*place, F.col("_cut").alias(bound), F.col("_number").alias(f"_n{bound}"))
+        numbered = cuts.select(*place, "_cut", "_number").toDF(*place, bound, f"_n{bound}")
         pieces = pieces.join(numbered, [*place, bound])
 
     def with_run_widths(rows: DataFrame, widest: Column) -> DataFrame:

@@ -74,7 +74,8 @@ class Ledger:
 
     def declare_label(self, job_id: str, dataset: str) -> None:
         """Remember that a job's windows hold all rows of its source, whatever their dataset."""
-        name = f"{_LABELS}/{hashlib.sha256(f'{len(job_id)}:{job_id}{dataset}'.encode()).hexdigest()}"
+        job = f"{len(job_id)}:{job_id}{dataset}"
+        name = f"{_LABELS}/{hashlib.sha256(job.encode()).hexdigest()}"
         if not self._folder.exists(name):
             self._folder.write_text(name)
 
@@ -91,8 +92,8 @@ class Ledger:
     def journal(self, claims: DataFrame, job: Column) -> Iterator[Journal]:
         """The windows of one job's ``claims`` that are not DONE, to be worked through in turn.
 
-        Each has its stored entry, if any, with the claim's ``fingerprint`` and ``worker``. A job has
-        at most one window per day, so the calendar bounds what is held in memory.
+        Each has its stored entry, if any, with the claim's ``fingerprint`` and ``worker``. A job
+        has at most one window per day, so the calendar bounds what is held in memory.
         """
         seen = self._log.commits()
         stored = self._log.read(job, seen).drop("fingerprint", *_PROVENANCE)

@@ -373,7 +373,8 @@ class ParquetTable(PartitionedTable):
         counts: dict[date, dict[date, int]] = {}
         try:
             with self._writing(rows.sparkSession):
-                files = store(keyed.hint("rebalance", *place), self._folder.child(f"{name}/rows"), place)
+                arranged = keyed.hint("rebalance", *place)
+                files = store(arranged, self._folder.child(f"{name}/rows"), place)
             for window, partition, count in files.groupBy(*place).count().collect():
                 counts.setdefault(window, {})[partition] = count
             yield StagedFiles(f"{name}/rows/{window_col}=", counts)

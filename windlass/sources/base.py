@@ -44,7 +44,7 @@ class Source(ABC):
     #: Whether one window can be read without passing over the rows of the others.
     partitioned: bool = False
 
-    #: How times are spelled, if they are text; see :func:`~windlass.functions.conversion.parse_time`.
+    #: How times are spelled as text; see :func:`~windlass.functions.conversion.parse_time`.
     time_formats: Sequence[str] = ()
 
     @abstractmethod

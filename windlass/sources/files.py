@@ -34,12 +34,15 @@ def scan_ranges(
     return frame.where(in_ranges(to_instant(named(time_col), kind, time_formats), ranges))
 
 
-def count_unreadable_times(frame: DataFrame, time_col: str, time_formats: Sequence[str] = ()) -> int:
+def count_unreadable_times(
+    frame: DataFrame, time_col: str, time_formats: Sequence[str] = ()
+) -> int:
     """The rows that every range scan passes over although they have a time."""
     time, kind = named(time_col), frame.schema[time_col].dataType
     if isinstance(kind, _TIME_TYPES):
         return 0
-    return frame.where(holds_value(time, kind) & to_instant(time, kind, time_formats).isNull()).count()
+    unreadable = holds_value(time, kind) & to_instant(time, kind, time_formats).isNull()
+    return frame.where(unreadable).count()
 
 
 class FrameSource(Source):
