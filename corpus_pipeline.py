@@ -17,7 +17,7 @@ from windlass.llm.packing import pack_documents
 from windlass.llm.secret_scans import redact_secrets
 from windlass.llm.toxicity import drop_toxic
 from windlass.llm.vocabulary import tokenizer_file
-from windlass.storage import Scratch, materialize
+from windlass.storage import Scratch, scratch_path, scratch_scope, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean and pack the folder's documents, and return the pieces."""
+    """Clean and pack the folder's documents, and return the pieces. Only those stay stored."""
     *cleaning, (last_name, last_stage) = STAGES
     docs = plans.read_table(spark, sf_dir, "documents")
-    with Scratch() as scratch:
+    with Scratch() as between:
         for name, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+            with scratch_scope():
+                docs = between.store(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            return store(last_stage(spark, docs, sf_dir), scratch_path(spark, last_name))

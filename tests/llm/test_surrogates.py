@@ -71,7 +71,8 @@ def test_names_keep_their_gender_and_still_refer_to_each_other(new):
 
 
 def test_names_keep_their_script_and_gendered_endings(new):
-    woman, man = re.fullmatch(r"(\w+) [А-Я][а-я]{3}ова и (\w+) [А-Я][а-я]{3}ов\.", new["cyrillic"]).groups()
+    pattern = r"(\w+) [А-Я][а-я]{3}ова и (\w+) [А-Я][а-я]{3}ов\."
+    woman, man = re.fullmatch(pattern, new["cyrillic"]).groups()
     assert woman in GIVEN_NAMES["cyrillic", "female"] and man in GIVEN_NAMES["cyrillic", "male"]
     (greek,) = re.fullmatch(r"Ο (\w+) [Α-Ω][α-ω]{6}ης ήρθε\.", new["greek"]).groups()
     assert greek in GIVEN_NAMES["greek", "male"] and "Петр" not in new["cyrillic"]

@@ -37,7 +37,7 @@ def agrees(tokenizer_path, encode):
     def check(texts: list[str]) -> None:
         expected, array = [encode(text) for text in texts], pa.array(["skipped", *texts])[1:]
         blobs = encoder.encode(array, end_id=7).to_pylist()
-        assert [np.frombuffer(blob, "<u2").tolist() for blob in blobs] == [[*e, 7] for e in expected]
+        assert blobs == [np.array([*ids, 7], "<u2").tobytes() for ids in expected]
         assert counter.count(array).tolist() == list(map(len, expected))
 
     return check
@@ -84,7 +84,8 @@ def round_robin(totals: list[int], weights: list[int], size: int, run: int) -> l
     while any(left):
         budget = Fraction(size)
         while budget and (live := [queue for queue, credit in enumerate(owed) if credit]):
-            share = min(budget / sum(weights[q] for q in live), *[owed[q] / weights[q] for q in live])
+            until_dry = [owed[queue] / weights[queue] for queue in live]
+            share = min(budget / sum(weights[queue] for queue in live), *until_dry)
             for queue in live:
                 owed[queue] -= share * weights[queue]
                 deficits[queue] += share * weights[queue]

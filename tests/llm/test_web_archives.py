@@ -126,7 +126,8 @@ def test_foreign_packages_are_read_and_damage_is_reported(spark, tmp_path):
     Path(tmp_path, "deflated.zip").write_bytes(package(members, zipfile.ZIP_DEFLATED))
     Path(tmp_path, "cut.wacz").write_bytes(package(members)[:200])
     records = read_records(spark, str(tmp_path))
-    assert column_of(records.where("error IS NULL"), "payload") == [b"", b"listed", b"through", b"walked"]
+    payloads = column_of(records.where("error IS NULL"), "payload")
+    assert payloads == [b"", b"listed", b"through", b"walked"]
     errors = " ".join(column_of(resolve_revisits(records).dropna(subset="error"), "error"))
     for reason in ("no ZIP directory", "not stored", "No WARC record", "response is missing"):
         assert errors.count(reason) == 1

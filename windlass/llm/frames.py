@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import io
 import zipfile
 from collections.abc import Callable, Iterator
@@ -10,9 +9,9 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windlass.operators.skew import row_bytes
 from windlass.storage import Folder, scratch_path
@@ -21,6 +20,9 @@ BROADCAST_BYTES = 16 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+# The applications whose executors have been sent the library.
+_SUPPLIED: set[str] = set()
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as every operator sees it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -53,16 +55,18 @@ def with_findings(documents: DataFrame, findings: DataFrame, name: str) -> tuple
     return joined, F.col(spare)[name]
 
 
-def with_text(joined: DataFrame, columns: list[str], text: Column, changed: Column) -> DataFrame:
-    """The documents' own ``columns``, with a new text and ``n_chars`` in the ``changed`` rows."""
+def with_text(joined: DataFrame, text: Column, changed: Column) -> DataFrame:
+    """Give the ``changed`` rows a new text, and its length if there is a column ``n_chars``."""
     rows = joined.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
-    if "n_chars" in columns:
+    if "n_chars" in joined.columns:
         length = F.length("text").cast(joined.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
     return rows
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a function that calls into this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(function, schema)
@@ -76,12 +80,9 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
-    _ship_once(spark.sparkContext)
-
-
-@functools.lru_cache(maxsize=1)
-def _ship_once(context: SparkContext) -> None:
-    spark, packed = SparkSession(context), io.BytesIO()
+    context, packed = spark.sparkContext, io.BytesIO()
+    if context.applicationId in _SUPPLIED:
+        return
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, source in _modules(resources.files("windlass"), "windlass"):
             archive.writestr(name, source)
@@ -89,6 +90,7 @@ def _ship_once(context: SparkContext) -> None:
     name = folder.path.rpartition("/")[2] + ".zip"
     folder.write_bytes(name, packed.getvalue())
     context.addPyFile(f"{folder.uri()}/{name}")
+    _SUPPLIED.add(context.applicationId)
 
 
 def _modules(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:

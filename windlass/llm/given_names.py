@@ -13,7 +13,7 @@ GIVEN_NAMES = {
         "Manuel Matthew Michael Miguel Mohammed Nicolas Oliver Pablo Paul Peter Pierre Richard "
         "Robert Stefan Thomas William"
     ).split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
+    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class MinHash:
         if self.permutations % 64 or self.bands * self.band_rows > self.permutations:
             raise ValueError("permutations must be a multiple of 64 that covers all bands")
         if not (0 < self.bands <= BAND_MASK and 0 < self.threshold_percent <= 100):
-            raise ValueError("bands must lie between 1 and 255, threshold_percent between 1 and 100")
+            raise ValueError("bands must lie from 1 to 255, and threshold_percent from 1 to 100")
 
     def sketch(self, text: Column | str = "text") -> Column:
         """A text's ``n_shingles``, band ``buckets`` and packed ``signature``, as a struct."""
@@ -72,7 +73,7 @@ class MinHash:
         for part in characters(texts):
             words = split_words(part, character_table(_ascii_folded).take(part.codes))
             shingles = hash_pattern(words.hashes, list(range(self.shingle_words)))
-            for row, (first, end) in enumerate(zip(words.bounds, words.bounds[1:]), part.rows.start):
+            for row, (first, end) in enumerate(pairwise(words.bounds), part.rows.start):
                 if end - first >= self.shingle_words:
                     own = distinct(shingles[first : end - self.shingle_words + 1])
                 elif end > first:

@@ -9,6 +9,9 @@ Equal texts become one node. The nodes that share a bucket are then linked in tw
 
 No bucket is capped and no pair of one component is looked at twice. Only pairs with a plausible
 estimate fetch their texts, each text once per tile, and only links that join something are kept.
+
+The bit counts of the second pass grow with the square of a bucket's unlinked members, such as short
+texts that are mostly one licence. Memory and the size of each task stay bounded even then.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from windlass.llm.arrays import lists_as_rows
 from windlass.llm.components import connected_components
@@ -44,16 +48,17 @@ def near_duplicate_groups(
     that a chain of links reaches) and ``kept`` (whether that is the row's own id).
 
     A text that is null or has no words is linked with nothing. Every row is judged by its own text,
-    so repeated rows get repeated results. A null id is the ``component_id`` only of a group that has
-    no other. Further columns are ignored. ``documents`` is read up to three times.
+    so repeated rows get repeated results. A null id is the ``component_id`` only of a group that
+    has no other. Further columns are ignored. ``documents`` is read up to three times.
 
     Args:
         block_shingles: About how many shingles one side of a tile holds. It bounds a task's memory
             and has no effect on the result.
     """
     with Scratch() as scratch:
-        sketched = documents.select("doc_id", text_digest().alias("digest"), minhash.sketch())
-        rows = scratch.store(_flattened(sketched), "sketches")
+        digest, sketch = text_digest().alias("digest"), minhash.sketch().alias("sketch")
+        sketched = documents.select("doc_id", digest, sketch)
+        rows = scratch.store(sketched.select("doc_id", "digest", "sketch.*"), "sketches")
         nodes = scratch.store(_distinct_texts(rows), "distinct-texts")
         linker = _Linker(documents, nodes, minhash, block_shingles, scratch)
         moved = broadcast_if_small(linker.components())
@@ -73,8 +78,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """One unchanged row of each group: that with the smallest id, and only once if it repeats."""
     groups = near_duplicate_groups(documents, minhash)
     by_text = groups.groupBy("doc_id", "digest").agg(F.first("kept").alias("kept"))
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
-    repeated = materialize(repeated.select(F.col("doc_id").alias("repeated_id"), "count"), "repeats")
+    keepers = groups.where("kept").groupBy(F.col("doc_id").alias("repeated_id")).count()
+    repeated = materialize(keepers.where("count > 1"), "repeats")
     fates = by_text.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left")
     notable = materialize(fates.where(~F.col("kept") | F.col("count").isNotNull()), "duplicates")
     joined, kept = with_findings(documents, notable, "kept")
@@ -85,20 +90,17 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return survivors.union(joined.where(kept).drop(spare).dropDuplicates(["doc_id"]))
 
 
-def _flattened(sketched: DataFrame) -> DataFrame:
-    return sketched.toDF("doc_id", "digest", "sketch").select("doc_id", "digest", "sketch.*")
-
-
 def _distinct_texts(rows: DataFrame) -> DataFrame:
     sketch = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature")]
-    texts = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *sketch)
+    copies = rows.where("n_shingles > 0").groupBy("digest")
+    texts = copies.agg(F.min("doc_id").alias("doc_id"), *sketch)
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     return texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Links ``nodes``. A request asks to check a ``node`` against its ``partners`` in a ``tile``."""
+    """Links ``nodes``. A request is to check a ``node`` against ``partners`` in a ``tile``."""
 
     documents: DataFrame
     nodes: DataFrame
@@ -116,7 +118,9 @@ class _Linker:
 
     def _bucket_members(self) -> DataFrame:
         banded = self.nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-        sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+        sizes = banded.groupBy("bucket").agg(
+            F.min("node").alias("pivot"), F.count("*").alias("size")
+        )
         shared = self.scratch.store(sizes.where("size > 1"), "shared-buckets")
         return banded.join(broadcast_if_small(shared), "bucket")
 
@@ -142,7 +146,8 @@ class _Linker:
         tile = F.xxhash64("lowest", _block_of(F.col("blocks"))).alias("tile")
         requests = asking.join(blocks, "lowest").select(tile, "node", "partners")
         asked = requests.select("tile", F.explode("partners"), F.array().cast("array<long>"))
-        return requests.union(asked).groupBy("tile", "node").agg(F.max("partners").alias("partners"))
+        involved = requests.union(asked).groupBy("tile", "node")
+        return involved.agg(F.max("partners").alias("partners"))
 
     def _remaining_requests(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """Compare, in each unsettled bucket, the rest with itself and with its main component."""
@@ -179,7 +184,7 @@ class _Linker:
         )
         minhash = self.minhash
         return tiled.groupBy("bucket", "low", "high").applyInArrow(
-            lambda tile: _plausible_pairs(tile, minhash), "tile long, node long, partners array<long>"
+            lambda tile: _plausible_pairs(tile, minhash), from_arrow_schema(_REQUESTS)
         )
 
     def _confirm(self, requests: DataFrame) -> DataFrame:
@@ -195,7 +200,7 @@ class _Linker:
         texts = found.select(node.alias("node"), whole_text().cast("binary").alias("text"))
         minhash = self.minhash
         tiles = texts.dropDuplicates(["node"]).join(requests, "node").groupBy("tile")
-        links = tiles.applyInArrow(lambda tile: _links(tile, minhash), "node long, parent long")
+        links = tiles.applyInArrow(lambda tile: _links(tile, minhash), from_arrow_schema(_LINKS))
         return self.scratch.store(links.distinct(), "links")
 
     def _blocks(self, weight: Column) -> Column:

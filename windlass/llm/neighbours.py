@@ -94,7 +94,8 @@ class ShardIndex:
         half = radius * self._method.half_width
         low, high = np.searchsorted(self._sorted, [centres - half, centres + half]) - self._firsts
         # A rank below the window wraps around, so one comparison tests both ends.
-        inside = self._ranks - low.astype(np.uint16)[:, None] < (high - low).astype(np.uint16)[:, None]
+        low, width = low.astype(np.uint16)[:, None], (high - low).astype(np.uint16)[:, None]
+        inside = self._ranks - low < width
         return inside.view(np.uint8).sum(axis=0, dtype=np.uint16)
 
 

@@ -1,12 +1,12 @@
 """Packing of documents into full training sequences with a controlled mixture of sources.
 
-Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1995). Every
-round credits each queue with its share of one sequence; the queue sends the whole tokens that its
-credit covers, and keeps the rest as a deficit for later. What is sent is cut into sequences.
+Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1995).
+Every round credits each queue with its share of one sequence; the queue sends the whole tokens that
+its credit covers, and keeps the rest as a deficit for later. What is sent is cut into sequences.
 
-What a queue has sent after any round follows from the totals alone. A task can therefore take up the
-schedule at any place, with exactly the deficits that all earlier sequences and partitions leave.
-Token ids are written once and cut where they lie; they are not shuffled to be placed.
+What a queue has sent after any round follows from the totals alone. A task can therefore take up
+the schedule at any place, with exactly the deficits that all earlier sequences and partitions
+leave. Token ids are written once and cut where they lie; they are not shuffled to be placed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from windlass.llm.vocabulary import share_tokenizer
 from windlass.storage import materialize
 
 _SLICE_BYTES = 2**20
-_QUEUED = "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
+_QUEUED = (
+    "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
+)
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -166,19 +168,24 @@ def pack_documents(
     return _cut(placed.select("doc_id", "source", "queue", place, "doc_tokens", "ids"), schedule)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per ``sequence_id``: its padded ``input_ids`` and the ``offsets`` of its pieces."""
 
     def concatenate(batches: Batches) -> Batches:
         for batch in batches:
             content, _ = flat_bytes(batch["blobs"].flatten())
             ids = np.full((len(batch), sequence_tokens), pad_id, np.int32)
-            ids[np.arange(sequence_tokens) < batch["tokens"].to_numpy()[:, None]] = content.view("<u4")
+            filled = np.arange(sequence_tokens) < batch["tokens"].to_numpy()[:, None]
+            ids[filled] = content.view("<u4")
             yield batch.drop_columns("blobs").append_column("input_ids", rows_as_lists(ids))
 
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("tokens"), parts["offset"].alias("offsets"), parts["ids"].alias("blobs")
+        F.sum("length").alias("tokens"),
+        parts["offset"].alias("offsets"),
+        parts["ids"].alias("blobs"),
     )
     schema = "sequence_id long, tokens long, offsets array<long>, input_ids array<int>"
     return map_batches(sequences, concatenate, schema)

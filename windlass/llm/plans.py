@@ -74,7 +74,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = F.filter("findings", lambda found: found["kind"] != BARE_TOKENS.kind)
-    return scan_secrets(_documents(spark, data_dir), source_ownership()).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), source_ownership()).select(
         "doc_id",
         *[count("kind", each.kind).alias(f"n_{each.kind}") for each in BASE_DETECTORS],
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -120,7 +120,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """All documents as pieces of full sequences, each with the corpus's mixture of sources."""
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), tokenizer))
@@ -135,7 +137,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         logger.warning("%s is not set; the surrogates are not secret", SURROGATE_KEY_SETTING)
-    documents = _documents(spark, data_dir).select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(documents, key or "public trial key", "n_replaced")
 
 
@@ -151,4 +153,5 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared out among all cores even if they lie in a single small file."""
     return spread(read_table(spark, data_dir, "documents"))

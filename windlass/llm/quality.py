@@ -1,9 +1,9 @@
 """Document quality by kernel ridge regression over statistics of the text.
 
 Random Fourier features (Rahimi and Recht, 2007) turn a Gaussian kernel into a few hundred linear
-features. Each task sums the normal equations of its labelled rows, Spark adds the tasks up, and only
-those fixed-size sums are collected, so the model learns from all labels however many there are.
-Isotonic regression on out-of-fold scores then turns ridge scores into probabilities.
+features. Each task sums the normal equations of its labelled rows, Spark adds the tasks up, and
+only those fixed-size sums are collected, so the model learns from all labels however many there
+are. Isotonic regression on out-of-fold scores then turns ridge scores into probabilities.
 """
 
 from __future__ import annotations

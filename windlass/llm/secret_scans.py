@@ -8,6 +8,7 @@ and everything runs in Spark's own expressions.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,8 @@ class Detector:
 BASE_DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         shortest=12,
         group=2,
     ),
@@ -73,12 +75,12 @@ class Ownership:
 def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """For each row of ``documents``, its ``doc_id``, the text's ``digest`` and its ``findings``.
 
-    A finding has ``start`` and ``end`` in code points, its ``kind``, the numbers of ``repositories``
-    and ``owners`` that hold the value anywhere in the corpus, and a ``verdict``. Findings are in
-    order. A bare token is added to them if it is live and overlaps no other.
+    A finding has ``start`` and ``end`` in code points, its ``kind``, the numbers of
+    ``repositories`` and ``owners`` that hold the value anywhere in the corpus, and a ``verdict``.
+    Findings are in order. A bare token is added to them if it is live and overlaps no other.
 
-    Null and empty texts have no findings, repeated rows get repeated results, and columns other than
-    ``doc_id``, ``text`` and those that ``ownership`` names are ignored.
+    Null and empty texts have no findings, repeated rows get repeated results, and columns other
+    than ``doc_id``, ``text`` and those that ``ownership`` names are ignored.
     """
     scanned = documents.select(
         "doc_id",
@@ -134,22 +136,24 @@ def redact_secrets(
     spans = materialize(spans.where(F.size("spans") > 0).distinct(), "secret-spans")
     joined, found = with_findings(documents, spans, "spans")
     text = _replace_spans(whole_text(), found, marker)
-    return with_text(joined, documents.columns, text, found.isNotNull()).drop(joined.columns[-1])
+    return with_text(joined, text, found.isNotNull()).drop(joined.columns[-1])
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _running(values: Column, combine) -> Column:
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running fold of an array, by doubling; appending one by one would be quadratic."""
 
     def doubled(folded: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(
-            folded, lambda own, at: F.when(at < reach, own).otherwise(combine(own, folded[at - reach]))
-        )
+
+        def extended(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(own, folded[at - reach]))
+
+        return F.transform(folded, extended)
 
     def scan(bound: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1)).cast("int"))

@@ -102,8 +102,8 @@ def replace_personal_data(
         )
         joined, plan = with_findings(documents, materialize(replacements, "surrogates"), "plan")
     gaps = F.split(whole_text(), _mention_pattern(plan["names"]))
-    parts = F.zip_with(gaps, plan["texts"], lambda gap, new: F.concat_ws("", gap, new))
-    rows = with_text(joined, documents.columns, F.array_join(parts, ""), plan.isNotNull())
+    parts = F.zip_with(gaps, plan["texts"], _adjoined)
+    rows = with_text(joined, F.array_join(parts, ""), plan.isNotNull())
     if counts_column is not None:
         rows = rows.withColumn(counts_column, F.coalesce(F.array_size(plan["texts"]), F.lit(0)))
     return rows.drop(joined.columns[-1])
@@ -126,6 +126,7 @@ def surrogate_table(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFr
             raise RuntimeError("The corpus uses up all values of a format; none are left to give")
         taken = union_all([real.toDF("kind", "surrogate"), *granted])
         seed = _hmac(key, F.concat_ws("|", "kind", "value", F.lit(attempt)))
+        # Exploding pins the seed, which Spark would otherwise hash anew for every character.
         proposals = waiting.withColumn("seed", F.array(seed)).select(
             "kind", "value", F.explode("seed").alias("seed")
         )
@@ -134,7 +135,12 @@ def surrogate_table(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFr
         )
         winners = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         granted.append(scratch.store(winners, "granted"))
-        waiting = scratch.store(waiting.join(granted[-1], ["kind", "value"], "left_anti"), "waiting")
+        refused = waiting.join(granted[-1], ["kind", "value"], "left_anti")
+        waiting = scratch.store(refused, "waiting")
+
+
+def _adjoined(kept: Column, new: Column) -> Column:
+    return F.concat_ws("", kept, new)
 
 
 def _find(documents: DataFrame) -> DataFrame:
@@ -192,7 +198,8 @@ def _draw(place: Column | int, choices: Column | int) -> Column:
 
 def _respelled(template: Column) -> Column:
     def replaced(character: Column, at: Column) -> Column:
-        pool = F.coalesce(*[F.when(character.rlike(kind), pool) for kind, pool in _POOLS], character)
+        fitting = [F.when(character.rlike(kind), pool) for kind, pool in _POOLS]
+        pool = F.coalesce(*fitting, character)
         return F.substr(pool, _draw(at, F.greatest(F.length(pool), F.lit(1))) + 1, F.lit(1))
 
     return F.array_join(F.transform(F.split(template, ""), replaced), "")
@@ -204,7 +211,7 @@ def _proposal(attempt: int) -> Column:
 
     def between(head: Column, tail: Column) -> Column:
         """The value respelled between a kept head and tail, longer if its format is crowded."""
-        body = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
+        body = F.substr(F.left(value, F.length(value) - F.length(tail)), F.length(head) + 1)
         unit = F.left(body, F.when(kind == "name", 2).otherwise(1))
         padding = F.left(F.repeat(unit, extra), F.lit(extra))
         return F.concat(head, _respelled(F.concat(padding, body)), tail)
@@ -235,7 +242,7 @@ def _written_like(mention: Column, surrogate: Column) -> Column:
     """A surrogate in a mention's case, or with its country code and separators."""
     kind, country = F.col("kind"), F.regexp_extract(mention, _COUNTRY_CODE, 0)
     separators = F.split(F.substr(mention, F.length(country) + 1), r"\d")
-    digits = F.zip_with(separators, F.split(surrogate, ""), lambda gap, new: F.concat_ws("", gap, new))
+    digits = F.zip_with(separators, F.split(surrogate, ""), _adjoined)
     return (
         F.when(kind == "name", F.initcap(surrogate))
         .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))

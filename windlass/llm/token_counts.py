@@ -1,8 +1,8 @@
 """Token counts by byte-pair merging with a heap and a linked list.
 
-A word starts as its bytes. The adjacent pair of lowest rank is popped and merged until none is left,
-and the count is the bytes minus the merges. No token ids are gathered, and a word of n bytes costs
-O(n log n), so even a megabyte without spaces is counted in seconds.
+A word starts as its bytes. The adjacent pair of lowest rank is popped and merged until none is
+left, and the count is the bytes minus the merges. No token ids are gathered, and a word of n bytes
+costs O(n log n), so even a megabyte without spaces is counted in seconds.
 """
 
 from __future__ import annotations

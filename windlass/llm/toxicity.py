@@ -1,12 +1,12 @@
 """Toxicity from character n-grams, scaled by their naive Bayes log-count ratios.
 
-This is the classifier of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's presence in a
-text, times the log ratio of its frequencies in toxic and clean texts, feeds a regularized logistic
-regression. The scaling lets a rare but one-sided n-gram gain weight from few examples, and parts of
-words carry over to inflections and misspellings that training never saw.
+This is the classifier of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's presence in
+a text, times the log ratio of its frequencies in toxic and clean texts, feeds a regularized
+logistic regression. The scaling lets a rare but one-sided n-gram gain weight from few examples, and
+parts of words carry over to inflections and misspellings that training never saw.
 
-Presence is graded from 0 to 1 by how often the n-gram occurs for the length of the text. A long text
-holds nearly every n-gram once, and would otherwise be judged by its length.
+Presence is graded from 0 to 1 by how often the n-gram occurs for the length of the text. A long
+text holds nearly every n-gram once, and would otherwise be judged by its length.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Web pages in ZIP packages of WARC files and their indexes, laid out as WACZ is.
 
 Packages are never extracted. The reader parses a package's directory, finds its stored WARC members
-and their indexes, and deals the records out to tasks that fetch them by byte range, so even a single
-huge package is read by the whole cluster. Executors reach the files through ``pyarrow.fs``.
+and their indexes, and deals the records out to tasks that fetch them by byte range, so even a
+single huge package is read by the whole cluster. Executors reach the files through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from windlass.llm import warc
 from windlass.llm.frames import Batches, broadcast_if_small, map_batches, whole_text
@@ -106,19 +107,19 @@ def read_records(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}"
     locations = map_batches(
         files.select("path"),
         lambda batches: _batched(_locate_all(batches), _LOCATIONS),
-        spark.createDataFrame(_LOCATIONS.empty_table()).schema,
+        from_arrow_schema(_LOCATIONS),
     )
     dealt = locations.repartition(tasks, "package", F.expr(f"start DIV {READ_BYTES}"))
     records = map_batches(
         dealt.sortWithinPartitions("package", "start"),
         lambda batches: _batched(_fetch_all(batches), _RECORDS),
-        spark.createDataFrame(_RECORDS.empty_table()).schema,
+        from_arrow_schema(_RECORDS),
     )
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Per record, the size and SHA-256 of its full payload, which a revisit takes from its response.
+    """Per record, the size and SHA-256 of its full payload; a revisit has those of its response.
 
     ``refers_to`` is that response's ``page_id``. A revisit whose response is missing, and a payload
     that differs from its stated SHA-256, get an ``error``.
