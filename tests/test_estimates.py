@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import statistics
 from bisect import bisect_left, bisect_right
@@ -246,3 +247,11 @@ def test_every_recorded_error_lands_in_one_cause(spark, folder):
     )
     found = rows_of(estimates.error_cause_clusters(spark, folder), "pattern", "messages")
     assert sum(dict(found).values()) == errors
+
+
+def test_failure_risk_ranks_the_sample_windows_nearly_as_well_as_their_size(spark, data_dir):
+    larger = os.path.join(os.path.dirname(data_dir), "sf0.1")
+    held_out = estimates.window_failure_model(spark, larger)
+    rows = rows_of(held_out, "risk", "source_rows", "ever_failed")
+    by_risk, by_size = (area_under_curve([(row[n], row[2]) for row in rows]) for n in (0, 1))
+    assert sum(row[2] for row in rows) >= 50 and by_risk >= by_size - 0.03

@@ -283,7 +283,7 @@ def test_compaction_keeps_every_row_and_rewrites_only_scattered_partitions(scatt
 
 
 def test_a_compaction_that_loses_rows_is_noticed(scattered, monkeypatch):
-    overwrite = scattered.overwrite_partitions
-    monkeypatch.setattr(scattered, "overwrite_partitions", lambda rows: overwrite(rows.distinct()))
+    save = scattered._save
+    monkeypatch.setattr(scattered, "_save", lambda rows, overwrite: save(rows.distinct(), overwrite))
     with pytest.raises(RowsLost, match="no longer has its 3 rows"):
         layout.compact_small_files(scattered)
