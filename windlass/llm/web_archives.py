@@ -105,7 +105,7 @@ def read_records(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}"
     size = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
     locations = map_batches(
-        files.select("path"),
+        files.select(F.col("_metadata.file_path").alias("path")),
         lambda batches: _batched(_locate_all(batches), _LOCATIONS),
         from_arrow_schema(_LOCATIONS),
     )
