@@ -18,6 +18,7 @@ from windlass.llm.surrogates import _hmac, replace_personal_data
 TEXTS = {
     "email": "Write to Kim.Lo42@mail.example.com, or KIM.LO42@MAIL.EXAMPLE.COM.",
     "phone": "+1 (988) 555-2485 10.0.0.7 is 988.555.2485, not +49 30 9018-2000.",
+    "order": "Order 4111111111111112 was paid with 4111111111111111.",
     "card": "Pay with 4111 1111 1111 1111 or 4111111111111111; id 078-05-1120.",
     "people": "Maria Kellerman met Mr. Peter McDougal. Kellerman thanked Peter, and Maria left.",
     "elsewhere": "Dr. Kellerman lives here.",
@@ -41,6 +42,11 @@ def layout(text: str) -> str:
     return re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text)))
 
 
+def passes_checksum(card: str) -> bool:
+    doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(card))]
+    return sum(sum(divmod(each, 10)) for each in doubled) % 10 == 0
+
+
 def test_an_address_keeps_its_layout_and_is_the_same_in_either_case(new):
     one, other = re.fullmatch(r"Write to (\S+), or (\S+)\.", new["email"]).groups()
     assert layout(one) == "aaa.aa99@aaaa.aaaaaaa.aaa" and one.endswith(".com")
@@ -58,8 +64,7 @@ def test_a_card_keeps_its_network_and_passes_the_checksum(new):
     pattern = r"Pay with ((?:\d{4} ?){4}) or (4\d{15}); id (\d{3}-\d\d-\d{4})\."
     spaced, card, number = re.fullmatch(pattern, new["card"]).groups()
     assert spaced.replace(" ", "") == card != "4111111111111111" and number != "078-05-1120"
-    doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(card))]
-    assert sum(sum(divmod(each, 10)) for each in doubled) % 10 == 0
+    assert passes_checksum(card)
 
 
 def test_names_keep_their_gender_and_still_refer_to_each_other(new):
@@ -80,6 +85,7 @@ def test_names_keep_their_script_and_gendered_endings(new):
 
 def test_look_alikes_are_left_alone(new):
     assert new["clean"] == TEXTS["clean"]
+    assert new["order"].startswith("Order 4111111111111112 was") and new["order"] != TEXTS["order"]
 
 
 def test_surrogates_follow_from_the_key(spark, new):
@@ -115,11 +121,12 @@ def test_odd_rows_and_other_columns_stay(spark, new):
 
 
 def test_the_report_leaves_no_original_value(spark, data_dir):
-    personal = re.compile(r"\S+@\S+\w|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}|\b4\d{15}\b")
+    personal = re.compile(r"\S+@\S+\w|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}|\b[2-6]\d{15}\b")
     before = rows_of(plans.read_table(spark, data_dir, "documents"), "doc_id", "text")
     after = rows_of(plans.pseudonymized_documents(spark, data_dir))
     assert any(count for _, _, count in after)
     for (_, old), (_, text, count) in zip(before, after, strict=True):
-        values = personal.findall(old)
-        assert count == len(values) and not any(value in text for value in values)
+        found = personal.findall(old)
+        values = [value for value in found if not value.isdigit() or passes_checksum(value)]
+        assert count == len(values) and all((each in text) != (each in values) for each in found)
         assert personal.split(text) == personal.split(old)

@@ -70,8 +70,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """All rows of ``documents`` (``doc_id``, ``text``), with surrogates in their texts.
 
-    Found are email and IPv4 addresses, card, social security and phone numbers, and names: a title
-    or a known given name with a capitalized word, and those words anywhere else in the same text.
+    Found are email and IPv4 addresses, valid card numbers, social security and phone numbers, and
+    names: a title or a known given name with a capitalized word, and those words anywhere else in
+    the same text.
 
     Rows without personal data, such as null and empty texts, stay exactly as they are. So do other
     columns, but for ``n_chars``, which follows the text. Repeated rows get the same surrogates.
@@ -88,24 +89,23 @@ def replace_personal_data(
         found = scratch.store(_find(documents), "personal-data")
         texts = found.where(F.size("mentions") > 0).distinct()
         mentions = _entities(texts.select("*", F.posexplode("mentions").alias("at", "mention")))
-        table = surrogate_table(mentions.select("kind", "value"), key, scratch)
-        written = F.struct("at", _written_like(F.col("mention"), F.col("surrogate")).alias("text"))
-        replacements = (
-            mentions.join(table, ["kind", "value"])
-            .groupBy("doc_id", "digest")
-            .agg(
-                F.struct(
-                    F.first("names").alias("names"),
-                    F.sort_array(F.collect_list(written))["text"].alias("texts"),
-                ).alias("plan")
-            )
+        entities = mentions.where(_is_personal()).select("kind", "value")
+        table = surrogate_table(entities, key, scratch)
+        written = F.coalesce(_written_like(F.col("mention"), F.col("surrogate")), "mention")
+        in_order = F.sort_array(F.collect_list(F.struct("at", written.alias("text"))))
+        plan = F.struct(
+            F.first("names").alias("names"),
+            in_order["text"].alias("texts"),
+            F.count("surrogate").cast("int").alias("replaced"),
         )
+        by_text = mentions.join(table, ["kind", "value"], "left").groupBy("doc_id", "digest")
+        replacements = by_text.agg(plan.alias("plan")).where("plan.replaced > 0")
         joined, plan = with_findings(documents, materialize(replacements, "surrogates"), "plan")
     gaps = F.split(whole_text(), _mention_pattern(plan["names"]))
     parts = F.zip_with(gaps, plan["texts"], _adjoined)
     rows = with_text(joined, F.array_join(parts, ""), plan.isNotNull())
     if counts_column is not None:
-        rows = rows.withColumn(counts_column, F.coalesce(F.array_size(plan["texts"]), F.lit(0)))
+        rows = rows.withColumn(counts_column, F.coalesce(plan["replaced"], F.lit(0)))
     return rows.drop(joined.columns[-1])
 
 
@@ -175,6 +175,13 @@ def _entities(mentions: DataFrame) -> DataFrame:
     return typed.withColumn("value", value)
 
 
+def _is_personal() -> Column:
+    """A long number is a card only if its checksum holds; most others are orders or parcels."""
+    value = F.col("value")
+    check = _luhn_digit(F.left(value, F.length(value) - 1)).cast("string")
+    return F.when(F.col("kind") == "card", value.endswith(check)).otherwise(True)
+
+
 def _permuted_given_names(key: bytes) -> dict[str, str]:
     """Each name's successor when its list is ordered by keyed hash, so that none stays itself."""
     permutation = {}
