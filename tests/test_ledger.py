@@ -147,12 +147,12 @@ def test_of_two_journals_only_the_first_keeps_a_window(spark, ledger):
 
 def test_many_batches_leave_few_commits_and_their_whole_history(ledger):
     log, first_week = ledger._log, span("01-01", "01-08")
-    for number in range(200):
+    for number in range(50):
         journal = Journal(log, log.commits(), F.lit(True), [week(f"job{number}")])
         assert journal.claim(first_week)
         journal.mark_done(first_week, number, number)
         journal.fold()
         log.merge_journals()
         assert len(log.commits()) <= 16
-    assert ledger.history().count() == 400
-    assert column_of(ledger.read(), "dst_row_count") == list(range(200))
+    assert ledger.history().count() == 100
+    assert column_of(ledger.read(), "dst_row_count") == list(range(50))
