@@ -38,6 +38,8 @@ _JOBS_PER_BLOCK = 64
 # Durations are ranked in blocks of this many microseconds, which bounds each task's share.
 _DURATION_BLOCK = 2**16
 
+_CLAIM_COUNTS = ("granted_claims", "refused_claims")
+
 
 def _status_counts(*statuses: str) -> list[Column]:
     status = F.col("status")
@@ -58,8 +60,8 @@ def job_progress(entries: DataFrame) -> DataFrame:
     )
 
 
-def progress_after_calls(entries: DataFrame, calls: DataFrame) -> DataFrame:
-    """For each job, its windows by status once the calls are applied, and how its claims fared."""
+def windows_after_calls(entries: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each window's ``first_status`` and ``status`` around the calls, and how its claims fared."""
     kind, accepted = F.col("call_type"), F.col("accepted")
     called = (
         judge_calls(entries, calls)
@@ -71,16 +73,19 @@ def progress_after_calls(entries: DataFrame, calls: DataFrame) -> DataFrame:
             F.count_if(~accepted).alias("refused_claims"),
         )
     )
-    claims = ("granted_claims", "refused_claims")
-    return (
-        entries.select(*KEY, "status")
-        .join(called, KEY, "full")
-        .withColumn("status", F.coalesce(status_after(F.col("_last")), "status"))
-        .groupBy(*JOB_KEY)
-        .agg(
-            *_status_counts(DONE, RUNNING, FAILED),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in claims],
-        )
+    windows = entries.select(*KEY, F.col("status").alias("first_status")).join(called, KEY, "full")
+    return windows.select(
+        *KEY,
+        "first_status",
+        F.coalesce(status_after(F.col("_last")), "first_status").alias("status"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in _CLAIM_COUNTS],
+    )
+
+
+def progress_of_windows(windows: DataFrame) -> DataFrame:
+    """For each job, the totals of its :func:`windows_after_calls`."""
+    return windows.groupBy(*JOB_KEY).agg(
+        *_status_counts(DONE, RUNNING, FAILED), *[F.sum(name).alias(name) for name in _CLAIM_COUNTS]
     )
 
 

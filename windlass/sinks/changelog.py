@@ -31,7 +31,8 @@ class ChangeLog:
     An update therefore costs as much as its own rows, however large the table is, and delivering it
     twice changes nothing. A commit counts only once its marker exists, so readers never see half of
     one and a crashed writer leaves no trace. The newest row is the greatest by ``newest_by``, and
-    then the one committed last.
+    then the one committed last. Commits are stored ``sorted_by`` some columns, if any are given, so
+    that a filter on the first of them skips the files and pages of other values.
     """
 
     def __init__(
@@ -41,12 +42,14 @@ class ChangeLog:
         schema: T.StructType,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema.toNullable()
         self.keys = tuple(keys)
         self._versioned = T.StructType([*self.schema, T.StructField(VERSION, T.LongType())])
         self._newest_by = (*newest_by, VERSION)
+        self._sorted_by = tuple(sorted_by)
         self._folder = Folder(spark, path)
         self._arrow_schema = to_arrow_schema(self._versioned)
         self._notes: dict[str, pa.Table] = {}
@@ -179,7 +182,10 @@ class ChangeLog:
 
     def _publish(self, rows: DataFrame, version: int, kind: str = "") -> str:
         name = f"{version:012d}-{uuid.uuid4().hex}{kind}"
-        store(rows.to(self._versioned), self._folder.child(name))
+        rows = rows.to(self._versioned)
+        if self._sorted_by:
+            rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
+        store(rows, self._folder.child(name))
         self._folder.write_text(f"{_MARKERS}/{name}")
         return name
 

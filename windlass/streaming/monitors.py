@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windlass.frames import empty_frame
 from windlass.functions.times import day_micros, utc_day, window_end_day, window_first_day
-from windlass.operators.ledger_reports import progress_after_calls
+from windlass.operators.ledger_reports import progress_of_windows, windows_after_calls
 from windlass.operators.normalize import normalize_schema
 from windlass.operators.reconcile import both_sides, side_counts
 from windlass.operators.skew import lookup_join
@@ -18,6 +18,7 @@ from windlass.schemas import (
     CLOCK,
     DATE,
     INSTANT,
+    INT,
     JOB_KEY,
     LONG,
     SUM_TYPE,
@@ -27,8 +28,12 @@ from windlass.schemas import (
     schema_of,
 )
 from windlass.sinks.changelog import ChangeLog
+from windlass.storage import staged
 from windlass.streaming.delivery import keep_current, start
 
+# Calls and windows are stored in the order of this many buckets of jobs.
+_JOB_BUCKETS = 2**14
+
 
 def _keep_totals(totals: DataFrame, log: ChangeLog, path: str, every: str | None) -> StreamingQuery:
     """Store the groups of a streaming aggregation whenever they change."""
@@ -116,7 +121,8 @@ class JobProgress:
     """Every job's progress as ledger calls arrive, kept under ``path``.
 
     A call that arrives out of order can change which other claims were granted. So the calls are
-    kept, and each batch judges those of the jobs that it touches anew.
+    kept, and each batch judges those of the windows that it touches anew. Calls and windows are
+    stored by bucket of jobs, and a batch reads only the buckets of its own jobs.
     """
 
     SCHEMA = schema_of(
@@ -129,35 +135,63 @@ class JobProgress:
         granted_claims=LONG,
         refused_claims=LONG,
     )
-    _CALLS = schema_of(
-        call_id=LONG, job_id=TEXT, dataset=TEXT, range_start=CLOCK, range_end=CLOCK, call_type=TEXT
+    _PLACE = {"job_id": TEXT, "dataset": TEXT, "range_start": CLOCK, "range_end": CLOCK}
+    _CALLS = schema_of(bucket=INT, **_PLACE, call_id=LONG, call_type=TEXT)
+    _WINDOWS = schema_of(
+        bucket=INT,
+        **_PLACE,
+        first_status=TEXT,
+        status=TEXT,
+        granted_claims=LONG,
+        refused_claims=LONG,
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._calls = ChangeLog(spark, f"{path}/calls", self._CALLS, ["call_id"])
+        self._calls = ChangeLog(
+            spark, f"{path}/calls", self._CALLS, ["call_id"], sorted_by=["bucket", "call_id"]
+        )
+        self._windows = ChangeLog(
+            spark, f"{path}/windows", self._WINDOWS, WINDOW_KEY, sorted_by=["bucket", *WINDOW_KEY]
+        )
         self._progress = ChangeLog(spark, f"{path}/progress", self.SCHEMA, JOB_KEY)
 
     def follow(
         self, calls: DataFrame, entries: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Apply a stream of ``calls`` to the ledger ``entries`` as they stood before the first."""
-        entries = entries.select(*WINDOW_KEY, "status")
+        """Apply a stream of ``calls`` to ledger ``entries``, which only the first start reads."""
         if not self._progress.commits():
             no_calls = empty_frame(entries.sparkSession, self._CALLS)
-            self._progress.commit(progress_after_calls(entries, no_calls))
+            self._windows.commit(_bucketed(windows_after_calls(entries, no_calls)))
+            self._progress.commit(progress_of_windows(self._windows.read()))
+        calls = _bucketed(calls).select(self._CALLS.names)
+        return start(calls, f"{self._path}/checkpoint", self._deliver, every)
+
+    def read(self) -> DataFrame:
+        return self._progress.read()
 
-        def deliver(batch: DataFrame, _batch_id: int) -> None:
+    def _deliver(self, batch: DataFrame, _batch_id: int) -> None:
+        with staged(batch.select("bucket", *WINDOW_KEY).distinct(), "called-windows") as called:
+            if called.isEmpty():
+                return
             keep_current(self._calls, batch)
-            jobs = batch.select(*JOB_KEY).distinct()
-            known = self._calls.history().select(self._CALLS.names)
-            progress = progress_after_calls(
-                lookup_join(entries, jobs, JOB_KEY, "left_semi"),
-                lookup_join(known, jobs, JOB_KEY, "left_semi").distinct(),
+            nearby, touched = _in_buckets_of(called), called.drop("bucket")
+            stored = self._windows.read(nearby).where(F.col("first_status").isNotNull())
+            entries = stored.select(*WINDOW_KEY, F.col("first_status").alias("status"))
+            known = self._calls.history().where(nearby).select(self._CALLS.names)
+            judged = windows_after_calls(
+                lookup_join(entries, touched, WINDOW_KEY, "left_semi", unique_keys=True),
+                lookup_join(known, touched, WINDOW_KEY, "left_semi").distinct(),
             )
-            keep_current(self._progress, progress)
+            keep_current(self._windows, _bucketed(judged))
+            keep_current(self._progress, progress_of_windows(self._windows.read(nearby)))
 
-        return start(calls, f"{self._path}/checkpoint", deliver, every)
 
-    def read(self) -> DataFrame:
-        return self._progress.read()
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*JOB_KEY), F.lit(_JOB_BUCKETS)).cast("int"))
+
+
+def _in_buckets_of(rows: DataFrame) -> Column:
+    """A filter of literals, which reaches the scan. The number of buckets bounds its length."""
+    buckets = rows.select("bucket").distinct().collect()
+    return F.expr(f"bucket IN ({', '.join(str(row.bucket) for row in buckets)})")
