@@ -8,8 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.functions.times import clock_literal, utc_day, window_end_day, window_first_day
-from windlass.operators.skew import lookup_join
+from windlass.functions.times import (
+    clock_literal,
+    floor_div,
+    utc_day,
+    window_end_day,
+    window_first_day,
+)
+from windlass.operators.skew import fits_broadcast, lookup_join
 from windlass.operators.totals import window_start
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid_span
 from windlass.schemas import ARRIVAL, TIME, TRADE_KEY
@@ -25,6 +31,9 @@ _QUANTILE_ACCURACY = 10_000
 # absent key in 2,500 finds all its bits set.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 12
+# Blocks are packed into rows of 8 kB, so the filter takes hardly more memory than its bits.
+_BLOCKS_PER_SHARD = 256
+_SHARD_BYTES = 8 * len(_WORDS) * _BLOCKS_PER_SHARD
 
 
 def daily_sketches(rows: DataFrame) -> DataFrame:
@@ -104,8 +113,12 @@ def read_boundaries(
     )
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*TRADE_KEY), F.lit(blocks)).alias("block")
+def _block(shards: int) -> Column:
+    return F.pmod(F.xxhash64(*TRADE_KEY), F.lit(shards * _BLOCKS_PER_SHARD))
+
+
+def _shard(block: Column) -> Column:
+    return floor_div(block, _BLOCKS_PER_SHARD).alias("shard")
 
 
 def _masks() -> dict[str, Column]:
@@ -120,24 +133,43 @@ def _masks() -> dict[str, Column]:
 
 
 def key_filter(rows: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the rows' trades, as a table with one row per block in use.
+    """A blocked Bloom filter of the rows' trades, as a table with one row of ``words`` per shard.
 
     Being a table, it is built and probed by all executors however large it gets.
     """
-    blocks = rows.count() // _KEYS_PER_BLOCK + 1
-    words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
-    return rows.groupBy(_block(blocks)).agg(*words).withColumn("blocks", F.lit(blocks).cast("long"))
+    shards = rows.count() // (_KEYS_PER_BLOCK * _BLOCKS_PER_SHARD) + 1
+    keyed = rows.select(_block(shards), *_masks().values())
+    blank = rows.sparkSession.range(shards * _BLOCKS_PER_SHARD).select(
+        "id", *[F.lit(0)] * len(_WORDS)
+    )
+    words = F.array(*map(F.bit_or, _WORDS)).alias("words")
+    blocks = keyed.union(blank).toDF("block", *_WORDS).groupBy("block").agg(words)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "words")))
+    return blocks.groupBy(_shard(F.col("block"))).agg(F.flatten(in_order["words"]).alias("words"))
 
 
 def absent_trades(source: DataFrame, keys: DataFrame) -> DataFrame:
-    """The source's trades that a :func:`key_filter` certainly lacks, with their ``source_rows``."""
-    first = keys.select("blocks").first()
-    probes = source.select(*TRADE_KEY, _block(first.blocks if first else 1))
-    all_set = reduce(
-        operator.and_, [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()]
-    )
-    return (
-        lookup_join(probes, keys.drop("blocks"), ["block"], "left_anti", all_set)
-        .groupBy(*TRADE_KEY)
-        .agg(F.count("*").alias("source_rows"))
-    )
+    """The source's trades that a stored :func:`key_filter` lacks, with their ``source_rows``.
+
+    A filter of up to 25 million keys is broadcast, and only absent trades are shuffled. For a
+    larger one the source's keys are counted first, so that no repeated trade makes a shard hot.
+    """
+    shards = keys.count()
+    block, size = _block(shards), shards * _SHARD_BYTES
+    first_word = (block % _BLOCKS_PER_SHARD * len(_WORDS)).cast("int")
+    found = [
+        F.get("words", first_word + index).bitwiseAND(mask) == mask
+        for index, mask in enumerate(_masks().values())
+    ]
+
+    def counted(trades: DataFrame) -> DataFrame:
+        return trades.groupBy(*TRADE_KEY).agg(F.count("*").alias("source_rows"))
+
+    def absent(trades: DataFrame) -> DataFrame:
+        probes, all_set = trades.select("*", _shard(block)), reduce(operator.and_, found)
+        return lookup_join(
+            probes, keys, ["shard"], "left_anti", all_set, size=size, unique_keys=True
+        ).drop("shard")
+
+    trades = source.select(*TRADE_KEY)
+    return counted(absent(trades)) if fits_broadcast(keys, size) else absent(counted(trades))

@@ -44,7 +44,8 @@ def row_bytes(frame: DataFrame) -> Column:
     return sum(widths, F.lit(_FIELD_BYTES * len(frame.schema)).cast("long"))
 
 
-def _fits_broadcast(frame: DataFrame, known_bytes: int | None) -> bool:
+def fits_broadcast(frame: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether a frame may be broadcast. It is measured unless its bytes are known."""
     if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     if known_bytes is None:
@@ -69,7 +70,7 @@ def lookup_join(
     A caller that has already summed the lookup's :func:`row_bytes` passes that ``size``, and
     one whose rows have ``unique_keys``, which cannot be hot, says so.
     """
-    if _fits_broadcast(lookup, size):
+    if fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     if unique_keys:
         return _join(rows, lookup, keys, how, where)
