@@ -17,6 +17,12 @@ from tests.comparison import connect
 from windlass.operators import error_causes, models, sketches
 from windlass.plans import estimates
 from windlass.plans.common_sql import DAY, IN_RANGE, WINDOW_START
+from windlass.storage import materialize
+
+EXAMPLES = (
+    "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean, "
+    "job_id string"
+)
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -124,6 +130,15 @@ def test_sketches_hold_their_bounds_on_a_large_group(many):
     assert absent.where("trade_id % 2 = 0").isEmpty() and absent.count() > 0.998 * 150_000
 
 
+def test_screening_finds_the_same_trades_without_a_broadcast(request, many):
+    source = many.union(many.where("trade_id < 100"))
+    keys = materialize(sketches.key_filter(many.where("trade_id % 100 != 1")), "keys")
+    broadcast = rows_of(sketches.absent_trades(source, keys))
+    request.getfixturevalue("no_broadcasts")
+    assert rows_of(sketches.absent_trades(source, keys)) == broadcast
+    assert broadcast[:2] == [("spot", 1, 2), ("spot", 101, 1)]
+
+
 @pytest.mark.parametrize(
     ("examples", "line"),
     [([(0, 2), (10, 3), (30, 5)], (2, 0.1)), ([(5, 2), (5, 4)], (3, 0)), ([], (None, None))],
@@ -142,16 +157,13 @@ def test_duration_is_a_line_through_the_finished_windows(spark, examples, line):
 @pytest.mark.parametrize("length_matters", [False, True])
 def test_failure_risk_ranks_held_out_windows(spark, length_matters):
     rng, rows = random.Random(1), []
-    for _ in range(6000):
+    for number in range(6000):
         size, days = int(2 ** rng.uniform(0, 12)) - 1, rng.choice([1, 7, 30])
         odds = 0.01 * (size + 1) ** 0.4 * (days / 7 if length_matters else 1)
         end = at("01-01") + timedelta(days=days)
-        rows.append((at("01-01"), end, size, rng.random() < odds / (1 + odds)))
-    schema = (
-        "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
-    )
-    model = models.FailureModel.fit(frame(spark, schema, rows[:4000]))
-    held_out = frame(spark, schema, rows[4000:]).withColumn("risk", model.risk())
+        rows.append((at("01-01"), end, size, rng.random() < odds / (1 + odds), f"job-{number}"))
+    model = models.FailureModel.fit(frame(spark, EXAMPLES, rows[:4000]))
+    held_out = frame(spark, EXAMPLES, rows[4000:]).withColumn("risk", model.risk())
     scored = rows_of(held_out, "risk", "ever_failed")
     by_size = area_under_curve(rows_of(held_out, "source_rows", "ever_failed"))
 
@@ -161,12 +173,25 @@ def test_failure_risk_ranks_held_out_windows(spark, length_matters):
     assert statistics.fmean(risk for risk, _ in scored) == pytest.approx(failed_share, rel=0.15)
 
 
+def test_length_is_left_out_if_it_misleads_on_other_jobs(spark):
+    unseen = F.pmod(F.xxhash64("job_id"), F.lit(3)) == 0
+    long_window, chance = F.col("id") % 2 == 0, F.pmod(F.xxhash64("id"), F.lit(100))
+    examples = spark.range(6000).select(
+        F.col("id").cast("string").alias("job_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("range_start"),
+        F.lit(10).alias("source_rows"),
+        "id",
+    )
+    failed = chance < F.when(long_window != unseen, 60).otherwise(10)
+    end = F.when(long_window, "2025-02-01").otherwise("2025-01-02").cast("timestamp_ntz")
+    examples = examples.withColumns({"range_end": end, "ever_failed": failed})
+    assert [name for name, _ in models.FailureModel.fit(examples).weights] == ["size"]
+
+
 @pytest.mark.parametrize("labels", [[], [False] * 3, [True]])
 def test_failure_risk_is_a_probability_even_with_one_kind_of_example(spark, labels):
-    schema = (
-        "range_start timestamp_ntz, range_end timestamp_ntz, source_rows long, ever_failed boolean"
-    )
-    examples = frame(spark, schema, [(at("01-08"), at("01-01"), 0, label) for label in labels])
+    rows = [(at("01-08"), at("01-01"), 0, label, "job") for label in labels]
+    examples = frame(spark, EXAMPLES, rows)
     risk = spark.range(1).select(models.FailureModel.fit(examples).risk()).first()[0]
     assert 0 < risk < 1 and (risk > 0.5) == any(labels)
 

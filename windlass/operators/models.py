@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import statistics
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +69,22 @@ def _failure_features() -> dict[str, Column]:
     return {"size": F.log1p("source_rows"), "length": F.log1p(hours)}
 
 
+def _with_features(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    return cells.withColumn("features", array_to_vector(F.array(*names)))
+
+
+def _regression(cells: DataFrame, names: Sequence[str]) -> LogisticRegressionModel:
+    learner = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-5, maxIter=25)
+    return learner.fit(_with_features(cells, names))
+
+
+def _validation_area(cells: DataFrame, names: Sequence[str]) -> float:
+    """The area under the ROC curve on the ``unseen`` cells, of a model fitted to the others."""
+    trial = _regression(cells.where(~F.col("unseen")), names)
+    scored = trial.transform(_with_features(cells.where("unseen"), names))
+    return BinaryClassificationEvaluator(weightCol="count").evaluate(scored)
+
+
 @dataclass(frozen=True)
 class FailureModel:
     """Logistic regression of failing on the logarithms of a window's rows and hours."""
@@ -78,25 +96,36 @@ class FailureModel:
     def fit(cls, examples: DataFrame) -> FailureModel:
         """Fit on examples that were first counted per cell of nearly equal features.
 
-        Length stays in the model only if it earns its parameter by the Bayesian information
-        criterion: failures are rare, and a weight fitted to noise would spoil the ranking.
+        Failures are rare, and a weight fitted to noise would spoil the ranking. So length stays in
+        the model only if it earns its parameter by the Bayesian information criterion, and also
+        ranks better a third of the jobs that a trial fit has not seen.
         """
         cell = [F.round(feature, 2).alias(name) for name, feature in _failure_features().items()]
         label = F.col("ever_failed").cast("double").alias("label")
-        cells = materialize(examples.groupBy(*cell, label).count(), "failure-cells")
-        total, failed = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-        if not total or failed in (0, total):
-            share = ((failed or 0) + 0.5) / ((total or 0) + 1)
+        unseen = (F.pmod(F.xxhash64("job_id"), F.lit(3)) == 0).alias("unseen")
+        cells = materialize(examples.groupBy(*cell, label, unseen).count(), "failure-cells")
+        sizes = cells.groupBy("unseen", "label").agg(F.sum("count").alias("count")).collect()
+        total = sum(size["count"] for size in sizes)
+        failed = sum(size["count"] for size in sizes if size.label)
+        if failed in (0, total):
+            share = (failed + 0.5) / (total + 1)
             return cls(math.log(share / (1 - share)))
 
-        def scored(*names: str) -> tuple[float, FailureModel]:
-            learner = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-5, maxIter=25)
-            model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*names))))
+        def criterion(model: LogisticRegressionModel) -> float:
             deviance = 2 * total * model.summary.objectiveHistory[-1]
-            weights = tuple(zip(names, map(float, model.coefficients)))
-            return deviance + len(names) * math.log(total), cls(model.intercept, weights)
-
-        return min(scored("size"), scored("size", "length"), key=lambda pair: pair[0])[1]
+            return deviance + model.numFeatures * math.log(total)
+
+        plain, longer = ("size",), ("size", "length")
+        models = {names: _regression(cells, names) for names in (plain, longer)}
+        can_validate = len(sizes) == 4
+        length_wins = (
+            can_validate
+            and criterion(models[longer]) < criterion(models[plain])
+            and _validation_area(cells, longer) > _validation_area(cells, plain)
+        )
+        names = longer if length_wins else plain
+        model = models[names]
+        return cls(model.intercept, tuple(zip(names, map(float, model.coefficients))))
 
     def risk(self) -> Column:
         """The probability that the row's window, with its ``source_rows``, fails at least once."""
