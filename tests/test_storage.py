@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from windlass.storage import materialize, scratch_scope, shared_folder, staged
+from windlass.storage import Folder, materialize, scratch_scope, shared_folder, staged
 
 
 def session_without_folder(master: str) -> Mock:
@@ -51,3 +51,17 @@ def test_a_scope_removes_what_was_stored_in_it_and_nothing_else(spark):
     with scratch_scope():
         assert materialize(spark.range(3), "scoped").count() == 3
     assert len(list(Path(shared_folder(spark)).glob("scoped-*"))) == 1 and before.count() == 2
+
+
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_a_folder_on_disk_behaves_as_any_other(spark, tmp_path, monkeypatch, through_hadoop):
+    if through_hadoop:
+        monkeypatch.setattr(Folder, "_mounted", None)
+    folder = Folder(spark, f"file:{tmp_path}/a b%20é")
+    assert folder.names() == folder.names("missing") == []
+    folder.publish_text("first", "1")
+    folder.write_text("inner/second", "2")
+    folder.publish_bytes("inner/third", b"3")
+    folder.write_text("first", "longer")
+    assert folder.names() == ["first", "inner"] and folder.names("inner") == ["second", "third"]
+    assert [folder.read_text(name) for name in ("first", "inner/third")] == ["longer", "3"]

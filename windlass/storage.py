@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,6 +41,8 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The entries of the folder, or of its subfolder ``name``; none if it does not exist."""
+        if self._mounted is not None:
+            return _visible_names(self._mounted / name)
         if not self.exists(name):
             return []
         entries = self._files.listStatus(self._hadoop_path(self.child(name)))
@@ -95,13 +100,37 @@ class Folder:
 
     def _draft(self, content: bytes) -> str:
         draft = f"_draft-{uuid.uuid4().hex}"
-        self.write_bytes(draft, content)
+        if self._mounted is None:
+            self.write_bytes(draft, content)
+        else:
+            self._mounted.mkdir(parents=True, exist_ok=True)
+            (self._mounted / draft).write_bytes(content)
         return draft
 
+    @cached_property
+    def _mounted(self) -> Path | None:
+        """The folder as this machine sees it, if it lies on a local or mounted disk.
+
+        Without its native library, Hadoop starts two processes for each file that it creates there.
+        """
+        address = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
     def _paths(self, *names: str) -> list:
         return [self._hadoop_path(self.child(name)) for name in names]
 
 
+def _visible_names(folder: Path) -> list[str]:
+    """What Hadoop lists of a folder on disk: all but its own checksum files."""
+    try:
+        names = os.listdir(folder)
+    except FileNotFoundError:
+        return []
+    except NotADirectoryError:
+        return [folder.name] if folder.exists() else []
+    return sorted(name for name in names if not (name.startswith(".") and name.endswith(".crc")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
