@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
+from tests.event_log import recording
 
 MODULES = "audits backfills bulk_loads estimates ledger planning repairs streams transfers".split()
 
@@ -28,24 +29,36 @@ def _stated_plans() -> dict[str, tuple[Callable, str]]:
     return found
 
 
+def _forbidden_in(plan: str) -> list[str]:
+    return [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
 STATED_PLANS = _stated_plans()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward_dir) -> Iterator[dict[tuple, Future]]:
-    """The selected comparisons, run side by side: on small tables each keeps only one core busy."""
+def comparisons(
+    request, spark, data_dir, awkward_dir, tmp_path_factory
+) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run side by side: on small tables each keeps only one core busy.
+
+    A job returns only a report, so the plans that it ran on the way are checked at the end.
+    """
     folders = {"sample": data_dir, "awkward": awkward_dir}
 
     def compare(name: str, tables: str) -> None:
         plan, sql = STATED_PLANS[name]
         result = plan(spark.newSession(), folders[tables])
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan_of(result)]
+        assert not _forbidden_in(plan_of(result))
         assert_matches_sql(result, sql, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with recording(spark, tmp_path_factory.mktemp("events")) as log:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+    assert next(log.plans(), None), "No plan was recorded"
+    assert not [plan for plan in log.plans() if _forbidden_in(plan)]
 
 
 @pytest.mark.parametrize("name", STATED_PLANS)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.builders import bag_of, column_of, trade, trades
+from tests.builders import bag_of, column_of, entries, rows_of, trade, trades, window
 from tests.comparison import assert_matches_sql
+from tests.event_log import recording
 from windlass import ParquetTable
 from windlass.operators.normalize import normalize_schema
 from windlass.plans import streams_sql
@@ -81,8 +82,8 @@ def test_upsert_keeps_the_latest_version_not_the_last(spark, feed, tables, tmp_p
 
 
 def test_late_rows_are_captured_once(feed, tables, table, tmp_path):
-    entries, checkpoint = tables.read("load_ledger"), str(tmp_path / "checkpoint")
-    feed(lambda rows: ingest.capture_late_rows(rows, entries, table, checkpoint), "trades")
+    ledger, checkpoint = tables.read("load_ledger"), str(tmp_path / "checkpoint")
+    feed(lambda rows: ingest.capture_late_rows(rows, ledger, table, checkpoint), "trades")
     result = table.read().select(*TRADE_KEY, TIME, ARRIVAL, "done_windows", "last_read_at")
     assert not result.isEmpty()
     assert_matches_sql(result, streams_sql.STREAM_LATE_ROW_CAPTURE_SQL, tables.data_dir)
@@ -104,3 +105,29 @@ def test_progress_does_not_depend_on_the_order_of_arrival(spark, feed, tables, t
     progress = JobProgress(spark, str(tmp_path / "progress"))
     feed(lambda calls: progress.follow(calls, tables.read("load_ledger")), "ledger_calls")
     assert_matches_sql(progress.read(), streams_sql.STREAM_JOB_PROGRESS_SQL, tables.data_dir)
+
+
+def test_a_batch_of_one_job_does_not_rescan_the_calls_of_all(spark, tmp_path):
+    history, folder = 400_000, str(tmp_path / "calls")
+    progress = JobProgress(spark, str(tmp_path / "progress"))
+    ledger = entries(spark, window("01-01", "01-08", "7", status="PENDING"))
+
+    def land(first: int, end: int, call_type: str) -> None:
+        fields = {**window("01-01", "01-08"), "call_type": call_type}
+        calls = spark.range(first, end).toDF("call_id").withColumns(
+            {name: F.lit(str(value)) for name, value in fields.items()}
+            | {"job_id": (F.col("call_id") % 2000).cast("string")}
+        )
+        bounds = {name: F.col(name).cast("timestamp_ntz") for name in ("range_start", "range_end")}
+        calls.withColumns(bounds).write.mode("append").parquet(folder)
+        stream = delivery.read_arrivals(spark, folder, TABLE_SCHEMAS["ledger_calls"])
+        progress.follow(stream, ledger).awaitTermination()
+
+    land(0, history, "claim")
+    with recording(spark, tmp_path) as log:
+        land(history + 7, history + 8, "done")
+    assert log.rows_scanned() < history / 2
+    assert rows_of(progress.read().where("job_id IN ('7', '8')")) == [
+        ("7", "spot", 1, 0, 0, 0, 1, 199),
+        ("8", "spot", 0, 1, 0, 0, 1, 199),
+    ]
