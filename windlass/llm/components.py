@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windlass.llm.frames import look_up
 from windlass.storage import Scratch
 
 
@@ -13,10 +14,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     That is the smallest node that it can reach, which gets no row itself. Large-star and small-star
     steps (Kiveris et al., 2014) alternate until only stars are left, a logarithmic number of times.
-    Both are a minimum and a join, so a node with very many links is never gathered in one task.
+    Both are a minimum and a lookup, so a node with very many links never fills one task.
     """
     while not _only_stars(links):
-        links = scratch.store(_small_star(_large_star(links)), "stars")
+        for step in (_large_star, _small_star):
+            lowest = scratch.store(_lowest_parents(links), "lowest-parents")
+            links = scratch.store(step(links, lowest), "stars")
     return links.select("node", F.col("parent").alias("component"))
 
 
@@ -35,15 +38,14 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move every link on to the lowest parent of its parent."""
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(above, "parent", "left")
+    moved = look_up(links, lowest.withColumnRenamed("node", "parent"), "parent", how="left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents on that one."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_lowest_parents(links), "node")
+    joined = look_up(links, lowest, "node")
     return joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()

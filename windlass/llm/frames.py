@@ -17,6 +17,7 @@ from windlass.operators.skew import row_bytes
 from windlass.storage import Folder, scratch_path
 
 BROADCAST_BYTES = 16 * 2**20
+_HOT_KEY_PARTS = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,10 +37,42 @@ def text_digest(text: Column | str = "text") -> Column:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures small; a larger one joins by shuffle."""
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, *keys: str, how: str = "inner", uses: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one narrow row per key, however common a key is.
+
+    A table that measures small is broadcast. Of a larger one, only the keys that hold over a
+    thousandth of the rows are, which are fewer than a thousand; the other rows are shuffled.
+    Spark's own splitting of skewed joins is no substitute, as it does not apply to an aggregate.
+
+    Args:
+        uses: A column of the table that counts each key's rows, and so saves counting them here.
+    """
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    key = F.xxhash64(*keys)
+    if uses is None:
+        counts, total = rows.groupBy(key).count(), rows.count()
+    else:
+        counts, total = stored.select(key, uses), stored.agg(F.sum(uses)).first()[0] or 0
+    common = counts.toDF("hot_key", "rows").where(F.col("rows") > total // _HOT_KEY_PARTS)
+    hot_keys = F.broadcast(common.select("hot_key"))
+
+    def part(frame: DataFrame, side: str) -> DataFrame:
+        return frame.join(hot_keys, key == F.col("hot_key"), side)
+
+    hot = part(rows, "left_semi").join(F.broadcast(part(stored, "left_semi")), list(keys), how)
+    return hot.union(part(rows, "left_anti").join(stored, list(keys), how))
+
+
+def _is_small(stored: DataFrame) -> bool:
     if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+        return False
+    return (stored.agg(F.sum(row_bytes(stored))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, name: str) -> tuple[DataFrame, Column]:

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from windlass.llm.arrays import lists_as_rows
 from windlass.llm.components import connected_components
-from windlass.llm.frames import broadcast_if_small, text_digest, whole_text, with_findings
+from windlass.llm.frames import broadcast_if_small, look_up, text_digest, whole_text, with_findings
 from windlass.llm.minhash import BAND_MASK, MinHash
 from windlass.storage import Scratch, materialize
 
@@ -61,12 +61,8 @@ def near_duplicate_groups(
         rows = scratch.store(sketched.select("doc_id", "digest", "sketch.*"), "sketches")
         nodes = scratch.store(_distinct_texts(rows), "distinct-texts")
         linker = _Linker(documents, nodes, minhash, block_shingles, scratch)
-        moved = broadcast_if_small(linker.components())
-        roots = nodes.join(moved, "node", "left").select(
-            "digest", "doc_id", F.coalesce("component", "node").alias("root")
-        )
-        names = roots.groupBy("root").agg(F.min("doc_id").alias("first_id"))
-        named = rows.join(roots.drop("doc_id").join(names, "root"), "digest", "left")
+        first_ids = _first_ids(nodes, linker.components(), scratch)
+        named = look_up(rows.drop("buckets", "signature"), first_ids, "digest", how="left")
         groups = named.select(
             "doc_id", "digest", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id")
         )
@@ -98,6 +94,19 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
 
 
+def _first_ids(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """For the ``digest`` of each text, the ``first_id`` of its whole group."""
+    roots = nodes.join(broadcast_if_small(components), "node", "left").select(
+        "digest", "doc_id", F.coalesce("component", "node").alias("root")
+    )
+    roots = scratch.store(roots, "roots")
+    sizes = roots.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
+    names = scratch.store(sizes.where("size > 1").drop("size"), "group-names")
+    first_id = F.coalesce("first_id", "doc_id").alias("first_id")
+    named = look_up(roots, names, "root", how="left")
+    return scratch.store(named.select("digest", first_id), "first-ids")
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Links ``nodes``. A request is to check a ``node`` against ``partners`` in a ``tile``."""
@@ -122,7 +131,7 @@ class _Linker:
             F.min("node").alias("pivot"), F.count("*").alias("size")
         )
         shared = self.scratch.store(sizes.where("size > 1"), "shared-buckets")
-        return banded.join(broadcast_if_small(shared), "bucket")
+        return look_up(banded, shared, "bucket", uses="size")
 
     def _pivot_requests(self, members: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
@@ -144,7 +153,8 @@ class _Linker:
         asking = self.scratch.store(asking, "pivot-pairs")
         blocks = asking.groupBy("lowest").agg(self._blocks(F.sum("load")).alias("blocks"))
         tile = F.xxhash64("lowest", _block_of(F.col("blocks"))).alias("tile")
-        requests = asking.join(blocks, "lowest").select(tile, "node", "partners")
+        placed = look_up(asking, self.scratch.store(blocks, "pivot-blocks"), "lowest")
+        requests = placed.select(tile, "node", "partners")
         asked = requests.select("tile", F.explode("partners"), F.array().cast("array<long>"))
         involved = requests.union(asked).groupBy("tile", "node")
         return involved.agg(F.max("partners").alias("partners"))

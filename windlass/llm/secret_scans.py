@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.llm.frames import text_digest, whole_text, with_findings, with_text
+from windlass.llm.frames import look_up, text_digest, whole_text, with_findings, with_text
 from windlass.storage import Scratch, materialize
 
 
@@ -94,7 +94,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
         rows = scanned.drop("text").withColumn("row", F.monotonically_increasing_id())
         rows = scratch.store(rows, "secret-candidates")
         candidates = rows.select("row", "repository", "owner", F.inline("candidates"))
-        judged = candidates.join(ownership_frequency(candidates), "value_hash").withColumn(
+        frequency = scratch.store(ownership_frequency(candidates), "secret-ownership")
+        judged = look_up(candidates, frequency, "value_hash").withColumn(
             "verdict",
             F.when(F.col("owners") >= ownership.example_owners, EXAMPLE)
             .when(~F.col("looks_random"), PLACEHOLDER)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import local_frame, union_all
-from windlass.llm.frames import text_digest, whole_text, with_findings, with_text
+from windlass.llm.frames import look_up, text_digest, whole_text, with_findings, with_text
 from windlass.llm.given_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 from windlass.schemas import TEXT, schema_of
 from windlass.storage import Scratch, materialize
@@ -98,7 +98,7 @@ def replace_personal_data(
             in_order["text"].alias("texts"),
             F.count("surrogate").cast("int").alias("replaced"),
         )
-        by_text = mentions.join(table, ["kind", "value"], "left").groupBy("doc_id", "digest")
+        by_text = look_up(mentions, table, "kind", "value", how="left").groupBy("doc_id", "digest")
         replacements = by_text.agg(plan.alias("plan")).where("plan.replaced > 0")
         joined, plan = with_findings(documents, materialize(replacements, "surrogates"), "plan")
     gaps = F.split(whole_text(), _mention_pattern(plan["names"]))

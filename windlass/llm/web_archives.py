@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from windlass.llm import warc
-from windlass.llm.frames import Batches, broadcast_if_small, map_batches, whole_text
+from windlass.llm.frames import Batches, look_up, map_batches, whole_text
 from windlass.llm.zip_directory import READ_BYTES, STORED, DamagedArchive, Member, read_directory
 from windlass.storage import Folder, Scratch, materialize
 
@@ -87,9 +87,9 @@ def write_packages(
             yield pa.record_batch({"package": [package], "records": [count]})
 
     with Scratch() as scratch:
-        firsts = scratch.store(repeats.where("copies > 1").drop("copies"), "repeated-payloads")
+        firsts = scratch.store(repeats.where("copies > 1"), "repeated-payloads")
         revisited = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-        marked = rows.join(broadcast_if_small(firsts), "digest", "left")
+        marked = look_up(rows, firsts, "digest", how="left", uses="copies")
         records = marked.select("page_id", "url", "digest", "payload", revisited.alias("revisits"))
         return materialize(map_batches(records, write, "package string, records long"), "packages")
 
@@ -131,9 +131,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = measured.where("record_type = 'response'").groupBy("record_id")
     originals = responses.agg(F.min(F.struct("page_id", "bytes", "digest")).alias("original"))
     revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = measured.where(revisit).join(
-        originals.withColumnRenamed("record_id", "refers_to_record"), "refers_to_record", "left"
-    )
+    originals = materialize(originals.toDF("refers_to_record", "original"), "responses")
+    revisits = look_up(measured.where(revisit), originals, "refers_to_record", how="left")
     rows = measured.where(~revisit).unionByName(revisits, allowMissingColumns=True)
     digest = F.when(revisit, F.col("original.digest")).otherwise(F.col("digest"))
     stated = F.regexp_extract("stated_digest", "^sha-?256:([0-9a-f]{64})$", 1)
