@@ -101,14 +101,31 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that calls into this library."""
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(mapped, schema)
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """The column that a function of an Arrow array of whole, non-null texts computes."""
+
+    def mapped(texts: pa.Array) -> pa.Array:
+        result = function(texts)
+        release_memory()
+        return result
+
     ship_library(SparkSession.active())
-    return F.arrow_udf(function, kind)(whole_text(text))
+    return F.arrow_udf(mapped, kind)(whole_text(text))
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and would keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def ship_library(spark: SparkSession) -> None:
