@@ -18,6 +18,8 @@ from windlass.storage import Folder, scratch_path
 
 BROADCAST_BYTES = 16 * 2**20
 _HOT_KEY_PARTS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 16 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -107,6 +109,7 @@ def map_batches(
         release_memory()
 
     ship_library(frame.sparkSession)
+    limit_batches(frame.sparkSession)
     return frame.mapInArrow(mapped, schema)
 
 
@@ -119,9 +122,20 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind
         return result
 
     ship_library(SparkSession.active())
+    limit_batches(SparkSession.active())
     return F.arrow_udf(mapped, kind)(whole_text(text))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in smaller batches, unless the session has chosen their size itself.
+
+    Each batch is held several times outside the JVM's heap. The setting stays in the session, as
+    it is read only when a plan runs. It changes no result, and a longer text still arrives whole.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back. Python workers outlive their tasks, and would keep their peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
