@@ -13,6 +13,7 @@ from tests.event_log import recording
 from windlass.llm import plans
 from windlass.llm.components import connected_components
 from windlass.llm.frames import look_up
+from windlass.llm.minhash import MinHash
 from windlass.llm.near_duplicates import near_duplicate_groups
 from windlass.llm.secret_scans import scan_secrets
 from windlass.llm.surrogates import replace_personal_data
@@ -97,3 +98,14 @@ def test_a_text_that_most_documents_copy(spark, spread_out):
     documents = corpus(spark, text)
     groups = spread_out(lambda: near_duplicate_groups(documents))
     assert groups.where("kept").count() == 301
+
+
+def test_a_bucket_that_most_texts_fall_into(spark, spread_out):
+    # The padding makes texts that differ but have the same shingles, so one band finds them all.
+    padding = F.expr("concat(repeat(' ', int(id % 100)), repeat('\\n', int(id div 100)))")
+    near_copy = F.concat(F.lit("six words that most texts share"), padding)
+    text = F.when(F.col("id") < HOT_ROWS, near_copy).otherwise(mostly_one_value())
+    documents = corpus(spark, text)
+    groups = spread_out(lambda: near_duplicate_groups(documents, MinHash(bands=1)))
+    assert groups.where("component_id = 0").count() == HOT_ROWS
+    assert groups.where("kept").count() == ROWS - HOT_ROWS + 1

@@ -135,13 +135,10 @@ class _Linker:
 
     def _pivot_requests(self, members: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
-        pairs = (
-            members.where("node != pivot")
-            .select("node", "pivot", "weight")
-            .distinct()
-            .join(signatures.toDF("pivot", "pivot_signature"), "pivot")
-            .join(signatures, "node")
-        )
+        met = members.where("node != pivot").select("node", "pivot", "weight").distinct()
+        met = self.scratch.store(met, "pivot-candidates")
+        with_pivot = look_up(met, signatures.toDF("pivot", "pivot_signature"), "pivot")
+        pairs = with_pivot.join(signatures, "node")
         estimate = self.minhash.estimate(F.col("signature"), F.col("pivot_signature"))
         plausible = pairs.where(estimate >= self.minhash.lowest_plausible_estimate)
         # A node has one pivot per band at most. Nodes with the same lowest pivot share their tiles.
@@ -161,12 +158,15 @@ class _Linker:
 
     def _remaining_requests(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """Compare, in each unsettled bucket, the rest with itself and with its main component."""
-        labelled = (
-            members.where("size > 2")
-            .join(broadcast_if_small(components), "node", "left")
-            .select("bucket", "node", "weight", F.coalesce("component", "node").alias("component"))
-        )
-        parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+        crowded = members.where("size > 2").select("bucket", "node", "weight")
+        known = broadcast_if_small(components)
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            joined = rows.join(known, "node", "left")
+            return joined.withColumn("component", F.coalesce("component", "node"))
+
+        by_part = labelled(crowded).groupBy("bucket", "component")
+        parts = by_part.agg(F.sum("weight").alias("weight"))
         fits = F.sum("weight") <= self.block_shingles
         unsettled = parts.groupBy("bucket").agg(
             F.count("*").alias("parts"),
@@ -181,7 +181,7 @@ class _Linker:
         block = F.when(in_main, rest + _block_of(main)).otherwise(_block_of(rest))
         opposite = F.explode(F.sequence(F.lit(0), rest + F.when(in_main, 0).otherwise(main) - 1))
         tiled = (
-            labelled.join(broadcast_if_small(unsettled), "bucket")
+            labelled(look_up(crowded, unsettled, "bucket"))
             .join(self.nodes.select("node", "buckets", "signature"), "node")
             .withColumn("block", block)
             .withColumn("opposite", opposite)
