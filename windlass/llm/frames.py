@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -115,15 +115,22 @@ def map_batches(
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """The column that a function of an Arrow array of whole, non-null texts computes."""
+    return map_columns([whole_text(text)], function, kind)
 
-    def mapped(texts: pa.Array) -> pa.Array:
-        result = function(texts)
+
+def map_columns(
+    columns: Sequence[Column | str], function: Callable[..., pa.Array], kind: str
+) -> Column:
+    """The column that a function of this library computes from an Arrow array of each input."""
+
+    def mapped(*arrays: pa.Array) -> pa.Array:
+        result = function(*arrays)
         release_memory()
         return result
 
     ship_library(SparkSession.active())
     limit_batches(SparkSession.active())
-    return F.arrow_udf(mapped, kind)(whole_text(text))
+    return F.arrow_udf(mapped, kind)(*columns)
 
 
 def limit_batches(spark: SparkSession) -> None:

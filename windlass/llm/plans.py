@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlass.frames import spread
+from windlass.llm.collocations import mine_collocations
 from windlass.llm.decontamination import benchmark_overlaps, flag_contaminated
 from windlass.llm.labels import HoldOut, with_predictions
 from windlass.llm.near_duplicates import near_duplicate_groups
@@ -15,9 +16,11 @@ from windlass.llm.neighbours import nearest_neighbours
 from windlass.llm.packing import pack_documents
 from windlass.llm.quality import text_statistics, train_quality_model
 from windlass.llm.secret_scans import BARE_TOKENS, BASE_DETECTORS, LIVE, Ownership, scan_secrets
+from windlass.llm.sharding import document_bytes, shard_documents
 from windlass.llm.surrogates import replace_personal_data
 from windlass.llm.token_counts import token_count
 from windlass.llm.toxicity import ToxicityModel, train_toxicity_model
+from windlass.llm.vector_codes import compress_vectors, train_codebooks, with_group_errors
 from windlass.llm.vocabulary import tokenizer_file
 from windlass.llm.web_archives import read_records, resolve_revisits, write_packages
 from windlass.storage import materialize, scratch_folder
@@ -29,6 +32,7 @@ TOKEN_LIMIT = 512
 TOXICITY_HOLD_OUT = HoldOut(modulus=5, remainder=0)
 QUALITY_HOLD_OUT = HoldOut(modulus=3, remainder=1)
 QUERY_EVERY = 50
+SHARDS = 24
 SURROGATE_KEY_SETTING = "spark.windlass.surrogates.secret"
 
 
@@ -152,6 +156,43 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=5)
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with the counts ``a``, ``l``, ``r`` and ``n``."""
+    short = {"occurrences": "a", "first_part": "l", "rest": "r", "all_words": "n"}
+    return mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(short)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code, what that loses, and what all of its label lose."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    codes = materialize(compress_vectors(vectors, codebooks), "vector-codes")
+    return with_group_errors(codes, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, and a checksum of what arrived.
+
+    ``law`` names what is balanced. Such shards cannot grow in place, so ``grown_shard`` is null.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shard_documents(documents, SHARDS).select(
+        "doc_id",
+        document_bytes().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared out among all cores even if they lie in a single small file."""
     return spread(read_table(spark, data_dir, "documents"))
