@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windlass.functions.times import floor_div
 from windlass.llm.frames import look_up, text_digest, whole_text, with_findings, with_text
 from windlass.storage import Scratch, materialize
 
@@ -50,6 +51,7 @@ _DETECTORS = (*BASE_DETECTORS, BARE_TOKENS)
 # What people write where a real value belongs.
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{6}|12345678"
 _ALPHABET = string.ascii_letters + string.digits + "+/_.=-"
+_BLOCK_CHARACTERS = 256
 
 EXAMPLE, PLACEHOLDER, SHARED, LIVE = "example", "placeholder", "shared", "live"
 
@@ -220,16 +222,25 @@ def _without_doubled_tokens(findings: Column) -> Column:
 
 
 def _replace_spans(text: Column, spans: Column, marker: str) -> Column:
-    """Rebuild a text from the stretches between its spans, which are sorted by their start."""
+    """Rebuild a text from the stretches between its spans, which are sorted by their start.
+
+    Finding a code point means walking there from the start. So the text is first cut into blocks,
+    and each stretch is taken from only those that hold it.
+    """
+
+    def rebuilt(blocks: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (floor_div(at, _BLOCK_CHARACTERS).cast("int") for at in (start, end))
+            own = F.transform(F.sequence(first, last), lambda block: F.get(blocks, block))
+            return F.substr(F.array_join(own, ""), start % _BLOCK_CHARACTERS + 1, end - start)
 
-    def rebuilt(whole: Column, covered: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
-            done = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            gap = F.substr(whole, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(gap, F.lit(marker)))
+            done, start = F.coalesce(F.get(covered, at - 1), F.lit(0)), span["start"]
+            return F.when(start >= done, F.concat(between(done, start), F.lit(marker)))
 
-        tail = F.substr(whole, F.element_at(covered, -1) + 1)
+        tail = between(F.element_at(covered, -1), F.size(blocks) * _BLOCK_CHARACTERS)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
 
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
     covered = _running(spans["end"], F.greatest)
-    return _let(text, lambda whole: _let(covered, lambda ends: rebuilt(whole, ends)))
+    return _let(cut, lambda blocks: _let(covered, lambda ends: rebuilt(blocks, ends)))
