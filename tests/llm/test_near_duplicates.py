@@ -9,16 +9,17 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bag_of, frame, rows_of
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
-from windlass.llm import plans, plans_sql
+from windlass.llm import near_duplicates, plans, plans_sql
 from windlass.llm.arrays import lists_as_rows
 from windlass.llm.components import connected_components
 from windlass.llm.minhash import MinHash
 from windlass.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from windlass.storage import Scratch
+from windlass.storage import Scratch, materialize
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -65,19 +66,38 @@ def test_the_threshold_case_and_spaces_are_exact(spark):
     assert groups == all_pairs(rows)
 
 
-@pytest.mark.parametrize("block_shingles", [5000, 400_000])
+@pytest.mark.parametrize(("block_shingles", "crowd"), [(5000, 128), (400_000, 128), (5000, 2)])
 @pytest.mark.usefixtures("no_broadcasts")
-def test_no_link_is_lost_in_crowded_buckets(spark, block_shingles):
+def test_no_link_is_lost_in_crowded_buckets(spark, block_shingles, crowd):
     """A family on both sides of the threshold, a chain, and texts that are mostly boilerplate."""
     base, road, licence = words(120, "family"), words(600, "road"), prose(60, "licence")
     texts = [edited(base, 1 + n % 5, n) for n in range(90)]
     texts += [" ".join(road[start : start + 100]) for start in range(0, 480, 12)]
     texts += [f"{licence} {prose(12 + n // 2 % 9, n // 2)} {'more' * (n % 2)}" for n in range(80)]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts) + 30), texts + texts[:30]))
-    groups = near_duplicate_groups(documents(spark, rows), block_shingles=block_shingles)
+    corpus = documents(spark, rows)
+    groups = near_duplicate_groups(corpus, block_shingles=block_shingles, crowd_nodes=crowd)
     assert rows_of(groups, *RESULT) == all_pairs(rows)
 
 
+def test_texts_that_share_a_licence_need_checks_in_proportion_to_their_number(spark, monkeypatch):
+    licence, count, checks = prose(100, "licence"), 20_000, []
+    rows = [(n, f"{licence} first{n} {prose(27, n)}") for n in range(count)]
+    copies = [(count + n, f"{text} postscript") for n, text in rows[:50]]
+    confirm = near_duplicates._Linker._confirm
+
+    def counting(linker, requests, *texts):
+        requests = linker.scratch.store(requests, "counted")
+        checks.append(requests.agg(F.sum(F.size("partners"))).first()[0] or 0)
+        return confirm(linker, requests, *texts)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_confirm", counting)
+    groups = near_duplicate_groups(materialize(documents(spark, rows + copies), "licensed"))
+    dropped = rows_of(groups.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(count + n, n) for n in range(50)]
+    assert sum(checks) < MinHash.bands * count
+
+
 def test_odd_rows_have_defined_groups(spark):
     long_copy = (1, prose(60_000, "long") + " and more")
     twins = [(2, prose(40, 2)), (2, prose(40, 2) + " again"), (None, prose(40, 2))]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ BROADCAST_BYTES = 16 * 2**20
 _HOT_KEY_PARTS = 1000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 16 * 2**20
+_SUMS_PER_BLOCK = 2**14
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -133,6 +135,36 @@ def map_columns(
     return F.arrow_udf(mapped, kind)(*columns)
 
 
+def sum_tables(
+    frame: DataFrame, fill: Callable[[Batches, np.ndarray], None], size: int
+) -> np.ndarray:
+    """The sum of the tables of ``size`` numbers that each task ``fill``s from its batches.
+
+    Tables travel as blocks of bytes, so the JVM holds no row for each number.
+    """
+
+    def blocks(batches: Batches) -> Batches:
+        table = np.zeros(size)
+        fill(batches, table)
+        for first in range(0, size, _SUMS_PER_BLOCK):
+            if (block := table[first : first + _SUMS_PER_BLOCK].astype(np.float32)).any():
+                yield pa.record_batch({"first": [first], "sums": [block.tobytes()]})
+
+    def added(batches: Batches) -> Batches:
+        totals = {}
+        for batch in batches:
+            for first, sums in zip(*batch.to_pydict().values()):
+                totals[first] = totals.get(first, 0) + np.frombuffer(sums, np.float32).astype(float)
+        for first, total in totals.items():
+            yield pa.record_batch({"first": [first], "sums": [total.astype(np.float32).tobytes()]})
+
+    schema, result = "first long, sums binary", np.zeros(size, np.float32)
+    partial = map_batches(frame, blocks, schema).repartition("first")
+    for first, sums in map_batches(partial, added, schema).collect():
+        result[first : first + _SUMS_PER_BLOCK] = np.frombuffer(sums, np.float32)
+    return result
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Send texts to Python in smaller batches, unless the session has chosen their size itself.
 

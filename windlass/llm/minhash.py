@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -70,24 +71,35 @@ class MinHash:
         ) | np.uint64(1)
         sizes = np.zeros(len(texts), np.int64)
         minima = np.full((len(texts), self.permutations), 2**64 - 1, np.uint64)
+        for row, own in self.shingle_hashes(texts):
+            sizes[row] = len(own)
+            for step in range(0, len(own), _SHINGLES_PER_STEP):
+                permuted = own[step : step + _SHINGLES_PER_STEP, None] * multipliers
+                np.minimum(minima[row], permuted.min(axis=0), out=minima[row])
+        # Only the upper half of a product is well mixed, so that half is the hash value.
+        minima >>= np.uint64(32)
+        columns = [sizes, rows_as_lists(self._buckets(minima)), rows_as_lists(self._packed(minima))]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "buckets", "signature"])
+
+    def shingle_hashes(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each text that has words, and its distinct hashes in ascending order."""
         for part in characters(texts):
             words = split_words(part, character_table(_ascii_folded).take(part.codes))
             shingles = hash_pattern(words.hashes, list(range(self.shingle_words)))
             for row, (first, end) in enumerate(pairwise(words.bounds), part.rows.start):
                 if end - first >= self.shingle_words:
-                    own = distinct(shingles[first : end - self.shingle_words + 1])
+                    yield row, distinct(shingles[first : end - self.shingle_words + 1])
                 elif end > first:
-                    own = hash_pattern(words.hashes[first:end], list(range(end - first)), salt=1)
-                else:
-                    continue
-                sizes[row] = len(own)
-                for step in range(0, len(own), _SHINGLES_PER_STEP):
-                    permuted = own[step : step + _SHINGLES_PER_STEP, None] * multipliers
-                    np.minimum(minima[row], permuted.min(axis=0), out=minima[row])
-        # Only the upper half of a product is well mixed, so that half is the hash value.
-        minima >>= np.uint64(32)
-        columns = [sizes, rows_as_lists(self._buckets(minima)), rows_as_lists(self._packed(minima))]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "buckets", "signature"])
+                    yield row, hash_pattern(words.hashes[first:end], [*range(end - first)], salt=1)
+
+    def largest_partners(self, size: int) -> np.ndarray:
+        """For each place in a set's order, the largest linked set that can first share it.
+
+        Places so late that the rest of the set is too little for any link are left out.
+        """
+        percent = self.threshold_percent
+        most_shared = np.arange(size, -(-percent * size // 100) - 1, -1)
+        return (100 + percent) * most_shared // percent - size
 
     def estimate(self, left: Column, right: Column) -> Column:
         """The similarity of two signatures, corrected for low bits that agree by chance."""

@@ -10,8 +10,9 @@ Equal texts become one node. The nodes that share a bucket are then linked in tw
 No bucket is capped and no pair of one component is looked at twice. Only pairs with a plausible
 estimate fetch their texts, each text once per tile, and only links that join something are kept.
 
-The bit counts of the second pass grow with the square of a bucket's unlinked members, such as short
-texts that are mostly one licence. Memory and the size of each task stay bounded even then.
+A bucket with a crowd of unlinked members, such as short texts that are mostly one licence, would
+make the second pass quadratic. Its members are dealt into new buckets by their rarest shingles
+instead, which loses no link, and the same two passes then run on those.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from windlass.llm.arrays import lists_as_rows
 from windlass.llm.components import connected_components
 from windlass.llm.frames import broadcast_if_small, look_up, text_digest, whole_text, with_findings
 from windlass.llm.minhash import BAND_MASK, MinHash
+from windlass.llm.rare_shingles import rare_shingle_buckets
 from windlass.storage import Scratch, materialize
 
 # A short text weighs this many shingles, so that a block's rows are bounded as well as its bytes.
@@ -40,7 +42,11 @@ _LINKS = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 
 
 def near_duplicate_groups(
-    documents: DataFrame, minhash: MinHash = MinHash(), *, block_shingles: int = 400_000
+    documents: DataFrame,
+    minhash: MinHash = MinHash(),
+    *,
+    block_shingles: int = 400_000,
+    crowd_nodes: int = 128,
 ) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``), the group of its near copies.
 
@@ -49,18 +55,21 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Every row is judged by its own text,
     so repeated rows get repeated results. A null id is the ``component_id`` only of a group that
-    has no other. Further columns are ignored. ``documents`` is read up to three times.
+    has no other. Further columns are ignored, and no rows give no rows. ``documents`` is read up to
+    four times.
 
     Args:
         block_shingles: About how many shingles one side of a tile holds. It bounds a task's memory
             and has no effect on the result.
+        crowd_nodes: A bucket with more texts than this outside its largest component is searched by
+            rare shingles. This too only divides the work.
     """
     with Scratch() as scratch:
         digest, sketch = text_digest().alias("digest"), minhash.sketch().alias("sketch")
         sketched = documents.select("doc_id", digest, sketch)
         rows = scratch.store(sketched.select("doc_id", "digest", "sketch.*"), "sketches")
         nodes = scratch.store(_distinct_texts(rows), "distinct-texts")
-        linker = _Linker(documents, nodes, minhash, block_shingles, scratch)
+        linker = _Linker(documents, nodes, minhash, block_shingles, crowd_nodes, scratch)
         first_ids = _first_ids(nodes, linker.components(), scratch)
         named = look_up(rows.drop("buckets", "signature"), first_ids, "digest", how="left")
         groups = named.select(
@@ -90,8 +99,11 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     sketch = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature")]
     copies = rows.where("n_shingles > 0").groupBy("digest")
     texts = copies.agg(F.min("doc_id").alias("doc_id"), *sketch)
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    return texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
+    return texts.withColumns({"node": F.monotonically_increasing_id(), "weight": _weight()})
+
+
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
 
 
 def _first_ids(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
@@ -115,23 +127,44 @@ class _Linker:
     nodes: DataFrame
     minhash: MinHash
     block_shingles: int
+    crowd_nodes: int
     scratch: Scratch
 
     def components(self) -> DataFrame:
-        members = self.scratch.store(self._bucket_members(), "bucket-members")
-        first = connected_components(self._confirm(self._pivot_requests(members)), self.scratch)
-        further = self._confirm(self._remaining_requests(members, first))
-        if further.isEmpty():
-            return first
-        return connected_components(first.toDF("node", "parent").union(further), self.scratch)
-
-    def _bucket_members(self) -> DataFrame:
         banded = self.nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-        sizes = banded.groupBy("bucket").agg(
-            F.min("node").alias("pivot"), F.count("*").alias("size")
-        )
+        members = self._bucket_members(banded, F.min("node"))
+        first = connected_components(self._confirm(self._pivot_requests(members)), self.scratch)
+        unsettled = self._unsettled(members, first)
+        is_crowded = F.col("rest_nodes") > self.crowd_nodes
+        tiles = self._tile_requests(members, unsettled.where(~is_crowded), first, banded=True)
+        components = self._joined(first, self._confirm(tiles))
+        crowded = unsettled.where(is_crowded).select("bucket")
+        if crowded.isEmpty():
+            return components
+        return self._search_crowd(look_up(members, crowded, "bucket", how="left_semi"), components)
+
+    def _search_crowd(self, crowd: DataFrame, components: DataFrame) -> DataFrame:
+        texts = self.scratch.store(_labelled(self._texts_of(crowd), components), "crowd")
+        buckets = rare_shingle_buckets(texts, self.minhash, self.scratch)
+        buckets = self.scratch.store(buckets.withColumn("weight", _weight()), "rare-members")
+        # What is linked by boilerplate alone is linked with the text that has least besides.
+        members = self._bucket_members(buckets, F.min(F.struct("n_shingles", "node"))["node"])
+        if members.isEmpty():
+            return components
+        components = self._joined(components, self._confirm(self._pivot_requests(members), texts))
+        unsettled = self._unsettled(members, components)
+        tiles = self._tile_requests(members, unsettled, components, banded=False)
+        return self._joined(components, self._confirm(_asked_once(tiles), texts))
+
+    def _joined(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return components
+        return connected_components(components.toDF("node", "parent").union(links), self.scratch)
+
+    def _bucket_members(self, entries: DataFrame, pivot: Column) -> DataFrame:
+        sizes = entries.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"))
         shared = self.scratch.store(sizes.where("size > 1"), "shared-buckets")
-        return look_up(banded, shared, "bucket", uses="size")
+        return self.scratch.store(look_up(entries, shared, "bucket", uses="size"), "bucket-members")
 
     def _pivot_requests(self, members: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
@@ -141,7 +174,7 @@ class _Linker:
         pairs = with_pivot.join(signatures, "node")
         estimate = self.minhash.estimate(F.col("signature"), F.col("pivot_signature"))
         plausible = pairs.where(estimate >= self.minhash.lowest_plausible_estimate)
-        # A node has one pivot per band at most. Nodes with the same lowest pivot share their tiles.
+        # A node has one pivot a bucket at most. Nodes with the same lowest pivot share their tiles.
         asking = plausible.groupBy("node").agg(
             F.collect_list("pivot").alias("partners"),
             F.min("pivot").alias("lowest"),
@@ -151,37 +184,32 @@ class _Linker:
         blocks = asking.groupBy("lowest").agg(self._blocks(F.sum("load")).alias("blocks"))
         tile = F.xxhash64("lowest", _block_of(F.col("blocks"))).alias("tile")
         placed = look_up(asking, self.scratch.store(blocks, "pivot-blocks"), "lowest")
-        requests = placed.select(tile, "node", "partners")
-        asked = requests.select("tile", F.explode("partners"), F.array().cast("array<long>"))
-        involved = requests.union(asked).groupBy("tile", "node")
-        return involved.agg(F.max("partners").alias("partners"))
+        return _with_partners(placed.select(tile, "node", "partners"))
 
-    def _remaining_requests(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Compare, in each unsettled bucket, the rest with itself and with its main component."""
-        crowded = members.where("size > 2").select("bucket", "node", "weight")
-        known = broadcast_if_small(components)
-
-        def labelled(rows: DataFrame) -> DataFrame:
-            joined = rows.join(known, "node", "left")
-            return joined.withColumn("component", F.coalesce("component", "node"))
-
-        by_part = labelled(crowded).groupBy("bucket", "component")
-        parts = by_part.agg(F.sum("weight").alias("weight"))
+    def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The buckets with pairs left to compare, and the blocks into which each is cut."""
+        by_part = _labelled(members.where("size > 2"), components).groupBy("bucket", "component")
+        parts = by_part.agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
         fits = F.sum("weight") <= self.block_shingles
         unsettled = parts.groupBy("bucket").agg(
-            F.count("*").alias("parts"),
+            (F.sum("nodes") - F.max("nodes")).alias("rest_nodes"),
             F.when(~fits, F.max_by("component", F.struct("weight", "component"))).alias("main"),
             F.when(fits, 0).otherwise(self._blocks(F.max("weight"))).alias("main_blocks"),
             self._blocks(F.sum("weight") - F.max("weight")).alias("rest_blocks"),
         )
-        unsettled = self.scratch.store(unsettled.where("parts > 1"), "unsettled-buckets")
+        return self.scratch.store(unsettled.where("rest_nodes > 0"), "unsettled-buckets")
 
+    def _tile_requests(
+        self, members: DataFrame, unsettled: DataFrame, components: DataFrame, banded: bool
+    ) -> DataFrame:
+        """Compare, in each unsettled bucket, the rest with itself and with its main component."""
+        entries = members.where("size > 2").select("bucket", "node")
         in_main = F.col("component").eqNullSafe(F.col("main"))
         rest, main = F.col("rest_blocks"), F.col("main_blocks")
         block = F.when(in_main, rest + _block_of(main)).otherwise(_block_of(rest))
         opposite = F.explode(F.sequence(F.lit(0), rest + F.when(in_main, 0).otherwise(main) - 1))
         tiled = (
-            labelled(look_up(crowded, unsettled, "bucket"))
+            _labelled(look_up(entries, unsettled, "bucket"), components)
             .join(self.nodes.select("node", "buckets", "signature"), "node")
             .withColumn("block", block)
             .withColumn("opposite", opposite)
@@ -194,39 +222,64 @@ class _Linker:
         )
         minhash = self.minhash
         return tiled.groupBy("bucket", "low", "high").applyInArrow(
-            lambda tile: _plausible_pairs(tile, minhash), from_arrow_schema(_REQUESTS)
+            lambda tile: _plausible_pairs(tile, minhash, banded), from_arrow_schema(_REQUESTS)
         )
 
-    def _confirm(self, requests: DataFrame) -> DataFrame:
-        """Fetch the requested texts, and store the links that hold on the full sets."""
+    def _confirm(self, requests: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+        """Store the links that hold on the full sets. Texts that are not at hand are fetched."""
         requests = self.scratch.store(requests, "requests")
         if requests.isEmpty():
             return requests.select("node", F.col("node").alias("parent"))
-        needed = self.nodes.join(requests, "node", "left_semi").select("doc_id", "digest", "node")
+        texts, minhash = self._texts_of(requests) if texts is None else texts, self.minhash
+        blobs = texts.select("node", F.col("text").cast("binary"))
+        tiles = blobs.join(requests, "node").groupBy("tile")
+        links = tiles.applyInArrow(lambda tile: _links(tile, minhash), from_arrow_schema(_LINKS))
+        return self.scratch.store(links.distinct(), "links")
+
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        needed = self.nodes.join(wanted, "node", "left_semi").select("doc_id", "digest", "node")
         joined, node = with_findings(
             self.documents.select("doc_id", "text"), self.scratch.store(needed, "needed"), "node"
         )
         found = joined.where(node.isNotNull())
-        texts = found.select(node.alias("node"), whole_text().cast("binary").alias("text"))
-        minhash = self.minhash
-        tiles = texts.dropDuplicates(["node"]).join(requests, "node").groupBy("tile")
-        links = tiles.applyInArrow(lambda tile: _links(tile, minhash), from_arrow_schema(_LINKS))
-        return self.scratch.store(links.distinct(), "links")
+        return found.select(node.alias("node"), whole_text().alias("text")).dropDuplicates(["node"])
 
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
 
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(broadcast_if_small(components), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _with_partners(requests: DataFrame) -> DataFrame:
+    """Give every partner a row in the tile too, so that its text is sent there."""
+    involved = F.explode(F.array_append("partners", F.col("node"))).alias("involved")
+    own = F.when(F.col("involved") == F.col("node"), F.col("partners"))
+    by_node = requests.select("*", involved).groupBy("tile", "involved")
+    partners = F.coalesce(F.max(own), F.array().cast("array<long>"))
+    return by_node.agg(partners).toDF("tile", "node", "partners")
+
+
+def _asked_once(requests: DataFrame) -> DataFrame:
+    """Leave a pair that shares several buckets to one tile."""
+    pairs = requests.select("tile", "node", F.explode("partners").alias("partner"))
+    by_pair = pairs.groupBy(F.least("node", "partner"), F.greatest("node", "partner"))
+    once = by_pair.min("tile").toDF("node", "partner", "tile").groupBy("tile", "node")
+    return _with_partners(once.agg(F.collect_list("partner").alias("partners")))
+
+
 def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _plausible_pairs(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """The requests of one tile. A pair is left to the first band in which it shares a bucket."""
+def _plausible_pairs(tile: pa.Table, minhash: MinHash, banded: bool) -> pa.Table:
+    """The requests of one tile. Among bands, a pair is left to the first that it shares."""
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     blocks, nodes, components = (tile[name].to_numpy() for name in ("block", "node", "component"))
     signatures = lists_as_rows(tile["signature"])
-    earlier = lists_as_rows(tile["buckets"])[:, : bucket & BAND_MASK]
+    earlier = lists_as_rows(tile["buckets"])[:, : bucket & BAND_MASK if banded else 0]
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     partners: dict[int, list[int]] = defaultdict(list)
     for step in range(0, len(left) if len(right) else 0, _ROWS_PER_STEP):
