@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from tests.builders import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from windlass.llm import plans
-from windlass.llm.packing import Schedule, assemble_sequences, pack_documents
+from windlass.llm.packing import Queues, Schedule, assemble_sequences, pack_documents
 from windlass.llm.token_counts import TokenCounter, token_count
 from windlass.llm.token_ids import Encoder
 from windlass.llm.vocabulary import SETTLED_CHARACTERS, Vocabulary, tokenizer_file
@@ -77,10 +77,15 @@ def test_the_report_counts_bytes_and_tokens(spark, data_dir, encode):
     assert rows_of(plans.token_counts(spark, data_dir)) == expected
 
 
+HEAD_STARTS = [0.0314159, 0.9718281, 0.5772156, 0.2360679]
+
+
 def round_robin(totals: list[int], weights: list[int], size: int, run: int) -> list[int]:
     """The queue of every token, by keeping the deficits from round to round."""
-    left, owed, deficits = list(totals), list(map(Fraction, totals)), [Fraction(0)] * len(totals)
-    stream = []
+    left = [[*map(len, np.array_split(range(n), -(-n // run)))] if n else [] for n in totals]
+    prices = [Fraction(total, max(len(runs), 1)) for total, runs in zip(totals, left)]
+    deficits = [price * Fraction(start) for price, start in zip(prices, HEAD_STARTS)]
+    owed, stream = list(map(Fraction, totals)), []
     while any(left):
         budget = Fraction(size)
         while budget and (live := [queue for queue, credit in enumerate(owed) if credit]):
@@ -90,11 +95,10 @@ def round_robin(totals: list[int], weights: list[int], size: int, run: int) -> l
                 owed[queue] -= share * weights[queue]
                 deficits[queue] += share * weights[queue]
                 budget -= share * weights[queue]
-        for queue, deficit in enumerate(deficits):
-            sent = deficit // run * run if owed[queue] else left[queue]
-            stream += [queue] * sent
-            left[queue] -= sent
-            deficits[queue] -= sent
+        for queue, price in enumerate(prices):
+            while left[queue] and deficits[queue] >= price:
+                stream += [queue] * left[queue].pop(0)
+                deficits[queue] -= price
     return stream
 
 
@@ -111,14 +115,15 @@ def round_robin(totals: list[int], weights: list[int], size: int, run: int) -> l
 def test_any_document_can_take_up_the_schedule_alone(queues, size, run):
     totals, weights = [sum(lengths) for lengths, _ in queues], [weight for _, weight in queues]
     schedule = Schedule(np.array(totals), np.array(weights, float), size, run)
-    stream = {}
-    for queue, (lengths, _) in enumerate(queues):
+    turns = []
+    for queue, (lengths, weight) in enumerate(queues):
+        own = Queues(*map(np.array, ([totals[queue]], [weight], [HEAD_STARTS[queue]])))
         for place, length in zip(np.cumsum([0, *lengths]), lengths):
-            _, sizes, positions = schedule.pieces(*map(np.array, ([queue], [place], [length])))
-            assert sizes.sum() == length and (np.diff(positions) > 0).all()
-            assert (positions // size == (positions + sizes - 1) // size).all()
-            stream |= {at + n: queue for at, count in zip(positions, sizes) for n in range(count)}
-    assert [stream[at] for at in range(sum(totals))] == round_robin(totals, weights, size, run)
+            _, rounds, sizes = schedule.turns(own, np.array([place]), np.array([length]))
+            assert sizes.sum() == length and (np.diff(rounds) > 0).all()
+            turns += [(number, queue, count) for number, count in zip(rounds, sizes)]
+    stream = [queue for _, queue, count in sorted(turns) for _ in range(count)]
+    assert stream == round_robin(totals, weights, size, run)
 
 
 def sequences_of(pieces, size: int) -> list[list]:
@@ -137,7 +142,7 @@ def sequences_of(pieces, size: int) -> list[list]:
 def test_packed_odd_rows_hold_every_token_once(spark, tokenizer_path, encode):
     rows = [*odd_rows(), *[(n, prose(40, n), f"site{n % 9}") for n in range(40)]]
     corpus = with_clashing_columns(documents(spark, rows)).repartition(5)
-    packed = pack_documents(corpus, tokenizer_path, sequence_tokens=256, max_queues=3)
+    packed = pack_documents(corpus, tokenizer_path, sequence_tokens=256, run_tokens=20)
     pieces = packed.collect()
     sequences = sequences_of(pieces, 256)
     found = Counter(
@@ -162,6 +167,7 @@ def test_every_sequence_has_the_target_mixture_until_a_source_runs_dry(spark, to
         tokenizer_path,
         sequence_tokens=128,
         shares={"code": 0.6, "books": 0.3},
+        run_tokens=1,
     )
     mixtures = [
         Counter(piece.source for piece in sequence for _ in range(piece.length))
@@ -175,6 +181,22 @@ def test_every_sequence_has_the_target_mixture_until_a_source_runs_dry(spark, to
     assert len(with_code) > 50 and set(mixtures[-1]) == {"web"}
 
 
+@pytest.mark.parametrize("run_tokens", [1, 32])
+def test_a_thousand_sources_each_keep_their_share(spark, tokenizer_path, run_tokens):
+    rows = [(n, prose(30, n), f"site{n}" if n < 1000 else "large") for n in range(1500)]
+    corpus = documents(spark, rows).repartition(5)
+    packed = pack_documents(corpus, tokenizer_path, run_tokens=run_tokens)
+    pieces = rows_of(packed, "sequence_id", "source", "length")
+    totals, first_third, end = Counter(), Counter(), pieces[-1][0] // 3
+    for sequence, source, length in pieces:
+        totals[source] += length
+        first_third[source] += length * (sequence < end)
+    done = first_third["large"] / totals["large"]
+    assert done == pytest.approx(1024 * end / totals.total(), rel=0.02) and len(totals) == 1001
+    assert all(abs(first_third[each] - done * totals[each]) <= run_tokens + 1 for each in totals)
+    assert totals.total() / len(pieces) > run_tokens / 2
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path).collect() == []
 

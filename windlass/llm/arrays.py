@@ -61,10 +61,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of texts or blobs with at most ``max_bytes`` together, or with a single larger one."""
-    bounds = bounds_of(pc.binary_length(values).to_numpy() + 2)
-    start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
+    return runs_within(pc.binary_length(values).to_numpy() + 2, max_bytes)
+
+
+def runs_within(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Runs of neighbours whose sizes add up to at ``most`` so much, or a single larger one."""
+    bounds, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
         yield slice(start, stop)
         start = stop
 

@@ -1,48 +1,78 @@
 """Packing of documents into full training sequences with a controlled mixture of sources.
 
 Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1995).
-Every round credits each queue with its share of one sequence; the queue sends the whole tokens that
+Every round credits each queue with its share of one sequence; the queue sends the whole runs that
 its credit covers, and keeps the rest as a deficit for later. What is sent is cut into sequences.
 
-What a queue has sent after any round follows from the totals alone. A task can therefore take up
-the schedule at any place, with exactly the deficits that all earlier sequences and partitions
-leave. Token ids are written once and cut where they lie; they are not shuffled to be placed.
+What a queue has sent after any round follows from its own total and weight. A task can therefore
+take up the schedule at any document, with exactly the deficit that all earlier sequences and
+partitions leave. The totals are a table, so there may be as many sources as documents. Token ids
+are exchanged once, into the order of the rounds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windlass.llm.arrays import bounds_of, cut_bytes, expand, flat_bytes, rows_as_lists, slices
+from windlass.functions.times import floor_div
+from windlass.llm.arrays import (
+    bounds_of,
+    cut_bytes,
+    expand,
+    flat_bytes,
+    rows_as_lists,
+    runs_within,
+    slices,
+)
 from windlass.llm.frames import Batches, broadcast_if_small, map_batches, whole_text
 from windlass.llm.token_ids import encoder_for
 from windlass.llm.vocabulary import share_tokenizer
+from windlass.operators.skew import with_preceding
 from windlass.storage import materialize
 
 _SLICE_BYTES = 2**20
+# Rounds are put in order in stretches of at most this many tokens, and several for each task.
+_STRETCH_TOKENS, _STRETCHES_PER_TASK = 2**22, 16
 _QUEUED = (
-    "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
-)
-_PIECES = (
-    "doc_id long, source string, start long, length long, doc_tokens long, "
-    "sequence_id long, offset long, ids binary"
+    "doc_id long, source string, queue string, block int, ahead long, doc_tokens long, ids binary"
 )
+_PART = "doc_id long, source string, start long, length long, doc_tokens long"
+_TURNS = f"{_PART}, round long, place long, ids binary"
+_PIECES = f"{_PART}, sequence_id long, offset long, ids binary"
+
+
+class Queues(NamedTuple):
+    """For each of some documents, its queue's ``total`` tokens, ``weight`` and first deficit.
+
+    That ``head_start`` is a part of one run. It keeps equal queues from all sending in one round.
+    """
+
+    total: np.ndarray
+    weight: np.ndarray
+    head_start: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Queues:
+        return Queues(*[values[rows] for values in self])
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues with these token ``totals`` and positive ``weights``.
+    """Deficit round-robin over classes of queues with these token ``totals`` and ``weights``.
 
-    When a queue runs dry, the others share its part of each round in proportion to their weights.
+    The queues of a class have weights in proportion to their totals, and so run dry together. The
+    others then share their part of each round in proportion to their weights. A queue is sent in
+    the fewest runs of at most ``run_tokens``, all of nearly one length.
     """
 
     totals: np.ndarray
@@ -50,54 +80,35 @@ class Schedule:
     sequence_tokens: int
     run_tokens: int = 1
 
-    def sent(self, queues: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
+    def sent(self, queues: Queues, rounds: np.ndarray) -> np.ndarray:
         """The tokens that queues have sent in the first ``rounds`` rounds."""
-        return self._sent(queues, self._credit_per_weight(rounds))
+        runs = -(-queues.total // self.run_tokens)
+        credit = self._credit_per_weight(rounds) * queues.weight * (runs / queues.total)
+        paid = np.minimum(np.floor(credit + queues.head_start), runs).astype(np.int64)
+        return paid * (queues.total // runs) + np.minimum(paid, queues.total % runs)
 
-    def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def round_of(self, queues: Queues, places: np.ndarray) -> np.ndarray:
         """The round in which the token at a place in a queue is sent, found by bisection."""
         low = np.zeros(len(places), np.int64)
         for bit in reversed(range(int(self.totals.sum() // self.sequence_tokens).bit_length())):
             low += (self.sent(queues, low + 2**bit) <= places) * 2**bit
         return low
 
-    def pieces(
-        self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray
+    def turns(
+        self, queues: Queues, places: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut documents at the end of each turn and sequence.
-
-        Returns each piece's document, length and position among all tokens, in document order.
-        """
-        docs, rounds = self._turns(queues, places, lengths)
-        queue, first, last = queues[docs], places[docs], (places + lengths)[docs]
-        before, after = self._credit_per_weight(rounds), self._credit_per_weight(rounds + 1)
-        turn_start = self._sent(queue, before)
-        start, end = np.maximum(turn_start, first), np.minimum(self._sent(queue, after), last)
-        position = start - turn_start
-        for other in range(len(self.totals)):
-            position += self._sent(other, np.where(other < queue, after, before))
-        stop, size = position + end - start, self.sequence_tokens
-        turn, step = expand(np.where(end > start, (stop - 1) // size - position // size + 1, 0))
-        sequence = position[turn] // size + step
-        low = np.maximum(position[turn], sequence * size)
-        return docs[turn], np.minimum(stop[turn], (sequence + 1) * size) - low, low
-
-    def _turns(
-        self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rounds that each document spans; only those that send it, if it waits in most."""
-        first, last = self.round_of(queues, places), self.round_of(queues, places + lengths - 1)
+        """Cut documents where a turn ends; give each part's document, round and length."""
+        ends = places + lengths
+        first, last = self.round_of(queues, places), self.round_of(queues, ends - 1)
+        # A document that waits in most rounds is asked token by token instead.
         waits = last - first >= lengths
         docs, step = expand(np.where(waits, lengths, last - first + 1))
-        rounds, rare = first[docs] + step, waits[docs]
-        rounds[rare] = self.round_of(queues[docs[rare]], places[docs[rare]] + step[rare])
-        new = (step == 0) | (rounds != np.roll(rounds, 1))
-        return docs[new], rounds[new]
-
-    def _sent(self, queues: np.ndarray | int, credit_per_weight: np.ndarray) -> np.ndarray:
-        credit, totals = credit_per_weight * self.weights[queues], self.totals[queues]
-        runs = np.floor(credit / self.run_tokens) * self.run_tokens
-        return np.where(credit >= totals, totals, runs).astype(np.int64)
+        rounds, rare, own = first[docs] + step, waits[docs], queues.take(docs)
+        rounds[rare] = self.round_of(own.take(rare), places[docs[rare]] + step[rare])
+        start = np.maximum(self.sent(own, rounds), places[docs])
+        sizes = np.minimum(self.sent(own, rounds + 1), ends[docs]) - start
+        new = (sizes > 0) & ((step == 0) | (rounds != np.roll(rounds, 1)))
+        return docs[new], rounds[new], sizes[new]
 
     def _credit_per_weight(self, rounds: np.ndarray) -> np.ndarray:
         """What a unit of weight has earned when the credits add up to ``rounds`` sequences."""
@@ -105,11 +116,12 @@ class Schedule:
         tokens = rounds * self.sequence_tokens
         phase = np.searchsorted(dry_at[:-1], tokens, "right")
         earned = (tokens - dry_tokens[phase]) / live_weight[phase]
-        return np.where(tokens >= self.totals.sum(), np.inf, earned)
+        last_dried = np.append(0, np.sort(self.totals / self.weights))[phase]
+        return np.where(tokens >= self.totals.sum(), np.inf, np.maximum(earned, last_dried))
 
     @cached_property
     def _phases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As queues run dry: the tokens sent by then, those of dry queues, and the weight left."""
+        """As classes run dry: the tokens sent by then, those of dry ones, and the weight left."""
         order = np.argsort(self.totals / self.weights, kind="stable")
         totals, weights = self.totals[order], self.weights[order]
         dry_tokens, live_weight = bounds_of(totals)[:-1], np.cumsum(weights[::-1])[::-1]
@@ -123,8 +135,7 @@ def pack_documents(
     *,
     sequence_tokens: int = 1024,
     shares: Mapping[str, float] | None = None,
-    run_tokens: int = 1,
-    max_queues: int = 64,
+    run_tokens: int = 512,
     end_id: int = 0,
 ) -> DataFrame:
     """Cut ``documents`` (``doc_id``, ``text``, ``source``) into the pieces of full sequences.
@@ -133,39 +144,51 @@ def pack_documents(
     its document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit
     numbers. Every token lies in exactly one piece, and only the last sequence may be short.
 
-    A null or empty text is ``end_id`` alone. Each row is packed, repeated ones too, in the order in
-    which it is stored. Other columns are ignored, and no rows give no pieces.
+    Every source has a queue of its own, the null source too. Those that send in the same round do
+    so by name, null first. A null or empty text is ``end_id`` alone, and a long one spans as many
+    sequences as it needs. Each row is packed, repeated ones too, in the order in which it is
+    stored. Other columns are ignored, and no rows give no pieces.
 
     Args:
         shares: The target share of a sequence for some sources, adding up to 1 at most. The others
             divide the rest by their size, or follow at the end if nothing is left. By default each
             source has its share of the corpus, so the mixture is the same from start to end.
-        run_tokens: A queue waits until its deficit covers this many tokens. Longer runs cut
-            documents less, and meet the shares over several sequences instead of within each.
-        max_queues: Sources without a share have a queue each if they are among this many with the
-            most documents. All others, and the null source, share one more queue.
+        run_tokens: A queue waits until its deficit covers about this many tokens. Over any number
+            of sequences, a source misses its share by about one run. With 1, every single sequence
+            has the mixture, but a document is cut in each.
     """
     shares = dict(shares or {})
     if min(sequence_tokens, run_tokens) < 1:
         raise ValueError("sequence_tokens and run_tokens must be positive")
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("Shares must be positive and add up to 1 at most")
-    source = F.col("source").cast("string").alias("source")
-    rows = documents.select(F.col("doc_id").cast("long"), source, whole_text().alias("text"))
-    sizes = rows.where(F.col("source").isNotNull()).groupBy("source").count()
-    largest = sizes.orderBy(F.desc("count"), "source").take(max_queues)
-    names = sorted({*shares, *[row.source for row in largest]})
-
+    source = F.make_valid_utf8(F.col("source").cast("string"))
+    rows = documents.select(
+        F.col("doc_id").cast("long"),
+        source.alias("source"),
+        _queue_of(source).alias("queue"),
+        whole_text().alias("text"),
+    )
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
-    queued = materialize(_enqueue(rows, names, tokenizer, end_id), "token-queues")
+    queued = materialize(_enqueue(rows, tokenizer, end_id), "token-queues")
     blocks = materialize(_block_starts(queued), "queue-blocks")
-    totals = np.zeros(len(names) + 1, np.int64)
-    for queue, tokens in blocks.groupBy("queue").sum("tokens").collect():
-        totals[queue] = tokens
-    schedule = Schedule(totals, _weights(names, totals, shares), sequence_tokens, run_tokens)
-    placed = queued.join(broadcast_if_small(blocks), ["queue", "block"])
-    place = (F.col("block_start") + F.col("ahead")).alias("place")
-    return _cut(placed.select("doc_id", "source", "queue", place, "doc_tokens", "ids"), schedule)
+
+    # Class 0 holds all sources without a stated share. With next to no weight, it waits to the end.
+    stated = F.array(*[_queue_of(F.lit(name)) for name in shares]).cast("array<string>")
+    queue_class = F.array_position(stated, F.col("queue")).cast("int")
+    weights = np.array([max(1 - sum(shares.values()), 1e-18), *shares.values()], float)
+    totals = np.zeros(len(weights), np.int64)
+    for number, tokens in blocks.groupBy(queue_class).sum("tokens").collect():
+        totals[number] = tokens
+    per_token = F.lit((weights / np.maximum(totals, 1)).tolist())[queue_class]
+    placed = queued.join(broadcast_if_small(blocks), ["queue", "block"]).select(
+        *["doc_id", "source", "doc_tokens", "total", "ids"],
+        (F.col("block_start") + F.col("ahead")).alias("place"),
+        (F.col("total") * per_token).alias("weight"),
+        ((F.pmod(F.xxhash64("queue"), F.lit(2**20)) + 0.5) / 2**20).alias("head_start"),
+    )
+    schedule = Schedule(totals, weights, sequence_tokens, run_tokens)
+    return _cut_into_sequences(_ordered_turns(placed, schedule), sequence_tokens)
 
 
 def assemble_sequences(
@@ -191,24 +214,26 @@ def assemble_sequences(
     return map_batches(sequences, concatenate, schema)
 
 
-def _enqueue(rows: DataFrame, names: list[str], tokenizer: Broadcast, end_id: int) -> DataFrame:
+def _queue_of(source: Column) -> Column:
+    """A name that is never null, and differs between the null and the empty source."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit(""))
+
+
+def _enqueue(rows: DataFrame, tokenizer: Broadcast, end_id: int) -> DataFrame:
     """Tokenize, and note how many tokens of the same queue lie ``ahead`` in the task's block."""
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, known = encoder_for(tokenizer.value), pa.array(names, pa.string())
-        filled = np.zeros(len(names) + 1, np.int64)
+        encoder, filled = encoder_for(tokenizer.value), Counter()
         for batch in batches:
-            ids = encoder.encode(batch["text"], end_id)
+            ids, ahead = encoder.encode(batch["text"], end_id), []
             tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
-            queues = pc.index_in(batch["source"], known).fill_null(len(names)).to_numpy()
-            ahead = np.zeros(len(batch), np.int64)
-            for queue in np.unique(queues):
-                bounds = filled[queue] + bounds_of(tokens[queues == queue])
-                ahead[queues == queue], filled[queue] = bounds[:-1], bounds[-1]
+            for queue, count in zip(batch["queue"].to_pylist(), tokens.tolist()):
+                ahead.append(filled[queue])
+                filled[queue] += count
             block = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
-            added = {"queue": queues, "block": block, "ahead": ahead, "doc_tokens": tokens}
-            own = {name: batch[name] for name in ("doc_id", "source")}
-            yield pa.record_batch({**own, **added, "ids": ids})
+            own = {name: batch[name] for name in ("doc_id", "source", "queue")}
+            added = {"block": block, "ahead": ahead, "doc_tokens": tokens, "ids": ids}
+            yield pa.record_batch(own | added)
 
     return map_batches(rows, tokenize, _QUEUED)
 
@@ -216,42 +241,92 @@ def _enqueue(rows: DataFrame, names: list[str], tokenizer: Broadcast, end_id: in
 def _block_starts(queued: DataFrame) -> DataFrame:
     """Where each block's tokens start in their queue. The window sees one row per block."""
     sizes = queued.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block"))
-    return sizes.withColumn("block_start", so_far - F.col("tokens"))
-
-
-def _weights(names: list[str], totals: np.ndarray, shares: Mapping[str, float]) -> np.ndarray:
-    stated = np.array([*[shares.get(name, 0.0) for name in names], 0.0])
-    sizes = np.where(stated > 0, 0, np.maximum(totals, 1))
-    # Next to no weight keeps a queue waiting until all that have a share are dry.
-    rest = max(1 - stated.sum(), 1e-18)
-    return stated + rest * sizes / sizes.sum()
-
-
-def _cut(placed: DataFrame, schedule: Schedule) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = batch["doc_tokens"].to_numpy()
-        docs, lengths, positions = schedule.pieces(
-            batch["queue"].to_numpy(), batch["place"].to_numpy(), tokens
-        )
-        content, _ = flat_bytes(batch["ids"])
-        ids = content.view(f"<u{len(content) // tokens.sum()}").astype("<u4")
-        bounds = bounds_of(lengths)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(docs),
-                "source": batch["source"].take(docs),
-                "start": bounds[:-1] - bounds_of(tokens)[docs],
-                "length": lengths,
-                "doc_tokens": tokens[docs],
-                "sequence_id": positions // schedule.sequence_tokens,
-                "offset": positions % schedule.sequence_tokens,
-                "ids": cut_bytes(ids, bounds * ids.itemsize),
-            }
-        )
-
-    def cut_all(batches: Batches) -> Batches:
+    own = Window.partitionBy("queue")
+    start = F.sum("tokens").over(own.orderBy("block")) - F.col("tokens")
+    return sizes.withColumns({"block_start": start, "total": F.sum("tokens").over(own)})
+
+
+def _ordered_turns(placed: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each part of a document that one turn sends, with its ``position`` among all tokens."""
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch_tokens = min(schedule.totals.sum() // (tasks * _STRETCHES_PER_TASK), _STRETCH_TOKENS)
+    stretch_rounds = max(int(stretch_tokens) // schedule.sequence_tokens, 1)
+
+    def turns_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        queues = Queues(*[batch[name].to_numpy() for name in Queues._fields])
+        return schedule.turns(queues, batch["place"].to_numpy(), batch["doc_tokens"].to_numpy())
+
+    def measure(batches: Batches) -> Batches:
         for batch in batches:
-            yield from (cut(batch[rows]) for rows in slices(batch["ids"], _SLICE_BYTES))
+            for rows in runs_within(batch["doc_tokens"].to_numpy(), _SLICE_BYTES // 2):
+                _, rounds, lengths = turns_of(batch[rows])
+                stretches, owners = np.unique(rounds // stretch_rounds, return_inverse=True)
+                tokens = np.bincount(owners, lengths).astype(np.int64)
+                yield pa.record_batch({"stretch": stretches, "tokens": tokens})
+
+    def cut(batches: Batches) -> Batches:
+        for batch in _sliced(batches, "ids", _SLICE_BYTES):
+            docs, rounds, lengths = turns_of(batch)
+            order = {"round": rounds, "place": batch["place"].take(docs)}
+            yield _parts(batch, np.zeros(len(batch), np.int64), "doc_tokens", docs, lengths, order)
+
+    measured = map_batches(placed.drop("ids"), measure, "stretch long, tokens long")
+    sizes = materialize(measured.groupBy("stretch").agg(F.sum("tokens").alias("tokens")), "rounds")
+    whole, block = sizes.withColumn("all", F.lit(0)), floor_div(F.col("stretch"), 2**12)
+    starts = with_preceding(whole, ["all"], ["stretch"], block, {"before": ("sum", sizes.tokens)})
+    starts = materialize(starts.select("stretch", "before"), "stretch-starts")
+    in_order = Window.partitionBy("stretch").orderBy("round", "source", "place")
+    so_far = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        map_batches(placed, cut, _TURNS)
+        .withColumn("stretch", floor_div(F.col("round"), stretch_rounds))
+        .withColumn("position", so_far - F.col("length"))
+        .join(broadcast_if_small(starts), "stretch")
+        .withColumn("position", F.col("before") + F.col("position"))
+        .drop("stretch", "round", "place", "before")
+    )
+
+
+def _cut_into_sequences(turns: DataFrame, size: int) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for batch in _sliced(batches, "ids", _SLICE_BYTES):
+            first = batch["position"].to_numpy()
+            end = first + batch["length"].to_numpy()
+            owners, step = expand((end - 1) // size - first // size + 1)
+            sequence = first[owners] // size + step
+            low = np.maximum(first[owners], sequence * size)
+            lengths = np.minimum(end[owners], (sequence + 1) * size) - low
+            place = {"sequence_id": sequence, "offset": low % size}
+            yield _parts(batch, batch["start"].to_numpy(), "length", owners, lengths, place, "<u4")
+
+    return map_batches(turns, cut, _PIECES)
+
+
+def _parts(
+    rows: pa.RecordBatch,
+    starts: np.ndarray,
+    size_column: str,
+    owners: np.ndarray,
+    lengths: np.ndarray,
+    further: Mapping[str, object],
+    id_type: str | None = None,
+) -> pa.RecordBatch:
+    """Rows of ids that begin at ``starts`` in their documents, cut into parts of ``lengths``."""
+    (content, _), bounds = flat_bytes(rows["ids"]), bounds_of(lengths)
+    ids = content.view(f"<u{len(content) // bounds[-1]}")
+    ids = ids if id_type is None else ids.astype(id_type)
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(owners),
+            "source": rows["source"].take(owners),
+            "start": starts[owners] + bounds[:-1] - bounds_of(rows[size_column].to_numpy())[owners],
+            "length": lengths,
+            "doc_tokens": rows["doc_tokens"].take(owners),
+            **further,
+            "ids": cut_bytes(ids, bounds * ids.itemsize),
+        }
+    )
+
 
-    return map_batches(placed, cut_all, _PIECES)
+def _sliced(batches: Batches, column: str, most_bytes: int) -> Batches:
+    return (batch[rows] for batch in batches for rows in slices(batch[column], most_bytes))

@@ -129,7 +129,8 @@ def packed_pieces(
 ) -> DataFrame:
     """All documents as pieces of full sequences, each with the corpus's mixture of sources."""
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), tokenizer))
+    documents = read_table(spark, data_dir, "documents")
+    return piece_checksums(pack_documents(documents, tokenizer, run_tokens=1))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
