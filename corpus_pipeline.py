@@ -42,7 +42,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of full sequences; a piece carries its token ``ids``."""
+    """Cut the documents into the pieces of full sequences; a piece carries its token ``ids``.
+
+    Sources take turns in runs of 512 tokens, so that a sequence holds long stretches of context.
+    """
     pieces = pack_documents(docs, tokenizer_file(plans.TOKENIZER))
     return plans.piece_checksums(pieces, "source", "ids")
 
