@@ -5,14 +5,16 @@ from __future__ import annotations
 import hmac
 import ipaddress
 import re
+import unicodedata
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.builders import bag_of, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from windlass.llm import plans
-from windlass.llm.given_names import GIVEN_NAMES
+from windlass.llm.given_names import GIVEN_NAMES, SPARE_NAMES
 from windlass.llm.surrogates import _hmac, replace_personal_data
 
 TEXTS = {
@@ -24,6 +26,14 @@ TEXTS = {
     "elsewhere": "Dr. Kellerman lives here.",
     "cyrillic": "Ольга Петрова и Иван Петров.",
     "greek": "Ο Νικόλαος Παπαδάκης ήρθε.",
+    "scripts": "张伟@例子.中国 محمد@example.com राहुल@example.in 김민수@example.kr Արամ@example.am",
+    "capitals": "Maria Kellerman wrote. MARIA KELLERMAN signed. Herr Weiß ist WEISS.",
+    "digits": "Call +1 555-123-4567, or dial 5551234567 or 15551234567.",
+    "unspaced": "电话555-123-4567谢谢，邮箱kim.lo42@mail.example.com谢谢",
+    "untitled": "Kevin Brown met Wei Zhang and Chloe Martin. Zork Blenn replied.",
+    "titled": "Mrs. Chloe Martin and Mr. Tavish Blenn",
+    "accounts": "DE89 3704 0044 0532 0130 00 is DE89370400440532013000 not DE00370400440532013000",
+    "ipv6": "2001:db8::8a2e:370:7334 is 2001:0DB8:0:0:0:8A2E:0370:7334 at 12:30:45",
     "clean": "Version 1.2.3.4.5 of May 2024 costs 1234567 at 12:30, says Apache License Paul.",
 }
 
@@ -83,6 +93,61 @@ def test_names_keep_their_script_and_gendered_endings(new):
     assert greek in GIVEN_NAMES["greek", "male"] and "Петр" not in new["cyrillic"]
 
 
+def test_no_letter_of_any_script_is_left_in_its_place(new):
+    for old, address in zip(TEXTS["scripts"].lower().split(), new["scripts"].split(), strict=True):
+        for before, after in zip(old.split("@")[0], address.split("@")[0], strict=True):
+            scripts = {unicodedata.name(each).split()[0] for each in (before, after)}
+            assert before != after and len(scripts) == 1
+    assert "例子" not in new["scripts"]
+
+
+def test_capitals_and_bare_digits_refer_to_what_a_text_has_introduced(new):
+    pattern = r"(.+) wrote\. (.+) signed\. Herr (.+) ist (.+)\."
+    name, shouted, other, other_shouted = re.fullmatch(pattern, new["capitals"]).groups()
+    assert shouted == name.upper() != "MARIA KELLERMAN" and other_shouted == other.upper()
+    pattern = r"Call \+1 (\d+)-(\d+)-(\d+), or dial \1\2\3 or 1\1\2\3\."
+    assert "".join(re.fullmatch(pattern, new["digits"]).groups()) != "5551234567"
+
+
+def test_scripts_without_spaces_hide_nothing(new):
+    phone, address = new["digits"][8:20], new["email"].split()[2][:-1]
+    assert new["unspaced"] == f"电话{phone}谢谢，邮箱{address}谢谢"
+
+
+def test_family_names_and_cues_reveal_people_and_titles_their_gender(new):
+    kept = set(new["untitled"].split()) & set(TEXTS["untitled"].split())
+    assert kept == {"met", "and", "replied."}
+    _, woman, family, _, _, man, _ = new["titled"].split()
+    assert woman in SPARE_NAMES["female"] and man in SPARE_NAMES["male"]
+    assert f"{woman} {family}." in new["untitled"]
+
+
+def test_accounts_and_long_addresses_stay_valid_in_each_spelling(new):
+    pattern = r"(DE.{25}) is (\w+) not DE00370400440532013000"
+    spaced, account = re.fullmatch(pattern, new["accounts"]).groups()
+    assert spaced.replace(" ", "") == account != "DE89370400440532013000"
+    assert int("".join(str(int(each, 36)) for each in account[4:] + account[:4])) % 97 == 1
+    one, other = re.fullmatch(r"(\S+) is (\S+) at 12:30:45", new["ipv6"]).groups()
+    assert ipaddress.IPv6Address(one) == ipaddress.IPv6Address(other) and "8a2e" not in one
+
+
+def test_plain_python_gives_the_same_surrogates(new):
+    def respelled(kind: str, head: str, body: str, tail: str = "") -> str:
+        seed = hmac.new(b"key", f"{kind}|{head}{body}{tail}|0".encode(), "sha256").hexdigest()
+        seed, letters = xxhash.xxh64_intdigest(seed.encode(), 42), []
+        for at, old in enumerate(body):
+            pool = "aeiou" if old in "aeiouy" else "bcdfghklmnprstvz" if old.isalpha() else old
+            pool = "0123456789" if old.isdigit() else pool
+            drawn = int.from_bytes(xxhash.xxh64_digest(at.to_bytes(4, "little"), seed), signed=True)
+            letters.append(pool[drawn % len(pool)])
+        return head + "".join(letters) + tail
+
+    assert new["email"].split()[2] == respelled("email", "", "kim.lo42@mail.example", ".com") + ","
+    assert new["digits"].split()[5] == respelled("phone", "5", "551234567")
+    assert new["elsewhere"].split()[1] == respelled("name", "", "kellerman").title()
+    assert new["order"].split()[-1][:15] == respelled("card", "4", "1" * 15)[:15]
+
+
 def test_look_alikes_are_left_alone(new):
     assert new["clean"] == TEXTS["clean"]
     assert new["order"].startswith("Order 4111111111111112 was") and new["order"] != TEXTS["order"]

@@ -1,5 +1,6 @@
-"""Common given names by script and gender. They are both recognized and handed out."""
+"""The words by which people's names are recognized, and the names that stand in for them."""
 
+# Common given names by script and gender. They are both recognized and handed out.
 GIVEN_NAMES = {
     ("latin", "female"): (
         "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily "
@@ -19,8 +20,31 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
 
-# Titles after which a capitalized word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Names that are only handed out: to people whose gender is known from a title alone.
+SPARE_NAMES = {
+    "female": "Adele Beatrix Cecily Delia Edith Flora Greta Irene Leonie Mabel Nora Odile".split(),
+    "male": "Albin Boris Cedric Desmond Edmund Felix Gregor Hugo Ivor Leon Marius Otto".split(),
+}
+
+# Titles after which a capitalized word is a name, by the gender that they show.
+TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra".split(),
+    "male": "Herr Monsieur Mr Señor Sr".split(),
+    None: "Dr Prof".split(),
+}
+
+# Common family names. A capitalized word before one of them is a given name.
+FAMILY_NAMES = (
+    "Ali Anderson Bernard Brown Chen Davis Dubois Fernández Fischer García González Hernández "
+    "Huang Ivanov Johnson Jones Khan Kim Kumar Lee Li Liu López Martin Martínez Meyer Miller "
+    "Müller Nguyen Patel Rodríguez Rossi Sato Schmidt Schneider Silva Singh Smith Suzuki Tanaka "
+    "Taylor Wang Weber Williams Wilson Wu Yang Zhang Zhao"
+).split()
+
+# Words before and after two capitalized words that make them a name, and words that begin none.
+CUES_BEFORE = ("dear", "met", "name is", "regards,", "signed by", "sincerely,", "written by")
+CUES_AFTER = "asked replied said signed wrote".split()
+NOT_NAMES = "A An And Ask At But By Customer Dear For From In My Our Sir Team The This To".split()
 
 # Endings of names that show a gender, longer ones first. A surrogate keeps them.
 GENDERED_ENDINGS = (

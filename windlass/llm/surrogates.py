@@ -5,8 +5,9 @@ the same layout, a woman's name in Cyrillic another such name. An entity gets th
 wherever and however it is written, and no two entities get the same one.
 
 - Given names are permuted within the list of their script and gender.
-- All other values are respelled from an HMAC of the value, digit for digit, vowel for vowel and
-  consonant for consonant. A proposal that equals a real value of the corpus or another surrogate is
+- A given name that only a title marks gets a spare name of that title's gender.
+- All other values are respelled from an HMAC of the value, digit for digit and letter for letter of
+  the same script. A proposal that equals a real value of the corpus or another surrogate is
   refused, and the entity tries again with a new hash.
 """
 
@@ -21,35 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import local_frame, union_all
-from windlass.llm.frames import look_up, text_digest, whole_text, with_findings, with_text
-from windlass.llm.given_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from windlass.llm.frames import look_up, whole_text, with_findings, with_text
+from windlass.llm.given_names import GENDERED_ENDINGS, GIVEN_NAMES, SPARE_NAMES
+from windlass.llm.personal_data import (
+    COUNTRY_CODE,
+    find_mentions,
+    is_personal,
+    luhn_digit,
+    mention_pattern,
+    with_entities,
+    with_iban_check,
+)
 from windlass.schemas import TEXT, schema_of
 from windlass.storage import Scratch, materialize
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|0?\d?\d)"
-# The first pattern that matches at a place wins.
-FORMATS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\.\d)"
-    ),
-}
-_COUNTRY_CODE = r"^(?:\+[17]|\+\d{2,3}(?=[ .(-])|\+\d\d|1(?=[ .(-]))"
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-
-_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
-_NAME_PART = r"[\p{Lu}&&[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]\p{Ll}{1,30}+"
-_NAME_WORD = rf"(?:O['’]|Ma?c)?{_NAME_PART}(?:-{_NAME_PART})?"
-_PERSON = (
-    rf"{_OPENS}(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:(?:Dr|Prof)\.? )?{_NAME_WORD}"
-    rf"|(?<given>{'|'.join(_GIVEN)})(?= )(?! \k<given>{_CLOSES}) {_NAME_WORD})"
-    rf"(?: {_NAME_WORD})?{_CLOSES}"
-)
-
 # A character that matches the pattern is replaced by one of the pool; the first match counts.
 _POOLS = (
     (r"\d", string.digits),
@@ -59,7 +45,15 @@ _POOLS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстх"),
     ("[αάεέηήιίοόυύωώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてとなにぬねのまみむめも"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテトナニヌネノマミムメモ"),
+    (r"\p{IsArmenian}", "աբգդեզիլկհմնոպսվտր"),
+    (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"),
 )
+# Any other letter is replaced by another of the same run of this many code points, which nearly
+# always belongs to one script. Han and Hangul span many runs, and one of theirs is drawn first.
+_PAGE = 128
+_LARGE_SCRIPTS = ((0x4E00, 0x9F80), (0xAC00, 0xD780))
 # After this many refusals a format counts as crowded, and each further attempt is one longer.
 _ATTEMPTS_IN_FORMAT = 6
 _MOST_ATTEMPTS = 64
@@ -70,12 +64,13 @@ def replace_personal_data(
 ) -> DataFrame:
     """All rows of ``documents`` (``doc_id``, ``text``), with surrogates in their texts.
 
-    Found are email and IPv4 addresses, valid card numbers, social security and phone numbers, and
-    names: a title or a known given name with a capitalized word, and those words anywhere else in
-    the same text.
+    Found are email and IP addresses, valid card and account numbers, social security and phone
+    numbers, and names: capitalized words with a title, a known name or a cue such as "wrote". The
+    words of a name and the digits of a phone number are then found anywhere else in the same text.
 
     Rows without personal data, such as null and empty texts, stay exactly as they are. So do other
-    columns, but for ``n_chars``, which follows the text. Repeated rows get the same surrogates.
+    columns, but for ``n_chars``, which follows the text. Repeated rows get the same surrogates,
+    long texts are read whole, and no rows give no rows.
 
     Args:
         key: The secret from which all surrogates follow. It can be worked out from query plans and
@@ -86,22 +81,24 @@ def replace_personal_data(
         raise ValueError("Surrogates need a key")
     key = key.encode() if isinstance(key, str) else key
     with Scratch() as scratch:
-        found = scratch.store(_find(documents), "personal-data")
-        texts = found.where(F.size("mentions") > 0).distinct()
-        mentions = _entities(texts.select("*", F.posexplode("mentions").alias("at", "mention")))
-        entities = mentions.where(_is_personal()).select("kind", "value")
+        found = scratch.store(find_mentions(documents), "personal-data")
+        texts = found.where(F.size("mentions") > 0).drop("titled").distinct()
+        mentions = texts.select("*", F.posexplode("mentions").alias("at", "mention"))
+        mentions = with_entities(mentions.drop("mentions"))
+        titled = found.select(F.lit("name").alias("kind"), F.inline("titled"))
+        entities = union_all([mentions.where(is_personal()).select("kind", "value"), titled])
         table = surrogate_table(entities, key, scratch)
         written = F.coalesce(_written_like(F.col("mention"), F.col("surrogate")), "mention")
         in_order = F.sort_array(F.collect_list(F.struct("at", written.alias("text"))))
         plan = F.struct(
-            F.first("names").alias("names"),
+            F.first("aliases").alias("aliases"),
             in_order["text"].alias("texts"),
             F.count("surrogate").cast("int").alias("replaced"),
         )
         by_text = look_up(mentions, table, "kind", "value", how="left").groupBy("doc_id", "digest")
         replacements = by_text.agg(plan.alias("plan")).where("plan.replaced > 0")
         joined, plan = with_findings(documents, materialize(replacements, "surrogates"), "plan")
-    gaps = F.split(whole_text(), _mention_pattern(plan["names"]))
+    gaps = F.split(whole_text(), mention_pattern(plan["aliases"]))
     parts = F.zip_with(gaps, plan["texts"], _adjoined)
     rows = with_text(joined, F.array_join(parts, ""), plan.isNotNull())
     if counts_column is not None:
@@ -110,13 +107,19 @@ def replace_personal_data(
 
 
 def surrogate_table(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """A ``surrogate`` for each ``kind`` and ``value``, distinct from all others of its kind."""
+    """A ``surrogate`` for each ``kind`` and ``value``, distinct from all others of its kind.
+
+    A value's ``gender`` is that which most of its rows state; female if as many state either.
+    """
     given = local_frame(
         entities.sparkSession,
         [("name", name, other) for name, other in _permuted_given_names(key).items()],
         schema_of(kind=TEXT, value=TEXT, surrogate=TEXT),
     )
-    others = entities.distinct().join(given, ["kind", "value"], "left_anti")
+    women, men = (F.count_if(F.col("gender") == gender) for gender in ("female", "male"))
+    gender = F.when(men > women, "male").when(women > 0, "female").alias("gender")
+    distinct = entities.groupBy("kind", "value").agg(gender)
+    others = distinct.join(given, ["kind", "value"], "left_anti")
     waiting = real = scratch.store(others, "entities")
     granted = [given]
     for attempt in itertools.count():
@@ -124,11 +127,11 @@ def surrogate_table(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFr
             return union_all(granted)
         if attempt == _MOST_ATTEMPTS:
             raise RuntimeError("The corpus uses up all values of a format; none are left to give")
-        taken = union_all([real.toDF("kind", "surrogate"), *granted])
+        taken = union_all([real.drop("gender").toDF("kind", "surrogate"), *granted])
         seed = _hmac(key, F.concat_ws("|", "kind", "value", F.lit(attempt)))
         # Exploding pins the seed, which Spark would otherwise hash anew for every character.
         proposals = waiting.withColumn("seed", F.array(seed)).select(
-            "kind", "value", F.explode("seed").alias("seed")
+            "kind", "value", "gender", F.explode("seed").alias("seed")
         )
         free = proposals.withColumn("surrogate", _proposal(attempt)).join(
             taken, ["kind", "surrogate"], "left_anti"
@@ -143,45 +146,6 @@ def _adjoined(kept: Column, new: Column) -> Column:
     return F.concat_ws("", kept, new)
 
 
-def _find(documents: DataFrame) -> DataFrame:
-    """Per row, the ``names`` that it introduces and all ``mentions`` to replace, in order."""
-    persons = F.array_join(F.regexp_extract_all("text", F.lit(_PERSON), 0), " ")
-    parts = F.regexp_extract_all(persons, F.lit(rf"{_NAME_PART}{_CLOSES}"), 0)
-    names = F.array_join(F.array_except(parts, F.lit(TITLES)), "|")
-    rows = documents.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
-    worth_matching = (F.col("names") != "") | F.col("text").rlike("[0-9@]")
-    mentions = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
-    return rows.withColumn("names", names).select(
-        "doc_id", "digest", "names", F.when(worth_matching, mentions).alias("mentions")
-    )
-
-
-def _mention_pattern(names: Column) -> Column:
-    formats = f"{_OPENS}(?:{'|'.join(FORMATS.values())}){_CLOSES}"
-    named = F.concat(F.lit(rf"{formats}|(?:{_OPENS}|(?<=Mc|Mac))(?:"), names, F.lit(f"){_CLOSES}"))
-    return F.when(names != "", named).otherwise(formats)
-
-
-def _entities(mentions: DataFrame) -> DataFrame:
-    """Add each mention's ``kind``, and the ``value`` that all spellings of its entity share."""
-    mention, kind = F.col("mention"), F.col("kind")
-    kinds = [F.when(mention.rlike(f"^(?:{form})$"), name) for name, form in FORMATS.items()]
-    value = (
-        F.when(kind.isin("name", "email"), F.lower(mention))
-        .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=\d)", ""))
-        .otherwise(F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", ""))
-    )
-    typed = mentions.drop("mentions").withColumn("kind", F.coalesce(*kinds, F.lit("name")))
-    return typed.withColumn("value", value)
-
-
-def _is_personal() -> Column:
-    """A long number is a card only if its checksum holds; most others are orders or parcels."""
-    value = F.col("value")
-    check = _luhn_digit(F.left(value, F.length(value) - 1)).cast("string")
-    return F.when(F.col("kind") == "card", value.endswith(check)).otherwise(True)
-
-
 def _permuted_given_names(key: bytes) -> dict[str, str]:
     """Each name's successor when its list is ordered by keyed hash, so that none stays itself."""
     permutation = {}
@@ -205,13 +169,38 @@ def _draw(place: Column | int, choices: Column | int) -> Column:
 
 def _respelled(template: Column) -> Column:
     def replaced(character: Column, at: Column) -> Column:
+        def drawn(pool: Column) -> Column:
+            return F.substr(pool, _draw(at, F.greatest(F.length(pool), F.lit(1))) + 1, F.lit(1))
+
         fitting = [F.when(character.rlike(kind), pool) for kind, pool in _POOLS]
-        pool = F.coalesce(*fitting, character)
-        return F.substr(pool, _draw(at, F.greatest(F.length(pool), F.lit(1))) + 1, F.lit(1))
+        kin = F.when(character.rlike(r"[\p{L}\p{M}]"), _kin(character, at))
+        return F.transform(F.array(F.coalesce(*fitting, kin, character)), drawn)[0]
 
     return F.array_join(F.transform(F.split(template, ""), replaced), "")
 
 
+def _kin(character: Column, at: Column) -> Column:
+    """Other letters of a letter's script, or other marks for a mark; Latin ones if it has none."""
+    code = F.ascii(character)
+    drawn = [
+        F.when(code.between(low, end - 1), low + _PAGE * _draw(-1 - at, (end - low) // _PAGE))
+        for low, end in _LARGE_SCRIPTS
+    ]
+    first = F.coalesce(*drawn, code - code % _PAGE)
+    page = F.transform(F.sequence(first, first + _PAGE - 1), lambda n: F.lpad(F.hex(n), 8, "0"))
+    unlike = F.when(character.rlike(r"\p{M}"), r"\P{M}").otherwise(r"[^\p{Ll}\p{Lo}]")
+    alike = F.regexp_replace(F.decode(F.unhex(F.array_join(page, "")), "UTF-32"), unlike, "")
+    return F.coalesce(F.nullif(F.replace(alike, character), F.lit("")), F.lit("xz"))
+
+
+def _spare_name(attempt: int) -> Column:
+    """A name of the row's gender. After every second refusal, it gets one more part."""
+    names = F.create_map(*[F.lit(each) for pair in SPARE_NAMES.items() for each in pair])
+    own = names[F.col("gender")]
+    parts = [own[_draw(part, F.size(own))] for part in range(attempt // 2 + 1)]
+    return F.lower(F.concat_ws("-", *parts))
+
+
 def _proposal(attempt: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
     extra = max(attempt - _ATTEMPTS_IN_FORMAT + 1, 0)
@@ -227,32 +216,29 @@ def _proposal(attempt: int) -> Column:
     ending = F.regexp_extract(value, f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$", 0)
     octets = [_draw(0, 223) + 1, _draw(1, 256), _draw(2, 256), _draw(3, 254) + 1]
     unchecked = F.regexp_replace(between(first, nothing), ".$", "")
+    groups = [F.lower(F.hex(_draw(group, 2**16))) for group in range(7)]
     return (
-        F.when(kind == "name", between(nothing, ending))
+        F.when(F.col("gender").isNotNull(), _spare_name(attempt))
+        .when(kind == "name", between(nothing, ending))
         .when(kind == "email", between(nothing, F.regexp_extract(value, r"\.[^.]+$", 0)))
         .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "card", F.concat(unchecked, _luhn_digit(unchecked).cast("string")))
+        .when(kind == "ipv6", F.concat_ws(":", F.left(value, F.lit(4)), *groups))
+        .when(kind == "iban", with_iban_check(between(F.left(value, F.lit(4)), nothing)))
+        .when(kind == "card", F.concat(unchecked, luhn_digit(unchecked).cast("string")))
         .otherwise(between(first, nothing))
     )
 
 
-def _luhn_digit(digits: Column) -> Column:
-    def worth(digit: Column, at: Column) -> Column:
-        doubled = digit.cast("int") * (2 - at % 2)
-        return F.when(doubled > 9, doubled - 9).otherwise(doubled)
-
-    worths = F.transform(F.split(F.reverse(digits), ""), worth)
-    return F.pmod(-F.aggregate(worths, F.lit(0), lambda total, each: total + each), F.lit(10))
-
-
 def _written_like(mention: Column, surrogate: Column) -> Column:
     """A surrogate in a mention's case, or with its country code and separators."""
-    kind, country = F.col("kind"), F.regexp_extract(mention, _COUNTRY_CODE, 0)
-    separators = F.split(F.substr(mention, F.length(country) + 1), r"\d")
-    digits = F.zip_with(separators, F.split(surrogate, ""), _adjoined)
+    kind, country = F.col("kind"), F.regexp_extract(mention, COUNTRY_CODE, 0)
+    separators = F.split(F.substr(mention, F.length(country) + 1), r"[\dA-Z]")
+    symbols = F.zip_with(separators, F.split(F.upper(surrogate), ""), _adjoined)
+    parts = F.transform(F.split(surrogate, "-"), lambda part: F.initcap(part))
+    in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
-        F.when(kind == "name", F.initcap(surrogate))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
-        .when(kind.isin("email", "ip"), surrogate)
-        .otherwise(F.concat(country, F.array_join(digits, "")))
+        F.when(kind.isin("name", "email", "ipv6") & in_capitals, F.upper(surrogate))
+        .when(kind == "name", F.array_join(parts, "-"))
+        .when(kind.isin("email", "ip", "ipv6"), surrogate)
+        .otherwise(F.concat(country, F.array_join(symbols, "")))
     )
