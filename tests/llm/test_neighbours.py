@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import with_clashing_columns
-from windlass.llm import plans
+from windlass.llm import neighbours, plans
 from windlass.llm.neighbours import CollisionCounting, ShardIndex, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -44,11 +44,49 @@ def test_windows_count_what_lies_near_the_query_and_few_vectors_pass():
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     index = ShardIndex(np.arange(4000), vectors, method)
     projected = vectors @ index._directions.T
-    counts = index._collisions(projected[0] + index._lifts, 1.0)
-    assert (counts == (np.abs(projected - projected[0]) < method.half_width).sum(axis=1)).all()
+    counts, cursors = np.zeros(4000, np.uint16), None
+    for radius in (0.01, 0.02, 0.03, 0.99, 1.0):
+        cursors = index._widen(counts, projected[0] + index._lifts, radius, cursors)
+        inside = np.abs(projected - projected[0]) < radius * method.half_width
+        assert (counts == inside.sum(axis=1)).all()
     assert 0 < (counts >= method.threshold).mean() < 0.05
 
 
+def on_a_surface(count: int) -> np.ndarray:
+    """Vectors of 32 components that vary in only three directions, as real embeddings do in few."""
+    chance = np.random.default_rng(2)
+    return chance.normal(size=(count, 3)) @ chance.normal(size=(3, 32))
+
+
+def test_a_query_reads_a_small_and_falling_share_of_a_growing_index(spark, monkeypatch):
+    search, visited, shares = neighbours._search, [], []
+
+    def spying(indexed, visits, *settings):
+        visited.append(indexed.groupBy("cell", "shard").count().join(visits, ["cell", "shard"]))
+        return search(indexed, visits, *settings)
+
+    monkeypatch.setattr(neighbours, "_search", spying)
+    for count in (1000, 8000):
+        vectors, queries = dict(enumerate(on_a_surface(count).tolist())), range(0, count, 50)
+        rows = frame(spark, VECTORS, vectors.items())
+        found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), shard_rows=400)
+        assert recall(rows_of(found), vectors, list(queries)) >= 0.97
+        met = sum(size for each in visited[-2:] for (size,) in rows_of(each, "count"))
+        shares.append(met / len(queries) / count)
+    assert shares[1] < min(shares[0] / 3, 0.1)
+
+
+def test_windows_pass_fewer_of_the_entries_as_a_shard_gets_denser():
+    def share_read(count: int) -> float:
+        vectors, method = on_a_surface(count), CollisionCounting()
+        index = ShardIndex(np.arange(count), vectors, method)
+        for n in range(50):
+            index.search(n, vectors[n], 1)
+        return index.entries_read / (50 * count * method.projections)
+
+    assert share_read(30_000) < min(share_read(300) / 10, 0.1)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [
         (0, [1.0, 0.0]),

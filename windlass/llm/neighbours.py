@@ -5,8 +5,9 @@ vector collides with a query in a projection when it lies in a window centred on
 value, and is verified once it has collided in enough of them. Virtual rehashing widens the windows
 over the same arrays until they are sure to hold the nearest that have been found.
 
-Every vector is indexed, in shards of bounded size. Each block of queries meets each shard in one
-task, which returns only the best few per query.
+Every vector is indexed, in shards of bounded size within the cell of its nearest centre. A query
+first searches one shard of its own cell. The radius found there rules out every cell that lies
+farther away, and bounds the windows in all the shards that remain.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windlass.llm.arrays import lists_as_rows
-from windlass.llm.frames import ship_library
+from windlass.llm.arrays import bounds_of, lists_as_rows
+from windlass.llm.cells import DIAMETER, Cells, scaled
+from windlass.llm.frames import look_up, ship_library
 from windlass.storage import materialize
 
-# Radii are distances between unit vectors, so nothing lies beyond 2.
-_FIRST_RADIUS, _DIAMETER = 0.25, 2.0
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FIRST_RADIUS = 2**-6
+# Stepping over an entry takes as long as comparing this many ranks at once.
+_RANKS_PER_STEP = 32
+_MATCHES = pa.schema({"asker": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_SHARD = ["cell", "shard"]
 
 
 @dataclass(frozen=True)
@@ -55,48 +59,73 @@ class CollisionCounting:
 
 
 class ShardIndex:
-    """The sorted projections of up to 65,535 vectors, and the search over them."""
+    """The sorted projections of up to 65,535 vectors, and the search over them.
+
+    Attributes:
+        entries_read: How many entries of the arrays all searches together have looked at.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, method: CollisionCounting) -> None:
+        self.entries_read = 0
         self._ids, self._method, self._threshold = ids, method, method.threshold
-        self._vectors, self._norms = _scaled(vectors)
+        self._vectors, self._norms = scaled(vectors)
         shape = (method.projections, vectors.shape[1])
         self._directions = np.random.default_rng(method.seed).standard_normal(shape)
         projected = self._directions @ (self._vectors / self._norms[:, None]).T
         order = np.argsort(projected, axis=1)
+        self._owners = order.astype(np.uint16).ravel()
         self._ranks = np.empty(order.shape, np.uint16)
         np.put_along_axis(self._ranks, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
         # The arrays lie end to end, each lifted above the last, so one search bounds all windows.
-        reach = np.linalg.norm(self._directions, axis=1).max() + _DIAMETER * method.half_width
+        reach = np.linalg.norm(self._directions, axis=1).max() + DIAMETER * method.half_width
         self._lifts = 2 * reach * np.arange(method.projections)
         self._sorted = (np.take_along_axis(projected, order, axis=1) + self._lifts[:, None]).ravel()
         self._firsts = len(ids) * np.arange(method.projections)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` nearest vectors that have another id."""
-        (vector,), (norm,) = _scaled(query[None])
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, within: float = DIAMETER
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the ``k`` nearest vectors that have another id.
+
+        If as many are known elsewhere ``within`` some radius, that is the only one tried.
+        """
+        (vector,), (norm,) = scaled(query[None])
         centres = self._directions @ (vector / norm) + self._lifts
-        unseen = self._ids != query_id
-        ids, scores, radius = np.zeros(0, np.int64), np.zeros(0), _FIRST_RADIUS
+        cursors, collisions = None, np.zeros(len(self._ids), np.uint16)
+        ids, scores, unseen = np.zeros(0, np.int64), np.zeros(0), self._ids != query_id
+        radius = within if within < DIAMETER else _FIRST_RADIUS
         while True:
-            frequent = radius >= _DIAMETER or self._collisions(centres, radius) >= self._threshold
-            new = np.flatnonzero(unseen & frequent)
-            unseen[new] = False
-            cosines = (self._vectors[new] * vector).sum(axis=1) / (self._norms[new] * norm)
-            ids, scores = _best(np.append(ids, self._ids[new]), np.append(scores, cosines), k)
-            needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else _DIAMETER
-            if radius >= min(needed, _DIAMETER):
+            if radius < DIAMETER:
+                cursors = self._widen(collisions, centres, radius, cursors)
+            new = np.flatnonzero(unseen & (radius >= DIAMETER or collisions >= self._threshold))
+            if len(new):
+                unseen[new] = False
+                cosines = (self._vectors[new] * vector).sum(axis=1) / (self._norms[new] * norm)
+                ids, scores = _best(np.append(ids, self._ids[new]), np.append(scores, cosines), k)
+            needed = min(_distance(scores[-1]) if len(ids) == k else DIAMETER, within)
+            if radius >= needed:
                 return ids, scores
             radius = min(radius * self._method.growth, needed)
 
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Per vector, the windows that hold it. A window is a range of ranks in its array."""
+    def _widen(
+        self, collisions: np.ndarray, centres: np.ndarray, radius: float, old: np.ndarray | None
+    ) -> np.ndarray:
+        """Move each window's two cursors out to a radius, and count the entries that they pass."""
         half = radius * self._method.half_width
-        low, high = np.searchsorted(self._sorted, [centres - half, centres + half]) - self._firsts
-        # A rank below the window wraps around, so one comparison tests both ends.
-        low, width = low.astype(np.uint16)[:, None], (high - low).astype(np.uint16)[:, None]
-        inside = self._ranks - low < width
-        return inside.view(np.uint8).sum(axis=0, dtype=np.uint16)
+        low, high = cursors = np.searchsorted(self._sorted, [centres - half, centres + half])
+        old_low, old_high = (low, low) if old is None else old
+        starts, lengths = np.append(low, old_high), np.append(old_low - low, high - old_high)
+        bounds = bounds_of(lengths)
+        if bounds[-1] * _RANKS_PER_STEP < len(self._sorted):
+            passed = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+            np.add.at(collisions, self._owners[passed], np.uint16(1))
+            self.entries_read += len(passed)
+        else:
+            # A rank below the window wraps around, so one comparison tests both ends.
+            first, width = np.array([low - self._firsts, high - low], np.uint16)[:, :, None]
+            (self._ranks - first < width).view(np.uint8).sum(axis=0, out=collisions)
+            self.entries_read += len(self._sorted)
+        return cursors
 
 
 def nearest_neighbours(
@@ -105,8 +134,9 @@ def nearest_neighbours(
     k: int = 5,
     method: CollisionCounting = CollisionCounting(),
     *,
-    shard_rows: int = 8192,
+    shard_rows: int = 4096,
     block_rows: int = 4096,
+    most_cells: int = 2048,
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` of all ``queries``; both have ``vec_id`` and ``embedding``.
 
@@ -115,31 +145,67 @@ def nearest_neighbours(
 
     Rows take no part if their id is null or their vector null, zero, or partly null or infinite. A
     query meets only vectors of its own length that have another id. An id that comes more than once
-    counts once, with its best score. Other columns are ignored.
+    counts once, with its best score. Other columns are ignored, and an empty table finds nothing.
+
+    Args:
+        most_cells: The most vectors that are sampled as centres. Cells are ruled out by an exact
+            bound, so the sample decides how much is searched, but hides no neighbour.
     """
-    if k < 1 or not 0 < shard_rows <= 2**15:
-        raise ValueError("k must be positive, and shard_rows between 1 and 32,768")
+    if min(k, most_cells) < 1 or not 0 < shard_rows <= 2**15:
+        raise ValueError("k and most_cells must be positive, and shard_rows between 1 and 32,768")
     ship_library(vectors.sparkSession)
-    indexed, asked = (materialize(_usable(frame), "vectors") for frame in (vectors, queries))
-    shards = max(math.ceil(indexed.count() / shard_rows), 1)
-    blocks = max(math.ceil(asked.count() / block_rows), 1)
+    usable = materialize(_usable(vectors), "vectors")
+    cells = Cells.sampled(usable, min(math.ceil(usable.count() / shard_rows), most_cells))
+    indexed = usable.withColumn("cell", cells.nearest())
+    sizes = dict(indexed.groupBy("cell").count().collect())
+    by_cell = [math.ceil(sizes.get(cell, 0) / shard_rows) for cell in range(cells.count)]
+    shards = F.greatest(F.lit(np.array(by_cell, np.int32))[F.col("cell")], F.lit(1))
+    indexed = indexed.withColumn("shard", _share_of(shards))
+
+    asked = _usable(queries).withColumn("cell", cells.nearest())
+    own = {"shard": _share_of(shards), "asker": F.monotonically_increasing_id()}
+    asked = materialize(asked.withColumns({**own, "within": F.lit(DIAMETER)}), "queries")
+    matches = _search(indexed, asked, k, method, block_rows)
+    if sum(by_cell) > 1:
+        matches = materialize(matches, "first-matches")
+        reach = F.when(F.count("*") == k, F.sqrt(F.greatest(2 - 2 * F.min("score"), F.lit(1e-12))))
+        radii = matches.groupBy("asker").agg(reach.alias("reach"))
+        visits = (
+            asked.join(radii, "asker", "left")
+            .withColumns({"within": F.least("reach", "within"), "home": F.struct(*_SHARD)})
+            .withColumn("cell", F.explode(cells.within("within")))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+            .where(F.struct(*_SHARD) != F.col("home"))
+        )
+        visits = materialize(visits.select(asked.columns), "visits")
+        matches = matches.union(_search(indexed, visits, k, method, block_rows))
+    named = matches.join(asked.select("asker", F.col("vec_id").alias("query_id")), "asker")
+    best = named.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def dealt(frame: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
-        placed = frame.withColumns({own: part, "dimensions": F.size("embedding")})
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
-    rows = dealt(indexed, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    asks = dealt(asked, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
+def _search(
+    indexed: DataFrame, visits: DataFrame, k: int, method: CollisionCounting, block_rows: int
+) -> DataFrame:
+    """Bring each visited shard together with its queries, a busy one in several blocks."""
+    blocks = visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n"))
+    blocks, tile = materialize(blocks, "query-blocks"), [*_SHARD, "block", "dimensions"]
+    every, own = F.sequence(F.lit(0), F.col("n") - 1), F.array(F.pmod(F.hash("asker"), F.col("n")))
+    both = (
+        look_up(indexed.unionByName(visits, allowMissingColumns=True), blocks, *_SHARD)
+        .withColumn("block", F.explode(F.when(F.col("asker").isNull(), every).otherwise(own)))
+        .withColumn("dimensions", F.size("embedding"))
+    )
     # Tiles are small in bytes and large in work, so Spark must not merge them by size.
-    tile = ["shard", "block", "dimensions"]
-    tiles = rows.unionByName(asks).repartition(min(4 * shards * blocks, 100_000), *tile)
-    matches = tiles.groupBy(*tile).applyInArrow(
-        lambda table: _search_tile(table, k, method), "query_id long, vec_id long, score double"
+    tasks = min(2 * (blocks.agg(F.sum("n")).first()[0] or 1), 100_000)
+    return both.repartition(tasks, *tile).groupBy(*tile).applyInArrow(
+        lambda table: _search_tile(table, k, method), "asker long, vec_id long, score double"
     )
-    best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _share_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("embedding", "vec_id"), parts).cast("int")
 
 
 def _usable(frame: DataFrame) -> DataFrame:
@@ -151,11 +217,8 @@ def _usable(frame: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & sound).distinct()
 
 
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their norms, scaled by powers of two: that is exact and keeps squares finite."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1))
-    scaled = np.ldexp(vectors.astype(np.float64), -exponents[:, None])
-    return scaled, np.sqrt((scaled * scaled).sum(axis=1))
+def _distance(cosine: float) -> float:
+    return math.sqrt(max(2 - 2 * cosine, 0))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +228,12 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _search_tile(tile: pa.Table, k: int, method: CollisionCounting) -> pa.Table:
-    asks, ids = tile["asks"].to_numpy(), tile["vec_id"].to_numpy()
+    asks = tile["asker"].is_valid().to_numpy()
     if asks.all() or not asks.any():
         return _MATCHES.empty_table()
-    vectors = lists_as_rows(tile["embedding"])
-    index = ShardIndex(ids[~asks], vectors[~asks], method)
-    found, scores = zip(*[index.search(*query, k) for query in zip(ids[asks], vectors[asks])])
-    askers = np.repeat(ids[asks], [len(each) for each in found])
+    ids, vectors = tile["vec_id"].to_numpy(), lists_as_rows(tile["embedding"])
+    askers, radii = (tile[name].filter(asks).to_numpy() for name in ("asker", "within"))
+    index, queries = ShardIndex(ids[~asks], vectors[~asks], method), zip(ids[asks], vectors[asks])
+    found, scores = zip(*[index.search(*query, k, radius) for query, radius in zip(queries, radii)])
+    askers = np.repeat(askers, [len(each) for each in found])
     return pa.table([askers, np.concatenate(found), np.concatenate(scores)], _MATCHES)
