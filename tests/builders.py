@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from windlass.frames import local_frame
 from windlass.schemas import LEDGER, LEDGER_CALLS, SOURCE_TRADES
+from windlass.sinks.swaps import REPLACED
 from windlass.timerange import TimeRange
 
 
@@ -79,7 +80,8 @@ def bag_of(result: DataFrame) -> Counter:
 
 
 def data_files(path: str) -> set[Path]:
-    return set(Path(path).rglob("*.parquet"))
+    """The Parquet files under a path, without those that writes have taken out of a table."""
+    return {file for file in Path(path).rglob("*.parquet") if REPLACED not in file.parts}
 
 
 def plan_of(result: DataFrame) -> str:

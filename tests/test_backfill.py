@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from pathlib import Path
 
@@ -24,10 +25,13 @@ from tests.builders import (
     trades,
     window,
 )
+from tests.event_log import recording
 from windlass import (
     Backfill,
     BackfillError,
     BulkLoad,
+    CatalogTable,
+    ColumnFill,
     FileSource,
     FrameSource,
     Ledger,
@@ -37,8 +41,10 @@ from windlass import (
 from windlass.jobs.catch_up import arrived_before, catch_up
 from windlass.jobs.workers import run_worker, run_workers
 from windlass.operators import ledger_audits
+from windlass.operators.ledger_reports import with_compared_counts
 from windlass.operators.normalize import TradeColumns, normalize_schema
 from windlass.operators.scope import DatasetIsLabel
+from windlass.operators.tally import WindowTally
 from windlass.schemas import LAKE_TRADES, SOURCE_TRADES
 from windlass.sinks.journal import Journal
 from windlass.sources.base import WINDOW, Batch
@@ -126,17 +132,96 @@ def test_batching_does_not_change_the_result(spark, job, windows_per_batch):
     assert job.entries().where("finished_at > started_at").count() == 4
 
 
-def test_spark_jobs_grow_with_batches_and_not_with_windows(spark, job, tmp_path):
+@pytest.mark.parametrize("kind", ["empty", "filled", "months", "catalog", "added column"])
+def test_spark_jobs_grow_with_batches_and_not_with_windows(spark, job, tmp_path, kind):
     def spark_jobs(chunk_days: int) -> int:
-        group = f"{tmp_path}/{chunk_days}"
+        group, source = f"{tmp_path}/{chunk_days}", trades(spark, *ROWS)
+        target = ParquetTable(spark, f"{group}/table", grain="month" if kind == "months" else "day")
+        if kind == "catalog":
+            name = f"spark_catalog.default.t{uuid.uuid4().hex}"
+            target = CatalogTable.create(spark, name, LAKE_TRADES)
+        own = {"chunk_days": chunk_days, "target": target, "ledger": Ledger(spark, f"{group}/log")}
+        run = replace(job, **own)
+        if kind != "empty":
+            fill(run, *ROWS)
+        if kind == "added column":
+            own |= {"source": source.withColumn("fee", F.lit(1)), "columns": ["fee"]}
+            run = ColumnFill(job_id="widen", dataset="all", span=job.span, **own)
         spark.sparkContext.setJobGroup(group, "")
-        target, ledger = ParquetTable(spark, f"{group}/table"), Ledger(spark, f"{group}/ledger")
-        replace(job, chunk_days=chunk_days, target=target, ledger=ledger).run()
+        run.run()
+        spark.sparkContext.setJobGroup("", "")
+        assert loaded(run) == [1, 2, 3, 3, 4]
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < spark_jobs(1) == spark_jobs(16)
 
 
+def test_a_strict_batch_reads_its_source_once_and_no_row_of_the_table(spark, job, tmp_path):
+    trades(spark, *ROWS).write.parquet(str(tmp_path / "files"))
+    job = replace(job, source=FileSource(spark, str(tmp_path / "files")))
+    fill(job, trade(70, "01-11"))
+    with recording(spark, tmp_path) as log:
+        job.run()
+    assert log.rows_scanned() == len(ROWS) + 1  # The one row from which the windows are made.
+    assert outcomes(job) == ALL_DONE
+
+
+def test_counts_that_were_reported_twice_are_taken_again(spark):
+    day = at("01-01").date()
+    marked = frame(spark, "day date, odd boolean", [(day, True), (day, None), (day, False)])
+    tally = WindowTally(marked, "day", ["odd"], windows=1)
+    assert len(tally.observing().collect()) == 3
+    tally.counted = lambda: "counted again"
+    assert tally.observed({day: 3}) == {day: {"rows": 3, "odd": 1}}
+    assert tally.observed({day: 2}) == "counted again"
+
+
+def test_batches_of_a_large_source_follow_the_rows_loaded_so_far(spark, job, monkeypatch):
+    source = FrameSource(trades(spark, *[trade(day, f"01-{day:02}") for day in range(1, 32)]))
+    extract, sizes = source.extract, []
+    monkeypatch.setattr(source, "extract", lambda b: sizes.append(len(b.windows)) or extract(b))
+    replace(job, source=source, chunk_days=1, rows_per_write=13).run()
+    assert sizes == [1, 4, 13, 13] and loaded(job) == list(range(1, 32))
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+@pytest.mark.parametrize("windows_per_batch", [1, 32])
+def test_rows_added_and_files_lost_during_a_run_are_seen(spark, job, windows_per_batch, grain):
+    table = ParquetTable(spark, job.target.path, grain=grain)
+    job, publish = replace(job, target=table, windows_per_batch=windows_per_batch), table.publish
+
+    def disturbed(staged, window, *how):
+        before = data_files(table.path)
+        publish(staged, window, *how)
+        if window.start == at("01-01"):
+            fill(job, trade(70, "01-11"), trade(71, "01-11"), trade(72, "01-31"))
+        if window.start == at("01-31"):
+            (data_files(table.path) - before).pop().unlink()
+
+    table.publish = disturbed
+    with pytest.raises(BackfillError, match="src 1 dst 0"):
+        job.run()
+    assert outcomes(job) == [*ALL_DONE[:3], ("FAILED", None, None)] and loaded(job) == [1, 2, 3, 3]
+    compared = with_compared_counts(job.entries())
+    assert rows_of(compared, "src_rows", "dst_rows") == [(0, 0), (1, 0), (2, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("windows_per_batch", [1, 32])
+def test_a_row_that_plain_spark_adds_to_an_empty_window_fails_it(spark, job, windows_per_batch):
+    publish = job.target.publish
+
+    def disturbed(staged, window, *how):
+        publish(staged, window, *how)
+        if window.start == at("01-01"):
+            stranger = trades(spark, trade(70, "01-25"), schema=LAKE_TRADES)
+            stranger.write.parquet(f"{job.target.path}/utc_day=2025-01-25")
+
+    job.target.publish = disturbed
+    with pytest.raises(BackfillError, match="src 0 dst 1"):
+        replace(job, windows_per_batch=windows_per_batch).run()
+    assert loaded(job) == [1, 2, 3, 3, 70]
+
+
 def test_a_second_run_reads_and_writes_nothing(job, tmp_path, monkeypatch):
     job.run()
     files = set(tmp_path.rglob("*"))

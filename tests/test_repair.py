@@ -23,6 +23,8 @@ from windlass.jobs.errors import RowsLost
 from windlass.jobs.ledger_upkeep import adopt_loaded_windows, reopen_changed_windows
 from windlass.operators.reconcile import altered_columns, reconcile_values
 from windlass.schemas import LAKE_TRADES
+from windlass.sinks.moves import move_on_driver
+from windlass.sinks.swaps import REPLACED
 
 
 def lake(spark, *rows):
@@ -166,12 +168,11 @@ def test_a_rollback_spares_refused_windows_and_rows_that_the_source_lacks(
 def break_overwrites(monkeypatch, table: ParquetTable) -> None:
     """Let an overwrite die when the old files have gone and the new ones are not yet there."""
 
-    def dying(rows, overwrite):
-        for partition in table.partitions_of(rows):
-            table._clear(partition)
+    def dying(folder, moves):
+        move_on_driver(folder, {old: new for old, new in moves.items() if REPLACED in new})
         raise OSError("power cut")
 
-    monkeypatch.setattr(table, "_save", dying)
+    monkeypatch.setattr(table.swaps, "move", dying)
 
 
 def test_an_interrupted_rewrite_is_finished_with_every_carried_row(spark, table, monkeypatch):
@@ -214,6 +215,8 @@ def test_added_columns_are_filled_where_the_source_agrees(spark, table, ledger,
 
     with pytest.raises(ValueError, match="venue"):
         fill(table, "side", "venue")
+    with pytest.raises(ValueError, match="already has .'price'."):
+        fill(table, "side", "price")
     break_overwrites(monkeypatch, table)
     with pytest.raises(OSError, match="power cut"):
         fill(table, "side", "note").run()
@@ -283,7 +286,7 @@ def test_compaction_keeps_every_row_and_rewrites_only_scattered_partitions(scatt
 
 
 def test_a_compaction_that_loses_rows_is_noticed(scattered, monkeypatch):
-    save = scattered._save
-    monkeypatch.setattr(scattered, "_save", lambda rows, overwrite: save(rows.distinct(), overwrite))
+    rewrite = scattered.rewrite
+    monkeypatch.setattr(scattered, "rewrite", lambda rows, expected: rewrite(rows.distinct()))
     with pytest.raises(RowsLost, match="no longer has its 3 rows"):
         layout.compact_small_files(scattered)

@@ -2,7 +2,7 @@
 
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.bulk import BulkLoad
-from windlass.jobs.errors import BackfillError, WindowsStillRunning
+from windlass.jobs.errors import BackfillError, ClaimLost, PartitionChanged, WindowsStillRunning
 from windlass.jobs.widening import ColumnFill
 from windlass.operators.normalize import TradeColumns
 from windlass.sinks.catalog import CatalogTable
@@ -21,6 +21,7 @@ __all__ = [
     "BackfillError",
     "BulkLoad",
     "CatalogTable",
+    "ClaimLost",
     "ColumnFill",
     "CsvExport",
     "Destination",
@@ -29,6 +30,7 @@ __all__ = [
     "JdbcSource",
     "Ledger",
     "ParquetTable",
+    "PartitionChanged",
     "PointExport",
     "Quarantine",
     "Source",

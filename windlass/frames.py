@@ -52,3 +52,8 @@ def zero_if_null(frame: DataFrame, *names: str) -> DataFrame:
 def snapshot(frame: DataFrame) -> DataFrame:
     """A frame of few rows, computed now and held as a local relation."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
+def planned_bytes(frame: DataFrame) -> int:
+    """The size that Spark expects a frame to have, such as that of its files. Nothing is read."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

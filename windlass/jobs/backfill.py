@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +20,23 @@ from windlass.jobs.errors import BackfillError, WindowsStillRunning
 from windlass.jobs.extraction import Extraction, Transform
 from windlass.operators.normalize import STANDARD_COLUMNS, TradeColumns, require_columns
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
-from windlass.operators.transitions import RUNNING, WAITING
+from windlass.operators.transitions import RUNNING
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, require_chunk_days
 from windlass.schemas import WINDOW_KEY
 from windlass.sinks.destination import Destination
-from windlass.sinks.journal import Journal
+from windlass.sinks.journal import Clock, Journal
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import Batch, Source
 from windlass.storage import scratch_scope
-from windlass.timerange import TimeRange
+from windlass.timerange import TimeRange, utc_now
 
 logger = logging.getLogger(__name__)
 
 # Two workers that both gave way on a window wait up to this long before they look again.
 _PAUSE_SECONDS = 0.5
+# A batch of a large source has at most this many times the windows of the one before.
+_BATCH_GROWTH = 4
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,8 +60,13 @@ class Backfill:
         validate_counts: Fail a window whose destination count differs from its source count, and
             refuse to append to a window that already holds rows.
         reclaim_running: Also take over RUNNING windows, after the run that held them was killed.
-        windows_per_batch: How many windows are read together. It affects only the speed.
-        rows_per_write: A batch with more rows is staged in several steps, which bounds the shuffle.
+        lease: Take over a RUNNING window once its claim is this old. Should the earlier owner still
+            be alive, its write and its outcome are refused, and it ends with ``ClaimLost``.
+        clock: Tells the time of claims and outcomes, and so the age of a claim.
+        windows_per_batch: How many windows are read together. It affects only the speed. With 1,
+            no window is read before it is claimed.
+        rows_per_write: Batches of a larger source start with one window, and grow only as far as
+            the fullest window so far would keep them within this many rows.
         worker: A name for this run, kept with the entries that it changes.
     """
 
@@ -77,6 +84,8 @@ class Backfill:
     transform_whole_batch: bool = False
     validate_counts: bool = True
     reclaim_running: bool = False
+    lease: timedelta | None = None
+    clock: Clock = utc_now
     windows_per_batch: int = 32
     rows_per_write: int = 5_000_000_000
     worker: str | None = None
@@ -86,6 +95,8 @@ class Backfill:
             raise ValueError("A backfill needs a job_id and a dataset")
         if self.windows_per_batch < 1 or self.rows_per_write < 1:
             raise ValueError("windows_per_batch and rows_per_write must be positive")
+        if self.lease is not None and self.lease <= timedelta(0):
+            raise ValueError("A lease must be positive")
         require_chunk_days(self.chunk_days)
         require_write_mode(self.write_mode)
         if self.transform is None and self.columns.time != self._written_time:
@@ -161,40 +172,51 @@ class Backfill:
 
     def _load_all(self, claims: DataFrame, begin_at: datetime | None) -> list[TimeRange]:
         """Load batch after batch, and return the windows that were left to other runs."""
-        claimable = {None, *WAITING, *([RUNNING] if self.reclaim_running else [])}
         begun = False
         while True:
-            with self.ledger.journal(claims, self.own_entries()) as journal:
-                statuses = {window: entry["status"] for window, entry in journal.entries.items()}
-                waiting = [window for window, status in statuses.items() if status in claimable]
-                waiting.sort(key=lambda window: (window.start < (begin_at or datetime.min), window))
+            with self.ledger.journal(claims, self.own_entries(), self.clock) as journal:
+                waiting = journal.claimable(self.reclaim_running, self.lease)
+                waiting.sort(key=lambda window: window.start < (begin_at or datetime.min))
                 if waiting and not begun:
-                    self._begin(alone=begin_at is None)
+                    self._begin()
                     begun = True
-                if waiting:
-                    self._load(sorted(waiting[: self.windows_per_batch]), journal)
-            if journal.contested:
-                time.sleep(random.uniform(0, _PAUSE_SECONDS))
-            elif len(waiting) <= self.windows_per_batch:
+                for batch in self._batches(waiting, journal):
+                    self._load(batch, journal)
+            if not journal.contested:
                 return [key for key, entry in journal.entries.items() if entry["status"] == RUNNING]
+            time.sleep(random.uniform(0, _PAUSE_SECONDS))
 
-    def _begin(self, alone: bool) -> None:
+    def _begin(self) -> None:
         if not self.lenient and (unreadable := self.source.unreadable_times()):
             raise BackfillError(UNREADABLE_TIMES % (self.columns.time, unreadable))
         self.ledger.declare_label(self.job_id, self.dataset)
-        if alone and isinstance(self.target, PartitionedTable):
+        if isinstance(self.target, PartitionedTable):
             self.target.recover()
 
-    def _load(self, windows: Sequence[TimeRange], journal: Journal) -> None:
+    def _batches(self, waiting: list[TimeRange], journal: Journal) -> Iterator[Batch]:
+        """Batches until a claim is contested, each sized by what those before it have loaded."""
+        # A row takes a byte or more, so a source of few bytes cannot have too many.
+        size = self.source.size_bytes() if waiting else None
+        count = self.windows_per_batch if size is not None and size <= self.rows_per_write else 1
+        fullest = 1
+        while waiting and not journal.contested:
+            windows, waiting = waiting[:count], waiting[count:]
+            yield Batch(tuple(sorted(windows)), self.chunk_days)
+            loaded = [journal.entries[window]["src_row_count"] or 0 for window in windows]
+            fullest = max(fullest, *loaded)
+            fitting = max(self.rows_per_write // fullest, 1)
+            count = min(fitting, count * _BATCH_GROWTH, self.windows_per_batch)
+
+    def _load(self, batch: Batch, journal: Journal) -> None:
+        folder = self.target.as_folder() if isinstance(self.target, PartitionedTable) else None
         BatchLoad(
             job_id=self.job_id,
             extraction=self._extraction(),
-            target=self.target,
+            target=folder or self.target,
             journal=journal,
             write_mode=self.write_mode,
             validate_counts=self.validate_counts,
-            rows_per_write=self.rows_per_write,
-        ).run(Batch(tuple(windows), self.chunk_days))
+        ).run(batch)
 
     def _extraction(self) -> Extraction:
         return Extraction(

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlass.functions.window_text import ALREADY_FILLED, COUNT_MISMATCH
-from windlass.jobs.errors import BackfillError, error_text
-from windlass.jobs.extraction import Extracted, Extraction, WindowLoad
+from windlass.jobs.errors import BackfillError
+from windlass.jobs.extraction import Extraction, WindowLoad
 from windlass.operators.specs import APPEND
 from windlass.sinks.destination import Destination
 from windlass.sinks.journal import Journal
 from windlass.sinks.tables import ParquetTable, PartitionedTable
 from windlass.sources.base import WINDOW, Batch
-from windlass.timerange import TimeRange
+from windlass.timerange import midnight
 
 logger = logging.getLogger(__name__)
 
-# Writes a window, and returns how many rows the destination then holds in it.
-Write = Callable[[WindowLoad], int]
+Write = Callable[[WindowLoad], None]
+Prepared = tuple[list[WindowLoad], Write]
 
 
 @dataclass(frozen=True, kw_only=True)
 class BatchLoad:
     """Loads windows in order, and ends at the first that fails.
 
-    What is done for several windows at once (reading, checking, staging) changes neither ledger nor
-    destination. Each window is then claimed, made visible, validated and recorded before the next
-    is touched, so a mismatch, an error or a kill leaves the same state at any batch size.
+    What is done for several windows at once (reading, checking, staging) changes no row of ledger
+    or destination, and assumes nothing about them. Each window is then claimed, made visible,
+    counted in the destination and recorded before the next is touched. So a mismatch, an error, a
+    kill or another writer leaves the same state at any batch size.
     """
 
     job_id: str
@@ -42,32 +43,32 @@ class BatchLoad:
     journal: Journal
     write_mode: str
     validate_counts: bool
-    rows_per_write: int
 
     def run(self, batch: Batch) -> None:
-        """Trouble with work for several windows is narrowed down by halving, to fail just one."""
+        """Trouble with work for several windows is narrowed down by halving, to fail just one.
+
+        A single window is claimed before it is read.
+        """
         waiting = list(batch.windows)
+        if len(waiting) == 1 and not self.journal.claim(waiting[0]):
+            return
         try:
-            with self.extraction.read(batch) as extracted:
-                loads = self._until_first_refused(extracted)
-                for step in _steps(loads, self.rows_per_write):
-                    with self._writer(extracted, step) as write:
-                        for load in step:
-                            waiting.remove(load.window)
-                            self._load(load, write)
+            with self._prepared(batch) as (loads, write):
+                for load in loads:
+                    waiting.remove(load.window)
+                    self._load(load, write)
         except _Stopped as stop:
             raise stop.error from stop.error.__cause__
         except Exception as error:
             if not waiting:
                 raise
-            if len(batch.windows) > 1:
-                logger.warning("%s: a batch cannot be prepared, and is halved", self.job_id)
-                for half in batch.only(*waiting).halves():
-                    if half.windows:
-                        self.run(half)
-            elif self.journal.claim(waiting[0]):
-                self.journal.mark_failed(waiting[0], error_text(error))
+            if len(batch.windows) == 1:
+                self.journal.mark_failed(waiting[0], error)
                 raise
+            logger.warning("%s: a batch cannot be prepared, and is halved", self.job_id)
+            for half in batch.only(*waiting).halves():
+                if half.windows:
+                    self.run(half)
 
     def _load(self, load: WindowLoad, write: Write) -> None:
         try:
@@ -77,76 +78,64 @@ class BatchLoad:
             raise _Stopped(error) from None
 
     def _write_and_record(self, load: WindowLoad, write: Write) -> None:
-        window = load.window
+        window, must_be_empty = load.window, self.validate_counts and self.write_mode == APPEND
         try:
             if load.error is not None:
                 raise BackfillError(load.error)
-            found = write(load)
+            if must_be_empty and (old_rows := self.target.count_window(window)):
+                raise BackfillError(ALREADY_FILLED % (window.key, old_rows))
+            write(load)
+            found = self.target.count_window(window)
             if self.validate_counts and found != load.src_rows:
                 raise BackfillError(COUNT_MISMATCH % (window.key, load.src_rows, found))
         except Exception as error:
-            self.journal.mark_failed(window, error_text(error))
+            self.journal.mark_failed(window, error)
             raise
         self.journal.mark_done(window, load.src_rows, found)
         logger.info("%s %s: done, %s rows", self.job_id, window.key, found)
 
-    def _until_first_refused(self, extracted: Extracted) -> list[WindowLoad]:
-        loads, old_rows = self.extraction.inspect(extracted), {}
-        if isinstance(self.target, PartitionedTable):
-            self.target.prepare(extracted.rows.drop(WINDOW).schema)
-            old_rows = self._count_stored(extracted.batch)
-        for count, load in enumerate(loads, 1):
-            load.old_rows = old_rows.get(load.window.first_day, 0)
-            if load.old_rows and self.validate_counts and self.write_mode == APPEND:
-                load.error = load.error or ALREADY_FILLED % (load.window.key, load.old_rows)
-            if load.error:
-                return loads[:count]
-        return loads
-
-    def _count_stored(self, batch: Batch) -> dict[date, int]:
-        rows = self.target.scan(*batch.windows)
-        return dict(rows.groupBy(batch.window_of(self.target.instant(rows))).count().collect())
+    def _prepared(self, batch: Batch) -> AbstractContextManager[Prepared]:
+        return (self._staged if isinstance(self.target, ParquetTable) else self._inspected)(batch)
 
     @contextmanager
-    def _writer(self, extracted: Extracted, step: Sequence[WindowLoad]) -> Iterator[Write]:
-        """Windows that only add files to a Parquet table are staged by one Spark job for all.
-
-        Their count is that of the staged files, as read back. Any other window is written and
-        counted by jobs of its own.
-        """
-        accepted = [load for load in step if load.error is None]
-        additions = {load.window for load in accepted if self._only_adds_files(load)}
+    def _staged(self, batch: Batch) -> Iterator[Prepared]:
+        """One scan checks, counts and writes all windows. Each then only has its files moved in."""
         with ExitStack() as copies:
-            if additions:
-                rows = self._rows_of(extracted, sorted(additions))
-                files = copies.enter_context(self.target.staging(rows, WINDOW))
-            if len(accepted) - len(additions) > 1:
-                extracted = copies.enter_context(extracted.by_window())
-
-            def write(load: WindowLoad) -> int:
-                if load.window in additions:
-                    return load.old_rows + self.target.publish(files, load.window)
-                rows = self._rows_of(extracted, [load.window]).drop(WINDOW)
-                if isinstance(self.target, PartitionedTable):
-                    partitions = set(map(self.target.partition_name, load.days))
-                    self.target.write(rows, [load.window], self.write_mode, partitions)
-                else:
-                    self.target.write_window(rows, load.window)
-                return self.target.count_window(load.window)
-
-            yield write
-
-    def _only_adds_files(self, load: WindowLoad) -> bool:
-        replaces = self.write_mode != APPEND and load.old_rows and load.src_rows
-        return isinstance(self.target, ParquetTable) and not replaces
-
-    def _rows_of(self, extracted: Extracted, windows: Sequence[TimeRange]) -> DataFrame:
-        rows = extracted.rows
-        if len(windows) == len(extracted.batch.windows):
-            return rows
-        # The range says nothing new about these rows, but lets the scan skip other files.
-        in_range = TimeRange(windows[0].start, windows[-1].end).holds(self.extraction.instant(rows))
-        return rows.where(F.col(WINDOW).isin([window.first_day for window in windows]) & in_range)
+            extracted = copies.enter_context(self.extraction.read(batch))
+            tally = self.extraction.tally(extracted)
+            files = copies.enter_context(self.target.staging(tally.observing(), WINDOW))
+            loads = self.extraction.judge(extracted, tally.observed(files.window_rows()))
+            if self.write_mode != APPEND:
+                accepted = takewhile(lambda load: load.error is None, loads)
+                self.target.cut_files_at([load.window for load in accepted if load.src_rows])
+
+            def write(load: WindowLoad) -> None:
+                still_claimed = partial(self.journal.require_claim, load.window)
+                self.target.publish(files, load.window, self.write_mode, still_claimed)
+
+            yield loads, write
+
+    @contextmanager
+    def _inspected(self, batch: Batch) -> Iterator[Prepared]:
+        """Other targets commit by themselves, so each window is written by a job of its own."""
+        with self.extraction.read(batch) as read, read.rereadable() as extracted:
+            rows, is_table = extracted.rows, isinstance(self.target, PartitionedTable)
+
+            def write(load: WindowLoad) -> None:
+                window = load.window
+                # The range says nothing new about these rows, but lets the scan skip other files.
+                in_range = window.holds(self.extraction.instant(rows))
+                own = rows.where((F.col(WINDOW) == window.first_day) & in_range).drop(WINDOW)
+                self.journal.require_claim(window)
+                if not is_table:
+                    self.target.write_window(own, window)
+                elif load.src_rows:
+                    whole_days = window.end == midnight(window.end)
+                    partitions = self.target.partition_ranges(window) if whole_days else None
+                    self.target.write(own, [window], self.write_mode, partitions)
+
+            counts = self.extraction.tally(extracted).counted()
+            yield self.extraction.judge(extracted, counts), write
 
 
 class _Stopped(Exception):
@@ -155,14 +144,3 @@ class _Stopped(Exception):
     def __init__(self, error: Exception) -> None:
         super().__init__(error)
         self.error = error
-
-
-def _steps(loads: list[WindowLoad], budget: int) -> Iterator[list[WindowLoad]]:
-    """Runs of neighbouring windows with at most ``budget`` rows, or with a single larger window."""
-    step: list[WindowLoad] = []
-    for load in loads:
-        if step and load.src_rows + sum(earlier.src_rows for earlier in step) > budget:
-            yield step
-            step = []
-        step.append(load)
-    yield step

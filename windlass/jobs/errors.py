@@ -9,6 +9,14 @@ class WindowsStillRunning(BackfillError):
     """All else is loaded, but some windows are held by another run, or by one that was killed."""
 
 
+class ClaimLost(BackfillError):
+    """The window now belongs to another run, so this one may neither write nor record it."""
+
+
+class PartitionChanged(BackfillError):
+    """Another writer changed the files that were about to be replaced. Nothing was written."""
+
+
 class RowsLost(RuntimeError):
     """The rows that were written do not add up to the rows that were read."""
 

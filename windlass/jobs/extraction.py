@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from windlass.frames import named, union_all
 from windlass.functions.conversion import to_instant
-from windlass.functions.times import utc_day
 from windlass.functions.window_text import STRAY_ROWS, UNFIT_VALUES
 from windlass.operators.normalize import (
     TradeColumns,
@@ -20,6 +19,7 @@ from windlass.operators.normalize import (
     require_columns,
     unfit_flags,
 )
+from windlass.operators.tally import ROWS, Counts, WindowTally
 from windlass.session import session_settings
 from windlass.sources.base import WINDOW, Batch, Source
 from windlass.storage import staged
@@ -27,40 +27,48 @@ from windlass.timerange import TimeRange, any_of, in_ranges
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_UNFIT, _STRAY = "_unfit", "_stray"
+
 # Spark would otherwise put equally numbered partitions of all windows into the same task.
 _WINDOWS_SIDE_BY_SIDE = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 @dataclass(frozen=True)
 class Extracted:
-    """A batch as the source gave it and as it is to be written. Both carry their ``WINDOW``."""
+    """A batch as it is to be written.
+
+    Attributes:
+        marked: The rows with their ``WINDOW``, and whether a value of theirs did not fit.
+        unfit_sources: The ``WINDOW`` of each such row that went into a transform, if it matters.
+        stable: Whether a window can be read again, alone and with the same result.
+    """
 
     batch: Batch
-    raw: DataFrame
-    rows: DataFrame
-    partitioned: bool
+    marked: DataFrame
+    unfit_sources: DataFrame | None
+    stable: bool
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.marked.drop(_UNFIT)
 
     @contextmanager
-    def by_window(self) -> Iterator[Extracted]:
-        """The same, copied first if reading a window would otherwise pass over all the others."""
-        if self.partitioned:
+    def rereadable(self) -> Iterator[Extracted]:
+        """The same, copied first unless it is ``stable``."""
+        if self.stable:
             yield self
         else:
-            with staged(self.rows, "windows", [WINDOW]) as rows:
-                yield replace(self, rows=rows, partitioned=True)
+            with staged(self.marked, "extracted", [WINDOW]) as marked:
+                yield replace(self, marked=marked, stable=True)
 
 
-@dataclass
+@dataclass(frozen=True)
 class WindowLoad:
-    """What has been found out about one window of a batch."""
+    """How many rows were extracted for a window, and why it must not be written, if so."""
 
     window: TimeRange
-    src_rows: int = 0
-    stray_rows: int = 0
-    unfit_rows: int = 0
-    days: set[date] = field(default_factory=set)
-    old_rows: int = 0
-    error: str | None = None
+    src_rows: int
+    error: str | None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -76,21 +84,23 @@ class Extraction:
 
     @contextmanager
     def read(self, batch: Batch) -> Iterator[Extracted]:
-        """The batch, in frames that give the same rows however often the block reads them."""
-        with ExitStack() as copies:
-            raw = self.source.extract(batch)
-            require_columns(raw.drop(WINDOW).columns, [self.columns.time])
-            if self._needs_copy(batch):
-                raw = copies.enter_context(staged(raw, "extracted", [WINDOW]))
-            if self.transform is None:
-                rows = self._normalized(raw)
-            else:
-                copy = raw if self._needs_copy(batch) else None
-                with session_settings(raw.sparkSession, _WINDOWS_SIDE_BY_SIDE):
-                    transformed = self._transformed(copy, batch)
-                    rows = copies.enter_context(staged(transformed, "transformed", [WINDOW]))
-            copied = self._needs_copy(batch) or self.transform is not None
-            yield Extracted(batch, raw, rows, copied or self.source.partitioned)
+        """The batch, which only a transform that would read the source again has copied."""
+        raw, source = self.source.extract(batch), self.source
+        require_columns(raw.drop(WINDOW).columns, [self.columns.time])
+        alone = source.partitioned or len(batch.windows) == 1
+        if self.transform is None:
+            marked = self._normalized(raw.withColumn(_UNFIT, self._unfit(raw)))
+            yield Extracted(batch, marked, None, source.repeatable and alone)
+            return
+        with ExitStack() as block:
+            copy = None
+            if not source.repeatable or not (alone or self.transform_whole_batch):
+                raw = copy = block.enter_context(staged(raw, "extracted", [WINDOW]))
+            block.enter_context(session_settings(raw.sparkSession, _WINDOWS_SIDE_BY_SIDE))
+            # Values are judged as the source gave them, but rows as the transform left them.
+            unfit = None if self.lenient else raw.where(self._unfit(raw)).select(WINDOW)
+            marked = self._transformed(copy, batch).withColumn(_UNFIT, F.lit(False))
+            yield Extracted(batch, marked, unfit, stable=False)
 
     def count(self, batch: Batch) -> dict[date, int]:
         """The rows that each window would load, by its first day. Nothing is copied to count."""
@@ -102,51 +112,31 @@ class Extraction:
         """The time by which rows that are to be written belong to a window."""
         return to_instant(named(self.written_time), rows.schema[self.written_time].dataType)
 
-    def inspect(self, extracted: Extracted) -> list[WindowLoad]:
-        """Count each window's rows, and refuse windows with unfit values or stray rows.
-
-        This is one Spark action, which returns a few counts for each day of the batch.
-        """
-        loads = {window.first_day: WindowLoad(window) for window in extracted.batch.windows}
-        for window, day, rows, unfit_rows in self._tallies(extracted).collect():
-            load = loads[window]
-            load.src_rows += rows
-            load.unfit_rows += unfit_rows
-            if day is None:
-                load.stray_rows += rows
-            else:
-                load.days.add(day)
-        for load in loads.values():
-            if load.unfit_rows:
-                load.error = UNFIT_VALUES % (load.window.key, load.unfit_rows)
-            elif load.stray_rows:
-                load.error = STRAY_ROWS % (load.window.key, load.stray_rows)
-        return list(loads.values())
-
-    def _tallies(self, extracted: Extracted) -> DataFrame:
-        """Rows and unfit rows by window and day. Strays have no day."""
-        batch, raw, rows = extracted.batch, extracted.raw, extracted.rows
-        unfit = any_of(() if self.lenient else unfit_flags(raw, self.columns).values())
-        instant = self.instant(rows)
+    def tally(self, extracted: Extracted) -> WindowTally:
+        """Counts each window's rows, and the unfit and stray ones among them."""
+        batch, instant = extracted.batch, self.instant(extracted.marked)
         inside = in_ranges(instant, batch.windows) & (batch.window_of(instant) == F.col(WINDOW))
-        placed = {"_day": F.when(inside, utc_day(instant)), "_counts": F.lit(True)}
-        flagged = raw.withColumn("_unfit", unfit)
-        if self.transform is None:
-            marked = self._normalized(flagged).withColumns(placed)
-        else:
-            # Values are judged as the source gave them, but rows as the transform left them.
-            written = rows.withColumns(placed).select(WINDOW, *placed)
-            marked = union_all([written, flagged.where("_unfit").select(WINDOW, "_unfit")])
-        return marked.groupBy(WINDOW, "_day").agg(F.count("_counts"), F.count_if("_unfit"))
-
-    def _needs_copy(self, batch: Batch) -> bool:
-        """Whether the source may change, or would be scanned once for each window."""
-        by_window = self.transform is not None and not self.transform_whole_batch
-        rescanned = by_window and len(batch.windows) > 1 and not self.source.partitioned
-        return rescanned or not self.source.repeatable
+        marked = extracted.marked.withColumn(_STRAY, ~inside.eqNullSafe(True))
+        return WindowTally(marked, WINDOW, [_UNFIT, _STRAY], len(batch.windows))
+
+    def judge(self, extracted: Extracted, counts: Counts) -> list[WindowLoad]:
+        """Refuse the windows with unfit values or stray rows."""
+        sources, loads = extracted.unfit_sources, []
+        unfit_sources = {} if sources is None else dict(sources.groupBy(WINDOW).count().collect())
+        for window in extracted.batch.windows:
+            own, error = counts[window.first_day], None
+            if unfit := own[_UNFIT] + unfit_sources.get(window.first_day, 0):
+                error = UNFIT_VALUES % (window.key, unfit)
+            elif own[_STRAY]:
+                error = STRAY_ROWS % (window.key, own[_STRAY])
+            loads.append(WindowLoad(window, own[ROWS], error))
+        return loads
+
+    def _unfit(self, raw: DataFrame) -> Column:
+        return any_of(() if self.lenient else unfit_flags(raw, self.columns).values())
 
     def _normalized(self, rows: DataFrame) -> DataFrame:
-        """Unfit values become null here; :meth:`inspect` is what refuses them."""
+        """Unfit values become null here; :meth:`judge` is what refuses them."""
         return normalize_schema(rows, self.columns, lenient=True)
 
     def _transformed(self, copy: DataFrame | None, batch: Batch) -> DataFrame:

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlass.frames import local_frame, named
 from windlass.functions.window_text import COUNT_MISMATCH, window_fingerprint
-from windlass.jobs.errors import BackfillError, WindowsStillRunning, error_text
+from windlass.jobs.errors import BackfillError, WindowsStillRunning
 from windlass.operators.normalize import require_columns
-from windlass.operators.transitions import RUNNING, WAITING
+from windlass.operators.skew import lookup_join
+from windlass.operators.tally import ROWS, Counts, WindowTally
 from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid
 from windlass.schemas import CLOCK, LONG, TRADE_KEY, schema_of
+from windlass.sinks.journal import Journal
 from windlass.sinks.ledger import Ledger
-from windlass.sinks.tables import PartitionedTable
+from windlass.sinks.tables import ParquetTable, PartitionedTable
+from windlass.sources.base import WINDOW, Batch
 from windlass.sources.files import scan_ranges
 from windlass.storage import staged
 from windlass.timerange import TimeRange
 
+_UNMATCHED, _DISPUTED = "_unmatched", "_disputed"
 _REPORT = schema_of(
     range_start=CLOCK, range_end=CLOCK, row_count=LONG, unmatched_rows=LONG, disputed_rows=LONG
 )
@@ -32,7 +38,10 @@ class ColumnFill:
 
     A stored row takes the values of the source rows with its ``keys`` and time, if there are some
     and they all agree; otherwise the new columns stay null. No row is added or removed and no other
-    column changes. Each window is one recoverable rewrite, so an interrupted job loses nothing.
+    column changes, so a column that the table had before this job is refused.
+
+    A batch of windows is joined and staged at once. Each window's files are then swapped in, unless
+    another writer has changed them, so neither that nor an interruption loses a row.
     """
 
     job_id: str
@@ -45,12 +54,23 @@ class ColumnFill:
     keys: Sequence[str] = TRADE_KEY
     chunk_days: int = DEFAULT_CHUNK_DAYS
     reclaim_running: bool = False
+    windows_per_batch: int = 32
 
     def __post_init__(self) -> None:
         require_columns(self.source.columns, [*self._match_on, *self.columns])
         require_columns(self.target.schema.names, self._match_on)
         if not self.columns or set(self.columns) & set(self._match_on):
             raise ValueError("Name some columns to add, other than the keys and the time")
+        foreign = [
+            field.name
+            for field in self.target.schema
+            if field.name.lower() in map(str.lower, self.columns)
+            and field.metadata.get("comment") != self._comment
+        ]
+        if foreign:
+            raise ValueError(f"The table already has {foreign}, which this job did not add")
+        if self.windows_per_batch < 1:
+            raise ValueError("windows_per_batch must be positive")
 
     def run(self) -> DataFrame:
         """Fill the windows that are not DONE, and return the counts of those filled by this run."""
@@ -59,23 +79,22 @@ class ColumnFill:
         self.ledger.declare_label(self.job_id, self.dataset)
         for name in self.columns:
             if name not in self.target.schema.names:
-                self.target.add_column(name, self.source.schema[name].dataType)
-        claimable = {None, *WAITING, *([RUNNING] if self.reclaim_running else [])}
+                self.target.add_column(name, self.source.schema[name].dataType, self._comment)
         own = (F.col("job_id") == self.job_id) & (F.col("dataset") == self.dataset)
         with self.ledger.journal(self._claims(), own) as journal:
-            for window, entry in sorted(journal.entries.items()):
-                if entry["status"] in claimable and journal.claim(window):
-                    try:
-                        rows, *unfilled = self._fill(window)
-                    except Exception as error:
-                        journal.mark_failed(window, error_text(error))
-                        raise
-                    journal.mark_done(window, rows, rows)
-                    report.append((window.start, window.end, rows, *unfilled))
+            waiting = journal.claimable(self.reclaim_running)
+            for first in range(0, len(waiting), self.windows_per_batch):
+                windows = tuple(waiting[first : first + self.windows_per_batch])
+                report += self._fill(Batch(windows, self.chunk_days), journal)
         if len(report) < len(journal.entries):
             raise WindowsStillRunning(f"{len(journal.entries) - len(report)} windows were skipped")
         return local_frame(spark, report, _REPORT)
 
+    @property
+    def _comment(self) -> str:
+        """By this comment a later run knows the columns that the job has added."""
+        return f"added by job {self.job_id}"
+
     @property
     def _match_on(self) -> list[str]:
         return [*self.keys, self.target.time_col]
@@ -89,24 +108,72 @@ class ColumnFill:
             window_fingerprint(F.lit(f"added={','.join(self.columns)}")).alias("fingerprint"),
         )
 
-    def _fill(self, window: TimeRange) -> tuple[int, int, int]:
-        """Rewrite a window, and return its rows, those without a match and those in dispute."""
+    def _fill(self, batch: Batch, journal: Journal) -> list[tuple]:
+        """Rewrite windows; give their rows, those without a match and those in dispute."""
+        table, report = self.target.as_folder() or self.target, []
+        with self._prepared(table, batch, journal) as (counts, write):
+            for window in filter(journal.claim, batch.windows):
+                own = counts[window.first_day]
+                try:
+                    _require_rows(table, window, own[ROWS])
+                    write(window)
+                    _require_rows(table, window, own[ROWS])
+                except Exception as error:
+                    journal.mark_failed(window, error)
+                    raise
+                journal.mark_done(window, own[ROWS], own[ROWS])
+                unfilled = own[_UNMATCHED], own[_DISPUTED]
+                report.append((window.start, window.end, own[ROWS], *unfilled))
+        return report
+
+    @contextmanager
+    def _prepared(
+        self, table: PartitionedTable, batch: Batch, journal: Journal
+    ) -> Iterator[tuple[Counts, Callable[[TimeRange], None]]]:
+        """The counts of the filled rows, and a function that writes one window of them."""
+        with staged(self._offers(batch), "offers") as offers:
+            if isinstance(table, ParquetTable):
+                table.cut_files_at(batch.windows)
+                old = {window: table.window_files(window) for window in batch.windows}
+                tally = _tally(self._filled(table, batch, offers), batch)
+
+                def swap(window: TimeRange) -> None:
+                    still_claimed = partial(journal.require_claim, window)
+                    table.publish(files, window, approve=still_claimed, replacing=old[window])
+
+                with table.staging(tally.observing(), WINDOW) as files:
+                    yield tally.observed(files.window_rows()), swap
+                return
+
+            def rewrite(window: TimeRange) -> None:
+                journal.require_claim(window)
+                own = rows.where(F.col(WINDOW) == window.first_day)
+                table.rewrite_range(own.drop(WINDOW, _UNMATCHED, _DISPUTED), window)
+
+            with staged(self._filled(table, batch, offers), "filled", [WINDOW]) as rows:
+                yield _tally(rows, batch).counted(), rewrite
+
+    def _offers(self, batch: Batch) -> DataFrame:
+        """For each key and time of the source, whether its rows dispute the new ``_values``."""
         values = F.struct(*map(named, self.columns))
-        offers = (
-            scan_ranges(self.source, self.target.time_col, window)
+        agreed = F.min(values) == F.max(values)
+        return (
+            scan_ranges(self.source, self.target.time_col, *batch.windows)
             .groupBy(*map(named, self._match_on))
-            .agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+            .agg(F.when(agreed, F.min(values)).alias("_values"), (~agreed).alias(_DISPUTED))
         )
-        agreed = F.col("_least") == F.col("_greatest")
-        filled = {name: F.when(agreed, F.col("_least")[name]) for name in self.columns}
-        joined = self.target.scan(window).join(offers, self._match_on, "left")
-        marked = joined.withColumns({**filled, "_agreed": agreed}).drop("_least", "_greatest")
-        before = self.target.count_window(window)
-        with staged(marked, "filled") as rows:
-            counts = dict(rows.groupBy("_agreed").count().collect())
-            if sum(counts.values()) == before:
-                self.target.rewrite_range(rows.drop("_agreed"), window)
-        for found in (sum(counts.values()), self.target.count_window(window)):
-            if found != before:
-                raise BackfillError(COUNT_MISMATCH % (window.key, before, found))
-        return before, counts.get(None, 0), counts.get(False, 0)
+
+    def _filled(self, table: PartitionedTable, batch: Batch, offers: DataFrame) -> DataFrame:
+        joined = lookup_join(table.scan(*batch.windows), offers, self._match_on, "left")
+        filled = {name: F.col("_values")[name] for name in self.columns}
+        window, unmatched = batch.window_of(table.instant(joined)), F.col(_DISPUTED).isNull()
+        return joined.withColumns({**filled, WINDOW: window, _UNMATCHED: unmatched}).drop("_values")
+
+
+def _tally(marked: DataFrame, batch: Batch) -> WindowTally:
+    return WindowTally(marked, WINDOW, [_UNMATCHED, _DISPUTED], len(batch.windows))
+
+
+def _require_rows(table: PartitionedTable, window: TimeRange, expected: int) -> None:
+    if (found := table.count_window(window)) != expected:
+        raise BackfillError(COUNT_MISMATCH % (window.key, expected, found))

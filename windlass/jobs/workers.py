@@ -23,7 +23,7 @@ def run_worker(job: Backfill, index: int, count: int) -> DataFrame:
     if getattr(job.target, "grain", "day") != "day" or job.write_mode != OVERWRITE_PARTITIONS:
         raise ValueError("Concurrent workers must overwrite day partitions, which no two share")
     if job.reclaim_running:
-        raise ValueError("Concurrent workers would take over each other's running windows")
+        raise ValueError("Concurrent workers would take over each other's windows; give a lease")
     span = grid_span(job.span)
     named = replace(job, worker=job.worker or f"worker-{index}")
     return named.run(begin_at=span.start + (span.end - span.start) * index / count)

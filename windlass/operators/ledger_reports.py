@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windlass.functions.error_text import error_signature
 from windlass.functions.times import MINUTE, SECOND, as_instant, clock_micros, floor_div
-from windlass.functions.window_text import window_fingerprint
+from windlass.functions.window_text import COUNT_MISMATCH, window_fingerprint
 from windlass.operators.intervals import count_in_windows, uncovered_ranges
 from windlass.operators.pieces import day_pieces, is_forward, join_pieces
 from windlass.operators.skew import lookup_join, with_preceding
@@ -248,3 +248,18 @@ def overlapping_windows(entries: DataFrame) -> DataFrame:
             shared.alias("overlap_us"),
         )
     )
+
+
+def with_compared_counts(entries: DataFrame) -> DataFrame:
+    """Add the ``src_rows`` and ``dst_rows`` on which each window's outcome rests, if it has any.
+
+    A mismatch stores no counts, so those of a FAILED window are read from its error.
+    """
+    pattern = "^" + COUNT_MISMATCH % (r"\S+", r"(\d+)", r"(\d+)")
+    counts = {}
+    for group, side in enumerate(("src", "dst"), 1):
+        stated = F.regexp_extract("last_error", pattern, group).try_cast("long")
+        counts[f"{side}_rows"] = F.when(is_done(), F.col(f"{side}_row_count")).when(
+            F.col("status") == FAILED, stated
+        )
+    return entries.withColumns(counts)

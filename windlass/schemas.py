@@ -83,8 +83,9 @@ LEDGER = schema_of(
     last_error=TEXT,
 )
 
-# A ledger entry together with the call that last changed it.
-LEDGER_CHANGES = T.StructType([*LEDGER, *schema_of(call_id=LONG, worker=TEXT)])
+# A ledger entry together with the call that last changed it, and its claim's fencing number.
+FENCE = "fence"
+LEDGER_CHANGES = T.StructType([*LEDGER, *schema_of(call_id=LONG, worker=TEXT, fence=LONG)])
 
 LEDGER_CALLS = schema_of(
     call_id=LONG,

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windlass.frames import empty_frame, named, quoted
+from windlass.jobs.errors import PartitionChanged
 from windlass.operators.normalize import require_columns
 from windlass.schemas import DATE, TIME
 from windlass.session import session_settings
-from windlass.sinks.tables import GRAINS, Partition, PartitionedTable
-from windlass.storage import Folder, shared_folder
+from windlass.sinks.tables import GRAINS, ParquetTable, Partition, PartitionedTable
+from windlass.storage import Folder, read_folders, shared_folder, store
 from windlass.timerange import any_of
 
 # Spark's own file tables, which ``writeTo`` cannot write to.
 _FILE_PROVIDERS = ("parquet", "orc", "hive")
+# A rewrite is under way from when it has the first of these files until it has the second.
+_REWRITE_BEGUN, _REWRITE_ENDED = "begun.json", "ended"
 
 
 class CatalogTable(PartitionedTable):
@@ -30,6 +36,9 @@ class CatalogTable(PartitionedTable):
     by the table format's own ``hours(time)``, ``days(time)`` or ``months(time)``. Further fields,
     such as a symbol or a bucket, may divide those partitions. A table laid out in any other way
     can be read and appended to, but not overwritten: that could erase rows outside the load.
+
+    A plain Parquet table with nothing but that date column is loaded and rewritten as its folder
+    is, by swapping staged files. All others are written through the catalog.
     """
 
     def __init__(self, spark: SparkSession, name: str, time_col: str = TIME) -> None:
@@ -43,9 +52,11 @@ class CatalogTable(PartitionedTable):
         super().__init__(spark, time_col, grain or "day")
         self.divided = partition_grain(description, time_col) is None
         self._overwritable = grain is not None
-        self._is_file_table = parts[0].lower() == "spark_catalog" and (
-            dict(description).get("Provider", "").lower() in _FILE_PROVIDERS
-        )
+        details = dict(description)
+        provider = details.get("Provider", "").lower()
+        self._is_file_table = parts[0].lower() == "spark_catalog" and provider in _FILE_PROVIDERS
+        plain = provider == "parquet" and not self.divided and "Num Buckets" not in details
+        self._location = details.get("Location") if self._is_file_table and plain else None
         self._columns = spark.table(self._sql_name).schema
         require_columns(self._columns.names, [time_col])
 
@@ -71,14 +82,92 @@ class CatalogTable(PartitionedTable):
     def prepare(self, schema: T.StructType) -> None:
         require_columns(schema.names, [self.time_col])
 
-    def add_column(self, name: str, kind: T.DataType) -> None:
-        column = f"{quoted(name)} {kind.simpleString()}"
+    def add_column(self, name: str, kind: T.DataType, comment: str | None = None) -> None:
+        column = T.StructType([self._new_field(name, kind, comment)]).toDDL()
         self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({column})")
         self._columns = self.spark.table(self._sql_name).schema
 
     def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
         return self._read(F.lit(True) if partitions is None else self._in_partitions(partitions))
 
+    def as_folder(self) -> ParquetTable | None:
+        if self._location is None:
+            return None
+        _, database, table = self.name.lower().split(".")
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        listed = catalog.listPartitions(database, table, self.spark._jvm.scala.Option.empty())
+        root = re.escape(self._location.rstrip("/"))
+        at_home = re.findall(rf"Values: \[(.*)\]\s+Location: {root}/\1\b", listed.mkString("\n"))
+        # A partition that the catalog places elsewhere would be missed in the folder.
+        return _TableFolder(self, self._location) if len(at_home) == listed.size() else None
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        expected: int | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        if table_folder := self.as_folder():
+            table_folder.rewrite(rows, expected, partitions)
+            return
+        self.recover()
+        folder, name, read = self._rewrites(), uuid.uuid4().hex, set(rows.inputFiles())
+        try:
+            copy = store(self._conform(rows), folder.child(f"{name}/rows"))
+            counts = dict(copy.groupBy(self.partition(copy).cast("string")).count().collect())
+            self._check_rewrite(counts, expected, partitions)
+            old = set(self.read_partitions(partitions or counts).inputFiles())
+            if set(map(dirname, old - read)) & set(map(dirname, read)):
+                raise PartitionChanged(f"Files of {self.name} changed before they were replaced")
+        except Exception:
+            folder.remove_own(name)
+            raise
+        emptied = set(partitions or ()) - set(counts)
+        record = {"filled": list(counts), "emptied": list(emptied), "files": sorted(old)}
+        folder.publish_text(f"{name}/{_REWRITE_BEGUN}", json.dumps(record))
+        self._overwrite_from(copy, emptied)
+        folder.write_text(f"{name}/{_REWRITE_ENDED}")
+        folder.remove_own(name)
+
+    def recover(self) -> None:
+        """Without a folder to swap in, this refuses if rows have arrived past this class since."""
+        if table_folder := self.as_folder():
+            table_folder.recover()
+        folder = self._rewrites()
+        for name in folder.names():
+            files = folder.names(name)
+            if _REWRITE_BEGUN not in files or _REWRITE_ENDED in files:
+                continue
+            record = json.loads(folder.read_text(f"{name}/{_REWRITE_BEGUN}"))
+            copy = read_folders(self.spark, self.schema, [folder.child(f"{name}/rows")])
+            # A table format commits all or nothing, so it has lost no row that a replay must bring.
+            if self._is_file_table:
+                stored = self.read_partitions(record["filled"] + record["emptied"])
+                newer = stored.where(~F.input_file_name().isin(record["files"]))
+                if not newer.exceptAll(copy).isEmpty():
+                    raise PartitionChanged(
+                        f"{self.name} got new rows after a rewrite was interrupted. Merge them with "
+                        f"{folder.child(name)}/rows, and then add a file {_REWRITE_ENDED} beside it."
+                    )
+                self._overwrite_from(copy, record["emptied"])
+            folder.write_text(f"{name}/{_REWRITE_ENDED}")
+
+    def register(self, partitions: Collection[Partition]) -> None:
+        """Make partitions known to the catalog, and have Spark forget the files that it listed."""
+        if partitions:
+            specs = " ".join(map(self._partition_spec, partitions))
+            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self._sql_name)
+
+    def _overwrite_from(self, copy: DataFrame, emptied: Collection[Partition]) -> None:
+        self._save(copy, overwrite=True)
+        for partition in emptied:
+            self._clear(partition)
+
+    def _partition_spec(self, partition: Partition) -> str:
+        value = "NULL" if partition is None else f"DATE'{date.fromisoformat(partition)}'"
+        return f"PARTITION ({self.partition_col} = {value})"
+
     @property
     def _has_partition_col(self) -> bool:
         return self.partition_col in self._columns.names
@@ -126,13 +215,35 @@ class CatalogTable(PartitionedTable):
             nothing = empty_frame(self.spark, self._columns)
             nothing.writeTo(self._sql_name).overwrite(self._in_partitions([partition]))
             return
-        value = "NULL" if partition is None else f"DATE'{date.fromisoformat(partition)}'"
-        into = f"{self._sql_name} PARTITION ({self.partition_col} = {value})"
+        into = f"{self._sql_name} {self._partition_spec(partition)}"
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             nothing = empty_frame(self.spark, self.schema)
             self.spark.sql(f"INSERT OVERWRITE {into} SELECT * FROM {{nothing}}", nothing=nothing)
 
 
+class _TableFolder(ParquetTable):
+    """The folder of a catalog table. The catalog keeps its columns and its list of partitions."""
+
+    def __init__(self, table: CatalogTable, location: str) -> None:
+        super().__init__(table.spark, location, table.time_col, table.grain)
+        self._table = table
+
+    @property
+    def schema(self) -> T.StructType:
+        return self._table.schema
+
+    def prepare(self, schema: T.StructType) -> None:
+        self._table.prepare(schema)
+
+    def add_column(self, name: str, kind: T.DataType, comment: str | None = None) -> None:
+        self._table.add_column(name, kind, comment)
+
+    def _swap(self, outgoing: set[str], incoming: Mapping[str, str], *checks: Callable) -> None:
+        self._table.register({self._partition_of(dirname(file)) for file in incoming.values()})
+        super()._swap(outgoing, incoming, *checks)
+        self._table.register(())
+
+
 def _partition_fields(description: Sequence[tuple[str, str]]) -> list[str]:
     """The partition columns, or a table format's transforms, that ``DESCRIBE TABLE`` shows."""
     fields, inside = [], False

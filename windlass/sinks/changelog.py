@@ -7,7 +7,6 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,8 +101,9 @@ class ChangeLog:
         """Replace notes that this writer made by one commit with all their rows and versions."""
         name = f"{_version_of(own_notes[-1]):012d}-{uuid.uuid4().hex}{_JOURNAL}"
         rows = self.noted_rows(own_notes).combine_chunks()
-        self._folder.write_bytes(f"{name}/notes.parquet", _parquet_bytes(rows))
-        self._folder.write_text(f"{_MARKERS}/{name}")
+        self._folder.create(name)
+        self._folder.publish_bytes(f"{name}/notes.parquet", _parquet_bytes(rows))
+        self._folder.publish_bytes(f"{_MARKERS}/{name}", b"")
         for note in own_notes:
             self.discard_note(note)
         return name
@@ -120,7 +120,14 @@ class ChangeLog:
         self, where: Column | None = None, commits: Collection[str] | None = None
     ) -> DataFrame:
         """The current row of every key. ``where`` selects keys, and reaches the scan."""
-        return self._newest(where, self.commits() if commits is None else commits).drop(VERSION)
+        return self.newest(where, self.commits() if commits is None else commits).drop(VERSION)
+
+    def newest(self, where: Column | None, commits: Collection[str]) -> DataFrame:
+        """Like :meth:`read`, with each row's ``version``."""
+        rows = self.history(commits)
+        rows = rows if where is None else rows.where(where)
+        unique = len(commits) < 2 and not any(map(_is_journal, commits))
+        return rows if unique else latest_rows(rows, self.keys, self._newest_by)
 
     def commit(self, rows: DataFrame) -> str:
         """Store changed rows and return the commit's name. Columns that they lack are null."""
@@ -156,27 +163,18 @@ class ChangeLog:
         """None if the note has gone since it was listed."""
         if name in self._notes:
             return self._notes[name]
-        try:
-            content = self._folder.read_bytes(f"{_MARKERS}/{name}")
-        except Py4JJavaError:
-            if self._folder.exists(f"{_MARKERS}/{name}"):
-                raise
+        if (content := self._folder.read_if_present(f"{_MARKERS}/{name}")) is None:
             return None
-        return pq.ParquetFile(pa.BufferReader(content)).read().cast(self._arrow_schema)
+        rows = pq.ParquetFile(pa.BufferReader(content)).read().to_pylist()
+        return pa.Table.from_pylist(rows, self._arrow_schema)
 
     def _fold(self, commits: Collection[str]) -> None:
         """Rows keep their versions, so any choice of commits can be folded."""
         if len(commits) > 1:
-            self._publish(self._newest(None, commits), self._next_version())
+            self._publish(self.newest(None, commits), self._next_version())
             for commit in commits:
                 self.withdraw(commit)
 
-    def _newest(self, where: Column | None, commits: Collection[str]) -> DataFrame:
-        rows = self.history(commits)
-        rows = rows if where is None else rows.where(where)
-        unique = len(commits) < 2 and not any(map(_is_journal, commits))
-        return rows if unique else latest_rows(rows, self.keys, self._newest_by)
-
     def _next_version(self) -> int:
         return 1 + max(map(_version_of, self._folder.names(_MARKERS)), default=0)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 
-from windlass.operators.transitions import DONE, FAILED, RUNNING
-from windlass.schemas import BOUNDS, JOB_KEY
-from windlass.sinks.changelog import ChangeLog, is_note
-from windlass.timerange import TimeRange
+from windlass.jobs.errors import ClaimLost, error_text
+from windlass.operators.transitions import DONE, FAILED, RUNNING, WAITING
+from windlass.schemas import BOUNDS, FENCE, JOB_KEY
+from windlass.sinks.changelog import VERSION, ChangeLog, is_note
+from windlass.timerange import TimeRange, utc_moment
+
+Clock = Callable[[], datetime]
 
 # Every claim lists the notes that are not yet folded, so they are kept this few.
 _NOTES_PER_FOLD = 32
@@ -21,36 +24,67 @@ class Journal:
 
     A claim is written first and checked afterwards, as all ledger updates are. It is refused if
     anybody else has touched the window since it was read, so that what was read still holds.
+
+    A claim's fencing number is the version of the entry that it replaced. Whoever takes the window
+    over has read that claim, and so has a higher number; a rival that merely lost the race has not.
+    From then on the earlier owner may neither write nor record an outcome.
     """
 
     def __init__(
-        self, log: ChangeLog, seen: Iterable[str], job: Column, entries: Iterable[Mapping]
+        self,
+        log: ChangeLog,
+        seen: Iterable[str],
+        job: Column,
+        entries: Iterable[Mapping],
+        clock: Clock,
     ) -> None:
         self.entries = {_window_of(entry): dict(entry) for entry in entries}
         self.contested = False
-        self._log, self._job, self._seen = log, job, set(seen)
-        self._touched: set[TimeRange] = set()
+        self._log, self._job, self._seen, self._clock = log, job, set(seen), clock
+        self._claimed: set[TimeRange] = set()
+        self._rival_fences: dict[TimeRange, int] = {}
         self._notes: list[str] = []
 
+    def claimable(self, reclaim_running: bool, lease: timedelta | None = None) -> list[TimeRange]:
+        """The windows that wait, or whose claim may be taken over; oldest first."""
+        now = self._now()
+
+        def free(entry: Mapping) -> bool:
+            if entry["status"] != RUNNING:
+                return entry["status"] in (None, *WAITING)
+            since = entry["started_at"]
+            return reclaim_running or lease is not None and (not since or since + lease <= now)
+
+        return sorted(window for window, entry in self.entries.items() if free(entry))
+
     def claim(self, window: TimeRange) -> bool:
         """Try to set a window RUNNING. If that fails, the ledger shows no trace of the attempt."""
+        if window in self._claimed:
+            return True
         if len(self._notes) >= _NOTES_PER_FOLD:
             self.fold()
-        if window not in self._touched:
-            self._note(window, status=RUNNING, started_at=datetime.now(timezone.utc))
+        if window not in self._rival_fences:
+            self._note(window, status=RUNNING, started_at=self._now())
             self._look_for_rivals(self.entries[window])
-            if window not in self._touched:
+            if window not in self._rival_fences:
+                self._claimed.add(window)
                 return True
             self._log.discard_note(self._notes.pop())
         self.contested = True
         return False
 
+    def require_claim(self, window: TimeRange) -> None:
+        """Raise ``ClaimLost`` if the window was taken over or released since it was claimed."""
+        entry = self.entries[window]
+        self._look_for_rivals(entry)
+        if self._rival_fences.get(window, 0) > entry[FENCE]:
+            raise ClaimLost(f"The claim on window {window.key} was taken over or released")
+
     def mark_done(self, window: TimeRange, src_rows: int, dst_rows: int) -> None:
-        counts = {"src_row_count": src_rows, "dst_row_count": dst_rows}
-        self._note(window, status=DONE, finished_at=datetime.now(timezone.utc), **counts)
+        self._settle(window, status=DONE, src_row_count=src_rows, dst_row_count=dst_rows)
 
-    def mark_failed(self, window: TimeRange, error: str) -> None:
-        self._note(window, status=FAILED, finished_at=datetime.now(timezone.utc), last_error=error)
+    def mark_failed(self, window: TimeRange, error: Exception) -> None:
+        self._settle(window, status=FAILED, last_error=error_text(error))
 
     def fold(self) -> None:
         """Turn the notes so far into one commit. They count just the same if this never happens."""
@@ -58,6 +92,18 @@ class Journal:
             self._seen.add(self._log.fold_notes(self._notes))
             self._notes = []
 
+    def _now(self) -> datetime:
+        return utc_moment(self._clock()).replace(tzinfo=timezone.utc)
+
+    def _settle(self, window: TimeRange, **outcome: object) -> None:
+        self.require_claim(window)
+        self._note(window, finished_at=self._now(), **outcome)
+        try:
+            self.require_claim(window)
+        except ClaimLost:
+            self._log.discard_note(self._notes.pop())
+            raise
+
     def _note(self, window: TimeRange, **changes: object) -> None:
         self.entries[window] |= changes
         self._notes.append(self._log.note(self.entries[window]))
@@ -65,13 +111,18 @@ class Journal:
 
     def _look_for_rivals(self, own: Mapping) -> None:
         unseen = set(self._log.commits()) - self._seen
-        self._seen |= unseen
+        if not unseen:
+            return
         rows = self._log.noted_rows(filter(is_note, unseen)).to_pylist()
         if stored := [name for name in unseen if not is_note(name)]:
-            rivals = self._log.history(stored).where(self._job).select(*JOB_KEY, *BOUNDS)
-            rows += rivals.distinct().toArrow().to_pylist()
-        same_job = [row for row in rows if all(row[name] == own[name] for name in JOB_KEY)]
-        self._touched |= {_window_of(row) for row in same_job if row[BOUNDS[0]] < row[BOUNDS[1]]}
+            rivals = self._log.history(stored).where(self._job)
+            rows += rivals.select(*JOB_KEY, *BOUNDS, FENCE, VERSION).toArrow().to_pylist()
+        self._seen |= unseen
+        for row in rows:
+            if all(row[name] == own[name] for name in JOB_KEY) and row[BOUNDS[0]] < row[BOUNDS[1]]:
+                # A change that no claim stands behind, such as a release, outranks all earlier ones.
+                window, fence = _window_of(row), row[VERSION if row[FENCE] is None else FENCE]
+                self._rival_fences[window] = max(self._rival_fences.get(window, 0), fence)
 
 
 def _window_of(entry: Mapping) -> TimeRange:

@@ -17,12 +17,13 @@ from windlass.frames import local_frame, snapshot
 from windlass.operators import transitions
 from windlass.operators.normalize import require_columns
 from windlass.operators.scope import LABELLED, DatasetIsLabel
-from windlass.schemas import LEDGER_CHANGES, TEXT, WINDOW_KEY, schema_of
+from windlass.schemas import FENCE, LEDGER_CHANGES, TEXT, WINDOW_KEY, schema_of
 from windlass.sinks.changelog import VERSION, ChangeLog
-from windlass.sinks.journal import Journal
+from windlass.sinks.journal import Clock, Journal
 from windlass.storage import Folder
+from windlass.timerange import utc_now
 
-_PROVENANCE = ("call_id", "worker")
+_PROVENANCE = ("call_id", "worker", FENCE)
 # Holds an empty file, named by a digest, for each job whose dataset is only a label.
 _LABELS = "_labels"
 
@@ -62,7 +63,7 @@ class Ledger:
         entries = self._log.read(where)
         if self._folder.exists(_LABELS):
             entries = entries.withMetadata("dataset", {LABELLED: True})
-        return entries if provenance else entries.drop(*_PROVENANCE)
+        return entries.drop(FENCE) if provenance else entries.drop(*_PROVENANCE)
 
     def read_by_dataset(self) -> DataFrame:
         """The entries whose ``dataset`` selects rows, without those of jobs that copy all rows."""
@@ -89,17 +90,18 @@ class Ledger:
                 )
 
     @contextmanager
-    def journal(self, claims: DataFrame, job: Column) -> Iterator[Journal]:
+    def journal(self, claims: DataFrame, job: Column, clock: Clock = utc_now) -> Iterator[Journal]:
         """The windows of one job's ``claims`` that are not DONE, to be worked through in turn.
 
         Each has its stored entry, if any, with the claim's ``fingerprint`` and ``worker``. A job
         has at most one window per day, so the calendar bounds what is held in memory.
         """
         seen = self._log.commits()
-        stored = self._log.read(job, seen).drop("fingerprint", *_PROVENANCE)
+        stored = self._log.newest(job, seen).drop("fingerprint", *_PROVENANCE)
         entries = claims.join(stored, list(WINDOW_KEY), "left")
+        entries = entries.withColumn(FENCE, F.coalesce(VERSION, F.lit(0))).drop(VERSION)
         unfinished = entries.where(~transitions.is_done().eqNullSafe(True))
-        journal = Journal(self._log, seen, job, unfinished.toArrow().to_pylist())
+        journal = Journal(self._log, seen, job, unfinished.toArrow().to_pylist(), clock)
         try:
             yield journal
         finally:
@@ -166,7 +168,7 @@ class Ledger:
 
     def _commit(self, changed: DataFrame) -> Change:
         commit = self._log.commit(changed.hint("rebalance"))
-        return Change(commit, self._log.history([commit]).drop(VERSION))
+        return Change(commit, self._log.history([commit]).drop(VERSION, FENCE))
 
     def _update(
         self, rule: Callable[[DataFrame], DataFrame], where: Column | None = None, few: bool = False

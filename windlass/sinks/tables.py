@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import json
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.frames import empty_frame, named
+from windlass.frames import named
+from windlass.functions.buckets import bucket_sql
 from windlass.functions.conversion import to_instant
 from windlass.functions.times import as_clock, utc_day
-from windlass.jobs.errors import RowsLost
+from windlass.jobs.errors import PartitionChanged, RowsLost
 from windlass.operators.normalize import require_columns
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.schemas import TIME
 from windlass.session import parquet_settings, session_settings
-from windlass.storage import Folder, read_folders, store
+from windlass.sinks.footers import FileSpan, read_spans
+from windlass.sinks.moves import mover_for
+from windlass.sinks.swaps import Swaps
+from windlass.storage import Folder, read_folders
 from windlass.timerange import TimeRange, in_ranges, merge_ranges, midnight
 
 GRAINS = ("day", "month")
@@ -35,8 +40,6 @@ Partition = str | None
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
-# A rewrite is under way from when it has the first of these files until it has the second.
-_REWRITE_BEGUN, _REWRITE_ENDED = "begun.json", "ended"
 
 _WRITE_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -47,13 +50,19 @@ _WRITE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """Rows in a table's own layout that are not yet part of it, by the first day of their window.
+    """Files in a table's own layout that are not yet part of it, in groups such as windows.
 
-    ``counts`` has the rows that were read back, for each window and partition.
+    For each group, ``places`` maps its files to their names in the table, and ``rows`` counts them.
     """
 
-    folder: str
-    counts: dict[date, dict[date, int]]
+    places: dict[str, dict[str, str]]
+    rows: dict[str, int]
+
+    def all_places(self) -> dict[str, str]:
+        return {file: place for group in self.places.values() for file, place in group.items()}
+
+    def window_rows(self) -> dict[date, int]:
+        return {date.fromisoformat(window): count for window, count in self.rows.items()}
 
 
 class PartitionedTable(ABC):
@@ -84,7 +93,7 @@ class PartitionedTable(ABC):
         """Create the table for rows of this schema, if it is missing and can be created."""
 
     @abstractmethod
-    def add_column(self, name: str, kind: T.DataType) -> None:
+    def add_column(self, name: str, kind: T.DataType, comment: str | None = None) -> None:
         """Add a column that is null in all existing rows."""
 
     @abstractmethod
@@ -100,12 +109,29 @@ class PartitionedTable(ABC):
         """Append rows, or replace the partitions in which they lie."""
 
     @abstractmethod
-    def _clear(self, partition: Partition) -> None:
-        """Leave one partition without rows."""
+    def rewrite(
+        self,
+        rows: DataFrame,
+        expected: int | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        """Overwrite partitions with rows that were computed from them, and so exist nowhere else.
+
+        The rows are written aside and checked first: they must be as many as ``expected``, and lie
+        in ``partitions``, where those are given. If another writer has changed the partitions since
+        they were read, ``PartitionChanged`` is raised and they stay as they are.
+        """
+
+    @abstractmethod
+    def recover(self) -> None:
+        """Finish the writes that were interrupted, keeping all that has been written since.
+
+        Every write does this first. A job that computes from the table does so before it reads.
+        """
 
     @abstractmethod
-    def _rewrites(self) -> Folder:
-        """Where the new content of partitions is kept while they are overwritten."""
+    def as_folder(self) -> ParquetTable | None:
+        """The table as a folder whose files can be staged and swapped, if it is one."""
 
     def instant(self, rows: DataFrame) -> Column:
         """The time column of ``rows`` as an instant."""
@@ -180,10 +206,12 @@ class PartitionedTable(ABC):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Appending them again adds them again."""
+        self.recover()
         self._save(self._conform(rows), overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly those partitions for which there are rows, each as a whole."""
+        self.recover()
         self._save(self._conform(rows), overwrite=True)
 
     def overwrite_ranges(
@@ -198,16 +226,11 @@ class PartitionedTable(ABC):
         that rest is written again with the new rows. Pass the rows' ``partitions`` if they are
         known, to save a pass.
         """
+        self.recover()
         rows = self._conform(rows)
         partitions = self.partitions_of(rows) if partitions is None else partitions
-        whole = {
-            name
-            for span in merge_ranges(ranges)
-            for name, covered in self.partition_ranges(span).items()
-            if span.contains(covered)
-        }
         outside = ~self._in_ranges(ranges).eqNullSafe(True)
-        partial = set(partitions) - whole
+        partial = set(partitions) - self._covered_whole(ranges)
         if partial and not (carried := self.read_partitions(partial).where(outside)).isEmpty():
             self.rewrite(rows.unionByName(carried))
         elif partitions:
@@ -227,53 +250,34 @@ class PartitionedTable(ABC):
         if partitions:
             self.rewrite(rows, expected, partitions)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        expected: int | None = None,
-        partitions: Collection[Partition] | None = None,
-    ) -> None:
-        """Overwrite partitions with rows that were computed from them, and so exist nowhere else.
-
-        The rows are copied and checked first: they must be as many as ``expected``, and lie in
-        ``partitions``, where those are given. The copy stays until the overwrite is complete, so
-        that :meth:`recover` can finish one that was interrupted.
-        """
-        folder, name = self._rewrites(), uuid.uuid4().hex
-        try:
-            copy = store(self._conform(rows), folder.child(f"{name}/rows"))
-            counts = dict(copy.groupBy(self.partition(copy).cast("string")).count().collect())
-            if expected is not None and sum(counts.values()) != expected:
-                raise RowsLost(f"A rewrite has {sum(counts.values())} rows, not {expected}")
-            if partitions is not None and (outside := set(counts) - set(partitions)):
-                raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
-        except Exception:
-            folder.remove_own(name)
-            raise
-        emptied = list(set(partitions or ()) - set(counts))
-        folder.publish_text(f"{name}/{_REWRITE_BEGUN}", json.dumps(emptied))
-        self._finish_rewrite(folder, name)
-        folder.remove_own(name)
-
-    def recover(self) -> None:
-        """Finish the rewrites that were interrupted. Every job that writes begins with this."""
-        folder = self._rewrites()
-        for name in folder.names():
-            files = folder.names(name)
-            if _REWRITE_BEGUN in files and _REWRITE_ENDED not in files:
-                self._finish_rewrite(folder, name)
-
-    def _finish_rewrite(self, folder: Folder, name: str) -> None:
-        self._save(read_folders(self.spark, self.schema, [folder.child(f"{name}/rows")]), True)
-        for partition in json.loads(folder.read_text(f"{name}/{_REWRITE_BEGUN}")):
-            self._clear(partition)
-        folder.write_text(f"{name}/{_REWRITE_ENDED}")
-
     def require_undivided(self) -> None:
         """Raise unless rows can be removed by overwriting their partition without them."""
         if self.divided:
             raise ValueError(f"Removing rows needs a table partitioned by {self.grain} alone")
 
+    @staticmethod
+    def _new_field(name: str, kind: T.DataType, comment: str | None) -> T.StructField:
+        return T.StructField(name, kind, metadata={} if comment is None else {"comment": comment})
+
+    @staticmethod
+    def _check_rewrite(
+        counts: Mapping[Partition, int],
+        expected: int | None,
+        partitions: Collection[Partition] | None,
+    ) -> None:
+        if expected is not None and sum(counts.values()) != expected:
+            raise RowsLost(f"A rewrite has {sum(counts.values())} rows, not {expected}")
+        if partitions is not None and (outside := set(counts) - set(partitions)):
+            raise ValueError(f"Rows lie outside the partitions to replace, in {outside}")
+
+    def _covered_whole(self, ranges: Iterable[TimeRange]) -> set[str]:
+        return {
+            name
+            for span in merge_ranges(ranges)
+            for name, covered in self.partition_ranges(span).items()
+            if span.contains(covered)
+        }
+
     def _first_day(self, day: date) -> date:
         return day if self.grain == "day" else day.replace(day=1)
 
@@ -298,10 +302,10 @@ class PartitionedTable(ABC):
                 rows = rows.withColumn(field.name, as_clock(named(field.name)))
         return rows.to(T.StructType([*self.schema, *further]).toNullable())
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
+    def _by_partition(self, rows: DataFrame, *groups: str) -> DataFrame:
         """Bring each partition's rows together; Spark splits those too large for one task."""
         keyed = rows.withColumn(self.partition_col, self.partition(rows))
-        return keyed.hint("rebalance", self.partition_col)
+        return keyed.hint("rebalance", *groups, self.partition_col)
 
     @staticmethod
     @contextmanager
@@ -311,13 +315,27 @@ class PartitionedTable(ABC):
 
 
 class ParquetTable(PartitionedTable):
-    """A folder of Parquet files. The first write creates it and fixes its columns."""
+    """A folder of Parquet files. The first write creates it and fixes its columns.
+
+    Rows that replace others are written once, beside the table, and their files are then swapped
+    in. The files that they replace are kept in ``_replaced``.
+
+    Args:
+        publish_by: Whether the ``driver`` or the ``executors`` move files. By default the executors
+            do on object stores, where every move is a copy.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_col: str = TIME, grain: str = "day"
+        self,
+        spark: SparkSession,
+        path: str,
+        time_col: str = TIME,
+        grain: str = "day",
+        publish_by: str | None = None,
     ) -> None:
         super().__init__(spark, time_col, grain)
         self._folder = Folder(spark, path)
+        self.swaps = Swaps(self._folder, mover_for(self._folder, publish_by))
         self._prefix = f"{self.partition_col}="
         self._schema: T.StructType | None = None
         self.path = self._folder.path
@@ -336,8 +354,8 @@ class ParquetTable(PartitionedTable):
             self._schema = schema.toNullable()
             self._folder.publish_text(_LAYOUT_FILE, self._layout())
 
-    def add_column(self, name: str, kind: T.DataType) -> None:
-        self._schema = T.StructType([*self.schema, T.StructField(name, kind)])
+    def add_column(self, name: str, kind: T.DataType, comment: str | None = None) -> None:
+        self._schema = T.StructType([*self.schema, self._new_field(name, kind, comment)])
         self._folder.write_text(_LAYOUT_FILE, self._layout())
 
     def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
@@ -351,6 +369,7 @@ class ParquetTable(PartitionedTable):
 
         All but the last file of a partition must hold exactly ``rows_per_file`` rows.
         """
+        self.recover()
         arranged = (
             rows.withColumns({self.partition_col: self.partition(rows), "_file_no": file_no})
             .repartition(self.partition_col, "_file_no")
@@ -361,42 +380,206 @@ class ParquetTable(PartitionedTable):
         with self._writing(rows.sparkSession):
             writer.partitionBy(self.partition_col).parquet(self.path)
 
+    def as_folder(self) -> ParquetTable:
+        return self
+
+    def count_window(self, window: TimeRange) -> int:
+        """What the window's files hold now. Their footers tell, unless one reaches beyond it."""
+        files = self._files_in(self._folders_of(window))
+        spans = read_spans(self._folder, files, self.time_col).values()
+        if len(spans) < len(files) or any(span.crosses(window.micros) for span in spans):
+            return super().count_window(window)
+        return sum(span.rows for span in spans if span.begins_in([window]))
+
+    def overwrite_ranges(
+        self,
+        rows: DataFrame,
+        ranges: Sequence[TimeRange],
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        with self.staging(rows) as staged:
+            self.recover()
+            incoming = staged.all_places()
+            self._replace(set(map(dirname, incoming.values())), ranges, incoming)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        expected: int | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        read = self._folder.names_of(rows.inputFiles()).values()
+        with self.staging(rows) as staged:
+            counts = {self._partition_of(name): count for name, count in staged.rows.items()}
+            self._check_rewrite(counts, expected, partitions)
+            self.recover()
+            folders = set(map(self._folder_of, partitions or counts))
+            # Rows that owe nothing to the table replace whatever the named partitions hold.
+            blind = partitions is not None and not read
+            old = self._files_in(folders) if blind else {f for f in read if dirname(f) in folders}
+            self._swap(old, staged.all_places(), lambda: self._files_in(folders) == old)
+
+    def recover(self) -> None:
+        self.swaps.recover()
+
     @contextmanager
-    def staging(self, rows: DataFrame, window_col: str) -> Iterator[StagedFiles]:
-        """Write the rows of many windows beside the table's own, for :meth:`publish` to move in.
+    def staging(self, rows: DataFrame, group_col: str | None = None) -> Iterator[StagedFiles]:
+        """Write rows beside the table's own, by one Spark action. What is left over is removed.
 
-        ``window_col`` holds the first day of each row's window. What is left over is removed.
+        Files are grouped by ``group_col``, or else by partition. For :meth:`publish`, that column
+        holds the first day of each row's window.
         """
-        name, place = f"_staging-{uuid.uuid4().hex}", [window_col, self.partition_col]
-        keyed = self._conform(rows, window_col)
-        keyed = keyed.withColumn(self.partition_col, self.partition(keyed))
-        counts: dict[date, dict[date, int]] = {}
-        try:
+        groups = [] if group_col is None else [group_col]
+        arranged = self._by_partition(self._conform(rows, *groups), *groups)
+        with self.swaps.workspace() as workspace:
             with self._writing(rows.sparkSession):
-                arranged = keyed.hint("rebalance", *place)
-                files = store(arranged, self._folder.child(f"{name}/rows"), place)
-            for window, partition, count in files.groupBy(*place).count().collect():
-                counts.setdefault(window, {})[partition] = count
-            yield StagedFiles(f"{name}/rows/{window_col}=", counts)
-        finally:
-            self._folder.remove_own(name)
-
-    def publish(self, staged: StagedFiles, window: TimeRange) -> int:
-        """Add one window's staged files to the table by renaming them; return their rows."""
-        counts = staged.counts.get(window.first_day, {})
-        for partition in counts:
-            own = f"{self._prefix}{partition}"
-            source = f"{staged.folder}{window.first_day}/{own}"
-            if not self._folder.exists(own):
-                self._folder.move(source, own)
-                continue
-            # One task may have written the same file name for several windows of a month.
-            for file in self._folder.names(source):
-                self._folder.move(f"{source}/{file}", f"{own}/{window.first_day}-{file}")
-        return sum(counts.values())
-
-    def _rewrites(self) -> Folder:
-        return Folder(self.spark, self._folder.child("_rewrites"))
+                writer = arranged.write.partitionBy(*groups, self.partition_col)
+                writer.parquet(self._folder.child(f"{workspace}/rows"))
+            yield self._staged_files(f"{workspace}/rows", nested=bool(groups))
+
+    def publish(
+        self,
+        staged: StagedFiles,
+        window: TimeRange,
+        mode: str = OVERWRITE_PARTITIONS,
+        approve: Callable[[], None] = lambda: None,
+        replacing: set[str] | None = None,
+    ) -> None:
+        """Write one window by moving its staged files in, whatever the table has become since.
+
+        Args:
+            approve: Raises if the caller may no longer write. Once another writer of the window has
+                come after a call that did not raise, the files can no longer change the table.
+            replacing: The :meth:`window_files` from which the staged rows were computed. They are
+                replaced only if the window has exactly these files still.
+        """
+        incoming = staged.places.get(window.first_day.isoformat(), {})
+        approve()
+        self.swaps.take_over(self._folders_of(window))
+        if replacing is not None:
+            self._swap(replacing, incoming, lambda: self.window_files(window) == replacing, approve)
+        elif mode == APPEND:
+            self._swap(set(), incoming, lambda: True, approve)
+        else:
+            self._replace(set(map(dirname, incoming.values())), [window], incoming, approve)
+
+    def window_files(self, window: TimeRange) -> set[str]:
+        """The files that may hold rows of a window; after :meth:`cut_files_at`, of no other."""
+        inside, astride = self._sorted_out(self._files_in(self._folders_of(window)), [window])
+        return inside | astride
+
+    def cut_files_at(self, windows: Sequence[TimeRange]) -> None:
+        """Cut the files that reach across the bounds of windows, by one action for them all.
+
+        No row changes. A window that shares its partition can then be replaced file by file.
+        """
+        shared = {
+            self._folder_of(name)
+            for window in windows
+            for name in self.partition_ranges(window).keys() - self._covered_whole([window])
+        }
+        self._cut(self._files_in(shared), windows)
+
+    def _replace(
+        self,
+        folders: set[str],
+        ranges: Sequence[TimeRange],
+        incoming: Mapping[str, str],
+        approve: Callable[[], None] = lambda: None,
+    ) -> None:
+        while True:
+            seen = self._files_in(folders)
+            inside, astride = self._sorted_out(seen, ranges)
+            if not astride:
+                break
+            self._cut(astride, ranges)
+        self._swap(inside, incoming, lambda: self._files_in(folders) == seen, approve)
+
+    def _sorted_out(self, files: set[str], ranges: Sequence[TimeRange]) -> tuple[set, set]:
+        """The files that lie inside some ranges, and those that reach across their bounds."""
+        whole, cuts = set(map(self._folder_of, self._covered_whole(ranges))), _cuts(ranges)
+        spans = self._spans({file for file in files if dirname(file) not in whole})
+        astride = {file for file, span in spans.items() if span.crosses(cuts)}
+        outside = {file for file, span in spans.items() if not span.begins_in(ranges)}
+        return files - outside - astride, astride
+
+    def _cut(self, files: set[str], ranges: Sequence[TimeRange]) -> None:
+        cuts, spans = _cuts(ranges), self._spans(files)
+        if not (astride := {file for file, span in spans.items() if span.crosses(cuts)}):
+            return
+        rows = self._read_files(astride)
+        timed = rows.withColumn("_piece", F.unix_micros(self.instant(rows)))
+        pieces = timed.withColumn("_piece", F.expr(bucket_sql("_piece", cuts)))
+        with self.staging(pieces, "_piece") as staged:
+            self._check_rewrite(staged.rows, sum(spans[file].rows for file in astride), None)
+            folders = set(map(dirname, astride))
+            self._swap(astride, staged.all_places(), lambda: astride <= self._files_in(folders))
+
+    def _swap(
+        self,
+        outgoing: set[str],
+        incoming: Mapping[str, str],
+        unchanged: Callable[[], bool],
+        approve: Callable[[], None] = lambda: None,
+    ) -> None:
+        def check() -> None:
+            approve()
+            if not unchanged():
+                raise PartitionChanged(f"Files of {self.path} changed before they were replaced")
+
+        if outgoing or incoming:
+            self.swaps.swap(outgoing, incoming, check)
+
+    def _staged_files(self, root: str, nested: bool) -> StagedFiles:
+        groups = [f"{root}/{name}" for name in self._folder.names(root) if "=" in name]
+        folders = {
+            group.rpartition("=")[2]: self._files_in([group]) if nested else {group}
+            for group in groups
+        }
+        sharers = Counter(basename(folder) for own in folders.values() for folder in own)
+
+        def place(group: str, file: str) -> str:
+            # One task may have written the same file name for several groups of a partition.
+            partition = basename(dirname(file))
+            return f"{partition}/{f'{group}-' if sharers[partition] > 1 else ''}{basename(file)}"
+
+        places = {
+            group: {file: place(group, file) for file in sorted(self._files_in(own))}
+            for group, own in folders.items()
+        }
+        spans = self._spans({file for files in places.values() for file in files})
+        rows = {group: sum(spans[file].rows for file in files) for group, files in places.items()}
+        return StagedFiles(places, rows)
+
+    def _spans(self, files: set[str]) -> dict[str, FileSpan]:
+        """From the footers where they tell, and for all other files from one scan of the time."""
+        spans = read_spans(self._folder, files, self.time_col)
+        if unknown := files - spans.keys():
+            rows = self._read_files(unknown)
+            time = F.unix_micros(self.instant(rows))
+            summary = [F.count("*"), F.count(time), F.min(time), F.max(time)]
+            scanned = rows.groupBy(F.col("_metadata.file_path")).agg(*summary).collect()
+            names = self._folder.names_of([uri for uri, *_ in scanned])
+            spans |= dict.fromkeys(unknown, FileSpan())
+            spans |= {names[uri]: FileSpan(*span) for uri, *span in scanned}
+        return spans
+
+    def _folder_of(self, partition: Partition) -> str:
+        return self._prefix + (partition or _NULL_FOLDER)
+
+    def _partition_of(self, folder: str) -> Partition:
+        name = folder.removeprefix(self._prefix)
+        return None if name == _NULL_FOLDER else name
+
+    def _folders_of(self, window: TimeRange) -> set[str]:
+        return set(map(self._folder_of, self.partition_ranges(window)))
+
+    def _files_in(self, folders: Iterable[str]) -> set[str]:
+        entries = ((folder, name) for folder in folders for name in self._folder.names(folder))
+        return {f"{folder}/{name}" for folder, name in entries if not name.startswith(("_", "."))}
+
+    def _read_files(self, files: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, sorted(map(self._folder.child, files)))
 
     def _layout(self) -> str:
         columns = self.schema.jsonValue()
@@ -419,14 +602,10 @@ class ParquetTable(PartitionedTable):
 
     def _stored_partitions(self) -> set[Partition]:
         folders = [name for name in self._folder.names() if name.startswith(self._prefix)]
-        names = [folder.removeprefix(self._prefix) for folder in folders]
-        return {None if name == _NULL_FOLDER else name for name in names}
-
-    def _partition_path(self, partition: Partition) -> str:
-        return self._folder.child(self._prefix + (partition or _NULL_FOLDER))
+        return set(map(self._partition_of, folders))
 
     def _read(self, partitions: Iterable[Partition]) -> DataFrame:
-        return read_folders(self.spark, self.schema, sorted(map(self._partition_path, partitions)))
+        return self._read_files(map(self._folder_of, partitions))
 
     def _read_between(self, bounds: Sequence[tuple[str, str]]) -> DataFrame:
         return self._read(
@@ -436,11 +615,16 @@ class ParquetTable(PartitionedTable):
         )
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        writer = self._by_partition(rows).write.mode("overwrite" if overwrite else "append")
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col)
-        with self._writing(rows.sparkSession):
-            writer.parquet(self.path)
+        if overwrite:
+            with self.staging(rows) as staged:
+                folders = set(map(dirname, staged.all_places().values()))
+                old = self._files_in(folders)
+                self._swap(old, staged.all_places(), lambda: self._files_in(folders) == old)
+        else:
+            writer = self._by_partition(rows).write.mode("append").partitionBy(self.partition_col)
+            with self._writing(rows.sparkSession):
+                writer.parquet(self.path)
+
 
-    def _clear(self, partition: Partition) -> None:
-        nothing = empty_frame(self.spark, self.schema)
-        nothing.write.mode("overwrite").parquet(self._partition_path(partition))
+def _cuts(ranges: Iterable[TimeRange]) -> list[int]:
+    return sorted({bound for span in ranges for bound in span.micros})

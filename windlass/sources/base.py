@@ -38,7 +38,7 @@ class Batch:
 class Source(ABC):
     """Rows that can be extracted window by window."""
 
-    #: Whether reading twice is cheap and gives the same rows. Other sources are copied once.
+    #: Whether reading twice is cheap and gives the same rows. Other sources are read once.
     repeatable: bool = True
 
     #: Whether one window can be read without passing over the rows of the others.
@@ -63,6 +63,10 @@ class Source(ABC):
         """How many rows no window extracts because their time, though present, cannot be read."""
         return 0
 
+    def size_bytes(self) -> int | None:
+        """About how large the whole source is, if that is known without reading it."""
+        return None
+
     def known_columns(self) -> list[str] | None:
         """The columns that rows will have, if that is known without contacting the source."""
         return None

@@ -6,21 +6,23 @@ computed from its time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.frames import named
+from windlass.frames import named, planned_bytes
 from windlass.functions.conversion import holds_value, to_instant
 from windlass.operators.normalize import require_columns
 from windlass.schemas import TIME
 from windlass.sinks.tables import PartitionedTable
 from windlass.sources.base import WINDOW, Batch, Source
+from windlass.sources.file_index import FileTimeIndex, list_files
+from windlass.sources.text_files import only_files
 from windlass.timerange import TimeRange, in_ranges
 
-
 _TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 
 
@@ -76,6 +78,9 @@ class FrameSource(Source):
     def unreadable_times(self) -> int:
         return count_unreadable_times(self.frame, self.time_col, self.time_formats)
 
+    def size_bytes(self) -> int:
+        return planned_bytes(self.frame)
+
     def known_columns(self) -> list[str]:
         return self.frame.columns
 
@@ -84,7 +89,11 @@ class FrameSource(Source):
 
 
 class FileSource(FrameSource):
-    """Files in a format that Spark reads. Text formats need a ``schema``: nothing is guessed."""
+    """Files in a format that Spark reads. Text formats need a ``schema``: nothing is guessed.
+
+    Where times are text, or the format keeps no statistics, give the path of a ``time_index``. Each
+    run then indexes the files that are new or changed, and a batch opens those that overlap it.
+    """
 
     def __init__(
         self,
@@ -94,13 +103,49 @@ class FileSource(FrameSource):
         time_col: str = TIME,
         file_format: str = "parquet",
         time_formats: Sequence[str] = (),
+        time_index: str | None = None,
         **options: str,
     ) -> None:
         if schema is None and file_format in ("csv", "json"):
             raise ValueError(f"Reading {file_format} files needs a declared schema")
         reader = spark.read.format(file_format).options(**{"timeZone": "UTC", **options})
-        frame = (reader if schema is None else reader.schema(schema)).load(path)
-        super().__init__(frame, time_col, f"{file_format}:{path}", time_formats)
+        self._open = partial((reader if schema is None else reader.schema(schema)).load, path)
+        super().__init__(self._open(), time_col, f"{file_format}:{path}", time_formats)
+        self._list = partial(list_files, spark, path, **options)
+        self._options = options
+        self._index = None if time_index is None else FileTimeIndex(spark, time_index)
+        self._refreshed = False
+
+    def unreadable_times(self) -> int:
+        if self._index is None:
+            return super().unreadable_times()
+        return self._current_index().unreadable_times()
+
+    def close(self) -> None:
+        self._refreshed = False
+
+    def _scan(self, *ranges: TimeRange) -> DataFrame:
+        if self._index is None:
+            return super()._scan(*ranges)
+        files = self._current_index().files_for(ranges)
+        rows = only_files(self.frame, files)
+        return scan_ranges(rows, self.time_col, *ranges, time_formats=self.time_formats)
+
+    def _current_index(self) -> FileTimeIndex:
+        if not self._refreshed:
+            # Listed first, a file that changes in between is indexed again by the next run.
+            listing, self.frame = self._list(), self._open()
+            settings = F.concat(self.settings(), F.lit(f";options={sorted(self._options.items())}"))
+            self._index.refresh(listing, settings, self._times)
+            self._refreshed = True
+        return self._index
+
+    def _times(self, files: Collection[str]) -> DataFrame:
+        spelled = named(self.time_col)
+        time = to_instant(spelled, self._time_type, self.time_formats)
+        unreadable = holds_value(spelled, self._time_type) & time.isNull()
+        rows = only_files(self.frame, files).select("_metadata.file_path", time, unreadable)
+        return rows.toDF("file_name", "time", "unreadable")
 
 
 class TableSource(FrameSource):

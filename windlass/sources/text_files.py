@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,23 +14,38 @@ from windlass.storage import materialize
 
 _NAMES = schema_of(file_name=TEXT)
 
+# The option with which a scan finds files at any depth of a folder.
+ALL_DEPTHS = {"recursiveFileLookup": "true"}
+
+
+def file_names(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The ``file_name`` of every file at a path. Scans pass over empty ones; this does not."""
+    files = spark.read.options(**options).text(path).inputFiles()
+    return name_table(spark, [name.replace(":///", ":/", 1) for name in files])
+
 
-def file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file under a folder. Scans pass over empty ones; this does not."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
-    return local_frame(spark, [(name.replace(":///", ":/", 1),) for name in files], _NAMES)
+def name_table(spark: SparkSession, names: Collection[str]) -> DataFrame:
+    return local_frame(spark, [(name,) for name in names], _NAMES)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def only_files(scan: DataFrame, names: Collection[str]) -> DataFrame:
+    """The rows of some of a scan's files. Spark leaves out the others when it plans its tasks."""
+    # As one text, the names reach the JVM in a single call.
+    escaped = (name.replace("\\", "\\\\").replace("'", "\\'") for name in names)
+    listed = "', '".join(escaped)
+    return scan.where(f"_metadata.file_path IN ('{listed}')")
+
+
+def read_lines(spark: SparkSession, folder: str, only: Collection[str] | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` for every line of every file under a folder.
 
     A large file is read in many splits. Each split numbers its own lines, and only the splits'
-    lengths are brought together to turn those numbers into positions in the file.
+    lengths are brought together to turn those numbers into positions in the file. With ``only``,
+    no file of another name is opened.
     """
+    scan = spark.read.options(**ALL_DEPTHS).text(folder)
     lines = materialize(
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
+        (scan if only is None else only_files(scan, only)).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),

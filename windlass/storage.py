@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cached_property
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,6 +25,11 @@ from windlass.session import parquet_settings, session_settings
 # Up to this many folders are listed faster one by one than by a Spark job.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
+# Hadoop's schemes for stores on which a rename is a copy, each with its name in ``pyarrow.fs``.
+OBJECT_STORES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
+
+_FOOTER_THREADS = 16
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,6 +37,7 @@ class Folder:
     """A folder on any file system that Spark can reach. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
@@ -37,6 +48,8 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        if self._mounted is not None:
+            return (self._mounted / name).exists()
         return self._files.exists(self._hadoop_path(self.child(name)))
 
     def names(self, name: str = "") -> list[str]:
@@ -56,17 +69,43 @@ class Folder:
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
     def read_bytes(self, name: str) -> bytes:
-        stream = self._files.open(self._hadoop_path(self.child(name)))
-        try:
+        if self._mounted is not None:
+            return (self._mounted / name).read_bytes()
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+
+    def read_if_present(self, name: str) -> bytes | None:
+        """None for a file that is not there, or has gone since it was listed."""
+        try:
+            return self.read_bytes(name)
+        except (FileNotFoundError, Py4JJavaError):
+            return self.read_bytes(name) if self.exists(name) else None
 
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 
+    def footers(self, names: Collection[str]) -> dict[str, pq.FileMetaData]:
+        """The footers of some Parquet files. None of their rows is read."""
+        if self._mounted is not None:
+            return {name: pq.read_metadata(self._mounted / name) for name in names}
+        with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+            return dict(zip(names, pool.map(self._remote_footer, names)))
+
     def create(self, name: str = "") -> None:
-        self._files.mkdirs(self._hadoop_path(self.child(name)))
+        if self._mounted is not None:
+            (self._mounted / name).mkdir(parents=True, exist_ok=True)
+        else:
+            self._files.mkdirs(self._hadoop_path(self.child(name)))
+
+    def names_of(self, uris: Collection[str]) -> dict[str, str]:
+        """For those of some file addresses from Spark that lie in the folder, their names in it."""
+        own, addresses = urlsplit(self.uri()), {uri: urlsplit(uri) for uri in uris}
+        root = f"{unquote(own.path).rstrip('/')}/"
+        return {
+            uri: unquote(address.path).removeprefix(root)
+            for uri, address in addresses.items()
+            if address[:2] == own[:2] and unquote(address.path).startswith(root)
+        }
 
     def uri(self) -> str:
         """The folder's address with its scheme, which means the same on every machine."""
@@ -91,13 +130,51 @@ class Folder:
         self.move(self._draft(content), name)
 
     def move(self, name: str, new_name: str) -> None:
-        if not self._files.rename(*self._paths(name, new_name)):
-            raise OSError(f"Cannot move {self.child(name)} to {self.child(new_name)}")
+        if not self.try_move(name, new_name):
+            raise FileNotFoundError(self.child(name))
+
+    def try_move(self, name: str, new_name: str) -> bool:
+        """Give a file an unused name in an existing folder. False if the file is not there."""
+        try:
+            if self._mounted is not None:
+                _rename_with_checksum(self._mounted / name, self._mounted / new_name)
+            elif not self._files.rename(*self._paths(name, new_name)):
+                raise OSError(f"Cannot move {self.child(name)} to {self.child(new_name)}")
+        except (OSError, Py4JJavaError):
+            if self.exists(name):
+                raise
+            return False
+        return True
+
+    def try_move_folder(self, name: str, new_name: str) -> bool:
+        """Rename a folder in one step. False if that cannot be done, as when the name is in use."""
+        try:
+            if self._mounted is not None:
+                os.rename(self._mounted / name, self._mounted / new_name)
+            else:
+                # Hadoop's plain rename would put the folder inside one that has the new name.
+                contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+                option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+                no_options = self.spark.sparkContext._gateway.new_array(option, 0)
+                strict = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+                strict.rename(*self._paths(name, new_name), no_options)
+        except (OSError, Py4JJavaError):
+            return False
+        return True
 
     def remove_own(self, name: str = "") -> None:
         """Remove a file or folder. Only for what the caller has made under a name of its own."""
         self._files.delete(self._hadoop_path(self.child(name)), True)
 
+    def _remote_footer(self, name: str) -> pq.FileMetaData:
+        """A Parquet file ends with its footer, the footer's length and a mark of four bytes."""
+        path = self._hadoop_path(self.child(name))
+        footer_end = self._files.getFileStatus(path).getLen() - 8
+        with closing(self._files.open(path)) as stream:
+            stream.seek(footer_end)
+            stream.seek(footer_end - int.from_bytes(stream.readNBytes(4), "little"))
+            return pq.read_metadata(pa.BufferReader(bytes(stream.readAllBytes())))
+
     def _draft(self, content: bytes) -> str:
         draft = f"_draft-{uuid.uuid4().hex}"
         if self._mounted is None:
@@ -120,6 +197,12 @@ class Folder:
         return [self._hadoop_path(self.child(name)) for name in names]
 
 
+def _rename_with_checksum(file: Path, new: Path) -> None:
+    os.rename(file, new)
+    with suppress(FileNotFoundError):
+        os.rename(file.with_name(f".{file.name}.crc"), new.with_name(f".{new.name}.crc"))
+
+
 def _visible_names(folder: Path) -> list[str]:
     """What Hadoop lists of a folder on disk: all but its own checksum files."""
     try:
@@ -131,6 +214,12 @@ def _visible_names(folder: Path) -> list[str]:
     return sorted(name for name in names if not (name.startswith(".") and name.endswith(".crc")))
 
 
+def arrow_address(uri: str) -> str:
+    """An address as Hadoop spells it, such as ``s3a://bucket/key``, for ``pyarrow.fs``."""
+    scheme, colon, rest = uri.partition(":")
+    return f"{OBJECT_STORES.get(scheme, scheme)}{colon}{rest}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext

@@ -56,6 +56,7 @@ class AppendOnce:
 
     def __init__(self, table: PartitionedTable, schema: T.StructType) -> None:
         table.prepare(schema)
+        table.recover()
         if DELIVERY not in table.schema.names:
             table.add_column(DELIVERY, T.StringType())
         self._table = table
@@ -70,6 +71,6 @@ class AppendOnce:
             stored = self._table.read_partitions(self._table.partitions_of(rows))
             ours = F.col(DELIVERY).eqNullSafe(stamp)
             if not stored.where(ours).isEmpty():
-                self._table.overwrite_partitions(stamped.unionByName(stored.where(~ours)))
+                self._table.rewrite(stamped.unionByName(stored.where(~ours)))
                 return
         self._table.append(stamped)

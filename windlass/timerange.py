@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from windlass.functions.conversion import BOUND_PATTERN
 from windlass.functions.times import clock_literal, instant_literal
 
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+
 
 def utc_moment(value: str | datetime) -> datetime:
     """A naive UTC datetime from text ending in ``Z`` or from a datetime (naive means UTC)."""
@@ -23,6 +25,10 @@ def utc_moment(value: str | datetime) -> datetime:
     return datetime.fromisoformat(value[:-1])
 
 
+def utc_now() -> datetime:
+    return utc_moment(datetime.now(timezone.utc))
+
+
 def midnight(day: date) -> datetime:
     """The moment at which a day begins."""
     return datetime(day.year, day.month, day.day)
@@ -50,13 +56,18 @@ class TimeRange:
         """The text by which errors and manifests name a window."""
         return f"{self.start.isoformat()}+00:00__{self.end.isoformat()}+00:00"
 
+    @property
+    def micros(self) -> tuple[int, int]:
+        """Both bounds in microseconds since 1970."""
+        return (self.start - _EPOCH) // _MICROSECOND, (self.end - _EPOCH) // _MICROSECOND
+
     @property
     def first_day(self) -> date:
         return self.start.date()
 
     @property
     def last_day(self) -> date:
-        return (self.end - timedelta(microseconds=1)).date()
+        return (self.end - _MICROSECOND).date()
 
     def days(self) -> list[date]:
         """Every UTC day that the range touches."""
