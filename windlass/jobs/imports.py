@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import named, union_all
+from windlass.frames import named, union_all, zero_if_null
 from windlass.functions.window_text import UNREADABLE_TIMES
 from windlass.jobs.backfill import Backfill
 from windlass.jobs.errors import BackfillError, RowsLost
@@ -20,12 +21,15 @@ from windlass.operators.normalize import (
 )
 from windlass.operators.skew import lookup_join
 from windlass.operators.versions import latest_rows
-from windlass.operators.windows import grid_span
-from windlass.schemas import TRADE_KEY
+from windlass.operators.windows import DEFAULT_CHUNK_DAYS, grid, grid_span
+from windlass.schemas import BOUNDS, TRADE_KEY
 from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import PartitionedTable
+from windlass.sources.base import WINDOW, Batch
+from windlass.sources.exports import TextExport
 from windlass.sources.files import FrameSource
 from windlass.storage import materialize
+from windlass.timerange import TimeRange
 
 
 def load_with_quarantine(
@@ -114,3 +118,23 @@ def _append_counted(target: PartitionedTable, rows: DataFrame) -> int:
     before = target.read().count()
     target.append(rows)
     return target.read().count() - before
+
+
+def file_window_rows(
+    export: TextExport, span: TimeRange, chunk_days: int = DEFAULT_CHUNK_DAYS
+) -> DataFrame:
+    """Which files each window of an indexed export opens, and the ``window_rows`` it finds there.
+
+    A file that many windows open for nothing has a stray time that stretches its span.
+    """
+    bounds = grid(export.spark, span, chunk_days).select(*BOUNDS).collect()
+    batch = Batch(tuple(sorted(TimeRange(*row) for row in bounds)), chunk_days)
+    start, place = F.col(WINDOW).cast("timestamp_ntz").alias("range_start"), ["file_name", *BOUNDS]
+    with closing(export):
+        opened = export.time_index().file_windows(span, chunk_days)
+        found = export.extract(batch).groupBy("file_name", start).agg(
+            F.count("*").alias("window_rows")
+        )
+        counted = zero_if_null(opened.join(found, place[:2], "left"), "window_rows")
+        shown = counted.select(*place, "first_time", "last_time", "window_rows")
+        return materialize(shown, "file-windows")
