@@ -7,19 +7,26 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, column_of, frame, rows_of, span
 from windlass import Backfill, BackfillError, CatalogTable, JdbcSource, Ledger, ParquetTable
 from windlass.cli import main
 from windlass.config import Config, ConfigError, build_backfill, run_config_file
+from windlass.functions.times import clock_literal
 from windlass.operators.specs import window_manifest
 from windlass.schemas import JOB_SPECS
 from windlass.sources.base import Batch
+from windlass.sources.read_cuts import balanced_cuts
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 TEMPLATE = (
@@ -122,6 +129,41 @@ def test_fetch_size_and_connections_do_not_change_the_rows(job, fetch_size, conn
     assert source.extract(batch).rdd.getNumPartitions() == 2 * connections
 
 
+def test_a_window_with_most_rows_in_one_hour_is_read_evenly(spark, url, job):
+    seconds = F.when(F.col("id") < 1800, 200_000 + 2 * F.col("id")).otherwise(F.col("id") * 300)
+    time = F.timestamp_add("SECOND", seconds, clock_literal(at("03-01"))).alias("trade_timestamp")
+    rows = spark.range(2000, numPartitions=1).select("id", time, F.lit(1.5).alias("price"))
+    rows.write.jdbc(url, "rush", properties={"driver": DERBY})
+    template = BY_TIME.replace("ticks", "rush")
+    source = replace(job.source, query_template=template, connections_per_window=8)
+
+    def rows_by_connection(split_by: str) -> list[int]:
+        read = replace(source, split_by=split_by).read_window(span("03-01", "03-08"))
+        return column_of(read.groupBy(F.spark_partition_id()).count(), "count")
+
+    balanced = rows_by_connection("rows")
+    assert sum(balanced) == 2000 and balanced == pytest.approx([250] * 8, rel=0.1)
+    assert max(rows_by_connection("time")) == 1800
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.sets(st.integers(0, 99) | st.integers(0, 86_400 * 10**6 - 1)), st.integers(2, 9))
+def test_histograms_place_every_cut_however_the_rows_crowd(offsets, parts):
+    day = span("03-01", "03-02")
+    times, asked = sorted(day.start + timedelta(microseconds=each) for each in offsets), []
+
+    def histograms(requests):
+        asked.append(requests)
+        ranges, probes = requests[day]
+        inside = [time for time in times if any(r.start <= time < r.end for r in ranges)]
+        return {day: Counter(bisect_right(probes, time) for time in inside)}
+
+    cuts, share = balanced_cuts([day], parts, histograms)[day], len(times) / parts
+    assert cuts == sorted(cuts) and len(cuts) == parts - 1 and len(asked) <= 7
+    for part, cut in enumerate(cuts, 1):
+        assert abs(bisect_left(times, cut) - part * share) <= max(0.05 * share, 1)
+
+
 def test_a_template_on_the_wrong_column_fails_before_writing(job):
     with pytest.raises(BackfillError, match="Rows outside.*4 extracted rows"):
         replace(job, source=replace(job.source, query_template=BY_ARRIVAL)).run()

@@ -9,7 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +25,18 @@ from windlass.operators.transitions import pending_windows
 from windlass.plans.index import all_plans
 from windlass.schemas import BOUNDS
 from windlass.storage import scratch_scope, store
-from windlass.timerange import TimeRange, utc_moment
+from windlass.timerange import TimeRange, utc_moment, utc_now
 
 JobCommand = Callable[[Backfill, argparse.Namespace], DataFrame]
 
 
-def _now() -> datetime:
-    return utc_moment(datetime.now(timezone.utc))
-
-
 def _run(job: Backfill, options: argparse.Namespace) -> DataFrame:
     job = replace(job, reclaim_running=options.reclaim_running)
     return job_progress(run_worker(job, *options.worker) if options.worker else job.run())
 
 
 def _catch_up(job: Backfill, options: argparse.Namespace) -> DataFrame:
-    return job_progress(catch_up(job, options.as_of or _now()))
+    return job_progress(catch_up(job, options.as_of or utc_now()))
 
 
 def _plan(job: Backfill, _options: argparse.Namespace) -> DataFrame:
@@ -54,7 +50,7 @@ def _status(job: Backfill, _options: argparse.Namespace) -> DataFrame:
 
 
 def _release(job: Backfill, options: argparse.Namespace) -> DataFrame:
-    released = job.ledger.release_stuck(_now(), timedelta(hours=options.hours), job.own_entries())
+    released = job.ledger.release_stuck(utc_now(), timedelta(hours=options.hours), job.own_entries())
     return released.entries.select(*BOUNDS, "started_at").orderBy(*BOUNDS)
 
 
