@@ -41,6 +41,18 @@ def test_an_error_in_a_later_step_keeps_the_earlier_ones(spark, load, monkeypatc
     assert column_of(load.target.read(), "trade_id") == [1, 2, 4]
 
 
+@pytest.mark.parametrize("rows_per_step", [1, BulkLoad.rows_per_step])
+def test_steps_do_not_decide_which_old_rows_of_a_month_survive(spark, load, rows_per_step):
+    months = ParquetTable(spark, load.target.path, grain="month")
+    load = replace(load, target=months, rows_per_step=rows_per_step)
+    fill(load, trade(70, "01-02"), trade(71, "01-21", "perp"))
+    weeks = [window("01-01", "01-08"), window("01-20", "01-22")]
+    windows = planned(spark, *weeks, *[week | {"dataset": "perp"} for week in weeks])
+    failed = load.run(windows).where("status = 'FAILED'")
+    assert rows_of(failed, "dataset", "src_rows", "dst_rows") == [("perp", 0, 1)]
+    assert column_of(months.read(), "trade_id") == [1, 2, 3, 4, 71]
+
+
 def test_far_apart_windows_read_only_their_own_days(spark, load, monkeypatch):
     scanned = []
 

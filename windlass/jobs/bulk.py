@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.frames import named, union_all, zero_if_null
+from windlass.frames import named, planned_bytes, union_all, zero_if_null
 from windlass.functions.conversion import to_instant
 from windlass.functions.times import as_instant, clock_literal, utc_day
 from windlass.functions.window_text import (
@@ -137,7 +137,8 @@ class BulkLoad:
 
     def _cuts(self, windows: DataFrame) -> list[datetime]:
         """The midnights at which one step ends and the next begins."""
-        if self.source.count() <= self.rows_per_step:
+        # A row takes a byte or more, so a source of few bytes cannot have too many.
+        if planned_bytes(self.source) <= self.rows_per_step:
             return []
         time = self._extraction_time
         rows = scan_ranges(self.source, time, *covered_days(windows))
@@ -227,17 +228,17 @@ class BulkLoad:
     def _overwrite(self, new: DataFrame, windows: DataFrame) -> None:
         """Write ``new`` rows in place of the old rows of some windows.
 
-        An old row gives way only if its share of its partition receives a new row. All other rows
-        of a rewritten partition are carried over.
+        An old row gives way only if its share of its UTC day receives a new row, whatever the
+        table's grain. All other rows of a rewritten partition are carried over.
         """
-        partition = self.target.partition(new).alias("_partition")
-        receiving = materialize(new.select(*self.share, partition).distinct(), "receiving")
+        day = utc_day(self.target.instant(new)).alias("_date")
+        receiving = materialize(new.select(*self.share, day).distinct(), "receiving")
         replaced = (
             disjoint_pieces(windows, self.share)
-            .withColumn("_partition", self.target.partition_of_day(piece_date()))
-            .join(receiving, [*self.share, "_partition"], "left_semi")
+            .withColumn("_date", piece_date())
+            .join(receiving, [*self.share, "_date"], "left_semi")
         )
-        touched = self.target.partitions_named(receiving, F.col("_partition"))
+        touched = self.target.partitions_named(receiving, F.col("_date"))
         kept = join_pieces(
             self._with_instants(self.target.read_partitions(touched)),
             materialize(replaced, "replaced"),
