@@ -75,13 +75,20 @@ class WindowCounter:
         ``counts`` names the new column, or maps several names to conditions on the rows.
         """
         conditions = {counts: F.lit(True)} if isinstance(counts, str) else counts
-        tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        tallies = {name: F.count_if(condition) for name, condition in conditions.items()}
+        return self.with_totals(windows, rows, tallies, time)
+
+    def with_totals(
+        self, windows: DataFrame, rows: DataFrame, sums: Mapping[str, Column], time: str = TIME
+    ) -> DataFrame:
+        """Like :meth:`with_counts`, for any named aggregates of the rows that add up."""
+        tallies = [aggregate.alias(name) for name, aggregate in sums.items()]
         points = self.condense(rows.where(in_ranges(named(time), self.ranges)), tallies, time)
         total = self._total_by_pieces if self._by_pieces else self._total_by_running_sums
-        totals, place = total(points, list(conditions)), [*self._keys, *BOUNDS]
+        totals, place = total(points, list(sums)), [*self._keys, *BOUNDS]
         # There is at most one total per window, and it is smaller than the window's two bounds.
         counted = lookup_join(windows, totals, place, "left", size=self._bound_bytes)
-        return zero_if_null(counted, *conditions).select(*windows.columns, *conditions)
+        return zero_if_null(counted, *sums).select(*windows.columns, *sums)
 
     def condense(
         self, rows: DataFrame, aggregates: Sequence[Column], time: str = TIME

@@ -104,7 +104,28 @@ def backfill_unvalidated(
 ) -> DataFrame:
     """Reload over the existing destination without validation; both counts are still recorded."""
     migration = Migration(spark, data_dir, span)
-    job = migration.trades_backfill(target=migration.lake_copy(), validate_counts=False)
+    return _reloaded(migration, migration.lake_copy())
+
+
+def backfill_month_reload(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
+    """Reload filled month partitions window by window, cutting their old files only once."""
+    migration = Migration(spark, data_dir, span)
+    return _reloaded(migration, migration.lake_copy("month"))
+
+
+def backfill_executor_publishing(
+    spark: SparkSession, data_dir: str, span: TimeRange = MIGRATION_RANGE
+) -> DataFrame:
+    """Reload the destination as on an object store: the executors move every file."""
+    migration = Migration(spark, data_dir, span)
+    table = ParquetTable(spark, migration.lake_copy().path, publish_by="executors")
+    return _reloaded(migration, table)
+
+
+def _reloaded(migration: Migration, table: ParquetTable) -> DataFrame:
+    job = migration.trades_backfill(target=table, validate_counts=False)
     totals = with_table_totals(job, job.run(), "rows_in_table", [("volume_sum", "volume")])
     return totals.select(*OUTCOME, "volume_sum")
 

@@ -68,6 +68,16 @@ SELECT range_start, range_end, 'DONE' AS status, src AS src_row_count, dst AS ds
 FROM {_RELOADED_TOTALS}
 """
 
+BACKFILL_EXECUTOR_PUBLISHING_SQL = BACKFILL_UNVALIDATED_SQL
+
+BACKFILL_MONTH_RELOAD_SQL = f"""
+SELECT range_start, range_end, 'DONE' AS status, n AS src_row_count,
+       if(n > 0, n, count(trade_id)) AS dst_row_count,
+       if(n > 0, loaded.volume_sum, {exact_sum("volume")}) AS volume_sum
+FROM {WINDOW_TOTALS} loaded LEFT JOIN lake_trades ON {IN_BOUNDS}
+GROUP BY range_start, range_end, n, loaded.volume_sum
+"""
+
 BACKFILL_CHANGED_GRID_SQL = f"""
 WITH runs AS (
     SELECT range_start, range_end, min(run_no) AS run_no

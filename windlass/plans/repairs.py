@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windlass.jobs import imports, layout, repair
+from windlass.jobs import imports, layout, purge, repair
 from windlass.plans.migration import MIGRATION_RANGE, Migration
 from windlass.schemas import ARRIVAL, TIME, TRADE_KEY
 from windlass.sinks.quarantine import Quarantine
@@ -54,3 +54,13 @@ def repartition_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the destination from month to day partitions, in few sorted files."""
     migration = Migration(spark, data_dir)
     return layout.repartition_table(migration.lake_copy("month"), migration.new_table())
+
+
+def purge_migrated_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from the source the finished windows of which the destination holds every row."""
+    migration = Migration(spark, data_dir)
+    source = migration.new_table()
+    source.append(migration.read("trades"))
+    destination, entries = migration.read("lake_trades"), migration.read("load_ledger")
+    verdicts = purge.verdict_log(spark, migration.scratch("verdicts"))
+    return purge.purge_source(source, destination, entries, verdicts)

@@ -10,6 +10,7 @@ from windlass.plans.common_sql import (
     exact_sum,
     in_window,
     parsed_time,
+    rows_held,
     trimmed_number,
 )
 
@@ -91,3 +92,28 @@ FROM (SELECT *, coalesce((
       FROM lake_trades stored)
 GROUP BY 1, 2 HAVING rows_removed > 0
 """
+
+_WHOLE_ROW = """dataset, trade_id, symbol, side, trade_timestamp, dispatcher_time, price, volume,
+    flags, route, note"""
+
+PURGE_MIGRATED_SOURCE_SQL = f"""
+WITH done AS (FROM load_ledger WHERE status = 'DONE'),
+converted AS (
+    SELECT * REPLACE (TRY_CAST(price AS DECIMAL(18, 8)) AS price,
+                      TRY_CAST(volume AS DECIMAL(26, 8)) AS volume),
+           (abs(trades.price) >= 9999999999.999999995
+            OR abs(trades.volume) >= 999999999999999999.999999995) IS TRUE AS oversized
+    FROM trades),
+twinless AS MATERIALIZED (
+    SELECT {_WHOLE_ROW}, oversized FROM converted
+    EXCEPT ALL SELECT {_WHOLE_ROW}, false FROM lake_trades),
+verdicts AS MATERIALIZED (
+    SELECT job_id, dataset, range_start, range_end, {rows_held("trades", "done")} AS src_rows,
+           {rows_held("twinless", "done")} AS missing_rows
+    FROM done),
+remaining AS MATERIALIZED (
+    FROM trades t
+    WHERE NOT EXISTS (FROM verdicts v WHERE missing_rows = 0 AND {in_window("t", "v")}))
+SELECT *, missing_rows = 0 AS purged, {rows_held("remaining", "verdicts")} AS rows_left
+FROM verdicts
+"""

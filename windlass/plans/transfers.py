@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from windlass.jobs import imports
-from windlass.operators import normalize
+from windlass.operators import cutover, normalize
 from windlass.operators.pieces import rows_in_windows
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS
 from windlass.operators.transitions import is_waiting
@@ -103,3 +103,10 @@ def sink_overwrite_partial_range(
 ) -> DataFrame:
     """A month-partitioned destination after a range replaced only its own part of two months."""
     return _after_writing(Migration(spark, data_dir), window, OVERWRITE_PARTITIONS, grain="month")
+
+
+def read_during_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series as one table: finished windows from the destination, the rest from the source."""
+    migration = Migration(spark, data_dir)
+    tables = map(migration.read, ("trades", "lake_trades", "load_ledger"))
+    return cutover.read_during_migration(*tables)

@@ -93,3 +93,11 @@ SINK_OVERWRITE_PARTITIONS_SQL = _overwritten("2025-03-08", "2025-03-15", DAY)
 SINK_OVERWRITE_PARTIAL_RANGE_SQL = _overwritten(
     "2025-01-29", "2025-02-10 06:00:00", f"date_trunc('month', {DAY})"
 )
+
+_COVERED = f"EXISTS (FROM load_ledger w WHERE status = 'DONE' AND {in_window('t', 'w')})"
+
+READ_DURING_MIGRATION_SQL = f"""
+SELECT 'destination' AS origin, * FROM lake_trades t WHERE {_COVERED}
+UNION ALL
+SELECT 'source', * FROM {NORMALIZED} t WHERE NOT {_COVERED}
+"""
