@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from windlass.frames import named, planned_bytes, union_all, zero_if_null
 from windlass.functions.conversion import to_instant
-from windlass.functions.times import as_instant, clock_literal, utc_day
+from windlass.functions.times import as_instant, clock_from_micros, clock_literal, utc_day
 from windlass.functions.window_text import (
     ALREADY_FILLED,
     COUNT_MISMATCH,
@@ -228,16 +228,18 @@ class BulkLoad:
     def _overwrite(self, new: DataFrame, windows: DataFrame) -> None:
         """Write ``new`` rows in place of the old rows of some windows.
 
-        An old row gives way only if its share of its UTC day receives a new row, whatever the
-        table's grain. All other rows of a rewritten partition are carried over.
+        An old row gives way only if its share receives a new row on a day that its window has in
+        the same partition. All other rows of a rewritten partition are carried over.
         """
-        day = utc_day(self.target.instant(new)).alias("_date")
+        day, place = utc_day(self.target.instant(new)).alias("_date"), [*self.share, *BOUNDS]
         receiving = materialize(new.select(*self.share, day).distinct(), "receiving")
-        replaced = (
-            disjoint_pieces(windows, self.share)
-            .withColumn("_date", piece_date())
-            .join(receiving, [*self.share, "_date"], "left_semi")
-        )
+        pieces = day_pieces(windows.select(*place)).withColumn("_date", piece_date())
+        pieces = pieces.withColumn("_partition", self.target.partition_of_day(F.col("_date")))
+        written = pieces.join(receiving, [*self.share, "_date"], "left_semi")
+        if self.target.grain != "day":
+            written = pieces.join(written, [*place, "_partition"], "left_semi")
+        bounds = dict(zip(BOUNDS, [clock_from_micros(F.col(end)) for end in ("_from", "_until")]))
+        replaced = disjoint_pieces(written.withColumns(bounds).select(*place), self.share)
         touched = self.target.partitions_named(receiving, F.col("_date"))
         kept = join_pieces(
             self._with_instants(self.target.read_partitions(touched)),

@@ -11,7 +11,7 @@ from windlass.jobs.errors import ClaimLost, error_text
 from windlass.operators.transitions import DONE, FAILED, RUNNING, WAITING
 from windlass.schemas import BOUNDS, FENCE, JOB_KEY
 from windlass.sinks.changelog import VERSION, ChangeLog, is_note
-from windlass.timerange import TimeRange, utc_moment
+from windlass.timerange import TimeRange, utc_moment, utc_now
 
 Clock = Callable[[], datetime]
 
@@ -36,9 +36,9 @@ class Journal:
         seen: Iterable[str],
         job: Column,
         entries: Iterable[Mapping],
-        clock: Clock,
+        clock: Clock = utc_now,
     ) -> None:
-        self.entries = {_window_of(entry): dict(entry) for entry in entries}
+        self.entries = {_window_of(entry): {FENCE: 0, **entry} for entry in entries}
         self.contested = False
         self._log, self._job, self._seen, self._clock = log, job, set(seen), clock
         self._claimed: set[TimeRange] = set()
@@ -120,7 +120,7 @@ class Journal:
         self._seen |= unseen
         for row in rows:
             if all(row[name] == own[name] for name in JOB_KEY) and row[BOUNDS[0]] < row[BOUNDS[1]]:
-                # A change that no claim stands behind, such as a release, outranks all earlier ones.
+                # A change without a claim, such as a release, outranks all claims before it.
                 window, fence = _window_of(row), row[VERSION if row[FENCE] is None else FENCE]
                 self._rival_fences[window] = max(self._rival_fences.get(window, 0), fence)
 
