@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windlass.llm.arrays import SPACE, Characters, character_table, characters
-from windlass.llm.frames import Batches, map_batches, map_texts, whole_text
+from windlass.llm.frames import (
+    Batches,
+    broadcast_if_small,
+    map_batches,
+    map_texts,
+    sum_tables,
+    text_digest,
+    whole_text,
+)
 from windlass.llm.labels import agreed_labels
 from windlass.storage import Scratch
 
@@ -34,6 +42,8 @@ _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An n-gram must occur once more for every this many characters to be as present.
 _DILUTION_CHARACTERS = 500
+# Each training task sends a whole table of buckets, and the bounded sample needs no more tasks.
+_MOST_TASKS = 64
 _EXAMPLES = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("x", VectorUDT())])
 
 
@@ -89,7 +99,8 @@ def train_toxicity_model(
 
     Equal texts count once, so that a much-copied text does not pass for a vocabulary. Labels are
     read as :func:`~windlass.llm.labels.agreed_labels` says. Without examples of both classes,
-    every text scores the smoothed share of toxic examples, and 1/3 if there are none at all.
+    every text scores the smoothed share of toxic examples, and 1/3 if there are none at all, as
+    when either table is empty. A null text is an empty one, and other columns are ignored.
 
     Args:
         max_examples: The most labelled ids to learn from, chosen by a hash of the id.
@@ -102,8 +113,8 @@ def train_toxicity_model(
     if not 0 < max_features < 2**16 or min(orders) < 1:
         raise ValueError("max_features must lie between 1 and 65,535, and orders be positive")
     with Scratch() as scratch:
-        examples = scratch.store(_sample(documents, labels, max_examples), "toxicity-examples")
-        examples = examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(documents.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+        examples = _sample(documents, labels, max_examples, scratch).coalesce(tasks)
         sizes = dict(examples.groupBy("label").count().collect())
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
         prior = ToxicityModel(
@@ -111,17 +122,13 @@ def train_toxicity_model(
         )
         if not toxic or not clean:
             return prior
-        telling = (
-            _ngram_counts(examples, orders, scratch)
-            .withColumn("evidence", _g_statistic(toxic, clean))
-            .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "bucket")
-            .select("bucket", "toxic", "clean")
-            .take(max_features)
-        )
-        if not telling:
+        buckets, in_toxic, in_clean = _ngram_counts(examples, orders)
+        evidence = _g_statistic(in_toxic, toxic, in_clean, clean)
+        telling = np.argsort(-evidence, kind="stable")[:max_features]
+        telling = telling[evidence[telling] >= min_evidence]
+        if not len(telling):
             return prior
-        buckets, in_toxic, in_clean = map(np.array, zip(*telling))
+        buckets, in_toxic, in_clean = buckets[telling], in_toxic[telling], in_clean[telling]
         ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
         scaled = replace(prior, buckets=buckets, weights=ratios)
         weight = F.when(F.col("label") == 1, toxic_weight).otherwise(1.0)
@@ -141,11 +148,17 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, most: int, scratch: Scratch) -> DataFrame:
+    """The chosen examples. Equal ones are told by their digests, so that no text is shuffled."""
     present = agreed_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return rows.select("label", whole_text().alias("text")).distinct()
+    rows = rows.select("label", whole_text().alias("text"))
+    marks = {"digest": text_digest(), "row": F.monotonically_increasing_id()}
+    rows = scratch.store(rows.withColumns(marks), "toxicity-examples")
+    firsts = rows.groupBy("label", "digest").agg(F.min("row").alias("row")).select("row")
+    firsts = broadcast_if_small(scratch.store(firsts, "distinct-examples"))
+    return rows.join(firsts, "row", "left_semi").select("label", "text")
 
 
 def _lower_case(character: str) -> int:
@@ -179,41 +192,39 @@ def _occurring(part: Characters, found: Iterable[np.ndarray]) -> _Occurrences:
     return _Occurrences(part, owners, pairs & 2**_BUCKET_BITS - 1, presence)
 
 
-def _ngram_counts(examples: DataFrame, orders: tuple[int, ...], scratch: Scratch) -> DataFrame:
-    """The summed presence in either class of the buckets that several toxic examples have."""
+def _ngram_counts(
+    examples: DataFrame, orders: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that several toxic examples have, and their summed presence in either class.
+
+    The number of buckets is fixed, and bounds what is collected and broadcast here.
+    """
 
-    def summed(label: int, wanted: Broadcast | None) -> DataFrame:
-        def count(batches: Batches) -> Batches:
-            sums = np.zeros(2**_BUCKET_BITS)
+    def summed(label: int, wanted: Broadcast | None) -> np.ndarray:
+        def count(batches: Batches, sums: np.ndarray) -> None:
             for part in (part for batch in batches for part in characters(batch["text"])):
                 buckets = _ngram_buckets(part, orders)
                 if wanted is not None:
                     buckets = (each * wanted.value.take(each) for each in buckets)
                 found = _occurring(part, buckets)
                 np.add.at(sums, found.values, found.presence)
-            seen = np.flatnonzero(sums).astype(np.int32)
-            yield pa.record_batch({"bucket": seen, "presence": sums[seen].astype(np.float32)})
 
-        rows = examples.where(F.col("label") == label)
-        partial = map_batches(rows, count, "bucket int, presence float")
-        return partial.groupBy("bucket").agg(F.sum("presence").alias(("clean", "toxic")[label]))
+        return sum_tables(examples.where(F.col("label") == label), count, 2**_BUCKET_BITS)
 
-    in_toxic = scratch.store(summed(1, None).where("toxic > 1"), "toxic-ngrams")
-    # The number of buckets is fixed, and bounds what is collected and broadcast here.
-    wanted = np.zeros(2**_BUCKET_BITS, bool)
-    wanted[in_toxic.select("bucket").toArrow()["bucket"].to_numpy()] = True
-    in_clean = summed(0, examples.sparkSession.sparkContext.broadcast(wanted))
-    return in_toxic.join(in_clean, "bucket", "left").fillna(0.0)
+    in_toxic = summed(1, None)
+    in_clean = summed(0, examples.sparkSession.sparkContext.broadcast(in_toxic > 1))
+    shared = np.flatnonzero(in_toxic > 1)
+    return shared, in_toxic[shared].astype(float), in_clean[shared].astype(float)
 
 
-def _g_statistic(toxic: int, clean: int) -> Column:
+def _g_statistic(in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int) -> np.ndarray:
     """How strongly an n-gram's counts speak against it being as common in both classes."""
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    cells = []
-    for name, size in (("toxic", toxic), ("clean", clean)):
-        cells += [(F.col(name), size * share), (size - F.col(name), size * (1 - share))]
-    terms = [F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells]
-    return 2 * sum(terms)
+    share, evidence = (in_toxic + in_clean) / (toxic + clean), np.zeros(len(in_toxic))
+    for present, size in ((in_toxic, toxic), (in_clean, clean)):
+        for seen, due in ((present, size * share), (size - present, size * (1 - share))):
+            cells = (seen > 0) & (due > 0)
+            evidence[cells] += 2 * seen[cells] * np.log(seen[cells] / due[cells])
+    return evidence
 
 
 def _feature_vectors(examples: DataFrame, scaled: ToxicityModel) -> DataFrame:
