@@ -41,7 +41,8 @@ from windlass.llm.vocabulary import share_tokenizer
 from windlass.operators.skew import with_preceding
 from windlass.storage import materialize
 
-_SLICE_BYTES = 2**20
+# Tokenizing takes over ten times the memory of its text, and a worker keeps what it has taken.
+_TEXT_SLICE_BYTES, _SLICE_BYTES = 2**21, 2**20
 # Rounds are put in order in stretches of at most this many tokens, and several for each task.
 _STRETCH_TOKENS, _STRETCHES_PER_TASK = 2**22, 16
 _QUEUED = (
@@ -224,7 +225,7 @@ def _enqueue(rows: DataFrame, tokenizer: Broadcast, end_id: int) -> DataFrame:
 
     def tokenize(batches: Batches) -> Batches:
         encoder, filled = encoder_for(tokenizer.value), Counter()
-        for batch in batches:
+        for batch in _sliced(batches, "text", _TEXT_SLICE_BYTES):
             ids, ahead = encoder.encode(batch["text"], end_id), []
             tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
             for queue, count in zip(batch["queue"].to_pylist(), tokens.tolist()):
