@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +70,54 @@ def test_toxicity_without_both_classes_is_a_prior(spark, labels, score):
     assert rows_of(corpus.select(model.score())) == [pytest.approx((score,))] * 2
 
 
+def presence_of_ngrams(text: str) -> dict[int, float]:
+    """The graded presence of each hashed n-gram, character by character."""
+    padded, counts = f" {text.lower()} ", Counter()
+    for first in range(len(padded)):
+        hashed = 1
+        for length, character in enumerate(padded[first : first + 8], 1):
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+            hashed ^= hashed >> 15
+            counts[hashed >> 10] += length >= 4
+    return {key: math.tanh(count / (1 + len(padded) / 500)) for key, count in counts.items()}
+
+
+def test_toxicity_matches_plain_counts_ratios_and_a_fit_on_one_machine(toxicity):
+    texts = [insulting(n) if n % 5 == 0 else prose(60, n) for n in range(400)]
+    toxic, found = np.arange(400) % 5 == 0, map(presence_of_ngrams, texts)
+    present = np.array([[own.get(key, 0) for key in toxicity.buckets.tolist()] for own in found])
+    ratios = np.log((present[toxic].sum(axis=0) + 1) / (present[~toxic].sum(axis=0) + 1) * 322 / 82)
+    design, costs = np.column_stack([present * ratios, np.ones(400)]), np.where(toxic, 3, 1)
+    weights, penalties = np.zeros(design.shape[1]), np.append(np.full(len(ratios), 3), 0)
+    for _ in range(25):
+        scores = 1 / (1 + np.exp(-design @ weights))
+        slope = design.T @ (costs * (scores - toxic)) + penalties * weights
+        curvature = design.T * (costs * scores * (1 - scores)) @ design + np.diag(penalties)
+        weights -= np.linalg.solve(curvature, slope)
+    own_scores = 1 / (1 + np.exp(-present @ toxicity.weights - toxicity.intercept))
+    assert toxicity.probabilities(pa.array(texts)) == pytest.approx(own_scores)
+    assert own_scores == pytest.approx(scores, abs=0.002)
+    assert toxicity.weights == pytest.approx(ratios * weights[:-1], abs=0.02)
+
+
+def test_quality_matches_a_ridge_fit_on_one_machine(spark):
+    rows = [(n, prose(3 + n * n % 200, n)) for n in range(120)]
+    measured, good = measure(documents(spark, rows).repartition(5)), np.arange(120) % 2
+    model = train_quality_model(measured, frame(spark, LABELS, enumerate(good.tolist())))
+    statistics = np.array([own for _, own in rows_of(measured, "doc_id", "statistics")])
+    design = model.features(statistics)
+    kernel = design @ design.T + 0.03 * np.eye(120)
+    assert model.weights == pytest.approx(design.T @ np.linalg.solve(kernel, good), abs=1e-6)
+
+
+def test_training_on_no_documents_gives_the_priors(spark):
+    nothing, labels = documents(spark, []), frame(spark, LABELS, [(1, 1), (2, 0)])
+    toxicity = train_toxicity_model(nothing, labels).score()
+    quality = train_quality_model(measure(nothing), labels).score("statistics")
+    scored = measure(documents(spark, [(1, "one")])).select(toxicity, quality)
+    assert tuple(scored.first()) == pytest.approx((1 / 3, 0.5))
+
+
 def test_labels_are_settled_by_majority(spark):
     votes = [(1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (5, 0), (5, 0)]
     assert rows_of(agreed_labels(frame(spark, LABELS, votes))) == [(1, 1), (5, 0)]

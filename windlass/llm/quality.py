@@ -107,7 +107,8 @@ def train_quality_model(
     """Learn from ``measured`` (``doc_id``, ``statistics``) and ``labels`` (``doc_id``, ``label``).
 
     Labels are read as :func:`~windlass.llm.labels.agreed_labels` says, and a repeated row counts as
-    often as it occurs. With one class only, every text gets that class; without labels, 0.5.
+    often as it occurs. With one class only, every text gets that class; without labels, 0.5,
+    as when either table is empty. Other columns are ignored.
 
     Args:
         frequencies: Each gives a sine and a cosine feature. More approximate the kernel better.

@@ -35,7 +35,8 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) ->
     """How many tokens a whole text has, as the ``tokenizers`` library would give them.
 
     Null and empty texts have 0. The string of a special token counts as that one token, and none
-    is added. It is a column like any other: rows stay as they are, and nothing is shuffled.
+    is added. It is a column like any other: rows stay as they are, repeated ones and other columns
+    too, an empty table gives no rows, and nothing is shuffled.
     """
     shared = share_tokenizer(spark, tokenizer_path)
     return map_texts(text, lambda texts: pa.array(_counter(shared.value).count(texts)), "long")

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from windlass.llm import warc
 from windlass.llm.frames import Batches, look_up, map_batches, whole_text
 from windlass.llm.zip_directory import READ_BYTES, STORED, DamagedArchive, Member, read_directory
-from windlass.storage import Folder, Scratch, materialize
+from windlass.storage import Folder, Scratch, arrow_address, materialize
 
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -128,9 +128,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         {"bytes": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)}
     )
     measured = materialize(measured.drop("payload"), "record-digests")
+    revisit = F.col("record_type").eqNullSafe("revisit")
+    revisited = measured.where(revisit).select(F.col("refers_to_record").alias("record_id"))
     responses = measured.where("record_type = 'response'").groupBy("record_id")
     originals = responses.agg(F.min(F.struct("page_id", "bytes", "digest")).alias("original"))
-    revisit = F.col("record_type").eqNullSafe("revisit")
+    originals = originals.join(revisited.distinct(), "record_id", "left_semi")
     originals = materialize(originals.toDF("refers_to_record", "original"), "responses")
     revisits = look_up(measured.where(revisit), originals, "refers_to_record", how="left")
     rows = measured.where(~revisit).unionByName(revisits, allowMissingColumns=True)
@@ -196,7 +198,7 @@ def _page_record(page: dict, uri: str, date: str, compression: int) -> bytes:
 
 
 def _write_package(package: str, pages: Iterable[dict], date: str, compression: int) -> int:
-    files, path = FileSystem.from_uri(package)
+    files, path = FileSystem.from_uri(arrow_address(package))
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     timestamp, name = "".join(filter(str.isdigit, date)), posixpath.basename(_WARC_MEMBER)
     lines, offset, checksum = [], 0, hashlib.sha256()
@@ -227,7 +229,7 @@ def _write_package(package: str, pages: Iterable[dict], date: str, compression:
 
 
 def _open(package: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(package)
+    files, path = FileSystem.from_uri(arrow_address(package))
     return files.open_input_file(path)
 
 
