@@ -101,6 +101,6 @@ def test_an_export_sets_bad_input_aside_once_and_then_skips_it(spark, folder, tm
     later = export()
     assert extracted(later, span("01-15", "01-22")) == []
     assert extracted(later, SECOND_WEEK) == [3, 5]
-    assert sorted(Path(name).name for name in later._parsed_files) == ["second.csv", "stretched.csv"]
+    assert {Path(name).name for name in later._parsed_files} == {"second.csv", "stretched.csv"}
     assert column_of(later.bad_lines.read(), "line_text") == ["6,soon"]
     assert column_of(later.bad_files.read(), "reason") == ["missing header"]

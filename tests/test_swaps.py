@@ -122,6 +122,16 @@ def test_recovery_takes_nothing_out_if_a_staged_file_has_gone(folder):
     assert stored(folder) == OLD
 
 
+def test_recovery_brings_nothing_back_over_an_overwrite_by_another_tool(folder):
+    with pytest.raises(Killed):
+        exchange(Swaps(folder, dying_after(1)), OLD, ["day=1/new"])
+    Path(folder.child("day=1/b")).unlink()
+    put(folder, "day=1/theirs")
+    with pytest.raises(PartitionChanged, match="day=1/b was replaced"):
+        Swaps(folder, move_on_driver).recover()
+    assert stored(folder) == ["day=1/theirs", "day=2/c"]
+
+
 def test_later_writers_finish_an_interrupted_overwrite_before_their_own(spark, table):
     def months() -> ParquetTable:
         return ParquetTable(spark, table.path, grain="month")

@@ -50,7 +50,8 @@ def _status(job: Backfill, _options: argparse.Namespace) -> DataFrame:
 
 
 def _release(job: Backfill, options: argparse.Namespace) -> DataFrame:
-    released = job.ledger.release_stuck(utc_now(), timedelta(hours=options.hours), job.own_entries())
+    age = timedelta(hours=options.hours)
+    released = job.ledger.release_stuck(utc_now(), age, job.own_entries())
     return released.entries.select(*BOUNDS, "started_at").orderBy(*BOUNDS)
 
 

@@ -58,7 +58,8 @@ class BulkLoad:
         extract_by: The source column that decides a row's window, if not its event time. Rows whose
             event time then lies outside the window are strays, and fail it before it is written.
         rows_per_step: A larger load is claimed, written and recorded in several steps, oldest days
-            first. Steps meet only at midnights that no window spans, so they change no result.
+            first. Steps meet only at midnights that no window spans, so they change neither table
+            nor ledger, other than by how far a run has come when an error ends it.
     """
 
     source: DataFrame

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -110,11 +110,13 @@ class ColumnFill:
 
     def _fill(self, batch: Batch, journal: Journal) -> list[tuple]:
         """Rewrite windows; give their rows, those without a match and those in dispute."""
-        table, report = self.target.as_folder() or self.target, []
-        with self._prepared(table, batch, journal) as (counts, write):
+        table, report, counts = self.target.as_folder() or self.target, [], None
+        with ExitStack() as copies:
             for window in filter(journal.claim, batch.windows):
-                own = counts[window.first_day]
                 try:
+                    if counts is None:
+                        counts, write = copies.enter_context(self._prepared(table, batch, journal))
+                    own = counts[window.first_day]
                     _require_rows(table, window, own[ROWS])
                     write(window)
                     _require_rows(table, window, own[ROWS])

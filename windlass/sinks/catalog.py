@@ -146,8 +146,8 @@ class CatalogTable(PartitionedTable):
                 newer = stored.where(~F.input_file_name().isin(record["files"]))
                 if not newer.exceptAll(copy).isEmpty():
                     raise PartitionChanged(
-                        f"{self.name} got new rows after a rewrite was interrupted. Merge them with "
-                        f"{folder.child(name)}/rows, and then add a file {_REWRITE_ENDED} beside it."
+                        f"{self.name} got new rows after an interrupted rewrite. Merge them with "
+                        f"{folder.child(name)}/rows, then add a file {_REWRITE_ENDED} beside that."
                     )
                 self._overwrite_from(copy, record["emptied"])
             folder.write_text(f"{name}/{_REWRITE_ENDED}")

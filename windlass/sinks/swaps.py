@@ -43,6 +43,10 @@ class _Swap:
     def partitions(self) -> set[str]:
         return set(map(dirname, [*self.outgoing, *self.incoming.values()]))
 
+    @property
+    def moves(self) -> dict[str, str]:
+        return {file: f"{self.archive}/{file}" for file in self.outgoing} | self.incoming
+
     def record(self, state: str) -> str:
         return f"{_PENDING}/{self.name}.{state}"
 
@@ -103,24 +107,24 @@ class Swaps:
                     break
 
     def _complete(self, swap: _Swap) -> None:
-        lost = [move for move in swap.incoming.items() if not any(map(self.folder.exists, move))]
+        lost = [move for move in swap.moves.items() if not any(map(self.folder.exists, move))]
         if not self.folder.exists(swap.record(_BEGUN)):
             return
         if lost:
-            raise RowsLost(
-                f"The unfinished write {self.folder.child(swap.record(_BEGUN))} lacks its staged "
-                f"file {lost[0][0]}. What it has replaced so far lies in {swap.archive}."
-            )
+            file, record = lost[0][0], self.folder.child(swap.record(_BEGUN))
+            advice = f"Put its partitions right, with {swap.archive} if need be, and remove it."
+            if file in swap.incoming:
+                raise RowsLost(f"The unfinished {record} lacks its staged file {file}. {advice}")
+            raise PartitionChanged(f"{file} was replaced past the unfinished {record}. {advice}")
         self._apply(swap)
         self._close(swap, _BEGUN)
 
     def _apply(self, swap: _Swap) -> None:
-        archived = {file: f"{swap.archive}/{file}" for file in swap.outgoing}
-        self.move(self.folder, archived | swap.incoming)
+        self.move(self.folder, moves := swap.moves)
         # A partition that moved as a whole may have taken along a file that had only just arrived.
         for partition in set(map(dirname, swap.outgoing)):
             for name in self.folder.names(f"{swap.archive}/{partition}"):
-                if (file := f"{partition}/{name}") not in archived:
+                if (file := f"{partition}/{name}") not in moves:
                     self.move(self.folder, {f"{swap.archive}/{file}": file})
 
     def _close(self, swap: _Swap, state: str) -> None:
