@@ -18,7 +18,8 @@ from windlass.storage import Folder, read_folders, store
 VERSION = "version"
 
 _MARKERS = "_commits"
-_RETIRED = ".retired"
+# A withdrawn commit's marker moves here. Older logs mark it by a second one with this suffix.
+_WITHDRAWN, _RETIRED = "_withdrawn", ".retired"
 # A note is a commit of one row, held by its own marker. A journal is a commit of folded notes.
 _NOTE, _JOURNAL = ".note", "-journal"
 _JOURNALS_PER_MERGE = 16
@@ -66,7 +67,7 @@ class ChangeLog:
             names = [name for name in markers if name.removesuffix(_RETIRED) not in retired]
             notes = {name: self._read_note(name) for name in filter(is_note, names)}
             earlier, markers = markers, self._folder.names(_MARKERS)
-            if set(earlier) <= set(markers) and not any(map(_is_journal, {*markers} - {*earlier})):
+            if set(earlier) <= set(markers) and all(map(is_note, {*markers} - {*earlier})):
                 self._notes = notes
                 self._last_version = max([self._last_version, *map(_version_of, earlier)])
                 return names
@@ -136,7 +137,8 @@ class ChangeLog:
 
     def withdraw(self, commit: str) -> None:
         """Take a commit out of force. Its files stay, for readers that are still using them."""
-        self._folder.write_text(f"{_MARKERS}/{commit}{_RETIRED}")
+        self._folder.create(_WITHDRAWN)
+        self._folder.try_move(f"{_MARKERS}/{commit}", f"{_WITHDRAWN}/{commit}")
 
     def compact(self) -> None:
         """Fold all commits into one."""
