@@ -11,13 +11,17 @@ from windlass.operators import cutover, normalize
 from windlass.operators.pieces import rows_in_windows
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS
 from windlass.operators.transitions import is_waiting
+from windlass.operators.windows import DEFAULT_CHUNK_DAYS
 from windlass.plans.migration import Migration
-from windlass.schemas import ARRIVAL, LAKE_TRADES, TIME, WINDOW_KEY
+from windlass.schemas import ARRIVAL, LAKE_TRADES, STAGED_TRADES, TIME, WINDOW_KEY
 from windlass.sinks.quarantine import Quarantine
+from windlass.sources.base import WINDOW, Batch
 from windlass.sources.csv_export import check_headers
+from windlass.sources.files import FileSource
 from windlass.timerange import TimeRange
 
 SCANNED_WINDOW = TimeRange(datetime(2025, 2, 8), datetime(2025, 2, 10, 6))
+INDEXED_WINDOW = TimeRange(datetime(2025, 1, 1), datetime(2025, 1, 8))
 APPENDED_WINDOW = TimeRange(datetime(2025, 3, 15), datetime(2025, 3, 22))
 OVERWRITTEN_WINDOW = TimeRange(datetime(2025, 3, 8), datetime(2025, 3, 15))
 PARTIAL_RANGE = TimeRange(datetime(2025, 1, 29), datetime(2025, 2, 10, 6))
@@ -105,6 +109,14 @@ def sink_overwrite_partial_range(
     return _after_writing(Migration(spark, data_dir), window, OVERWRITE_PARTITIONS, grain="month")
 
 
+def indexed_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One window of a source whose times are text, read from only the files that overlap it."""
+    migration = Migration(spark, data_dir)
+    path, index = migration.path("staged_trades"), migration.scratch("index")
+    source = FileSource(spark, path, STAGED_TRADES, time_index=index)
+    return source.extract(Batch((INDEXED_WINDOW,), DEFAULT_CHUNK_DAYS)).drop(WINDOW)
+
+
 def read_during_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series as one table: finished windows from the destination, the rest from the source."""
     migration = Migration(spark, data_dir)

@@ -94,6 +94,10 @@ SINK_OVERWRITE_PARTIAL_RANGE_SQL = _overwritten(
     "2025-01-29", "2025-02-10 06:00:00", f"date_trunc('month', {DAY})"
 )
 
+INDEXED_WINDOW_SCAN_SQL = f"""
+FROM staged_trades WHERE {within("'2025-01-01'", "'2025-01-08'", parsed_time("trade_timestamp"))}
+"""
+
 _COVERED = f"EXISTS (FROM load_ledger w WHERE status = 'DONE' AND {in_window('t', 'w')})"
 
 READ_DURING_MIGRATION_SQL = f"""
