@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words
 from windlass.llm import bloom, plans, plans_sql
 from windlass.llm.collocations import PhraseSearch, cut_score, mine_collocations
+from windlass.llm.phrase_sums import sum_counts
+from windlass.session import session_settings
 from windlass.storage import Scratch
 
 
@@ -84,6 +88,19 @@ def test_prefixes_whose_bound_is_too_low_are_never_expanded(spark):
         assert "to" in counted and "to be or" not in counted
 
 
+def test_counts_add_up_beyond_what_a_task_holds_at_once(spark):
+    def count(batches):
+        for _ in batches:
+            for numbers in np.array_split(np.arange(1_200_000), 4):
+                fixed = {"lang": ["en"] * len(numbers), "leftward": numbers < 0}
+                phrases, counts = pa.array(numbers).cast("string"), 1 + (numbers % 1000 == 7)
+                yield pa.record_batch({"phrase": phrases, "occurrences": counts, **fixed})
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sums = sum_counts(spark.range(2, numPartitions=2), count, least=3)
+        assert rows_of(sums.groupBy("occurrences").count()) == [(4, 1200)]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = (10**15 + 1, 9 * 10**16 + 7, 3 * 10**15 + 3, 3 * 10**15 + 1)
     expected = 1000 * counts[0] * counts[1] // (counts[2] * counts[3])

@@ -87,6 +87,15 @@ def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some non-null texts."""
+    content, bounds = flat_bytes(texts)
+    _, places = expand(np.diff(bounds))
+    running = np.zeros(len(content) + 1, np.uint64)
+    np.cumsum(mix((places + 1 << 8 | content).view(np.uint64)), out=running[1:])
+    return mix(np.diff(running[bounds]))
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))

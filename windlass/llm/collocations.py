@@ -96,8 +96,7 @@ class PhraseSearch:
 
     def __post_init__(self) -> None:
         is_total = F.col("phrase") == EMPTY_PHRASE
-        words = count_words(self.texts).where(F.col("occurrences") >= self.min_count)
-        self.known = self.scratch.store(words, "frequent-words")
+        self.known = self.scratch.store(count_words(self.texts, self.min_count), "frequent-words")
         totals = self.known.where(is_total).select("lang", F.col("occurrences").alias("all_words"))
         unscored = {name: F.lit(None).cast("long") for name in ("first_part", "rest", "score")}
         roots = look_up(self.known.where(~is_total), totals, "lang").withColumns(unscored)
@@ -149,8 +148,7 @@ class PhraseSearch:
         prefixes, frequent = (context.broadcast(phrase_filter(each)) for each in (wave, self.known))
         size = F.size(_words()) - 1
         extensions = (
-            count_extensions(self.texts, prefixes, frequent, most_words)
-            .where(F.col("occurrences") >= self.min_count)
+            count_extensions(self.texts, prefixes, frequent, most_words, self.min_count)
             .withColumn("inner", _part(F.when(F.col("leftward"), -size).otherwise(size)))
             .join(wave.select(*_KEY).toDF("lang", "inner"), ["lang", "inner"], "left_semi")
         )

@@ -1,8 +1,8 @@
 """Passes over a corpus that count its words, and the one-word extensions of chosen phrases.
 
 Hashes only decide what a task bothers to count. The counts themselves are kept by the phrase's own
-text, first within a slice of texts and then by Spark's partial aggregation, so they are exact and a
-phrase in every document is no hot key.
+text, and added up within each task before they are sent. So they are exact, and a phrase in every
+document is no hot key.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlass.llm.arrays import bounds_of, cut_bytes, expand, flat_bytes, mix, slices
+from windlass.llm.arrays import bounds_of, cut_bytes, flat_bytes, mix, slices, text_hashes
 from windlass.llm.bloom import BloomFilter
 from windlass.llm.frames import Batches, map_batches
+from windlass.llm.phrase_sums import sum_counts
 
 # The phrase without words. Its count is that of all words of a language.
 EMPTY_PHRASE = ""
@@ -94,7 +95,7 @@ class _Words:
 
     @cached_property
     def _word_hashes(self) -> np.ndarray:
-        spelled, spoken = _text_hashes(self.spellings), mix(_text_hashes(self.languages))
+        spelled, spoken = text_hashes(self.spellings), mix(text_hashes(self.languages))
         return mix(spelled[self.ids] + spoken[self.language_ids])
 
     def _grouped(self, places: np.ndarray, length: int, values: np.ndarray) -> pa.Table:
@@ -117,8 +118,8 @@ class _Words:
         )
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Per ``lang``, the ``occurrences`` of each word as a ``phrase``, and of the empty phrase."""
+def count_words(texts: DataFrame, least: int) -> DataFrame:
+    """Per ``lang``, each word or empty ``phrase`` with at ``least`` so many ``occurrences``."""
 
     def count(words: _Words) -> Batches:
         yield words.count(np.arange(len(words.ids)), 1)
@@ -126,17 +127,17 @@ def count_words(texts: DataFrame) -> DataFrame:
         fixed = {"phrase": [EMPTY_PHRASE] * len(totals), "leftward": [False] * len(totals)}
         yield pa.record_batch({"lang": words.languages, **fixed, "occurrences": totals})
 
-    return _summed(texts, count).drop("leftward")
+    return _summed(texts, count, least).drop("leftward")
 
 
 def count_extensions(
-    texts: DataFrame, prefixes: Broadcast, frequent: Broadcast, most_words: int
+    texts: DataFrame, prefixes: Broadcast, frequent: Broadcast, most_words: int, least: int
 ) -> DataFrame:
     """Count the phrases of up to ``most_words`` that are one word longer than one of ``prefixes``.
 
     Both arguments hold a :func:`phrase_filter`. A phrase is passed over if what follows its first
     word is neither known to be ``frequent`` nor counted in this pass. That depends on the phrase
-    alone, so every count that comes back is whole.
+    alone, so every count is whole. Those that reach ``least`` come back.
 
     Rows marked ``leftward`` extend a prefix of several words at its start instead. They come only
     from slices in which nothing else precedes it, so their count reaches that of the prefix exactly
@@ -157,7 +158,7 @@ def count_extensions(
             counted[chosen[viable]] = True
             yield words.count(chosen[viable], length + 1)
 
-    return _summed(texts, count)
+    return _summed(texts, count, least)
 
 
 def phrase_filter(phrases: DataFrame) -> BloomFilter:
@@ -179,19 +180,9 @@ def _sliced(batches: Batches) -> Iterator[_Words]:
         yield from (_Words.of(batch[rows]) for rows in slices(batch["text"], _SLICE_BYTES))
 
 
-def _summed(texts: DataFrame, count: Callable[[_Words], Batches]) -> DataFrame:
+def _summed(texts: DataFrame, count: Callable[[_Words], Batches], least: int) -> DataFrame:
     def counted(batches: Batches) -> Batches:
         for words in _sliced(batches):
             yield from filter(len, count(words))
 
-    schema = "lang string, phrase string, leftward boolean, occurrences long"
-    partial = map_batches(texts, counted, schema).groupBy("lang", "phrase", "leftward")
-    return partial.agg(F.sum("occurrences").alias("occurrences"))
-
-
-def _text_hashes(texts: pa.Array) -> np.ndarray:
-    content, bounds = flat_bytes(texts)
-    _, places = expand(np.diff(bounds))
-    running = np.zeros(len(content) + 1, np.uint64)
-    np.cumsum(mix((places + 1 << 8 | content).view(np.uint64)), out=running[1:])
-    return mix(np.diff(running[bounds]))
+    return sum_counts(texts, counted, least)
