@@ -105,7 +105,8 @@ class PhraseSearch:
 
     def expand(self, prefixes: int) -> bool:
         """Run a wave over about so many ``prefixes`` a language. False if all is settled."""
-        wave = self.scratch.store(self._next_wave(prefixes), "wave")
+        frontier = self.scratch.store(self._with_next_wave(prefixes), "frontier")
+        wave = frontier.where("chosen").drop("chosen")
         (longest,) = wave.agg(F.max(F.size(_words()))).first()
         if longest is None:
             return False
@@ -118,12 +119,12 @@ class PhraseSearch:
         survivors = wave.dropna(subset="score").join(hosts, [*_KEY, "occurrences"], "left_anti")
         can_grow = F.size(_words()) < self.most_words
         self._admit(survivors.unionByName(scored.where(~can_grow)))
-        waiting = self.frontier.join(wave, _KEY, "left_anti").unionByName(scored.where(can_grow))
-        self.frontier = self.scratch.store(waiting, "frontier")
+        waiting = frontier.where("chosen IS NULL").drop("chosen")
+        self.frontier = waiting.unionByName(scored.where(can_grow))
         return True
 
-    def _next_wave(self, prefixes: int) -> DataFrame:
-        """The best prefixes that can still lead, and their suffixes, which scoring will need."""
+    def _with_next_wave(self, prefixes: int) -> DataFrame:
+        """Mark as ``chosen`` the best prefixes that can lead, and the suffixes that score them."""
         last = self.leaders.where(F.col("rank") == self.top)
         bars = last.select("lang", F.col("score").alias("bar"))
         better = Window.partitionBy("lang").orderBy(F.desc("bound"))
@@ -140,7 +141,7 @@ class PhraseSearch:
         best = self.frontier.join(cutoffs, "lang").where("bound >= cutoff")
         suffixes = F.transform(F.sequence(F.lit(1), F.size(_words())), lambda size: _part(-size))
         needed = best.select("lang", F.explode(suffixes).alias("phrase")).distinct()
-        return self.frontier.join(needed, _KEY, "left_semi")
+        return self.frontier.join(needed.withColumn("chosen", F.lit(True)), _KEY, "left")
 
     def _count_extensions(self, wave: DataFrame, most_words: int) -> DataFrame:
         """The frequent phrases that are one word longer than their ``inner`` one in the wave."""
