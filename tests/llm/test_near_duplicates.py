@@ -86,10 +86,10 @@ def test_texts_that_share_a_licence_need_checks_in_proportion_to_their_number(sp
     copies = [(count + n, f"{text} postscript") for n, text in rows[:50]]
     confirm = near_duplicates._Linker._confirm
 
-    def counting(linker, requests, *texts):
+    def counting(linker, requests):
         requests = linker.scratch.store(requests, "counted")
         checks.append(requests.agg(F.sum(F.size("partners"))).first()[0] or 0)
-        return confirm(linker, requests, *texts)
+        return confirm(linker, requests)
 
     monkeypatch.setattr(near_duplicates._Linker, "_confirm", counting)
     groups = near_duplicate_groups(materialize(documents(spark, rows + copies), "licensed"))

@@ -2,7 +2,7 @@
 
 Equal texts become one node. The nodes that share a bucket are then linked in two passes:
 
-1. Each is compared with the bucket's pivot, its smallest node. That takes time linear in the bucket
+1. Each is compared with the bucket's pivot, its shortest text. That takes time linear in the bucket
    and joins up even a huge group of near copies.
 2. Buckets that still hold several components are finished exactly. They are cut into tiles of
    bounded size, in which the signatures of different components are compared by bit counts.
@@ -12,7 +12,7 @@ estimate fetch their texts, each text once per tile, and only links that join so
 
 A bucket with a crowd of unlinked members, such as short texts that are mostly one licence, would
 make the second pass quadratic. Its members are dealt into new buckets by their rarest shingles
-instead, which loses no link, and the same two passes then run on those.
+instead, which loses no link, and the second pass runs on those.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from windlass.storage import Scratch, materialize
 # A short text weighs this many shingles, so that a block's rows are bounded as well as its bytes.
 _LEAST_WEIGHT = 256
 _ROWS_PER_STEP = 32
+# A text takes along this many of its rare buckets, by which tiles avoid asking for a pair twice.
+_KNOWN_RARE_BUCKETS = 32
 _REQUESTS = pa.schema({"tile": pa.int64(), "node": pa.int64(), "partners": pa.list_(pa.int64())})
 _LINKS = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 
@@ -131,40 +133,39 @@ class _Linker:
     scratch: Scratch
 
     def components(self) -> DataFrame:
-        banded = self.nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-        members = self._bucket_members(banded, F.min("node"))
+        members = self.scratch.store(self._bucket_members(), "bucket-members")
         first = connected_components(self._confirm(self._pivot_requests(members)), self.scratch)
+        no_rare = F.lit(None).cast("array<long>").alias("rare_buckets")
+        members = members.where("size > 2").select("bucket", "node", "weight", no_rare)
         unsettled = self._unsettled(members, first)
         is_crowded = F.col("rest_nodes") > self.crowd_nodes
-        tiles = self._tile_requests(members, unsettled.where(~is_crowded), first, banded=True)
-        components = self._joined(first, self._confirm(tiles))
-        crowded = unsettled.where(is_crowded).select("bucket")
-        if crowded.isEmpty():
-            return components
-        return self._search_crowd(look_up(members, crowded, "bucket", how="left_semi"), components)
-
-    def _search_crowd(self, crowd: DataFrame, components: DataFrame) -> DataFrame:
-        texts = self.scratch.store(_labelled(self._texts_of(crowd), components), "crowd")
-        buckets = rare_shingle_buckets(texts, self.minhash, self.scratch)
-        buckets = self.scratch.store(buckets.withColumn("weight", _weight()), "rare-members")
+        if (crowded := unsettled.where(is_crowded).select("bucket")).count():
+            rare = self._rare_members(look_up(members, crowded, "bucket", how="left_semi"), first)
+            members = members.unionByName(rare)
+            unsettled = unsettled.where(~is_crowded).union(self._unsettled(rare, first))
+        further = self._confirm(self._tile_requests(members, unsettled, first))
+        if further.isEmpty():
+            return first
+        return connected_components(first.toDF("node", "parent").union(further), self.scratch)
+
+    def _bucket_members(self) -> DataFrame:
+        banded = self.nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
         # What is linked by boilerplate alone is linked with the text that has least besides.
-        members = self._bucket_members(buckets, F.min(F.struct("n_shingles", "node"))["node"])
-        if members.isEmpty():
-            return components
-        components = self._joined(components, self._confirm(self._pivot_requests(members), texts))
-        unsettled = self._unsettled(members, components)
-        tiles = self._tile_requests(members, unsettled, components, banded=False)
-        return self._joined(components, self._confirm(_asked_once(tiles), texts))
-
-    def _joined(self, components: DataFrame, links: DataFrame) -> DataFrame:
-        if links.isEmpty():
-            return components
-        return connected_components(components.toDF("node", "parent").union(links), self.scratch)
-
-    def _bucket_members(self, entries: DataFrame, pivot: Column) -> DataFrame:
-        sizes = entries.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"))
+        brevity = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
+        sizes = banded.groupBy("bucket").agg(
+            F.min_by("node", brevity).alias("pivot"), F.count("*").alias("size")
+        )
         shared = self.scratch.store(sizes.where("size > 1"), "shared-buckets")
-        return self.scratch.store(look_up(entries, shared, "bucket", uses="size"), "bucket-members")
+        return look_up(banded, shared, "bucket", uses="size").withColumn("weight", _weight())
+
+    def _rare_members(self, crowd: DataFrame, components: DataFrame) -> DataFrame:
+        texts = self.scratch.store(_labelled(self._texts_of(crowd), components), "crowd")
+        members = rare_shingle_buckets(texts, self.minhash, self.scratch)
+        own = F.sort_array(F.collect_list("bucket")).alias("own")
+        by_node = members.groupBy("node", _weight().alias("weight")).agg(own)
+        lowest = F.slice("own", 1, _KNOWN_RARE_BUCKETS).alias("rare_buckets")
+        listed = by_node.select("*", lowest).withColumn("bucket", F.explode("own"))
+        return self.scratch.store(listed.drop("own"), "rare-members")
 
     def _pivot_requests(self, members: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
@@ -174,7 +175,7 @@ class _Linker:
         pairs = with_pivot.join(signatures, "node")
         estimate = self.minhash.estimate(F.col("signature"), F.col("pivot_signature"))
         plausible = pairs.where(estimate >= self.minhash.lowest_plausible_estimate)
-        # A node has one pivot a bucket at most. Nodes with the same lowest pivot share their tiles.
+        # A node has one pivot per band at most. Nodes with the same lowest pivot share their tiles.
         asking = plausible.groupBy("node").agg(
             F.collect_list("pivot").alias("partners"),
             F.min("pivot").alias("lowest"),
@@ -184,11 +185,14 @@ class _Linker:
         blocks = asking.groupBy("lowest").agg(self._blocks(F.sum("load")).alias("blocks"))
         tile = F.xxhash64("lowest", _block_of(F.col("blocks"))).alias("tile")
         placed = look_up(asking, self.scratch.store(blocks, "pivot-blocks"), "lowest")
-        return _with_partners(placed.select(tile, "node", "partners"))
+        requests = placed.select(tile, "node", "partners")
+        asked = requests.select("tile", F.explode("partners"), F.array().cast("array<long>"))
+        involved = requests.union(asked).groupBy("tile", "node")
+        return involved.agg(F.max("partners").alias("partners"))
 
     def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The buckets with pairs left to compare, and the blocks into which each is cut."""
-        by_part = _labelled(members.where("size > 2"), components).groupBy("bucket", "component")
+        by_part = _labelled(members, components).groupBy("bucket", "component")
         parts = by_part.agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
         fits = F.sum("weight") <= self.block_shingles
         unsettled = parts.groupBy("bucket").agg(
@@ -200,16 +204,15 @@ class _Linker:
         return self.scratch.store(unsettled.where("rest_nodes > 0"), "unsettled-buckets")
 
     def _tile_requests(
-        self, members: DataFrame, unsettled: DataFrame, components: DataFrame, banded: bool
+        self, members: DataFrame, unsettled: DataFrame, components: DataFrame
     ) -> DataFrame:
         """Compare, in each unsettled bucket, the rest with itself and with its main component."""
-        entries = members.where("size > 2").select("bucket", "node")
         in_main = F.col("component").eqNullSafe(F.col("main"))
         rest, main = F.col("rest_blocks"), F.col("main_blocks")
         block = F.when(in_main, rest + _block_of(main)).otherwise(_block_of(rest))
         opposite = F.explode(F.sequence(F.lit(0), rest + F.when(in_main, 0).otherwise(main) - 1))
         tiled = (
-            _labelled(look_up(entries, unsettled, "bucket"), components)
+            _labelled(look_up(members, unsettled, "bucket"), components)
             .join(self.nodes.select("node", "buckets", "signature"), "node")
             .withColumn("block", block)
             .withColumn("opposite", opposite)
@@ -217,22 +220,21 @@ class _Linker:
                 "bucket",
                 F.least("block", "opposite").alias("low"),
                 F.greatest("block", "opposite").alias("high"),
-                *["block", "node", "component", "buckets", "signature"],
+                *["block", "node", "component", "buckets", "rare_buckets", "signature"],
             )
         )
         minhash = self.minhash
         return tiled.groupBy("bucket", "low", "high").applyInArrow(
-            lambda tile: _plausible_pairs(tile, minhash, banded), from_arrow_schema(_REQUESTS)
+            lambda tile: _plausible_pairs(tile, minhash), from_arrow_schema(_REQUESTS)
         )
 
-    def _confirm(self, requests: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-        """Store the links that hold on the full sets. Texts that are not at hand are fetched."""
+    def _confirm(self, requests: DataFrame) -> DataFrame:
+        """Fetch the requested texts, and store the links that hold on the full sets."""
         requests = self.scratch.store(requests, "requests")
         if requests.isEmpty():
             return requests.select("node", F.col("node").alias("parent"))
-        texts, minhash = self._texts_of(requests) if texts is None else texts, self.minhash
-        blobs = texts.select("node", F.col("text").cast("binary"))
-        tiles = blobs.join(requests, "node").groupBy("tile")
+        blobs = self._texts_of(requests).select("node", F.col("text").cast("binary"))
+        tiles, minhash = blobs.join(requests, "node").groupBy("tile"), self.minhash
         links = tiles.applyInArrow(lambda tile: _links(tile, minhash), from_arrow_schema(_LINKS))
         return self.scratch.store(links.distinct(), "links")
 
@@ -253,33 +255,18 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _with_partners(requests: DataFrame) -> DataFrame:
-    """Give every partner a row in the tile too, so that its text is sent there."""
-    involved = F.explode(F.array_append("partners", F.col("node"))).alias("involved")
-    own = F.when(F.col("involved") == F.col("node"), F.col("partners"))
-    by_node = requests.select("*", involved).groupBy("tile", "involved")
-    partners = F.coalesce(F.max(own), F.array().cast("array<long>"))
-    return by_node.agg(partners).toDF("tile", "node", "partners")
-
-
-def _asked_once(requests: DataFrame) -> DataFrame:
-    """Leave a pair that shares several buckets to one tile."""
-    pairs = requests.select("tile", "node", F.explode("partners").alias("partner"))
-    by_pair = pairs.groupBy(F.least("node", "partner"), F.greatest("node", "partner"))
-    once = by_pair.min("tile").toDF("node", "partner", "tile").groupBy("tile", "node")
-    return _with_partners(once.agg(F.collect_list("partner").alias("partners")))
-
-
 def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _plausible_pairs(tile: pa.Table, minhash: MinHash, banded: bool) -> pa.Table:
-    """The requests of one tile. Among bands, a pair is left to the first that it shares."""
+def _plausible_pairs(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    """The requests of one tile. A pair is left to the first bucket that it is known to share."""
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     blocks, nodes, components = (tile[name].to_numpy() for name in ("block", "node", "component"))
     signatures = lists_as_rows(tile["signature"])
-    earlier = lists_as_rows(tile["buckets"])[:, : bucket & BAND_MASK if banded else 0]
+    rare = tile["rare_buckets"].to_pylist()
+    earlier = lists_as_rows(tile["buckets"])[:, : 0 if any(rare) else bucket & BAND_MASK]
+    lower = {node: {b for b in own or () if b < bucket} for node, own in zip(nodes.tolist(), rare)}
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     partners: dict[int, list[int]] = defaultdict(list)
     for step in range(0, len(left) if len(right) else 0, _ROWS_PER_STEP):
@@ -293,8 +280,9 @@ def _plausible_pairs(tile: pa.Table, minhash: MinHash, banded: bool) -> pa.Table
         one, other = some[one], right[other]
         first_met = ~(earlier[one] == earlier[other]).any(axis=1)
         for node, partner in zip(nodes[one[first_met]].tolist(), nodes[other[first_met]].tolist()):
-            partners[node].append(partner)
-            partners.setdefault(partner, [])
+            if lower[node].isdisjoint(lower[partner]):
+                partners[node].append(partner)
+                partners.setdefault(partner, [])
     number = hash((bucket, low, high))
     return pa.table([[number] * len(partners), list(partners), list(partners.values())], _REQUESTS)
 
