@@ -57,7 +57,7 @@ def test_a_batch_opens_only_the_files_that_overlap_it(spark, folder, tmp_path):
     ]
 
 
-def test_later_runs_read_only_new_and_changed_files(spark, folder, monkeypatch):
+def test_later_batches_read_only_new_and_changed_files(spark, folder, monkeypatch):
     times, opened = FileSource._times, []
 
     def spying(source, files):
@@ -70,7 +70,6 @@ def test_later_runs_read_only_new_and_changed_files(spark, folder, monkeypatch):
     (folder / "second.csv").write_text(f"{HEADER}\n30,2025-01-07\n")
     (folder / "new.csv").write_text(f"{HEADER}\n7,2025-01-02\n8,03/01/2025 10:00\n")
     (folder / ODD_NAME).unlink()
-    source.close()
     assert extracted(source, FIRST_WEEK) == [7, 30]
     assert extracted(indexed(spark, folder, time_formats=["dd/MM/yyyy HH:mm"]), FIRST_WEEK) == [8]
     assert list(map(len, opened)) == [5, 2, 5] and opened[1] == ["new.csv", "second.csv"]

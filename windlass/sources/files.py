@@ -92,7 +92,7 @@ class FileSource(FrameSource):
     """Files in a format that Spark reads. Text formats need a ``schema``: nothing is guessed.
 
     Where times are text, or the format keeps no statistics, give the path of a ``time_index``. Each
-    run then indexes the files that are new or changed, and a batch opens those that overlap it.
+    batch then indexes the files that are new or changed, and opens those that overlap it.
     """
 
     def __init__(
@@ -114,16 +114,12 @@ class FileSource(FrameSource):
         self._list = partial(list_files, spark, path, **options)
         self._options = options
         self._index = None if time_index is None else FileTimeIndex(spark, time_index)
-        self._refreshed = False
 
     def unreadable_times(self) -> int:
         if self._index is None:
             return super().unreadable_times()
         return self._current_index().unreadable_times()
 
-    def close(self) -> None:
-        self._refreshed = False
-
     def _scan(self, *ranges: TimeRange) -> DataFrame:
         if self._index is None:
             return super()._scan(*ranges)
@@ -132,12 +128,10 @@ class FileSource(FrameSource):
         return scan_ranges(rows, self.time_col, *ranges, time_formats=self.time_formats)
 
     def _current_index(self) -> FileTimeIndex:
-        if not self._refreshed:
-            # Listed first, a file that changes in between is indexed again by the next run.
-            listing, self.frame = self._list(), self._open()
-            settings = F.concat(self.settings(), F.lit(f";options={sorted(self._options.items())}"))
-            self._index.refresh(listing, settings, self._times)
-            self._refreshed = True
+        # Listed first, a file that changes in between is indexed again the next time.
+        listing, self.frame = self._list(), self._open()
+        settings = F.concat(self.settings(), F.lit(f";options={sorted(self._options.items())}"))
+        self._index.refresh(listing, settings, self._times)
         return self._index
 
     def _times(self, files: Collection[str]) -> DataFrame:
