@@ -165,14 +165,14 @@ def sum_tables(
     return result
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, most_bytes: int = _BATCH_BYTES) -> None:
     """Send texts to Python in smaller batches, unless the session has chosen their size itself.
 
     Each batch is held several times outside the JVM's heap. The setting stays in the session, as
     it is read only when a plan runs. It changes no result, and a longer text still arrives whole.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, most_bytes)
 
 
 def release_memory() -> None:
@@ -181,6 +181,13 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def release_heaps(spark: SparkSession) -> None:
+    """Ask the executors for a full collection. Without one, a JVM keeps all heap it ever used."""
+    executors = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().size()
+    collection = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(executors, numPartitions=executors).select(collection).collect()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     context, packed = spark.sparkContext, io.BytesIO()
