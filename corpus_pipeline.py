@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlass.llm import plans
 from windlass.llm.decontamination import benchmark_overlaps, drop_contaminated
+from windlass.llm.frames import limit_batches, release_heaps
 from windlass.llm.near_duplicates import drop_near_duplicates
 from windlass.llm.packing import pack_documents
 from windlass.llm.secret_scans import redact_secrets
@@ -19,25 +20,37 @@ from windlass.llm.toxicity import drop_toxic
 from windlass.llm.vocabulary import tokenizer_file
 from windlass.storage import Scratch, scratch_path, scratch_scope, store
 
+_BATCH_BYTES = 2 * 2**20
+
+
+def _make_room(spark: SparkSession) -> None:
+    """All stages share their executors, so none starts out with the memory that another needed."""
+    limit_batches(spark, _BATCH_BYTES)
+    release_heaps(spark)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labels takes for toxic."""
+    _make_room(spark)
     return drop_toxic(docs, plans.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of exact and near copies."""
+    _make_room(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of the folder's benchmark."""
+    _make_room(spark)
     benchmark = plans.read_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark_overlaps(docs, benchmark))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, but mask every secret that is not a widely copied example."""
+    _make_room(spark)
     return redact_secrets(docs, plans.source_ownership())
 
 
@@ -46,6 +59,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Sources take turns in runs of 512 tokens, so that a sequence holds long stretches of context.
     """
+    _make_room(spark)
     pieces = pack_documents(docs, tokenizer_file(plans.TOKENIZER))
     return plans.piece_checksums(pieces, "source", "ids")
 
