@@ -31,6 +31,7 @@ from windlass.llm.frames import (
     broadcast_if_small,
     map_batches,
     map_texts,
+    release_memory,
     sum_tables,
     text_digest,
     whole_text,
@@ -38,7 +39,7 @@ from windlass.llm.frames import (
 from windlass.llm.labels import agreed_labels
 from windlass.storage import Scratch
 
-_BUCKET_BITS = 22
+_BUCKET_BITS, _BUCKETS_PER_STEP = 22, 2**15
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An n-gram must occur once more for every this many characters to be as present.
 _DILUTION_CHARACTERS = 500
@@ -122,13 +123,13 @@ def train_toxicity_model(
         )
         if not toxic or not clean:
             return prior
-        buckets, in_toxic, in_clean = _ngram_counts(examples, orders)
-        evidence = _g_statistic(in_toxic, toxic, in_clean, clean)
-        telling = np.argsort(-evidence, kind="stable")[:max_features]
-        telling = telling[evidence[telling] >= min_evidence]
-        if not len(telling):
+        counts = _ngram_counts(examples, orders)
+        buckets = _most_telling(*counts, toxic, clean, max_features, min_evidence)
+        in_toxic, in_clean = (table[buckets].astype(float) for table in counts)
+        del counts
+        release_memory()
+        if not len(buckets):
             return prior
-        buckets, in_toxic, in_clean = buckets[telling], in_toxic[telling], in_clean[telling]
         ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
         scaled = replace(prior, buckets=buckets, weights=ratios)
         weight = F.when(F.col("label") == 1, toxic_weight).otherwise(1.0)
@@ -192,10 +193,8 @@ def _occurring(part: Characters, found: Iterable[np.ndarray]) -> _Occurrences:
     return _Occurrences(part, owners, pairs & 2**_BUCKET_BITS - 1, presence)
 
 
-def _ngram_counts(
-    examples: DataFrame, orders: tuple[int, ...]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that several toxic examples have, and their summed presence in either class.
+def _ngram_counts(examples: DataFrame, orders: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's summed presence in toxic examples and, if several have it, in clean ones.
 
     The number of buckets is fixed, and bounds what is collected and broadcast here.
     """
@@ -212,9 +211,22 @@ def _ngram_counts(
         return sum_tables(examples.where(F.col("label") == label), count, 2**_BUCKET_BITS)
 
     in_toxic = summed(1, None)
-    in_clean = summed(0, examples.sparkSession.sparkContext.broadcast(in_toxic > 1))
-    shared = np.flatnonzero(in_toxic > 1)
-    return shared, in_toxic[shared].astype(float), in_clean[shared].astype(float)
+    return in_toxic, summed(0, examples.sparkSession.sparkContext.broadcast(in_toxic > 1))
+
+
+def _most_telling(
+    in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int, most: int, least: float
+) -> np.ndarray:
+    """The buckets with the ``most`` evidence, ranked block by block to spare Spark's driver."""
+    best = np.zeros(0, np.int64)
+    for first in range(0, len(in_toxic), _BUCKETS_PER_STEP):
+        shared = first + np.flatnonzero(in_toxic[first : first + _BUCKETS_PER_STEP] > 1)
+        rivals = np.append(best, shared)
+        present = [table[rivals].astype(float) for table in (in_toxic, in_clean)]
+        evidence = _g_statistic(present[0], toxic, present[1], clean)
+        order = np.argsort(-evidence, kind="stable")[:most]
+        best = rivals[order[evidence[order] >= least]]
+    return best
 
 
 def _g_statistic(in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int) -> np.ndarray:
