@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlass.llm import plans
 from windlass.llm.decontamination import benchmark_overlaps, drop_contaminated
-from windlass.llm.frames import limit_batches, release_heaps
+from windlass.llm.frames import limit_batches, release_heaps, release_memory
 from windlass.llm.near_duplicates import drop_near_duplicates
 from windlass.llm.packing import pack_documents
 from windlass.llm.secret_scans import redact_secrets
@@ -27,6 +27,7 @@ def _make_room(spark: SparkSession) -> None:
     """All stages share their executors, so none starts out with the memory that another needed."""
     limit_batches(spark, _BATCH_BYTES)
     release_heaps(spark)
+    release_memory()
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
