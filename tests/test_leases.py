@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import Mock
@@ -18,6 +19,8 @@ from windlass import (
     ParquetTable,
     WindowsStillRunning,
 )
+from windlass.plans.backfills import granted_claims
+from windlass.sinks.journal import Journal
 
 WEEK = span("01-01", "01-08")
 
@@ -121,3 +124,69 @@ def test_a_store_of_ones_own_is_not_written_after_a_takeover(worker):
     with pytest.raises(ClaimLost):
         slow.run()
     assert store.method_calls == [] and state(slow) == [("DONE", "relief", None)]
+
+
+def test_a_living_worker_keeps_a_window_that_outlasts_its_lease(worker, monkeypatch):
+    now, beats, renew = [at("04-01")], threading.Semaphore(0), Journal.renew
+    outages = [OSError("storage is down")]
+    slow = worker("slow", 1, hour=0)
+    slow = replace(slow, clock=lambda: now[0], renew_every=timedelta(milliseconds=200))
+    publish = slow.target.publish
+
+    def counted(journal):
+        if outages:
+            raise outages.pop()
+        begun = now[0]
+        renew(journal)
+        if begun > at("04-01"):
+            beats.release()
+
+    def taking_long(*arguments):
+        now[0] = at("04-01 05:00")
+        assert beats.acquire(timeout=60)
+        with pytest.raises(WindowsStillRunning):
+            worker("relief", 2, hour=7).run()
+        publish(*arguments)
+
+    monkeypatch.setattr(Journal, "renew", counted)
+    slow.target.publish = taking_long
+    slow.run()
+    assert state(slow) == [("DONE", "slow", None)]
+    assert column_of(slow.target.read(), "trade_id") == [1]
+    assert column_of(slow.entries(), "started_at") == [at("04-01")]
+    assert column_of(granted_claims(slow), "claims") == [1]
+    assert "claim-renewal" not in [thread.name for thread in threading.enumerate()]
+
+
+def test_a_claim_expires_from_its_last_renewal_and_is_not_won_back(worker):
+    now = [at("04-01")]
+    slow = replace(worker("slow", 1, hour=0), clock=lambda: now[0])
+    with journal_of(slow) as journal:
+        assert journal.claim(WEEK)
+        now[0] = at("04-01 05:00")
+        for _ in range(40):
+            journal.renew()
+        assert worker("operator", 0, 0).ledger.release_stuck(at("04-01 10:00")).entries.isEmpty()
+        worker("relief", 2, hour=11).run()
+        now[0] = at("04-01 12:00")
+        journal.renew()
+        with pytest.raises(ClaimLost):
+            journal.mark_done(WEEK, 1, 1)
+    assert state(slow) == [("DONE", "relief", None)]
+    assert column_of(granted_claims(slow), "claims") == [2]
+
+
+def test_a_renewal_refuses_a_takeover_that_was_planned_before_it(worker):
+    with journal_of(worker("slow", 1, hour=0)) as owner:
+        assert owner.claim(WEEK)
+        with journal_of(worker("relief", 2, hour=7)) as rival:
+            assert rival.claimable(False, timedelta(hours=6)) == [WEEK]
+            owner.renew()
+            assert not rival.claim(WEEK)
+        owner.mark_done(WEEK, 0, 0)
+
+
+@pytest.mark.parametrize("hours", [-1, 0, 6])
+def test_renewals_must_come_before_the_lease_ends(worker, hours):
+    with pytest.raises(ValueError, match="renew_every"):
+        replace(worker("slow", 1, hour=0), renew_every=timedelta(hours=hours))

@@ -6,7 +6,7 @@ import logging
 import random
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -62,6 +62,8 @@ class Backfill:
         reclaim_running: Also take over RUNNING windows, after the run that held them was killed.
         lease: Take over a RUNNING window once its claim is this old. Should the earlier owner still
             be alive, its write and its outcome are refused, and it ends with ``ClaimLost``.
+        renew_every: Start the lease of one's own claim anew so often, for as long as the run lives.
+            A short ``lease`` then frees a killed run's window soon, and still spares a slow one.
         clock: Tells the time of claims and outcomes, and so the age of a claim.
         windows_per_batch: How many windows are read together. It affects only the speed. With 1,
             no window is read before it is claimed.
@@ -85,6 +87,7 @@ class Backfill:
     validate_counts: bool = True
     reclaim_running: bool = False
     lease: timedelta | None = None
+    renew_every: timedelta | None = None
     clock: Clock = utc_now
     windows_per_batch: int = 32
     rows_per_write: int = 5_000_000_000
@@ -97,6 +100,9 @@ class Backfill:
             raise ValueError("windows_per_batch and rows_per_write must be positive")
         if self.lease is not None and self.lease <= timedelta(0):
             raise ValueError("A lease must be positive")
+        longest = self.lease or timedelta.max
+        if self.renew_every is not None and not timedelta(0) < self.renew_every < longest:
+            raise ValueError("renew_every must be positive, and shorter than the lease")
         require_chunk_days(self.chunk_days)
         require_write_mode(self.write_mode)
         if self.transform is None and self.columns.time != self._written_time:
@@ -180,8 +186,9 @@ class Backfill:
                 if waiting and not begun:
                     self._begin()
                     begun = True
-                for batch in self._batches(waiting, journal):
-                    self._load(batch, journal)
+                with journal.renewing(self.renew_every) if self.renew_every else nullcontext():
+                    for batch in self._batches(waiting, journal):
+                        self._load(batch, journal)
             if not journal.contested:
                 return [key for key, entry in journal.entries.items() if entry["status"] == RUNNING]
             time.sleep(random.uniform(0, _PAUSE_SECONDS))

@@ -24,7 +24,7 @@ from windlass.operators.totals import window_start, with_window_totals
 from windlass.operators.transitions import RUNNING, is_done
 from windlass.operators.versions import latest_trades
 from windlass.plans.migration import MIGRATION_RANGE, Migration
-from windlass.schemas import ARRIVAL, BOUNDS, TIME, TRADE_KEY, WINDOW_KEY
+from windlass.schemas import ARRIVAL, BOUNDS, RENEWED, TIME, TRADE_KEY, WINDOW_KEY
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.quarantine import Quarantine
 from windlass.sinks.tables import ParquetTable
@@ -57,7 +57,7 @@ def with_table_totals(
 
 def granted_claims(job: Backfill) -> DataFrame:
     """How many ``claims`` each of a job's windows has been granted."""
-    states = job.ledger.history().where(job.own_entries())
+    states = job.ledger.history().where(job.own_entries() & F.col(RENEWED).isNull())
     return states.groupBy(*BOUNDS).agg(F.count_if(F.col("status") == RUNNING).alias("claims"))
 
 

@@ -83,9 +83,11 @@ LEDGER = schema_of(
     last_error=TEXT,
 )
 
-# A ledger entry together with the call that last changed it, and its claim's fencing number.
-FENCE = "fence"
-LEDGER_CHANGES = T.StructType([*LEDGER, *schema_of(call_id=LONG, worker=TEXT, fence=LONG)])
+# A ledger entry with the call that last changed it, and its claim's fencing number and renewal.
+FENCE, RENEWED = "fence", "renewed_at"
+LEDGER_CHANGES = T.StructType(
+    [*LEDGER, *schema_of(call_id=LONG, worker=TEXT, fence=LONG, renewed_at=INSTANT)]
+)
 
 LEDGER_CALLS = schema_of(
     call_id=LONG,

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import logging
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 
 from windlass.jobs.errors import ClaimLost, error_text
 from windlass.operators.transitions import DONE, FAILED, RUNNING, WAITING
-from windlass.schemas import BOUNDS, FENCE, JOB_KEY
+from windlass.schemas import BOUNDS, FENCE, JOB_KEY, RENEWED
 from windlass.sinks.changelog import VERSION, ChangeLog, is_note
 from windlass.timerange import TimeRange, utc_moment, utc_now
 
+logger = logging.getLogger(__name__)
+
 Clock = Callable[[], datetime]
 
 # Every claim lists the notes that are not yet folded, so they are kept this few.
@@ -27,7 +32,7 @@ class Journal:
 
     A claim's fencing number is the version of the entry that it replaced. Whoever takes the window
     over has read that claim, and so has a higher number; a rival that merely lost the race has not.
-    From then on the earlier owner may neither write nor record an outcome.
+    From then on the earlier owner may neither write, nor renew its claim, nor record an outcome.
     """
 
     def __init__(
@@ -44,6 +49,7 @@ class Journal:
         self._claimed: set[TimeRange] = set()
         self._rival_fences: dict[TimeRange, int] = {}
         self._notes: list[str] = []
+        self._lock = threading.RLock()
 
     def claimable(self, reclaim_running: bool, lease: timedelta | None = None) -> list[TimeRange]:
         """The windows that wait, or whose claim may be taken over; oldest first."""
@@ -52,59 +58,93 @@ class Journal:
         def free(entry: Mapping) -> bool:
             if entry["status"] != RUNNING:
                 return entry["status"] in (None, *WAITING)
-            since = entry["started_at"]
+            since = entry.get(RENEWED) or entry["started_at"]
             return reclaim_running or lease is not None and (not since or since + lease <= now)
 
         return sorted(window for window, entry in self.entries.items() if free(entry))
 
     def claim(self, window: TimeRange) -> bool:
         """Try to set a window RUNNING. If that fails, the ledger shows no trace of the attempt."""
-        if window in self._claimed:
-            return True
-        if len(self._notes) >= _NOTES_PER_FOLD:
-            self.fold()
-        if window not in self._rival_fences:
-            self._note(window, status=RUNNING, started_at=self._now())
-            self._look_for_rivals(self.entries[window])
-            if window not in self._rival_fences:
-                self._claimed.add(window)
+        with self._lock:
+            if window in self._claimed:
                 return True
-            self._log.discard_note(self._notes.pop())
-        self.contested = True
-        return False
+            if window not in self._rival_fences:
+                self._note(window, status=RUNNING, started_at=self._now(), renewed_at=None)
+                self._look_for_rivals(self.entries[window])
+                if window not in self._rival_fences:
+                    self._claimed.add(window)
+                    return True
+                self._log.discard_note(self._notes.pop())
+            self.contested = True
+            return False
+
+    def renew(self) -> None:
+        """Start the lease of every unfinished claim anew. A claim that is lost stays lost."""
+        with self._lock:
+            for window in self._claimed:
+                if self.entries[window]["status"] == RUNNING:
+                    with suppress(ClaimLost):
+                        self._note_as_owner(window, renewed_at=self._now())
+
+    @contextmanager
+    def renewing(self, every: timedelta) -> Iterator[None]:
+        """Renew claims from a thread during the block. A failed renewal is made up next time."""
+        ended = threading.Event()
+
+        def beat() -> None:
+            while not ended.wait(every.total_seconds()):
+                try:
+                    self.renew()
+                except Exception:
+                    logger.warning("A claim could not be renewed", exc_info=True)
+
+        thread = threading.Thread(target=beat, name="claim-renewal", daemon=True)
+        thread.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            thread.join()
 
     def require_claim(self, window: TimeRange) -> None:
         """Raise ``ClaimLost`` if the window was taken over or released since it was claimed."""
         entry = self.entries[window]
-        self._look_for_rivals(entry)
+        with self._lock:
+            self._look_for_rivals(entry)
         if self._rival_fences.get(window, 0) > entry[FENCE]:
             raise ClaimLost(f"The claim on window {window.key} was taken over or released")
 
     def mark_done(self, window: TimeRange, src_rows: int, dst_rows: int) -> None:
-        self._settle(window, status=DONE, src_row_count=src_rows, dst_row_count=dst_rows)
+        counts = {"src_row_count": src_rows, "dst_row_count": dst_rows}
+        self._note_as_owner(window, status=DONE, finished_at=self._now(), **counts)
 
     def mark_failed(self, window: TimeRange, error: Exception) -> None:
-        self._settle(window, status=FAILED, last_error=error_text(error))
+        text = error_text(error)
+        self._note_as_owner(window, status=FAILED, finished_at=self._now(), last_error=text)
 
     def fold(self) -> None:
         """Turn the notes so far into one commit. They count just the same if this never happens."""
-        if self._notes:
-            self._seen.add(self._log.fold_notes(self._notes))
-            self._notes = []
+        with self._lock:
+            if self._notes:
+                self._seen.add(self._log.fold_notes(self._notes))
+                self._notes = []
 
     def _now(self) -> datetime:
         return utc_moment(self._clock()).replace(tzinfo=timezone.utc)
 
-    def _settle(self, window: TimeRange, **outcome: object) -> None:
-        self.require_claim(window)
-        self._note(window, finished_at=self._now(), **outcome)
-        try:
+    def _note_as_owner(self, window: TimeRange, **changes: object) -> None:
+        with self._lock:
             self.require_claim(window)
-        except ClaimLost:
-            self._log.discard_note(self._notes.pop())
-            raise
+            self._note(window, **changes)
+            try:
+                self.require_claim(window)
+            except ClaimLost:
+                self._log.discard_note(self._notes.pop())
+                raise
 
     def _note(self, window: TimeRange, **changes: object) -> None:
+        if len(self._notes) >= _NOTES_PER_FOLD:
+            self.fold()
         self.entries[window] |= changes
         self._notes.append(self._log.note(self.entries[window]))
         self._seen.add(self._notes[-1])

@@ -9,21 +9,24 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlass.frames import local_frame, snapshot
+from windlass.functions.times import instant_literal
 from windlass.operators import transitions
 from windlass.operators.normalize import require_columns
 from windlass.operators.scope import LABELLED, DatasetIsLabel
-from windlass.schemas import FENCE, LEDGER_CHANGES, TEXT, WINDOW_KEY, schema_of
+from windlass.schemas import FENCE, LEDGER_CHANGES, RENEWED, TEXT, WINDOW_KEY, schema_of
 from windlass.sinks.changelog import VERSION, ChangeLog
 from windlass.sinks.journal import Clock, Journal
 from windlass.storage import Folder
 from windlass.timerange import utc_now
 
-_PROVENANCE = ("call_id", "worker", FENCE)
+_LEASE = (FENCE, RENEWED)
+_PROVENANCE = ("call_id", "worker", *_LEASE)
 # Holds an empty file, named by a digest, for each job whose dataset is only a label.
 _LABELS = "_labels"
 
@@ -63,7 +66,7 @@ class Ledger:
         entries = self._log.read(where)
         if self._folder.exists(_LABELS):
             entries = entries.withMetadata("dataset", {LABELLED: True})
-        return entries.drop(FENCE) if provenance else entries.drop(*_PROVENANCE)
+        return entries.drop(*_LEASE) if provenance else entries.drop(*_PROVENANCE)
 
     def read_by_dataset(self) -> DataFrame:
         """The entries whose ``dataset`` selects rows, without those of jobs that copy all rows."""
@@ -97,7 +100,7 @@ class Ledger:
         has at most one window per day, so the calendar bounds what is held in memory.
         """
         seen = self._log.commits()
-        stored = self._log.newest(job, seen).drop("fingerprint", *_PROVENANCE)
+        stored = self._log.newest(job, seen).drop("fingerprint", "call_id", "worker", FENCE)
         entries = claims.join(stored, list(WINDOW_KEY), "left")
         entries = entries.withColumn(FENCE, F.coalesce(VERSION, F.lit(0))).drop(VERSION)
         unfinished = entries.where(~transitions.is_done().eqNullSafe(True))
@@ -155,7 +158,10 @@ class Ledger:
     def release_stuck(
         self, as_of: datetime, max_age: timedelta = timedelta(hours=6), where: Column | None = None
     ) -> Change:
-        return self._update(lambda found: transitions.release_stuck(found, as_of, max_age), where)
+        """Fail the claims that were neither granted nor renewed within ``max_age``."""
+        renewed = (F.col(RENEWED) >= instant_literal(as_of - max_age)).eqNullSafe(True)
+        release = partial(transitions.release_stuck, as_of=as_of, max_age=max_age)
+        return self._update(release, where, sparing=renewed)
 
     def reopen(self, windows: DataFrame, where: Column | None = None) -> Change:
         return self._update(lambda entries: transitions.reopen(entries, windows), where)
@@ -168,14 +174,21 @@ class Ledger:
 
     def _commit(self, changed: DataFrame) -> Change:
         commit = self._log.commit(changed.hint("rebalance"))
-        return Change(commit, self._log.history([commit]).drop(VERSION, FENCE))
+        return Change(commit, self._log.history([commit]).drop(VERSION, *_LEASE))
 
     def _update(
-        self, rule: Callable[[DataFrame], DataFrame], where: Column | None = None, few: bool = False
+        self,
+        rule: Callable[[DataFrame], DataFrame],
+        where: Column | None = None,
+        few: bool = False,
+        sparing: Column | None = None,
     ) -> Change:
+        """``where`` selects keys. ``sparing`` hides some of their current entries from the rule."""
         for attempt in range(_MAX_TRIES):
             seen = self._log.commits()
-            changed = rule(self._log.read(where, seen).drop(*_PROVENANCE))
+            entries = self._log.read(where, seen)
+            entries = entries if sparing is None else entries.where(~sparing)
+            changed = rule(entries.drop(*_PROVENANCE))
             if not few:
                 change = self._commit(changed)
             else:
