@@ -131,3 +131,28 @@ def test_a_batch_of_one_job_does_not_rescan_the_calls_of_all(spark, tmp_path):
         ("7", "spot", 1, 0, 0, 0, 1, 199),
         ("8", "spot", 0, 1, 0, 0, 1, 199),
     ]
+
+
+def test_a_batch_of_every_job_does_not_rescan_the_calls_of_past_windows(spark, tmp_path):
+    jobs, days, history, folder = 50, 40, 1_000_000, str(tmp_path / "calls")
+    progress = JobProgress(spark, str(tmp_path / "progress"))
+
+    def land(first: int, end: int, call_type: str) -> None:
+        start = f"date_add(DATE '2025-01-01', int(id DIV {jobs} % {days}))"
+        spark.range(first, end).selectExpr(
+            "id AS call_id",
+            f"string(id % {jobs}) AS job_id",
+            "'spot' AS dataset",
+            f"CAST({start} AS timestamp_ntz) AS range_start",
+            f"CAST({start} + 1 AS timestamp_ntz) AS range_end",
+            f"'{call_type}' AS call_type",
+        ).write.mode("append").parquet(folder)
+        stream = delivery.read_arrivals(spark, folder, TABLE_SCHEMAS["ledger_calls"])
+        progress.follow(stream, entries(spark)).awaitTermination()
+
+    land(0, history, "claim")
+    with recording(spark, tmp_path) as log:
+        land(history, history + jobs, "done")
+    assert log.rows_scanned() < history / 4
+    totals = ("spot", 1, days - 1, 0, 0, days, history // jobs - days)
+    assert rows_of(progress.read().drop("job_id")) == [totals] * jobs

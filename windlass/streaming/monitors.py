@@ -27,12 +27,12 @@ from windlass.schemas import (
     WINDOW_KEY,
     schema_of,
 )
-from windlass.sinks.changelog import ChangeLog
+from windlass.sinks.changelog import VERSION, ChangeLog
 from windlass.storage import staged
 from windlass.streaming.delivery import keep_current, start
 
-# Calls and windows are stored in the order of this many buckets of jobs.
-_JOB_BUCKETS = 2**14
+# Calls and windows are filed under this many buckets of jobs, and calls under as many days.
+_JOB_BUCKETS = _DAYS = 2**14
 
 
 def _keep_totals(totals: DataFrame, log: ChangeLog, path: str, every: str | None) -> StreamingQuery:
@@ -121,8 +121,9 @@ class JobProgress:
     """Every job's progress as ledger calls arrive, kept under ``path``.
 
     A call that arrives out of order can change which other claims were granted. So the calls are
-    kept, and each batch judges those of the windows that it touches anew. Calls and windows are
-    stored by bucket of jobs, and a batch reads only the buckets of its own jobs.
+    kept, and each batch judges those of the windows that it touches anew. Calls are stored by
+    their window's first day and then by bucket of jobs, and a batch reads only its own days and
+    buckets. So the calls of past windows stay unread even while every job is at work.
     """
 
     SCHEMA = schema_of(
@@ -136,7 +137,7 @@ class JobProgress:
         refused_claims=LONG,
     )
     _PLACE = {"job_id": TEXT, "dataset": TEXT, "range_start": CLOCK, "range_end": CLOCK}
-    _CALLS = schema_of(bucket=INT, **_PLACE, call_id=LONG, call_type=TEXT)
+    _CALLS = schema_of(day=INT, bucket=INT, **_PLACE, call_id=LONG, call_type=TEXT)
     _WINDOWS = schema_of(
         bucket=INT,
         **_PLACE,
@@ -149,7 +150,7 @@ class JobProgress:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
         self._calls = ChangeLog(
-            spark, f"{path}/calls", self._CALLS, ["call_id"], sorted_by=["bucket", "call_id"]
+            spark, f"{path}/calls", self._CALLS, ["call_id"], sorted_by=["day", "bucket", "call_id"]
         )
         self._windows = ChangeLog(
             spark, f"{path}/windows", self._WINDOWS, WINDOW_KEY, sorted_by=["bucket", *WINDOW_KEY]
@@ -164,21 +165,25 @@ class JobProgress:
             no_calls = empty_frame(entries.sparkSession, self._CALLS)
             self._windows.commit(_bucketed(windows_after_calls(entries, no_calls)))
             self._progress.commit(progress_of_windows(self._windows.read()))
-        calls = _bucketed(calls).select(self._CALLS.names)
+        day = F.pmod(F.unix_date(F.col("range_start").cast("date")), F.lit(_DAYS))
+        calls = _bucketed(calls).withColumn("day", day).select(self._CALLS.names)
         return start(calls, f"{self._path}/checkpoint", self._deliver, every)
 
     def read(self) -> DataFrame:
         return self._progress.read()
 
     def _deliver(self, batch: DataFrame, _batch_id: int) -> None:
-        with staged(batch.select("bucket", *WINDOW_KEY).distinct(), "called-windows") as called:
+        windows = batch.select("day", "bucket", *WINDOW_KEY).distinct()
+        with staged(windows, "called-windows") as called:
             if called.isEmpty():
                 return
             keep_current(self._calls, batch)
-            nearby, touched = _in_buckets_of(called), called.drop("bucket")
+            nearby, touched = _among(called, "bucket"), called.select(*WINDOW_KEY)
+            # Older logs hold calls without a day.
+            same_day = _among(called, "day") | F.col("day").isNull()
             stored = self._windows.read(nearby).where(F.col("first_status").isNotNull())
             entries = stored.select(*WINDOW_KEY, F.col("first_status").alias("status"))
-            known = self._calls.history().where(nearby).select(self._CALLS.names)
+            known = self._calls.history().where(nearby & same_day).drop("day", VERSION)
             judged = windows_after_calls(
                 lookup_join(entries, touched, WINDOW_KEY, "left_semi", unique_keys=True),
                 lookup_join(known, touched, WINDOW_KEY, "left_semi").distinct(),
@@ -191,7 +196,7 @@ def _bucketed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*JOB_KEY), F.lit(_JOB_BUCKETS)).cast("int"))
 
 
-def _in_buckets_of(rows: DataFrame) -> Column:
-    """A filter of literals, which reaches the scan. The number of buckets bounds its length."""
-    buckets = rows.select("bucket").distinct().collect()
-    return F.expr(f"bucket IN ({', '.join(str(row.bucket) for row in buckets)})")
+def _among(rows: DataFrame, name: str) -> Column:
+    """A filter of literals, which reaches the scan. The buckets or days bound its length."""
+    values = rows.select(name).dropna().distinct().collect()
+    return F.expr(f"{name} IN ({', '.join(str(value) for (value,) in values) or 'NULL'})")
