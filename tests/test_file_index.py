@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, column_of, rows_of, span
+from tests.builders import at, column_of, instant, rows_of, span
 from tests.event_log import recording
-from windlass import Backfill, BackfillError, CsvExport, FileSource
+from windlass import Backfill, BackfillError, CsvExport, FileSource, PointExport
 from windlass.jobs.imports import file_window_rows
 from windlass.sources.base import Batch
 from windlass.sources.file_index import FileTimeIndex
@@ -103,3 +103,20 @@ def test_an_export_sets_bad_input_aside_once_and_then_skips_it(spark, folder, tm
     assert {Path(name).name for name in later._parsed_files} == {"second.csv", "stretched.csv"}
     assert column_of(later.bad_lines.read(), "line_text") == ["6,soon"]
     assert column_of(later.bad_files.read(), "reason") == ["missing header"]
+
+
+def test_line_protocol_is_opened_only_where_it_overlaps_a_batch(spark, tmp_path):
+    def point(trade_id: int, time: str) -> str:
+        fields = f"price=1,volume=1,trade_id={trade_id}i"
+        nanoseconds = int(instant(time).timestamp()) * 10**9
+        return f"trades,dataset=spot,side=buy,symbol=ABC {fields} {nanoseconds}\n"
+
+    (tmp_path / "points").mkdir()
+    (tmp_path / "points" / "first.txt").write_text(point(1, "01-02") + "trades,dataset=spot\n")
+    (tmp_path / "points" / "second.txt").write_text(point(2, "01-08") + point(3, "01-15"))
+    export = PointExport(spark, *[str(tmp_path / name) for name in ("points", "bad", "index")])
+    assert extracted(export, SECOND_WEEK) == [2]
+    later = PointExport(spark, *[str(tmp_path / name) for name in ("points", "bad", "index")])
+    assert extracted(later, FIRST_WEEK) == [1]
+    assert {Path(name).name for name in later._parsed_files} == {"first.txt"}
+    assert column_of(later.bad_lines.read(), "line_text") == ["trades,dataset=spot"]
