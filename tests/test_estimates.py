@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import at, entries, frame, instant, rows_of, span, window
@@ -173,6 +174,19 @@ def test_failure_risk_ranks_held_out_windows(spark, length_matters):
     assert statistics.fmean(risk for risk, _ in scored) == pytest.approx(failed_share, rel=0.15)
 
 
+def test_failure_risk_is_learned_in_a_session_that_has_observed_rows(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    days, chance = F.col("id") % 2 * 29 + 1, F.pmod(F.xxhash64("id"), F.lit(60))
+    examples = spark.range(3000).select(
+        F.col("id").cast("string").alias("job_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("range_start"),
+        F.date_add(F.lit("2025-01-01"), days.cast("int")).cast("timestamp_ntz").alias("range_end"),
+        (F.col("id") % 7).alias("source_rows"),
+        (chance < days).alias("ever_failed"),
+    )
+    assert dict(models.FailureModel.fit(examples).weights)["length"] > 0
+
+
 def test_length_is_left_out_if_it_misleads_on_other_jobs(spark):
     unseen = F.pmod(F.xxhash64("job_id"), F.lit(3)) == 0
     long_window, chance = F.col("id") % 2 == 0, F.pmod(F.xxhash64("id"), F.lit(100))

@@ -81,7 +81,9 @@ def _regression(cells: DataFrame, names: Sequence[str]) -> LogisticRegressionMod
 def _validation_area(cells: DataFrame, names: Sequence[str]) -> float:
     """The area under the ROC curve on the ``unseen`` cells, of a model fitted to the others."""
     trial = _regression(cells.where(~F.col("unseen")), names)
-    scored = trial.transform(_with_features(cells.where("unseen"), names))
+    # Sending the model to tasks would send its session, which fails once that has observed rows.
+    terms = [float(weight) * F.col(name) for name, weight in zip(names, trial.coefficients)]
+    scored = cells.where("unseen").withColumn("rawPrediction", sum(terms, F.lit(trial.intercept)))
     return BinaryClassificationEvaluator(weightCol="count").evaluate(scored)
 
 
