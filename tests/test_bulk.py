@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bag_of, column_of, entries, frame, rows_of, trade, trades, window
+from tests.event_log import recording
 from windlass import BackfillError, BulkLoad, ParquetTable
 from windlass.jobs.bulk import run_job_specs
 from windlass.schemas import JOB_SPECS, LAKE_TRADES, WINDOW_KEY
@@ -140,3 +141,27 @@ def test_specifications_get_their_own_rows_and_a_rerun_adds_none(spark, load):
             ("REJECTED", None, None),
         ]
     assert rows_of(load.target.read(), "spec_id", "trade_id") == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+@pytest.mark.parametrize("extract_by", [None, "dispatcher_time"])
+def test_a_reload_scans_its_source_twice_and_the_table_once(spark, load, tmp_path, extract_by):
+    copies, path = 20_000, str(tmp_path / "source")
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
+    trades(spark, trade(0, "01-02")).withColumn("trade_id", numbers).write.parquet(path)
+    load = replace(load, source=spark.read.parquet(path), extract_by=extract_by)
+    fill(load, trade(0, "01-02"))
+    with recording(spark, tmp_path) as log:
+        outcomes = load.run(planned(spark, window("01-01", "01-08")))
+    assert rows_of(outcomes, "status", "dst_rows") == [("DONE", copies)]
+    assert log.rows_scanned() // copies == 3
+
+
+def test_rows_extracted_by_arrival_replace_the_day_of_their_event(spark, load):
+    late = trade(1, "01-02 09:00", arrived="01-04 03:00")
+    stray = trade(2, "01-02 05:00", "perp", arrived="01-02 07:00")
+    load = replace(load, source=trades(spark, late, stray, stray), extract_by="dispatcher_time")
+    fill(load, trade(70, "01-02 08:00"), trade(71, "01-02 01:00"), trade(72, "01-02 08:00", "perp"))
+    days = window("01-02 06:00", "01-04 12:00")
+    outcomes = load.run(planned(spark, days, days | {"dataset": "perp"}))
+    assert rows_of(outcomes, "status", "stray_rows") == [("DONE", 0), ("FAILED", 2)]
+    assert column_of(load.target.read(), "trade_id") == [1, 71, 72]

@@ -31,7 +31,14 @@ from windlass.operators.normalize import (
     require_columns,
     unfit_flags,
 )
-from windlass.operators.pieces import DATASET, day_pieces, disjoint_pieces, join_pieces, piece_date
+from windlass.operators.pieces import (
+    DATASET,
+    PieceIndex,
+    day_pieces,
+    disjoint_pieces,
+    join_pieces,
+    piece_date,
+)
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, WRITE_MODES, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
@@ -51,7 +58,8 @@ class BulkLoad:
     An error fails the windows of its step and ends the run; earlier steps stay DONE.
 
     Attributes:
-        source: Read more than once, so it should be files or a table, not a live database.
+        source: Its claimed days are read twice, to judge the windows and to write them. So it
+            should be files or a table, not a live database.
         share: The columns that tell one window's destination rows from another's. A column that
             only the windows have, such as ``spec_id``, is added to the rows, and gives each of its
             values a copy of its own.
@@ -173,18 +181,20 @@ class BulkLoad:
         days = covered_days(claimed)
         rows, was_empty = self._extract(days), self.target.is_empty()
 
-        counted = self._with_source_rows(claimed, rows, by_dataset)
+        summary = self._summarize(rows, by_dataset)
+        counted = self._with_source_rows(claimed, summary, by_dataset)
         if APPEND in modes and self.validate_counts and not was_empty:
             counted = self._with_stored_rows(counted, "_old_rows", by_share, days)
         judged = materialize(_with_refusals(counted), "judged")
 
         accepted = judged.where(F.col("error_text").isNull())
-        pieces = materialize(disjoint_pieces(accepted, self.share), "accepted")
-        new = join_pieces(rows.drop("_unfit"), pieces, time=self._extraction_time)
+        pieces = PieceIndex(materialize(disjoint_pieces(accepted, self.share), "accepted"))
+        new = pieces.join(rows.drop("_unfit"), self._extraction_time)
         if was_empty or OVERWRITE_PARTITIONS not in modes:
             self.target.append(new)
         else:
-            self._overwrite(new, accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS))
+            replacing = accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS)
+            self._overwrite(new, pieces.join(summary, self._extraction_time), replacing)
 
         differs = F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows"))
         mismatch = F.when(differs, window_error(COUNT_MISMATCH, "src_rows", "dst_rows"))
@@ -205,35 +215,41 @@ class BulkLoad:
         stored = self._with_instants(self.target.scan(*days))
         return counter.with_counts(windows, stored, name, self.columns.time)
 
+    def _summarize(self, rows: DataFrame, counter: WindowCounter) -> DataFrame:
+        """About a row per dataset and day, which tells all that must be known before the write."""
+        tallies = [F.count("*").alias("_rows"), F.count_if("_unfit").alias("_unfit")]
+        times = sorted({self.columns.time, self._extraction_time})
+        return materialize(counter.summarize(rows, tallies, times), "source-summary")
+
     def _with_source_rows(
-        self, claimed: DataFrame, rows: DataFrame, counter: WindowCounter
+        self, claimed: DataFrame, summary: DataFrame, counter: WindowCounter
     ) -> DataFrame:
         """Count the rows that each window extracts, and the unfit and stray ones among them."""
-        counts = {"src_rows": F.lit(True), "_unfit_rows": F.col("_unfit")}
+        sums = {"src_rows": F.sum("_rows"), "_unfit_rows": F.sum("_unfit")}
         if self._extraction_time == self.columns.time:
-            counted = counter.with_counts(claimed, rows, counts, self.columns.time)
+            counted = counter.with_totals(claimed, summary, sums, self.columns.time)
             return counted.withColumn("stray_rows", F.lit(0).cast("long"))
 
         place, time = ["dataset", *BOUNDS], named(self.columns.time)
         inside = (time >= F.col("_opens")) & (time < F.col("_closes"))
-        counts["stray_rows"] = ~inside.eqNullSafe(True)
+        sums["stray_rows"] = F.sum(F.when(~inside.eqNullSafe(True), F.col("_rows")))
         instants = {"_opens": as_instant("range_start"), "_closes": as_instant("range_end")}
         pieces = day_pieces(claimed.select(*place).distinct().withColumns(instants))
         found = (
-            join_pieces(rows, pieces, time=self._extraction_time)
+            join_pieces(summary, pieces, time=self._extraction_time)
             .groupBy(*place)
-            .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+            .agg(*[total.alias(name) for name, total in sums.items()])
         )
-        return zero_if_null(claimed.join(found, place, "left"), *counts)
+        return zero_if_null(claimed.join(found, place, "left"), *sums)
 
-    def _overwrite(self, new: DataFrame, windows: DataFrame) -> None:
-        """Write ``new`` rows in place of the old rows of some windows.
+    def _overwrite(self, new: DataFrame, summary: DataFrame, windows: DataFrame) -> None:
+        """Write ``new`` rows, whose ``summary`` tells their days, over those of some windows.
 
         An old row gives way only if its share receives a new row on a day that its window has in
         the same partition. All other rows of a rewritten partition are carried over.
         """
-        day, place = utc_day(self.target.instant(new)).alias("_date"), [*self.share, *BOUNDS]
-        receiving = materialize(new.select(*self.share, day).distinct(), "receiving")
+        day, place = utc_day(self.target.instant(summary)).alias("_date"), [*self.share, *BOUNDS]
+        receiving = materialize(summary.select(*self.share, day).distinct(), "receiving")
         pieces = day_pieces(windows.select(*place)).withColumn("_date", piece_date())
         pieces = pieces.withColumn("_partition", self.target.partition_of_day(F.col("_date")))
         written = pieces.join(receiving, [*self.share, "_date"], "left_semi")

@@ -98,6 +98,20 @@ class WindowCounter:
         The stand-in is midnight, unless a window begins or ends within that day of the key. Only
         the rows between two such cuts of one day keep their own time.
         """
+        return self._with_stand_in(rows, time).groupBy(*self._keys, "_at").agg(*aggregates)
+
+    def summarize(
+        self, rows: DataFrame, aggregates: Sequence[Column], times: Sequence[str]
+    ) -> DataFrame:
+        """Like :meth:`condense`, but each of several ``times`` is replaced by its stand-in.
+
+        The result meets the same days, windows and pieces as the rows, and so can take their place.
+        """
+        for time in times:
+            rows = self._with_stand_in(rows, time).withColumn(time, F.timestamp_micros("_at"))
+        return rows.groupBy(*self._keys, *map(named, times)).agg(*aggregates)
+
+    def _with_stand_in(self, rows: DataFrame, time: str) -> DataFrame:
         micros = F.unix_micros(named(time))
         rows, stand_in = rows.withColumn("_midnight", floor_to(micros, DAY)), F.col("_midnight")
         if self._cut_bytes:
@@ -108,7 +122,7 @@ class WindowCounter:
                 .when(micros >= F.col("_first_cut"), micros)
                 .otherwise(stand_in)
             )
-        return rows.groupBy(*self._keys, stand_in.alias("_at")).agg(*aggregates)
+        return rows.withColumn("_at", stand_in).drop("_midnight", "_first_cut", "_last_cut")
 
     def _bounds(self, *others: Column) -> DataFrame:
         both = F.array(*map(clock_micros, BOUNDS))
