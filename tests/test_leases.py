@@ -19,6 +19,7 @@ from windlass import (
     ParquetTable,
     WindowsStillRunning,
 )
+from windlass.config import Config, build_backfill
 from windlass.plans.backfills import granted_claims
 from windlass.sinks.journal import Journal
 
@@ -190,3 +191,19 @@ def test_a_renewal_refuses_a_takeover_that_was_planned_before_it(worker):
 def test_renewals_must_come_before_the_lease_ends(worker, hours):
     with pytest.raises(ValueError, match="renew_every"):
         replace(worker("slow", 1, hour=0), renew_every=timedelta(hours=hours))
+
+
+def test_a_lease_and_its_renewal_can_be_configured(spark, tmp_path):
+    trades(spark, trade(1, "01-02")).write.parquet(str(tmp_path / "source"))
+    week = {"start": "2025-01-01T00:00:00Z", "end": "2025-01-08T00:00:00Z"}
+    settings = {
+        "job": {"id": "job", "lease_minutes": 10, "renew_minutes": 2},
+        "dataset": {"name": "spot"},
+        "windowing": {"mode": "monthly_chunks", **week},
+        "source": {"type": "parquet", "path": str(tmp_path / "source")},
+        "target": {"type": "parquet", "path": str(tmp_path / "table")},
+        "state_store": {"path": str(tmp_path / "ledger")},
+    }
+    job = build_backfill(spark, Config(settings))
+    assert (job.lease, job.renew_every) == (timedelta(minutes=10), timedelta(minutes=2))
+    assert column_of(job.run(), "status") == ["DONE"]
