@@ -32,18 +32,27 @@ def run_worker(job: Backfill, index: int, count: int) -> DataFrame:
 def run_workers(spark: SparkSession, build: Callable[[SparkSession], Backfill], count: int) -> None:
     """Run ``count`` workers as threads of this application, and raise the first one's failure.
 
-    ``build`` makes the job for a given session. Each worker gets its own copy of ``spark``, and
-    stays in the caller's job group and scheduler pool.
+    ``build`` makes the job for a given session.
+    """
+    side_by_side(spark, lambda session, index: run_worker(build(session), index, count), count)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[SparkSession, int], object], count: int
+) -> None:
+    """Call ``work`` in ``count`` numbered threads at once, and raise the first one's failure.
+
+    Each gets its own copy of ``spark``, and stays in the caller's job group and scheduler pool.
     """
 
     @inheritable_thread_target(spark)
-    def work(index: int) -> None:
+    def in_own_session(index: int) -> None:
         session = spark.newSession()
         for name, value in spark.conf.getAll.items():
             if session.conf.isModifiable(name):
                 session.conf.set(name, value)
-        run_worker(build(session), index, count)
+        work(session, index)
 
     with ThreadPoolExecutor(count) as pool:
-        for worker in [pool.submit(work, index) for index in range(count)]:
-            worker.result()
+        for thread in [pool.submit(in_own_session, index) for index in range(count)]:
+            thread.result()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windlass.jobs import imports
+from windlass.jobs.workers import side_by_side
 from windlass.operators import cutover, normalize
 from windlass.operators.pieces import rows_in_windows
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS
@@ -15,6 +17,7 @@ from windlass.operators.windows import DEFAULT_CHUNK_DAYS
 from windlass.plans.migration import Migration
 from windlass.schemas import ARRIVAL, LAKE_TRADES, STAGED_TRADES, TIME, WINDOW_KEY
 from windlass.sinks.quarantine import Quarantine
+from windlass.sinks.tables import ParquetTable
 from windlass.sources.base import WINDOW, Batch
 from windlass.sources.csv_export import check_headers
 from windlass.sources.files import FileSource
@@ -95,6 +98,20 @@ def sink_append(
     return _after_writing(Migration(spark, data_dir), window, APPEND, times=2)
 
 
+def sink_concurrent_appends(
+    spark: SparkSession, data_dir: str, window: TimeRange = APPENDED_WINDOW, writers: int = 4
+) -> DataFrame:
+    """The destination after several writers appended their datasets to the same days at once."""
+    path = Migration(spark, data_dir).lake_copy().path
+
+    def append(session: SparkSession, writer: int) -> None:
+        rows = Migration(session, data_dir).normalized_trades().where(window.holds(TIME))
+        ParquetTable(session, path).append(rows.where(F.pmod(F.hash("dataset"), writers) == writer))
+
+    side_by_side(spark, append, writers)
+    return ParquetTable(spark, path).read().select("trade_id", "dataset", TIME, "price", "volume")
+
+
 def sink_overwrite_partitions(
     spark: SparkSession, data_dir: str, window: TimeRange = OVERWRITTEN_WINDOW
 ) -> DataFrame:

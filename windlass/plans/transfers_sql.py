@@ -88,6 +88,12 @@ UNION ALL
 SELECT {_SHOWN} FROM {NORMALIZED}, range(2) WHERE {_between("2025-03-15", "2025-03-22")}
 """
 
+SINK_CONCURRENT_APPENDS_SQL = f"""
+SELECT {_SHOWN} FROM lake_trades
+UNION ALL
+SELECT {_SHOWN} FROM {NORMALIZED} WHERE {_between("2025-03-15", "2025-03-22")}
+"""
+
 SINK_OVERWRITE_PARTITIONS_SQL = _overwritten("2025-03-08", "2025-03-15", DAY)
 
 SINK_OVERWRITE_PARTIAL_RANGE_SQL = _overwritten(

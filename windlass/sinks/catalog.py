@@ -6,7 +6,8 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from posixpath import dirname
 
@@ -19,7 +20,7 @@ from windlass.jobs.errors import PartitionChanged
 from windlass.operators.normalize import require_columns
 from windlass.schemas import DATE, TIME
 from windlass.session import session_settings
-from windlass.sinks.tables import GRAINS, ParquetTable, Partition, PartitionedTable
+from windlass.sinks.tables import Approval, GRAINS, ParquetTable, Partition, PartitionedTable
 from windlass.storage import Folder, read_folders, shared_folder, store
 from windlass.timerange import any_of
 
@@ -106,9 +107,10 @@ class CatalogTable(PartitionedTable):
         rows: DataFrame,
         expected: int | None = None,
         partitions: Collection[Partition] | None = None,
+        approve: Approval = lambda: None,
     ) -> None:
         if table_folder := self.as_folder():
-            table_folder.rewrite(rows, expected, partitions)
+            table_folder.rewrite(rows, expected, partitions, approve)
             return
         self.recover()
         folder, name, read = self._rewrites(), uuid.uuid4().hex, set(rows.inputFiles())
@@ -119,6 +121,7 @@ class CatalogTable(PartitionedTable):
             old = set(self.read_partitions(partitions or counts).inputFiles())
             if set(map(dirname, old - read)) & set(map(dirname, read)):
                 raise PartitionChanged(f"Files of {self.name} changed before they were replaced")
+            approve()
         except Exception:
             folder.remove_own(name)
             raise
@@ -239,8 +242,18 @@ class _TableFolder(ParquetTable):
         self._table.add_column(name, kind, comment)
 
     def _swap(self, outgoing: set[str], incoming: Mapping[str, str], *checks: Callable) -> None:
+        with self._registering(incoming):
+            super()._swap(outgoing, incoming, *checks)
+
+    def _move_in(self, incoming: Mapping[str, str], approve: Approval) -> None:
+        with self._registering(incoming):
+            super()._move_in(incoming, approve)
+
+    @contextmanager
+    def _registering(self, incoming: Mapping[str, str]) -> Iterator[None]:
+        """Partitions are registered first, so that whoever completes a killed swap need not."""
         self._table.register({self._partition_of(dirname(file)) for file in incoming.values()})
-        super()._swap(outgoing, incoming, *checks)
+        yield
         self._table.register(())
 
 

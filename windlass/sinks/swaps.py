@@ -6,7 +6,8 @@ to know nothing of this: the table stays a plain folder of Parquet files.
 
 A swap is first proposed, then approved by its owner, then begun. A later writer of the same
 partitions revokes a proposal and completes what has begun. One rename decides between the two, so
-an owner that stalls at any point finds its swap either done or void when it wakes.
+an owner that stalls at any point finds its swap either done or void when it wakes. A swap that only
+adds files conflicts with no other, and so revokes none.
 """
 
 from __future__ import annotations
@@ -74,18 +75,19 @@ class Swaps:
     ) -> None:
         """Take files out and move staged ones to their places, unless ``approve`` raises."""
         swap = _Swap(uuid.uuid4().hex, sorted(outgoing), dict(incoming))
-        self.folder.create(_PENDING)
-        self.folder.publish_bytes(swap.record(_PROPOSED), json.dumps(asdict(swap)).encode())
-        try:
+
+        def approve_alone() -> None:
             self.take_over(swap.partitions, own=swap.name)
             approve()
-        except Exception:
-            self.folder.remove_own(swap.record(_PROPOSED))
-            raise
-        if not self.folder.try_move(swap.record(_PROPOSED), swap.record(_BEGUN)):
+
+        if not self._attempt(swap, approve_alone):
             raise PartitionChanged(f"Another writer has taken over {sorted(swap.partitions)}")
-        self._apply(swap)
-        self.folder.remove_own(swap.record(_BEGUN))
+
+    def add(self, incoming: Mapping[str, str], approve: Callable[[], None]) -> None:
+        """Move staged files in beside all others. If that is revoked, ``approve`` is asked anew."""
+        added = False
+        while not added:
+            added = self._attempt(_Swap(uuid.uuid4().hex, [], dict(incoming)), approve)
 
     def take_over(self, partitions: Collection[str], own: str | None = None) -> None:
         """Leave no earlier writer a way to change some partitions."""
@@ -99,6 +101,21 @@ class Swaps:
         for swap in self._pending():
             self._complete(swap)
 
+    def _attempt(self, swap: _Swap, approve: Callable[[], None]) -> bool:
+        """False if the proposal was revoked, in which case nothing has moved."""
+        self.folder.create(_PENDING)
+        self.folder.publish_bytes(swap.record(_PROPOSED), json.dumps(asdict(swap)).encode())
+        try:
+            approve()
+        except Exception:
+            self.folder.remove_own(swap.record(_PROPOSED))
+            raise
+        if not self.folder.try_move(swap.record(_PROPOSED), swap.record(_BEGUN)):
+            return False
+        self._apply(swap)
+        self.folder.remove_own(swap.record(_BEGUN))
+        return True
+
     def _pending(self) -> Iterator[_Swap]:
         for name in sorted({entry.partition(".")[0] for entry in self.folder.names(_PENDING)}):
             for state in (_PROPOSED, _BEGUN):

@@ -25,7 +25,7 @@ from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write
 from windlass.schemas import TIME
 from windlass.session import parquet_settings, session_settings
 from windlass.sinks.footers import FileSpan, read_spans
-from windlass.sinks.moves import mover_for
+from windlass.sinks.moves import move_on_executors, mover_for
 from windlass.sinks.swaps import Swaps
 from windlass.storage import Folder, read_folders
 from windlass.timerange import TimeRange, in_ranges, merge_ranges, midnight
@@ -37,6 +37,11 @@ DELIVERY = "delivery_id"
 
 # A partition is named by its first day in ISO form; rows without a time lie in ``None``.
 Partition = str | None
+# For each group of staged files, their names in the table.
+Places = dict[str, dict[str, str]]
+
+# Raises if its caller may no longer write. It is asked as late as the kind of table allows.
+Approval = Callable[[], None]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
@@ -46,6 +51,8 @@ _WRITE_SETTINGS = {
     # Merging small shuffle partitions saves no files here; it only makes one task write them all.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
 }
+# By default Spark's driver ends a write by moving every file. With this, each task moves its own.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
@@ -55,11 +62,11 @@ class StagedFiles:
     For each group, ``places`` maps its files to their names in the table, and ``rows`` counts them.
     """
 
-    places: dict[str, dict[str, str]]
+    places: Places
     rows: dict[str, int]
 
     def all_places(self) -> dict[str, str]:
-        return {file: place for group in self.places.values() for file, place in group.items()}
+        return _ungrouped(self.places)
 
     def window_rows(self) -> dict[date, int]:
         return {date.fromisoformat(window): count for window, count in self.rows.items()}
@@ -114,6 +121,7 @@ class PartitionedTable(ABC):
         rows: DataFrame,
         expected: int | None = None,
         partitions: Collection[Partition] | None = None,
+        approve: Approval = lambda: None,
     ) -> None:
         """Overwrite partitions with rows that were computed from them, and so exist nowhere else.
 
@@ -204,10 +212,23 @@ class PartitionedTable(ABC):
         else:
             self.overwrite_ranges(rows, ranges, partitions)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Appending them again adds them again."""
+    def append(self, rows: DataFrame, approve: Approval = lambda: None) -> None:
+        """Add rows, unless ``approve`` raises. Appending them again adds them again.
+
+        A table with a folder takes any number of appends at once. If one is killed, the table has
+        none of its rows, or after :meth:`recover` all of them.
+        """
         self.recover()
-        self._save(self._conform(rows), overwrite=False)
+        if table_folder := self.as_folder():
+            table_folder.add_rows(rows, approve)
+        else:
+            approve()
+            self._save(self._conform(rows), overwrite=False)
+
+    def take_over(self, *ranges: TimeRange) -> None:
+        """Complete or void the writes to some ranges that others have had approved so far."""
+        if table_folder := self.as_folder():
+            table_folder.swaps.take_over(set().union(*map(table_folder.folders_of, ranges)))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly those partitions for which there are rows, each as a whole."""
@@ -336,6 +357,7 @@ class ParquetTable(PartitionedTable):
         super().__init__(spark, time_col, grain)
         self._folder = Folder(spark, path)
         self.swaps = Swaps(self._folder, mover_for(self._folder, publish_by))
+        self._commit_options = _TASKS_COMMIT if self.swaps.move is move_on_executors else {}
         self._prefix = f"{self.partition_col}="
         self._schema: T.StructType | None = None
         self.path = self._folder.path
@@ -376,16 +398,18 @@ class ParquetTable(PartitionedTable):
             .sortWithinPartitions(self.partition_col, "_file_no", *order)
             .select(*map(named, self.schema.names), self.partition_col)
         )
-        writer = arranged.write.mode("append").option("maxRecordsPerFile", rows_per_file)
-        with self._writing(rows.sparkSession):
-            writer.partitionBy(self.partition_col).parquet(self.path)
+        self._add(arranged, lambda: None, maxRecordsPerFile=rows_per_file)
+
+    def add_rows(self, rows: DataFrame, approve: Approval = lambda: None) -> None:
+        """The writing half of :meth:`append`."""
+        self._add(self._by_partition(self._conform(rows)), approve)
 
     def as_folder(self) -> ParquetTable:
         return self
 
     def count_window(self, window: TimeRange) -> int:
         """What the window's files hold now. Their footers tell, unless one reaches beyond it."""
-        files = self._files_in(self._folders_of(window))
+        files = self._files_in(self.folders_of(window))
         spans = read_spans(self._folder, files, self.time_col).values()
         if len(spans) < len(files) or any(span.crosses(window.micros) for span in spans):
             return super().count_window(window)
@@ -407,6 +431,7 @@ class ParquetTable(PartitionedTable):
         rows: DataFrame,
         expected: int | None = None,
         partitions: Collection[Partition] | None = None,
+        approve: Approval = lambda: None,
     ) -> None:
         read = self._folder.names_of(rows.inputFiles()).values()
         with self.staging(rows) as staged:
@@ -417,7 +442,7 @@ class ParquetTable(PartitionedTable):
             # Rows that owe nothing to the table replace whatever the named partitions hold.
             blind = partitions is not None and not read
             old = self._files_in(folders) if blind else {f for f in read if dirname(f) in folders}
-            self._swap(old, staged.all_places(), lambda: self._files_in(folders) == old)
+            self._swap(old, staged.all_places(), lambda: self._files_in(folders) == old, approve)
 
     def recover(self) -> None:
         self.swaps.recover()
@@ -431,18 +456,17 @@ class ParquetTable(PartitionedTable):
         """
         groups = [] if group_col is None else [group_col]
         arranged = self._by_partition(self._conform(rows, *groups), *groups)
-        with self.swaps.workspace() as workspace:
-            with self._writing(rows.sparkSession):
-                writer = arranged.write.partitionBy(*groups, self.partition_col)
-                writer.parquet(self._folder.child(f"{workspace}/rows"))
-            yield self._staged_files(f"{workspace}/rows", nested=bool(groups))
+        with self._written_aside(arranged, groups) as places:
+            spans = self._spans({file for files in places.values() for file in files})
+            counts = {name: sum(spans[file].rows for file in own) for name, own in places.items()}
+            yield StagedFiles(places, counts)
 
     def publish(
         self,
         staged: StagedFiles,
         window: TimeRange,
         mode: str = OVERWRITE_PARTITIONS,
-        approve: Callable[[], None] = lambda: None,
+        approve: Approval = lambda: None,
         replacing: set[str] | None = None,
     ) -> None:
         """Write one window by moving its staged files in, whatever the table has become since.
@@ -455,7 +479,7 @@ class ParquetTable(PartitionedTable):
         """
         incoming = staged.places.get(window.first_day.isoformat(), {})
         approve()
-        self.swaps.take_over(self._folders_of(window))
+        self.swaps.take_over(self.folders_of(window))
         if replacing is not None:
             self._swap(replacing, incoming, lambda: self.window_files(window) == replacing, approve)
         elif mode == APPEND:
@@ -463,9 +487,12 @@ class ParquetTable(PartitionedTable):
         else:
             self._replace(set(map(dirname, incoming.values())), [window], incoming, approve)
 
+    def folders_of(self, window: TimeRange) -> set[str]:
+        return set(map(self._folder_of, self.partition_ranges(window)))
+
     def window_files(self, window: TimeRange) -> set[str]:
         """The files that may hold rows of a window; after :meth:`cut_files_at`, of no other."""
-        inside, astride = self._sorted_out(self._files_in(self._folders_of(window)), [window])
+        inside, astride = self._sorted_out(self._files_in(self.folders_of(window)), [window])
         return inside | astride
 
     def cut_files_at(self, windows: Sequence[TimeRange]) -> None:
@@ -485,7 +512,7 @@ class ParquetTable(PartitionedTable):
         folders: set[str],
         ranges: Sequence[TimeRange],
         incoming: Mapping[str, str],
-        approve: Callable[[], None] = lambda: None,
+        approve: Approval = lambda: None,
     ) -> None:
         while True:
             seen = self._files_in(folders)
@@ -520,7 +547,7 @@ class ParquetTable(PartitionedTable):
         outgoing: set[str],
         incoming: Mapping[str, str],
         unchanged: Callable[[], bool],
-        approve: Callable[[], None] = lambda: None,
+        approve: Approval = lambda: None,
     ) -> None:
         def check() -> None:
             approve()
@@ -530,7 +557,27 @@ class ParquetTable(PartitionedTable):
         if outgoing or incoming:
             self.swaps.swap(outgoing, incoming, check)
 
-    def _staged_files(self, root: str, nested: bool) -> StagedFiles:
+    def _add(self, arranged: DataFrame, approve: Approval, **options: object) -> None:
+        """Spark's own appends share one work folder, and the first to end removes the others'."""
+        with self._written_aside(arranged, [], **options) as places:
+            if incoming := _ungrouped(places):
+                self._move_in(incoming, approve)
+
+    def _move_in(self, incoming: Mapping[str, str], approve: Approval) -> None:
+        self.swaps.add(incoming, approve)
+
+    @contextmanager
+    def _written_aside(
+        self, arranged: DataFrame, groups: Sequence[str], **options: object
+    ) -> Iterator[Places]:
+        options |= self._commit_options
+        with self.swaps.workspace() as workspace:
+            with self._writing(arranged.sparkSession):
+                writer = arranged.write.options(**options).partitionBy(*groups, self.partition_col)
+                writer.parquet(self._folder.child(f"{workspace}/rows"))
+            yield self._places(f"{workspace}/rows", nested=bool(groups))
+
+    def _places(self, root: str, nested: bool) -> Places:
         groups = [f"{root}/{name}" for name in self._folder.names(root) if "=" in name]
         folders = {
             group.rpartition("=")[2]: self._files_in([group]) if nested else {group}
@@ -543,13 +590,10 @@ class ParquetTable(PartitionedTable):
             partition = basename(dirname(file))
             return f"{partition}/{f'{group}-' if sharers[partition] > 1 else ''}{basename(file)}"
 
-        places = {
+        return {
             group: {file: place(group, file) for file in sorted(self._files_in(own))}
             for group, own in folders.items()
         }
-        spans = self._spans({file for files in places.values() for file in files})
-        rows = {group: sum(spans[file].rows for file in files) for group, files in places.items()}
-        return StagedFiles(places, rows)
 
     def _spans(self, files: set[str]) -> dict[str, FileSpan]:
         """From the footers where they tell, and for all other files from one scan of the time."""
@@ -571,9 +615,6 @@ class ParquetTable(PartitionedTable):
         name = folder.removeprefix(self._prefix)
         return None if name == _NULL_FOLDER else name
 
-    def _folders_of(self, window: TimeRange) -> set[str]:
-        return set(map(self._folder_of, self.partition_ranges(window)))
-
     def _files_in(self, folders: Iterable[str]) -> set[str]:
         entries = ((folder, name) for folder in folders for name in self._folder.names(folder))
         return {f"{folder}/{name}" for folder, name in entries if not name.startswith(("_", "."))}
@@ -621,9 +662,11 @@ class ParquetTable(PartitionedTable):
                 old = self._files_in(folders)
                 self._swap(old, staged.all_places(), lambda: self._files_in(folders) == old)
         else:
-            writer = self._by_partition(rows).write.mode("append").partitionBy(self.partition_col)
-            with self._writing(rows.sparkSession):
-                writer.parquet(self.path)
+            self.add_rows(rows)
+
+
+def _ungrouped(places: Places) -> dict[str, str]:
+    return {file: place for group in places.values() for file, place in group.items()}
 
 
 def _cuts(ranges: Iterable[TimeRange]) -> list[int]:
