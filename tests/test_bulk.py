@@ -117,7 +117,7 @@ def test_an_unfit_value_fails_only_its_own_window(spark, load):
 
 
 def test_an_error_in_the_middle_fails_the_claimed_windows(spark, load, monkeypatch):
-    monkeypatch.setattr(load.target, "append", lambda rows: 1 / 0)
+    monkeypatch.setattr(load.target, "append", lambda rows, approve: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         load.run(planned(spark, window("01-01", "01-08")))
     assert rows_of(load.ledger.read(), "status", "last_error") == [("FAILED", "division by zero")]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,13 @@ from pyspark.sql import types as T
 
 from windlass.frames import named, planned_bytes, union_all, zero_if_null
 from windlass.functions.conversion import to_instant
-from windlass.functions.times import as_instant, clock_from_micros, clock_literal, utc_day
+from windlass.functions.times import (
+    as_instant,
+    clock_from_micros,
+    clock_literal,
+    instant_literal,
+    utc_day,
+)
 from windlass.functions.window_text import (
     ALREADY_FILLED,
     COUNT_MISMATCH,
@@ -21,7 +29,7 @@ from windlass.functions.window_text import (
     UNREADABLE_TIMES,
     window_error,
 )
-from windlass.jobs.errors import BackfillError, error_text
+from windlass.jobs.errors import BackfillError, ClaimLost, error_text
 from windlass.operators import specs as job_specs
 from windlass.operators.intervals import WindowCounter, covered_days
 from windlass.operators.normalize import (
@@ -42,11 +50,15 @@ from windlass.operators.pieces import (
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, WRITE_MODES, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
+from windlass.sinks.journal import Clock
 from windlass.sinks.ledger import Change, Ledger
-from windlass.sinks.tables import PartitionedTable
+from windlass.sinks.tables import Approval, PartitionedTable
 from windlass.sources.files import count_unreadable_times, scan_ranges
 from windlass.storage import materialize
-from windlass.timerange import TimeRange, any_of, midnight
+from windlass.timerange import TimeRange, any_of, midnight, utc_moment, utc_now
+
+# Gives the keys of some windows their write mode and share.
+Settings = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -65,6 +77,10 @@ class BulkLoad:
             values a copy of its own.
         extract_by: The source column that decides a row's window, if not its event time. Rows whose
             event time then lies outside the window are strays, and fail it before it is written.
+        lease: Take over a RUNNING window once its claim is this old, which should be longer than a
+            step takes. Should the earlier owner still be alive, it can neither write nor record
+            that window. It finishes its other windows, and ends with ``ClaimLost``.
+        clock: Tells the time of claims, and so their age.
         rows_per_step: A larger load is claimed, written and recorded in several steps, oldest days
             first. Steps meet only at midnights that no window spans, so they change neither table
             nor ledger, other than by how far a run has come when an error ends it.
@@ -79,6 +95,8 @@ class BulkLoad:
     lenient: bool = False
     validate_counts: bool = True
     reclaim_running: bool = False
+    lease: timedelta | None = None
+    clock: Clock = utc_now
     rows_per_step: int = 5_000_000_000
     worker: str | None = None
 
@@ -86,6 +104,8 @@ class BulkLoad:
         require_columns(self.source.columns, ["dataset", self.columns.time, self._extraction_time])
         if "dataset" not in self.share:
             raise ValueError("The share of a window must include its dataset")
+        if self.lease is not None and self.lease <= timedelta(0):
+            raise ValueError("A lease must be positive")
         if self.columns.time != self.target.time_col:
             raise ValueError(
                 f"The source's time is {self.columns.time}, the target's {self.target.time_col}"
@@ -115,26 +135,33 @@ class BulkLoad:
         self.target.recover()
 
         def step(own: DataFrame) -> DataFrame:
+            def settings(keys: DataFrame) -> DataFrame:
+                chosen = own.join(keys, KEY, "left_semi") if own_settings else keys
+                return chosen.withColumn("write_mode", mode)
+
             claim = self._claim(own)
-            claimed = claim.entries.select(*KEY)
             try:
-                settings = own.join(claimed, KEY, "left_semi") if own_settings else claimed
-                outcomes = self._load(settings.withColumn("write_mode", mode), modes)
+                outcomes = self._load_held(claim, settings, modes)
             except Exception as error:
                 nothing, text = F.lit(None).cast("long"), F.lit(error_text(error))
                 failed = {"src_rows": nothing, "dst_rows": nothing, "error_text": text}
-                self.ledger.settle(claim, claimed.withColumns(failed))
+                self.ledger.settle(claim, claim.entries.select(*KEY).withColumns(failed))
                 raise
-            settled = self.ledger.settle(claim, outcomes).entries
-            recorded = settled.select(*KEY, "status", "src_row_count", "dst_row_count")
+            settled = self.ledger.settle(claim, outcomes)
+            if set(settled.seen) != {*claim.seen, claim.commit}:
+                losses.append(claim.entries.count() - settled.entries.count())
+            recorded = settled.entries.select(*KEY, "status", "src_row_count", "dst_row_count")
             return outcomes.join(recorded, KEY)
 
-        results = []
+        results, losses = [], []
         for cut in self._cuts(windows):
             earlier = F.col("range_start") < clock_literal(cut)
             results.append(step(windows.where(earlier)))
             windows = windows.where(~earlier)
-        return union_all([*results, step(windows)])
+        results.append(step(windows))
+        if lost := sum(losses):
+            raise ClaimLost(f"{lost} windows were taken over or released; all others are finished")
+        return union_all(results)
 
     def retry_waiting(self) -> DataFrame:
         """Load every PENDING and FAILED window of the ledger again, keeping its fingerprint."""
@@ -169,16 +196,38 @@ class BulkLoad:
         self.target.prepare(T.StructType([*normalized.schema, *added]))
 
     def _claim(self, windows: DataFrame) -> Change:
+        now = utc_moment(self.clock())
         claims = windows.withColumns(
-            {"call_id": F.lit(0), "called_at": F.current_timestamp(), "worker": F.lit(self.worker)}
+            {"call_id": F.lit(0), "called_at": instant_literal(now), "worker": F.lit(self.worker)}
         )
-        return self.ledger.claim(claims, reclaim_running=self.reclaim_running)
+        expiry = None if self.lease is None else now - self.lease
+        return self.ledger.claim(claims, reclaim_running=self.reclaim_running, expired_by=expiry)
+
+    def _load_held(self, claim: Change, settings: Settings, modes: set[str]) -> DataFrame:
+        """Load the windows of a claim. If some are lost before the write, begin anew without them.
 
-    def _load(self, claimed: DataFrame, modes: set[str]) -> DataFrame:
-        """Judge, write and validate the claimed windows, and return how each of them ended."""
+        A loss is looked for after any error, as the new owner may have moved the files being read.
+        """
+        while True:
+            held = self.ledger.held(claim)
+            approve = partial(self.ledger.require_held, claim, held)
+            try:
+                validate = self._write(settings(held.select(*KEY)), modes, approve)
+            except Exception:
+                with suppress(ClaimLost):
+                    approve()
+                    raise
+            else:
+                return validate()
+
+    def _write(
+        self, claimed: DataFrame, modes: set[str], approve: Approval
+    ) -> Callable[[], DataFrame]:
+        """Judge and write the claimed windows, and return the step that validates them."""
         by_dataset = WindowCounter(claimed)
         by_share = by_dataset if self.share == DATASET else WindowCounter(claimed, self.share)
         days = covered_days(claimed)
+        self.target.take_over(*days)
         rows, was_empty = self._extract(days), self.target.is_empty()
 
         summary = self._summarize(rows, by_dataset)
@@ -191,14 +240,19 @@ class BulkLoad:
         pieces = PieceIndex(materialize(disjoint_pieces(accepted, self.share), "accepted"))
         new = pieces.join(rows.drop("_unfit"), self._extraction_time)
         if was_empty or OVERWRITE_PARTITIONS not in modes:
-            self.target.append(new)
+            self.target.append(new, approve)
         else:
             replacing = accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS)
-            self._overwrite(new, pieces.join(summary, self._extraction_time), replacing)
+            kept = self._kept_rows(pieces.join(summary, self._extraction_time), replacing)
+            self.target.rewrite(union_all([new, kept]), approve=approve)
+        return partial(self._validated, judged, by_share, days)
 
+    def _validated(
+        self, judged: DataFrame, counter: WindowCounter, days: Sequence[TimeRange]
+    ) -> DataFrame:
         differs = F.lit(self.validate_counts) & (F.col("src_rows") != F.col("dst_rows"))
         mismatch = F.when(differs, window_error(COUNT_MISMATCH, "src_rows", "dst_rows"))
-        outcomes = self._with_stored_rows(judged, "dst_rows", by_share, days)
+        outcomes = self._with_stored_rows(judged, "dst_rows", counter, days)
         error = F.coalesce("error_text", mismatch)
         return materialize(outcomes.withColumn("error_text", error), "outcomes")
 
@@ -242,8 +296,8 @@ class BulkLoad:
         )
         return zero_if_null(claimed.join(found, place, "left"), *sums)
 
-    def _overwrite(self, new: DataFrame, summary: DataFrame, windows: DataFrame) -> None:
-        """Write ``new`` rows, whose ``summary`` tells their days, over those of some windows.
+    def _kept_rows(self, summary: DataFrame, windows: DataFrame) -> DataFrame:
+        """The old rows that stay beside new ones, whose ``summary`` tells their days.
 
         An old row gives way only if its share receives a new row on a day that its window has in
         the same partition. All other rows of a rewritten partition are carried over.
@@ -258,14 +312,13 @@ class BulkLoad:
         bounds = dict(zip(BOUNDS, [clock_from_micros(F.col(end)) for end in ("_from", "_until")]))
         replaced = disjoint_pieces(written.withColumns(bounds).select(*place), self.share)
         touched = self.target.partitions_named(receiving, F.col("_date"))
-        kept = join_pieces(
+        return join_pieces(
             self._with_instants(self.target.read_partitions(touched)),
             materialize(replaced, "replaced"),
             keys=self.share,
             time=self.columns.time,
             how="left_anti",
         )
-        self.target.rewrite(union_all([new, kept]))
 
     def _with_instants(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn(self.columns.time, self.target.instant(stored))

@@ -14,7 +14,7 @@ from windlass.schemas import ARRIVAL, BOUNDS, WINDOW_KEY
 from windlass.timerange import TimeRange
 
 
-def _windows_per_dataset(migration: Migration) -> DataFrame:
+def windows_per_dataset(migration: Migration) -> DataFrame:
     """One job for each dataset of the source, over the migration's range."""
     datasets = migration.read("trades").select("dataset").distinct()
     return with_grid(datasets, migration.span).withColumns(
@@ -36,7 +36,7 @@ def backfill_append(
         ledger=migration.new_ledger(),
         lenient=True,
     )
-    return load.run(_windows_per_dataset(migration), APPEND).select(
+    return load.run(windows_per_dataset(migration), APPEND).select(
         "dataset",
         *BOUNDS,
         "status",
@@ -58,7 +58,7 @@ def backfill_out_of_window_guard(
         extract_by=ARRIVAL,
         lenient=True,
     )
-    return load.run(_windows_per_dataset(migration)).select(
+    return load.run(windows_per_dataset(migration)).select(
         "dataset",
         *BOUNDS,
         F.col("src_rows").alias("extracted_rows"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from windlass.frames import local_frame, snapshot
 from windlass.functions.times import instant_literal
+from windlass.jobs.errors import ClaimLost
 from windlass.operators import transitions
 from windlass.operators.normalize import require_columns
 from windlass.operators.scope import LABELLED, DatasetIsLabel
@@ -40,10 +41,18 @@ class LedgerConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """A commit to the ledger and the entries it changed. ``commit`` is None if there were none."""
+    """A commit to the ledger, the entries it changed, and the commits that it had ``seen``.
+
+    ``commit`` is None if no entry changed.
+    """
 
     commit: str | None
     entries: DataFrame
+    seen: Collection[str] = ()
+
+
+def _plain(stored: DataFrame) -> DataFrame:
+    return stored.drop(VERSION, *_PROVENANCE)
 
 
 class Ledger:
@@ -53,6 +62,9 @@ class Ledger:
     then looks at the commits that appeared while it worked. If one of them touches its windows, it
     withdraws its own and tries again. Of two rivals at least the later sees the other, so they
     never both keep a claim.
+
+    Claims carry fencing numbers like those of a :class:`~windlass.sinks.journal.Journal`, so that
+    runs of either kind can take windows over from each other.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -128,23 +140,58 @@ class Ledger:
         claims: DataFrame,
         *,
         reclaim_running: bool = False,
+        expired_by: datetime | None = None,
         limit: int | None = None,
         where: Column | None = None,
     ) -> Change:
         """Grant the claims that can be granted, or the first ``limit`` of them by ``call_id``.
 
-        ``where`` names the part of the ledger that the claims concern, so that only it is read.
+        Args:
+            expired_by: Also take over the claims that were last granted or renewed by this time.
+            where: The part of the ledger that the claims concern, so that only it is read.
         """
 
+        def fenced(stored: DataFrame) -> DataFrame:
+            status = F.col("status")
+            if expired_by is not None:
+                alive = F.coalesce(RENEWED, "started_at") > instant_literal(expired_by)
+                expired = (status == transitions.RUNNING) & ~alive.eqNullSafe(True)
+                status = F.when(expired, transitions.PENDING).otherwise(status)
+            entries = stored.withColumns({"status": status, FENCE: F.col(VERSION)})
+            return entries.drop(VERSION, RENEWED, "call_id", "worker")
+
         def grant(entries: DataFrame) -> DataFrame:
             granted = transitions.claim(entries, claims, reclaim_running=reclaim_running)
+            granted = granted.fillna({FENCE: 0})
             return granted if limit is None else granted.orderBy("call_id").limit(limit)
 
-        return self._update(grant, where, few=limit is not None)
+        return self._update(grant, where, few=limit is not None, view=fenced)
+
+    def held(self, claim: Change, commits: Collection[str] | None = None) -> DataFrame:
+        """The entries of a claim that nobody has taken over or released so far."""
+        if claim.commit is None:
+            return claim.entries
+        own = self._log.history([claim.commit]).drop(VERSION)
+        later = self._commits_since(claim, commits)
+        return self._join_outranking(own, later, "left_anti") if later else own
+
+    def require_held(self, claim: Change, entries: DataFrame) -> None:
+        """Raise ``ClaimLost`` unless some :meth:`held` entries are all held still.
+
+        That takes no Spark job while nobody else has written to the ledger since the claim.
+        """
+        later = self._commits_since(claim)
+        if later and not self._join_outranking(entries, later, "left_semi").isEmpty():
+            raise ClaimLost("Some of the claimed windows were taken over or released")
 
     def settle(self, claim: Change, outcomes: DataFrame) -> Change:
-        """Record how the windows of one's own claim ended; see :func:`transitions.settle`."""
-        return self._commit(transitions.settle(claim.entries, outcomes))
+        """Record how the windows of one's own claim ended; see :func:`transitions.settle`.
+
+        The outcomes of windows that are no longer held are left out.
+        """
+        return self._uncontested(
+            lambda seen: self._commit(transitions.settle(self.held(claim, seen), outcomes))
+        )
 
     def mark_done(self, calls: DataFrame) -> Change:
         return self._update(lambda entries: transitions.mark_done(entries, calls))
@@ -161,7 +208,7 @@ class Ledger:
         """Fail the claims that were neither granted nor renewed within ``max_age``."""
         renewed = (F.col(RENEWED) >= instant_literal(as_of - max_age)).eqNullSafe(True)
         release = partial(transitions.release_stuck, as_of=as_of, max_age=max_age)
-        return self._update(release, where, sparing=renewed)
+        return self._update(release, where, view=lambda stored: _plain(stored.where(~renewed)))
 
     def reopen(self, windows: DataFrame, where: Column | None = None) -> Change:
         return self._update(lambda entries: transitions.reopen(entries, windows), where)
@@ -181,27 +228,43 @@ class Ledger:
         rule: Callable[[DataFrame], DataFrame],
         where: Column | None = None,
         few: bool = False,
-        sparing: Column | None = None,
+        view: Callable[[DataFrame], DataFrame] = _plain,
     ) -> Change:
-        """``where`` selects keys. ``sparing`` hides some of their current entries from the rule."""
+        """``where`` selects keys, and ``view`` what the rule sees of their stored entries."""
+
+        def change(seen: list[str]) -> Change:
+            changed = rule(view(self._log.newest(where, seen)))
+            if not few:
+                return self._commit(changed)
+            changed = snapshot(changed)
+            commit = None if changed.isEmpty() else self._log.commit(changed.coalesce(1))
+            return Change(commit, changed.drop(*_LEASE))
+
+        return self._uncontested(change)
+
+    def _uncontested(self, make: Callable[[list[str]], Change]) -> Change:
+        """Make a change from the commits that stand, and again if a rival's came in between."""
         for attempt in range(_MAX_TRIES):
             seen = self._log.commits()
-            entries = self._log.read(where, seen)
-            entries = entries if sparing is None else entries.where(~sparing)
-            changed = rule(entries.drop(*_PROVENANCE))
-            if not few:
-                change = self._commit(changed)
-            else:
-                changed = snapshot(changed)
-                if changed.isEmpty():
-                    return Change(None, changed)
-                change = Change(self._log.commit(changed.coalesce(1)), changed)
-            if not self._is_contested(change, seen):
-                return change
+            change = make(seen)
+            if change.commit is None or not self._is_contested(change, seen):
+                return replace(change, seen=seen)
             self._log.withdraw(change.commit)
             time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS * 2**attempt))
         raise LedgerConflict(f"Gave up updating {self.path} after {_MAX_TRIES} conflicts")
 
+    def _commits_since(self, claim: Change, commits: Collection[str] | None = None) -> set[str]:
+        commits = self._log.commits() if commits is None else commits
+        return set(commits) - {*claim.seen, claim.commit}
+
+    def _join_outranking(self, own: DataFrame, commits: Collection[str], how: str) -> DataFrame:
+        """A change without a claim, such as a release, outranks all claims before it."""
+        rivals = self._log.history(commits).select(
+            F.struct(*WINDOW_KEY).alias("_window"), F.coalesce(FENCE, VERSION).alias("_rank")
+        )
+        same_window = F.struct(*WINDOW_KEY) == F.col("_window")
+        return own.join(rivals, same_window & (F.col("_rank") > F.col(FENCE)), how)
+
     def _is_contested(self, change: Change, seen: list[str]) -> bool:
         unseen = set(self._log.commits()) - {*seen, change.commit}
         if not unseen:
