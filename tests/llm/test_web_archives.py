@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tests.builders import column_of, frame, rows_of
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import prose, with_clashing_columns
 from windlass.llm import plans, plans_sql, warc
+from windlass.llm.warc_stretches import Stretch, confirmed, stretches_of
 from windlass.llm.web_archives import read_records, resolve_revisits, write_packages
 from windlass.llm.zip_directory import DamagedArchive, read_directory
 
@@ -133,6 +135,49 @@ def test_foreign_packages_are_read_and_damage_is_reported(spark, tmp_path):
         assert errors.count(reason) == 1
 
 
+def unindexed(bodies: list[bytes], gzipped: bool) -> list[bytes]:
+    """Records that are not really compressed, so that what a payload quotes stays visible."""
+    return [gzip.compress(record(body), 0) if gzipped else record(body) for body in bodies]
+
+
+def walks_of(content: bytes, gzipped: bool, stretch_bytes: int) -> tuple[list, list]:
+    file, name = pa.BufferReader(content), "a.warc.gz" if gzipped else "a.warc"
+    stretches = list(stretches_of(name, 0, len(content), stretch_bytes))
+    guesses = [Stretch.guess(stretch, file) for stretch in stretches]
+    return guesses, list(confirmed(file, zip(stretches, guesses)))
+
+
+@pytest.mark.parametrize("gzipped", [False, True])
+@pytest.mark.parametrize("damaged", [False, True])
+def test_stretches_find_what_one_walk_finds_even_if_payloads_quote_archives(gzipped, damaged):
+    quoted = b"".join(unindexed([b"inner"] * 9, gzipped))
+    stored = unindexed([b"", quoted, b"x" * 700, quoted[:-20], b"WARC/1.0\r\n", b"last"], gzipped)
+    content = b"".join(stored) + (b"spoiled\r\n\r\n" + quoted if damaged else b"")
+    for stretch_bytes in [*range(1, 400, 7), 10**6]:
+        _, walks = walks_of(content, gzipped, stretch_bytes)
+        assert [length for walk in walks for length in walk.lengths] == list(map(len, stored))
+        assert sum(walk.error is not None for walk in walks) == damaged
+
+
+@pytest.mark.parametrize("gzipped", [False, True])
+def test_no_stretch_of_an_ordinary_archive_is_walked_twice(gzipped):
+    rng = random.Random(1)
+    stored = unindexed([rng.randbytes(rng.randrange(3000)) for _ in range(2000)], gzipped)
+    guesses, walks = walks_of(b"".join(stored), gzipped, 50_000)
+    assert len(walks) > 50 and walks == [guess for guess in guesses if guess.lengths]
+
+
+def test_members_without_an_index_are_read_whole_in_stretches(spark, tmp_path):
+    bodies = [f"{n:04}".encode() * (n % 50) for n in range(400)]
+    bodies[7] = b"".join(unindexed(bodies[:40], False) + unindexed(bodies[:40], True))
+    members = {"empty.warc": b"", "cut.warc.gz": b"".join(unindexed([b"whole", b"cut"], True))[:-3]}
+    members |= {"a.warc" + ".gz" * zipped: b"".join(unindexed(bodies, zipped)) for zipped in (0, 1)}
+    Path(tmp_path, "one.zip").write_bytes(package(members))
+    records = read_records(spark, str(tmp_path), stretch_bytes=1500)
+    assert column_of(records.where("error IS NULL"), "payload") == sorted([*bodies * 2, b"whole"])
+    assert column_of(records.where("error IS NOT NULL"), "member") == ["cut.warc.gz"]
+
+
 def test_the_report_matches_its_statement(spark, data_dir):
     pages = plans.archived_pages(spark, data_dir)
     assert_matches_sql(pages, plans_sql.ARCHIVED_PAGES_SQL, data_dir)

@@ -8,13 +8,18 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from urllib.parse import quote
 
 from windlass.llm.zip_directory import DamagedArchive
 
+# What reading a damaged archive, index or record may raise.
+DAMAGE = (ValueError, KeyError, IndexError, zlib.error)
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _FEED_BYTES = 2**14
+_PLAIN_START, _GZIP_START = re.compile(rb"WARC/\d+\.\d+\r\n"), re.compile(_GZIP_MAGIC + b"\x08")
 _ADDRESS = re.compile(r"(?:\w+://)?(?:www\.)?([^/?#]*)([^#]*)")
 
 
@@ -76,6 +81,16 @@ def record_extents(blocks: Iterable[bytes], gzipped: bool) -> Iterator[tuple[int
         start = end
 
 
+def likely_start(block: bytes, gzipped: bool) -> int | None:
+    """Where a record first seems to start. It may be one that a payload only quotes."""
+    for match in (_GZIP_START if gzipped else _PLAIN_START).finditer(block):
+        head = block[match.start() : match.start() + _FEED_BYTES]
+        with suppress(zlib.error):
+            if not gzipped or zlib.decompressobj(_GZIP_WINDOW).decompress(head, 5) == b"WARC/":
+                return match.start()
+    return None
+
+
 def _headers(content: bytes, at: int = 0) -> tuple[dict[str, str], int]:
     """The headers of the record that starts ``at``, and where its block begins."""
     end = content.find(_BLANK_LINE, at)

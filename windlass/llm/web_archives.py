@@ -13,9 +13,10 @@ import json
 import posixpath
 import uuid
 import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,18 +27,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from windlass.llm import warc
 from windlass.llm.frames import Batches, look_up, map_batches, whole_text
+from windlass.llm.warc_stretches import Stretch, Walk, confirmed, stretches_of
 from windlass.llm.zip_directory import READ_BYTES, STORED, DamagedArchive, Member, read_directory
 from windlass.storage import Folder, Scratch, arrow_address, materialize
 
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
-_DAMAGE = (ValueError, KeyError, IndexError, zlib.error)
 _BATCH_ROWS, _TASK_BYTES = 2000, 2**25
 
 _LOCATIONS = pa.schema(
     [("package", pa.string()), ("member", pa.string())]
     + [("start", pa.int64()), ("length", pa.int64()), ("error", pa.string())]
 )
+# With a ``member_end``, a range is a stretch of a member without an index instead of a record.
+_RANGES = pa.schema([*_LOCATIONS, ("member_end", pa.int64())])
+_WALKS = pa.schema([*_RANGES, ("entry", pa.int64()), ("lengths", pa.list_(pa.int64()))])
 _HEADER_COLUMNS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -94,27 +98,34 @@ def write_packages(
         return materialize(map_batches(records, write, "package string, records long"), "packages")
 
 
-def read_records(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.{wacz,zip}",
+    stretch_bytes: int = _TASK_BYTES,
+) -> DataFrame:
     """Every record of the packages in ``folder``, with its main headers and its ``payload``.
 
-    A WARC member that has an index yields the records that it lists; any other is walked through.
+    A WARC member that has an index yields the records that it lists. Any other is walked through by
+    many tasks, in stretches of ``stretch_bytes``, which have no effect on the result.
     Damage does not fail the job: a package or record that cannot be read gives a row that says why
-    in ``error``. A folder without packages gives no rows.
+    in ``error``, and so does the rest of a walk. A folder without packages gives no rows.
     """
+    if stretch_bytes < 1:
+        raise ValueError("stretch_bytes must be positive")
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     size = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    locations = map_batches(
-        files.select(F.col("_metadata.file_path").alias("path")),
-        lambda batches: _batched(_locate_all(batches), _LOCATIONS),
-        from_arrow_schema(_LOCATIONS),
-    )
-    dealt = locations.repartition(tasks, "package", F.expr(f"start DIV {READ_BYTES}"))
-    records = map_batches(
-        dealt.sortWithinPartitions("package", "start"),
-        lambda batches: _batched(_fetch_all(batches), _RECORDS),
-        from_arrow_schema(_RECORDS),
-    )
+    packages = files.select(F.col("_metadata.file_path").alias("package"))
+    ranges = materialize(_per_package(packages, partial(_locate, stretch_bytes), _RANGES), "ranges")
+    locations = ranges.where("member_end IS NULL").drop("member_end")
+    if not (stretches := ranges.where("member_end IS NOT NULL")).isEmpty():
+        guesses = _per_package(_dealt(stretches, tasks, "start"), _guess, _WALKS)
+        # A member's walks meet in one task, but are only a number a record: less than an index.
+        walked = _per_package(_dealt(guesses, tasks, "member"), _confirm, _LOCATIONS)
+        locations = locations.unionByName(walked)
+    dealt = _dealt(locations, tasks, f"start DIV {READ_BYTES}")
+    records = _per_package(dealt, _fetch_all, _RECORDS)
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -228,23 +239,37 @@ def _write_package(package: str, pages: Iterable[dict], date: str, compression:
     return len(lines)
 
 
-def _open(package: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(arrow_address(package))
-    return files.open_input_file(path)
+def _dealt(ranges: DataFrame, tasks: int, together: str) -> DataFrame:
+    dealt = ranges.repartition(tasks, "package", F.expr(together))
+    return dealt.sortWithinPartitions("package", "start")
+
+
+def _per_package(
+    frame: DataFrame,
+    read: Callable[[pa.NativeFile, Iterator[dict]], Iterator[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """What ``read`` makes of each run of rows that name one ``package``, given that open file."""
 
+    def results(batches: Batches) -> Iterator[dict]:
+        rows = (row for batch in batches for row in _rows(batch))
+        for package, own in itertools.groupby(rows, itemgetter("package")):
+            files, path = FileSystem.from_uri(arrow_address(package))
+            with files.open_input_file(path) as file:
+                yield from (result | {"package": package} for result in read(file, own))
 
-def _locate_all(batches: Batches) -> Iterator[dict]:
-    for package in (path for batch in batches for path in batch["path"].to_pylist()):
-        with _open(package) as file:
-            try:
-                for member, start, length in _locate(file):
-                    yield {"package": package, "member": member, "start": start, "length": length}
-            except _DAMAGE as error:
-                yield {"package": package, "error": repr(error)}
+    return map_batches(frame, lambda own: _batched(results(own), schema), from_arrow_schema(schema))
 
 
-def _locate(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
-    """The member, the position in the package and the length of every record."""
+def _locate(stretch_bytes: int, file: pa.NativeFile, _: Iterator[dict]) -> Iterator[dict]:
+    try:
+        yield from _ranges(file, stretch_bytes)
+    except warc.DAMAGE as error:
+        yield {"error": repr(error)}
+
+
+def _ranges(file: pa.NativeFile, stretch_bytes: int) -> Iterator[dict]:
+    """Where in a package every indexed record lies, and every stretch of the other members."""
     members = read_directory(file)
     warcs: dict[str, Member] = {
         posixpath.basename(each.name): each
@@ -263,22 +288,36 @@ def _locate(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
                 unindexed.pop(name, None)
                 if not 0 <= offset < offset + length <= warcs[name].size:
                     raise DamagedArchive(f"The index points beyond {name}")
-                yield warcs[name].name, starts[name] + offset, length
+                yield {"member": warcs[name].name, "start": starts[name] + offset, "length": length}
     for name, member in unindexed.items():
-        for offset, length in warc.record_extents(member.blocks(file), name.endswith(".gz")):
-            yield member.name, starts[name] + offset, length
+        stretches = stretches_of(member.name, starts[name], member.size, stretch_bytes)
+        yield from map(Stretch._asdict, stretches)
+
+
+def _guess(file: pa.NativeFile, stretches: Iterator[dict]) -> Iterator[dict]:
+    for row in stretches:
+        yield row | Stretch(*map(row.get, Stretch._fields)).guess(file)._asdict()
 
 
-def _fetch_all(batches: Batches) -> Iterator[dict]:
-    """Read the records that start in the same stretch of a package with a single request."""
-    locations = (row for batch in batches for row in _rows(batch))
-    for package, in_package in itertools.groupby(locations, lambda row: row["package"]):
-        with _open(package) as file:
-            stretches = itertools.groupby(
-                in_package, lambda row: None if row["error"] else row["start"] // READ_BYTES
-            )
-            for stretch, rows in stretches:
-                yield from rows if stretch is None else _fetch(file, list(rows))
+def _confirm(file: pa.NativeFile, walks: Iterator[dict]) -> Iterator[dict]:
+    def parsed(row: dict) -> tuple[Stretch, Walk]:
+        return Stretch(*map(row.get, Stretch._fields)), Walk(*map(row.get, Walk._fields))
+
+    for member, rows in itertools.groupby(walks, itemgetter("member")):
+        for entry, lengths, error in confirmed(file, map(parsed, rows)):
+            for start, length in zip(itertools.accumulate(lengths, initial=entry), lengths):
+                yield {"member": member, "start": start, "length": length}
+            if error:
+                yield {"member": member, "error": error}
+
+
+def _fetch_all(file: pa.NativeFile, locations: Iterator[dict]) -> Iterator[dict]:
+    """Read the records that start in the same block of a package with a single request."""
+    blocks = itertools.groupby(
+        locations, lambda row: None if row["error"] else row["start"] // READ_BYTES
+    )
+    for block, rows in blocks:
+        yield from rows if block is None else _fetch(file, list(rows))
 
 
 def _fetch(file: pa.NativeFile, rows: list[dict]) -> Iterator[dict]:
@@ -288,7 +327,7 @@ def _fetch(file: pa.NativeFile, rows: list[dict]) -> Iterator[dict]:
         at = row["start"] - first
         try:
             headers, payload = warc.decode_record(content[at : at + row["length"]])
-        except _DAMAGE as error:
+        except warc.DAMAGE as error:
             yield row | {"error": repr(error)}
         else:
             named = {column: headers.get(name) for column, name in _HEADER_COLUMNS.items()}

@@ -44,11 +44,15 @@ class Member:
         if self.method not in (STORED, DEFLATED):
             raise DamagedArchive(f"{self.name} has the unknown compression {self.method}")
         start, inflater = self.data_start(file), zlib.decompressobj(-zlib.MAX_WBITS)
-        for done in range(0, self.size, READ_BYTES):
-            block = file.read_at(min(READ_BYTES, self.size - done), start + done)
+        for block in read_blocks(file, start, start + self.size):
             yield block if self.method == STORED else inflater.decompress(block)
 
 
+def read_blocks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    """A range of a file, a bounded block at a time."""
+    return (file.read_at(min(READ_BYTES, end - at), at) for at in range(start, end, READ_BYTES))
+
+
 def read_directory(file: pa.NativeFile) -> list[Member]:
     """The members of an archive, without reading any of them."""
     count, size, start = _find_directory(file)
