@@ -15,6 +15,7 @@ from tests.builders import frame, rows_of
 from tests.llm.corpus import CLASHING, with_clashing_columns
 from windlass.llm import plans
 from windlass.llm.vector_codes import (
+    Codebooks,
     compress_vectors,
     exact_products,
     train_codebooks,
@@ -107,3 +108,32 @@ def test_the_report_matches_the_steps_in_plain_python(spark, data_dir):
         (n, code.hex(), error, totals[label], digest)
         for (n, _, label), (code, error) in zip(rows, results)
     ]
+
+
+def test_codebooks_saved_beside_their_codes_encode_later_vectors_alike(spark, tmp_path):
+    rows = [*enumerate(np.random.default_rng(1).normal(size=(60, 8)).tolist()), (60, None)]
+    vectors, path = frame(spark, VECTORS, rows), str(tmp_path / "codes")
+    earlier, later = vectors.where("vec_id < 40"), vectors.where("vec_id >= 40")
+    codebooks = train_codebooks(earlier, parts=4, size=8)
+    compress_vectors(earlier, codebooks).write.parquet(path)
+    codebooks.save(spark, path)
+    compress_vectors(later, Codebooks.load(spark, path)).write.mode("append").parquet(path)
+    assert rows_of(spark.read.parquet(path)) == rows_of(compress_vectors(vectors, codebooks))
+
+
+@pytest.mark.parametrize("entries", [np.zeros((16, 0, 1), np.int64), np.array([[[2**62 + 1, -7]]])])
+def test_saved_codebooks_come_back_exactly_and_are_never_replaced(spark, tmp_path, entries):
+    for _ in range(2):
+        Codebooks(entries, 256).save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        Codebooks(entries, 128).save(spark, str(tmp_path))
+    loaded = Codebooks.load(spark, str(tmp_path))
+    assert loaded.scale == 256 and np.array_equal(loaded.entries, entries)
+
+
+def test_altered_codebooks_are_refused(spark, tmp_path):
+    Codebooks(np.array([[[3, -7]]]), 256).save(spark, str(tmp_path))
+    (file,) = tmp_path.glob("*.json")
+    file.write_text(file.read_text().replace("-7", "-8"))
+    with pytest.raises(ValueError, match="digest"):
+        Codebooks.load(spark, str(tmp_path))

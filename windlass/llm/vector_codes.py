@@ -13,6 +13,7 @@ A round of training is one scan, which shuffles only each task's sums per codebo
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -20,15 +21,17 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlass.llm.arrays import cut_bytes
 from windlass.llm.frames import Batches, look_up, map_batches, map_columns
+from windlass.storage import Folder
 
 _EXACT_BITS = 53
 _LARGEST_LONG = 2**63 - 1
 _ROWS_PER_BLOCK = 2048
+_CODEBOOKS_FILE = "_codebooks.json"
 
 
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -62,6 +65,29 @@ class Codebooks:
         """A digest of all entries as decimal numbers, by which codes name their codebooks."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the codebooks in a folder, which may be that of their codes.
+
+        Saving them again changes nothing. Other codebooks are refused, as the codes that were made
+        with the stored ones would then stand for wrong vectors.
+        """
+        folder = Folder(spark, path)
+        fields = {"scale": self.scale, "shape": self.entries.shape, "sha256": self.sha256}
+        text = json.dumps(fields | {"entries": self.entries.ravel().tolist()})
+        if not folder.exists(_CODEBOOKS_FILE):
+            folder.publish_text(_CODEBOOKS_FILE, text)
+        if folder.read_text(_CODEBOOKS_FILE) != text:
+            raise FileExistsError(f"{path} already has other codebooks")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Saved codebooks, to decode their codes or to encode later vectors alike."""
+        saved = json.loads(Folder(spark, path).read_text(_CODEBOOKS_FILE))
+        loaded = cls(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+        if loaded.sha256 != saved["sha256"]:
+            raise ValueError(f"The codebooks in {path} differ from their digest")
+        return loaded
+
     def encode(self, embedding: Column | str = "embedding") -> Column:
         """For finite vectors, a struct of the ``code``, one byte a part, and its squared ``error``.
 
