@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import shutil
 import zlib
 from collections import Counter
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from tests.builders import bag_of, data_files, plan_of, rows_of
 from tests.event_log import recording
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from windlass.llm import plans
-from windlass.llm.sharding import document_bytes, shard_documents, write_shards
+from windlass.llm.shard_files import damaged_shards, read_shard, write_shards
+from windlass.llm.sharding import document_bytes, shard_documents
 
 
 def shard_bytes(sharded) -> Counter:
@@ -60,13 +63,56 @@ def test_a_large_shard_is_sorted_by_many_tasks_after_one_exchange(spark, tmp_pat
     sharded = shard_documents(corpus, 2, run_bytes=5000)
     assert plan_of(sharded).count(") Exchange") == 1
     write_shards(sharded, str(tmp_path / "shards"))
-    runs = [pq.read_table(file)["slot"].to_pylist() for file in data_files(tmp_path / "shards")]
+    files = tmp_path.glob("shards/shard=*/*.parquet")
+    runs = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert sum(map(len, runs)) == 2000
     assert all(run == list(range(run[0], run[0] + len(run))) and len(run) < 150 for run in runs)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag_of(written.select(*corpus.columns)) == bag_of(corpus)
     assert len(shard_bytes(written)) == 2
 
 
+def test_a_reader_resumes_at_a_slot_without_scanning_earlier_runs(spark, tmp_path):
+    corpus, path = documents(spark, [(n, prose(8, n)) for n in range(2000)]), str(tmp_path / "s")
+    sharded = shard_documents(corpus, 2, run_bytes=5000)
+    assert dict(rows_of(write_shards(sharded, path), "shard", "bytes")) == shard_bytes(sharded)
+    with recording(spark, tmp_path) as log:
+        resumed = rows_of(read_shard(spark, path, 1, 900), *sharded.columns)
+    assert resumed == rows_of(sharded.where("shard = 1 AND slot >= 900"))
+    assert 0 < len(resumed) <= log.rows_scanned() < len(resumed) + 150
+    assert read_shard(spark, path, 2).isEmpty()
+
+
+def test_emptied_doubled_and_altered_files_are_traced_to_their_shards(spark, tmp_path):
+    corpus, path = documents(spark, [(n, prose(8, n)) for n in range(400)]), tmp_path / "shards"
+    write_shards(shard_documents(corpus, 4), str(path))
+    assert damaged_shards(spark, str(path)).isEmpty()
+
+    def copy_spoiled(file, spoil) -> None:
+        target = tmp_path / "copy" / file.relative_to(path)
+        pq.write_table(spoil(pq.ParquetFile(file).read()), target)
+
+    shutil.copytree(path, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
+    first, second, third = (min(data_files(path / f"shard={n}")) for n in range(3))
+    copy_spoiled(first, lambda run: run[:0])
+    copy_spoiled(second, lambda run: run.take([0, *range(len(run))]))
+    copy_spoiled(third, lambda run: run.drop("text").append_column("text", pc.utf8_upper(run[1])))
+    damaged = damaged_shards(spark, str(tmp_path / "copy"))
+    grown = F.sign(F.col("found.rows") - F.col("written.rows"))
+    assert rows_of(damaged.select("shard", grown)) == [(0, -1), (1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_odd_rows_and_no_rows_are_stored_as_sound_shards(spark, tmp_path, empty):
+    corpus, path = documents(spark, [] if empty else odd_rows()), str(tmp_path / "shards")
+    corpus = corpus.withColumns({name: F.lit("mine") for name in ("rows", "bytes", "checksum")})
+    with pytest.raises(FileNotFoundError):
+        read_shard(spark, path, 0)
+    write_shards(shard_documents(corpus, 1), path)
+    assert bag_of(read_shard(spark, path, 0).select(*corpus.columns)) == bag_of(corpus)
+    assert damaged_shards(spark, path).isEmpty()
+
+
 def test_odd_rows_all_arrive_unchanged(spark):
     corpus = with_clashing_columns(documents(spark, odd_rows() + [(None, None)] * 50))
     corpus = corpus.withColumns({name: F.lit("mine") for name in ("key", "tie", "run", "bytes")})

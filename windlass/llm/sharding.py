@@ -131,11 +131,6 @@ def shard_documents(
     return numbered.select(row.alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder for each ``shard``. Every run is one file, with its rows in slot order."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def find_splitters(keys: DataFrame, targets: Sequence[Target], largest_row: int) -> list[Splitter]:
     """A splitter for each target, from a table of each row's ``key``, ``tie`` and ``bytes``.
 
