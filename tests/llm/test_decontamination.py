@@ -139,3 +139,25 @@ def test_the_report_flags_the_documents_that_quote_an_item(spark, data_dir):
     report = plans.contaminated_documents(spark, data_dir)
     flagged = set(column_of(report.where("contaminated"), "doc_id"))
     assert quoting and quoting <= flagged and len(flagged - quoting) <= len(texts) / 100
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_report_lists_every_item_that_shares_a_passage(spark, tmp_path, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    first, second, single = prose(13, "first"), prose(13, "second"), prose(13, "single")
+    items = [(n, f"{first if n < 40 else second} {prose(10, n)}") for n in range(70)]
+    texts = [first, f"{second} or {single}", f"{first} and {second}", single, prose(30, "clean")]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, ITEMS, [*items, (70, single)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = plans.contaminated_documents(spark, str(tmp_path))
+    linked = [range(40), range(40, 71), range(70), [70], []]
+    assert rows_of(report, "doc_id", "item_ids") == [*enumerate(map(list, linked))]
+
+
+def test_flags_are_refused_rather_than_listing_part_of_a_group(spark):
+    template = prose(13, "template")
+    corpus = documents(spark, [(1, template)])
+    benchmark = frame(spark, ITEMS, [(n, f"{template} own{n}") for n in range(20)])
+    with pytest.raises(ValueError, match="item_groups"):
+        flag_contaminated(corpus, benchmark_overlaps(corpus, benchmark))
