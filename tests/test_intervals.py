@@ -14,6 +14,7 @@ from tests.builders import at, bag_of, frame, plan_of, rows_of, span
 from windlass.operators import intervals, pieces, skew
 from windlass.operators.halving import split_to_budget
 from windlass.operators.sizing import pack_windows
+from windlass.storage import materialize
 
 WINDOWS = "job_id string, dataset string, range_start timestamp_ntz, range_end timestamp_ntz"
 ROWS = "id int, dataset string, trade_timestamp timestamp"
@@ -152,3 +153,14 @@ def test_halving_stops_at_one_second_and_still_tiles_the_range(spark):
     assert [row[1] for row in found[1:]] == [row[2] for row in found[:-1]]
     assert (found[0][1], found[-1][2]) == (at("01-01"), at("01-10 06:00"))
     assert [row[1:3] for row in found if row[4]] == [(at("01-03 01:02:03"), at("01-03 01:02:04"))]
+
+
+@pytest.mark.parametrize("most_days", [400, 0])
+def test_windows_that_measure_large_are_not_broadcast_for_their_small_files(
+    spark, sample, monkeypatch, most_days
+):
+    monkeypatch.setattr(intervals, "MOST_DAYS_PER_WINDOW", most_days)
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
+    windows, rows = (materialize(each, "sample") for each in as_frames(spark, sample))
+    plan = plan_of(intervals.count_in_windows(windows, rows, "n"))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

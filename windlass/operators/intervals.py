@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.frames import named, union_all, zero_if_null
+from windlass.frames import by_shuffle, named, union_all, zero_if_null
 from windlass.functions.times import (
     DAY,
     MINUTE,
@@ -147,7 +147,7 @@ class WindowCounter:
         at = F.col("_at")
         return (
             points.withColumn("_day", floor_div(at, DAY))
-            .join(day_pieces(self._windows.distinct()), [*self._keys, "_day"])
+            .join(by_shuffle(day_pieces(self._windows.distinct())), [*self._keys, "_day"])
             .where((at >= F.col("_from")) & (at < F.col("_until")))
             .groupBy(*self._keys, *BOUNDS)
             .agg(*[F.sum(name).alias(name) for name in names])
@@ -170,7 +170,7 @@ class WindowCounter:
                 clock_from_micros(F.col("_at")).alias(bound),
                 *[F.col(f"_before_{name}").alias(f"_{bound}_{name}") for name in names],
             )
-            counted = counted.join(at_bound, [*self._keys, bound])
+            counted = counted.join(by_shuffle(at_bound), [*self._keys, bound])
         return counted.withColumns(
             {name: F.col(f"_range_end_{name}") - F.col(f"_range_start_{name}") for name in names}
         )
