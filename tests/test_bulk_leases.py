@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, calls, column_of, rows_of, trade, trades, window
+from tests.event_log import recording
 from tests.test_bulk import SOURCE, fill, planned
 from windlass import BulkLoad, ParquetTable
 from windlass.jobs.errors import ClaimLost
+from windlass.operators import skew
 from windlass.sinks.ledger import Ledger
 from windlass.sinks.swaps import Swaps
 
@@ -108,3 +110,13 @@ def test_bulk_claims_and_journals_fence_each_other(spark, ledger):
 def test_a_lease_must_be_positive(slow):
     with pytest.raises(ValueError, match="lease"):
         replace(slow, lease=timedelta(0))
+
+
+def test_a_takeover_broadcasts_no_windows_that_measure_large(spark, slow, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
+    stall(monkeypatch, slow, "approved", lambda: relief(slow).run(planned(spark, SPOT)))
+    with recording(spark, tmp_path) as log, pytest.raises(ClaimLost):
+        slow.run(planned(spark, SPOT, PERP))
+    assert owners(slow) == [("perp", "DONE", "slow", 1), ("spot", "DONE", "relief", 3)]
+    plans = "".join(log.plans())
+    assert plans.count("SortMergeJoin") and not plans.count("BroadcastExchange")

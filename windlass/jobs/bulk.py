@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlass.frames import named, planned_bytes, union_all, zero_if_null
+from windlass.frames import by_shuffle, named, planned_bytes, union_all, zero_if_null
 from windlass.functions.conversion import to_instant
 from windlass.functions.times import (
     as_instant,
@@ -136,7 +136,7 @@ class BulkLoad:
 
         def step(own: DataFrame) -> DataFrame:
             def settings(keys: DataFrame) -> DataFrame:
-                chosen = own.join(keys, KEY, "left_semi") if own_settings else keys
+                chosen = own.join(by_shuffle(keys), KEY, "left_semi") if own_settings else keys
                 return chosen.withColumn("write_mode", mode)
 
             claim = self._claim(own)
@@ -151,7 +151,7 @@ class BulkLoad:
             if set(settled.seen) != {*claim.seen, claim.commit}:
                 losses.append(claim.entries.count() - settled.entries.count())
             recorded = settled.entries.select(*KEY, "status", "src_row_count", "dst_row_count")
-            return outcomes.join(recorded, KEY)
+            return outcomes.join(by_shuffle(recorded), KEY)
 
         results, losses = [], []
         for cut in self._cuts(windows):
@@ -294,7 +294,7 @@ class BulkLoad:
             .groupBy(*place)
             .agg(*[total.alias(name) for name, total in sums.items()])
         )
-        return zero_if_null(claimed.join(found, place, "left"), *sums)
+        return zero_if_null(claimed.join(by_shuffle(found), place, "left"), *sums)
 
     def _kept_rows(self, summary: DataFrame, windows: DataFrame) -> DataFrame:
         """The old rows that stay beside new ones, whose ``summary`` tells their days.
@@ -306,9 +306,9 @@ class BulkLoad:
         receiving = materialize(summary.select(*self.share, day).distinct(), "receiving")
         pieces = day_pieces(windows.select(*place)).withColumn("_date", piece_date())
         pieces = pieces.withColumn("_partition", self.target.partition_of_day(F.col("_date")))
-        written = pieces.join(receiving, [*self.share, "_date"], "left_semi")
+        written = pieces.join(by_shuffle(receiving), [*self.share, "_date"], "left_semi")
         if self.target.grain != "day":
-            written = pieces.join(written, [*place, "_partition"], "left_semi")
+            written = pieces.join(by_shuffle(written), [*place, "_partition"], "left_semi")
         bounds = dict(zip(BOUNDS, [clock_from_micros(F.col(end)) for end in ("_from", "_until")]))
         replaced = disjoint_pieces(written.withColumns(bounds).select(*place), self.share)
         touched = self.target.partitions_named(receiving, F.col("_date"))
@@ -363,7 +363,7 @@ def run_job_specs(
 
     totals = (
         windows.select("spec_id", *KEY)
-        .join(ledger.read(), KEY)
+        .join(by_shuffle(ledger.read()), KEY)
         .groupBy("spec_id")
         .agg(
             F.bool_and(is_done()).alias("_done"),
