@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,10 @@ class EventLog:
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
 
+    def most_tasks_in_a_stage(self) -> int:
+        stages = Counter(event["Stage ID"] for event in self._events("SparkListenerTaskEnd"))
+        return max(stages.values())
+
     def _tasks(self) -> Iterator[dict]:
         ended = self._events("SparkListenerTaskEnd")
         return (event["Task Metrics"] for event in ended if "Task Metrics" in event)

@@ -10,8 +10,10 @@ from tests.builders import at, column_of, instant, rows_of, span
 from tests.event_log import recording
 from windlass import Backfill, BackfillError, CsvExport, FileSource, PointExport
 from windlass.jobs.imports import file_window_rows
+from windlass.session import session_settings
 from windlass.sources.base import Batch
 from windlass.sources.file_index import FileTimeIndex
+from windlass.sources.text_files import only_files, scanned_names
 
 HEADER = "trade_id,trade_timestamp"
 SCHEMA = "trade_id long, trade_timestamp string"
@@ -120,3 +122,24 @@ def test_line_protocol_is_opened_only_where_it_overlaps_a_batch(spark, tmp_path)
     assert extracted(later, FIRST_WEEK) == [1]
     assert {Path(name).name for name in later._parsed_files} == {"first.txt"}
     assert column_of(later.bad_lines.read(), "line_text") == ["trades,dataset=spot"]
+
+
+def test_many_small_files_share_tasks_and_need_no_list_of_names(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    for n in range(400):
+        (tmp_path / "files" / f"{n}.csv").write_text(f"{HEADER}\n{n},2025-01-02\n")
+    export = CsvExport(spark, *[str(tmp_path / name) for name in ("files", "bad", "index")])
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "8m"}
+    with session_settings(spark, small_tasks), recording(spark, tmp_path) as log:
+        report = file_window_rows(export, FIRST_WEEK)
+    assert column_of(report, "window_rows") == [1] * 400
+    assert log.most_tasks_in_a_stage() < 100
+    assert not [plan for plan in log.plans() if "/399.csv" in plan]
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 4, 5])
+def test_a_scan_is_cut_to_few_files_or_to_most(spark, folder, wanted):
+    scan = spark.read.text(str(folder))
+    names = sorted(scanned_names(scan))[::-1][:wanted]
+    opened = only_files(scan, names).select("_metadata.file_path").distinct()
+    assert column_of(opened, "file_path") == sorted(n for n in names if "empty.csv" not in n)
