@@ -27,6 +27,9 @@ class EventLog:
     def rows_scanned(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self._tasks())
 
+    def rows_shuffled(self) -> int:
+        return sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
+
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
 

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag_of, column_of, entries, frame, rows_of, trade, trades, window
+from tests.builders import (
+    bag_of,
+    column_of,
+    entries,
+    frame,
+    plan_of,
+    rows_of,
+    trade,
+    trades,
+    window,
+)
 from tests.event_log import recording
 from windlass import BackfillError, BulkLoad, ParquetTable
 from windlass.jobs.bulk import run_job_specs
+from windlass.operators.pieces import disjoint_pieces
 from windlass.schemas import JOB_SPECS, LAKE_TRADES, WINDOW_KEY
 from windlass.sources.files import scan_ranges
 
@@ -165,3 +177,57 @@ def test_rows_extracted_by_arrival_replace_the_day_of_their_event(spark, load):
     outcomes = load.run(planned(spark, days, days | {"dataset": "perp"}))
     assert rows_of(outcomes, "status", "stray_rows") == [("DONE", 0), ("FAILED", 2)]
     assert column_of(load.target.read(), "trade_id") == [1, 71, 72]
+
+
+def test_repeated_specifications_load_once_and_shuffle_few_fingerprints(spark, load, tmp_path):
+    spec = {"job_id": "job", "dataset": "spot", "window_mode": "monthly_chunks"}
+    spec |= {"spec_id": 1, "start_text": "2025-01-01T00:00:00Z", "end_text": "2025-01-08T00:00:00Z"}
+    specs = frame(spark, JOB_SPECS, [spec, spec, spec | {"spec_id": 2, "dataset": None}])
+    source = trades(spark, *SOURCE, SOURCE[0], trade(5, None), trade(6, "01-02", None))
+    with recording(spark, tmp_path) as log:
+        report = run_job_specs(specs, source, load.target, load.ledger)
+        found = rows_of(report, "outcome", "window_count", "dst_row_count")
+    assert found == [("DONE", 2, 6), ("DONE", 2, 6), ("REJECTED", None, None)]
+    assert column_of(load.target.read(), "trade_id") == [1, 1, 2]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(log.plans()))
+    assert sum("fingerprint" in columns for columns in shuffled) <= 2
+    assert "fingerprint" not in plan_of(report)
+
+
+def test_windows_with_settings_of_their_own_report_their_fingerprint(spark, load):
+    week = window("01-01", "01-08", fingerprint="kept")
+    outcomes = load.run(planned(spark, week, week).withColumn("write_mode", F.lit("append")))
+    assert outcomes.columns[:6] == [*WINDOW_KEY, "fingerprint", "write_mode"]
+    assert rows_of(outcomes, "fingerprint", "status", "dst_rows") == [("kept", "DONE", 2)]
+
+
+def test_windows_that_start_at_midnight_give_the_same_pieces_when_cut_last(spark):
+    bounds = [("01-01", "03-20"), ("01-05", "01-08"), ("03-10", "04-02 06:00"), ("05-02", "05-01")]
+    rows = [window(*each, dataset=name) for each in bounds * 2 for name in ("spot", None)]
+    windows = planned(spark, *rows)
+    pieces = disjoint_pieces(windows, midnight_starts=True)
+    assert pieces.count() == 2 * 92 and bag_of(pieces) == bag_of(disjoint_pieces(windows))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_a_large_load_shuffles_rows_once_and_spreads_a_busy_day(spark, load, tmp_path, grain):
+    copies, target = 20_000, ParquetTable(spark, load.target.path, grain=grain)
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
+    busy = trades(spark, trade(0, "01-02")).withColumn("trade_id", numbers)
+    odd = [trade(-1, "01-05"), trade(-1, "01-05"), trade(-2, None), trade(-3, "01-02", None)]
+    source = busy.union(trades(spark, *odd, trade(-4, "01-07")))
+    windows = planned(spark, window("01-01", "01-07"), window("02-01", "02-03"))
+    with recording(spark, tmp_path) as log:
+        outcomes = replace(load, source=source, target=target).run(windows)
+    assert rows_of(outcomes, "status", "dst_rows") == [("DONE", 0), ("DONE", copies + 2)]
+    assert column_of(target.read().where("trade_id < 0"), "trade_id") == [-1, -1]
+    assert log.rows_shuffled() // copies == 1
+    assert log.most_rows_shuffled_to_a_task() < copies / 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_load_may_find_no_rows_and_then_no_windows(spark, load):
+    windows = planned(spark, window("03-01", "03-08"))
+    assert rows_of(load.run(windows), "status", "dst_rows") == [("DONE", 0)]
+    assert load.run(windows).isEmpty() and load.target.is_empty()

Stop shuffling the same rows again in backfill_configured_jobs

Symptom: backfill_configured_jobs wrote 570 MB of shuffle and read 591 MB for 0.05 GB of input.
Evidence: Trades were shuffled for the join (113 MB) and again for the write (110 MB), the claimed windows were joined anew by six actions, and day pieces and unused fingerprints went through further shuffles.
Fix: Deal both sides of the join out by day, in proportion to the work, and write straight from it; store the claimed windows once, cut them into days after their shuffle, and shuffle ledger rows only where and as wide as needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1488 -> 1303 s, shuffle 6.94 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.63 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5362 -> 4128 s, shuffle 42.35 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 9.47 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 1639 -> 1188 s, shuffle 6.75 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 from windlass.frames import by_shuffle, named, planned_bytes, union_all, zero_if_null
 from windlass.functions.conversion import to_instant
 from windlass.functions.times import (
+    DAY,
     as_instant,
     clock_from_micros,
     clock_literal,
+    clock_micros,
     instant_literal,
     utc_day,
 )
@@ -47,12 +49,13 @@ from windlass.operators.pieces import (
     join_pieces,
     piece_date,
 )
+from windlass.operators.placement import Placement
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, WRITE_MODES, require_write_mode
 from windlass.operators.transitions import KEY, is_done, is_waiting
 from windlass.schemas import BOUNDS
 from windlass.sinks.journal import Clock
 from windlass.sinks.ledger import Change, Ledger
-from windlass.sinks.tables import Approval, PartitionedTable
+from windlass.sinks.tables import Approval, ParquetTable, PartitionedTable
 from windlass.sources.files import count_unreadable_times, scan_ranges
 from windlass.storage import materialize
 from windlass.timerange import TimeRange, any_of, midnight, utc_moment, utc_now
@@ -124,8 +127,7 @@ class BulkLoad:
             if name in windows.columns and name not in KEY
         ]
         if own_settings:
-            windows = windows.select(*KEY, "fingerprint", *own_settings).dropDuplicates(KEY)
-            windows = materialize(windows, "windows")
+            windows = materialize(windows.select(*KEY, "fingerprint", *own_settings), "windows")
         mode, modes = _write_modes(windows, write_mode)
         self.ledger.require_row_filters(windows)
         time = self._extraction_time
@@ -136,8 +138,11 @@ class BulkLoad:
 
         def step(own: DataFrame) -> DataFrame:
             def settings(keys: DataFrame) -> DataFrame:
-                chosen = own.join(by_shuffle(keys), KEY, "left_semi") if own_settings else keys
-                return chosen.withColumn("write_mode", mode)
+                if own_settings:
+                    # Most actions of a step read these. Only the ledger needs their fingerprints.
+                    chosen = own.drop("fingerprint").join(by_shuffle(keys), KEY, "left_semi")
+                    keys = materialize(chosen.dropDuplicates(KEY), "claimed")
+                return keys.withColumn("write_mode", mode)
 
             claim = self._claim(own)
             try:
@@ -150,8 +155,10 @@ class BulkLoad:
             settled = self.ledger.settle(claim, outcomes)
             if set(settled.seen) != {*claim.seen, claim.commit}:
                 losses.append(claim.entries.count() - settled.entries.count())
-            recorded = settled.entries.select(*KEY, "status", "src_row_count", "dst_row_count")
-            return outcomes.join(by_shuffle(recorded), KEY)
+            described = [*KEY, "fingerprint"] if own_settings else KEY
+            state = ["status", "src_row_count", "dst_row_count"]
+            joined = outcomes.join(by_shuffle(settled.entries.select(*described, *state)), KEY)
+            return joined.select(*described, *map(named, outcomes.drop(*KEY).columns), *state)
 
         results, losses = [], []
         for cut in self._cuts(windows):
@@ -237,16 +244,44 @@ class BulkLoad:
         judged = materialize(_with_refusals(counted), "judged")
 
         accepted = judged.where(F.col("error_text").isNull())
-        pieces = PieceIndex(materialize(disjoint_pieces(accepted, self.share), "accepted"))
-        new = pieces.join(rows.drop("_unfit"), self._extraction_time)
+        midnight_starts = accepted.where(clock_micros("range_start") % DAY != 0).isEmpty()
+        disjoint = disjoint_pieces(accepted, self.share, midnight_starts=midnight_starts)
+        pieces = PieceIndex(materialize(disjoint, "accepted"))
         if was_empty or OVERWRITE_PARTITIONS not in modes:
-            self.target.append(new, approve)
+            self._append(rows.drop("_unfit"), summary, accepted, pieces, approve)
         else:
+            new = pieces.join(rows.drop("_unfit"), self._extraction_time)
             replacing = accepted.where(F.col("write_mode") == OVERWRITE_PARTITIONS)
             kept = self._kept_rows(pieces.join(summary, self._extraction_time), replacing)
             self.target.rewrite(union_all([new, kept]), approve=approve)
         return partial(self._validated, judged, by_share, days)
 
+    def _append(
+        self,
+        rows: DataFrame,
+        summary: DataFrame,
+        windows: DataFrame,
+        pieces: PieceIndex,
+        approve: Approval,
+    ) -> None:
+        """Add the rows that the windows' pieces hold. Join and write share one shuffle if they can.
+
+        They can where the target is a Parquet folder, partitioned by the time that is joined on.
+        """
+        target, time = self.target, self._extraction_time
+        if pieces.is_broadcast or time != target.time_col or not isinstance(target, ParquetTable):
+            target.append(pieces.join(rows, time), approve)
+            return
+        length = clock_micros("range_end") - clock_micros("range_start")
+        written = F.col("src_rows") * ((F.col("_until") - F.col("_from")) / length)
+        per_piece = [F.lit(1).alias("pieces"), written.alias("written")]
+        loads = [
+            summary.select(utc_day(named(time)).alias("day"), "_rows"),
+            day_pieces(windows).select(piece_date().alias("day"), *per_piece),
+        ]
+        placement = Placement(target.partition_col, target.partition_of_day, loads)
+        target.append(pieces.join_placed(rows, time, placement), approve)
+
     def _validated(
         self, judged: DataFrame, counter: WindowCounter, days: Sequence[TimeRange]
     ) -> DataFrame:
@@ -279,14 +314,15 @@ class BulkLoad:
         self, claimed: DataFrame, summary: DataFrame, counter: WindowCounter
     ) -> DataFrame:
         """Count the rows that each window extracts, and the unfit and stray ones among them."""
-        sums = {"src_rows": F.sum("_rows"), "_unfit_rows": F.sum("_unfit")}
+        summary = summary.withColumnsRenamed({"_rows": "src_rows", "_unfit": "_unfit_rows"})
+        sums = {name: F.sum(name) for name in ("src_rows", "_unfit_rows")}
         if self._extraction_time == self.columns.time:
-            counted = counter.with_totals(claimed, summary, sums, self.columns.time)
+            counted = counter.with_totals(claimed, summary, list(sums), self.columns.time)
             return counted.withColumn("stray_rows", F.lit(0).cast("long"))
 
         place, time = ["dataset", *BOUNDS], named(self.columns.time)
         inside = (time >= F.col("_opens")) & (time < F.col("_closes"))
-        sums["stray_rows"] = F.sum(F.when(~inside.eqNullSafe(True), F.col("_rows")))
+        sums["stray_rows"] = F.sum(F.when(~inside.eqNullSafe(True), F.col("src_rows")))
         instants = {"_opens": as_instant("range_start"), "_closes": as_instant("range_end")}
         pieces = day_pieces(claimed.select(*place).distinct().withColumns(instants))
         found = (
@@ -361,9 +397,10 @@ def run_job_specs(
     share = ("spec_id", "dataset")
     BulkLoad(source=source, target=target, ledger=ledger, share=share, **options).run(windows)
 
+    entries = ledger.read(columns=["status", "src_row_count", "dst_row_count"])
     totals = (
         windows.select("spec_id", *KEY)
-        .join(by_shuffle(ledger.read()), KEY)
+        .join(by_shuffle(entries), KEY)
         .groupBy("spec_id")
         .agg(
             F.bool_and(is_done()).alias("_done"),

@@ -79,11 +79,22 @@ class WindowCounter:
         return self.with_totals(windows, rows, tallies, time)
 
     def with_totals(
-        self, windows: DataFrame, rows: DataFrame, sums: Mapping[str, Column], time: str = TIME
+        self,
+        windows: DataFrame,
+        rows: DataFrame,
+        sums: Mapping[str, Column] | Sequence[str],
+        time: str = TIME,
     ) -> DataFrame:
-        """Like :meth:`with_counts`, for any named aggregates of the rows that add up."""
-        tallies = [aggregate.alias(name) for name, aggregate in sums.items()]
-        points = self.condense(rows.where(in_ranges(named(time), self.ranges)), tallies, time)
+        """Like :meth:`with_counts`, for any named aggregates of the rows that add up.
+
+        Rows from :meth:`summarize` are condensed already. For those, just name the columns to add.
+        """
+        inside = rows.where(in_ranges(named(time), self.ranges))
+        if isinstance(sums, Mapping):
+            tallies = [aggregate.alias(name) for name, aggregate in sums.items()]
+            points = self.condense(inside, tallies, time)
+        else:
+            points = inside.select(*self._keys, F.unix_micros(named(time)).alias("_at"), *sums)
         total = self._total_by_pieces if self._by_pieces else self._total_by_running_sums
         totals, place = total(points, list(sums)), [*self._keys, *BOUNDS]
         # There is at most one total per window, and it is smaller than the window's two bounds.

@@ -10,14 +10,26 @@ Empty and inverted windows hold nothing, and neither null times nor null keys li
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlass.frames import named
-from windlass.functions.times import DAY, HOUR, MINUTE, SECOND, clock_micros, floor_div, floor_to
-from windlass.operators.skew import lookup_join, row_bytes
+from windlass.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    clock_from_micros,
+    clock_micros,
+    floor_div,
+    floor_to,
+    utc_day,
+)
+from windlass.operators.placement import Placement
+from windlass.operators.skew import Dealer, fits_broadcast, lookup_join, row_bytes
 from windlass.schemas import TIME
 from windlass.storage import materialize
 from windlass.timerange import TimeRange
@@ -30,6 +42,9 @@ MOST_PARTIAL_PIECES = 16
 # The microseconds into which a crowded day is divided, step by step.
 _FINER_WIDTHS = (HOUR, MINUTE, SECOND, 10_000, 100, 1)
 
+# Windows that start at midnight are made disjoint in blocks of this length.
+_BLOCK = 32 * DAY
+
 JoinType = Literal["inner", "left_semi", "left_anti"]
 
 
@@ -56,13 +71,33 @@ def piece_date() -> Column:
     return F.date_from_unix_date(F.col("_day").cast("int"))
 
 
-def disjoint_pieces(windows: DataFrame, keys: Sequence[str] = DATASET) -> DataFrame:
-    """Day pieces that cover the same time as the windows of their key, but never overlap."""
-    place = [*keys, "_day"]
+def disjoint_pieces(
+    windows: DataFrame, keys: Sequence[str] = DATASET, *, midnight_starts: bool = False
+) -> DataFrame:
+    """Day pieces that cover the same time as the windows of their key, but never overlap.
+
+    A caller whose windows all start at midnight says so. A key then has at most one start a day,
+    so weeks of them can be sorted together, and they are cut into days only after the shuffle.
+    """
+    if not midnight_starts:
+        return _without_overlaps(day_pieces(windows), [*keys, "_day"])
+    start, end, opens = clock_micros("range_start"), clock_micros("range_end"), F.col("_block")
+    blocks = F.sequence(floor_to(start, _BLOCK), end - 1, F.lit(_BLOCK))
+    part = {"_from": F.greatest(start, opens), "_until": F.least(end, opens + _BLOCK)}
+    parts = windows.where(is_forward()).withColumn("_block", F.explode(blocks)).withColumns(part)
+    runs = _without_overlaps(parts, [*keys, "_block"]).select(
+        *keys,
+        clock_from_micros(F.col("_from")).alias("range_start"),
+        clock_from_micros(F.col("_until")).alias("range_end"),
+    )
+    return day_pieces(runs).select(*keys, "_day", "_from", "_until")
+
+
+def _without_overlaps(parts: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Trim from each ``[_from, _until)`` what earlier ones of its ``place`` cover."""
     earlier = Window.partitionBy(*place).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        day_pieces(windows)
-        .groupBy(*place, "_from")
+        parts.groupBy(*place, "_from")
         .agg(F.max("_until").alias("_until"))
         .withColumn("_from", F.greatest("_from", F.max("_until").over(earlier)))
         .where(F.col("_from") < F.col("_until"))
@@ -146,12 +181,23 @@ class PieceIndex:
         self._pieces = filed.dropna(subset=keys).drop("_width")
         self._bytes = size or 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the pieces measure so small that joins need not shuffle their rows."""
+        return fits_broadcast(self._pieces, self._bytes)
+
+    def join_placed(self, rows: DataFrame, time: str, placement: Placement) -> DataFrame:
+        """An inner :meth:`join` to pieces that are not broadcast, shuffled by a ``placement``."""
+        deal = partial(placement.deal, day=utc_day(F.timestamp_micros("_slot")))
+        return placement.mark(self.join(rows, time, deal=deal))
+
     def join(
         self,
         rows: DataFrame,
         time: str = TIME,
         how: JoinType = "inner",
         where: Column | None = None,
+        deal: Dealer | None = None,
     ) -> DataFrame:
         """Join rows to the pieces that hold them and that satisfy ``where``."""
         micros = F.unix_micros(named(time))
@@ -162,7 +208,9 @@ class PieceIndex:
             rows = rows.withColumn("_slot", slot).drop("_finer")
         inside = (micros >= F.col("_from")) & (micros < F.col("_until"))
         condition = inside if where is None else inside & where
-        joined = lookup_join(rows, self._pieces, self._place, how, condition, size=self._bytes)
+        joined = lookup_join(
+            rows, self._pieces, self._place, how, condition, size=self._bytes, deal=deal
+        )
         return joined.drop("_slot", "_from", "_until")
 
     def _divide(self, filed: DataFrame, crowded: DataFrame) -> DataFrame:

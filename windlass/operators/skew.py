@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +30,9 @@ _FIXED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Timestamp
 
 Fold = Literal["sum", "min", "max"]
 
+# Shuffles a side of a join on some keys in its own way, by added columns that follow from those.
+Dealer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def _width(field: T.StructField) -> Column:
     value = named(field.name)
@@ -62,20 +65,26 @@ def lookup_join(
     *,
     size: int | None = None,
     unique_keys: bool = False,
+    deal: Dealer | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` on equal ``keys`` and, optionally, a further condition.
 
     A lookup that measures small is broadcast, so the rows are not shuffled. Otherwise the rows of
     each hot key are spread over several tasks, and only that key's lookup rows are repeated.
     A caller that has already summed the lookup's :func:`row_bytes` passes that ``size``, and
-    one whose rows have ``unique_keys``, which cannot be hot, says so.
+    one whose rows have ``unique_keys``, which cannot be hot, says so. Salted sides are shuffled by
+    ``deal``, if it is given, and each task's rows then come sorted by the columns that it adds.
     """
     if fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     if unique_keys:
         return _join(rows, by_shuffle(lookup), keys, how, where)
     rows, lookup = _salted(rows, lookup, keys, _hot_keys(rows, keys))
-    return _join(rows, by_shuffle(lookup), [*keys, "_salt"], how, where).drop("_salt")
+    keys = [*keys, "_salt"]
+    if deal is not None:
+        own, rows, lookup = rows.columns, deal(rows, keys), deal(lookup, keys)
+        keys = [*[name for name in rows.columns if name not in own], *keys]
+    return _join(rows, by_shuffle(lookup), keys, how, where).drop("_salt")
 
 
 def _join(

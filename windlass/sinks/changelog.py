@@ -118,15 +118,27 @@ class ChangeLog:
                 self.withdraw(commit)
 
     def read(
-        self, where: Column | None = None, commits: Collection[str] | None = None
+        self,
+        where: Column | None = None,
+        commits: Collection[str] | None = None,
+        columns: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The current row of every key. ``where`` selects keys, and reaches the scan."""
-        return self.newest(where, self.commits() if commits is None else commits).drop(VERSION)
+        """The current row of every key. ``where`` selects keys, and reaches the scan.
 
-    def newest(self, where: Column | None, commits: Collection[str]) -> DataFrame:
+        Versions are compared as whole rows, which a later ``select`` cannot narrow. With
+        ``columns``, only those are read beside the keys and ``newest_by``.
+        """
+        commits = self.commits() if commits is None else commits
+        return self.newest(where, commits, columns).drop(VERSION)
+
+    def newest(
+        self, where: Column | None, commits: Collection[str], columns: Sequence[str] | None = None
+    ) -> DataFrame:
         """Like :meth:`read`, with each row's ``version``."""
         rows = self.history(commits)
         rows = rows if where is None else rows.where(where)
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([*self.keys, *columns, *self._newest_by]))
         unique = len(commits) < 2 and not any(map(_is_journal, commits))
         return rows if unique else latest_rows(rows, self.keys, self._newest_by)
 

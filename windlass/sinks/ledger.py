@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import time
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -73,9 +73,18 @@ class Ledger:
         self._log = ChangeLog(spark, path, LEDGER_CHANGES, WINDOW_KEY)
         self._folder = Folder(spark, path)
 
-    def read(self, where: Column | None = None, *, provenance: bool = False) -> DataFrame:
-        """The current entries; with ``provenance`` also the last call and worker of each."""
-        entries = self._log.read(where)
+    def read(
+        self,
+        where: Column | None = None,
+        *,
+        provenance: bool = False,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The current entries; with ``provenance`` also the last call and worker of each.
+
+        Naming the ``columns`` that are wanted beside the key keeps all others out of the shuffle.
+        """
+        entries = self._log.read(where, columns=columns)
         if self._folder.exists(_LABELS):
             entries = entries.withMetadata("dataset", {LABELLED: True})
         return entries.drop(*_LEASE) if provenance else entries.drop(*_PROVENANCE)
@@ -189,6 +198,7 @@ class Ledger:
 
         The outcomes of windows that are no longer held are left out.
         """
+        # Every held entry changes, so the join's partitions are even and need no rebalancing.
         return self._uncontested(
             lambda seen: self._commit(transitions.settle(self.held(claim, seen), outcomes))
         )
@@ -220,7 +230,7 @@ class Ledger:
         return windows.join(labelled, F.sha2(job, 256) == F.col("_digest"), how)
 
     def _commit(self, changed: DataFrame) -> Change:
-        commit = self._log.commit(changed.hint("rebalance"))
+        commit = self._log.commit(changed)
         return Change(commit, self._log.history([commit]).drop(VERSION, *_LEASE))
 
     def _update(
@@ -235,7 +245,7 @@ class Ledger:
         def change(seen: list[str]) -> Change:
             changed = rule(view(self._log.newest(where, seen)))
             if not few:
-                return self._commit(changed)
+                return self._commit(changed.hint("rebalance"))
             changed = snapshot(changed)
             commit = None if changed.isEmpty() else self._log.commit(changed.coalesce(1))
             return Change(commit, changed.drop(*_LEASE))

@@ -21,6 +21,7 @@ from windlass.functions.conversion import to_instant
 from windlass.functions.times import as_clock, utc_day
 from windlass.jobs.errors import PartitionChanged, RowsLost
 from windlass.operators.normalize import require_columns
+from windlass.operators.placement import KEEP_PLACEMENT, is_placed
 from windlass.operators.specs import APPEND, OVERWRITE_PARTITIONS, require_write_mode
 from windlass.schemas import TIME
 from windlass.session import parquet_settings, session_settings
@@ -401,8 +402,12 @@ class ParquetTable(PartitionedTable):
         self._add(arranged, lambda: None, maxRecordsPerFile=rows_per_file)
 
     def add_rows(self, rows: DataFrame, approve: Approval = lambda: None) -> None:
-        """The writing half of :meth:`append`."""
-        self._add(self._by_partition(self._conform(rows)), approve)
+        """The writing half of :meth:`append`. Rows that a join has placed stay in their tasks."""
+        if is_placed(rows, self.partition_col):
+            with session_settings(rows.sparkSession, KEEP_PLACEMENT):
+                self._add(self._conform(rows, self.partition_col), approve)
+        else:
+            self._add(self._by_partition(self._conform(rows)), approve)
 
     def as_folder(self) -> ParquetTable:
         return self
