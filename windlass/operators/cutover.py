@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from windlass.schemas import TIME, WINDOW_KEY
 from windlass.storage import materialize, staged
 from windlass.timerange import any_of, in_ranges
 
+_COUNTS = ("src_rows", "missing_rows")
+
 
 def read_during_migration(
     source: DataFrame, destination: DataFrame, entries: DataFrame
@@ -35,13 +39,37 @@ def read_during_migration(
     )
 
 
-def prove_windows(source: DataFrame, destination: DataFrame, entries: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TwinTally:
+    """What a comparison of source and destination found in the time of the DONE ``windows``.
+
+    Attributes:
+        summary: ``src_rows`` and ``missing_rows``, stored as about one row per dataset and day. It
+            meets the same days, windows and pieces as the source rows, and so can take their place.
+    """
+
+    windows: DataFrame
+    counter: WindowCounter
+    summary: DataFrame
+
+
+def prove_windows(
+    source: DataFrame, destination: DataFrame, entries: DataFrame, tally: TwinTally | None = None
+) -> DataFrame:
     """For each DONE window, its ``src_rows`` and the ``missing_rows`` that the destination lacks.
 
     Every source row needs a twin of its own that equals it, once normalized, in all its columns.
     A row with a value that does not fit has none. Values are compared themselves, not by hashes,
     since rows may be deleted on the strength of this. Surplus destination rows do not matter.
+
+    Pass the :func:`tally_twins` of the three tables if it is known, to save comparing them again.
     """
+    tally = tally or tally_twins(source, destination, entries)
+    return tally.counter.with_totals(tally.windows, tally.summary, _COUNTS)
+
+
+def tally_twins(source: DataFrame, destination: DataFrame, entries: DataFrame) -> TwinTally:
+    """Look for the twins that :func:`prove_windows` asks for, by one scan of either table."""
     require_columns(destination.columns, source.columns)
     windows = by_dataset(entries).where(is_done()).select(*WINDOW_KEY)
     counter = WindowCounter(windows)
@@ -58,9 +86,10 @@ def prove_windows(source: DataFrame, destination: DataFrame, entries: DataFrame)
         F.count_if(F.col("_sign") > 0).alias("src_rows"),
         F.greatest(F.sum("_sign"), F.lit(0)).alias("missing_rows"),
     )
-    sums = {name: F.sum(name) for name in ("src_rows", "missing_rows")}
-    with staged(balances.where("src_rows > 0").select("dataset", TIME, *sums), "twins") as twins:
-        return materialize(counter.with_totals(windows, twins, sums), "proofs")
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    with staged(balances.where("src_rows > 0").select("dataset", TIME, *_COUNTS), "twins") as twins:
+        summary = materialize(counter.summarize(twins, sums, [TIME]), "twin-summary")
+    return TwinTally(windows, counter, summary)
 
 
 def _comparable(field: T.StructField) -> Column:
