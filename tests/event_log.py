@@ -30,6 +30,9 @@ class EventLog:
     def rows_shuffled(self) -> int:
         return sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
 
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self._tasks())
+
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
 

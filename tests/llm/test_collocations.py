@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
+from tests.event_log import recording
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words
 from windlass.llm import bloom, plans, plans_sql
 from windlass.llm.collocations import PhraseSearch, cut_score, mine_collocations
@@ -88,6 +89,33 @@ def test_prefixes_whose_bound_is_too_low_are_never_expanded(spark):
         assert "to" in counted and "to be or" not in counted
 
 
+def test_weak_prefixes_wait_even_before_any_leader_is_settled(spark):
+    rows = [(n, f"rare{n % 8} pair{n % 8}. to be or not to be") for n in range(80)]
+    with Scratch() as scratch:
+        search = PhraseSearch(documents(spark, rows).select("lang", "text"), 3, 5, 5, scratch)
+        while search.expand(1000):
+            pass
+        assert rows_of(search.leaders, "phrase") == [(f"rare{n} pair{n}",) for n in range(3)]
+        assert ("to be or",) not in rows_of(search.known, "phrase")
+
+
+def test_waiting_prefixes_lead_once_the_best_pairs_are_dropped(spark):
+    corpus = documents(spark, [(n, f"the a{n % 6} b{n % 6}. c{n % 2} d{n % 2}") for n in range(30)])
+    expected = brute_force(rows_of(corpus, "text", "lang"), 2, 5)
+    assert [row[2] for row in expected] == ["c0 d0", "c1 d1"]
+    assert rows_of(mine_collocations(corpus, top=2, min_count=5)) == expected
+
+
+def test_rare_pairs_are_not_sent_as_text_and_a_scattered_one_is_found(spark, tmp_path):
+    chance, vocabulary, length = random.Random(3), [f"word{n}" for n in range(1000)], 10_000
+    texts = [" ".join(chance.choices(vocabulary, k=length)) + ". just enough" for _ in range(30)]
+    corpus = documents(spark, [*[(1, text) for text in texts], (2, None), (3, "")])
+    with recording(spark, tmp_path) as log:
+        found = mine_collocations(corpus, min_count=30, most_words=2)
+    assert rows_of(found, "phrase", "occurrences") == [("just enough", 30)]
+    assert log.bytes_shuffled() < 4 * length * len(texts)
+
+
 def test_counts_add_up_beyond_what_a_task_holds_at_once(spark):
     def count(batches):
         for _ in batches:

Keep phrases that cannot rank out of the shuffle in op11_collocations

Symptom: The shuffle of op11_collocations grew as the input to the power 1.29, from 120 MB on 0.10 GB to 951 MB on 0.51 GB.
Evidence: As more words became frequent, all their pairs were sent as text (74 and 590 MB) though only 73,100 were frequent, and all of those were extended before any score could prune them (8 and 150 MB).
Fix: Count pairs by hash bucket first and spell out only those whose bucket is full, in the pass that counts words; let the best scores so far hold back weak prefixes. Counts and ranks stay exact.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1009 -> 922 s, shuffle 1.16 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 180 -> 101 MB; at 6 GB of input CPU 6975 -> 5032 s, shuffle 18.09 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 31.07 -> 37.00 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 344 -> 143 MB; with hot keys, at 0.6 GB of input CPU 643 -> 502 s, shuffle 0.22 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,7 @@ A phrase scores ``1000 * a * n // (l * r)`` at its weakest cut, where ``a``, ``l
 the phrase and its two parts, and ``n`` all words. As ``a`` never exceeds ``r``, nothing that grows
 from a prefix can score above ``1000 * n // l`` for the count ``l`` of any prefix of its own.
 
-The frontier starts as the frequent words. Each wave takes the prefixes with the highest bounds, and
+The frontier starts as the frequent pairs. Each wave takes the prefixes with the highest bounds, and
 one pass over the corpus counts their extensions. That also settles whether a prefix survives, or
 only ever occurs inside a longer phrase. The search ends when no bound reaches the last score of a
 language's leading survivors; a bound that equals it is still expanded, so ties are settled too.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlass.llm.frames import broadcast_if_small, look_up, whole_text
-from windlass.llm.phrase_counts import EMPTY_PHRASE, count_extensions, count_words, phrase_filter
+from windlass.llm.phrase_counts import count_extensions, count_words, likely_pairs, phrase_filter
 from windlass.session import session_settings
 from windlass.storage import Scratch, materialize
 
@@ -29,6 +29,8 @@ UNKNOWN_LANGUAGE = "und"
 
 _SCALE = 1000
 _WAVE_GROWTH = 4
+# Some of the best phrases found may yet be dropped, so a wave aims at this many for each leader.
+_CONTENDERS_PER_LEADER = 2
 _KEY = ["lang", "phrase"]
 _SCORED = [*_KEY, "occurrences", "first_part", "rest", "all_words", "score"]
 
@@ -95,13 +97,17 @@ class PhraseSearch:
     scratch: Scratch
 
     def __post_init__(self) -> None:
-        is_total = F.col("phrase") == EMPTY_PHRASE
-        self.known = self.scratch.store(count_words(self.texts, self.min_count), "frequent-words")
-        totals = self.known.where(is_total).select("lang", F.col("occurrences").alias("all_words"))
-        unscored = {name: F.lit(None).cast("long") for name in ("first_part", "rest", "score")}
-        roots = look_up(self.known.where(~is_total), totals, "lang").withColumns(unscored)
-        self.frontier = roots.select(*_SCORED, _bound(F.col("occurrences")))
-        self.leaders = roots.select(*_SCORED, F.lit(0).alias("rank")).limit(0)
+        context = self.texts.sparkSession.sparkContext
+        likely = context.broadcast(likely_pairs(self.texts, self.min_count))
+        counts = count_words(self.texts, likely, self.min_count)
+        self.known = self.scratch.store(counts, "frequent-words")
+        likely.unpersist()
+        pairs = self.known.where(F.size(_words()) == 2)
+        self.frontier = self.scratch.store(self._scored(pairs), "scored-phrases")
+        self.leaders = self.frontier.select(*_SCORED, F.lit(0).alias("rank")).limit(0)
+        if self.most_words == 2:
+            self._admit(self.frontier)
+            self.frontier = self.frontier.limit(0)
 
     def expand(self, prefixes: int) -> bool:
         """Run a wave over about so many ``prefixes`` a language. False if all is settled."""
@@ -116,7 +122,7 @@ class PhraseSearch:
         scored = self.scratch.store(self._scored(grown), "scored-phrases")
 
         hosts = extensions.select("lang", F.col("inner").alias("phrase"), "occurrences")
-        survivors = wave.dropna(subset="score").join(hosts, [*_KEY, "occurrences"], "left_anti")
+        survivors = wave.join(hosts, [*_KEY, "occurrences"], "left_anti")
         can_grow = F.size(_words()) < self.most_words
         self._admit(survivors.unionByName(scored.where(~can_grow)))
         waiting = frontier.where("chosen IS NULL").drop("chosen")
@@ -125,14 +131,12 @@ class PhraseSearch:
 
     def _with_next_wave(self, prefixes: int) -> DataFrame:
         """Mark as ``chosen`` the best prefixes that can lead, and the suffixes that score them."""
-        last = self.leaders.where(F.col("rank") == self.top)
-        bars = last.select("lang", F.col("score").alias("bar"))
         better = Window.partitionBy("lang").orderBy(F.desc("bound"))
         # Bounds follow from word counts, of which n words have at most sqrt(2n) different ones.
         levels = self.frontier.groupBy("lang", "bound").count()
         cutoffs = (
             levels.withColumn("ahead", F.sum("count").over(better) - F.col("count"))
-            .join(bars, "lang", "left")
+            .join(self._bars(), "lang", "left")
             .where((F.col("ahead") < prefixes) & (F.col("bound") >= F.coalesce("bar", F.lit(0))))
             .groupBy("lang")
             .agg(F.min("bound").alias("cutoff"))
@@ -143,10 +147,22 @@ class PhraseSearch:
         needed = best.select("lang", F.explode(suffixes).alias("phrase")).distinct()
         return self.frontier.join(needed.withColumn("chosen", F.lit(True)), _KEY, "left")
 
+    def _bars(self) -> DataFrame:
+        """The ``bar`` that a prefix's bound must reach in the next wave, if its language has one.
+
+        Phrases of the frontier raise it before they are known to survive. That only makes others
+        wait: their own bounds reach the bar, so the search ends only once the leaders alone set it.
+        """
+        contenders = _CONTENDERS_PER_LEADER * self.top
+        expected = self._best_with(self.frontier, contenders).where(F.col("rank") == contenders)
+        proven = self.leaders.where(F.col("rank") == self.top)
+        return proven.union(expected).groupBy("lang").agg(F.max("score").alias("bar"))
+
     def _count_extensions(self, wave: DataFrame, most_words: int) -> DataFrame:
         """The frequent phrases that are one word longer than their ``inner`` one in the wave."""
         context = self.texts.sparkSession.sparkContext
-        prefixes, frequent = (context.broadcast(phrase_filter(each)) for each in (wave, self.known))
+        known = self.known.where(F.size(_words()) > 1)
+        prefixes, frequent = (context.broadcast(phrase_filter(each)) for each in (wave, known))
         size = F.size(_words()) - 1
         extensions = (
             count_extensions(self.texts, prefixes, frequent, most_words, self.min_count)
@@ -185,13 +201,17 @@ class PhraseSearch:
         )
 
     def _admit(self, survivors: DataFrame) -> None:
+        self.leaders = self._best_with(survivors, self.top)
+
+    def _best_with(self, phrases: DataFrame, most: int) -> DataFrame:
+        """Each language's best among the leaders and some other ``phrases``, by ``rank``."""
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("occurrences"), "phrase")
-        rivals = self.leaders.select(*_SCORED).union(survivors.select(*_SCORED))
+        rivals = self.leaders.select(*_SCORED).union(phrases.select(*_SCORED))
         ranked = rivals.withColumn("rank", F.row_number().over(order))
         # With this setting each task cuts its own rows down to the top before the shuffle.
-        early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(self.top)}
+        early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(min(most, 2**31 - 1))}
         with session_settings(self.texts.sparkSession, early):
-            self.leaders = self.scratch.store(ranked.where(F.col("rank") <= self.top), "leaders")
+            return self.scratch.store(ranked.where(F.col("rank") <= most), "best-phrases")
 
 
 def _words() -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from windlass.llm.arrays import bounds_of, cut_bytes, flat_bytes, mix, slices, text_hashes
 from windlass.llm.bloom import BloomFilter
 from windlass.llm.frames import Batches, map_batches
+from windlass.llm.frequent_hashes import FrequentHashes
 from windlass.llm.phrase_sums import sum_counts
 
 # The phrase without words. Its count is that of all words of a language.
@@ -79,6 +81,11 @@ class _Words:
                 exists = exists[:-1] & ~self.opens[length - 1 :]
             yield hashes, exists
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places and hashes of all phrases of two words."""
+        _, (hashes, exists) = self.hashes(2)
+        return np.flatnonzero(exists), hashes[exists]
+
     def count(self, places: np.ndarray, length: int) -> pa.RecordBatch:
         """The different phrases of one length at some places, with their occurrences."""
         groups = self._grouped(places, length, places)
@@ -118,11 +125,27 @@ class _Words:
         )
 
 
-def count_words(texts: DataFrame, least: int) -> DataFrame:
-    """Per ``lang``, each word or empty ``phrase`` with at ``least`` so many ``occurrences``."""
+def likely_pairs(texts: DataFrame, least: int) -> FrequentHashes:
+    """A filter that passes every pair of words with at ``least`` so many occurrences."""
+
+    def hashed(batches: Batches) -> Iterator[np.ndarray]:
+        return (words.pairs()[1] for words in _sliced(batches))
+
+    # Each pair adds at least a gap and a letter to its text.
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    return FrequentHashes.of(texts, hashed, (size or 0) // 2, least)
+
+
+def count_words(texts: DataFrame, pairs: Broadcast, least: int) -> DataFrame:
+    """Per ``lang``, each ``phrase`` of up to two words with at ``least`` so many ``occurrences``.
+
+    ``pairs`` holds the :func:`likely_pairs` of the texts. No other pair is spelled out or sent.
+    """
 
     def count(words: _Words) -> Batches:
         yield words.count(np.arange(len(words.ids)), 1)
+        places, hashes = words.pairs()
+        yield words.count(places[pairs.value.passing(hashes)], 2)
         totals = np.bincount(words.language_ids, minlength=len(words.languages))
         fixed = {"phrase": [EMPTY_PHRASE] * len(totals), "leftward": [False] * len(totals)}
         yield pa.record_batch({"lang": words.languages, **fixed, "occurrences": totals})
@@ -139,18 +162,18 @@ def count_extensions(
     word is neither known to be ``frequent`` nor counted in this pass. That depends on the phrase
     alone, so every count is whole. Those that reach ``least`` come back.
 
-    Rows marked ``leftward`` extend a prefix of several words at its start instead. They come only
-    from slices in which nothing else precedes it, so their count reaches that of the prefix exactly
-    if it never occurs without that word.
+    A prefix has several words. Rows marked ``leftward`` extend it at its start instead. They come
+    only from slices in which nothing else precedes it, so their count reaches that of the prefix
+    exactly if it never occurs without that word.
     """
 
     def count(words: _Words) -> Batches:
         counted = np.zeros(len(words.ids), bool)
-        for length, (hashes, exists) in enumerate(words.hashes(most_words - 1), 1):
+        longer = islice(words.hashes(most_words - 1), 1, None)
+        for length, (hashes, exists) in enumerate(longer, 2):
             chosen = prefixes.value.passing(hashes)
             chosen = chosen[exists[chosen]]
-            if length > 1:
-                yield words.count_sole_openers(chosen, length)
+            yield words.count_sole_openers(chosen, length)
             chosen = chosen[~np.append(words.opens, True)[chosen + length]]
             viable = counted[chosen + 1]
             viable[frequent.value.passing(hashes[chosen + 1])] = True
