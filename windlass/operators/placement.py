Find each day's tasks without a broadcast in backfill_configured_jobs

Symptom: A bulk load broadcast its table of tasks per day even where the limit allowed no broadcast.
Evidence: The takeover test that forbids broadcasts failed.
Fix: Put the list, which the calendar bounds, into the plan as a constant.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1488 -> 1303 s, shuffle 6.94 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.63 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5362 -> 4128 s, shuffle 42.35 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 9.47 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 1639 -> 1188 s, shuffle 6.75 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from windlass.frames import local_frame, named
-from windlass.schemas import schema_of
+from windlass.frames import named
 
 # Without this, Spark shuffles again unless both sides were dealt out by all keys of the join.
 KEEP_PLACEMENT = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _PLACED = "windlass.placed"
-_RUNS = schema_of(_partition=T.DateType(), _start=T.DoubleType(), _length=T.DoubleType())
 
 
 class Placement:
     """Gives each partition of a table a run of tasks, as long as its share of the work.
 
     Quiet partitions share a task and a busy one has many, so the files written are at most as many
-    as partitions and tasks together. The calendar, not the data, bounds the table of runs.
+    as partitions and tasks together. The calendar, not the data, bounds the list of runs.
 
     Args:
         column: The table's partition column.
@@ -50,20 +47,23 @@ class Placement:
                 total = sum(row[name] for row in rows) or 1
                 for row in rows:
                     lengths[row.day] = max(lengths.get(row.day, 0.0), tasks * row[name] / total)
-        lengths = dict(sorted(lengths.items()))
-        runs = zip(lengths, accumulate(lengths.values(), initial=0.0), lengths.values())
-        self._runs = local_frame(spark, runs, _RUNS).withColumnRenamed("_partition", column)
+        self._first = min(lengths, default=date(1970, 1, 1))
+        days = (max(lengths, default=self._first) - self._first).days + 1
+        daily = (lengths.get(self._first + timedelta(offset), 0.0) for offset in range(days))
+        starts = ", ".join(f"{start}D" for start in accumulate(daily, initial=0.0))
+        self._starts = F.expr(f"array({starts})")
         self._tasks = max(math.ceil(sum(lengths.values())), tasks)
 
     def deal(self, side: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
         """Add each row's partition and task, and send it there. Equal ``keys`` meet."""
         fraction = F.pmod(F.xxhash64(*map(named, keys)), 2**32) / 2**32
-        task = (F.col("_start") + F.col("_length") * fraction).cast("int")
+        offset = F.datediff(named(self.column), F.lit(self._first))
+        start, end = F.get(self._starts, offset), F.get(self._starts, offset + 1)
+        task = (start + (end - start) * fraction).cast("int")
         return (
             side.withColumn(self.column, self._partition_of(day))
-            .join(F.broadcast(self._runs), self.column)
             .withColumn("_task", task)
-            .drop("_start", "_length")
+            .dropna(subset="_task")
             .repartitionById(self._tasks, "_task")
         )
 
